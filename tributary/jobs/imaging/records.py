@@ -1,0 +1,188 @@
+"""Studies, series and instances, decoded from JSON objects keyed by DICOM tags."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tributary.functions.coerce import names, project
+from tributary.functions.json import Json
+from tributary.functions.text import split_once
+from tributary.operators.changes import change_feed
+from tributary.operators.relational import latest, union_all
+from tributary.plans.profile import Profile
+from tributary.sinks.merge import merge
+from tributary.sinks.table import Marks, Warehouse
+from tributary.sources.formats import all_texts, first_integer, first_number, person_name, tagged
+from tributary.sources.landing import Landing
+from tributary.sources.payloads import page_records
+from tributary.streaming.runner import Output, run_stream
+
+# Columns by their tags in the DICOM standard.
+STUDY_UID = tagged("study_uid", "0020000D")
+STUDY_DATE = tagged("study_date", "00080020")
+SERIES_UID = tagged("series_uid", "0020000E")
+INSTANCE_UID = tagged("instance_uid", "00080018")
+STUDY = (
+    STUDY_UID,
+    STUDY_DATE,
+    tagged("patient_id", "00100020"),
+    tagged("patient_name", "00100010", person_name),
+    tagged("modalities", "00080061", all_texts),
+    tagged("instance_count", "00201208", first_integer),
+)
+SERIES = (
+    SERIES_UID,
+    STUDY_UID,
+    tagged("modality", "00080060"),
+    tagged("series_number", "00200011", first_integer),
+)
+INSTANCE = (
+    INSTANCE_UID,
+    STUDY_UID,
+    SERIES_UID,
+    STUDY_DATE,
+    tagged("instance_number", "00200013", first_integer),
+)
+SLICE_THICKNESS = tagged("slice_thickness", "00180050", first_number)
+
+_PLACE = ("page_id", "record_no")
+_METADATA_PLACE = ("metadata_page_id", "metadata_record_no")
+
+
+def study_versions(landing: Landing) -> DataFrame:
+    return page_records(landing.pages("imaging.studies")).select(*project(Json("record"), STUDY), *_PLACE)
+
+
+def decode_series(pages: DataFrame) -> DataFrame:
+    """Series are asked for by study, so the request names the study where a record does not."""
+    series = page_records(pages).select(*_PLACE, *project(Json("record"), SERIES), "scope_key")
+    return series.withColumn("study_uid", F.coalesce("study_uid", "scope_key")).drop("scope_key")
+
+
+STUDIES = Profile(
+    "studies",
+    study_versions,
+    keys=("study_uid",),
+    cursor="study_date",
+    ties=_PLACE,
+    required=("study_uid", "study_date"),
+)
+CURRENT_SERIES = Profile(
+    "series",
+    lambda landing: decode_series(landing.pages("imaging.series")),
+    keys=("series_uid",),
+    cursor="page_id",
+    ties=("record_no",),
+    required=("series_uid",),
+)
+
+
+def _elements(landing: Landing) -> DataFrame:
+    """Whatever the instance, study and metadata feeds say that bears on an instance."""
+    record = Json("record")
+    pages = landing.pages("imaging.instances", "imaging.studies", "imaging.metadata")
+    whole = F.when(F.col("feed") == "imaging.metadata", F.col("record")).alias("metadata")
+    return page_records(pages).select(
+        "feed", "scope_key", *_PLACE, *project(record, (*INSTANCE, SLICE_THICKNESS)), whole
+    )
+
+
+def _sightings(elements: DataFrame) -> DataFrame:
+    study, series = split_once(F.col("scope_key"), "/")
+    return (
+        elements.where((F.col("feed") == "imaging.instances") & F.col("instance_uid").isNotNull())
+        .withColumns(
+            {"study_uid": F.coalesce("study_uid", study), "series_uid": F.coalesce("series_uid", series)}
+        )
+        .select(*names(INSTANCE), *_PLACE)
+        .withColumn("dated_by", F.when(F.col("study_date").isNull(), F.col("study_uid")))
+    )
+
+
+def _study_dates(elements: DataFrame) -> DataFrame:
+    studies = elements.where(F.col("feed") == "imaging.studies")
+    return studies.select("study_uid", "study_date").dropna().toDF("dated_by", "date_of_study")
+
+
+def _metadata(elements: DataFrame) -> DataFrame:
+    return (
+        elements.where((F.col("feed") == "imaging.metadata") & F.col("instance_uid").isNotNull())
+        .select("instance_uid", "slice_thickness", "metadata", *_PLACE)
+        .withColumnsRenamed(dict(zip(_PLACE, _METADATA_PLACE, strict=True)))
+    )
+
+
+# What is remembered of each feed: how it is picked from the elements, its key, and its order. Of
+# an instance that is its best dated sighting, and its last one under each study that may date it.
+_EVIDENCE = {
+    "sightings": (_sightings, ("instance_uid", "dated_by"), ("study_date", *_PLACE)),
+    "study_dates": (_study_dates, ("dated_by",), ("date_of_study",)),
+    "metadata": (_metadata, ("instance_uid",), _METADATA_PLACE),
+}
+
+
+def enrich_instances(sightings: DataFrame, study_dates: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Fill blank dates from the study and attach the metadata, where there is any."""
+    undated = sightings.join(study_dates, "dated_by").withColumn("study_date", F.col("date_of_study"))
+    return (
+        union_all([sightings.where(F.col("dated_by").isNull()), undated])
+        .drop("dated_by", "date_of_study")
+        .join(metadata, "instance_uid", "left")
+        .withColumn("has_metadata", F.col(_METADATA_PLACE[0]).isNotNull())
+    )
+
+
+def _all_instances(landing: Landing) -> DataFrame:
+    elements = _elements(landing)
+    return enrich_instances(
+        **{name: latest(pick(elements), keys, order) for name, (pick, keys, order) in _EVIDENCE.items()}
+    )
+
+
+class _Instances(Profile):
+    """A study's date and an instance's metadata may land long after the instance itself.
+
+    Each batch therefore first updates what is remembered of the three feeds, and then enriches
+    anew the instances that it has a bearing on.
+    """
+
+    def land(self, source: Landing, warehouse: Warehouse, *side_outputs: Output) -> DataFrame:
+        table = warehouse[self.name]
+        evidence = {name: warehouse[f"{self.name}_{name}"] for name in _EVIDENCE}
+
+        def remember(name: str, batch: DataFrame, marks: Marks) -> None:
+            pick, keys, order = _EVIDENCE[name]
+            merge(evidence[name], pick(batch), keys, partial(latest, keys=keys, order=order), marks)
+
+        def enrich(batch: DataFrame, marks: Marks) -> None:
+            known = {name: stored.read() for name, stored in evidence.items()}
+            if table.exists:
+                sightings = known["sightings"]
+                redated = sightings.join(_study_dates(batch), "dated_by", "left_semi")
+                affected = union_all([batch, redated]).select("instance_uid").distinct()
+                known["sightings"] = sightings.join(affected, "instance_uid", "left_semi")
+            self.output(table).write(change_feed(enrich_instances(**known)), marks)
+
+        run_stream(
+            _elements(source.as_stream()),
+            [Output(stored, partial(remember, name)) for name, stored in evidence.items()],
+            [Output(table, enrich), *side_outputs],
+        )
+        return table.read()
+
+
+INSTANCES = _Instances(
+    "instances", _all_instances, keys=("instance_uid",), cursor="study_date", ties=_PLACE + _METADATA_PLACE
+)
+
+
+def ingest_imaging_studies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep a typed table with the current record of every study."""
+    return STUDIES.land(Landing(spark, data_dir), Warehouse(spark, target)).select(names(STUDY))
+
+
+def ingest_imaging_instances(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep the current instances, completed from their study and stored with their whole metadata."""
+    instances = INSTANCES.land(Landing(spark, data_dir), Warehouse(spark, target))
+    return instances.select(*names(INSTANCE), "has_metadata", "slice_thickness")
