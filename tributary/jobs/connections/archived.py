@@ -1,7 +1,6 @@
 """Reading through a connector. The landing zone's archive stands in for the remote services."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tributary.functions.coerce import project
 from tributary.functions.json import Json
@@ -47,7 +46,7 @@ def _archive(spark: SparkSession, data_dir: str) -> ConnectorSource:
 
 def source_batch_read(spark: SparkSession, data_dir: str, *, status: str = "open") -> DataFrame:
     """Every version of the tickets with one status. The connector applies that filter itself."""
-    raw = _archive(spark, data_dir).table("helpdesk.tickets").where(F.col("status") == status)
+    raw = _archive(spark, data_dir).table("helpdesk.tickets", filters={"status": status})
     tickets = parse_records(raw).select("record_id", "scope_key", *project(Json("record"), TICKET))
     return tickets.select("record_id", "scope_key", "ticket_id", "updated_at", "priority", "requester_id")
 

@@ -123,7 +123,10 @@ def ingest_tables(
 
     All entries are resolved before anything is written, so a bad spec leaves no partial result.
     """
-    profiles = [it.resolve(profile_of(it.source_table, it.options)) for it in spec.tables]
+    try:
+        profiles = [it.resolve(profile_of(it.source_table, it.options)) for it in spec.tables]
+    except ValueError as error:
+        raise SpecError(str(error)) from error
     landed = land_all(profiles, source, warehouse)
     return union_all(
         landed[profile.name].agg(

@@ -4,7 +4,7 @@ A connector only plans and fetches. All records are read on executors, in pieces
 Spark afterwards::
 
     source = connect(spark, MyConnector, region="eu")
-    source.table("orders").where("status = 'open'")
+    source.table("orders", filters={"status": "open"})
     source.as_stream().table("orders")
 """
 
@@ -22,8 +22,6 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceStreamReader,
-    EqualTo,
-    Filter,
     InputPartition,
 )
 
@@ -107,18 +105,6 @@ class _PieceReader:
 
 
 class _BatchReader(_PieceReader, DataSourceReader):
-    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
-        filterable = {(name,) for name in self.connector.tables()[self.scan.table].filterable}
-        pushed, left_to_spark = {}, []
-        for condition in filters:
-            if isinstance(condition, EqualTo) and condition.attribute in filterable:
-                filterable.remove(condition.attribute)
-                pushed[condition.attribute[0]] = condition.value
-            else:
-                left_to_spark.append(condition)
-        self.scan = replace(self.scan, filters=pushed)
-        return left_to_spark
-
     def partitions(self) -> Sequence[InputPartition]:
         return self.pieces(self.scan)
 
@@ -155,20 +141,30 @@ class _StreamReader(_PieceReader, DataSourceStreamReader):
         return [] if after == until else self.pieces(replace(self.scan, after=after, until=until))
 
 
+def _requested_scan(connector: Connector) -> Scan:
+    options, tables = connector.options, connector.tables()
+    table, filters = options.get("table"), json.loads(options.get("filters", "{}"))
+    if table not in tables:
+        raise ValueError(f"Unknown table {table!r}; {connector.name} has {', '.join(sorted(tables))}")
+    if refused := filters.keys() - tables[table].filterable:
+        raise ValueError(f"{table} cannot be filtered by {', '.join(sorted(refused))}")
+    return Scan(table, options.get("deletes") == "true", filters=filters)
+
+
 def register(spark: SparkSession, connector_type: type[Connector]) -> None:
     """Offer a connector as ``spark.read.format(name).option("table", ...)`` and as a stream.
 
-    The option ``deletes=true`` selects a table's tombstones.
+    The option ``deletes=true`` selects a table's tombstones, and ``filters`` is a JSON object of
+    the values that columns must equal. Filters are an option rather than taken from ``where``
+    because Spark keeps the filters pushed to a Python source for all later uses of the same
+    DataFrame, which would then silently lose rows.
     """
 
     class ConnectorDataSource(DataSource):
         def __init__(self, options: dict[str, str]) -> None:
             super().__init__(options)
             self.connector = connector_type(options)
-            self.scan = Scan(options.get("table"), options.get("deletes") == "true")
-            if self.scan.table not in self.connector.tables():
-                known = ", ".join(sorted(self.connector.tables()))
-                raise ValueError(f"Unknown table {self.scan.table!r}; {self.name()} has {known}")
+            self.scan = _requested_scan(self.connector)
 
         @classmethod
         def name(cls) -> str:
@@ -184,7 +180,6 @@ def register(spark: SparkSession, connector_type: type[Connector]) -> None:
         def streamReader(self, schema: Any) -> DataSourceStreamReader:
             return _StreamReader(self.connector, self.scan)
 
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(ConnectorDataSource)
 
 
@@ -209,13 +204,17 @@ class ConnectorSource:
         merged = {**self.options, **options}
         return self.connector_type(CaseInsensitiveDict({key: str(it) for key, it in merged.items()}))
 
-    def table(self, name: str, /, *, deletes: bool = False, **options: Any) -> DataFrame:
+    def table(
+        self, name: str, /, *, deletes: bool = False, filters: Mapping | str = "{}", **options: Any
+    ) -> DataFrame:
+        """A table's raw records. The connector itself applies the equality ``filters``."""
         reader = self.spark.readStream if self.streaming else self.spark.read
         if self.checkpoint:
             feed = "deletes" if deletes else "records"
             reader = reader.option("positionFile", f"{self.checkpoint}/position-{name}-{feed}")
         reader = reader.format(self.connector_type.name).options(**{**self.options, **options})
-        return reader.load(table=name, deletes=deletes)
+        as_json = filters if isinstance(filters, str) else json.dumps(filters)
+        return reader.load(table=name, deletes=deletes, filters=as_json)
 
 
 def connect(spark: SparkSession, connector_type: type[Connector], **options: Any) -> ConnectorSource:

@@ -100,27 +100,29 @@ class _Lane:
     not_before: float = 0.0
 
     def drain(self, url: str) -> Iterator[tuple]:
-        token, visited, attempt = None, {None}, 1
-        while True:
+        token, visited, attempt, outcome = None, {None}, 1, None
+        while outcome is None:
             response = self._get(self.paging.url_of(url, token))
+            place = (len(visited), attempt, datetime.now(UTC), token)
             is_usable, body = _parse(response)
-            following = self.paging.token_after(token, body, response.headers) if is_usable else None
             if is_usable:
-                outcome = "complete" if following is None else "looped" if following in visited else None
-            elif response.status in _WORTH_RETRYING and attempt < self.limits.attempts:
-                outcome = None
-            else:
-                outcome = _REFUSALS.get(response.status, "failed")
-            place = (len(visited), attempt, datetime.now(UTC), token, following)
-            yield *place, response.status, response.body, outcome
-            if outcome:
-                return
-            if is_usable:
-                token, attempt = following, 1
+                token, attempt = self.paging.token_after(token, body, response.headers), 1
+                outcome = self._outcome_before(url, token, visited)
                 visited.add(token)
-            else:
+            elif response.status in _WORTH_RETRYING and attempt < self.limits.attempts:
                 self._back_off(response, attempt)
                 attempt += 1
+            else:
+                outcome = _REFUSALS.get(response.status, "failed")
+            yield *place, token if is_usable else None, response.status, response.body, outcome
+
+    def _outcome_before(self, url: str, token: str | None, visited: set) -> str | None:
+        """Why the request ends instead of going on to ``token``, if it does."""
+        if token is None:
+            return "complete"
+        if token in visited:
+            return "looped"
+        return None if self.paging.url_of(url, token) else "failed"
 
     def _get(self, url: str) -> Response:
         if (wait := self.not_before - time.monotonic()) > 0:

@@ -12,7 +12,8 @@ from urllib.parse import urlencode, urljoin, urlsplit
 
 
 class Paging(Protocol):
-    def url_of(self, url: str, token: str | None) -> str: ...
+    def url_of(self, url: str, token: str | None) -> str | None:
+        """The address of a request's page, or ``None`` if that page must not be fetched."""
 
     def token_after(self, token: str | None, body: Any, headers: Mapping[str, str]) -> str | None:
         """The next page's token, or ``None`` after the last. Header names are in lower case."""
@@ -66,15 +67,16 @@ class ContinuationToken:
 
 @dataclass(frozen=True)
 class NextLink:
-    """Follow the link at ``path`` in the body or, without a path, in the ``Link`` header."""
+    """Follow the link at ``path`` in the body or, without a path, in the ``Link`` header.
+
+    A link to another host is not followed, because the request's credentials would go with it.
+    """
 
     path: str | None = None
 
-    def url_of(self, url: str, token: str | None) -> str:
+    def url_of(self, url: str, token: str | None) -> str | None:
         link = urljoin(url, token or "")
-        if urlsplit(link)[:2] != urlsplit(url)[:2]:
-            raise ValueError(f"Refusing to carry credentials to {urlsplit(link).netloc}")
-        return link
+        return link if urlsplit(link)[:2] == urlsplit(url)[:2] else None
 
     def token_after(self, token: str | None, body: Any, headers: Mapping[str, str]) -> str | None:
         if self.path:
