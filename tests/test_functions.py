@@ -11,7 +11,12 @@ from pyspark.sql import types as T
 from tests.support import assert_rows, at, frame, rows_of
 from tributary.functions.coerce import EXACT, LENIENT, Field
 from tributary.functions.json import Arrays, Json, nodes, parse_document
-from tributary.functions.json_text import nullify_empty_values, object_keys, rename_keys
+from tributary.functions.json_text import (
+    nullify_empty_values,
+    object_keys,
+    rename_keys,
+    split_at_keys,
+)
 from tributary.functions.multipart import first_part
 from tributary.functions.text import NameStyle
 from tributary.functions.times import HOUR, Grid, any_timestamp, utc, utc_date
@@ -192,8 +197,8 @@ def test_rewriting_text_agrees_with_rewriting_the_parsed_document(spark, documen
         return [it for inner in value for it in keys_of(inner)] if isinstance(value, list) else []
 
     def rewritten(text):
-        renamed = rename_keys(text, NameStyle.SPLIT_CAPITALS).alias("renamed")
-        return F.struct(nullify_empty_values(text).alias("cleaned"), renamed, object_keys(text).alias("keys"))
+        renamed = rename_keys(split_at_keys(text), NameStyle.SPLIT_CAPITALS).alias("renamed")
+        return F.struct(nullify_empty_values(text).alias("cleaned"), renamed, object_keys(split_at_keys(text)).alias("keys"))
 
     results = evaluate(spark, [json.dumps(it, indent=indent) for it in documents], rewritten)
     for document, result in zip(documents, results, strict=True):
@@ -204,7 +209,7 @@ def test_rewriting_text_agrees_with_rewriting_the_parsed_document(spark, documen
 
 def test_clashing_keys_keep_their_spelling(spark):
     text = '{"Plan":1.50,"plan":2,"inner":{"homeURLPath":3}}'
-    renamed = evaluate(spark, [text], lambda it: rename_keys(it, NameStyle.KEEP_ACRONYMS))
+    renamed = evaluate(spark, [text], lambda it: rename_keys(split_at_keys(it), NameStyle.KEEP_ACRONYMS))
     assert renamed == ['{"Plan":1.50,"plan":2,"inner":{"home_url_path":3}}']
 
 

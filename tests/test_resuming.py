@@ -51,6 +51,7 @@ IN_ANY_ORDER = {
 }
 RUN_BY_RUN = {
     cursors.incremental_lookback: ("deal_changes", "sync_no"),
+    chat.high_water_marks: ("chat_messages", "sync_no"),
     directory.ingest_snapshot_history: ("chat_snapshots", "snapshot_no"),
     repositories.ingest_code_reviews: ("api_pages", "sync_no"),
     archived.source_cursor_stream: ("source_records", "record_id"),

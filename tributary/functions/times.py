@@ -21,10 +21,10 @@ _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 
 # Accepted spellings of a calendar date, each with its rewriting to yyyy-MM-dd.
 _DATE_SPELLINGS = (
-    (r"(\d{4})-(\d\d?)-(\d\d?)", "$1-$2-$3"),
-    (r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$1-$2"),
-    (r"(\d\d?)-(\d\d?)-(\d{4})", "$3-$2-$1"),
-    (r"(\d{4})/(\d\d?)/(\d\d?)", "$1-$2-$3"),
+    (r"(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3"),
+    (r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2"),
+    (r"(\d\d)-(\d\d)-(\d{4})", "$3-$2-$1"),
+    (r"(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3"),
     (r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3"),
 )
 

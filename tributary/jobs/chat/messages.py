@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.changes import DELETED, ChangeRules, scd1
-from tributary.operators.incremental import advance_marks, capped
+from tributary.operators.incremental import advance_marks, capped, cursor_range
 from tributary.operators.relational import union_sources
 from tributary.operators.snapshots import run_numbers
 from tributary.operators.tombstones import CHANGED_AT, mark_deletes
@@ -76,15 +76,21 @@ def ingest_chat_messages(spark: SparkSession, data_dir: str, target: str | None
 
 
 def high_water_marks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store each channel's cursor after the last run, next to where it stood before that run."""
+    """Store each channel's cursor after the last run, next to where it stood before that run.
+
+    Runs that the stored marks already cover are not read again.
+    """
+    table = Warehouse(spark, target)["channel_marks"]
     messages = Landing(spark, data_dir).table("chat_messages")
-    last_run = max(run_numbers(messages, "sync_no"), default=0)
-    cursor = capped("modified_at", "fetched_at")
-    earlier = advance_marks(messages.where(F.col("sync_no") < last_run), CHANNEL, cursor)
-    just_read = (
-        messages.where(F.col("sync_no") == last_run)
-        .select(*CHANNEL, "message_id", "modified_at", "fetched_at")
-        .distinct()
-    )
-    marks = advance_marks(just_read, CHANNEL, cursor, earlier)
-    return Warehouse(spark, target).save("channel_marks", marks)
+    pending = cursor_range(messages, "sync_no", since=table.marks.get("run"))
+    last_run = max(run_numbers(pending, "sync_no"), default=None)
+    if last_run is not None or not table.exists:
+        cursor, stored = capped("modified_at", "fetched_at"), table.read() if table.exists else None
+        earlier = advance_marks(pending.where(F.col("sync_no") < last_run), CHANNEL, cursor, stored)
+        just_read = (
+            pending.where(F.col("sync_no") == last_run)
+            .select(*CHANNEL, "message_id", "modified_at", "fetched_at")
+            .distinct()
+        )
+        table.replace(advance_marks(just_read, CHANNEL, cursor, earlier), {"run": last_run})
+    return table.read()

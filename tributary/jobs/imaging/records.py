@@ -168,6 +168,7 @@ class _Instances(Profile):
             _elements(source.as_stream()),
             [Output(stored, partial(remember, name)) for name, stored in evidence.items()],
             [Output(table, enrich), *side_outputs],
+            cache=True,
         )
         return table.read()
 

@@ -1,9 +1,10 @@
 """Trees given as parent links, of any depth and with broken links and cycles among them.
 
-Both operators use pointer doubling. Each node holds a ``jump`` to an ancestor, and every pass
-replaces it with that ancestor's own jump, so a tree of depth *d* takes about log2(*d*) joins. A
-node *arrives* when its jump passes the root. If a pass brings no arrival, every node still on its
-way hangs from a cycle and is left out, as are nodes below a missing parent.
+Both operators use pointer jumping. Each node holds a ``jump`` to an ancestor, at first its parent.
+In every pass it follows the jumps of the nodes above it ``HOPS`` times, which multiplies its
+reach, so the number of passes grows only with the logarithm of the depth. A node *arrives* when
+its jump leads past the root. Once no node arrives from the very limit of the reach, none lies
+deeper: whatever is still on its way hangs from a cycle or a missing parent, and is left out.
 """
 
 from collections.abc import Callable, Mapping
@@ -14,68 +15,77 @@ from pyspark.sql import functions as F
 from tributary.operators.relational import union_all
 from tributary.session import materialize, materialize_counting
 
+HOPS = 2
+
 
 def flatten_hierarchy(nodes: DataFrame, separator: str = "/") -> DataFrame:
     """``node``, ``parent``, ``depth``, ``root`` and ``path`` of each node that hangs from a root.
 
     ``nodes`` has a unique ``node``, a ``parent`` that is null for a root, and a ``name``.
     """
-    climbing = nodes.select(
-        "node",
-        "parent",
-        F.lit(0).alias("depth"),
-        F.col("node").alias("root"),
-        F.coalesce("name", F.lit("")).alias("path"),
-        F.col("parent").alias("jump"),
-    )
-    has_arrived = F.col("jump").isNull()
-    arrived = []
-    while True:
-        below = climbing.where(~has_arrived).alias("below")
-        above = union_all([*arrived, climbing]).alias("above")
-        arrived.append(climbing.where(has_arrived))
-        hopped = below.join(above, F.col("below.jump") == F.col("above.node")).select(
-            "below.node",
-            "below.parent",
-            (F.col("below.depth") + F.col("above.depth") + 1).alias("depth"),
-            "above.root",
-            F.concat_ws(separator, "above.path", "below.path").alias("path"),
-            "above.jump",
-        )
-        climbing, counts = materialize_counting(hopped, arrived=has_arrived, left=~has_arrived)
-        if not (counts["arrived"] and counts["left"]):
-            return union_all([*arrived, climbing.where(has_arrived)]).drop("jump")
+
+    def climb(state: DataFrame) -> DataFrame:
+        root = F.coalesce("above.root", "root")
+        path = F.concat_ws(separator, "above.path", "path")
+        climbers = state
+        for _ in range(HOPS):
+            climbers = _hop(climbers, state, root=root, path=path)
+        return climbers
+
+    start = nodes.withColumns({"root": F.col("node"), "path": F.coalesce("name", F.lit(""))})
+    return _until_settled(start.drop("name"), climb).select("node", "parent", "depth", "root", "path")
 
 
 def roll_up(nodes: DataFrame, measures: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """For each node that hangs from a root, its measures combined over its whole subtree.
 
     ``measures`` maps a column of ``nodes`` to ``F.sum``, ``F.max`` or the like. In every pass a
-    node hands what it has gathered to the node it jumps to. The pairs of a node and its ancestors
+    node hands what it has gathered to each node it lands on. The pairs of a node and its ancestors
     are never listed, so a deep tree costs no more rows than a flat one.
     """
-    state = materialize(nodes.select("node", F.col("parent").alias("jump"), *measures))
-    on_its_way = F.col("jump").isNotNull()
-    while True:
-        above = state.select(
-            F.col("node").alias("jump"), F.col("jump").alias("onward"), F.lit(True).alias("exists")
-        )
-        own = (
-            state.join(above, "jump", "left")
-            .where(~on_its_way | F.col("exists"))
-            .withColumns({"arrives": on_its_way & F.col("onward").isNull(), "jump": F.col("onward")})
-        )
-        handed_up = state.where(on_its_way).select(F.col("jump").alias("node"), *measures)
-        gathered = (
-            union_all([own, handed_up])
+
+    def hand_up(state: DataFrame) -> DataFrame:
+        climbers, handed = state, []
+        for _ in range(HOPS):
+            handed.append(climbers.select(F.col("jump").alias("node"), *measures))
+            climbers = _hop(climbers, state)
+        combined = {"jump": F.max, "depth": F.max, **measures}
+        return (
+            union_all([climbers, *handed])
             .groupBy("node")
-            .agg(
-                F.max("jump").alias("jump"),
-                F.max("arrives").alias("arrives"),
-                *(combine(name).alias(name) for name, combine in measures.items()),
-            )
-            .where(F.col("arrives").isNotNull())
+            .agg(*(combine(name).alias(name) for name, combine in combined.items()))
+            .dropna(subset="depth")
         )
-        state, counts = materialize_counting(gathered, arrived=F.col("arrives"), left=on_its_way)
-        if not (counts["arrived"] and counts["left"]):
-            return state.where(~on_its_way).select("node", *measures)
+
+    start = materialize(nodes.select("node", "parent", *measures))
+    return _until_settled(start, hand_up).select("node", *measures)
+
+
+def _hop(climbers: DataFrame, state: DataFrame, **carried: Column) -> DataFrame:
+    """Take over the jump of the node jumped to, whose row ``carried`` can read as ``above``.
+
+    A node that has arrived joins on its own id, as their null jumps would all meet in one task.
+    """
+    row = F.struct("jump", "depth", *carried)
+    targets = state.select(F.col("node").alias("target"), row.alias("above"))
+    moved = {
+        "jump": F.when(F.col("above").isNull(), F.col("jump")).otherwise(F.col("above.jump")),
+        "depth": F.col("depth") + F.coalesce(F.col("above.depth") + 1, F.lit(0)),
+    }
+    return (
+        climbers.join(targets, F.coalesce("jump", "node") == F.col("target"), "left")
+        .withColumn("above", F.when(F.col("jump").isNotNull(), F.col("above")))
+        .withColumns(moved | carried)
+        .drop("target", "above")
+    )
+
+
+def _until_settled(nodes: DataFrame, one_pass: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    state, reach = nodes.withColumns({"jump": F.col("parent"), "depth": F.lit(0)}), 1
+    has_arrived = F.col("jump").isNull()
+    while True:
+        reach *= HOPS + 1
+        at_limit = has_arrived & (F.col("depth") == reach - 1)
+        state, counts = materialize_counting(one_pass(state), at_limit=at_limit, left=~has_arrived)
+        if not (counts["at_limit"] and counts["left"]):
+            return state.where(has_arrived)

@@ -1,18 +1,19 @@
 """Time intervals: ``start_time`` and an ``end_time`` that is null while the interval is open."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.columns import floor_div
+from tributary.functions.columns import all_of, floor_div
 from tributary.functions.times import DAY, HOUR, MINUTE, Grid, micros, seconds_between
 from tributary.operators.relational import union_all
 from tributary.operators.series import TAG
 
-_END_OF_TIME = 2**62
+_ALL_TIME = 2**62
+# In microseconds. Each level's cells nest in those of the next.
+_CELL_WIDTHS = [1, micros(MINUTE), micros(HOUR), micros(DAY), _ALL_TIME]
 
 
 class Search(StrEnum):
@@ -50,80 +51,44 @@ def intervals_in_ranges(
     return matched.where(flag) if flag else matched
 
 
-def summarize_intervals(
-    samples: DataFrame,
-    intervals: DataFrame,
-    keys: Sequence[str],
-    resolutions: Sequence[timedelta] = (MINUTE, HOUR, DAY),
-) -> DataFrame:
+def summarize_intervals(samples: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, average and extremes of a tag's samples in each ``[start_time, end_time)``.
 
     ``keys`` identify a row of ``intervals``. Joining intervals to their samples would repeat a
-    sample for every interval that covers it. Instead the samples are totalled once per
-    resolution, each a multiple of the one before, and an interval is tiled with the largest cells
-    that fit: whole days in the middle, then hours, minutes and single samples toward its ends. A
-    cell belongs to the tiling if it lies inside the interval and its parent cell does not. Such a
-    parent holds one of the two ends, which makes this an equi-join.
+    sample for every interval that covers it. Instead the samples are totalled into cells, and an
+    interval is tiled with the largest that fit: whole days in the middle, then hours, minutes and
+    smaller pieces toward its ends. A cell belongs to the tiling if it lies inside the interval and
+    its parent cell does not. Such a parent holds one of the two ends, so this is an equi-join.
     """
-    widths = [1, *map(micros, resolutions)]
-    parent_widths = [*widths[1:], _END_OF_TIME]
-    level = F.col("level")
-    width, parent_width = F.lit(widths)[level], F.lit(parent_widths)[level]
-
-    def start_of_cell(time: Column, cell_width: Column) -> Column:
-        return floor_div(time, cell_width) * cell_width
-
-    def totals() -> list[Column]:
-        return [
-            F.sum("count").alias("count"),
-            F.sum("total").alias("total"),
-            F.min("minimum").alias("minimum"),
-            F.max("maximum").alias("maximum"),
-        ]
-
-    single = samples.select(
-        TAG,
-        F.lit(0).alias("level"),
-        F.unix_micros("sample_time").alias("cell"),
-        F.lit(1).cast("bigint").alias("count"),
-        *(F.col("reading").alias(name) for name in ("total", "minimum", "maximum")),
-    )
-    coarse = (
-        single.withColumn("level", F.explode(F.lit(list(range(1, len(widths))))))
-        .groupBy(TAG, "level", start_of_cell(F.col("cell"), width).alias("cell"))
-        .agg(*totals())
-    )
-    cells = union_all([single, coarse]).select(
-        F.col(TAG).alias("cell_tag"),
-        level.alias("cell_level"),
-        start_of_cell(F.col("cell"), parent_width).alias("cell_parent"),
-        *single.columns[2:],
-    )
-
-    start, end = F.col("start"), F.col("end")
-    ends = F.array_distinct(F.array(*(start_of_cell(time, parent_width) for time in (start, end))))
-    probes = intervals.withColumns(
+    start, end, level = F.col("start"), F.col("end"), F.col("level")
+    width, parent_width = F.lit(_CELL_WIDTHS)[level], F.lit(_CELL_WIDTHS)[level + 1]
+    each_level = F.explode(F.sequence(F.lit(0), F.lit(len(_CELL_WIDTHS) - 2)))
+    spans = intervals.withColumns(
         {
             "start": F.unix_micros("start_time"),
-            "end": F.coalesce(F.unix_micros("end_time"), F.lit(_END_OF_TIME - 1)),
-            "level": F.explode(F.lit(list(range(len(widths))))),
+            "end": F.coalesce(F.unix_micros("end_time"), F.lit(_ALL_TIME - 1)),
         }
-    ).withColumn("parent", F.explode(ends))
+    )
+    cells = (
+        _pieces(samples, spans.select(TAG, F.explode(F.array(start, end)).alias("time")))
+        .withColumn("level", each_level)
+        .groupBy(TAG, level, _round_down(F.col("time"), width).alias("cell"))
+        .agg(*_combined())
+        .withColumn("cell_parent", _round_down(F.col("cell"), parent_width))
+        .withColumnsRenamed({TAG: f"cell_{TAG}", "level": "cell_level"})
+    )
+    parents = F.array_distinct(F.array(*(_round_down(time, parent_width) for time in (start, end))))
+    probes = spans.withColumn("level", each_level).withColumn("parent", F.explode(parents))
 
     def lies_inside(cell: str, cell_width: Column) -> Column:
         return (F.col(cell) >= start) & (F.col(cell) + cell_width <= end)
 
-    is_tile = (
-        (F.col(TAG) == F.col("cell_tag"))
-        & (level == F.col("cell_level"))
-        & (F.col("parent") == F.col("cell_parent"))
-        & lies_inside("cell", width)
-        & ~lies_inside("parent", parent_width)
-    )
+    same_parent = all_of(F.col(key) == F.col(f"cell_{key}") for key in (TAG, "level", "parent"))
+    is_tile = same_parent & lies_inside("cell", width) & ~lies_inside("parent", parent_width)
     return (
         probes.join(cells, is_tile, "left")
         .groupBy(*keys)
-        .agg(*totals())
+        .agg(*_combined())
         .select(
             *keys,
             F.coalesce("count", F.lit(0)).alias("sample_count"),
@@ -132,3 +97,36 @@ def summarize_intervals(
             "maximum",
         )
     )
+
+
+def _pieces(samples: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Totals of the samples between one cut or full hour and the next, at their first ``time``.
+
+    No interval starts or ends within such a piece, so it stands in for all its samples.
+    """
+    readings = samples.select(TAG, F.unix_micros("sample_time").alias("time"), "reading")
+    is_cut = F.col("reading").isNull()
+    in_hour = Window.partitionBy(TAG, "hour").orderBy("time")
+    return (
+        union_all([readings, cuts.distinct()])
+        .withColumn("hour", floor_div(F.col("time"), micros(HOUR)))
+        .withColumn("piece", F.count_if(is_cut).over(in_hour))
+        .where(~is_cut)
+        .groupBy(TAG, "hour", "piece")
+        .agg(
+            F.min("time").alias("time"),
+            F.count("*").alias("count"),
+            F.sum("reading").alias("total"),
+            F.min("reading").alias("minimum"),
+            F.max("reading").alias("maximum"),
+        )
+    )
+
+
+def _combined() -> list[Column]:
+    combine = {"count": F.sum, "total": F.sum, "minimum": F.min, "maximum": F.max}
+    return [aggregate(name).alias(name) for name, aggregate in combine.items()]
+
+
+def _round_down(time: Column, width: Column) -> Column:
+    return time - F.pmod(time, width)

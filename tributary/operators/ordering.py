@@ -49,25 +49,24 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequenc
 def _with_neighbour(
     rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], prefix: str, lag: int
 ) -> DataFrame:
-    def neighbour(window: WindowSpec) -> dict[str, Column]:
-        return {prefix + name: F.lag(name, lag).over(window) for name in columns}
+    def neighbour(window: WindowSpec, of: str = "") -> dict[str, Column]:
+        return {prefix + name: F.lag(of + name, lag).over(window) for name in columns}
 
     in_slice = Window.partitionBy(*keys, "__slice").orderBy(order)
-    sliced = rows.withColumn("__slice", slice_of(rows, order)).withColumns(
-        {
-            **neighbour(in_slice),
-            "__looks_out": F.lag(F.lit(1), lag).over(in_slice).isNull(),
-            "__seen_from_outside": F.lead(F.lit(1), lag).over(in_slice).isNull(),
-        }
+    sliced = rows.withColumn("__slice", slice_of(rows, order)).repartition(*keys, "__slice")
+    inner = (
+        sliced.withColumns({**neighbour(in_slice), "__neighbour": F.lag(order, lag).over(in_slice)})
+        .dropna(subset="__neighbour")
+        .drop("__slice", "__neighbour")
     )
-    looks_out = F.col("__looks_out")
-    across_slices = (
-        sliced.where(looks_out | F.col("__seen_from_outside"))
-        .withColumns(neighbour(Window.partitionBy(*keys).orderBy(order)))
-        .where(looks_out)
+    # One row per slice has its neighbour elsewhere, at the facing end of the adjacent slice.
+    own_end, facing_end = (F.min_by, F.max_by) if lag > 0 else (F.max_by, F.min_by)
+    ends = sliced.groupBy(*keys, "__slice").agg(
+        *(own_end(name, order).alias(name) for name in rows.columns if name not in keys),
+        *(facing_end(name, order).alias(f"__facing_{name}") for name in columns),
     )
-    together = sliced.where(~looks_out).unionByName(across_slices)
-    return together.drop("__slice", "__looks_out", "__seen_from_outside")
+    outer = ends.withColumns(neighbour(Window.partitionBy(*keys).orderBy("__slice"), "__facing_"))
+    return inner.unionByName(outer.select(inner.columns))
 
 
 def with_total_before(

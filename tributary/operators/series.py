@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tributary.functions.columns import finite
 from tributary.functions.times import HOUR, MINUTE, Grid, micros, time_slot
 from tributary.operators.ordering import with_next
-from tributary.operators.relational import latest, union_all
+from tributary.operators.relational import join_on, latest, union_all
+from tributary.session import materialize
 
 TAG = "tag_webid"
 SAMPLE_KEY = (TAG, "sample_time")
@@ -69,12 +70,17 @@ def summarize(samples: DataFrame) -> DataFrame:
     return totals.select(TAG, F.inline(F.array(*rows)))
 
 
+def window_start(interval: timedelta) -> Column:
+    """The start of the interval, counted from the epoch, that holds a sample."""
+    start = F.timestamp_micros(time_slot("sample_time", interval) * micros(interval))
+    return start.alias("window_start")
+
+
 def calculate(samples: DataFrame, interval: timedelta = MINUTE) -> DataFrame:
     """Average, count, total and extremes per tag and interval, samples weighted equally."""
-    start = F.timestamp_micros(time_slot("sample_time", interval) * micros(interval))
-    return samples.groupBy(TAG, start.alias("window_start")).agg(
+    return samples.groupBy(TAG, window_start(interval)).agg(
         F.avg("reading").alias("average"),
-        F.count("*").alias("sample_count"),
+        F.count("reading").alias("sample_count"),
         F.sum("reading").alias("total"),
         F.min("reading").alias("minimum"),
         F.max("reading").alias("maximum"),
@@ -149,49 +155,49 @@ def values_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     """Add to each probe, a tag and a ``query_time``, the tag's last sample at or before it.
 
     ``interpolated`` lies on the line from that sample to the next. Probes are sorted in among
-    the samples of their hour. One that finds no neighbour there takes it from a table with one
-    row per tag and hour, however far back it lies.
+    the samples of their hour. One that finds no neighbour there takes it from the first and last
+    samples of the tag's other hours, however far away it lies.
     """
-    timeline = union_all(
-        [
-            samples.select(
-                TAG, F.col("sample_time").alias("time"), _sample("sample_time", "reading").alias("it")
-            ),
-            probes.select(TAG, F.col("query_time").alias("time")).distinct(),
-        ]
-    ).withColumns({"hour": time_slot("time", HOUR), "is_probe": F.col("it").isNull()})
-
-    def nearest(candidates: str, window: WindowSpec, *order: Column) -> Column:
-        earlier = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(candidates, ignorenulls=True).over(earlier)
-
-    in_hour, in_tag = Window.partitionBy(TAG, "hour"), Window.partitionBy(TAG)
-    near = timeline.withColumns(
-        {
-            "before": nearest("it", in_hour, F.asc("time"), F.asc("is_probe")),
-            "after": nearest("it", in_hour, F.desc("time"), F.desc("is_probe")),
-        }
-    ).where("is_probe")
-    far = (
-        timeline.groupBy(TAG, "hour")
-        .agg(F.min("it").alias("first"), F.max("it").alias("last"))
+
+    def nearest(direction: str, candidates: str, window: WindowSpec) -> Column:
+        return F.expr(f"{direction}({candidates}) IGNORE NULLS").over(window)
+
+    is_probe = F.col("sample").isNull()
+    in_hour = Window.partitionBy(TAG, "hour").orderBy("sample_time", is_probe)
+    timeline = (
+        union_all([samples, probes.select(TAG, F.col("query_time").alias("sample_time")).distinct()])
+        .withColumn("hour", time_slot("sample_time", HOUR))
+        .repartition(TAG, "hour")
+        .withColumn("sample", F.when(F.col("reading").isNotNull(), _sample("sample_time", "reading")))
+        .withColumns({"before": nearest("lag", "sample", in_hour), "after": nearest("lead", "sample", in_hour)})
+    )
+    probes_and_ends = materialize(timeline.where(is_probe | F.isnull("before") | F.isnull("after")))
+
+    in_tag = Window.partitionBy(TAG).orderBy("hour")
+    other_hours = (
+        probes_and_ends.groupBy(TAG, "hour")
+        .agg(F.min("sample").alias("opening"), F.max("sample").alias("closing"))
         .select(
             TAG,
             "hour",
-            nearest("last", in_tag, F.asc("hour")).alias("far_before"),
-            nearest("first", in_tag, F.desc("hour")).alias("far_after"),
+            nearest("lag", "closing", in_tag).alias("far_before"),
+            nearest("lead", "opening", in_tag).alias("far_after"),
         )
     )
     before, after = F.coalesce("before", "far_before"), F.coalesce("after", "far_after")
-    answers = near.join(far, [TAG, "hour"]).select(
-        TAG,
-        F.col("time").alias("query_time"),
-        before["sample_time"].alias("sample_time"),
-        before["reading"].alias("reading"),
-        _linear(before, after, F.col("time")).alias("interpolated"),
+    answers = (
+        probes_and_ends.where(is_probe)
+        .join(other_hours, [TAG, "hour"])
+        .withColumnRenamed("sample_time", "query_time")
+        .select(
+            TAG,
+            "query_time",
+            before["sample_time"].alias("sample_time"),
+            before["reading"].alias("reading"),
+            _linear(before, after, F.col("query_time")).alias("interpolated"),
+        )
     )
-    answered = probes.join(answers, [TAG, "query_time"], "left")
-    return answered.select(*probes.columns, "sample_time", "reading", "interpolated")
+    return join_on(probes, answers, [TAG, "query_time"], "left")
 
 
 def _sample(time: str, reading: str) -> Column:

@@ -129,7 +129,8 @@ class Profile:
         if self.mode != Mode.SNAPSHOT:
             rejected = F.count_if(~self._is_accepted()).alias("rejected")
             stream = self.feed(source.as_stream(table.checkpoint)).observe("checks", rejected)
-            run_stream(stream, [self.output(table), *side_outputs], poll=source.must_poll)
+            outputs = [self.output(table), *side_outputs]
+            run_stream(stream, outputs, poll=source.must_poll, cache=bool(side_outputs))
         elif self.history:
             number = table.marks.get("snapshot", 0) + 1
             listing = self.current(source).drop(*self.ties).withColumn("__snapshot", F.lit(number))

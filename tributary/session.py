@@ -16,7 +16,13 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session in UTC without the web UI. ``conf`` adds to or overrides these settings."""
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(conf or {})}
+    settings = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the call site of every column expression dominates planning on wide schemas.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **(conf or {}),
+    }
     builder = SparkSession.builder.appName("tributary").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,12 @@ def merge(
     table: Table,
     changes: DataFrame,
     keys: Sequence[str],
-    fold: Fold,
+    fold: Fold | None = None,
     marks: Marks | None = None,
     split_by: Column | None = None,
     bucket_bytes: int = BUCKET_BYTES,
 ) -> None:
-    """Replace the stored rows of every changed key by ``fold`` of those rows and its changes.
+    """Replace the stored rows of every changed key by its changes, or by ``fold`` of the two.
 
     Only the parts that hold a changed key are read and rewritten, and only the changed keys are
     folded. ``split_by`` must depend on the keys alone; a date does well where changes are recent.
@@ -35,24 +36,29 @@ def merge(
     they outgrow ``bucket_bytes``.
     """
     if not table.exists:
-        table.replace(fold(changes), marks, split_by)
+        table.replace(fold(changes) if fold else changes, marks, split_by)
         return
     rewrite_all = False
     if split_by is None:
-        buckets = stored_buckets = table.marks.get("buckets", 1)
-        size = table.size_in_bytes()
-        while buckets * bucket_bytes < size:
-            buckets *= 2
-        rewrite_all = buckets == 1 or buckets != stored_buckets
+        buckets = _buckets_needed(table, bucket_bytes)
+        rewrite_all = buckets == 1 or buckets != table.marks.get("buckets")
         split_by = F.pmod(F.xxhash64(*map(named, keys)), buckets) if buckets > 1 else None
         marks = {**(marks or {}), "buckets": buckets}
     with cached(changes):
         touched = None if rewrite_all else parts_holding(changes, split_by)
         stored = table.state(touched)
         changed_keys = changes.select(*map(named, keys)).distinct()
-        refolded = fold(union_all([join_on(stored, changed_keys, keys, "left_semi"), changes]))
-        untouched = join_on(stored, changed_keys, keys, "left_anti")
-        table.replace(union_all([refolded, untouched]), marks, split_by, touched)
+        affected = join_on(stored, changed_keys, keys, "left_semi")
+        unaffected = join_on(stored, changed_keys, keys, "left_anti")
+        fresh = fold(union_all([affected, changes])) if fold else changes
+        table.replace(union_all([fresh, unaffected]), marks, split_by, touched)
+
+
+def _buckets_needed(table: Table, bucket_bytes: int) -> int:
+    """Hash buckets are about equal, so a few tell the size of all. A hot key must not, hence the median."""
+    sizes = [table.size_in_bytes([part]) for part in table.parts[:9]]
+    overfill = median_low(sizes or [0]) // bucket_bytes
+    return table.marks.get("buckets", 1) << overfill.bit_length()
 
 
 def not_yet_in(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:

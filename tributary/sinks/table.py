@@ -82,8 +82,8 @@ class Table:
         folders = [f"{self.path}/{folder}" for folder in self._folders(parts)]
         return self.spark.read.schema(T.StructType.fromJson(self._version.schema)).parquet(*folders)
 
-    def size_in_bytes(self) -> int:
-        return sum(map(self._files.size, self._folders()))
+    def size_in_bytes(self, parts: Collection[str] | None = None) -> int:
+        return sum(map(self._files.size, self._folders(parts)))
 
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, for a retention job to expire."""

@@ -10,8 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.times import DAY, MINUTE, utc_date
+from tributary.functions.times import MINUTE, utc_date
 from tributary.operators import series
+from tributary.operators.changes import HIDDEN
+from tributary.operators.relational import union_all
 from tributary.operators.sessions import SESSION_GAP, VISITOR, event_fragments, sessionize
 from tributary.sinks.merge import merge
 from tributary.sinks.table import Marks, Table, parts_holding
@@ -23,24 +25,28 @@ def stream_calculated(
 ) -> None:
     """Keep :func:`series.calculate` of a stream of raw samples in ``results``.
 
-    A correction has to replace the very sample it corrects, so ``readings`` keeps the last read of
-    each. Both tables are split by day, and only the days that a batch touches are recomputed.
+    A correction has to replace the very sample it corrects, so every read is logged in
+    ``readings``. Both tables are split by day, and only the intervals that a batch touches are
+    calculated anew. One that corrections have emptied stays as a hidden row.
     """
-    if DAY % interval:
-        raise ValueError("The interval must divide a day")
-    day = utc_date("sample_time")
+    key = (series.TAG, "window_start")
+    day = utc_date(series.window_start(interval))
 
-    def correct(batch: DataFrame, marks: Marks) -> None:
-        merge(readings, batch, series.SAMPLE_KEY, series.apply_corrections, marks, day)
+    def log(batch: DataFrame, marks: Marks) -> None:
+        readings.append(batch, marks, day)
 
     def recalculate(batch: DataFrame, marks: Marks) -> None:
-        days = parts_holding(batch, day) if results.exists else None
-        calculated = series.calculate(readings.read(days).dropna(subset="reading"), interval)
-        results.replace(calculated, marks, utc_date("window_start"), days)
-
-    run_stream(
-        series.screen_readings(samples), [Output(readings, correct)], [Output(results, recalculate)]
-    )
+        reads = batch
+        if results.exists:
+            touched = batch.select(series.TAG, series.window_start(interval)).distinct()
+            logged = readings.read(parts_holding(batch, day)).select("*", series.window_start(interval))
+            reads = union_all([batch, logged.join(touched, list(key), "left_semi")])
+        calculated = series.calculate(series.apply_corrections(reads), interval)
+        fresh = calculated.withColumn(HIDDEN, F.col("sample_count") == 0)
+        merge(results, fresh, key, marks=marks, split_by=utc_date("window_start"))
+
+    # Whether the log already holds the batch does not matter, as repeated reads count once.
+    run_stream(series.screen_readings(samples), [Output(results, recalculate), Output(readings, log)])
 
 
 def stream_sessions(

@@ -27,7 +27,7 @@ def appending(table: Table, select: Callable[[DataFrame], DataFrame] = lambda ro
     return Output(table, lambda batch, marks: table.append(select(batch), marks))
 
 
-def run_stream(stream: DataFrame, *stages: Sequence[Output], poll: bool = False) -> None:
+def run_stream(stream: DataFrame, *stages: Sequence[Output], poll: bool = False, cache: bool = False) -> None:
     """Write what the stream has to offer now, batch by batch, and return.
 
     The outputs of a stage are written side by side, and a stage may read what earlier stages
@@ -35,7 +35,8 @@ def run_stream(stream: DataFrame, *stages: Sequence[Output], poll: bool = False)
     the tables that already have it skip it and the others catch up.
 
     The position is kept with the first table. ``poll`` is for sources that reveal their data one
-    batch at a time; they are asked until their position stops moving.
+    batch at a time; they are asked until their position stops moving. ``cache`` is for batches
+    that several outputs read and that are costly to decode.
     """
     spark = stream.sparkSession
     outputs = [output for stage in stages for output in stage]
@@ -43,7 +44,7 @@ def run_stream(stream: DataFrame, *stages: Sequence[Output], poll: bool = False)
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         mark = f"batch of {stream_id}"
-        with cached(batch) if len(outputs) > 1 else nullcontext():
+        with cached(batch) if cache else nullcontext():
             for stage in stages:
                 due = [output for output in stage if output.table.marks.get(mark, -1) < batch_id]
                 concurrently(spark, [partial(it.write, batch, {mark: batch_id}) for it in due])
