@@ -25,7 +25,9 @@ def at(minutes: float) -> datetime:
 
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     struct = StructType.fromDDL(schema)
-    named = [it if isinstance(it, dict) else dict(zip(struct.names, it, strict=True)) for it in rows]
+    named = [
+        it if isinstance(it, dict) else dict(zip(struct.names, it, strict=True)) for it in rows
+    ]
     return pa.Table.from_pylist(named, to_arrow_schema(struct))
 
 
@@ -38,7 +40,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def assert_rows(actual: DataFrame | Iterable, expected: Iterable, json_at: Sequence[int] = ()) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable, expected: Iterable, json_at: Sequence[int] = ()
+) -> None:
     """The same rows in any order. Floats may differ by rounding, and JSON columns in spelling."""
     sides = []
     for side in (actual, expected):

@@ -22,7 +22,13 @@ def random_changes(seed):
     pick = random.Random(seed)
     keys, times = [0, 0, 0, 0, 1, 2, 3, None], [None, *(at(20 * step) for step in range(25))]
     changes = [
-        (pick.choice(keys), pick.choice(times), pick.random() < 0.15, tie, pick.choice(["a", "a", "A", None]))
+        (
+            pick.choice(keys),
+            pick.choice(times),
+            pick.random() < 0.15,
+            tie,
+            pick.choice(["a", "a", "A", None]),
+        )
         for tie in range(120)
     ]
     changes += pick.sample(changes, 20)
@@ -62,7 +68,9 @@ def test_a_history_can_be_sequenced_by_any_orderable_type(spark, sequence):
     changes = frame(spark, SCHEMA, random_changes(7)).dropna(subset="time")
     rules = ChangeRules(("key",), "nested.place", ("tie",), tracked=("value",))
     versions = scd2(changes.withColumn("nested", F.struct(F.expr(sequence).alias("place"))), rules)
-    expected = [(key, start, end is None) for key, start, end, _ in brute_force_history(random_changes(7))]
+    expected = [
+        (key, start, end is None) for key, start, end, _ in brute_force_history(random_changes(7))
+    ]
     assert_rows(versions.select("key", "time", F.col("valid_to").isNull()), expected)
 
 
@@ -77,7 +85,9 @@ def test_tombstones_need_only_a_key_and_a_sequence(spark):
 def test_ties_without_tie_columns_do_not_depend_on_arrival(spark):
     rows = [(1, 1, {"k": value}) for value in "abcdef"]
     schema, rules = "id int, at int, bag map<string, string>", ChangeRules(("id",), "at")
-    forward, backward = (scd1(frame(spark, schema, it).coalesce(1), rules) for it in (rows, rows[::-1]))
+    forward, backward = (
+        scd1(frame(spark, schema, it).coalesce(1), rules) for it in (rows, rows[::-1])
+    )
     assert rows_of(forward) == rows_of(backward)
 
 
@@ -102,7 +112,9 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
 def test_a_new_column_joins_a_stored_table(spark, tmp_path):
     table = Table(spark, tmp_path)
     apply_changes(table, frame(spark, SCHEMA, [(1, at(0), False, 0, "a")]), RULES)
-    apply_changes(table, frame(spark, SCHEMA + ", extra int", [(2, at(0), False, 0, "b", 7)]), RULES)
+    apply_changes(
+        table, frame(spark, SCHEMA + ", extra int", [(2, at(0), False, 0, "b", 7)]), RULES
+    )
     assert_rows(table.read().select("key", "extra"), [(1, None), (2, 7)])
 
 
@@ -112,7 +124,12 @@ def test_a_snapshot_reports_its_changes_once(spark, tmp_path):
     listing = [(1, "A"), (3, None), (None, None)]
     assert_rows(
         apply_snapshot(table, frame(spark, schema, listing), ["id"]),
-        [(1, "updated", "A"), (2, "deleted", "b"), (3, "inserted", None), (None, "unchanged", None)],
+        [
+            (1, "updated", "A"),
+            (2, "deleted", "b"),
+            (3, "inserted", None),
+            (None, "unchanged", None),
+        ],
     )
     again = apply_snapshot(table, frame(spark, schema, listing), ["id"])
     assert_rows(again.select("change_kind"), [("unchanged",)] * 3)
@@ -121,10 +138,20 @@ def test_a_snapshot_reports_its_changes_once(spark, tmp_path):
 
 def test_a_snapshot_history_grows_listing_by_listing(spark, tmp_path):
     schema = "id int, listing int, name string"
-    rows = [(1, 2, "a"), (1, 5, "a"), (1, 5, "a"), (1, 9, "a"), (2, 2, None), (2, 5, "b"), (2, 6, "b")]
+    rows = [
+        (1, 2, "a"),
+        (1, 5, "a"),
+        (1, 5, "a"),
+        (1, 9, "a"),
+        (2, 2, None),
+        (2, 5, "b"),
+        (2, 6, "b"),
+    ]
     table = Table(spark, tmp_path)
     for newest in (2, 6, 6, 9):
-        apply_snapshots(table, frame(spark, schema, rows).where(f"listing <= {newest}"), ["id"], "listing")
+        apply_snapshots(
+            table, frame(spark, schema, rows).where(f"listing <= {newest}"), ["id"], "listing"
+        )
     assert_rows(table.read(), [(1, 2, 6, "a"), (1, 9, None, "a"), (2, 2, 5, None), (2, 5, 9, "b")])
 
 

@@ -23,7 +23,11 @@ def test_active_users_are_close_to_exact_counts(spark, data_dir):
     assert sorted(row[:2] for row in estimates) == sorted(visitors)
     for site, day, *counts in estimates:
         for days, estimate in zip((1, 7, 28), counts, strict=True):
-            recent = [it for (of, on), it in visitors.items() if of == site and 0 <= (day - on).days < days]
+            recent = [
+                it
+                for (of, on), it in visitors.items()
+                if of == site and 0 <= (day - on).days < days
+            ]
             exact = len(set().union(*recent))
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
@@ -31,7 +35,10 @@ def test_active_users_are_close_to_exact_counts(spark, data_dir):
 def test_full_sketches_stay_close_and_ignore_row_order(spark):
     day = F.date_add(F.lit("2025-03-01"), (F.col("id") % 3).cast("int")).alias("day")
     events = spark.range(300_000).select(day, F.col("id").cast("string").alias("user"))
-    estimates = [sorted(rows_of(rolling_users(it, [], "day", "user", (1, 7)))) for it in (events, events.repartition(5))]
+    estimates = [
+        sorted(rows_of(rolling_users(it, [], "day", "user", (1, 7))))
+        for it in (events, events.repartition(5))
+    ]
     assert estimates[0] == estimates[1]
     for days_so_far, (_, daily, weekly) in enumerate(estimates[0], 1):
         assert daily == pytest.approx(100_000, rel=0.05)
@@ -40,7 +47,9 @@ def test_full_sketches_stay_close_and_ignore_row_order(spark):
 
 def test_sampled_report_scales_up_to_about_the_exact_count(spark, tables):
     data_dir = tables / "sf0.1"
-    exact_counts = "SELECT property_id, country, count(DISTINCT visitor_id) FROM web_events GROUP BY ALL"
+    exact_counts = (
+        "SELECT property_id, country, count(DISTINCT visitor_id) FROM web_events GROUP BY ALL"
+    )
     sampled = {row[:2]: row[2:] for row in rows_of(sampled_users_report(spark, data_dir))}
     for site, country, exact in run_sql(exact_counts, data_dir)[1]:
         users, estimate = sampled.get((site, country), (0, 0))
@@ -57,7 +66,9 @@ def test_expected_goals_beat_the_goal_rate_on_unseen_matches(spark, tables, tmp_
     rate = shots.is_goal.mean()
     assert len(shots) >= 1000 and shots.xg.between(0, 1, inclusive="neither").all()
     assert shots.xg.mean() == pytest.approx(rate, rel=0.2)
-    assert log_loss(shots.xg, shots.is_goal) < 0.97 * log_loss(np.full(len(shots), rate), shots.is_goal)
+    assert log_loss(shots.xg, shots.is_goal) < 0.97 * log_loss(
+        np.full(len(shots), rate), shots.is_goal
+    )
 
     ranking = Warehouse(spark, tmp_path)["xg_ranking"].read().orderBy("rank_no").toPandas()
     totals = shots.groupby("player_id").xg.sum().sort_values(ascending=False)
@@ -98,6 +109,10 @@ def test_win_probabilities_sharpen_as_unseen_matches_go_on(spark, tables):
     assert losses.mean() < 0.9 * guessing
     assert losses[minutes.minute > 40].mean() < losses[minutes.minute < 10].mean()
 
-    both = minutes.merge(minutes, left_on=["match_id", "minute", "team_id"], right_on=["match_id", "minute", "opponent_id"])
+    both = minutes.merge(
+        minutes,
+        left_on=["match_id", "minute", "team_id"],
+        right_on=["match_id", "minute", "opponent_id"],
+    )
     assert len(both) == len(minutes)
     assert np.allclose(both.win_probability_x, both.loss_probability_y, atol=1e-6)

@@ -25,7 +25,14 @@ NOON = utc("2024-05-06T12:00")
 
 # Per type, JSON texts and what they convert to.
 LENIENT_CASES = {
-    "string": {'""': "", '"true"': "true", "true": "True", "71": "71", '[1, "a"]': '[1,"a"]', "null": None},
+    "string": {
+        '""': "",
+        '"true"': "true",
+        "true": "True",
+        "71": "71",
+        '[1, "a"]': '[1,"a"]',
+        "null": None,
+    },
     "bigint": {
         '"-3.7"': -3,
         "8.9": 8,
@@ -49,7 +56,8 @@ LENIENT_CASES = {
     },
     "date": {
         **dict.fromkeys(
-            ['"2024-05-06"', '"05/06/2024"', '"06-05-2024"', '"2024/05/06"', '"20240506"'], NOON.date()
+            ['"2024-05-06"', '"05/06/2024"', '"06-05-2024"', '"2024/05/06"', '"20240506"'],
+            NOON.date(),
         ),
         '"2024-05-06T23:30:00-08:00"': date(2024, 5, 6),
         **dict.fromkeys(['"2023-02-29"', '"2024-05-06T25:00:00"', '"2024"', '""'], None),
@@ -66,7 +74,9 @@ LENIENT_CASES = {
         "1714996800.25": NOON + timedelta(milliseconds=250),
         '"2024-05-06"': utc("2024-05-06"),
         '"/Date(-1000)/"': utc("1969-12-31T23:59:59"),
-        **dict.fromkeys(['"1714996800"', '"12:00:00"', '"now"', '"2024-13-01"', "1e18", "true"], None),
+        **dict.fromkeys(
+            ['"1714996800"', '"12:00:00"', '"now"', '"2024-13-01"', "1e18", "true"], None
+        ),
     },
     "binary": {
         '"aGk="': b"hi",
@@ -77,7 +87,13 @@ LENIENT_CASES = {
         "[256]": None,
         "7": None,
     },
-    "array<bigint>": {'[1, "2", null]': [1, 2, None], "5": [5], "[]": [], '[1, "x"]': None, "[[1]]": None},
+    "array<bigint>": {
+        '[1, "2", null]': [1, 2, None],
+        "5": [5],
+        "[]": [],
+        '[1, "x"]': None,
+        "[[1]]": None,
+    },
     "map<string, bigint>": {'{"a": "1"}': [("a", 1)], "{}": [], '{"a": "x"}': None, "[1]": None},
     "map<int, string>": {'{"1": 2}': [(1, "2")], '{"a": 2}': None, '{"1": 2, "01": 3}': None},
     "struct<id: bigint NOT NULL, name: string>": {
@@ -148,19 +164,25 @@ def test_grid_rounds_both_ways_and_clips_its_last_step(spark):
 def test_only_whole_documents_parse(spark):
     # The broken documents are made up for the test.
     texts = [' {"a": 1} ', "17", '{"a":1}{"a":2}', '{"a":1}}', '{"a":1},{"a":2}', '{"a":', "", None]
-    assert evaluate(spark, texts, lambda it: F.to_json(parse_document(it))) == ['{"a":1}', "17"] + [None] * 6
+    assert evaluate(spark, texts, lambda it: F.to_json(parse_document(it))) == ['{"a":1}', "17"] + [
+        None
+    ] * 6
 
 
 def test_any_key_can_be_reached(spark):
     keys = ["a.b", "$id", "it's", 'say "hi"', "", "[0]"]
     text = json.dumps({key: place for place, key in enumerate(keys)})
-    [found] = evaluate(spark, [text], lambda it: F.array(*(Json(F.parse_json(it))[key].text for key in keys)))
+    [found] = evaluate(
+        spark, [text], lambda it: F.array(*(Json(F.parse_json(it))[key].text for key in keys))
+    )
     assert found == [str(place) for place in range(len(keys))]
 
 
 def test_the_walk_has_no_depth_limit(spark):
     text = '{"a":[' * 60 + '""' + "]}" * 60
-    [paths] = evaluate(spark, [text], lambda it: nodes(F.parse_json(it), it, Arrays.NUMBERED)["path"])
+    [paths] = evaluate(
+        spark, [text], lambda it: nodes(F.parse_json(it), it, Arrays.NUMBERED)["path"]
+    )
     assert len(paths) == 121 and paths[-1] == ".".join(["a.0"] * 60)
 
 
@@ -189,7 +211,9 @@ def test_rewriting_text_agrees_with_rewriting_the_parsed_document(spark, documen
 
     def in_snake_case(keys):
         names = [NameStyle.SPLIT_CAPITALS.of_name(key) for key in keys]
-        return [name if names.count(name) == 1 else key for key, name in zip(keys, names, strict=True)]
+        return [
+            name if names.count(name) == 1 else key for key, name in zip(keys, names, strict=True)
+        ]
 
     def keys_of(value):
         if isinstance(value, dict):
@@ -198,7 +222,11 @@ def test_rewriting_text_agrees_with_rewriting_the_parsed_document(spark, documen
 
     def rewritten(text):
         renamed = rename_keys(split_at_keys(text), NameStyle.SPLIT_CAPITALS).alias("renamed")
-        return F.struct(nullify_empty_values(text).alias("cleaned"), renamed, object_keys(split_at_keys(text)).alias("keys"))
+        return F.struct(
+            nullify_empty_values(text).alias("cleaned"),
+            renamed,
+            object_keys(split_at_keys(text)).alias("keys"),
+        )
 
     results = evaluate(spark, [json.dumps(it, indent=indent) for it in documents], rewritten)
     for document, result in zip(documents, results, strict=True):
@@ -209,7 +237,9 @@ def test_rewriting_text_agrees_with_rewriting_the_parsed_document(spark, documen
 
 def test_clashing_keys_keep_their_spelling(spark):
     text = '{"Plan":1.50,"plan":2,"inner":{"homeURLPath":3}}'
-    renamed = evaluate(spark, [text], lambda it: rename_keys(split_at_keys(it), NameStyle.KEEP_ACRONYMS))
+    renamed = evaluate(
+        spark, [text], lambda it: rename_keys(split_at_keys(it), NameStyle.KEEP_ACRONYMS)
+    )
     assert renamed == ['{"Plan":1.50,"plan":2,"inner":{"home_url_path":3}}']
 
 
@@ -231,5 +261,7 @@ def test_first_part_of_a_multipart_body(spark):
         ("multipart/related; boundary=x", None, None),
     ]
     bodies = frame(spark, "kind string, content binary, wanted binary", cases)
-    for found, wanted in rows_of(bodies.select(first_part(F.col("content"), F.col("kind")), "wanted")):
+    for found, wanted in rows_of(
+        bodies.select(first_part(F.col("content"), F.col("kind")), "wanted")
+    ):
         assert found == wanted

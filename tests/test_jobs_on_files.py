@@ -39,8 +39,12 @@ def test_attribution_reports(spark, data_dir):
     for file in landed(data_dir, "export_files", "attribution."):
         text = (file["content"] or b"").decode("utf-8-sig")
         for line in csv.DictReader(io.StringIO(text, newline="")):
-            cell = {title.lower().replace(" ", "_"): it or None for title, it in line.items() if title}.get
-            time = attempt(lambda it: datetime.strptime(f"{it}Z", "%Y-%m-%d %H:%M:%S%z"), cell("event_time"))
+            cell = {
+                title.lower().replace(" ", "_"): it or None for title, it in line.items() if title
+            }.get
+            time = attempt(
+                lambda it: datetime.strptime(f"{it}Z", "%Y-%m-%d %H:%M:%S%z"), cell("event_time")
+            )
             key = (file["feed"], cell("device_id"), time)
             full_key = (*key, cell("event_name")) if "in_app" in file["feed"] else key
             if None not in full_key:
@@ -64,9 +68,14 @@ def test_product_events(spark, data_dir, tmp_path):
                     for key, it in given.items()
                     if key not in standard and it is not None
                 ]
-                time, width = datetime.fromtimestamp(given["time"], UTC), attempt(int, given.get("$screen_width"))
+                time, width = (
+                    datetime.fromtimestamp(given["time"], UTC),
+                    attempt(int, given.get("$screen_width")),
+                )
                 who = (given.get("distinct_id"), given.get("$browser"))
-                events.append((given["$insert_id"], event.get("event"), time, *who, width, sorted(custom)))
+                events.append(
+                    (given["$insert_id"], event.get("event"), time, *who, width, sorted(custom))
+                )
     expected = {event[0]: event for event in sorted(events, key=lambda event: event[2])}
 
     assert_rows(ingest_product_events(spark, data_dir, tmp_path), expected.values())
@@ -107,12 +116,16 @@ def test_survey_exports(spark, data_dir, tmp_path):
                 expected.append((file["file_id"], number, question, *about, *answer(value)))
 
     assert_rows(ingest_survey_exports(spark, data_dir, tmp_path), expected)
-    assert_rows(Warehouse(spark, tmp_path)["unreadable_exports"].read().select("file_id"), unreadable)
+    assert_rows(
+        Warehouse(spark, tmp_path)["unreadable_exports"].read().select("file_id"), unreadable
+    )
 
 
 def test_imaging_files(spark, data_dir, tmp_path):
     expected, contents = [], {}
-    for key, file in {it["scope_key"]: it for it in landed(data_dir, "export_files", "imaging.")}.items():
+    for key, file in {
+        it["scope_key"]: it for it in landed(data_dir, "export_files", "imaging.")
+    }.items():
         if file["content"] is None or not re.fullmatch(r"(\d[\d.]*/){2}\d[\d.]*", key):
             expected.append((key, None, None, None))
             continue
@@ -128,7 +141,9 @@ def test_imaging_files(spark, data_dir, tmp_path):
     for _ in range(2):
         assert_rows(ingest_imaging_files(spark, data_dir, tmp_path), expected)
         root = tmp_path / "images"
-        written = {str(it.relative_to(root)): it.read_bytes() for it in root.rglob("*") if it.is_file()}
+        written = {
+            str(it.relative_to(root)): it.read_bytes() for it in root.rglob("*") if it.is_file()
+        }
         assert written == contents
 
 
@@ -180,7 +195,10 @@ def test_sport_players(spark, data_dir, tmp_path):
                 key = (file["scope_key"], first_filled(pairs, "ObjectId", "PersonId", "PlayerId"))
                 expected[key] = (
                     *key,
-                    *(first_filled(pairs, name) for name in ("FirstName", "LastName", "ShirtNumber")),
+                    *(
+                        first_filled(pairs, name)
+                        for name in ("FirstName", "LastName", "ShirtNumber")
+                    ),
                     first_filled(pairs, "PositionEN", "Position_ENG"),
                     words.get((first_filled(pairs, "LocalPlayer") or "").lower()),
                 )
@@ -192,7 +210,9 @@ def test_sport_players(spark, data_dir, tmp_path):
     assert warehouse["players_malformed"].read().count() == files - readable
     stored = warehouse["players"].read().first()
     assert "{club_id}/{season_id}".format(**stored.request_parameters) == stored.scope_key
-    assert stored.source == "sport.players" and stored.raw_xml.startswith("<") and stored.retrieved_at
+    assert (
+        stored.source == "sport.players" and stored.raw_xml.startswith("<") and stored.retrieved_at
+    )
 
 
 def test_sport_events(spark, data_dir, tmp_path):
@@ -271,7 +291,8 @@ def test_flattened_xml_paths(spark, data_dir):
 
 def test_flattening_tells_text_attributes_and_repeats_apart(spark, tmp_path):
     content = b"""<f:Feed xmlns:f="urn:example"><f:EVENT id=" 1 "> note <Empty/><Only k=""/>
-        <Both k="v"> text </Both><Twice/><Twice>b</Twice></f:EVENT><Event/><Event>bare</Event></f:Feed>"""
+        <Both k="v"> text </Both><Twice/><Twice>b</Twice></f:EVENT>
+        <Event/><Event>bare</Event></f:Feed>"""
     assert_rows(
         flatten_xml_paths(spark, one_file(tmp_path, "sport.events", content)).drop("file_id"),
         [
@@ -294,6 +315,8 @@ def test_an_empty_roster_replaces_a_full_one_but_a_broken_one_does_not(spark, tm
         ("emptied/2024", b"<Feed/>"),
         ("kept/2024", b'<Feed><Player PlayerId="3"/></Fe'),
     ]
-    files = [(it, "sport.players", key, 1, at(0), None, xml) for it, (key, xml) in enumerate(contents)]
+    files = [
+        (it, "sport.players", key, 1, at(0), None, xml) for it, (key, xml) in enumerate(contents)
+    ]
     players = ingest_sport_players(spark, land(tmp_path, "export_files", files))
     assert_rows(players.select("scope_key", "player_id"), [("kept/2024", "2")])

@@ -74,7 +74,11 @@ def whole(value):
 
 def test_scalars(spark, data_dir):
     def truth(value):
-        return value.lower() not in ("", "false", "f", "no", "n", "0") if isinstance(value, str) else bool(value)
+        return (
+            value.lower() not in ("", "false", "f", "no", "n", "0")
+            if isinstance(value, str)
+            else bool(value)
+        )
 
     def blob(value):
         if isinstance(value, list):
@@ -90,13 +94,18 @@ def test_scalars(spark, data_dir):
         "active": truth,
         "blob": blob,
     }
-    expected = [(row["record_id"], *convert(it, **converters)) for row, it in objects(data_dir, "custom.")]
+    expected = [
+        (row["record_id"], *convert(it, **converters)) for row, it in objects(data_dir, "custom.")
+    ]
     assert_rows(conform_scalars(spark, data_dir), expected)
 
 
 def test_times(spark, data_dir):
     def day(value):
-        spelled = [lambda it, form=form: datetime.strptime(it, form) for form in ("%m/%d/%Y", "%d-%m-%Y", "%Y/%m/%d")]
+        spelled = [
+            lambda it, form=form: datetime.strptime(it, form)
+            for form in ("%m/%d/%Y", "%d-%m-%Y", "%Y/%m/%d")
+        ]
         return first_that_works(value, datetime.fromisoformat, *spelled).date()
 
     def seen(value, now):
@@ -132,7 +141,9 @@ def test_nested_values(spark, data_dir):
         )
         source = extra.get("source") if isinstance(extra, dict) else None
         nothing = (None, None)
-        expected.append((row["record_id"], *(owner or nothing), codes, *(limits or nothing), source, failed))
+        expected.append(
+            (row["record_id"], *(owner or nothing), codes, *(limits or nothing), source, failed)
+        )
     assert_rows(conform_nested(spark, data_dir), expected)
 
 
@@ -156,12 +167,16 @@ def test_product_profiles(spark, data_dir):
     expected = {}
     for _, record in objects(data_dir, "product.profiles"):
         given = record.get("$properties") or {}
-        written = re.fullmatch(r"[\d-]{10}[T ][\d:]{8}(\.\d+)?Z?", given.pop("$last_seen", None) or "")
+        written = re.fullmatch(
+            r"[\d-]{10}[T ][\d:]{8}(\.\d+)?Z?", given.pop("$last_seen", None) or ""
+        )
         seen = written and datetime.fromisoformat(written[0]).replace(tzinfo=UTC)
         known = [given.pop(name, None) for name in standard]
         custom = sorted(f"{key}={compact(it)}" for key, it in given.items() if it is not None)
         key = record.get("$distinct_id")
-        if key is not None and (key not in expected or (seen or EPOCH) >= (expected[key][1] or EPOCH)):
+        if key is not None and (
+            key not in expected or (seen or EPOCH) >= (expected[key][1] or EPOCH)
+        ):
             expected[key] = (key, seen, *known, custom)
     assert_rows(ingest_product_profiles(spark, data_dir), expected.values())
 
@@ -183,7 +198,9 @@ def test_names_in_snake_case(spark, data_dir, tmp_path):
         if not isinstance(value, dict):
             return value
         uses = Counter(map(snake, value))
-        return {snake(key) if uses[snake(key)] == 1 else key: renamed(it) for key, it in value.items()}
+        return {
+            snake(key) if uses[snake(key)] == 1 else key: renamed(it) for key, it in value.items()
+        }
 
     counts = Counter()
     for row, record in objects(data_dir):
@@ -208,7 +225,9 @@ def test_empty_values_become_null(spark, data_dir):
     expected = [
         (
             row["record_id"],
-            sorted(".".join(map(str, path)) for path, it in walk(record) if path and it in ("", {})),
+            sorted(
+                ".".join(map(str, path)) for path, it in walk(record) if path and it in ("", {})
+            ),
             json.dumps(cleaned(record)),
         )
         for row, record in objects(data_dir)
@@ -217,19 +236,35 @@ def test_empty_values_become_null(spark, data_dir):
 
 
 def test_schema_drift(spark, data_dir):
-    members = {"lookup": ("id", "name", "email"), "ownerlookup": ("id", "name", "email"), "subform": ("id",)}
+    members = {
+        "lookup": ("id", "name", "email"),
+        "ownerlookup": ("id", "name", "email"),
+        "subform": ("id",),
+    }
     declared, open_fields, seen = defaultdict(set), set(), Counter()
     for entry in landed(data_dir, "field_catalog"):
         name = entry["field_name"]
-        declared[entry["feed"]] |= {name, *(f"{name}.{it}" for it in members.get(entry["data_type"], ()))}
+        declared[entry["feed"]] |= {
+            name,
+            *(f"{name}.{it}" for it in members.get(entry["data_type"], ())),
+        }
         if entry["data_type"] == "jsonobject":
             open_fields.add((entry["feed"], name))
     for row, record in objects(data_dir):
         if row["feed"] in declared:
-            paths = {".".join(it for it in path if isinstance(it, str)) for path, _ in walk(record) if path}
+            paths = {
+                ".".join(it for it in path if isinstance(it, str))
+                for path, _ in walk(record)
+                if path
+            }
             seen.update((row["feed"], path) for path in paths)
 
-    expected = [(feed, it, "never_seen", 0) for feed in declared for it in declared[feed] if not seen[feed, it]]
+    expected = [
+        (feed, it, "never_seen", 0)
+        for feed in declared
+        for it in declared[feed]
+        if not seen[feed, it]
+    ]
     for (feed, path), count in seen.items():
         is_covered = path in declared[feed] or (feed, path.split(".")[0]) in open_fields
         expected.append((feed, path, "matching" if is_covered else "undeclared", count))

@@ -37,23 +37,34 @@ def random_samples(pick):
 
 def test_neighbours_are_found_across_slices(spark):
     positions = sorted(random.Random(0).sample(range(-20_000, 60_000), 40))
-    rows = frame(spark, "key string, position int", [*((None, it) for it in positions), ("alone", 1)])
-    both = with_next(with_previous(rows, ["key"], "position", ["position"]), ["key"], "position", ["position"])
+    rows = frame(
+        spark, "key string, position int", [*((None, it) for it in positions), ("alone", 1)]
+    )
+    both = with_next(
+        with_previous(rows, ["key"], "position", ["position"]), ["key"], "position", ["position"]
+    )
     expected = zip([None] * 40, positions, [None, *positions], [*positions[1:], None], strict=False)
     assert_rows(both, [*expected, ("alone", 1, None, None)])
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_rows_are_numbered_across_ranges(spark):
-    assert_rows(number_rows(spark.range(500), [F.desc("id")]), [(it, 500 - it) for it in range(500)])
+    assert_rows(
+        number_rows(spark.range(500), [F.desc("id")]), [(it, 500 - it) for it in range(500)]
+    )
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_medians_are_exact(spark):
     pick = random.Random(0)
-    groups = {key: [float(pick.randrange(40)) for _ in range(size)] for key, size in [("a", 1), ("b", 2), (None, 301), ("d", 100)]}
+    groups = {
+        key: [float(pick.randrange(40)) for _ in range(size)]
+        for key, size in [("a", 1), ("b", 2), (None, 301), ("d", 100)]
+    }
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)]
-    described = describe_numbers(frame(spark, "key string, x double", [*rows, ("e", None)]), ["key"], "x")
+    described = describe_numbers(
+        frame(spark, "key string, x double", [*rows, ("e", None)]), ["key"], "x"
+    )
     expected = [
         (key, len(it) + 1, min(it), max(it), statistics.mean(it), statistics.median(it))
         for key, it in groups.items()
@@ -63,7 +74,10 @@ def test_medians_are_exact(spark):
 
 def test_records_must_beat_all_strictly_earlier_results(spark):
     pick = random.Random(0)
-    results = [(it, pick.choice("ab"), pick.randrange(it // 4, 20), at(720 * (it // 5))) for it in range(60)]
+    results = [
+        (it, pick.choice("ab"), pick.randrange(it // 4, 20), at(720 * (it // 5)))
+        for it in range(60)
+    ]
     flagged = flag_records(
         frame(spark, "id int, team string, speed int, time timestamp", results),
         ["id", "team"],
@@ -80,8 +94,17 @@ def test_records_must_beat_all_strictly_earlier_results(spark):
 
 def test_trees_of_any_depth_leave_out_cycles_and_orphans(spark):
     depth = 70
-    chain = [(f"n{it}", f"n{it - 1}" if it else None, None if it == 1 else "x") for it in range(depth)]
-    lost = [("a", "b", ""), ("b", "a", ""), ("c", "a", ""), ("d", "d", ""), ("e", "gone", ""), ("f", "e", "")]
+    chain = [
+        (f"n{it}", f"n{it - 1}" if it else None, None if it == 1 else "x") for it in range(depth)
+    ]
+    lost = [
+        ("a", "b", ""),
+        ("b", "a", ""),
+        ("c", "a", ""),
+        ("d", "d", ""),
+        ("e", "gone", ""),
+        ("f", "e", ""),
+    ]
     nodes = frame(spark, NODES, [*chain, ("leaf", "n2", "y"), *lost])
 
     def path(level):
@@ -107,16 +130,33 @@ def test_short_and_long_page_chains_are_ordered_alike(spark, short):
                 pages.append((request, len(pages), tokens[number], tokens[number + 1], True))
                 pages.append((request, len(pages), tokens[number], "error", False))
             pages.append((request, len(pages), "stray", "1", True))
-    pages += [("refused", len(pages), None, "1", False), ("refused", len(pages) + 1, "1", None, True)]
-    landed = frame(spark, "request string, page_id long, page_token string, next_token string, ok boolean", pages)
+    pages += [
+        ("refused", len(pages), None, "1", False),
+        ("refused", len(pages) + 1, "1", None, True),
+    ]
+    landed = frame(
+        spark,
+        "request string, page_id long, page_token string, next_token string, ok boolean",
+        pages,
+    )
     assert_rows(order_pages(landed, ["request"], F.col("ok"), short), expected)
 
 
 def test_values_as_of_reach_back_any_distance(spark):
     pick = random.Random(0)
     samples = random_samples(pick)
-    times = [at(-5), at(9999), samples[0][1], samples[-1][1], *(at(pick.randrange(4000)) for _ in range(60))]
-    probes = frame(spark, "tag_webid string, query_time timestamp", [*(("t", it) for it in times), ("u", at(0))])
+    times = [
+        at(-5),
+        at(9999),
+        samples[0][1],
+        samples[-1][1],
+        *(at(pick.randrange(4000)) for _ in range(60)),
+    ]
+    probes = frame(
+        spark,
+        "tag_webid string, query_time timestamp",
+        [*(("t", it) for it in times), ("u", at(0))],
+    )
 
     def answer(time):
         before = max((it for it in samples if it[1] <= time), default=None)
@@ -138,9 +178,15 @@ def test_tiled_intervals_hold_exactly_their_samples(spark):
 
     def summary(start, end):
         inside = [it[2] for it in samples if start <= it[1] and (end is None or it[1] < end)]
-        return (len(inside), statistics.mean(inside), min(inside), max(inside)) if inside else (0, None, None, None)
-
-    table = frame(spark, "id int, tag_webid string, start_time timestamp, end_time timestamp", intervals)
+        return (
+            (len(inside), statistics.mean(inside), min(inside), max(inside))
+            if inside
+            else (0, None, None, None)
+        )
+
+    table = frame(
+        spark, "id int, tag_webid string, start_time timestamp, end_time timestamp", intervals
+    )
     summaries = summarize_intervals(frame(spark, SAMPLES, samples), table, ["id"])
     assert_rows(summaries, [(it[0], *summary(*it[2:])) for it in intervals])
 
@@ -159,11 +205,20 @@ def test_only_the_last_read_of_a_sample_counts_and_only_if_it_is_usable(spark):
 
 
 def test_samples_outside_a_grid_still_shape_it(spark):
-    samples = frame(spark, SAMPLES, [("t", at(-60), 0.0), ("t", at(90), 150.0), ("t", at(500), 560.0), ("u", at(60), 1.0)])
+    samples = frame(
+        spark,
+        SAMPLES,
+        [("t", at(-60), 0.0), ("t", at(90), 150.0), ("t", at(500), 560.0), ("u", at(60), 1.0)],
+    )
     grid = Grid(at(0), at(150), HOUR)
     assert_rows(
         series.interpolate(samples, grid),
-        [("t", at(0), 0.0, 60.0), ("t", at(60), 0.0, 120.0), ("t", at(120), 150.0, 180.0), ("u", at(60), 1.0, 1.0)],
+        [
+            ("t", at(0), 0.0, 60.0),
+            ("t", at(60), 0.0, 120.0),
+            ("t", at(120), 150.0, 180.0),
+            ("u", at(60), 1.0, 1.0),
+        ],
     )
     assert_rows(
         series.time_weighted(samples, grid).select("bucket_start", "covered_seconds", "average"),
@@ -176,9 +231,13 @@ def test_intervals_are_found_by_overlap_start_or_end(spark):
     intervals = frame(spark, "id string, start_time timestamp, end_time timestamp", rows)
 
     def found(search):
-        return intervals_in_ranges(intervals, Grid(at(0), at(180), HOUR), search).select("id", "range_start")
+        return intervals_in_ranges(intervals, Grid(at(0), at(180), HOUR), search).select(
+            "id", "range_start"
+        )
 
-    assert_rows(found("overlapping"), [(it, at(start)) for it in ("long", "open") for start in (0, 60, 120)])
+    assert_rows(
+        found("overlapping"), [(it, at(start)) for it in ("long", "open") for start in (0, 60, 120)]
+    )
     assert_rows(found("starting"), [("long", at(0))])
     assert_rows(found("ending"), [("long", at(120))])
 
@@ -191,13 +250,24 @@ def test_cursor_range_options(spark):
 
 
 def test_equal_rows_are_dropped_even_with_maps_and_variants(spark):
-    rows = [({"a": 1, "b": 2}, '{"x":1,"y":2}'), ({"b": 2, "a": 1}, '{"y":2,"x":1}'), ({}, "1"), (None, "1")]
-    table = frame(spark, "bag map<string, int>, open string", rows).withColumn("open", F.parse_json("open"))
+    rows = [
+        ({"a": 1, "b": 2}, '{"x":1,"y":2}'),
+        ({"b": 2, "a": 1}, '{"y":2,"x":1}'),
+        ({}, "1"),
+        (None, "1"),
+    ]
+    table = frame(spark, "bag map<string, int>, open string", rows).withColumn(
+        "open", F.parse_json("open")
+    )
     assert dedupe_rows(table.select(F.array(F.struct("*")).alias("nested"))).count() == 3
 
 
 def test_tables_are_stacked_and_counted_by_origin(spark):
-    tables = {"a": frame(spark, "x int", [(1,)]), "b": frame(spark, "y int", [(2,)]), "c": frame(spark, "x int", [])}
+    tables = {
+        "a": frame(spark, "x int", [(1,)]),
+        "b": frame(spark, "y int", [(2,)]),
+        "c": frame(spark, "x int", []),
+    }
     assert_rows(union_sources(tables, "origin"), [("a", 1, None), ("b", None, 2)])
     assert_rows(table_row_counts(tables), [("a", 1), ("b", 1), ("c", 0)])
 
@@ -214,9 +284,14 @@ def test_typed_tables_are_renamed_at_every_depth(spark):
 def test_typed_tables_lose_empty_values_at_every_depth(spark):
     schema = "text string, items array<struct<name: string>>, bag map<string, string>"
     table = frame(spark, schema, [("", [{"name": ""}, {"name": None}], {}), (" ", [], {"k": ""})])
-    assert_rows(reshape.nullify_empty(table), [(None, [{"name": None}, None], None), (" ", [], [("k", None)])])
+    assert_rows(
+        reshape.nullify_empty(table),
+        [(None, [{"name": None}, None], None), (" ", [], [("k", None)])],
+    )
 
 
 def test_links_may_be_a_map(spark):
-    table = frame(spark, "id int, links map<string, string>", [(1, {"Self": "a", "Parent": None}), (2, None)])
+    table = frame(
+        spark, "id int, links map<string, string>", [(1, {"Self": "a", "Parent": None}), (2, None)]
+    )
     assert_rows(reshape.explode_links(table, "links", ["id"]), [(1, "Self", "a")])

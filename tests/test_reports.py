@@ -12,13 +12,18 @@ TODAY = date(2025, 3, 1)
 
 def events(spark, *rows):
     defaults = {"property_id": "p", "visitor_id": "v", "event_name": "page_view"}
-    made = [defaults | {"event_id": it, "event_time": at(minute)} | rest for it, (minute, rest) in enumerate(rows)]
+    made = [
+        defaults | {"event_id": it, "event_time": at(minute)} | rest
+        for it, (minute, rest) in enumerate(rows)
+    ]
     return frame(spark, SCHEMAS["web_events"], made * 2)
 
 
 def test_a_gap_of_exactly_the_limit_and_midnight_do_not_end_a_session(spark):
     visits = events(spark, (-10, {}), (20, {}), (50.001, {}), (60, {"visitor_id": None}))
-    report = Report(("report_date",), ("sessions", "new_users", "page_views", "bounce_rate"), first_date=TODAY)
+    report = Report(
+        ("report_date",), ("sessions", "new_users", "page_views", "bounce_rate"), first_date=TODAY
+    )
     assert_rows(run_report(visits, report), [("p", TODAY, 2, 1, 3, 0.5)])
 
 
@@ -32,7 +37,8 @@ def test_options_override_a_preset(spark):
 def test_every_preset_runs_on_events_that_have_its_dimensions(spark, name):
     cart = [{"item_id": "i", "quantity": 2, "price": 1.5}, None]
     visit = events(spark, (0, {}), (1, {"event_name": "purchase", "cart": cart}))
-    more = "device_category language audience_name operating_system default_channel_group item_promotion_name"
+    more = """device_category language audience_name operating_system default_channel_group
+        item_promotion_name"""
     detailed = visit.withColumns({it: F.lit("x") for it in more.split()} | {"ad_cost": F.lit(1.0)})
     report = run_report(detailed, PRESETS[name]).toPandas()
     assert list(report) == ["property_id", *PRESETS[name].dimensions, *PRESETS[name].metrics]

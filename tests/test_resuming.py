@@ -78,14 +78,18 @@ def assert_as_in_one_run(spark, job, result, data_dir):
 
 
 @pytest.mark.parametrize("job", IN_ANY_ORDER)
-def test_shuffled_halves_and_a_stop_between_writing_and_committing(spark, tables, tmp_path, monkeypatch, job):
+def test_shuffled_halves_and_a_stop_between_writing_and_committing(
+    spark, tables, tmp_path, monkeypatch, job
+):
     whole, zone, target = tables / "sf0.01", tmp_path / "landing", tmp_path / "target"
     land(zone, "field_catalog", pq.read_table(whole / "field_catalog.parquet"))
 
     def land_half(half):
         for name in IN_ANY_ORDER[job]:
             rows = pq.read_table(whole / f"{name}.parquet")
-            land(zone, name, rows.take(random.Random(1).sample(range(len(rows)), len(rows))[half::2]))
+            land(
+                zone, name, rows.take(random.Random(1).sample(range(len(rows)), len(rows))[half::2])
+            )
 
     land_half(0)
     job(spark, zone, target)
@@ -112,7 +116,13 @@ def test_later_runs_continue_from_the_stored_position(spark, tables, tmp_path, m
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.ingest_spec, web.restate_daily_report, cursors.backfill_time_windows, chat.high_water_marks]
+    "job",
+    [
+        ingest.ingest_spec,
+        web.restate_daily_report,
+        cursors.backfill_time_windows,
+        chat.high_water_marks,
+    ],
 )
 def test_a_second_run_on_the_same_input_changes_nothing(spark, tables, tmp_path, job):
     job(spark, tables / "sf0.001", tmp_path)
@@ -120,7 +130,9 @@ def test_a_second_run_on_the_same_input_changes_nothing(spark, tables, tmp_path,
 
 
 def test_a_batch_merged_again_is_ignored(spark, tables, tmp_path):
-    first, second = (deals.merge_change_batch(spark, tables / "sf0.001", tmp_path) for _ in range(2))
+    first, second = (
+        deals.merge_change_batch(spark, tables / "sf0.001", tmp_path) for _ in range(2)
+    )
     assert_rows(second.drop("effect"), rows_of(first.drop("effect")))
     assert_rows(second.select("effect").distinct(), [("ignored",)])
 
@@ -140,3 +152,10 @@ def test_one_run_may_take_many_batches(spark, tables, tmp_path):
 def test_a_stream_without_files_leaves_an_empty_table(spark, tmp_path):
     (tmp_path / "deal_changes.parquet").mkdir()
     assert_rows(deals.ingest_cdc_deletes_history(spark, tmp_path), [])
+
+
+def test_a_stream_reads_a_partitioned_landing_table(spark, tables, tmp_path):
+    records = pq.read_table(tables / "sf0.001" / "source_records.parquet")
+    pq.write_to_dataset(records, tmp_path / "source_records.parquet", partition_cols=["feed"])
+    for job in (mail.ingest_mailbox_messages, archived.source_cursor_stream):
+        assert_matches_sql(job(spark, tmp_path), STATEMENTS[job], tables / "sf0.001")

@@ -52,7 +52,9 @@ def test_a_table_name_cannot_leave_the_warehouse(spark, tmp_path, name):
 
 
 def test_a_stopped_backfill_goes_on_without_landing_a_window_twice(spark, tmp_path):
-    times = frame(spark, "time timestamp", [(at(it),) for it in (0, 1, 60, 60, 200, 210, 211)] + [(None,)])
+    times = frame(
+        spark, "time timestamp", [(at(it),) for it in (0, 1, 60, 60, 200, 210, 211)] + [(None,)]
+    )
     windows, table = Grid(at(0), at(210), HOUR), Table(spark, tmp_path / "table")
     source = Warehouse(spark, tmp_path).save("source", times)
     failing = source.withColumn("ok", F.assert_true(F.col("time") < at(200), "stopped").isNull())
@@ -61,22 +63,34 @@ def test_a_stopped_backfill_goes_on_without_landing_a_window_twice(spark, tmp_pa
     assert table.marks["landed_until"] == at(180).isoformat()
     for _ in range(2):
         backfill(table, source, "time", windows, windows_per_write=1)
-    expected = [(at(1), at(0)), (at(60), at(0)), (at(60), at(0)), (at(200), at(180)), (at(210), at(180))]
+    expected = [
+        (at(1), at(0)),
+        (at(60), at(0)),
+        (at(60), at(0)),
+        (at(200), at(180)),
+        (at(210), at(180)),
+    ]
     assert_rows(table.read().select("time", "window_start"), expected)
 
 
 def test_restating_leaves_earlier_days_alone_and_drops_emptied_ones(spark, tmp_path):
     table, schema = Table(spark, tmp_path), "day date, n int"
-    table.replace(frame(spark, schema, [(date(2025, 3, it), 1) for it in (1, 2, 3)]), split_by=F.col("day"))
+    table.replace(
+        frame(spark, schema, [(date(2025, 3, it), 1) for it in (1, 2, 3)]), split_by=F.col("day")
+    )
     first_day_files = table.read(["2025-03-01"]).inputFiles()
-    restate_days(table, lambda first: frame(spark, schema, [(first, 2)]), "day", date(2025, 3, 3), 1)
+    restate_days(
+        table, lambda first: frame(spark, schema, [(first, 2)]), "day", date(2025, 3, 3), 1
+    )
     assert_rows(table.read(), [(date(2025, 3, 1), 1), (date(2025, 3, 2), 2)])
     assert table.read(["2025-03-01"]).inputFiles() == first_day_files
 
 
 def test_blobs_stay_under_their_root(spark, tmp_path):
     paths = ["a/b.bin", "../out", "/out", "a/../../out", "a//b", None]
-    blobs = frame(spark, "file_path string, payload binary", [*((it, b"x") for it in paths), ("c", None)])
+    blobs = frame(
+        spark, "file_path string, payload binary", [*((it, b"x") for it in paths), ("c", None)]
+    )
     manifest = write_blobs(blobs, str(tmp_path / "root")).select("file_path", "size_bytes")
     assert_rows(manifest, [("a/b.bin", 1)] + [(None, None)] * 6)
     assert [it for it in tmp_path.rglob("*") if it.is_file()] == [tmp_path / "root/a/b.bin"]

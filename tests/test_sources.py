@@ -36,14 +36,24 @@ def files(spark, *contents):
 def test_csv_files_each_bring_their_own_header(spark):
     first = '﻿Event Name,ID\r\n"a, ""b""\nc",1\r\n back\\ ,\r\nshort\r\n'.encode()
     rows = csv_rows(files(spark, first, b"id\n2", b"", None), ["id", "event_name"])
-    expected = [(0, 0, "1", 'a, "b"\nc'), (0, 1, None, " back\\ "), (0, 2, None, "short"), (1, 0, "2", None)]
+    expected = [
+        (0, 0, "1", 'a, "b"\nc'),
+        (0, 1, None, " back\\ "),
+        (0, 2, None, "short"),
+        (1, 0, "2", None),
+    ]
     assert_rows(rows, expected)
 
 
 def test_decoders_also_read_files_on_disk(spark, tmp_path):
-    (tmp_path / "events.jsonl").write_bytes(b'\xef\xbb\xbf{"a":1}\r\n\n[1]\n{"a":2}{"a":3}\n{"a":"\xc3')
+    (tmp_path / "events.jsonl").write_bytes(
+        b'\xef\xbb\xbf{"a":1}\r\n\n[1]\n{"a":2}{"a":3}\n{"a":"\xc3'
+    )
     lines = json_lines(spark.read.format("binaryFile").load(str(tmp_path)))
-    assert_rows(lines.select("line_no", F.to_json("record")), [(0, '{"a":1}'), (2, None), (3, None), (4, None)])
+    assert_rows(
+        lines.select("line_no", F.to_json("record")),
+        [(0, '{"a":1}'), (2, None), (3, None), (4, None)],
+    )
 
 
 def test_archives_give_their_first_json_member_or_an_error(spark):
@@ -55,7 +65,9 @@ def test_archives_give_their_first_json_member_or_an_error(spark):
         return buffer.getvalue()
 
     good = archive({"read.txt": "", "z.json": "[1]", "a.json": "[2]"})
-    opened = zipped_json(files(spark, good, archive({"a.txt": ""}), archive({"a.json": "["}), good[:50], None))
+    opened = zipped_json(
+        files(spark, good, archive({"a.txt": ""}), archive({"a.json": "["}), good[:50], None)
+    )
     assert_rows(
         opened.select("file", F.to_json("document"), F.substring_index("error", ":", 1)),
         [(0, "[1]", None), (1, None, "no JSON member"), (2, None, "invalid JSON")]
@@ -64,9 +76,13 @@ def test_archives_give_their_first_json_member_or_an_error(spark):
 
 
 def test_a_batch_read_is_the_same_however_it_is_split(spark, tables):
-    expected = [(it["record_id"],) for it in landed(tables / "sf0.001", "source_records", "helpdesk.")]
+    expected = [
+        (it["record_id"],) for it in landed(tables / "sf0.001", "source_records", "helpdesk.")
+    ]
     for pieces in (1, 5):
-        tickets = connect(spark, LandingArchive, folder=tables / "sf0.001", pieces=pieces).table("helpdesk.tickets")
+        tickets = connect(spark, LandingArchive, folder=tables / "sf0.001", pieces=pieces).table(
+            "helpdesk.tickets"
+        )
         assert tickets.rdd.getNumPartitions() == pieces
         assert_rows(tickets.select("record_id"), expected)
 
@@ -86,7 +102,9 @@ def test_unknown_tables_and_filters_are_refused(spark, tables):
         source.table("helpdesk.tickets", filters={"priority": "low"})
 
 
-def test_stream_batches_are_bounded_across_restarts_and_keep_equal_cursors_together(spark, tmp_path):
+def test_stream_batches_are_bounded_across_restarts_and_keep_equal_cursors_together(
+    spark, tmp_path
+):
     for ids in ([9, 1, 2, 3, 3, 3, 7], [20, 21, 22, 23]):
         land(tmp_path, "source_records", [{"record_id": it, "feed": "f"} for it in ids])
         records = source_cursor_stream(spark, tmp_path, tmp_path / "target", max_rows=3)
@@ -102,7 +120,11 @@ class Journal(Connector):
 
     def tables(self):
         schema = "id bigint NOT NULL, version bigint NOT NULL, total decimal(9, 2) NOT NULL"
-        return {"orders": TableInfo(payload_schema=schema, mode="cdc_with_deletes", keys=("id",), cursor="version")}
+        return {
+            "orders": TableInfo(
+                payload_schema=schema, mode="cdc_with_deletes", keys=("id",), cursor="version"
+            )
+        }
 
     def lines(self):
         return Path(self.options["file"]).read_text().splitlines()
@@ -141,13 +163,26 @@ def five_numbers(url):
     start = 2 * (int(asked["page"]) - 1) if "page" in asked else int(asked.get("offset", 0))
     more = start + 2 < 5
     link = f"/numbers?offset={start + 2}" if more else None
-    body = {"data": list(range(5))[start : start + 2], "next": {"link": link, "at": start + 2 if more else None}}
-    return Response(200, json.dumps(body), {"link": f'</first>; rel="first", <{link}>; rel="next"' if more else ""})
+    body = {
+        "data": list(range(5))[start : start + 2],
+        "next": {"link": link, "at": start + 2 if more else None},
+    }
+    return Response(
+        200,
+        json.dumps(body),
+        {"link": f'</first>; rel="first", <{link}>; rel="next"' if more else ""},
+    )
 
 
 @pytest.mark.parametrize(
     "paging",
-    [PageNumber("data"), RowOffset("data"), NextLink("next.link"), NextLink(), ContinuationToken("offset", "next.at")],
+    [
+        PageNumber("data"),
+        RowOffset("data"),
+        NextLink("next.link"),
+        NextLink(),
+        ContinuationToken("offset", "next.at"),
+    ],
     ids=repr,
 )
 def test_every_style_of_paging_reads_to_the_end(spark, paging):
@@ -158,12 +193,24 @@ def test_every_style_of_paging_reads_to_the_end(spark, paging):
     assert [page.outcome for page in pages] == [None] * (len(pages) - 1) + ["complete"]
 
 
+def test_stripes_share_the_pages_of_one_request(spark):
+    requests = frame(spark, "url string", [("https://service.example/numbers",)])
+    pages = fetch_pages(requests, five_numbers, PageNumber("data").stripes(2), UNHURRIED)
+    numbers = F.explode(F.from_json("body", "data array<int>")["data"])
+    by_task = pages.withColumn("task", F.spark_partition_id()).select("task", "stripe", numbers)
+    assert_rows(by_task, [(0, 0, 0), (0, 0, 1), (1, 1, 2), (1, 1, 3), (0, 0, 4)])
+
+
 class Troubled:
     """Answers each path with its scripted responses in turn, and then repeats the last."""
 
     def __init__(self):
         self.scripts = {
-            "/flaky": [Response(429, headers={"retry-after": "0"}), Response(200, '{"cut'), Response(200, "{}")],
+            "/flaky": [
+                Response(429, headers={"retry-after": "0"}),
+                Response(200, '{"cut'),
+                Response(200, "{}"),
+            ],
             "/down": [Response(None)],
             "/private": [Response(403, "{}")],
             "/gone": [Response(404)],
@@ -175,21 +222,41 @@ class Troubled:
         return script.pop(0) if len(script) > 1 else script[0]
 
 
-def test_troubled_requests_are_retried_or_skipped_and_only_failures_are_fetched_again(spark, tmp_path):
+def test_troubled_requests_are_retried_or_skipped_and_only_failures_are_fetched_again(
+    spark, tmp_path
+):
     service, table = Troubled(), Table(spark, tmp_path)
-    requests = frame(spark, "name string, url string", [(it[1:], f"https://service.example{it}") for it in service.scripts])
+    requests = frame(
+        spark,
+        "name string, url string",
+        [(it[1:], f"https://service.example{it}") for it in service.scripts],
+    )
     for _ in range(2):
-        responses = land_responses(requests, table, service, ContinuationToken("t", "next"), UNHURRIED, ["name"])
+        responses = land_responses(
+            requests, table, service, ContinuationToken("t", "next"), UNHURRIED, ["name"]
+        )
     assert_rows(
         responses.groupBy("name").agg(F.count("*"), F.max("outcome")),
-        [("flaky", 3, "complete"), ("down", 6, "failed"), ("private", 1, "forbidden"), ("gone", 1, "missing"), ("circle", 2, "looped")],
+        [
+            ("flaky", 3, "complete"),
+            ("down", 6, "failed"),
+            ("private", 1, "forbidden"),
+            ("gone", 1, "missing"),
+            ("circle", 2, "looped"),
+        ],
     )
 
 
 def test_lanes_share_the_rate_limit(spark):
-    requests = spark.range(8).select(F.format_string("https://service.example/%d", "id").alias("url"))
-    pages = fetch_pages(requests, lambda url: Response(200, "[]"), PageNumber(), Limits(20, lanes=2))
-    lanes = rows_of(pages.groupBy(F.spark_partition_id()).agg(F.sort_array(F.collect_list("fetched_at"))))
+    requests = spark.range(8).select(
+        F.format_string("https://service.example/%d", "id").alias("url")
+    )
+    pages = fetch_pages(
+        requests, lambda url: Response(200, "[]"), PageNumber(), Limits(20, lanes=2)
+    )
+    lanes = rows_of(
+        pages.groupBy(F.spark_partition_id()).agg(F.sort_array(F.collect_list("fetched_at")))
+    )
     assert len(lanes) == 2
     assert all((b - a).total_seconds() > 0.08 for _, times in lanes for a, b in pairwise(times))
 

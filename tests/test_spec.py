@@ -53,7 +53,10 @@ def test_overrides_are_told_apart_from_source_options(keys):
         (spec_of("landing", {"destination_table": "b"}), "Missing in a table"),
         (spec_of("landing", configured("deal_changes", scd_type="SCD_TYPE_3")), "Unknown scd_type"),
         (spec_of("landing", {"source_table": "a"}, {"source_table": "a"}), "Several tables"),
-        (spec_of("landing", {"source_table": "deal_changes"}, {"source_table": "a"}), "Unknown table"),
+        (
+            spec_of("landing", {"source_table": "deal_changes"}, {"source_table": "a"}),
+            "Unknown table",
+        ),
         (spec_of("landing", configured("tag_samples", scd_type="SCD_TYPE_2")), "history"),
     ],
 )
@@ -80,16 +83,52 @@ def test_a_plain_table_is_typed_by_the_schema_in_the_spec(spark, tmp_path):
         {"id": 2},
     ]
     land(tmp_path, "api_pages", [page(1, "helpdesk.users", 1, {"users": users})])
-    ingest_spec(spark, tmp_path, tmp_path, spec=spec_of("helpdesk", configured("users", schema="active boolean")))
+    ingest_spec(
+        spark,
+        tmp_path,
+        tmp_path,
+        spec=spec_of("helpdesk", configured("users", schema="active boolean")),
+    )
     stored = Warehouse(spark, tmp_path)["users"].read()
-    assert_rows(stored.select("id", "active", F.variant_get("record", "$.role", "string")), [("1", False, "agent")])
+    assert_rows(
+        stored.select("id", "active", F.variant_get("record", "$.role", "string")),
+        [("1", False, "agent")],
+    )
+
+
+def test_an_entity_set_is_typed_by_the_field_catalogue(spark, tmp_path):
+    types = {"code": "Edm.String", "seats": "Edm.Int32", "changed": "Edm.DateTime", "head": None}
+    land(
+        tmp_path,
+        "field_catalog",
+        [(it, "hr.Unit", *field, False) for it, field in enumerate(types.items())],
+    )
+    unit = {
+        "code": "u",
+        "seats": "4",
+        "changed": "/Date(1740787200999)/",
+        "head": {"__deferred": {}},
+    }
+    land(tmp_path, "api_pages", [page(1, "hr.Unit", 1, {"d": [unit]})])
+    spec = spec_of("hr", configured("Unit", keys=["code"], cursor="changed"))
+    ingest_spec(spark, tmp_path, tmp_path, spec=spec)
+    assert_rows(Warehouse(spark, tmp_path)["Unit"].read().select(*types), [("u", 4, at(0), None)])
 
 
 def test_listings_build_a_history_run_by_run(spark, tmp_path):
     spec = spec_of("mailbox", configured("labels", scd_type="SCD_TYPE_2", schema="name string"))
-    listings = [[{"id": "a", "name": "Inbox"}, {"id": "b", "name": "Old"}], [{"name": "Inbox", "id": "a"}], []]
+    listings = [
+        [{"id": "a", "name": "Inbox"}, {"id": "b", "name": "Old"}],
+        [{"name": "Inbox", "id": "a"}],
+        [],
+    ]
     for run, labels in enumerate(listings, 1):
-        ingest_spec(spark, land(tmp_path, "api_pages", [page(run, "mail.labels", run, {"labels": labels})]), tmp_path, spec=spec)
+        ingest_spec(
+            spark,
+            land(tmp_path, "api_pages", [page(run, "mail.labels", run, {"labels": labels})]),
+            tmp_path,
+            spec=spec,
+        )
     history = Warehouse(spark, tmp_path)["labels"].read()
     assert_rows(history.select("name", "valid_from", "valid_to"), [("Inbox", 1, 3), ("Old", 1, 2)])
 
@@ -102,6 +141,8 @@ def test_listings_build_a_history_run_by_run(spark, tmp_path):
         ("chat", configured("channels")),
         ("sport", configured("events", records="Event", fields=["EventId"])),
         ("imaging", configured("series")),
+        ("historian", configured("value_at_time", time="2025-03-20T12:00:00Z")),
+        ("web", configured("tech_details", dimensions=["report_date", "browser"])),
         ("product", configured("profiles", scd_type="SCD_TYPE_2")),
         ("mailbox", configured("messages", scd_type="APPEND_ONLY")),
     ],
@@ -115,8 +156,28 @@ def test_discovered_and_overridden_tables_land(spark, tables, connection, table)
 def test_the_command_line_lists_jobs_runs_them_and_lands_specs(spark, tables, tmp_path, capsys):
     main(["list"])
     assert "series_latest" in capsys.readouterr().out
-    main(["run", "chat_row_counts", "--data", str(tables / "sf0.001"), "--output", str(tmp_path / "out")])
+    main(
+        [
+            "run",
+            "chat_row_counts",
+            "--data",
+            str(tables / "sf0.001"),
+            "--output",
+            str(tmp_path / "out"),
+        ]
+    )
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
-    (tmp_path / "spec.json").write_text(json.dumps(spec_of("helpdesk", {"source_table": "tickets"})))
-    main(["ingest", str(tmp_path / "spec.json"), "--data", str(tables / "sf0.001"), "--target", str(tmp_path)])
+    (tmp_path / "spec.json").write_text(
+        json.dumps(spec_of("helpdesk", {"source_table": "tickets"}))
+    )
+    main(
+        [
+            "ingest",
+            str(tmp_path / "spec.json"),
+            "--data",
+            str(tables / "sf0.001"),
+            "--target",
+            str(tmp_path),
+        ]
+    )
     assert Warehouse(spark, tmp_path)["tickets"].exists

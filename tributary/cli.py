@@ -20,9 +20,13 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions under :mod:`tributary.jobs` that need only ``(spark, data_dir)``."""
     found = {}
     for module in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+        for name, function in inspect.getmembers(
+            importlib.import_module(module.name), inspect.isfunction
+        ):
             parameters = inspect.signature(function).parameters.values()
-            required = [it.name for it in parameters if it.default is it.empty and it.kind != it.VAR_KEYWORD]
+            required = [
+                it.name for it in parameters if it.default is it.empty and it.kind != it.VAR_KEYWORD
+            ]
             if required == ["spark", "data_dir"] and not name.startswith("_"):
                 found[name] = function
     return found
@@ -65,6 +69,8 @@ def _parser(known: dict) -> argparse.ArgumentParser:
     ingest.add_argument("spec", type=Path, help="a JSON file")
     for command in (run, ingest):
         command.add_argument("--data", required=True, help="the folder of the landing zone")
-        command.add_argument("--target", required=command is ingest, help="the folder for stored tables")
+        command.add_argument(
+            "--target", required=command is ingest, help="the folder for stored tables"
+        )
         command.add_argument("--output", help="a new folder for the result, instead of showing it")
     return parser

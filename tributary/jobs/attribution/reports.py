@@ -35,11 +35,17 @@ def report_profile(report: str) -> Profile:
             "row_no",
         )
 
-    keys = ("device_id", "event_time") + (("event_name",) if report.endswith("in_app_events") else ())
+    keys = (
+        ("device_id", "event_time") + (("event_name",) if report.endswith("in_app_events") else ())
+    )
     return Profile(feed, rows, keys=keys, cursor="file_id", ties=("row_no",), required=keys)
 
 
-def ingest_attribution_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_attribution_reports(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep one table per report in which every event stands once, and return them together."""
-    tables = land_all(map(report_profile, REPORTS), Landing(spark, data_dir), Warehouse(spark, target))
+    tables = land_all(
+        map(report_profile, REPORTS), Landing(spark, data_dir), Warehouse(spark, target)
+    )
     return union_sources(tables, "feed").drop("file_id", "row_no")

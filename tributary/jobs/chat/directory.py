@@ -20,7 +20,9 @@ def newest_directory(landing: Landing) -> DataFrame:
 DIRECTORY = Profile("directory", newest_directory, Mode.SNAPSHOT, keys=ENTITY_KEY)
 
 
-def ingest_snapshot_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_snapshot_current(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Make the stored directory equal the newest listing, and tell what happened to each entity.
 
     If there is no table yet, it is first written from the listing before the newest.
@@ -37,8 +39,10 @@ def ingest_snapshot_current(spark: SparkSession, data_dir: str, target: str | No
     return apply_snapshot(table, listing(newest), ENTITY_KEY)
 
 
-def ingest_snapshot_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep every version of every entity, dated by the listings in which it appeared and changed."""
+def ingest_snapshot_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Keep every version of every entity, dated by the listings that held it."""
     table = Warehouse(spark, target)["directory_history"]
     apply_snapshots(table, Landing(spark, data_dir).table("chat_snapshots"), ENTITY_KEY, SNAPSHOT)
     return table.read()

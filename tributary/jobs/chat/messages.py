@@ -24,7 +24,12 @@ def message_changes(landing: Landing) -> DataFrame:
 def current_messages(landing: Landing, *columns: Column | str) -> DataFrame:
     """``message_id``, ``destination`` and the given columns of the messages not removed."""
     changes = message_changes(landing).select(
-        "message_id", CHANGED_AT, DELETED, "fetched_at", destination().alias("destination"), *columns
+        "message_id",
+        CHANGED_AT,
+        DELETED,
+        "fetched_at",
+        destination().alias("destination"),
+        *columns,
     )
     return scd1(changes, ChangeRules(("message_id",), CHANGED_AT, ("fetched_at",)))
 
@@ -43,7 +48,9 @@ def _destination_profile(name: str) -> Profile:
         feed = message_changes(landing)
         belongs = destination() == name
         ordering = ("message_id", CHANGED_AT, "fetched_at")
-        values = [column for column in feed.columns if column not in (*ordering, "removed", DELETED)]
+        values = [
+            column for column in feed.columns if column not in (*ordering, "removed", DELETED)
+        ]
         return feed.select(
             *ordering,
             *(F.when(belongs, F.col(column)).alias(column) for column in values),
@@ -58,7 +65,9 @@ def _destination_profile(name: str) -> Profile:
 MESSAGES, REPLIES = _destination_profile("messages"), _destination_profile("message_replies")
 
 
-def ingest_chat_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_chat_messages(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep the tables of current messages and current replies, and return both together."""
     tables = land_all([MESSAGES, REPLIES], Landing(spark, data_dir), Warehouse(spark, target))
     return union_sources(tables, "destination").select(

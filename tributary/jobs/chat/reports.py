@@ -18,7 +18,9 @@ def channel_activity(spark: SparkSession, data_dir: str, *, n: int = 20) -> Data
     def names_of(kind: str) -> DataFrame:
         return (
             directory.where(F.col("kind") == kind)
-            .select(F.col("entity_id").alias(f"{kind}_id"), F.col("display_name").alias(f"{kind}_name"))
+            .select(
+                F.col("entity_id").alias(f"{kind}_id"), F.col("display_name").alias(f"{kind}_name")
+            )
             .distinct()
         )
 
@@ -43,7 +45,11 @@ def channel_activity(spark: SparkSession, data_dir: str, *, n: int = 20) -> Data
             F.min("oldest").alias("oldest_message"),
         )
     )
-    order = [F.desc("message_count"), F.asc_nulls_last("team_name"), F.asc_nulls_last("channel_name")]
+    order = [
+        F.desc("message_count"),
+        F.asc_nulls_last("team_name"),
+        F.asc_nulls_last("channel_name"),
+    ]
     return top_rows(by_name, order, n).select("rank_no", *by_name.columns)
 
 
@@ -67,7 +73,9 @@ def most_recent_messages(spark: SparkSession, data_dir: str, *, n: int = 10) ->
     """The most recently modified messages, and the most recently modified replies."""
     current = current_messages(Landing(spark, data_dir), "channel_id", "modified_at", _preview(100))
     newest = top_rows(current, [F.desc("modified_at"), F.asc("message_id")], n, per=["destination"])
-    return newest.select("destination", "rank_no", "message_id", "channel_id", "modified_at", "preview")
+    return newest.select(
+        "destination", "rank_no", "message_id", "channel_id", "modified_at", "preview"
+    )
 
 
 def chat_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ DIRECTORY_CHANGES = f"""
 
 DIRECTORY_HISTORY = f"""
     WITH runs AS (
-        SELECT *, age - row_number() OVER (PARTITION BY kind, entity_id, content ORDER BY age) AS run
+        SELECT *,
+               age - row_number() OVER (PARTITION BY kind, entity_id, content ORDER BY age) AS run
         FROM {_LISTINGS}),
     versions AS (
         SELECT kind, entity_id, run, {_VALUES}, min(snapshot_no) AS valid_from, min(age) - 1 AS age
@@ -58,7 +59,8 @@ BUSIEST_CHANNELS = f"""
         LEFT JOIN {NEWEST_DIRECTORY} t ON t.kind = 'team' AND t.entity_id = m.team_id
         LEFT JOIN {NEWEST_DIRECTORY} c ON c.kind = 'channel' AND c.entity_id = m.channel_id
         WHERE destination = 'messages' GROUP BY ALL)
-    SELECT row_number() OVER (ORDER BY message_count DESC, team_name, channel_name)::INT AS rank_no, *
+    SELECT row_number() OVER (ORDER BY message_count DESC, team_name, channel_name)::INT
+        AS rank_no, *
     FROM activity QUALIFY rank_no <= 20"""
 
 MOST_REPLIED_MESSAGES = f"""

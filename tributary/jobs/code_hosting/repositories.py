@@ -80,7 +80,10 @@ def reviews(landing: Landing, pull_requests: DataFrame | None = None) -> DataFra
     if pull_requests is None:
         pull_requests = listed_pull_requests(landing)
     found = page_records(landing.pages("code.reviews")).select(
-        "scope_key", "page_id", F.col("record_no").alias("element_no"), *project(Json("record"), REVIEW)
+        "scope_key",
+        "page_id",
+        F.col("record_no").alias("element_no"),
+        *project(Json("record"), REVIEW),
     )
     return found.join(pull_requests, "scope_key").select(
         "page_id", "element_no", "repository", "pull_number", *names(REVIEW)
@@ -120,6 +123,9 @@ def ingest_code_reviews(spark: SparkSession, data_dir: str, target: str | None =
     skipped = skipped_parents(parents, landing.feeds("api_pages", "code.reviews"))
     landed, _ = concurrently(
         spark,
-        [partial(profile.land, landing, warehouse), partial(warehouse.save, "reviews_skipped", skipped)],
+        [
+            partial(profile.land, landing, warehouse),
+            partial(warehouse.save, "reviews_skipped", skipped),
+        ],
     )
     return landed

@@ -26,7 +26,9 @@ class LandingArchive(ArchiveConnector):
     name = "landing_archive"
 
     TABLES = {
-        "records": ArchivedTable(dataset="source_records", position="record_id", columns=_RECORD_COLUMNS),
+        "records": ArchivedTable(
+            dataset="source_records", position="record_id", columns=_RECORD_COLUMNS
+        ),
         "helpdesk.tickets": ArchivedTable(
             dataset="source_records",
             feed="helpdesk.tickets",
@@ -41,25 +43,33 @@ class LandingArchive(ArchiveConnector):
 
 
 def _archive(spark: SparkSession, data_dir: str) -> ConnectorSource:
-    return connect(spark, LandingArchive, folder=data_dir, pieces=spark.sparkContext.defaultParallelism)
+    return connect(
+        spark, LandingArchive, folder=data_dir, pieces=spark.sparkContext.defaultParallelism
+    )
 
 
 def source_batch_read(spark: SparkSession, data_dir: str, *, status: str = "open") -> DataFrame:
     """Every version of the tickets with one status. The connector applies that filter itself."""
     raw = _archive(spark, data_dir).table("helpdesk.tickets", filters={"status": status})
     tickets = parse_records(raw).select("record_id", "scope_key", *project(Json("record"), TICKET))
-    return tickets.select("record_id", "scope_key", "ticket_id", "updated_at", "priority", "requester_id")
+    return tickets.select(
+        "record_id", "scope_key", "ticket_id", "updated_at", "priority", "requester_id"
+    )
 
 
 def source_cursor_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, *, max_rows: int = 100_000
 ) -> DataFrame:
     """Land all records unchanged, in batches of about ``max_rows`` from the stored cursor on."""
-    profile = Profile("records", lambda source: source.table("records", maxRowsPerBatch=max_rows), Mode.APPEND)
+    profile = Profile(
+        "records", lambda source: source.table("records", maxRowsPerBatch=max_rows), Mode.APPEND
+    )
     return profile.land(_archive(spark, data_dir), Warehouse(spark, target))
 
 
-def source_partitioned_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def source_partitioned_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Land the imaging series of all new runs, each range of runs read in parallel pieces."""
 
     def series(source: ConnectorSource) -> DataFrame:

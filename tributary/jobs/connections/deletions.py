@@ -17,7 +17,9 @@ from tributary.sources.payloads import parse_records
 def tombstones_from_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a deal was archived, a chat message removed or a module record deleted."""
     landing = Landing(spark, data_dir)
-    modules = parse_records(landing.table("source_records").where(F.col("feed").startswith(MODULE_PREFIX)))
+    modules = parse_records(
+        landing.table("source_records").where(F.col("feed").startswith(MODULE_PREFIX))
+    )
     tombstones = [
         tombstones_of(deal_changes(landing), F.lit("deals"), F.col("deal_id")),
         tombstones_of(message_changes(landing), F.lit("chat"), F.col("message_id")),

@@ -8,8 +8,13 @@ the spec's options describe the table.
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tributary.functions.coerce import fields_of
+from tributary.functions.times import iso_timestamp
 from tributary.jobs.attribution import reports as attribution
 from tributary.jobs.chat import directory as chat_directory
 from tributary.jobs.chat import messages as chat
@@ -24,10 +29,12 @@ from tributary.jobs.product import events as product
 from tributary.jobs.sport import feeds as sport
 from tributary.jobs.surveys import exports, forms
 from tributary.jobs.web import fetched as web
+from tributary.operators import series
+from tributary.operators.reports import PRESETS, run_report
 from tributary.plans.generic import WHOLE_PAGE, PagedTable
 from tributary.plans.profile import Mode, Profile
 from tributary.plans.spec import Options, SpecError
-from tributary.sources.catalog import Catalog
+from tributary.sources.catalog import ODATA_TYPES, Catalog
 from tributary.sources.formats import ReportLayout
 from tributary.sources.landing import Landing
 
@@ -52,8 +59,17 @@ def _alike(tables: str, shape: PagedTable) -> dict[str, PagedTable]:
     return dict.fromkeys(tables.split(), shape)
 
 
-def _computed(rows: Callable, *keys: str) -> Profile:
-    return Profile(rows.__name__, rows, Mode.SNAPSHOT, keys)
+def _computed(rows: Callable[[Landing], DataFrame], *keys: str) -> Profile:
+    """A table that Spark computes and that is replaced on every run."""
+    return Profile("computed", rows, Mode.SNAPSHOT, keys)
+
+
+def _derived(table: str, derive: Callable[[DataFrame], DataFrame], *keys: str) -> Profile:
+    return _computed(lambda landing: derive(landing.table(table)), *keys)
+
+
+def _of_samples(derive: Callable[[DataFrame], DataFrame], key: str) -> Profile:
+    return _computed(lambda landing: derive(samples.usable_samples(landing)), series.TAG, key)
 
 
 def _listed(kind: str) -> Profile:
@@ -64,29 +80,55 @@ def _listed(kind: str) -> Profile:
 
 
 def _crm_object(_: Landing, table: str, options: Options) -> Profile:
+    """Any standard or custom kind of object. The option ``schema`` types its properties."""
     declared = fields_of(options["schema"]) if "schema" in options else []
     properties = [replace(it, path=f"properties.{it.name}") for it in declared]
     return objects.object_profile(table, fields=(*objects.OPEN_CONTENT, *properties))
 
 
 def _crm_module(landing: Landing, table: str, _: Options) -> Profile | None:
+    """Any module in the field catalogue."""
     feed = modules.MODULE_PREFIX + table
     fields = Catalog.load(landing.table("field_catalog")).fields.get(feed)
     return fields and modules.module_profile(feed, fields)
 
 
-def _hr_entity(_: Landing, table: str, options: Options) -> Profile | None:
-    if "schema" not in options:
-        return None
+def _hr_entity(landing: Landing, table: str, options: Options) -> Profile | None:
+    """Any entity set, typed by the option ``schema`` or else by the field catalogue."""
+    if "schema" in options:
+        fields = fields_of(options["schema"])
+    else:
+        fields = Catalog.load(landing.table("field_catalog"), ODATA_TYPES).fields.get(f"hr.{table}")
     keys = tuple(json.loads(options.get("keys", "[]")))
-    return hr.entity_profile(table, fields_of(options["schema"]), keys, options.get("cursor"))
+    return fields and hr.entity_profile(table, fields, keys, options.get("cursor"))
 
 
 def _web_report(_: Landing, table: str, options: Options) -> Profile | None:
-    if "metrics" not in options:
+    """A fetched report of some ``dimensions`` and ``metrics``, or a preset made from events."""
+    if "metrics" in options:
+        dimensions = json.loads(options.get("dimensions", "[]"))
+        return web.report_profile(table, ReportLayout(dimensions, json.loads(options["metrics"])))
+    if table not in PRESETS:
         return None
-    layout = ReportLayout(json.loads(options.get("dimensions", "[]")), json.loads(options["metrics"]))
-    return web.report_profile(table, layout)
+    report = PRESETS[table]
+    if "dimensions" in options:
+        report = replace(report, dimensions=tuple(json.loads(options["dimensions"])))
+    return _derived(
+        "web_events", partial(run_report, report=report), "property_id", *report.dimensions
+    )
+
+
+def _values_at_time(_: Landing, table: str, options: Options) -> Profile | None:
+    """Every point's value at the instant in the option ``time``."""
+    if table != "value_at_time" or "time" not in options:
+        return None
+
+    def values(landing: Landing) -> DataFrame:
+        time = iso_timestamp(F.lit(options["time"])).alias("query_time")
+        probes = assets.points(landing).select(series.TAG, time)
+        return series.values_as_of(samples.usable_samples(landing), probes)
+
+    return _computed(values, series.TAG)
 
 
 def _sport_profile(layout: sport.Layout) -> Profile:
@@ -100,6 +142,7 @@ def _sport_profile(layout: sport.Layout) -> Profile:
 
 
 def _sport_feed(_: Landing, table: str, options: Options) -> Profile | None:
+    """Any XML feed, given the path of its ``records`` and the names of the ``fields`` to lift."""
     if "records" not in options:
         return None
     fields = sport.by_own_name(*json.loads(options.get("fields", "[]")))
@@ -159,9 +202,17 @@ FAMILIES = {
     ),
     "historian": Family(
         "plant",
-        {table: samples.stream_profile(table) for table in ("recorded", "interpolated", "plot")}
+        {
+            batching + values: samples.stream_profile(batching + values)
+            for batching in ("", "streamset_")
+            for values in ("recorded", "interpolated", "plot")
+        }
         | {
+            "current_value": _derived("tag_samples", series.latest_samples, series.TAG),
+            "summary": _of_samples(series.summarize, "summary_type"),
+            "calculated": _of_samples(series.calculate, "window_start"),
             "event_frames": frames.FRAMES,
+            "eventframe_referenced_elements": _derived("event_frames", frames.referenced_elements),
             "hierarchy": _computed(assets.element_hierarchy, "webid"),
             "links": _computed(assets.asset_links),
             "point_type_catalog": _computed(assets.point_types, "point_type", "engineering_units"),
@@ -174,14 +225,23 @@ FAMILIES = {
             PagedTable("Items", ("WebId",)),
         )
         | _alike(
-            "eventframe_acknowledgements eventframe_annotations", PagedTable("Items", ("Id",), scoped=True)
+            "eventframe_acknowledgements eventframe_annotations",
+            PagedTable("Items", ("Id",), scoped=True),
         )
-        | {"point_attributes": PagedTable("Items", ("Name",), scoped=True)},
+        | {
+            "point_attributes": PagedTable("Items", ("Name",), scoped=True),
+            "table_rows": PagedTable("Rows", ()),
+        },
+        _values_at_time,
     ),
     "hr": Family("hr", {"users": hr.USERS, "picklists": hr.PICKLISTS}, _hr_entity),
     "imaging": Family(
         "imaging",
-        {"studies": imaging.STUDIES, "series": imaging.CURRENT_SERIES, "instances": imaging.INSTANCES},
+        {
+            "studies": imaging.STUDIES,
+            "series": imaging.CURRENT_SERIES,
+            "instances": imaging.INSTANCES,
+        },
     ),
     "mailbox": Family(
         "mail",
@@ -193,7 +253,9 @@ FAMILIES = {
             "filters": PagedTable("filter", scoped=True),
             "profile": PagedTable(WHOLE_PAGE, ("emailAddress",)),
             "settings": PagedTable(WHOLE_PAGE, (), scoped=True),
-            "forwarding_addresses": PagedTable("forwardingAddresses", ("forwardingEmail",), scoped=True),
+            "forwarding_addresses": PagedTable(
+                "forwardingAddresses", ("forwardingEmail",), scoped=True
+            ),
             "send_as": PagedTable("sendAs", ("sendAsEmail",), scoped=True),
             "delegates": PagedTable("delegates", ("delegateEmail",), scoped=True),
         },
@@ -208,7 +270,12 @@ FAMILIES = {
         },
     ),
     "sport": Family(
-        "sport", {it.name: _sport_profile(it) for it in (sport.PLAYERS, *sport.STATISTICS)}, _sport_feed
+        "sport",
+        {
+            layout.name: _sport_profile(layout)
+            for layout in (sport.PLAYERS, *sport.REGISTERS, *sport.STATISTICS)
+        },
+        _sport_feed,
     ),
     "survey_exports": Family(
         "survey",
@@ -235,5 +302,7 @@ FAMILIES = {
             PagedTable("data"),
         ),
     ),
-    "web": Family("web", {"report": web.report_profile("report", web.ENGAGEMENT_BY_COUNTRY)}, _web_report),
+    "web": Family(
+        "web", {"report": web.report_profile("report", web.ENGAGEMENT_BY_COUNTRY)}, _web_report
+    ),
 }

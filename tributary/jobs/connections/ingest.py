@@ -37,7 +37,9 @@ DEFAULT_SPEC = {
 }
 
 
-def ingest(spec: Mapping[str, Any], source: Landing | ConnectorSource, warehouse: Warehouse) -> DataFrame:
+def ingest(
+    spec: Mapping[str, Any], source: Landing | ConnectorSource, warehouse: Warehouse
+) -> DataFrame:
     """Land the tables of a spec from the landing zone or through a connector.
 
     See :mod:`tributary.plans.spec` for the format. Returns one row per destination.
@@ -46,13 +48,19 @@ def ingest(spec: Mapping[str, Any], source: Landing | ConnectorSource, warehouse
     if isinstance(source, ConnectorSource):
         return ingest_tables(parsed, source, partial(connector_profile, source), warehouse)
     if parsed.connection_name not in FAMILIES:
-        raise SpecError(f"Unknown connection {parsed.connection_name!r}; use one of {sorted(FAMILIES)}")
+        raise SpecError(
+            f"Unknown connection {parsed.connection_name!r}; use one of {sorted(FAMILIES)}"
+        )
     profile_of = partial(FAMILIES[parsed.connection_name].profile, source)
     return ingest_tables(parsed, source, profile_of, warehouse)
 
 
 def ingest_spec(
-    spark: SparkSession, data_dir: str, target: str | None = None, *, spec: Mapping[str, Any] = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    spec: Mapping[str, Any] = DEFAULT_SPEC,
 ) -> DataFrame:
     """Land the tables of a spec, each by its ingestion mode, and report their row counts."""
     return ingest(spec, Landing(spark, data_dir), Warehouse(spark, target))

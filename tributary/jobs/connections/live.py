@@ -20,7 +20,7 @@ def land_responses(
     requests: DataFrame,
     table: Table,
     transport: Transport,
-    paging: Paging,
+    paging: Paging | Sequence[Paging],
     limits: Limits,
     identity: Sequence[str] = REQUEST,
 ) -> DataFrame:
@@ -30,14 +30,21 @@ def land_responses(
     failed or are new cost any of the service's quota.
     """
     if table.exists:
-        settled = table.read().where(F.col("outcome") != "failed").select(*identity)
+        stripes_done = F.count_distinct(F.when(F.col("outcome") != "failed", F.col("stripe")))
+        settled = (
+            table.read()
+            .dropna(subset="outcome")
+            .groupBy(*identity)
+            .agg((stripes_done > F.max("stripe")).alias("is_settled"))
+            .where("is_settled")
+        )
         requests = join_on(requests, settled, identity, "left_anti")
     table.append(fetch_pages(requests, transport, paging, limits))
     return table.read()
 
 
 def drain_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the landed pages of every request, and tell whether its chain of tokens is complete."""
+    """Number the landed pages of every request, and tell whether it was read to its end."""
     successful_body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     pages = with_document(Landing(spark, data_dir).table("api_pages"), successful_body, "page")
     return order_pages(pages, REQUEST, usable=F.col("page").isNotNull())

@@ -3,7 +3,8 @@
 from tributary.jobs.chat.sql import NEWEST_DIRECTORY
 from tributary.jobs.crm.sql import DEAL_CHANGES, LIVE_DEALS, MODULE_CHANGES
 from tributary.jobs.helpdesk.sql import TICKET_VERSIONS
-from tributary.jobs.sql import last_by, text
+from tributary.jobs.imaging.sql import first_value, listed
+from tributary.jobs.sql import as_integer, last_by, text
 
 OPEN_TICKET_VERSIONS = f"""
     SELECT record_id, scope_key, ticket_id, updated_at, priority, requester_id
@@ -11,6 +12,13 @@ OPEN_TICKET_VERSIONS = f"""
 
 ALL_RECORDS = "SELECT record_id, feed, scope_key, sync_no, payload FROM source_records"
 
+SERIES_LOG = f"""
+    SELECT page_id, r_no AS element_no, {first_value("0020000E")} AS series_uid,
+           coalesce({first_value("0020000D")}, scope_key) AS study_uid,
+           {first_value("00080060")} AS modality,
+           {as_integer(first_value("00200011"))} AS series_number
+    FROM {listed("series")}"""
+
 DESTINATION_ROW_COUNTS = f"""
     SELECT 'deals' AS destination, 'deal_changes' AS source_table,
            'cdc_with_deletes' AS ingestion_mode, count(*) AS row_count
@@ -39,7 +47,8 @@ PAGE_CHAINS = f"""
         UNION ALL
         SELECT usable.*, list_append(tokens, usable.page_token)
         FROM reached JOIN usable USING (feed, scope_key, sync_no)
-        WHERE usable.page_token = reached.next_token AND NOT list_contains(tokens, usable.page_token))
+        WHERE usable.page_token = reached.next_token
+              AND NOT list_contains(tokens, usable.page_token))
     SELECT feed, scope_key, sync_no, coalesce(len(tokens), 0)::INT AS page_no, page_id,
            first(CASE WHEN page_id IS NULL THEN 'failed' WHEN next_token IS NULL THEN 'complete'
                       WHEN list_contains(tokens, next_token) THEN 'looped' ELSE 'broken' END)

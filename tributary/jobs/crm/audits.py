@@ -41,7 +41,9 @@ def audit_contract(spark: SparkSession, data_dir: str) -> DataFrame:
         "all_null": is_upsert & F.forall("all_fields", is_null),
         "bad_number": is_upsert & F.exists("numeric", is_bad_number),
     }
-    return count_violations(records.join(F.broadcast(declared), "feed"), declared.select("feed"), checks)
+    return count_violations(
+        records.join(F.broadcast(declared), "feed"), declared.select("feed"), checks
+    )
 
 
 def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +54,7 @@ def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         paths=declared_paths,
         open_paths=lambda field: [field.name] if isinstance(field.type, T.MapType) else [],
     )
-    observed = observed_paths(landing.distinct_records(*catalog.fields), "feed", "record", "payload")
+    observed = observed_paths(
+        landing.distinct_records(*catalog.fields), "feed", "record", "payload"
+    )
     return schema_drift(observed, declared, "feed")

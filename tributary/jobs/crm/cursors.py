@@ -53,7 +53,9 @@ def incremental_lookback(
     table = Warehouse(spark, target)["deals_with_lookback"]
     upserts = Landing(spark, data_dir).table("deal_changes").where("archived IS NOT TRUE")
     stored = RunPosition(**table.marks.get("position", {}))
-    rows, position = classify_by_lookback(upserts, "sync_no", CURSOR, "fetched_at", lookback, stored)
+    rows, position = classify_by_lookback(
+        upserts, "sync_no", CURSOR, "fetched_at", lookback, stored
+    )
 
     values, arrival = ("change_id", CURSOR, "stage", "amount"), F.col("arrival")
     changes = rows.select("deal_id", *values, arrival).distinct().select(
@@ -75,7 +77,11 @@ def bounded_batches(spark: SparkSession, data_dir: str, *, max_rows: int = 200)
 
 
 def backfill_time_windows(
-    spark: SparkSession, data_dir: str, target: str | None = None, *, windows: Grid = BACKFILL_WINDOWS
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    windows: Grid = BACKFILL_WINDOWS,
 ) -> DataFrame:
     """Land the deal changes window by window, and report what each window brought."""
     table = Warehouse(spark, target)["deal_backfill"]

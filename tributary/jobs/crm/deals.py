@@ -101,7 +101,9 @@ def company_associations(spark: SparkSession, data_dir: str) -> DataFrame:
         "company_id", "deal_id", F.explode_outer("contact_ids").alias("contact_id")
     )
     edges = union_all([links, changes.select("company_id").distinct()]).dropna(subset="company_id")
-    return association_arrays(edges, "company_id", {"deal_ids": "deal_id", "contact_ids": "contact_id"})
+    return association_arrays(
+        edges, "company_id", {"deal_ids": "deal_id", "contact_ids": "contact_id"}
+    )
 
 
 def deal_stage_balances(spark: SparkSession, data_dir: str, *, at: Grid = MIDNIGHTS) -> DataFrame:

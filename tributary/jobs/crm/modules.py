@@ -77,7 +77,9 @@ def module_profile(feed: str, fields: Sequence[Field]) -> Profile:
     def listing(landing: Landing) -> DataFrame:
         return typed(newest_listing(landing.feeds("source_records", feed), "sync_no", identified))
 
-    profile = partial(Profile, feed, keys=("entity_id",), ties=("record_id",), required=("entity_id",))
+    profile = partial(
+        Profile, feed, keys=("entity_id",), ties=("record_id",), required=("entity_id",)
+    )
     if feed in APPEND_ONLY_MODULES:
         return profile(everything, Mode.APPEND, once_per=("record_id",))
     if any(field.name == MODIFIED_TIME for field in fields):
@@ -108,7 +110,9 @@ def ingest_crm_modules(spark: SparkSession, data_dir: str, target: str | None =
     return union_all([no_rows(spark, columns), *kept])
 
 
-def conform_from_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def conform_from_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store all records of each module typed by the catalogue, and list their scalar fields.
 
     The list has one row per record and field, and flags the values that did not convert.
@@ -153,7 +157,9 @@ def ingest_crm_bridges(spark: SparkSession, data_dir: str, target: str | None =
     campaigns = newest_listing(
         landing.feeds("source_records", "module.Campaigns"), "sync_no", parse_records
     ).select(Field("parent_id", path="id").column(Json("record")))
-    pages = newest_listing(landing.feeds("api_pages", "module.campaign_leads"), "sync_no", parse_pages)
+    pages = newest_listing(
+        landing.feeds("api_pages", "module.campaign_leads"), "sync_no", parse_pages
+    )
     leads = page_records(pages, "data").select(
         F.col("scope_key").alias("parent_id"),
         "page_id",
@@ -172,7 +178,9 @@ def ingest_crm_bridges(spark: SparkSession, data_dir: str, target: str | None =
     return Warehouse(spark, target).save("campaign_leads", bridge)
 
 
-def ingest_crm_line_items(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_crm_line_items(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Replace the table of line items with those of each live quote's current version."""
     record = Json("record")
     versions = module_changes(Landing(spark, data_dir).records("module.Quotes")).select(

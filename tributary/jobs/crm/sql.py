@@ -111,8 +111,10 @@ BACKFILL_WINDOWS = """
 
 CURRENT_CONTACTS = f"""
     WITH changes AS (
-        SELECT *, {text("id")} AS contact_id, {text("archived")} IS NOT DISTINCT FROM 'true' AS gone,
-               coalesce(CASE WHEN gone THEN {instant("archivedAt")} END, {instant("updatedAt")}) AS seq,
+        SELECT *, {text("id")} AS contact_id,
+               {text("archived")} IS NOT DISTINCT FROM 'true' AS gone,
+               coalesce(CASE WHEN gone THEN {instant("archivedAt")} END, {instant("updatedAt")})
+                   AS seq,
                json_extract(r, '$.associations.companies') AS companies
         FROM {records("crm.contacts")} WHERE contact_id IS NOT NULL AND seq IS NOT NULL)
     SELECT contact_id, seq AS updated_at,
@@ -121,7 +123,8 @@ CURRENT_CONTACTS = f"""
            try_cast({text("properties.annualRevenue")} AS DECIMAL(18, 2)) AS annual_revenue,
            coalesce(list_transform(
                json_extract(coalesce(json_extract(companies, '$.results'), companies), '$[*]'),
-               lambda c: coalesce({text("id", "c")}, json_extract_string(c, '$'))), []) AS company_ids
+               lambda c: coalesce({text("id", "c")}, json_extract_string(c, '$'))), [])
+                   AS company_ids
     FROM (FROM changes {last_by("contact_id", "seq, gone, record_id")}) WHERE NOT gone"""
 
 MODULE_CHANGES = f"""(
@@ -167,7 +170,8 @@ TYPED_MODULE_FIELDS = f"""
               ('lookup', 'ownerlookup', 'multiselectpicklist', 'subform', 'jsonobject'))
     SELECT record_id, field_name, target_type,
            CASE WHEN target_type = 'bigint' AND is_number
-                THEN try_cast(trunc(try_cast(written AS DECIMAL(38, 12))) AS BIGINT) END AS long_value,
+                THEN try_cast(trunc(try_cast(written AS DECIMAL(38, 12))) AS BIGINT) END
+                    AS long_value,
            CASE WHEN target_type = 'double' AND is_number
                 THEN try_cast(written AS DOUBLE) END AS double_value,
            CASE WHEN target_type <> 'boolean' THEN NULL

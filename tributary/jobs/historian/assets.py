@@ -49,13 +49,15 @@ def point_types(landing: Landing) -> DataFrame:
     return number_rows(types.agg(F.count("*").alias("count_points")), order)
 
 
-def ingest_historian_hierarchy(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_historian_hierarchy(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Replace the table that gives each element its parent, depth, root and path."""
     return Warehouse(spark, target).save("hierarchy", element_hierarchy(Landing(spark, data_dir)))
 
 
 def asset_subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each element, how many elements, points and samples lie below it, and how fresh they are."""
+    """The elements, points and samples in each element's subtree, and its newest sample."""
     landing = Landing(spark, data_dir)
     by_tag = (
         landing.table("tag_samples")

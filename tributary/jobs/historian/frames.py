@@ -22,12 +22,19 @@ SHIFTS = Grid(*PERIOD, 8 * HOUR)
 
 def frame_versions(landing: Landing) -> DataFrame:
     attributes = F.from_json("attributes_json", "map<string, string>")
-    return landing.table("event_frames").withColumn("attributes", attributes).drop("attributes_json")
+    return (
+        landing.table("event_frames").withColumn("attributes", attributes).drop("attributes_json")
+    )
 
 
 FRAMES = Profile("event_frames", frame_versions, Mode.APPEND, once_per=FRAME_VERSION)
 
 
+def referenced_elements(frames: DataFrame) -> DataFrame:
+    carry = [*FRAME_VERSION, "start_time", "end_time"]
+    return union_references(frames, "primary_webid", "referenced_webids", carry, "element_webid")
+
+
 def current_frames(landing: Landing) -> DataFrame:
     versions = landing.table("event_frames").select(
         *FRAME_VERSION, "start_time", "end_time", F.col("primary_webid").alias("element")
@@ -39,15 +46,15 @@ def _frames_with_points(landing: Landing) -> DataFrame:
     return current_frames(landing).join(points(landing), "element")
 
 
-def ingest_historian_frames(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_historian_frames(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Append every version of every frame, and keep and return the elements that each refers to."""
     warehouse = Warehouse(spark, target)
     references = warehouse["event_frame_elements"]
 
     def new_references(frames: DataFrame) -> DataFrame:
-        versions = not_yet_in(references, frames, FRAME_VERSION)
-        carry = [*FRAME_VERSION, "start_time", "end_time"]
-        return union_references(versions, "primary_webid", "referenced_webids", carry, "element_webid")
+        return referenced_elements(not_yet_in(references, frames, FRAME_VERSION))
 
     FRAMES.land(Landing(spark, data_dir), warehouse, appending(references, new_references))
     return references.read().select(
@@ -56,7 +63,11 @@ def ingest_historian_frames(spark: SparkSession, data_dir: str, target: str | No
 
 
 def frames_in_ranges(
-    spark: SparkSession, data_dir: str, *, ranges: Grid = SHIFTS, search: Search = Search.OVERLAPPING
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ranges: Grid = SHIFTS,
+    search: Search = Search.OVERLAPPING,
 ) -> DataFrame:
     """The frames that overlap each work shift, and whether they start or end in it."""
     found = intervals_in_ranges(current_frames(Landing(spark, data_dir)), ranges, search)
@@ -75,4 +86,6 @@ def value_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def frame_sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of each point of a frame's element, summarised over the frame."""
     landing = Landing(spark, data_dir)
-    return summarize_intervals(usable_samples(landing), _frames_with_points(landing), ["frame_webid", TAG])
+    return summarize_intervals(
+        usable_samples(landing), _frames_with_points(landing), ["frame_webid", TAG]
+    )

@@ -1,5 +1,7 @@
 """Sensor samples: landing them, and summarising and resampling them per tag."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,9 @@ SAMPLE = (
 def decode_samples(pages: DataFrame) -> DataFrame:
     """Pages hold one stream of samples per tag."""
     streams = page_records(pages, "Items").withColumn(series.TAG, as_text(Json("record")["WebId"]))
-    samples = explode_children(streams.where(F.col(series.TAG) != ""), Json("record")["Items"], "sample")
+    samples = explode_children(
+        streams.where(F.col(series.TAG) != ""), Json("record")["Items"], "sample"
+    )
     return samples.select(
         series.TAG, *project(Json("sample"), SAMPLE), F.col("fetched_at").alias("ingested_at")
     )
@@ -76,7 +80,9 @@ def usable_samples(landing: Landing) -> DataFrame:
     return series.usable_samples(landing.table("tag_samples"))
 
 
-def ingest_historian_samples(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_historian_samples(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Append the samples in the historian's pages as typed rows."""
     return stream_profile("recorded").land(Landing(spark, data_dir), Warehouse(spark, target))
 
@@ -86,7 +92,9 @@ def ingest_append_only(spark: SparkSession, data_dir: str, target: str | None =
     return TAG_SAMPLES.land(Landing(spark, data_dir), Warehouse(spark, target))
 
 
-def stream_series_calculated(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_series_calculated(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep every tag's one-minute averages up to date through late and corrected samples."""
     warehouse = Warehouse(spark, target)
     averages = warehouse["minute_averages"]
@@ -105,6 +113,13 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.summarize(usable_samples(Landing(spark, data_dir)))
 
 
+def series_calculated(
+    spark: SparkSession, data_dir: str, *, interval: timedelta = HOUR
+) -> DataFrame:
+    """Average, count, total and extremes of each tag per interval, samples weighted equally."""
+    return series.calculate(usable_samples(Landing(spark, data_dir)), interval)
+
+
 def series_time_weighted(spark: SparkSession, data_dir: str, *, buckets: Grid = HOURS) -> DataFrame:
     """Hourly summaries of each tag, weighting every reading by how long it held."""
     return series.time_weighted(usable_samples(Landing(spark, data_dir)), buckets)
@@ -115,6 +130,8 @@ def series_interpolate(spark: SparkSession, data_dir: str, *, grid: Grid = MINUT
     return series.interpolate(usable_samples(Landing(spark, data_dir)), grid)
 
 
-def series_plot(spark: SparkSession, data_dir: str, *, intervals: Grid = PLOT_INTERVALS) -> DataFrame:
+def series_plot(
+    spark: SparkSession, data_dir: str, *, intervals: Grid = PLOT_INTERVALS
+) -> DataFrame:
     """Each tag thinned to the samples that a plot needs to keep its shape and its spikes."""
     return series.thin_for_plot(usable_samples(Landing(spark, data_dir)), intervals)

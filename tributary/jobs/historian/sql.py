@@ -6,7 +6,8 @@ _START, _END = "TIMESTAMPTZ '2025-03-01 00:00:00Z'", "TIMESTAMPTZ '2025-03-29 00
 
 _USABLE = f"""(
     SELECT tag_webid, sample_time, reading FROM tag_samples
-    {last_by("tag_webid, sample_time", "ingested_at")} AND good IS NOT FALSE AND isfinite(reading))"""
+    {last_by("tag_webid, sample_time", "ingested_at")} AND good IS NOT FALSE
+    AND isfinite(reading))"""
 _SEGMENTS = f"""(
     SELECT *, lead(sample_time) OVER tag AS next_time, lead(reading) OVER tag AS next_reading
     FROM {_USABLE} WINDOW tag AS (PARTITION BY tag_webid ORDER BY sample_time))"""
@@ -46,18 +47,21 @@ DECODED_SAMPLES = f"""
            if(json_type(s, '$.Value') = 'BOOLEAN', ({text("Value", "s")} = 'true')::DOUBLE,
               {number("Value", "s")}) AS reading,
            {_flag("Good", "true")} AS good, {_flag("Questionable", "false")} AS questionable,
-           {_flag("Substituted", "false")} AS substituted, {_flag("Annotated", "false")} AS annotated,
+           {_flag("Substituted", "false")} AS substituted,
+           {_flag("Annotated", "false")} AS annotated,
            if(json_exists(s, '$.UnitsAbbreviation'), {text("UnitsAbbreviation", "s")}, '') AS units,
            fetched_at AS ingested_at
     FROM {elements(elements(pages("plant.recorded"), "p", "$.Items"), "r", "$.Items", "s")}
     WHERE tag_webid <> '' AND sample_time IS NOT NULL"""
 
 LATEST_SAMPLES = f"""
-    SELECT * EXCLUDE ingested_at FROM tag_samples {last_by("tag_webid", "sample_time, ingested_at")}"""
+    SELECT * EXCLUDE ingested_at FROM tag_samples
+    {last_by("tag_webid", "sample_time, ingested_at")}"""
 
 TAG_SUMMARIES = f"""
     SELECT tag_webid, unnest(['Total', 'Average', 'Minimum', 'Maximum', 'Count']) AS summary_type,
-           unnest([sum(reading), avg(reading), min(reading), max(reading), count(*)]) AS summary_value,
+           unnest([sum(reading), avg(reading), min(reading), max(reading), count(*)])
+               AS summary_value,
            unnest([NULL, NULL, first(sample_time ORDER BY reading, sample_time),
                    first(sample_time ORDER BY reading DESC, sample_time), NULL]) AS at_time
     FROM {_USABLE} GROUP BY tag_webid"""
@@ -67,6 +71,12 @@ MINUTE_AVERAGES = f"""
            count(*) AS sample_count
     FROM {_USABLE} GROUP BY ALL"""
 
+HOURLY_AGGREGATES = f"""
+    SELECT tag_webid, to_timestamp(floor(epoch(sample_time) / 3600) * 3600) AS window_start,
+           avg(reading) AS average, count(*) AS sample_count, sum(reading) AS total,
+           min(reading) AS minimum, max(reading) AS maximum
+    FROM {_USABLE} GROUP BY ALL"""
+
 TIME_WEIGHTED_HOURS = f"""
     WITH pieces AS (
         SELECT *, (epoch_us(least(next_time, bucket_start + INTERVAL 1 HOUR))
@@ -144,7 +154,8 @@ POINT_TYPES = """
                ORDER BY count_points DESC, point_type, engineering_units)::INT AS rank_no
     FROM (SELECT coalesce(nullif(split_part(trim(descriptor_text), ' ', 1), ''), 'Unknown')
                      AS point_type,
-                 coalesce(trim(engineering_units), '') AS engineering_units, count(*) AS count_points
+                 coalesce(trim(engineering_units), '') AS engineering_units,
+                 count(*) AS count_points
           FROM plant_assets WHERE kind = 'point' GROUP BY 1, 2)"""
 
 ASSET_LINKS = """

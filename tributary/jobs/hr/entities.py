@@ -58,7 +58,9 @@ def entity_profile(
         return odata_records(pages).select(*project(Json("record"), fields, ODATA), *ties)
 
     profile = partial(Profile, f"hr_{entity}", rows, keys=keys, ties=ties)
-    return profile(cursor=cursor, required=(*keys, cursor)) if cursor else profile(mode=Mode.SNAPSHOT)
+    return (
+        profile(cursor=cursor, required=(*keys, cursor)) if cursor else profile(mode=Mode.SNAPSHOT)
+    )
 
 
 USERS = entity_profile("users", USER, keys=("user_id",), cursor="modified_at")

@@ -12,7 +12,9 @@ from tributary.sources.landing import Landing
 _THREE_UIDS = r"\d[\d.]*/\d[\d.]*/\d[\d.]*"
 
 
-def ingest_imaging_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_imaging_files(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write each instance's last download under ``images`` in the target, and store a manifest.
 
     A failed download, or a key that is not three UIDs and so not safe as a path, writes nothing

@@ -51,7 +51,9 @@ _METADATA_PLACE = ("metadata_page_id", "metadata_record_no")
 
 
 def study_versions(landing: Landing) -> DataFrame:
-    return page_records(landing.pages("imaging.studies")).select(*project(Json("record"), STUDY), *_PLACE)
+    return page_records(landing.pages("imaging.studies")).select(
+        *project(Json("record"), STUDY), *_PLACE
+    )
 
 
 def decode_series(pages: DataFrame) -> DataFrame:
@@ -93,7 +95,10 @@ def _sightings(elements: DataFrame) -> DataFrame:
     return (
         elements.where((F.col("feed") == "imaging.instances") & F.col("instance_uid").isNotNull())
         .withColumns(
-            {"study_uid": F.coalesce("study_uid", study), "series_uid": F.coalesce("series_uid", series)}
+            {
+                "study_uid": F.coalesce("study_uid", study),
+                "series_uid": F.coalesce("series_uid", series),
+            }
         )
         .select(*names(INSTANCE), *_PLACE)
         .withColumn("dated_by", F.when(F.col("study_date").isNull(), F.col("study_uid")))
@@ -122,9 +127,13 @@ _EVIDENCE = {
 }
 
 
-def enrich_instances(sightings: DataFrame, study_dates: DataFrame, metadata: DataFrame) -> DataFrame:
+def enrich_instances(
+    sightings: DataFrame, study_dates: DataFrame, metadata: DataFrame
+) -> DataFrame:
     """Fill blank dates from the study and attach the metadata, where there is any."""
-    undated = sightings.join(study_dates, "dated_by").withColumn("study_date", F.col("date_of_study"))
+    undated = sightings.join(study_dates, "dated_by").withColumn(
+        "study_date", F.col("date_of_study")
+    )
     return (
         union_all([sightings.where(F.col("dated_by").isNull()), undated])
         .drop("dated_by", "date_of_study")
@@ -136,7 +145,10 @@ def enrich_instances(sightings: DataFrame, study_dates: DataFrame, metadata: Dat
 def _all_instances(landing: Landing) -> DataFrame:
     elements = _elements(landing)
     return enrich_instances(
-        **{name: latest(pick(elements), keys, order) for name, (pick, keys, order) in _EVIDENCE.items()}
+        **{
+            name: latest(pick(elements), keys, order)
+            for name, (pick, keys, order) in _EVIDENCE.items()
+        }
     )
 
 
@@ -174,16 +186,24 @@ class _Instances(Profile):
 
 
 INSTANCES = _Instances(
-    "instances", _all_instances, keys=("instance_uid",), cursor="study_date", ties=_PLACE + _METADATA_PLACE
+    "instances",
+    _all_instances,
+    keys=("instance_uid",),
+    cursor="study_date",
+    ties=_PLACE + _METADATA_PLACE,
 )
 
 
-def ingest_imaging_studies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_imaging_studies(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep a typed table with the current record of every study."""
     return STUDIES.land(Landing(spark, data_dir), Warehouse(spark, target)).select(names(STUDY))
 
 
-def ingest_imaging_instances(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep the current instances, completed from their study and stored with their whole metadata."""
+def ingest_imaging_instances(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Keep the current instances, completed from their study and stored with their metadata."""
     instances = INSTANCES.land(Landing(spark, data_dir), Warehouse(spark, target))
     return instances.select(*names(INSTANCE), "has_metadata", "slice_thickness")

@@ -8,49 +8,45 @@ def _values(tag: str) -> str:
     return f"coalesce({', '.join(spellings)})"
 
 
-def _first(tag: str, member: str = "") -> str:
+def first_value(tag: str, member: str = "") -> str:
     return f"nullif(json_extract_string({_values(tag)}, '$[0]{member}'), '')"
 
 
-def _listed(feed: str) -> str:
+def listed(feed: str) -> str:
     return elements(pages(f"imaging.{feed}"), "p", "$")
 
 
 CURRENT_STUDIES = f"""
-    SELECT {_first("0020000D")} AS study_uid, {_first("00080020")} AS study_date,
-           {_first("00100020")} AS patient_id,
-           if(json_type({_values("00100010")}, '$[0]') = 'VARCHAR', {_first("00100010")},
-              coalesce({_first("00100010", ".Alphabetic")}, {_first("00100010", ".Ideographic")},
-                       {_first("00100010", ".Phonetic")})) AS patient_name,
+    SELECT {first_value("0020000D")} AS study_uid, {first_value("00080020")} AS study_date,
+           {first_value("00100020")} AS patient_id,
+           if(json_type({_values("00100010")}, '$[0]') = 'VARCHAR', {first_value("00100010")},
+              coalesce({first_value("00100010", ".Alphabetic")},
+              {first_value("00100010", ".Ideographic")},
+                       {first_value("00100010", ".Phonetic")})) AS patient_name,
            nullif({_values("00080061")}::VARCHAR[], []) AS modalities,
-           {as_integer(_first("00201208"))} AS instance_count
-    FROM {_listed("studies")} WHERE study_uid IS NOT NULL AND study_date IS NOT NULL
+           {as_integer(first_value("00201208"))} AS instance_count
+    FROM {listed("studies")} WHERE study_uid IS NOT NULL AND study_date IS NOT NULL
     {last_by("study_uid", "study_date, page_id, r_no")}"""
 
-SERIES_LOG = f"""
-    SELECT page_id, r_no AS element_no, {_first("0020000E")} AS series_uid,
-           coalesce({_first("0020000D")}, scope_key) AS study_uid, {_first("00080060")} AS modality,
-           {as_integer(_first("00200011"))} AS series_number
-    FROM {_listed("series")}"""
-
 CURRENT_INSTANCES = f"""
     WITH studies AS ({CURRENT_STUDIES}),
     sightings AS (
-        SELECT {_first("00080018")} AS instance_uid,
-               coalesce({_first("0020000D")}, split_part(scope_key, '/', 1)) AS study_uid,
-               coalesce({_first("0020000E")},
+        SELECT {first_value("00080018")} AS instance_uid,
+               coalesce({first_value("0020000D")}, split_part(scope_key, '/', 1)) AS study_uid,
+               coalesce({first_value("0020000E")},
                         if(scope_key LIKE '%/%', scope_key[instr(scope_key, '/') + 1:], NULL)
                ) AS series_uid,
-               {_first("00080020")} AS own_date, {as_integer(_first("00200013"))} AS instance_number,
+               {first_value("00080020")} AS own_date,
+               {as_integer(first_value("00200013"))} AS instance_number,
                page_id, r_no
-        FROM {_listed("instances")}),
+        FROM {listed("instances")}),
     dated AS (
         SELECT sightings.*, coalesce(own_date, studies.study_date) AS study_date
         FROM sightings LEFT JOIN studies USING (study_uid)),
     described AS (
-        SELECT {_first("00080018")} AS described_uid,
-               try_cast({_first("00180050")} AS DOUBLE) AS slice_thickness
-        FROM {_listed("metadata")} {last_by("described_uid", "page_id, r_no")})
+        SELECT {first_value("00080018")} AS described_uid,
+               try_cast({first_value("00180050")} AS DOUBLE) AS slice_thickness
+        FROM {listed("metadata")} {last_by("described_uid", "page_id, r_no")})
     SELECT instance_uid, study_uid, series_uid, study_date, instance_number,
            described_uid IS NOT NULL AS has_metadata, slice_thickness
     FROM dated LEFT JOIN described ON described_uid = instance_uid

@@ -30,7 +30,8 @@ def tombstones_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     places, key = ("history_id", "record_id", "mention_no"), ("mailbox", "entity_kind", "entity_id")
     message_and_thread = F.array(
-        entity("message", "message_id", F.col("thread_id")), entity("thread", "thread_id", F.lit(None))
+        entity("message", "message_id", F.col("thread_id")),
+        entity("thread", "thread_id", F.lit(None)),
     )
     deletions = (
         logged_messages(Landing(spark, data_dir).records("mail.history"), "messagesDeleted")
@@ -57,13 +58,15 @@ def changed_messages(spark: SparkSession, data_dir: str, *, after_run: int = 14)
     added = logged_messages(log, "messagesAdded").withColumnRenamed("history_id", "position")
     values = ("history_id", "thread_id", "snippet")
     versions = message_versions(landing).select(*MESSAGE_KEY, *values, "record_id")
-    newest = latest(versions.dropna(subset=MESSAGES.required), MESSAGE_KEY, ["history_id", "record_id"])
+    newest = latest(
+        versions.dropna(subset=MESSAGES.required), MESSAGE_KEY, ["history_id", "record_id"]
+    )
     changed = changed_since(newest, added, positions, *MESSAGE_KEY)
     return changed.select(*MESSAGE_KEY, "read_mode", *values)
 
 
 def audit_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the log says were added but that never landed, or landed in another thread."""
+    """Messages that the log says were added but that never landed, or did in another thread."""
     landing = Landing(spark, data_dir)
     written = logged_messages(landing.distinct_records("mail.history"), "messagesAdded")
     same_names = {name: name for name in (*MESSAGE_KEY, "thread_id")}

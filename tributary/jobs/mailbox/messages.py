@@ -94,13 +94,17 @@ def current_threads(landing: Landing) -> DataFrame:
     )
 
 
-def ingest_mailbox_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_mailbox_messages(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep each mailbox's current messages, applying the deletions in its history log."""
     messages = MESSAGES.land(Landing(spark, data_dir), Warehouse(spark, target))
     return messages.select("mailbox", *names(MESSAGE))
 
 
-def ingest_mailbox_threads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_mailbox_threads(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Replace the table of threads, each with its current messages in order of arrival."""
     return Warehouse(spark, target).save("mail_threads", current_threads(Landing(spark, data_dir)))
 

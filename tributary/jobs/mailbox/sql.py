@@ -39,7 +39,8 @@ CURRENT_THREADS = f"""
     FROM ({CURRENT_MESSAGES}) WHERE thread_id IS NOT NULL GROUP BY mailbox, thread_id"""
 
 LABEL_COUNTS = f"""
-    SELECT mailbox, label_id, count(*) AS messages_total, count(*) FILTER (unread) AS messages_unread,
+    SELECT mailbox, label_id, count(*) AS messages_total,
+           count(*) FILTER (unread) AS messages_unread,
            count(DISTINCT thread_id) AS threads_total,
            count(DISTINCT thread_id) FILTER (unread) AS threads_unread
     FROM (SELECT *, unnest(list_distinct(label_ids)) AS label_id,

@@ -78,8 +78,10 @@ PROFILES = Profile(
 )
 
 
-def ingest_product_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep every exported event once. ``product_event_files`` counts each file's malformed lines."""
+def ingest_product_events(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Keep every exported event once. ``product_event_files`` counts malformed lines per file."""
 
     def line_counts(lines: DataFrame) -> DataFrame:
         return lines.groupBy("file_id").agg(
@@ -92,7 +94,9 @@ def ingest_product_events(spark: SparkSession, data_dir: str, target: str | None
     return events.select(*names(EVENT + EVENT_PROPERTIES), key_value_texts(CUSTOM).alias(CUSTOM))
 
 
-def ingest_product_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_product_profiles(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep the most recently seen version of every user profile."""
     profiles = PROFILES.land(Landing(spark, data_dir), Warehouse(spark, target))
     return profiles.select(

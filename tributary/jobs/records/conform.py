@@ -45,12 +45,19 @@ def _store_conformed(
     conformed = conform(records, Json("record"), fields, keep=["record_id", "payload"])
     payload_if_failed = F.when(F.size(FAILED) > 0, F.col("payload"))
     with cached(conformed.withColumn("payload", payload_if_failed)) as rows:
-        tables = {name: enforce(rows, on_error).drop("payload"), f"{name}_quarantine": failing(rows)}
+        tables = {
+            name: enforce(rows, on_error).drop("payload"),
+            f"{name}_quarantine": failing(rows),
+        }
         return warehouse.save_all(tables)[name]
 
 
 def conform_scalars(
-    spark: SparkSession, data_dir: str, target: str | None = None, *, on_error: OnError = OnError.NULL
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    on_error: OnError = OnError.NULL,
 ) -> DataFrame:
     """Type the text, number, boolean and binary fields. The binary one is returned as hex."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)
@@ -59,7 +66,11 @@ def conform_scalars(
 
 
 def conform_times(
-    spark: SparkSession, data_dir: str, target: str | None = None, *, on_error: OnError = OnError.NULL
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    on_error: OnError = OnError.NULL,
 ) -> DataFrame:
     """Bring the dates and times to UTC. A relative time counts from when its row was fetched."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)
@@ -67,7 +78,11 @@ def conform_times(
 
 
 def conform_nested(
-    spark: SparkSession, data_dir: str, target: str | None = None, *, on_error: OnError = OnError.NULL
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    on_error: OnError = OnError.NULL,
 ) -> DataFrame:
     """Type the struct, array, map and open fields. They are stored nested and returned flat."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)

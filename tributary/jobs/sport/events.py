@@ -75,7 +75,9 @@ def ingest_sport_events(spark: SparkSession, data_dir: str, target: str | None =
     is first stored split by type, so that each table reads only its own events.
     """
     warehouse = Warehouse(spark, target)
-    snapshot = xml_snapshot(Landing(spark, data_dir).files(FEED), "Event", forms=("elements", "raw_xml"))
+    snapshot = xml_snapshot(
+        Landing(spark, data_dir).files(FEED), "Event", forms=("elements", "raw_xml")
+    )
     is_delete = F.col("event_type") == "Delete"
     common = [
         *("file_id", "event_no", "match_id", "event_id", "event_time", "event_type", "route"),

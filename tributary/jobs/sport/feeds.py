@@ -4,7 +4,7 @@ The provider has many such feeds and they differ only in their :class:`Layout`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,13 +41,17 @@ class Layout:
         own = files.where(F.col("feed") == f"sport.{self.name}")
         snapshot = xml_snapshot(own, self.path, forms=("elements", "raw_xml"))
         record = Xml(F.col("elements"))
-        found = F.struct(*(record.find(*aliases).alias(name) for name, aliases in self.fields.items()))
-        rows = (
-            bind(snapshot.records, found=found)
-            .select("scope_key", "found.*", "record_no", stand_in_id().alias("row_id"), *provenance(self.parameters))
-            .withColumns({name: parse(F.col(name)) for name, parse in self.parsers.items()})
+        found = {name: record.find(*aliases) for name, aliases in self.fields.items()}
+        rows = bind(snapshot.records, **found, row_id=stand_in_id()).select(
+            "scope_key",
+            *self.fields,
+            record.attributes.alias("attributes"),
+            "record_no",
+            "row_id",
+            *provenance(self.parameters),
         )
-        return XmlSnapshot(latest(rows, ["scope_key", *self.keys], ["record_no"]), snapshot.malformed)
+        typed = rows.withColumns({name: parse(F.col(name)) for name, parse in self.parsers.items()})
+        return replace(snapshot, records=latest(typed, ["scope_key", *self.keys], ["record_no"]))
 
     def land(self, files: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace this feed's table and the list of its malformed files, and return the former."""
@@ -65,12 +69,14 @@ def _counts(*columns: str) -> dict[str, Callable[[Column], Column]]:
     return dict.fromkeys(columns, parse_integer)
 
 
+_PERSONS, _PERSON_IDS = "Object|Person|Individual", ("ObjectId", "PersonId")
+
 PLAYERS = Layout(
     "players",
-    "//Object|Person|Individual|Player",
+    f"//{_PERSONS}|Player",
     parameters=("club_id", "season_id"),
     fields={
-        "player_id": ("ObjectId", "PersonId", "PlayerId"),
+        "player_id": (*_PERSON_IDS, "PlayerId"),
         **by_own_name("FirstName", "LastName", "ShirtNumber"),
         "playing_position": ("PositionEN", "Position_ENG"),
         **by_own_name("LocalPlayer"),
@@ -78,6 +84,24 @@ PLAYERS = Layout(
     keys=("player_id",),
     parsers={"local_player": lambda it: parse_flag(it, ("true", "1", "yes"), ("false", "0", "no"))},
 )
+
+
+def _register(name: str, elements: str, key: str, *aliases: str) -> Layout:
+    return Layout(name, f"//{elements}", ("scope",), {key: aliases}, (key,))
+
+
+# Master data, of which only the id is promised; the rest is in each row's `attributes`.
+REGISTERS = (
+    _register("competitions", "Competition", "competition_id", "CompetitionId"),
+    _register("seasons", "Season", "season_id", "SeasonId"),
+    _register("matchdays", "MatchDay", "matchday_id", "MatchDayId"),
+    _register("stadiums", "Stadium", "stadium_id", "StadiumId"),
+    _register("clubs", "Club", "club_id", "ClubId"),
+    _register("team_officials", f"{_PERSONS}|TeamOfficial|Official", "person_id", *_PERSON_IDS),
+    _register("referees", f"{_PERSONS}|Referee", "person_id", *_PERSON_IDS),
+    _register("suspensions", "Suspension", "suspension_id", "Id", "SuspensionId"),
+    _register("match_information", "MatchInformation", "match_id", "MatchId"),
+)
 STATISTICS = (
     Layout(
         "fixtures_schedule",
@@ -122,7 +146,9 @@ def land_feeds(
     return {layout.name: rows for layout, rows in zip(layouts, tables, strict=True)}
 
 
-def ingest_sport_players(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_sport_players(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Replace the table of players with the newest readable roster of each club and season."""
     players = PLAYERS.land(Landing(spark, data_dir).table("export_files"), Warehouse(spark, target))
     return players.select("scope_key", *PLAYERS.fields)

@@ -39,7 +39,7 @@ def pack_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance, mean speed and top speed per player and match; a team's row has no ``person_id``."""
+    """Distance, mean speed and top speed in each match, per player and for the whole team."""
     players = movement_totals(clean_frames(_player_frames(spark, data_dir)), _PLAYER)
     return players.groupingSets([_PLAYER, _TEAM], *_PLAYER).agg(
         F.sum("distance_m").alias("distance_m"),
@@ -93,7 +93,10 @@ def leaderboards(spark: SparkSession, data_dir: str, *, top: int = 50) -> DataFr
         .withColumn("matchday", F.explode(F.array("matchday", F.lit(None))))
         .select("*", F.inline(F.array(entity("player", "person_id"), entity("team", "team_id"))))
         .groupBy(*board, "entity_id")
-        .agg(F.round(F.sum("distance_m")).alias("distance"), F.max("top_speed_kmh").alias("top_speed"))
+        .agg(
+            F.round(F.sum("distance_m")).alias("distance"),
+            F.max("top_speed_kmh").alias("top_speed"),
+        )
         .unpivot([*board, "entity_id"], ["distance", "top_speed"], "metric", "score")
     )
     ranked = leaders(scores, [*board, "metric"], "score", top)

@@ -14,9 +14,13 @@ _FRAME_SETS = "Positions/FrameSet"
 _PITCH_SIZES = "Positions/MetaData/PitchSize"
 
 
-def ingest_sport_tracking(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_sport_tracking(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Replace ``frame_sets``, with each set's frames as JSON in file order, and ``pitch_sizes``."""
-    snapshot = xml_snapshot(Landing(spark, data_dir).files("sport.positions"), _FRAME_SETS, _PITCH_SIZES)
+    snapshot = xml_snapshot(
+        Landing(spark, data_dir).files("sport.positions"), _FRAME_SETS, _PITCH_SIZES
+    )
     record, frames = Xml(F.col("elements")), F.col("frames")
 
     def frame_no(position: int) -> Column:
@@ -25,7 +29,8 @@ def ingest_sport_tracking(spark: SparkSession, data_dir: str, target: str | None
     def records_at(path: str) -> DataFrame:
         return snapshot.records.where(F.col("record_path") == path)
 
-    frame_sets = bind(records_at(_FRAME_SETS), frames=record.children("Frame")["attributes"]).select(
+    tracked = bind(records_at(_FRAME_SETS), frames=record.children("Frame")["attributes"])
+    frame_sets = tracked.select(
         "file_id",
         F.col("record_no").alias("set_no"),
         F.coalesce(record.attribute("MatchId"), "scope_key").alias("match_id"),

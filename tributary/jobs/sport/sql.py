@@ -4,7 +4,9 @@ _PLAYER_FRAMES = """(
     SELECT DISTINCT * REPLACE (if(isfinite(speed_kmh), speed_kmh, NULL) AS speed_kmh),
            coalesce(isfinite(x) AND isfinite(y), false) AS placed
     FROM track_frames WHERE team_id <> 'BALL')"""
-_TRACK = "WINDOW track AS (PARTITION BY match_id, game_section, team_id, person_id ORDER BY frame_no)"
+_TRACK = (
+    "WINDOW track AS (PARTITION BY match_id, game_section, team_id, person_id ORDER BY frame_no)"
+)
 _STEP = "coalesce(sqrt((x - lag(x) OVER track) ** 2 + (y - lag(y) OVER track) ** 2), 0) AS step"
 _STEPS = f"""(
     (SELECT *, {_STEP} FROM {_PLAYER_FRAMES} WHERE placed {_TRACK})
@@ -75,5 +77,6 @@ LEADERBOARDS = f"""
               UNION ALL SELECT *, 'team', team_id FROM steps)
         GROUP BY season_id, entity_kind, entity_id, ROLLUP (matchday))
     SELECT *, rank() OVER (
-               PARTITION BY season_id, matchday, entity_kind, metric ORDER BY score DESC)::INT AS rank_no
+               PARTITION BY season_id, matchday, entity_kind, metric ORDER BY score DESC)::INT
+                   AS rank_no
     FROM scores WHERE score IS NOT NULL QUALIFY rank_no <= 50"""

@@ -64,10 +64,14 @@ def exported_responses(landing: Landing) -> DataFrame:
     )
 
 
-RESPONSES = Profile("exported_responses", exported_responses, Mode.APPEND, required=("response_no",))
+RESPONSES = Profile(
+    "exported_responses", exported_responses, Mode.APPEND, required=("response_no",)
+)
 
 
-def ingest_survey_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_survey_exports(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Append the exported responses, and return one row per answer.
 
     Archives that could not be read are listed in ``unreadable_exports``.

@@ -29,7 +29,10 @@ RESPONSE = (
 
 def response_versions(landing: Landing) -> DataFrame:
     return page_records(landing.pages("forms.responses"), "data").select(
-        F.col("scope_key").alias("survey_id"), *project(Json("record"), RESPONSE), "page_id", "record_no"
+        F.col("scope_key").alias("survey_id"),
+        *project(Json("record"), RESPONSE),
+        "page_id",
+        "record_no",
     )
 
 
@@ -73,13 +76,15 @@ def ingest_survey_forms(spark: SparkSession, data_dir: str, target: str | None =
     responses = RESPONSES.land(Landing(spark, data_dir), Warehouse(spark, target))
     return (
         responses.select("*", F.posexplode_outer(_answers()).alias("answer_no", "answer"))
-        .select("response_id", "answer_no", "survey_id", "modified_at", "response_status", "answer.*")
+        .select(
+            "response_id", "answer_no", "survey_id", "modified_at", "response_status", "answer.*"
+        )
         .fillna({"answer_no": 0})
     )
 
 
 def answer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per question and choice, the number and percentage of answers and statistics of numeric ones."""
+    """Per question and choice, the count and share of answers and statistics of numeric ones."""
     question = ["survey_id", "question_id"]
     answers = (
         RESPONSES.current(Landing(spark, data_dir), "survey_id", "pages")

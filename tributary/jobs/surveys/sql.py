@@ -8,7 +8,8 @@ _QUESTIONS = elements(_FORM_PAGES, "form_page", "$.questions", "question")
 _ANSWERS = f"""
     WITH responses AS (
         SELECT {text("id")} AS response_id, scope_key AS survey_id, r,
-               {instant("date_modified")} AS modified_at, {text("response_status")} AS response_status
+               {instant("date_modified")} AS modified_at,
+               {text("response_status")} AS response_status
         FROM {elements(pages("forms.responses"), "p", "$.data")}
         WHERE response_id IS NOT NULL AND modified_at IS NOT NULL
         {last_by("response_id", "modified_at, page_id, r_no")}),

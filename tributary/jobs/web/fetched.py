@@ -12,7 +12,11 @@ from tributary.sources.payloads import parse_pages
 
 ENGAGEMENT_BY_COUNTRY = ReportLayout(
     dimensions=("date", "country"),
-    metrics={"activeUsers": "TYPE_INTEGER", "sessions": "TYPE_INTEGER", "engagementRate": "TYPE_FLOAT"},
+    metrics={
+        "activeUsers": "TYPE_INTEGER",
+        "sessions": "TYPE_INTEGER",
+        "engagementRate": "TYPE_FLOAT",
+    },
 )
 
 
@@ -41,6 +45,6 @@ def ingest_web_reports(
     *,
     layout: ReportLayout = ENGAGEMENT_BY_COUNTRY,
 ) -> DataFrame:
-    """Keep one table of all properties' report rows, in which restated days overwrite old figures."""
+    """Keep all properties' report rows in one table, where restated days replace old figures."""
     profile = report_profile("report", layout)
     return profile.land(Landing(spark, data_dir), Warehouse(spark, target)).drop(*profile.ties)

@@ -30,8 +30,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing(spark, data_dir).table("web_events")
 
 
-def dimension_report(spark: SparkSession, data_dir: str, *, report: Report = EVENTS_BY_BROWSER) -> DataFrame:
-    """Any metrics by any dimensions; by default March's events by name and browser, without scrolls."""
+def dimension_report(
+    spark: SparkSession, data_dir: str, *, report: Report = EVENTS_BY_BROWSER
+) -> DataFrame:
+    """Any metrics by any dimensions; by default events other than scrolls, by name and browser."""
     return run_report(_events(spark, data_dir), report)
 
 
@@ -46,7 +48,7 @@ def traffic_by_country_report(spark: SparkSession, data_dir: str, **overrides: A
 
 
 def user_acquisition_report(spark: SparkSession, data_dir: str, **overrides: Any) -> DataFrame:
-    """Daily sessions, users, new users and engagement by the source and medium a session came from."""
+    """Daily sessions, users, new users and engagement by traffic source and medium."""
     return preset_report(spark, data_dir, "user_acquisition", **overrides)
 
 

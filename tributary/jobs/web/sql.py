@@ -58,13 +58,15 @@ TRAFFIC_BY_COUNTRY = f"""
 
 USER_ACQUISITION = f"""
     SELECT property_id, report_date, session_source, session_medium, count(*) AS sessions,
-           count(DISTINCT visitor_id) AS active_users, count(*) FILTER (session_no = 1) AS new_users,
+           count(DISTINCT visitor_id) AS active_users,
+           count(*) FILTER (session_no = 1) AS new_users,
            count(*) FILTER (engaged) AS engaged_sessions, avg(engaged::INT) AS engagement_rate
     FROM {_SESSIONS} GROUP BY ALL"""
 
 LANDING_PAGES = f"""
     SELECT property_id, report_date, landing_page, count(*) AS sessions,
-           count(DISTINCT visitor_id) AS active_users, count(*) FILTER (session_no = 1) AS new_users,
+           count(DISTINCT visitor_id) AS active_users,
+           count(*) FILTER (session_no = 1) AS new_users,
            sum(purchases)::BIGINT AS key_events, coalesce(sum(revenue), 0) AS total_revenue
     FROM {_SESSIONS} GROUP BY ALL"""
 
@@ -92,7 +94,8 @@ ITEM_PURCHASES = f"""
            sum(if(event_name = 'purchase', {_ITEM_VALUE}, 0)) AS item_revenue
     FROM (SELECT *, coalesce(item.quantity, 1) AS units
           FROM (SELECT *, unnest(cart) AS item FROM {_EVENTS}))
-    WHERE item IS NOT NULL AND event_name IN ('view_item', 'add_to_cart', 'purchase') GROUP BY ALL"""
+    WHERE item IS NOT NULL AND event_name IN ('view_item', 'add_to_cart', 'purchase')
+    GROUP BY ALL"""
 
 RESTATED_REPORT = f"""
     SELECT property_id, report_date, event_name, count(*) AS event_count,

@@ -44,5 +44,7 @@ def sampled_users(events: DataFrame, keys: Sequence[str], user: str, one_in: int
     A hash of the id decides, so a user is in the sample everywhere or nowhere, on every run.
     """
     in_sample = F.col(user).isNotNull() & (F.pmod(F.xxhash64(user), one_in) == 0)
-    counted = events.where(in_sample).groupBy(*keys).agg(F.count_distinct(user).alias("sampled_users"))
+    counted = (
+        events.where(in_sample).groupBy(*keys).agg(F.count_distinct(user).alias("sampled_users"))
+    )
     return counted.withColumn("active_users", F.col("sampled_users") * one_in)

@@ -36,7 +36,9 @@ def observed_paths(records: DataFrame, group: str, document: str, text: str) ->
     """``record_count`` of each dotted ``field_path`` per group. Arrays add no step to a path."""
     paths = nodes(F.col(document), F.col(text), Arrays.TRANSPARENT)["path"]
     return (
-        records.select(group, F.explode(F.array_distinct(F.array_compact(paths))).alias("field_path"))
+        records.select(
+            group, F.explode(F.array_distinct(F.array_compact(paths))).alias("field_path")
+        )
         .groupBy(group, "field_path")
         .agg(F.count("*").alias("record_count"))
     )

@@ -41,7 +41,9 @@ def with_previous(
     return _with_neighbour(rows, keys, order, columns, "previous_", lag=1)
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
+) -> DataFrame:
     """Add ``next_<column>`` from the key's following row. ``order`` is unique within a key."""
     return _with_neighbour(rows, keys, order, columns, "next_", lag=-1)
 

@@ -10,7 +10,9 @@ from tributary.operators.ordering import with_total_before
 from tributary.operators.relational import join_on
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], n: int, per: Sequence[str] = ()) -> DataFrame:
+def top_rows(
+    rows: DataFrame, order: Sequence[Column], n: int, per: Sequence[str] = ()
+) -> DataFrame:
     """The first ``n`` rows, overall or ``per`` group, numbered from 1 in ``rank_no``.
 
     Either way every task passes on only its own first ``n`` rows of a group.

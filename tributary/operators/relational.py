@@ -20,7 +20,9 @@ def bind(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equally named key columns, with null as a key value like any other."""
     other = {key: f"__other_{position}" for position, key in enumerate(keys)}
     condition = all_of(named(key).eqNullSafe(named(other[key])) for key in keys)
@@ -57,7 +59,9 @@ def comparable(value: Column, data_type: T.DataType) -> Column:
         case T.VariantType():
             return F.to_json(value)
         case T.MapType():
-            values = F.transform_values(value, lambda _, item: comparable(item, data_type.valueType))
+            values = F.transform_values(
+                value, lambda _, item: comparable(item, data_type.valueType)
+            )
             return F.sort_array(F.map_entries(values))
         case T.ArrayType() if not _is_comparable(data_type):
             return F.transform(value, lambda item: comparable(item, data_type.elementType))

@@ -111,7 +111,9 @@ class Report:
             raise ValueError(f"The dimension {NEW_VS_RETURNING} needs session scope")
 
 
-def _daily(dimensions: str, metrics: str, scope: Scope = Scope.EVENT, where: str = "true") -> Report:
+def _daily(
+    dimensions: str, metrics: str, scope: Scope = Scope.EVENT, where: str = "true"
+) -> Report:
     return Report((DATE, *dimensions.split()), tuple(metrics.split()), scope, where=where)
 
 
@@ -234,7 +236,9 @@ def _measure(name: str) -> Column:
     return builders[name]().alias(name)
 
 
-def _narrow(events: DataFrame, report: Report, measures: set[str], *extra: Column | str) -> DataFrame:
+def _narrow(
+    events: DataFrame, report: Report, measures: set[str], *extra: Column | str
+) -> DataFrame:
     """The distinct events, cut down to what the report reads before they are shuffled."""
     keys = [value.alias(name) for name, value in _event_keys(report).items()]
     values = [_measure(name) for name in sorted(measures)]

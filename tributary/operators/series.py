@@ -64,7 +64,9 @@ def summarize(samples: DataFrame) -> DataFrame:
         "Count": (F.col("count"), no_time),
     }
     rows = [
-        F.struct(F.lit(kind).alias("summary_type"), value.alias("summary_value"), at.alias("at_time"))
+        F.struct(
+            F.lit(kind).alias("summary_type"), value.alias("summary_value"), at.alias("at_time")
+        )
         for kind, (value, at) in summaries.items()
     ]
     return totals.select(TAG, F.inline(F.array(*rows)))
@@ -165,11 +167,20 @@ def values_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     is_probe = F.col("sample").isNull()
     in_hour = Window.partitionBy(TAG, "hour").orderBy("sample_time", is_probe)
     timeline = (
-        union_all([samples, probes.select(TAG, F.col("query_time").alias("sample_time")).distinct()])
+        union_all(
+            [samples, probes.select(TAG, F.col("query_time").alias("sample_time")).distinct()]
+        )
         .withColumn("hour", time_slot("sample_time", HOUR))
         .repartition(TAG, "hour")
-        .withColumn("sample", F.when(F.col("reading").isNotNull(), _sample("sample_time", "reading")))
-        .withColumns({"before": nearest("lag", "sample", in_hour), "after": nearest("lead", "sample", in_hour)})
+        .withColumn(
+            "sample", F.when(F.col("reading").isNotNull(), _sample("sample_time", "reading"))
+        )
+        .withColumns(
+            {
+                "before": nearest("lag", "sample", in_hour),
+                "after": nearest("lead", "sample", in_hour),
+            }
+        )
     )
     probes_and_ends = materialize(timeline.where(is_probe | F.isnull("before") | F.isnull("after")))
 

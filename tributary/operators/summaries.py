@@ -19,7 +19,9 @@ def describe_numbers(rows: DataFrame, keys: Sequence[str], value: str) -> DataFr
     laid out in one distributed order, and the middle ones are picked by their position.
     """
     number, numbers, before = F.col(value), F.col("numbers"), F.col("before")
-    tally = rows.groupBy(*keys, value).agg(F.count("*").alias("count"), F.count(value).alias("numbers"))
+    tally = rows.groupBy(*keys, value).agg(
+        F.count("*").alias("count"), F.count(value).alias("numbers")
+    )
     placed = with_total_before(tally, [*keys, value], numbers, "before")
     extents = placed.groupBy(*keys).agg(F.min(before).alias("first"), F.sum(numbers).alias("size"))
 

@@ -28,7 +28,9 @@ def pack_tracks(frames: DataFrame) -> DataFrame:
     """One row per track of the raw ``frames``, with its distinct frames in order as JSON."""
     names = {"frame_no": "N", "x": "X", "y": "Y", "speed_kmh": "S"}
     frame = F.struct(*(F.col(column).alias(key) for column, key in names.items()))
-    packed = _finite_frames(frames).groupBy(*TRACK).agg(F.sort_array(F.collect_set(frame)).alias("all"))
+    packed = (
+        _finite_frames(frames).groupBy(*TRACK).agg(F.sort_array(F.collect_set(frame)).alias("all"))
+    )
     return packed.select(
         *TRACK,
         F.size("all").cast("bigint").alias("frame_count"),

@@ -143,7 +143,9 @@ class Profile:
         return all_of(F.col(name).isNotNull() for name in self.required)
 
 
-def land_all(profiles: Iterable[Profile], source: Source, warehouse: Warehouse) -> dict[str, DataFrame]:
+def land_all(
+    profiles: Iterable[Profile], source: Source, warehouse: Warehouse
+) -> dict[str, DataFrame]:
     """Land several tables side by side, each with its own position, and return them by name."""
     landings = {profile.name: partial(profile.land, source, warehouse) for profile in profiles}
     return dict(zip(landings, concurrently(warehouse.spark, landings.values()), strict=True))

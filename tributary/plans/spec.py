@@ -61,7 +61,9 @@ class TableSpec:
     def parse(cls, entry: Any) -> "TableSpec":
         names = ("destination_catalog", "destination_schema", "destination_table")
         table = _checked(entry, "an object", required=["table"])["table"]
-        _checked(table, "a table", required=["source_table"], optional=[*names, "table_configuration"])
+        _checked(
+            table, "a table", required=["source_table"], optional=[*names, "table_configuration"]
+        )
         source_table = _name(table["source_table"], "source_table")
         catalog, schema, name = (table.get(key) and _name(table[key], key) for key in names)
         name = name or source_table
@@ -139,7 +141,9 @@ def ingest_tables(
     )
 
 
-def _checked(value: Any, what: str, required: list[str], optional: list[str] | None = None) -> Mapping:
+def _checked(
+    value: Any, what: str, required: list[str], optional: list[str] | None = None
+) -> Mapping:
     if not isinstance(value, Mapping):
         raise SpecError(f"Expected a mapping for {what}, not {value!r}")
     if missing := [key for key in required if key not in value]:

@@ -30,9 +30,13 @@ def backfill(
 
 
 def restate_days(
-    table: Table, compute_from: Callable[[date], DataFrame], day: str, last_date: date, lookback_days: int
+    table: Table,
+    compute_from: Callable[[date], DataFrame],
+    day: str,
+    last_date: date,
+    lookback_days: int,
 ) -> date:
-    """Replace the days from ``lookback_days`` before ``last_date`` on, and return the first of them.
+    """Replace the days from ``lookback_days`` before ``last_date`` on, and return the first.
 
     The table is split by the date column ``day``. Earlier days are not read or rewritten, and a
     restated day that no longer has rows disappears.

@@ -55,7 +55,7 @@ def merge(
 
 
 def _buckets_needed(table: Table, bucket_bytes: int) -> int:
-    """Hash buckets are about equal, so a few tell the size of all. A hot key must not, hence the median."""
+    """Buckets without a hot key are about equal, so the median of a few tells their size."""
     sizes = [table.size_in_bytes([part]) for part in table.parts[:9]]
     overfill = median_low(sizes or [0]) // bucket_bytes
     return table.marks.get("buckets", 1) << overfill.bit_length()

@@ -10,7 +10,6 @@ import json
 import re
 import uuid
 from collections.abc import Collection, Mapping
-from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 from tributary.functions.text import non_empty
 from tributary.operators.changes import visible
 from tributary.session import concurrently, new_folder
+from tributary.storage import SparkFolder
 
 Marks = Mapping[str, Any]
 
@@ -48,7 +48,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._files = _Folder(spark, self.path)
+        self._files = SparkFolder(spark, self.path)
         published = [name for name in self._files.names("_versions") if name.endswith(".json")]
         self._version = _Version()
         if published:
@@ -94,7 +94,9 @@ class Table:
             obsolete += [folder for folder in parts or [write] if folder not in live]
         return sorted(f"{self.path}/{folder}" for folder in obsolete)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, split_by: Column | None = None) -> None:
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, split_by: Column | None = None
+    ) -> None:
         """Add rows."""
         self._write(rows, split_by, self._version.parts, marks)
 
@@ -115,7 +117,11 @@ class Table:
         return [folder for part in wanted for folder in self._version.parts.get(part, ())]
 
     def _write(
-        self, rows: DataFrame, split_by: Column | None, kept: dict[str, list[str]], marks: Marks | None
+        self,
+        rows: DataFrame,
+        split_by: Column | None,
+        kept: dict[str, list[str]],
+        marks: Marks | None,
     ) -> None:
         number = self._version.number + 1
         folder = f"data/{number:08d}-{uuid.uuid4().hex[:8]}"
@@ -173,35 +179,3 @@ class Warehouse:
         """Replace several tables side by side."""
         saves = [partial(self.save, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, saves), strict=True))
-
-
-class _Folder:
-    """Small files under a path, on whatever file system Spark is configured to reach."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = root
-        self._fs = self._path(".").getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _path(self, name: str) -> Any:
-        return self._hadoop_path(f"{self._root}/{name}")
-
-    def names(self, folder: str) -> list[str]:
-        path = self._path(folder)
-        entries = self._fs.listStatus(path) if self._fs.exists(path) else ()
-        return [entry.getPath().getName() for entry in entries]
-
-    def size(self, folder: str) -> int:
-        return self._fs.getContentSummary(self._path(folder)).getLength()
-
-    def read(self, name: str) -> str:
-        with closing(self._fs.open(self._path(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def publish(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all."""
-        draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
-        with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(f"Another writer has already published {self._root}/{name}")

@@ -1,8 +1,9 @@
 """A connector that serves archived responses the way their service did: by table and position."""
 
 import json
+import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any, ClassVar, NamedTuple
 
 import pyarrow as pa
@@ -27,8 +28,8 @@ class ArchivedTable(TableInfo):
 
 
 class _Piece(NamedTuple):
-    path: str
-    row_group: int
+    row_group: ds.ParquetFileFragment
+    schema: pa.Schema
     first_row: int
     rows: int
 
@@ -42,21 +43,19 @@ class ArchiveConnector(Connector):
         return self.TABLES
 
     def split(self, scan: Scan) -> Sequence[_Piece]:
-        groups = self._row_groups(scan)
-        cuts = -(-int(self.options.get("pieces", 1)) // max(len(groups), 1))
+        schema, groups = self._row_groups(scan)
+        cuts = math.ceil(int(self.options.get("pieces", 1)) / max(len(groups), 1))
         pieces = []
         for group in groups:
-            [info] = group.row_groups
-            rows = -(-info.num_rows // cuts)
-            pieces += [_Piece(group.path, info.id, at, rows) for at in range(0, info.num_rows, rows)]
+            size = group.row_groups[0].num_rows
+            rows = math.ceil(size / cuts)
+            pieces += [_Piece(group, schema, first_row, rows) for first_row in range(0, size, rows)]
         return pieces
 
     def read(self, scan: Scan, piece: _Piece) -> Iterator[pa.RecordBatch]:
         table = self.TABLES[scan.table]
-        files, _ = open_file_system(self.options["folder"])
-        group = ds.ParquetFileFormat().make_fragment(piece.path, files, row_groups=[piece.row_group])
         stored = {"feed", table.position, *table.columns} - set(table.filterable)
-        rows = group.to_table(columns=sorted(stored), use_threads=False)
+        rows = piece.row_group.to_table(piece.schema, sorted(stored), use_threads=False)
         rows = rows.slice(piece.first_row, piece.rows).filter(self._condition(scan))
         for name in table.filterable:
             values = [_text_field(payload, name) for payload in rows["payload"].to_pylist()]
@@ -68,15 +67,14 @@ class ArchiveConnector(Connector):
     def next_position(self, scan: Scan, max_rows: int | None) -> Any:
         """Row groups are visited from the lowest up, until no further one can be in the batch."""
         column = self.TABLES[scan.table].position
-        scan = replace(scan, until=None)
-        groups = [(*_bounds(group, column), group) for group in self._row_groups(scan)]
+        schema, groups = self._row_groups(scan)
         if max_rows is None:
-            return max((highest for _, highest, _ in groups), default=scan.after)
+            return max((_bounds(group, column)["max"] for group in groups), default=scan.after)
         batch = pa.array([], pa.int64())
-        for lowest, _, group in sorted(groups, key=lambda it: it[0]):
-            if len(batch) == max_rows and lowest >= batch[-1].as_py():
+        for group in sorted(groups, key=lambda group: _bounds(group, column)["min"]):
+            if len(batch) == max_rows and _bounds(group, column)["min"] >= batch[-1].as_py():
                 break
-            found = group.to_table(columns=[column], filter=self._condition(scan))[column]
+            found = group.to_table(schema, [column], self._condition(scan))[column]
             batch = pa.concat_arrays([batch, *found.cast(pa.int64()).chunks]).sort()[:max_rows]
         return batch[-1].as_py() if len(batch) else scan.after
 
@@ -91,24 +89,23 @@ class ArchiveConnector(Connector):
             condition &= pc.field(table.position) <= scan.until
         return condition
 
-    def _row_groups(self, scan: Scan) -> list[ds.ParquetFileFragment]:
-        """The row groups that, by their statistics, may hold rows of the scan."""
-        if scan.deletes:
-            return []
+    def _row_groups(self, scan: Scan) -> tuple[pa.Schema, list[ds.ParquetFileFragment]]:
+        """The dataset's schema, and the row groups that by their statistics may serve the scan."""
         files, folder = open_file_system(self.options["folder"])
-        dataset = ds.dataset(f"{folder}/{self.TABLES[scan.table].dataset}.parquet", filesystem=files)
-        return [
+        location = f"{folder}/{self.TABLES[scan.table].dataset}.parquet"
+        dataset = ds.dataset(location, filesystem=files, partitioning="hive")
+        wanted = self._condition(scan) & pc.scalar(not scan.deletes)
+        return dataset.schema, [
             group
-            for file in dataset.get_fragments()
-            for group in file.split_by_row_group(self._condition(scan))
+            for file in dataset.get_fragments(wanted)
+            for group in file.split_by_row_group(wanted, dataset.schema)
             if group.row_groups[0].num_rows
         ]
 
 
-def _bounds(group: ds.ParquetFileFragment, column: str) -> tuple[int, int]:
+def _bounds(group: ds.ParquetFileFragment, column: str) -> dict[str, int]:
     known = group.row_groups[0].statistics.get(column)
-    extremes = known or pc.min_max(group.to_table(columns=[column])[column]).as_py()
-    return extremes["min"], extremes["max"]
+    return known or pc.min_max(group.to_table(columns=[column])[column]).as_py()
 
 
 def _text_field(payload: str | None, name: str) -> str | None:

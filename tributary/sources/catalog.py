@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,8 @@ def _texts(*names: str) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-# The source's type names. Any other name, dates and times among them, stays text.
-SOURCE_TYPES: dict[str, T.DataType] = {
+# The type names of the CRM. Any other name, dates and times among them, stays text.
+CRM_TYPES: dict[str, T.DataType] = {
     "integer": T.LongType(),
     "bigint": T.LongType(),
     "double": T.DoubleType(),
@@ -32,6 +32,14 @@ SOURCE_TYPES: dict[str, T.DataType] = {
     "subform": T.ArrayType(_texts("id")),
     "jsonobject": T.MapType(T.StringType(), T.StringType()),
 }
+# The primitive types of the OData standard that are not text.
+ODATA_TYPES: dict[str, T.DataType] = {
+    **dict.fromkeys(("Edm.Byte", "Edm.SByte", "Edm.Int16", "Edm.Int32", "Edm.Int64"), T.LongType()),
+    **dict.fromkeys(("Edm.Single", "Edm.Double", "Edm.Decimal"), T.DoubleType()),
+    **dict.fromkeys(("Edm.DateTime", "Edm.DateTimeOffset"), T.TimestampType()),
+    "Edm.Boolean": T.BooleanType(),
+    "Edm.Binary": T.BinaryType(),
+}
 
 
 @dataclass(frozen=True)
@@ -42,14 +50,14 @@ class Catalog:
     fields: dict[str, list[Field]]
 
     @classmethod
-    def load(cls, entries: DataFrame) -> "Catalog":
+    def load(cls, entries: DataFrame, types: Mapping[str, T.DataType] = CRM_TYPES) -> "Catalog":
         """Read a catalogue. It shapes query plans, so it is fetched whole, behind a size check."""
         rows = entries.take(MAX_CATALOG_FIELDS + 1)
         if len(rows) > MAX_CATALOG_FIELDS:
             raise ValueError(f"A field catalogue cannot exceed {MAX_CATALOG_FIELDS} fields")
         fields = defaultdict(dict)
         for row in sorted(rows, key=lambda row: row.field_id):
-            data_type = SOURCE_TYPES.get(row.data_type, T.StringType())
+            data_type = types.get(row.data_type, T.StringType())
             field = Field(row.field_name, data_type, required=bool(row.is_required))
             fields[row.feed][row.field_name] = field
         return cls(entries.sparkSession, {feed: list(it.values()) for feed, it in fields.items()})
@@ -75,7 +83,9 @@ def declared_paths(field: Field) -> list[str]:
     def paths(path: str, data_type: T.DataType) -> list[str]:
         if isinstance(data_type, T.ArrayType):
             return paths(path, data_type.elementType)
-        members = data_type if isinstance(data_type, T.StructType) else ()
-        return [path, *(it for member in members for it in paths(f"{path}.{member.name}", member.dataType))]
+        found = [path]
+        for member in data_type if isinstance(data_type, T.StructType) else ():
+            found += paths(f"{path}.{member.name}", member.dataType)
+        return found
 
     return paths(field.name, field.type)

@@ -145,7 +145,9 @@ def _requested_scan(connector: Connector) -> Scan:
     options, tables = connector.options, connector.tables()
     table, filters = options.get("table"), json.loads(options.get("filters", "{}"))
     if table not in tables:
-        raise ValueError(f"Unknown table {table!r}; {connector.name} has {', '.join(sorted(tables))}")
+        raise ValueError(
+            f"Unknown table {table!r}; {connector.name} has {', '.join(sorted(tables))}"
+        )
     if refused := filters.keys() - tables[table].filterable:
         raise ValueError(f"{table} cannot be filtered by {', '.join(sorted(refused))}")
     return Scan(table, options.get("deletes") == "true", filters=filters)
@@ -202,7 +204,9 @@ class ConnectorSource:
     def connector(self, **options: Any) -> Connector:
         """An instance for asking what the connector declares."""
         merged = {**self.options, **options}
-        return self.connector_type(CaseInsensitiveDict({key: str(it) for key, it in merged.items()}))
+        return self.connector_type(
+            CaseInsensitiveDict({key: str(it) for key, it in merged.items()})
+        )
 
     def table(
         self, name: str, /, *, deletes: bool = False, filters: Mapping | str = "{}", **options: Any
@@ -217,7 +221,9 @@ class ConnectorSource:
         return reader.load(table=name, deletes=deletes, filters=as_json)
 
 
-def connect(spark: SparkSession, connector_type: type[Connector], **options: Any) -> ConnectorSource:
+def connect(
+    spark: SparkSession, connector_type: type[Connector], **options: Any
+) -> ConnectorSource:
     """Register a connector and open a connection to it."""
     register(spark, connector_type)
     return ConnectorSource(spark, connector_type, options)

@@ -62,7 +62,9 @@ def zipped_json(files: DataFrame) -> DataFrame:
     def read(content: bytes | None) -> Iterator[tuple]:
         try:
             with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-                member = next((it for it in archive.infolist() if it.filename.endswith(".json")), None)
+                member = next(
+                    (it for it in archive.infolist() if it.filename.endswith(".json")), None
+                )
                 text = archive.read(member).decode("utf-8-sig") if member else None
         except _ARCHIVE_ERRORS as error:
             yield None, f"unreadable archive: {error}"

@@ -7,7 +7,7 @@ decoded like any other page.
 
 import json
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -16,6 +16,7 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tributary.sources.paging import Paging
 from tributary.sources.unpack import unpack
@@ -68,7 +69,7 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class Limits:
-    """What a service tolerates. The rate is for the whole cluster; each lane gets an equal share."""
+    """What a service tolerates. The rate is for the whole cluster; lanes share it equally."""
 
     requests_per_second: float
     lanes: int = 8
@@ -77,17 +78,30 @@ class Limits:
 
 
 def fetch_pages(
-    requests: DataFrame, transport: Transport, paging: Paging, limits: Limits
+    requests: DataFrame, transport: Transport, paging: Paging | Sequence[Paging], limits: Limits
 ) -> DataFrame:
     """Read each request's ``url`` to its last page. Its other columns are stamped on every page.
 
     There is one row per response, failed attempts included. The last row of a request has its
     ``outcome``: ``complete``, ``looped``, ``forbidden``, ``missing``, or ``failed`` once the
     attempts are used up. A request that goes wrong never fails the job.
+
+    Given the :meth:`~PageNumber.stripes` of a paging, each request is read by that many tasks at
+    once, and every ``stripe`` has its own outcome. A chain of tokens can only be read in order.
     """
-    lanes = requests.repartitionByRange(limits.lanes, "url").sortWithinPartitions("url")
-    lane = _Lane(transport, paging, limits)
-    return unpack(lanes, "url", lane.drain, RESPONSE_SCHEMA, _PAGES_PER_ARROW_BATCH)
+    stripes = list(paging) if isinstance(paging, Sequence) else [paging]
+    lanes = (
+        requests.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(len(stripes) - 1))))
+        .withColumn("url", F.struct("url", "stripe"))
+        .repartitionByRange(limits.lanes, "url")
+        .sortWithinPartitions("url")
+    )
+    lane = _Lane(transport, limits)
+
+    def drain(request: dict) -> Iterator[tuple]:
+        return lane.drain(request["url"], stripes[request["stripe"]])
+
+    return unpack(lanes, "url", drain, RESPONSE_SCHEMA, _PAGES_PER_ARROW_BATCH)
 
 
 @dataclass
@@ -95,19 +109,21 @@ class _Lane:
     """One task's connection to the service. Every task works on its own copy."""
 
     transport: Transport
-    paging: Paging
     limits: Limits
     not_before: float = 0.0
 
-    def drain(self, url: str) -> Iterator[tuple]:
+    def drain(self, url: str, paging: Paging) -> Iterator[tuple]:
         token, visited, attempt, outcome = None, {None}, 1, None
         while outcome is None:
-            response = self._get(self.paging.url_of(url, token))
+            response = self._get(paging.url_of(url, token))
             place = (len(visited), attempt, datetime.now(UTC), token)
             is_usable, body = _parse(response)
             if is_usable:
-                token, attempt = self.paging.token_after(token, body, response.headers), 1
-                outcome = self._outcome_before(url, token, visited)
+                token, attempt = paging.token_after(token, body, response.headers), 1
+                if token in visited:
+                    outcome = "complete" if token is None else "looped"
+                elif paging.url_of(url, token) is None:
+                    outcome = "failed"
                 visited.add(token)
             elif response.status in _WORTH_RETRYING and attempt < self.limits.attempts:
                 self._back_off(response, attempt)
@@ -116,14 +132,6 @@ class _Lane:
                 outcome = _REFUSALS.get(response.status, "failed")
             yield *place, token if is_usable else None, response.status, response.body, outcome
 
-    def _outcome_before(self, url: str, token: str | None, visited: set) -> str | None:
-        """Why the request ends instead of going on to ``token``, if it does."""
-        if token is None:
-            return "complete"
-        if token in visited:
-            return "looped"
-        return None if self.paging.url_of(url, token) else "failed"
-
     def _get(self, url: str) -> Response:
         if (wait := self.not_before - time.monotonic()) > 0:
             time.sleep(wait)

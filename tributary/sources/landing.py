@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.sources import payloads
+from tributary.storage import SparkFolder
 
 _ENVELOPE = "feed string, scope_key string, sync_no int, fetched_at timestamp"
 
@@ -62,6 +63,7 @@ SCHEMAS = {
 class Landing:
     """Reads ``<folder>/<table>.parquet``, a file or a folder of files, by its declared schema.
 
+    A folder is best partitioned by ``feed`` and ``sync_no``, which lets every job skip the rest.
     The same decoding code serves batch jobs and streams; only this reader differs. A stream takes
     all new files in one batch unless ``files_per_batch`` sets a limit.
     """
@@ -79,17 +81,17 @@ class Landing:
     def as_batch(self) -> Self:
         return replace(self, streaming=False)
 
-    def path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
-
     def table(self, name: str) -> DataFrame:
+        location = f"{name}.parquet"
         if not self.streaming:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{location}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream accepts a single file only through a glob, which the braces make this.
-        return reader.parquet(self.path("{" + name + "}"))
+        if SparkFolder(self.spark, self.folder).is_file(location):
+            # A file stream accepts a single file only through a glob.
+            location = "{" + location + "}"
+        return reader.parquet(f"{self.folder}/{location}")
 
     def feeds(self, table: str, *feeds: str) -> DataFrame:
         return self.table(table).where(F.col("feed").isin(*feeds))

@@ -6,8 +6,8 @@ response. Paths are keys joined by dots; the empty path is the body itself.
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Any, Protocol
+from dataclasses import dataclass, replace
+from typing import Any, Protocol, Self
 from urllib.parse import urlencode, urljoin, urlsplit
 
 
@@ -26,17 +26,27 @@ class PageNumber:
     records: str = ""
     parameter: str = "page"
     first: int = 1
+    step: int = 1
 
     def url_of(self, url: str, token: str | None) -> str:
         return _with_parameter(url, self.parameter, token or self.first)
 
     def token_after(self, token: str | None, body: Any, headers: Mapping[str, str]) -> str | None:
-        return str(int(token or self.first) + 1) if _at(body, self.records) else None
+        return str(int(token or self.first) + self.step) if _at(body, self.records) else None
+
+    def stripes(self, count: int) -> list[Self]:
+        """``count`` pagings that each read every ``count``-th page, and together all of them."""
+        firsts = range(self.first, self.first + count * self.step, self.step)
+        return [replace(self, first=first, step=count * self.step) for first in firsts]
 
 
 @dataclass(frozen=True)
 class RowOffset:
-    """Skip the records read so far until a page is empty."""
+    """Skip the records read so far until a page is empty.
+
+    Where pages are known to be full, ``PageNumber(first=0, step=page_size)`` does the same and
+    can be striped.
+    """
 
     records: str = ""
     parameter: str = "offset"

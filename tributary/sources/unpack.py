@@ -36,7 +36,10 @@ def unpack(
             )
             for chunk in batched(results, rows_per_batch):
                 positions, *values = zip(*chunk, strict=True)
-                arrays = [*carried.take(list(positions)).columns, *map(pa.array, values, found_types)]
+                arrays = [
+                    *carried.take(list(positions)).columns,
+                    *map(pa.array, values, found_types),
+                ]
                 yield pa.RecordBatch.from_arrays(arrays, result.names)
 
     return rows.mapInArrow(unpack_batches, result)

@@ -108,7 +108,9 @@ class XmlSnapshot:
     malformed: DataFrame
 
 
-def xml_snapshot(files: DataFrame, *paths: str, forms: Sequence[str] = ("elements",)) -> XmlSnapshot:
+def xml_snapshot(
+    files: DataFrame, *paths: str, forms: Sequence[str] = ("elements",)
+) -> XmlSnapshot:
     """Read feeds in which a file fetched again replaces the earlier one. Files are parsed once."""
     parsed = materialize(xml_records(files.drop("content_type"), *paths, forms=forms))
     outcomes = parsed.where(F.col("record_no").isNull())
@@ -125,7 +127,9 @@ def xml_snapshot(files: DataFrame, *paths: str, forms: Sequence[str] = ("element
 def provenance(parameters: Sequence[str]) -> list[Column]:
     """Where a record came from. ``parameters`` name the slash-separated parts of ``scope_key``."""
     values = F.split("scope_key", "/", len(parameters))
-    pairs = [part for at, name in enumerate(parameters) for part in (F.lit(name), F.get(values, at))]
+    pairs = [
+        part for at, name in enumerate(parameters) for part in (F.lit(name), F.get(values, at))
+    ]
     return [
         F.col("feed").alias("source"),
         F.create_map(*pairs).alias("request_parameters"),

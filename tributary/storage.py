@@ -1,11 +1,49 @@
-"""File access from Python workers, which cannot use Spark's own file systems."""
+"""Access to single files: through Spark where there is a session, through Arrow in workers."""
 
 import os
 import posixpath
 import uuid
+from contextlib import closing
+from typing import Any
 from urllib.parse import urlsplit
 
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyspark.sql import SparkSession
+
+
+class SparkFolder:
+    """Small files under a path, on whatever file system Spark is configured to reach."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = root
+        self._fs = self._path(".").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _path(self, name: str) -> Any:
+        return self._hadoop_path(f"{self._root}/{name}")
+
+    def is_file(self, name: str) -> bool:
+        return self._fs.isFile(self._path(name))
+
+    def names(self, folder: str) -> list[str]:
+        path = self._path(folder)
+        entries = self._fs.listStatus(path) if self._fs.exists(path) else ()
+        return [entry.getPath().getName() for entry in entries]
+
+    def size(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def read(self, name: str) -> str:
+        with closing(self._fs.open(self._path(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all."""
+        draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(f"Another writer has already published {self._root}/{name}")
 
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:

@@ -39,14 +39,18 @@ def stream_calculated(
         reads = batch
         if results.exists:
             touched = batch.select(series.TAG, series.window_start(interval)).distinct()
-            logged = readings.read(parts_holding(batch, day)).select("*", series.window_start(interval))
+            logged = readings.read(parts_holding(batch, day)).select(
+                "*", series.window_start(interval)
+            )
             reads = union_all([batch, logged.join(touched, list(key), "left_semi")])
         calculated = series.calculate(series.apply_corrections(reads), interval)
         fresh = calculated.withColumn(HIDDEN, F.col("sample_count") == 0)
         merge(results, fresh, key, marks=marks, split_by=utc_date("window_start"))
 
     # Whether the log already holds the batch does not matter, as repeated reads count once.
-    run_stream(series.screen_readings(samples), [Output(results, recalculate), Output(readings, log)])
+    run_stream(
+        series.screen_readings(samples), [Output(results, recalculate), Output(readings, log)]
+    )
 
 
 def stream_sessions(

@@ -27,7 +27,9 @@ def appending(table: Table, select: Callable[[DataFrame], DataFrame] = lambda ro
     return Output(table, lambda batch, marks: table.append(select(batch), marks))
 
 
-def run_stream(stream: DataFrame, *stages: Sequence[Output], poll: bool = False, cache: bool = False) -> None:
+def run_stream(
+    stream: DataFrame, *stages: Sequence[Output], poll: bool = False, cache: bool = False
+) -> None:
     """Write what the stream has to offer now, batch by batch, and return.
 
     The outputs of a stage are written side by side, and a stage may read what earlier stages
