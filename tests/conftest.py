@@ -33,3 +33,10 @@ def data_dir(request, tables) -> str:
     if request.param == "odd" and not folder.exists():
         pytest.skip("there is no landing zone with odd rows")
     return str(folder)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

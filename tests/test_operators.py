@@ -23,13 +23,6 @@ SAMPLES = "tag_webid string, sample_time timestamp, reading double"
 NODES = "node string, parent string, name string"
 
 
-@pytest.fixture
-def many_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def random_samples(pick):
     minutes = {pick.choice([pick.randrange(4000), pick.randrange(400) / 4]) for _ in range(150)}
     return [("t", at(minute), float(pick.randrange(100))) for minute in sorted(minutes)]

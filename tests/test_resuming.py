@@ -19,7 +19,7 @@ from tributary.jobs.crm import cursors, deals, modules, objects
 from tributary.jobs.helpdesk import tickets
 from tributary.jobs.historian import frames, samples
 from tributary.jobs.hr import entities
-from tributary.jobs.imaging import records as imaging
+from tributary.jobs.imaging import instances
 from tributary.jobs.mailbox import messages as mail
 from tributary.jobs.product import events as product
 from tributary.jobs.surveys import exports, forms
@@ -41,7 +41,7 @@ IN_ANY_ORDER = {
     entities.ingest_hr_users: ["api_pages"],
     fetched.ingest_web_reports: ["api_pages"],
     forms.ingest_survey_forms: ["api_pages"],
-    imaging.ingest_imaging_instances: ["api_pages"],
+    instances.ingest_imaging_instances: ["api_pages"],
     attribution.ingest_attribution_reports: ["export_files"],
     product.ingest_product_events: ["export_files"],
     exports.ingest_survey_exports: ["export_files"],

@@ -17,11 +17,12 @@ from tests.support import assert_rows, frame, land, landed, plan_of, rows_of
 from tributary.jobs.connections.archived import LandingArchive, source_cursor_stream
 from tributary.jobs.connections.ingest import ingest
 from tributary.jobs.connections.live import land_responses
-from tributary.sinks.table import Table, Warehouse
+from tributary.sinks.table import Warehouse
 from tributary.sources import http
 from tributary.sources.connector import Connector, TableInfo, connect, payload_batches
 from tributary.sources.files import csv_rows, json_lines, zipped_json
 from tributary.sources.http import HttpTransport, Limits, Response, fetch_pages
+from tributary.sources.landing import Landing
 from tributary.sources.paging import ContinuationToken, NextLink, PageNumber, RowOffset
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -222,21 +223,19 @@ class Troubled:
         return script.pop(0) if len(script) > 1 else script[0]
 
 
-def test_troubled_requests_are_retried_or_skipped_and_only_failures_are_fetched_again(
-    spark, tmp_path
-):
-    service, table = Troubled(), Table(spark, tmp_path)
-    requests = frame(
-        spark,
-        "name string, url string",
-        [(it[1:], f"https://service.example{it}") for it in service.scripts],
-    )
+def requests_for(spark, feed, *paths):
+    rows = [(feed, path[1:], 1, f"https://service.example{path}") for path in paths]
+    return frame(spark, "feed string, scope_key string, sync_no int, url string", rows)
+
+
+def test_trouble_is_retried_or_skipped_and_only_failures_are_fetched_again(spark, tmp_path):
+    service, landing = Troubled(), Landing(spark, tmp_path)
+    requests, paging = requests_for(spark, "f", *service.scripts), ContinuationToken("t", "next")
     for _ in range(2):
-        responses = land_responses(
-            requests, table, service, ContinuationToken("t", "next"), UNHURRIED, ["name"]
-        )
+        responses = land_responses(requests, landing, service, paging, UNHURRIED)
+    assert responses.select("page_id").distinct().count() == responses.count()
     assert_rows(
-        responses.groupBy("name").agg(F.count("*"), F.max("outcome")),
+        responses.groupBy("scope_key").agg(F.count("*"), F.max("outcome")),
         [
             ("flaky", 3, "complete"),
             ("down", 6, "failed"),
@@ -247,6 +246,18 @@ def test_troubled_requests_are_retried_or_skipped_and_only_failures_are_fetched_
     )
 
 
+def test_fetched_pages_feed_the_tables_of_a_spec(spark, tmp_path):
+    def service(url):
+        page = int(url.rpartition("=")[2])
+        return Response(200, json.dumps([{"name": f"branch {page}"}] if page < 3 else []))
+
+    landing, warehouse = Landing(spark, tmp_path), Warehouse(spark, tmp_path)
+    requests = requests_for(spark, "code.branches", "/team/one", "/team/two")
+    land_responses(requests, landing, service, PageNumber(), UNHURRIED)
+    spec = {"connection_name": "code_hosting", "objects": [{"table": {"source_table": "branches"}}]}
+    assert_rows(ingest(spec, landing, warehouse), [("branches", "branches", "snapshot", 4)])
+
+
 def test_lanes_share_the_rate_limit(spark):
     requests = spark.range(8).select(
         F.format_string("https://service.example/%d", "id").alias("url")

@@ -57,6 +57,7 @@ def test_overrides_are_told_apart_from_source_options(keys):
             spec_of("landing", {"source_table": "deal_changes"}, {"source_table": "a"}),
             "Unknown table",
         ),
+        (spec_of("landing", configured("deal_changes", primary_keys="deal")), "no column deal"),
         (spec_of("landing", configured("tag_samples", scd_type="SCD_TYPE_2")), "history"),
     ],
 )

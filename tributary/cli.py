@@ -17,21 +17,24 @@ from tributary.session import build_session
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions under :mod:`tributary.jobs` that need only ``(spark, data_dir)``."""
+    """The jobs under :mod:`tributary.jobs`, by name."""
     found = {}
     for module in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}."):
-        for name, function in inspect.getmembers(
-            importlib.import_module(module.name), inspect.isfunction
-        ):
-            parameters = inspect.signature(function).parameters.values()
-            required = [
-                it.name for it in parameters if it.default is it.empty and it.kind != it.VAR_KEYWORD
-            ]
-            if required == ["spark", "data_dir"] and not name.startswith("_"):
-                found[name] = function
+        found.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return found
 
 
+def _is_job(member: object) -> bool:
+    """A job is a public function that needs only ``(spark, data_dir)``."""
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    required = [
+        it.name for it in parameters if it.default is it.empty and it.kind != it.VAR_KEYWORD
+    ]
+    return required == ["spark", "data_dir"]
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     known = find_jobs()
     parser = _parser(known)

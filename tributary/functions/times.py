@@ -68,9 +68,8 @@ def iso_timestamp(text: Column) -> Column:
 
 def utc_timestamp(text: Column, pattern: str) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` time in UTC, accepted only in the spellings ``pattern`` allows."""
-    return F.concat(F.translate(matching(text, pattern), "/Z", "-"), F.lit("Z")).try_cast(
-        "timestamp"
-    )
+    dashed_without_zone = F.translate(matching(text, pattern), "/Z", "-")
+    return F.concat(dashed_without_zone, F.lit("Z")).try_cast("timestamp")
 
 
 def from_epoch(count: Column, unit: timedelta) -> Column:

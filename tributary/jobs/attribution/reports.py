@@ -35,9 +35,9 @@ def report_profile(report: str) -> Profile:
             "row_no",
         )
 
-    keys = (
-        ("device_id", "event_time") + (("event_name",) if report.endswith("in_app_events") else ())
-    )
+    keys = ("device_id", "event_time")
+    if report.endswith("in_app_events"):
+        keys += ("event_name",)
     return Profile(feed, rows, keys=keys, cursor="file_id", ties=("row_no",), required=keys)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tributary.functions.coerce import project
 from tributary.functions.json import Json
 from tributary.jobs.helpdesk.tickets import TICKET
-from tributary.jobs.imaging.records import decode_series
+from tributary.jobs.imaging.studies import decode_series
 from tributary.plans.profile import Mode, Profile
 from tributary.sinks.table import Warehouse
 from tributary.sources.archive import ArchiveConnector, ArchivedTable

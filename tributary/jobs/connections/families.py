@@ -23,7 +23,7 @@ from tributary.jobs.crm import deals, modules, objects
 from tributary.jobs.helpdesk import tickets as helpdesk
 from tributary.jobs.historian import assets, frames, samples
 from tributary.jobs.hr import entities as hr
-from tributary.jobs.imaging import records as imaging
+from tributary.jobs.imaging import instances, studies
 from tributary.jobs.mailbox import messages as mail
 from tributary.jobs.product import events as product
 from tributary.jobs.sport import feeds as sport
@@ -238,9 +238,9 @@ FAMILIES = {
     "imaging": Family(
         "imaging",
         {
-            "studies": imaging.STUDIES,
-            "series": imaging.CURRENT_SERIES,
-            "instances": imaging.INSTANCES,
+            "studies": studies.STUDIES,
+            "series": studies.CURRENT_SERIES,
+            "instances": instances.INSTANCES,
         },
     ),
     "mailbox": Family(
@@ -252,7 +252,7 @@ FAMILIES = {
             "drafts": PagedTable("drafts", scoped=True),
             "filters": PagedTable("filter", scoped=True),
             "profile": PagedTable(WHOLE_PAGE, ("emailAddress",)),
-            "settings": PagedTable(WHOLE_PAGE, (), scoped=True),
+            "settings": PagedTable(WHOLE_PAGE, ()),
             "forwarding_addresses": PagedTable(
                 "forwardingAddresses", ("forwardingEmail",), scoped=True
             ),

@@ -6,41 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.chains import order_pages
-from tributary.operators.relational import join_on
-from tributary.sinks.table import Table
 from tributary.sources.http import Limits, Transport, fetch_pages
-from tributary.sources.landing import Landing
+from tributary.sources.landing import SCHEMAS, Landing
 from tributary.sources.paging import Paging
 from tributary.sources.payloads import HTTP_OK, with_document
+from tributary.storage import SparkFolder
 
 REQUEST = ("feed", "scope_key", "sync_no")
 
 
 def land_responses(
     requests: DataFrame,
-    table: Table,
+    landing: Landing,
     transport: Transport,
     paging: Paging | Sequence[Paging],
     limits: Limits,
-    identity: Sequence[str] = REQUEST,
 ) -> DataFrame:
-    """Fetch the requests that are not settled yet, append every response, and return the table.
+    """Fetch requests into the landing zone's ``api_pages``, from where the other jobs take them.
 
-    ``requests`` has a ``url`` and the ``identity`` columns. Run again, only the requests that
-    failed or are new cost any of the service's quota.
+    ``requests`` has a ``url`` and the ``REQUEST`` columns. Run again, only the requests that failed
+    or are new cost any of the service's quota. Returns all landed pages with their outcomes.
     """
-    if table.exists:
-        stripes_done = F.count_distinct(F.when(F.col("outcome") != "failed", F.col("stripe")))
-        settled = (
-            table.read()
-            .dropna(subset="outcome")
-            .groupBy(*identity)
-            .agg((stripes_done > F.max("stripe")).alias("is_settled"))
-            .where("is_settled")
-        )
-        requests = join_on(requests, settled, identity, "left_anti")
-    table.append(fetch_pages(requests, transport, paging, limits))
-    return table.read()
+    folder = f"{landing.folder}/api_pages.parquet"
+
+    def landed() -> DataFrame:
+        schema = f"{SCHEMAS['api_pages']}, stripe int, page_no int, attempt int, outcome string"
+        return landing.spark.read.schema(schema).parquet(folder)
+
+    last_id = 0
+    if SparkFolder(landing.spark, folder).names("."):
+        last_id = landed().agg(F.max("page_id")).first()[0] or 0
+        requests = requests.join(_settled(landed()), list(REQUEST), "left_anti")
+    pages = fetch_pages(requests.select(*REQUEST, "url"), transport, paging, limits)
+    page_id = F.monotonically_increasing_id() + last_id + 1
+    pages.withColumn("page_id", page_id).write.mode("append").parquet(folder)
+    return landed()
+
+
+def _settled(pages: DataFrame) -> DataFrame:
+    """The requests of which every stripe has ended in a way that another try would not change."""
+    stripes_done = F.count_distinct(F.when(F.col("outcome") != "failed", F.col("stripe")))
+    return (
+        pages.dropna(subset="outcome")
+        .groupBy(*REQUEST)
+        .agg((stripes_done > F.max("stripe")).alias("is_settled"))
+        .where("is_settled")
+    )
 
 
 def drain_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,22 +124,9 @@ def conform_from_catalog(
         fields = [Field(field.name, field.type) for field in catalog.fields[feed]]
         return conform(landing.distinct_records(feed), Json("record"), fields, ["record_id"])
 
-    def cell(field: Field) -> Column:
-        target_type = field.type.simpleString()
-        return F.struct(
-            F.lit(field.name).alias("field_name"),
-            F.lit(target_type).alias("target_type"),
-            *(
-                (named(field.name) if data_type == target_type else blank).alias(name)
-                for data_type, name, blank in slots
-            ),
-            F.array_contains(FAILED, field.name).alias(FAILED),
-        )
-
-    slots = [(kind, name, F.lit(None).cast(kind)) for kind, name in _VALUE_COLUMNS.items()]
     tables = Warehouse(spark, target).save_all({f"{it}.typed": typed(it) for it in catalog.fields})
     listed = [
-        rows.select("record_id", F.inline(F.array(*map(cell, scalars))))
+        rows.select("record_id", F.inline(F.array(*map(_listed_value, scalars))))
         for rows, fields in zip(tables.values(), catalog.fields.values(), strict=True)
         if (scalars := [field for field in fields if isinstance(field.type, T.AtomicType)])
     ]
@@ -148,6 +135,18 @@ def conform_from_catalog(
     return union_all([no_rows(spark, columns), *listed])
 
 
+def _listed_value(field: Field) -> Column:
+    target_type = field.type.simpleString()
+    values = {kind: F.lit(None).cast(kind) for kind in _VALUE_COLUMNS}
+    values[target_type] = named(field.name)
+    return F.struct(
+        F.lit(field.name).alias("field_name"),
+        F.lit(target_type).alias("target_type"),
+        *(value.alias(_VALUE_COLUMNS[kind]) for kind, value in values.items()),
+        F.array_contains(FAILED, field.name).alias(FAILED),
+    )
+
+
 def ingest_crm_bridges(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the bridge between campaigns and leads with the newest listings of both.
 

@@ -109,6 +109,8 @@ BACKFILL_WINDOWS = """
     FROM windows LEFT JOIN deal_changes ON updated_at > window_start AND updated_at <= window_end
     GROUP BY ALL"""
 
+_COMPANY_ID = "json_extract_string(c, if(json_type(c) = 'OBJECT', '$.id', '$'))"
+
 CURRENT_CONTACTS = f"""
     WITH changes AS (
         SELECT *, {text("id")} AS contact_id,
@@ -121,10 +123,9 @@ CURRENT_CONTACTS = f"""
            nullif({text("properties.email")}, '') AS email,
            nullif({text("properties.firstName")}, '') AS first_name,
            try_cast({text("properties.annualRevenue")} AS DECIMAL(18, 2)) AS annual_revenue,
-           coalesce(list_transform(
-               json_extract(coalesce(json_extract(companies, '$.results'), companies), '$[*]'),
-               lambda c: coalesce({text("id", "c")}, json_extract_string(c, '$'))), [])
-                   AS company_ids
+           coalesce([{_COMPANY_ID}
+                     FOR c IN json_extract(coalesce(companies -> '$.results', companies), '$[*]')
+                     IF {_COMPANY_ID} IS NOT NULL], []) AS company_ids
     FROM (FROM changes {last_by("contact_id", "seq, gone, record_id")}) WHERE NOT gone"""
 
 MODULE_CHANGES = f"""(

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,10 +56,8 @@ def entity_profile(
         pages = parse_pages(raw) if cursor else newest_listing(raw, "sync_no", parse_pages)
         return odata_records(pages).select(*project(Json("record"), fields, ODATA), *ties)
 
-    profile = partial(Profile, f"hr_{entity}", rows, keys=keys, ties=ties)
-    return (
-        profile(cursor=cursor, required=(*keys, cursor)) if cursor else profile(mode=Mode.SNAPSHOT)
-    )
+    mode, required = (Mode.CDC, (*keys, cursor)) if cursor else (Mode.SNAPSHOT, ())
+    return Profile(f"hr_{entity}", rows, mode, keys, cursor, ties, required)
 
 
 USERS = entity_profile("users", USER, keys=("user_id",), cursor="modified_at")

@@ -28,7 +28,8 @@ _SESSIONS = f"""(
 
 
 def _cell(kind: str, name: str) -> str:
-    position = f"list_position({text(f'{kind}Headers[*].name', 'p')}, '{name}')"
+    names = f"[{text('name', 'h')} FOR h IN json_extract(p, '$.{kind}Headers[*]')]"
+    position = f"list_position({names}, '{name}')"
     return text("value", f"json_extract(r, '$.{kind}Values[*]')[{position}]")
 
 

@@ -162,9 +162,8 @@ def change_effects(
     live_before = before.where(~F.col(DELETED)).select(
         *keys, F.struct(*rules.order(before)).alias("__last_before")
     )
-    paired = join_on(
-        join_on(after, touched, rules.keys, "left_semi"), live_before, rules.keys, "left"
-    )
+    touched_now = join_on(after, touched, rules.keys, "left_semi")
+    paired = join_on(touched_now, live_before, rules.keys, "left")
     was_live, is_live = F.col("__last_before").isNotNull(), ~F.col(DELETED)
     effect = (
         F.when(is_live & ~was_live, "inserted")

@@ -33,9 +33,8 @@ def flatten_hierarchy(nodes: DataFrame, separator: str = "/") -> DataFrame:
         return climbers
 
     start = nodes.withColumns({"root": F.col("node"), "path": F.coalesce("name", F.lit(""))})
-    return _until_settled(start.drop("name"), climb).select(
-        "node", "parent", "depth", "root", "path"
-    )
+    settled = _until_settled(start.drop("name"), climb)
+    return settled.select("node", "parent", "depth", "root", "path")
 
 
 def roll_up(nodes: DataFrame, measures: Mapping[str, Callable[[str], Column]]) -> DataFrame:

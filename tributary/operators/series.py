@@ -166,21 +166,14 @@ def values_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
 
     is_probe = F.col("sample").isNull()
     in_hour = Window.partitionBy(TAG, "hour").orderBy("sample_time", is_probe)
+    instants = probes.select(TAG, F.col("query_time").alias("sample_time")).distinct()
     timeline = (
-        union_all(
-            [samples, probes.select(TAG, F.col("query_time").alias("sample_time")).distinct()]
-        )
+        union_all([samples, instants])
         .withColumn("hour", time_slot("sample_time", HOUR))
         .repartition(TAG, "hour")
-        .withColumn(
-            "sample", F.when(F.col("reading").isNotNull(), _sample("sample_time", "reading"))
-        )
-        .withColumns(
-            {
-                "before": nearest("lag", "sample", in_hour),
-                "after": nearest("lead", "sample", in_hour),
-            }
-        )
+        .withColumn("sample", F.when(F.isnotnull("reading"), _sample("sample_time", "reading")))
+        .withColumn("before", nearest("lag", "sample", in_hour))
+        .withColumn("after", nearest("lead", "sample", in_hour))
     )
     probes_and_ends = materialize(timeline.where(is_probe | F.isnull("before") | F.isnull("after")))
 

@@ -52,9 +52,8 @@ def number_sessions(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
         for name in fragments.columns
         if name not in VISITOR
     ]
-    slots = fragments.groupBy(*VISITOR, time_slot("session_start", gap).alias("slot")).agg(
-        *combined
-    )
+    slot = time_slot("session_start", gap).alias("slot")
+    slots = fragments.groupBy(*VISITOR, slot).agg(*combined)
     by_time = Window.partitionBy(*VISITOR).orderBy("slot")
     last_seen = F.max("session_end").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.unix_micros("session_start") - F.unix_micros(last_seen) <= micros(gap)

@@ -87,16 +87,20 @@ class TableSpec:
             },
         )
 
-    def resolve(self, profile: Profile) -> Profile:
-        """The source's profile with this entry's overrides."""
-        is_rekeyed = self.primary_keys or self.sequence_by
+    def resolve(self, profile: Profile, source: Source) -> Profile:
+        """The source's profile with this entry's overrides, which must name columns it has."""
+        overrides = [*self.primary_keys, *filter(None, [self.sequence_by])]
+        if overrides:
+            columns = profile.feed(source).columns
+            if unknown := [it for it in overrides if it.partition(".")[0] not in columns]:
+                raise SpecError(f"{self.source_table} has no column {', '.join(unknown)}")
         return replace(
             profile,
             name=self.destination,
             mode=Mode.APPEND if self.scd_type == ScdType.APPEND_ONLY else profile.mode,
             keys=self.primary_keys or profile.keys,
             cursor=self.sequence_by or profile.cursor,
-            fold=None if is_rekeyed else profile.fold,
+            fold=None if overrides else profile.fold,
             history=self.scd_type == ScdType.HISTORY,
         )
 
@@ -126,7 +130,10 @@ def ingest_tables(
     All entries are resolved before anything is written, so a bad spec leaves no partial result.
     """
     try:
-        profiles = [it.resolve(profile_of(it.source_table, it.options)) for it in spec.tables]
+        profiles = [
+            table.resolve(profile_of(table.source_table, table.options), source)
+            for table in spec.tables
+        ]
     except ValueError as error:
         raise SpecError(str(error)) from error
     landed = land_all(profiles, source, warehouse)

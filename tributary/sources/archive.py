@@ -108,9 +108,9 @@ def _bounds(group: ds.ParquetFileFragment, column: str) -> dict[str, int]:
     return known or pc.min_max(group.to_table(columns=[column])[column]).as_py()
 
 
-def _text_field(payload: str | None, name: str) -> str | None:
+def _text_field(payload: str | None, name: str) -> bytes | None:
     try:
         value = json.loads(payload)[name]
-    except (TypeError, ValueError, KeyError):
+    except (TypeError, ValueError, KeyError, RecursionError):
         return None
-    return value if isinstance(value, str) else None
+    return value.encode(errors="replace") if isinstance(value, str) else None
