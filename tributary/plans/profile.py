@@ -70,7 +70,7 @@ class Profile:
     def __post_init__(self) -> None:
         if self.mode not in Mode:
             raise ValueError(f"{self.name}: unknown ingestion mode {self.mode!r}")
-        if self.mode in (Mode.CDC, Mode.CDC_WITH_DELETES) and not (self.keys and self.cursor):
+        if self._is_change_feed and not (self.keys and self.cursor):
             raise ValueError(f"{self.name}: mode {self.mode} needs primary keys and a cursor")
         if self.history and (self.mode == Mode.APPEND or not self.keys):
             raise ValueError(f"{self.name}: only a table with primary keys can keep a history")
@@ -82,7 +82,7 @@ class Profile:
     def feed(self, source: Source) -> DataFrame:
         """The decoded rows; in the change modes as a change feed that includes the tombstones."""
         rows = self.rows(source)
-        if self.deletes or self.mode in (Mode.CDC, Mode.CDC_WITH_DELETES):
+        if self.deletes or self._is_change_feed:
             return change_feed(rows, self.deletes(source) if self.deletes else None)
         return rows
 
@@ -127,8 +127,10 @@ class Profile:
         """
         table = warehouse[self.name]
         if self.mode != Mode.SNAPSHOT:
-            rejected = F.count_if(~self._is_accepted()).alias("rejected")
-            stream = self.feed(source.as_stream(table.checkpoint)).observe("checks", rejected)
+            stream = self.feed(source.as_stream(table.checkpoint))
+            if self._required:
+                rejected = F.count_if(~self._is_accepted()).alias("rejected")
+                stream = stream.observe("checks", rejected)
             outputs = [self.output(table), *side_outputs]
             run_stream(stream, outputs, poll=source.must_poll, cache=bool(side_outputs))
         elif self.history:
@@ -139,8 +141,16 @@ class Profile:
             table.replace(self.current(source))
         return table.read()
 
+    @property
+    def _is_change_feed(self) -> bool:
+        return self.mode in (Mode.CDC, Mode.CDC_WITH_DELETES)
+
+    @property
+    def _required(self) -> set[str]:
+        return {*self.required, self.cursor} if self._is_change_feed else {*self.required}
+
     def _is_accepted(self) -> Column:
-        return all_of(F.col(name).isNotNull() for name in self.required)
+        return all_of(F.col(name).isNotNull() for name in sorted(self._required))
 
 
 def land_all(

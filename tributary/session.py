@@ -21,6 +21,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.ui.enabled": "false",
         # Recording the call site of every column expression dominates planning on wide schemas.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Many tables are landed in one session, each with generated code of its own.
+        "spark.sql.codegen.cache.maxEntries": "4000",
         **(conf or {}),
     }
     builder = SparkSession.builder.appName("tributary").config(map=settings)
