@@ -40,3 +40,10 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(params=[3600, 7])
+def any_slice_width(request, spark):
+    spark.conf.set("spark.tributary.sliceSeconds", request.param)
+    yield
+    spark.conf.unset("spark.tributary.sliceSeconds")

@@ -135,6 +135,7 @@ def test_short_and_long_page_chains_are_ordered_alike(spark, short):
     assert_rows(order_pages(landed, ["request"], F.col("ok"), short), expected)
 
 
+@pytest.mark.usefixtures("any_slice_width")
 def test_values_as_of_reach_back_any_distance(spark):
     pick = random.Random(0)
     samples = random_samples(pick)
@@ -163,6 +164,7 @@ def test_values_as_of_reach_back_any_distance(spark):
     assert_rows(series.values_as_of(frame(spark, SAMPLES, samples), probes), expected)
 
 
+@pytest.mark.usefixtures("any_slice_width")
 def test_tiled_intervals_hold_exactly_their_samples(spark):
     pick = random.Random(1)
     samples = random_samples(pick)
@@ -197,6 +199,7 @@ def test_only_the_last_read_of_a_sample_counts_and_only_if_it_is_usable(spark):
     assert_rows(series.usable_samples(raw), [("t", at(3), 4.0)])
 
 
+@pytest.mark.usefixtures("any_slice_width")
 def test_samples_outside_a_grid_still_shape_it(spark):
     samples = frame(
         spark,

@@ -67,6 +67,15 @@ def test_a_bad_spec_is_refused_before_anything_is_written(spark, tables, tmp_pat
     assert not list(tmp_path.iterdir())
 
 
+def test_a_stored_table_cannot_change_its_rules(spark, tables, tmp_path):
+    zone = tables / "sf0.001"
+    ingest_spec(spark, zone, tmp_path, spec=spec_of("landing", configured("deal_changes")))
+    for change in ({"primary_keys": "company_id"}, {"scd_type": "SCD_TYPE_2"}):
+        changed = spec_of("landing", configured("deal_changes", **change))
+        with pytest.raises(ValueError, match="was built with"):
+            ingest_spec(spark, zone, tmp_path, spec=changed)
+
+
 @pytest.mark.parametrize("connection", FAMILIES)
 def test_every_listed_table_has_its_keys_and_cursor_among_its_columns(spark, tables, connection):
     landing = Landing(spark, tables / "sf0.001")

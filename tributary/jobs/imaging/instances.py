@@ -118,7 +118,7 @@ class _EnrichedProfile(Profile):
     """A profile whose batches pass through the remembered evidence on their way to the table."""
 
     def land(self, source: Landing, warehouse: Warehouse, *side_outputs: Output) -> DataFrame:
-        table = warehouse[self.name]
+        table = self._open(warehouse)
         remembered = {name: warehouse[f"{self.name}_{name}"] for name in _EVIDENCE}
 
         def enrich(batch: DataFrame, marks: Marks) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.columns import all_of, floor_div
 from tributary.functions.times import DAY, HOUR, MINUTE, Grid, micros, seconds_between
+from tributary.operators.ordering import slice_width
 from tributary.operators.relational import union_all
 from tributary.operators.series import TAG
 
@@ -100,19 +101,19 @@ def summarize_intervals(samples: DataFrame, intervals: DataFrame, keys: Sequence
 
 
 def _pieces(samples: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Totals of the samples between one cut or full hour and the next, at their first ``time``.
+    """Totals of the samples between two cuts within a tag's slice, at their first ``time``.
 
     No interval starts or ends within such a piece, so it stands in for all its samples.
     """
     readings = samples.select(TAG, F.unix_micros("sample_time").alias("time"), "reading")
     is_cut = F.col("reading").isNull()
-    in_hour = Window.partitionBy(TAG, "hour").orderBy("time")
+    in_slice = Window.partitionBy(TAG, "slice").orderBy("time")
     return (
         union_all([readings, cuts.distinct()])
-        .withColumn("hour", floor_div(F.col("time"), micros(HOUR)))
-        .withColumn("piece", F.count_if(is_cut).over(in_hour))
+        .withColumn("slice", floor_div(F.col("time"), micros(slice_width(samples.sparkSession))))
+        .withColumn("piece", F.count_if(is_cut).over(in_slice))
         .where(~is_cut)
-        .groupBy(TAG, "hour", "piece")
+        .groupBy(TAG, "slice", "piece")
         .agg(
             F.min("time").alias("time"),
             F.count("*").alias("count"),

@@ -6,25 +6,31 @@ at the few rows on their edges.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.columns import floor_div
-from tributary.functions.times import HOUR, time_slot
+from tributary.functions.times import time_slot
 from tributary.session import materialize
 
 NUMBERS_PER_SLICE = 4096
 _ISO_HOUR_LENGTH = len("2025-03-01T00")
 
 
+def slice_width(spark: SparkSession) -> timedelta:
+    """How much of one key's time a task takes on: ``spark.tributary.sliceSeconds``, or an hour."""
+    return timedelta(seconds=float(spark.conf.get("spark.tributary.sliceSeconds", "3600")))
+
+
 def slice_of(rows: DataFrame, order: str) -> Column:
     """A coarse form of the column ``order`` that never decreases as the column grows."""
     value = F.col(order)
     match rows.schema[order].dataType:
         case T.TimestampType():
-            return time_slot(value, HOUR)
+            return time_slot(value, slice_width(rows.sparkSession))
         case T.TimestampNTZType() | T.StringType():
             return F.substring(value.cast("string"), 1, _ISO_HOUR_LENGTH)
         case T.IntegralType():

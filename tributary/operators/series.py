@@ -1,7 +1,7 @@
 """Time series in long format: ``tag_webid``, ``sample_time`` and ``reading``.
 
 The operators take the result of :func:`usable_samples`. None of them gathers a tag in one task:
-they aggregate, or they work on hourly slices of a tag.
+they aggregate, or they work on time slices of a tag.
 """
 
 from datetime import timedelta
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import finite
-from tributary.functions.times import HOUR, MINUTE, Grid, micros, time_slot
-from tributary.operators.ordering import with_next
+from tributary.functions.times import MINUTE, Grid, micros, time_slot
+from tributary.operators.ordering import slice_of, with_next
 from tributary.operators.relational import join_on, latest, union_all
 from tributary.session import materialize
 
@@ -157,33 +157,33 @@ def values_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     """Add to each probe, a tag and a ``query_time``, the tag's last sample at or before it.
 
     ``interpolated`` lies on the line from that sample to the next. Probes are sorted in among
-    the samples of their hour. One that finds no neighbour there takes it from the first and last
-    samples of the tag's other hours, however far away it lies.
+    the samples of their slice. One that finds no neighbour there takes it from the first and last
+    samples of the tag's other slices, however far away it lies.
     """
 
     def nearest(direction: str, candidates: str, window: WindowSpec) -> Column:
         return F.expr(f"{direction}({candidates}) IGNORE NULLS").over(window)
 
     is_probe = F.col("sample").isNull()
-    in_hour = Window.partitionBy(TAG, "hour").orderBy("sample_time", is_probe)
+    in_slice = Window.partitionBy(TAG, "slice").orderBy("sample_time", is_probe)
     instants = probes.select(TAG, F.col("query_time").alias("sample_time")).distinct()
     timeline = (
         union_all([samples, instants])
-        .withColumn("hour", time_slot("sample_time", HOUR))
-        .repartition(TAG, "hour")
+        .withColumn("slice", slice_of(samples, "sample_time"))
+        .repartition(TAG, "slice")
         .withColumn("sample", F.when(F.isnotnull("reading"), _sample("sample_time", "reading")))
-        .withColumn("before", nearest("lag", "sample", in_hour))
-        .withColumn("after", nearest("lead", "sample", in_hour))
+        .withColumn("before", nearest("lag", "sample", in_slice))
+        .withColumn("after", nearest("lead", "sample", in_slice))
     )
     probes_and_ends = materialize(timeline.where(is_probe | F.isnull("before") | F.isnull("after")))
 
-    in_tag = Window.partitionBy(TAG).orderBy("hour")
-    other_hours = (
-        probes_and_ends.groupBy(TAG, "hour")
+    in_tag = Window.partitionBy(TAG).orderBy("slice")
+    other_slices = (
+        probes_and_ends.groupBy(TAG, "slice")
         .agg(F.min("sample").alias("opening"), F.max("sample").alias("closing"))
         .select(
             TAG,
-            "hour",
+            "slice",
             nearest("lag", "closing", in_tag).alias("far_before"),
             nearest("lead", "opening", in_tag).alias("far_after"),
         )
@@ -191,7 +191,7 @@ def values_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     before, after = F.coalesce("before", "far_before"), F.coalesce("after", "far_after")
     answers = (
         probes_and_ends.where(is_probe)
-        .join(other_hours, [TAG, "hour"])
+        .join(other_slices, [TAG, "slice"])
         .withColumnRenamed("sample_time", "query_time")
         .select(
             TAG,

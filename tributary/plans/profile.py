@@ -109,7 +109,7 @@ class Profile:
         """How batches of :meth:`feed` are written to the destination."""
 
         def write(batch: DataFrame, marks: Marks) -> None:
-            accepted = batch.where(self._is_accepted())
+            accepted, marks = batch.where(self._is_accepted()), {**marks, **self._definition}
             if self.mode == Mode.APPEND:
                 logged = accepted.withColumnRenamed(DELETED, "is_deleted")
                 table.append(not_yet_in(table, logged, self.once_per), marks)
@@ -125,7 +125,7 @@ class Profile:
 
         ``side_outputs`` of a stream see the same batches, rejected rows included.
         """
-        table = warehouse[self.name]
+        table = self._open(warehouse)
         if self.mode != Mode.SNAPSHOT:
             stream = self.feed(source.as_stream(table.checkpoint))
             if self._required:
@@ -136,11 +136,31 @@ class Profile:
         elif self.history:
             number = table.marks.get("snapshot", 0) + 1
             listing = self.current(source).drop(*self.ties).withColumn("__snapshot", F.lit(number))
-            apply_snapshots(table, listing, self.keys, "__snapshot", [number])
+            apply_snapshots(table, listing, self.keys, "__snapshot", [number], self._definition)
         else:
-            table.replace(self.current(source))
+            table.replace(self.current(source), self._definition)
         return table.read()
 
+    def _open(self, warehouse: Warehouse) -> Table:
+        """Stored state is only valid under the rules that built it."""
+        table = warehouse[self.name]
+        for setting, wanted in self._definition.items():
+            if (stored := table.marks.get(setting, wanted)) != wanted:
+                raise ValueError(
+                    f"{self.name} was built with {setting} {stored!r}, not {wanted!r}; "
+                    "land it under a new name"
+                )
+        return table
+
+    @property
+    def _definition(self) -> Marks:
+        return {
+            "mode": str(self.mode),
+            "keys": list(self.keys),
+            "sequence": self.cursor,
+            "history": self.history,
+        }
+
     @property
     def _is_change_feed(self) -> bool:
         return self.mode in (Mode.CDC, Mode.CDC_WITH_DELETES)

@@ -99,6 +99,7 @@ def apply_snapshots(
     keys: Sequence[str],
     snapshot: str,
     numbers: Sequence[int] | None = None,
+    marks: Marks | None = None,
 ) -> None:
     """Extend a version history by the numbered listings that it does not hold yet."""
     applied = table.marks.get("snapshot")
@@ -113,4 +114,4 @@ def apply_snapshots(
         new,
         table.read() if table.exists else None,
     )
-    table.replace(history, {"snapshot": max(new, default=None)})
+    table.replace(history, {**(marks or {}), "snapshot": max(new, default=None)})

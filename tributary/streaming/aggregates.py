@@ -29,8 +29,8 @@ def stream_calculated(
     ``readings``. Both tables are split by day, and only the intervals that a batch touches are
     calculated anew. One that corrections have emptied stays as a hidden row.
     """
-    key = (series.TAG, "window_start")
-    day = utc_date(series.window_start(interval))
+    key, window = (series.TAG, "window_start"), series.window_start(interval)
+    day = utc_date(window)
 
     def log(batch: DataFrame, marks: Marks) -> None:
         readings.append(batch, marks, day)
@@ -38,10 +38,8 @@ def stream_calculated(
     def recalculate(batch: DataFrame, marks: Marks) -> None:
         reads = batch
         if results.exists:
-            touched = batch.select(series.TAG, series.window_start(interval)).distinct()
-            logged = readings.read(parts_holding(batch, day)).select(
-                "*", series.window_start(interval)
-            )
+            touched = batch.select(series.TAG, window).distinct()
+            logged = readings.read(parts_holding(batch, day)).select("*", window)
             reads = union_all([batch, logged.join(touched, list(key), "left_semi")])
         calculated = series.calculate(series.apply_corrections(reads), interval)
         fresh = calculated.withColumn(HIDDEN, F.col("sample_count") == 0)
