@@ -51,6 +51,14 @@ def test_a_table_name_cannot_leave_the_warehouse(spark, tmp_path, name):
         Warehouse(spark, tmp_path)[name]
 
 
+def test_stored_tables_can_be_queried_in_sql(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.save_all({"main.raw.numbers": spark.range(3), "small": spark.range(2)})
+    (tmp_path / "notes.txt").write_text("not a table")
+    assert warehouse.create_views() == ["main_raw_numbers", "small"]
+    assert_rows(spark.sql("SELECT * FROM main_raw_numbers ANTI JOIN small USING (id)"), [(2,)])
+
+
 def test_a_stopped_backfill_goes_on_without_landing_a_window_twice(spark, tmp_path):
     times = frame(
         spark, "time timestamp", [(at(it),) for it in (0, 1, 60, 60, 200, 210, 211)] + [(None,)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, land, landed, plan_of, rows_of
 from tributary.jobs.connections.archived import LandingArchive, source_cursor_stream
 from tributary.jobs.connections.ingest import ingest
-from tributary.jobs.connections.live import land_responses
+from tributary.jobs.connections.live import land_responses, resume_from_links
 from tributary.sinks.table import Warehouse
 from tributary.sources import http
 from tributary.sources.connector import Connector, TableInfo, connect, payload_batches
@@ -258,6 +258,19 @@ def test_fetched_pages_feed_the_tables_of_a_spec(spark, tmp_path):
     assert_rows(ingest(spec, landing, warehouse), [("branches", "branches", "snapshot", 4)])
 
 
+def test_requests_resume_from_the_last_change_link_of_their_scope(spark, tmp_path):
+    home, elsewhere = "https://service.example", "https://elsewhere.example"
+    links = [("a", f"{home}/old"), ("a", f"{home}/new"), ("a", None), ("b", f"{elsewhere}/b")]
+    pages = [
+        (number, "f", scope, 1, None, None, None, 200, json.dumps({"@odata.deltaLink": link}))
+        for number, (scope, link) in enumerate(links)
+    ]
+    landed_pages = Landing(spark, land(tmp_path, "api_pages", pages)).pages("f")
+    requests = requests_for(spark, "f", "/a", "/b", "/c")
+    resumed = resume_from_links(requests, landed_pages, "@odata.deltaLink")
+    assert_rows(resumed.select("url"), [(f"{home}/{path}",) for path in ("new", "b", "c")])
+
+
 def test_lanes_share_the_rate_limit(spark):
     requests = spark.range(8).select(
         F.format_string("https://service.example/%d", "id").alias("url")

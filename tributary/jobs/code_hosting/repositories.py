@@ -25,6 +25,11 @@ ISSUE = (
     Field("label_names", texts_at("name"), "labels"),
     Field("is_pull_request", lambda link: link.is_object, "pull_request"),
 )
+ISSUE_DETAILS = (
+    Field("created_at", "timestamp"),
+    Field("body"),
+    Field("reactions", "map<string, string>"),
+)
 COMMIT = (
     Field("sha"),
     Field("commit_message", path="commit.message"),
@@ -49,7 +54,7 @@ def issue_versions(landing: Landing) -> DataFrame:
         Field("issue_id", "bigint", "id").column(Json("record")),
         owner.alias("repository_owner"),
         name.alias("repository_name"),
-        *project(Json("record"), ISSUE),
+        *project(Json("record"), ISSUE + ISSUE_DETAILS),
         "page_id",
         "record_no",
     )
@@ -104,7 +109,8 @@ REVIEWS = Profile("reviews", reviews, Mode.APPEND)
 
 def ingest_code_issues(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the current version of every issue of every repository in one table."""
-    return ISSUES.land(Landing(spark, data_dir), Warehouse(spark, target)).drop(*ISSUES.ties)
+    issues = ISSUES.land(Landing(spark, data_dir), Warehouse(spark, target))
+    return issues.drop(*ISSUES.ties, *names(ISSUE_DETAILS))
 
 
 def ingest_code_commits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

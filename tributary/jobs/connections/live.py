@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.columns import all_of
+from tributary.functions.json import Json
 from tributary.operators.chains import order_pages
+from tributary.operators.relational import latest
 from tributary.sources.http import Limits, Transport, fetch_pages
 from tributary.sources.landing import SCHEMAS, Landing
 from tributary.sources.paging import Paging
@@ -43,6 +46,26 @@ def land_responses(
     return landed()
 
 
+def resume_from_links(requests: DataFrame, pages: DataFrame, key: str) -> DataFrame:
+    """Point each request at the link with which its scope's last complete read ended.
+
+    Some services have no cursor. They close a read with an opaque link, under ``key`` in the last
+    of the parsed ``pages``, that later serves only what has changed. A scope without one keeps its
+    ``url`` and is read in full, and so does one whose link leads to another host.
+    """
+    scope = ["feed", "scope_key"]
+    links = pages.select(*scope, "page_id", Json("page")[key].text.alias("link")).dropna()
+    same_origin = all_of(
+        F.try_parse_url("link", F.lit(part)) == F.try_parse_url("url", F.lit(part))
+        for part in ("PROTOCOL", "AUTHORITY")
+    )
+    return (
+        requests.join(latest(links, scope, ["page_id"]), scope, "left")
+        .withColumn("url", F.when(same_origin, F.col("link")).otherwise(F.col("url")))
+        .select(requests.columns)
+    )
+
+
 def _settled(pages: DataFrame) -> DataFrame:
     """The requests of which every stripe has ended in a way that another try would not change."""
     stripes_done = F.count_distinct(F.when(F.col("outcome") != "failed", F.col("stripe")))

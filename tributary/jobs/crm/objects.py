@@ -63,7 +63,7 @@ def object_profile(kind: str, key: str = "id", fields: Sequence[Field] = OPEN_CO
     )
 
 
-CONTACTS = object_profile("contacts", "contact_id", CONTACT)
+CONTACTS = object_profile("contacts", "contact_id", CONTACT + OPEN_CONTENT)
 
 
 def ingest_crm_contacts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -23,6 +23,12 @@ STUDY = (
     tagged("modalities", "00080061", all_texts),
     tagged("instance_count", "00201208", first_integer),
 )
+STUDY_DETAILS = (
+    tagged("study_time", "00080030"),
+    tagged("accession_number", "00080050"),
+    tagged("study_description", "00081030"),
+    tagged("series_count", "00201206", first_integer),
+)
 SERIES = (
     SERIES_UID,
     STUDY_UID,
@@ -36,7 +42,7 @@ PLACE = ("page_id", "record_no")
 
 def study_versions(landing: Landing) -> DataFrame:
     studies = page_records(landing.pages("imaging.studies"))
-    return studies.select(*project(Json("record"), STUDY), *PLACE)
+    return studies.select(*project(Json("record"), STUDY + STUDY_DETAILS), *PLACE)
 
 
 def decode_series(pages: DataFrame) -> DataFrame:

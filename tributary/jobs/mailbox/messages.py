@@ -23,15 +23,16 @@ MESSAGE = (
     Field("received_at", from_text(epoch_millis), "internalDate"),
     Field("size_estimate", "bigint", "sizeEstimate"),
 )
+MIME_CONTENT = Field("content", "variant", "payload")
 LOG_POSITION = Field("history_id", "bigint", "id")
 
 _DELETED_AT = "__deleted_at"
 
 
 def message_versions(landing: Landing) -> DataFrame:
-    return landing.records("mail.messages").select(
-        F.col("scope_key").alias("mailbox"), *project(Json("record"), MESSAGE), "record_id"
-    )
+    columns = project(Json("record"), (*MESSAGE, MIME_CONTENT))
+    mailbox = F.col("scope_key").alias("mailbox")
+    return landing.records("mail.messages").select(mailbox, *columns, "record_id")
 
 
 def logged_messages(entries: DataFrame, kind: str) -> DataFrame:

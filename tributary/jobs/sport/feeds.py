@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import NameStyle, parse_double, parse_flag, parse_integer
 from tributary.functions.times import iso_timestamp
-from tributary.functions.xml import Xml
+from tributary.functions.xml import Xml, attribute_in
 from tributary.operators.relational import bind, latest
 from tributary.session import concurrently
 from tributary.sinks.table import Warehouse
@@ -24,9 +24,10 @@ from tributary.sources.xml import XmlSnapshot, provenance, stand_in_id, xml_snap
 class Layout:
     """Which elements of a feed are its records, and which of their fields become columns.
 
-    ``fields`` maps each column to the names that it may go by, and ``parsers`` types the columns
-    that are not text. Within a file the last record of a key wins; without ``keys`` a record is
-    known by its content. ``parameters`` name the parts of the request's ``scope_key``.
+    ``fields`` maps each column to the names that it may go by within the record, and ``inherited``
+    to an attribute of one of the record's ancestors. ``parsers`` types the columns that are not
+    text. Within a file the last record of a key wins; without ``keys`` a record is known by its
+    content. ``parameters`` name the parts of the request's ``scope_key``.
     """
 
     name: str
@@ -34,6 +35,7 @@ class Layout:
     parameters: Sequence[str]
     fields: Mapping[str, Sequence[str]]
     keys: Sequence[str] = ("row_id",)
+    inherited: Mapping[str, str] = field(default_factory=dict)
     parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
     def read(self, files: DataFrame) -> XmlSnapshot:
@@ -42,9 +44,11 @@ class Layout:
         snapshot = xml_snapshot(own, self.path, forms=("elements", "raw_xml"))
         record = Xml(F.col("elements"))
         found = {name: record.find(*aliases) for name, aliases in self.fields.items()}
+        for name, attribute in self.inherited.items():
+            found[name] = attribute_in(F.col("inherited"), attribute)
         rows = bind(snapshot.records, **found, row_id=stand_in_id()).select(
             "scope_key",
-            *self.fields,
+            *found,
             record.attributes.alias("attributes"),
             "record_no",
             "row_id",
@@ -130,9 +134,10 @@ STATISTICS = (
     Layout(
         "rankings",
         "//ListEntry",
-        parameters=("ranking_type", "match_id"),
+        parameters=("match_id",),
         fields=by_own_name("PlayerId", "TeamId", "Rank", "Value"),
-        keys=("player_id", "team_id"),
+        keys=("ranking_type", "player_id", "team_id"),
+        inherited={"ranking_type": "Type"},
         parsers={"rank": parse_integer, "value": parse_double},
     ),
 )

@@ -169,6 +169,15 @@ class Warehouse:
             raise ValueError(f"{name!r} cannot be a table name")
         return Table(self.spark, f"{self.root}/{name}")
 
+    def create_views(self) -> list[str]:
+        """Offer every table to ``spark.sql``, with underscores for dots, and return those names."""
+        views = []
+        for name in sorted(SparkFolder(self.spark, self.root).names(".")):
+            if (table := Table(self.spark, f"{self.root}/{name}")).exists:
+                views.append(name.replace(".", "_"))
+                table.read().createOrReplaceTempView(f"`{views[-1]}`")
+        return views
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""
         table = self[name]

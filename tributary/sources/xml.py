@@ -32,6 +32,24 @@ def _select(root: Element, path: str) -> list[Element]:
     return found
 
 
+def _parse(content: bytes) -> Element:
+    root = ElementTree.fromstring(content)
+    for element in root.iter():
+        element.tag = element.tag.rpartition("}")[2]
+        if any(name[0] == "{" for name in element.attrib):
+            element.attrib = {name.rpartition("}")[2]: it for name, it in element.items()}
+    return root
+
+
+def _inherited_attributes(root: Element) -> dict[Element, dict[str, str]]:
+    """For each element, the attributes of its ancestors, of which the nearest wins."""
+    inherited = {root: {}}
+    for parent in root.iter():
+        if len(parent):
+            inherited |= dict.fromkeys(parent, inherited[parent] | parent.attrib)
+    return inherited
+
+
 def _elements(record: Element) -> list[tuple]:
     elements = list(record.iter())
     parents = {child: position for position, parent in enumerate(elements) for child in parent}
@@ -75,28 +93,27 @@ def xml_records(files: DataFrame, *paths: str, forms: Sequence[str] = ("elements
     """One row per element at a ``record_path`` below each file's root, in the wanted ``forms``.
 
     A path is names joined by ``/``, with ``|`` between alternatives; ``//name`` looks at any
-    depth. ``record_no`` counts from 0 per file and path. Every file also gives one row without a
-    ``record_no``, which holds its ``error`` if it is not well-formed.
+    depth. ``record_no`` counts from 0 per file and path, and ``inherited`` holds the attributes of
+    the record's ancestors. Every file also gives one row without a ``record_no``, which holds its
+    ``error`` if it is not well-formed.
     """
 
     def read(content: bytes | None) -> Iterator[tuple]:
-        no_record = [None] * (2 + len(forms))
+        no_record = [None] * (3 + len(forms))
         try:
-            root = ElementTree.fromstring(content or b"")
+            root = _parse(content or b"")
         except (ElementTree.ParseError, LookupError, ValueError) as error:
             yield str(error), *no_record
             return
-        for element in root.iter():
-            element.tag = element.tag.rpartition("}")[2]
-            if any(name[0] == "{" for name in element.attrib):
-                element.attrib = {name.rpartition("}")[2]: it for name, it in element.items()}
         yield None, *no_record
+        inherited = _inherited_attributes(root)
         for path in paths:
             for number, record in enumerate(_select(root, path)):
-                yield None, path, number, *(_FORMS[form][1](record) for form in forms)
+                delivered = (_FORMS[form][1](record) for form in forms)
+                yield None, path, number, inherited[record], *delivered
 
-    record_columns = "".join(f", {form} {_FORMS[form][0]}" for form in forms)
-    schema = "error string, record_path string, record_no int" + record_columns
+    schema = "error string, record_path string, record_no int, inherited map<string, string>"
+    schema += "".join(f", {form} {_FORMS[form][0]}" for form in forms)
     return unpack(files, "content", read, schema)
 
 
@@ -112,7 +129,7 @@ def xml_snapshot(
     files: DataFrame, *paths: str, forms: Sequence[str] = ("elements",)
 ) -> XmlSnapshot:
     """Read feeds in which a file fetched again replaces the earlier one. Files are parsed once."""
-    parsed = materialize(xml_records(files.drop("content_type"), *paths, forms=forms))
+    parsed = materialize(xml_records(files, *paths, forms=forms))
     outcomes = parsed.where(F.col("record_no").isNull())
     newest = (
         outcomes.where(F.col("error").isNull())
@@ -120,7 +137,7 @@ def xml_snapshot(
         .agg(F.max("file_id").alias("file_id"))
     )
     records = parsed.where(F.col("record_no").isNotNull()).join(newest, "file_id", "left_semi")
-    malformed = outcomes.where(F.col("error").isNotNull()).drop("record_path", "record_no", *forms)
+    malformed = outcomes.dropna(subset="error").select(*files.drop("content").columns, "error")
     return XmlSnapshot(records.drop("error"), malformed)
 
 
