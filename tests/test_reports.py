@@ -27,6 +27,14 @@ def test_a_gap_of_exactly_the_limit_and_midnight_do_not_end_a_session(spark):
     assert_rows(run_report(visits, report), [("p", TODAY, 2, 1, 3, 0.5)])
 
 
+def test_filtered_out_events_still_hold_a_session_together(spark):
+    scroll = {"event_name": "scroll", "page_path": "/c"}
+    visits = events(spark, (0, {"page_path": "/a"}), (25, scroll), (50, {"page_path": "/b"}))
+    metrics = ("sessions", "average_session_seconds", "event_count", "page_count", "active_users")
+    report = Report((), metrics, where="event_name <> 'scroll'")
+    assert_rows(run_report(visits, report), [("p", 1, 3000.0, 2, 2, 1)])
+
+
 def test_options_override_a_preset(spark):
     visits = events(spark, (0, {"browser": "a"}), (1, {"browser": "a"}), (2, {"browser": None}))
     report = preset("traffic_by_country", dimensions=("browser",), having="page_views > 1")

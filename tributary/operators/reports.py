@@ -22,6 +22,7 @@ from tributary.operators.sessions import (
     is_engaged,
     number_sessions,
 )
+from tributary.session import materialize
 
 MAX_DIMENSIONS = 9
 MAX_METRICS = 10
@@ -254,16 +255,18 @@ def _item_facts(events: DataFrame, report: Report, measures: set[str]) -> DataFr
     return _narrow(items.where(_is_selected(report)), report, measures, "item_no")
 
 
-def _with_sessions(
-    events: DataFrame, report: Report, measures: set[str], from_first: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """All events, narrowed and flagged ``_selected``, and the sessions that they form."""
+def _for_sessions(
+    events: DataFrame, report: Report, measures: set[str]
+) -> tuple[DataFrame, list[str]]:
+    """All events, narrowed and flagged ``_selected``, and those of their measures that add up."""
     measures = measures | {"_events", "_purchases"}
     selected = _is_selected(report).alias("_selected")
     narrow = _narrow(events, report, measures, "visitor_id", "event_time", selected)
-    counters = {name: F.col(name) for name in sorted(measures - {"_visitor", "_page"})}
-    sessions = number_sessions(event_fragments(narrow, counters, from_first), report.gap)
-    return narrow, sessions.withColumns(
+    return narrow, sorted(measures - {"_visitor", "_page"})
+
+
+def _rated_sessions(fragments: DataFrame, report: Report) -> DataFrame:
+    return number_sessions(fragments, report.gap).withColumns(
         {
             "_engaged": is_engaged(F.col("_events"), F.col("_purchases")),
             "_bounced": F.col("_events") == 1,
@@ -273,22 +276,42 @@ def _with_sessions(
 
 
 def _session_facts(events: DataFrame, report: Report, measures: set[str]) -> DataFrame:
-    _, sessions = _with_sessions(events, report, measures, [*_event_keys(report), "_selected"])
+    narrow, counters = _for_sessions(events, report, measures)
+    from_first = [*_event_keys(report), "_selected"]
+    fragments = event_fragments(narrow, {name: F.col(name) for name in counters}, from_first)
     loyalty = F.when(F.col("session_no") == 1, "new").otherwise("returning")
     return (
-        sessions.select("*", "first_event.*")
+        _rated_sessions(fragments, report)
+        .select("*", "first_event.*")
         .where("_selected")
         .withColumns({_key(NEW_VS_RETURNING): loyalty, "_visitor": F.col("visitor_id")})
     )
 
 
 def _event_and_session_facts(events: DataFrame, report: Report, measures: set[str]) -> DataFrame:
-    """The selected events, and each session once per report row in which it has one of them."""
-    narrow, sessions = _with_sessions(events, report, measures, [])
-    selected, keys = narrow.where("_selected"), list(_event_keys(report))
-    visits = selected.select(*VISITOR, time_slot("event_time", report.gap).alias("slot"), *keys)
-    by_slot = sessions.select(
+    """The selected events, and each session once per report row in which it has one of them.
+
+    Events are read once, into totals per visitor, slot of time and report row. All events of a
+    slot share a session, so those totals are enough for both kinds of fact.
+    """
+    narrow, counters = _for_sessions(events, report, measures)
+    keys, slot = list(_event_keys(report)), time_slot("event_time", report.gap).alias("slot")
+    row = [
+        F.when(F.col("_selected"), F.col(it)).alias(it) for it in (*keys, *measures - {*counters})
+    ]
+    visits = materialize(
+        narrow.groupBy(*VISITOR, slot, "_selected", *row).agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            *(F.sum(name).alias(name) for name in counters),
+        )
+    )
+    fragments = visits.dropna(subset="visitor_id").select(
+        *VISITOR, "session_start", "session_end", *counters
+    )
+    by_slot = _rated_sessions(fragments, report).select(
         *VISITOR, F.explode("slots").alias("slot"), "session_no", "_engaged", "_bounced", "_seconds"
     )
-    visited = visits.distinct().join(by_slot, [*VISITOR, "slot"]).drop("slot").distinct()
-    return union_all([selected, visited])
+    selected = visits.where("_selected")
+    visited = selected.select(*VISITOR, "slot", *keys).join(by_slot, [*VISITOR, "slot"])
+    return union_all([selected, visited.drop("slot").distinct()])
