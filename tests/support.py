@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -108,3 +109,11 @@ def land(folder: Path, table: str, rows: pa.Table | Iterable[Sequence | dict]) -
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def check_side_by_side(request: Any, check: Callable[[Callable], None]) -> dict[Callable, Future]:
+    """Check the ``job`` of each selected test of a module. One alone idles most cores."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(check, job) for job in jobs}
