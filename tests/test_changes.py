@@ -109,6 +109,21 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert_rows(table.read().groupBy("value").count(), [("0", 19_998), ("1", 1), ("2", 1)])
 
 
+def test_a_table_can_start_in_buckets_and_have_its_key_widened(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    spark.conf.set("spark.tributary.initialBuckets", "16")
+    try:
+        apply_changes(
+            table, frame(spark, SCHEMA, [(it, at(0), False, 0, "a") for it in range(200)]), RULES
+        )
+    finally:
+        spark.conf.unset("spark.tributary.initialBuckets")
+    assert len(table.parts) == 16
+    wider = SCHEMA.replace("key int", "key bigint")
+    apply_changes(table, frame(spark, wider, [(it, at(1), False, 0, "b") for it in (5, 6)]), RULES)
+    assert_rows(table.read().groupBy("value").count(), [("a", 198), ("b", 2)])
+
+
 def test_a_new_column_joins_a_stored_table(spark, tmp_path):
     table = Table(spark, tmp_path)
     apply_changes(table, frame(spark, SCHEMA, [(1, at(0), False, 0, "a")]), RULES)

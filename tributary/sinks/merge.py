@@ -32,18 +32,20 @@ def merge(
 
     Only the parts that hold a changed key are read and rewritten, and only the changed keys are
     folded. ``split_by`` must depend on the keys alone; a date does well where changes are recent.
-    Without it the table is split into hash buckets of the keys, whose number doubles whenever
-    they outgrow ``bucket_bytes``.
+    Without it the table is split into hash buckets of the keys. There are at first
+    ``spark.tributary.initialBuckets``, and twice as many whenever they outgrow ``bucket_bytes``.
     """
-    if not table.exists:
-        table.replace(fold(changes) if fold else changes, marks, split_by)
-        return
     rewrite_all = False
     if split_by is None:
         buckets = _buckets_needed(table, bucket_bytes)
         rewrite_all = buckets == 1 or buckets != table.marks.get("buckets")
-        split_by = F.pmod(F.xxhash64(*map(named, keys)), buckets) if buckets > 1 else None
+        # Keys are hashed as text, so that one keeps its bucket if its type is widened.
+        as_text = [named(key).cast("string") for key in keys]
+        split_by = F.pmod(F.xxhash64(*as_text), buckets) if buckets > 1 else None
         marks = {**(marks or {}), "buckets": buckets}
+    if not table.exists:
+        table.replace(fold(changes) if fold else changes, marks, split_by)
+        return
     with cached(changes):
         touched = None if rewrite_all else parts_holding(changes, split_by)
         stored = table.state(touched)
@@ -56,6 +58,8 @@ def merge(
 
 def _buckets_needed(table: Table, bucket_bytes: int) -> int:
     """Buckets without a hot key are about equal, so the median of a few tells their size."""
+    if not table.exists:
+        return int(table.spark.conf.get("spark.tributary.initialBuckets", "1"))
     sizes = [table.size_in_bytes([part]) for part in table.parts[:9]]
     overfill = median_low(sizes or [0]) // bucket_bytes
     return table.marks.get("buckets", 1) << overfill.bit_length()
