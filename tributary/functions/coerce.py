@@ -42,7 +42,10 @@ def from_text(parse: Callable[[Column], Column]) -> Converter:
 
 
 def as_text(value: Json) -> Column:
-    """Text as it is, a boolean as ``True`` or ``False``, and anything else as compact JSON."""
+    """Text as it is, a boolean as ``True`` or ``False``, and anything else as compact JSON.
+
+    That JSON is canonical: its keys are sorted and its numbers have no trailing zeros.
+    """
     written = value.text
     return (
         F.when(value.is_string, written)

@@ -121,7 +121,8 @@ def ingest_code_commits(spark: SparkSession, data_dir: str, target: str | None =
 def ingest_code_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the reviews of every listed pull request, stamped with its repository and number.
 
-    Pull requests whose reviews were forbidden or missing go to ``reviews_skipped``.
+    Pull requests whose reviews were forbidden or missing go to ``reviews_skipped``. A page counts
+    if its pull request is listed by the run that takes the page, as it is after any fan-out.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)
     parents = warehouse.save("reviews_parents", listed_pull_requests(landing))
