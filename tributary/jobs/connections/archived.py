@@ -11,6 +11,7 @@ from tributary.sinks.table import Warehouse
 from tributary.sources.archive import ArchiveConnector, ArchivedTable
 from tributary.sources.connector import ConnectorSource, connect
 from tributary.sources.payloads import parse_pages, parse_records
+from tributary.storage import SparkFolder
 
 _RECORD_COLUMNS = {
     "record_id": "bigint",
@@ -43,9 +44,8 @@ class LandingArchive(ArchiveConnector):
 
 
 def _archive(spark: SparkSession, data_dir: str) -> ConnectorSource:
-    return connect(
-        spark, LandingArchive, folder=data_dir, pieces=spark.sparkContext.defaultParallelism
-    )
+    folder, pieces = SparkFolder(spark, data_dir).uri, spark.sparkContext.defaultParallelism
+    return connect(spark, LandingArchive, folder=folder, pieces=pieces)
 
 
 def source_batch_read(spark: SparkSession, data_dir: str, *, status: str = "open") -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.storage import open_file_system, write_whole
+from tributary.storage import SparkFolder, open_file_system, write_whole
 
 _ESCAPES_ROOT = r"(?:\A|/)\.{0,2}(?:/|\z)|[\\\x00]"
 
@@ -20,6 +20,7 @@ def write_blobs(blobs: DataFrame, root: str) -> DataFrame:
     """
     if not root:
         raise ValueError("Writing files needs a root folder")
+    uri = SparkFolder(blobs.sparkSession, root).uri
     writable = F.col("payload").isNotNull() & ~F.col("file_path").rlike(_ESCAPES_ROOT)
     described = blobs.withColumns(
         {
@@ -30,7 +31,7 @@ def write_blobs(blobs: DataFrame, root: str) -> DataFrame:
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = open_file_system(root)
+        files, folder = open_file_system(uri)
         for batch in batches:
             for path, payload in zip(batch["file_path"].to_pylist(), batch["payload"], strict=True):
                 if path is not None:

@@ -25,7 +25,7 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
-from tributary.storage import open_file_system, read_whole, write_whole
+from tributary.storage import SparkFolder, open_file_system, read_whole, write_whole
 
 RECORDS_PER_ARROW_BATCH = 2048
 
@@ -215,7 +215,8 @@ class ConnectorSource:
         reader = self.spark.readStream if self.streaming else self.spark.read
         if self.checkpoint:
             feed = "deletes" if deletes else "records"
-            reader = reader.option("positionFile", f"{self.checkpoint}/position-{name}-{feed}")
+            folder = SparkFolder(self.spark, self.checkpoint).uri
+            reader = reader.option("positionFile", f"{folder}/position-{name}-{feed}")
         reader = reader.format(self.connector_type.name).options(**{**self.options, **options})
         as_json = filters if isinstance(filters, str) else json.dumps(filters)
         return reader.load(table=name, deletes=deletes, filters=as_json)

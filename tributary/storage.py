@@ -1,12 +1,12 @@
 """Access to single files: through Spark where there is a session, through Arrow in workers."""
 
-import os
 import posixpath
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
-from urllib.parse import urlsplit
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
@@ -22,6 +22,11 @@ class SparkFolder:
     def _path(self, name: str) -> Any:
         return self._hadoop_path(f"{self._root}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme, so that a worker finds it where Spark does."""
+        return self._fs.makeQualified(self._hadoop_path(self._root)).toString()
+
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._path(name))
 
@@ -47,23 +52,39 @@ class SparkFolder:
 
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path behind a location written the way Spark writes it."""
-    location = urlsplit(uri)
-    if location.scheme in ("", "file"):
-        return LocalFileSystem(), os.path.abspath(location.path if location.scheme else uri)
+    """The file system and path behind a :attr:`SparkFolder.uri`.
+
+    A path without a scheme is refused: Spark would look for it on the cluster's default file
+    system, and a worker on its own disk.
+    """
+    scheme, separator, path = uri.partition(":/")
+    if not separator:
+        raise ValueError(f"{uri} names no file system; pass SparkFolder(spark, path).uri")
+    if scheme == "file":
+        return LocalFileSystem(), "/" + path.lstrip("/")
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def write_whole(files: FileSystem, path: str, content: bytes) -> None:
-    """Write a file so that readers, retried tasks and speculative twins never see part of it."""
+@contextmanager
+def drafted(files: FileSystem, path: str) -> Iterator[NativeFile]:
+    """A stream to a temporary name that becomes ``path`` once the block has ended well.
+
+    Readers, retried tasks and speculative twins therefore never see part of a file.
+    """
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
     files.move(draft, path)
 
 
+def write_whole(files: FileSystem, path: str, content: bytes) -> None:
+    """Make a file appear whole or not at all."""
+    with drafted(files, path) as stream:
+        stream.write(content)
+
+
 def read_whole(files: FileSystem, path: str) -> bytes | None:
     """A file's content, or ``None`` if there is no such file."""
     if files.get_file_info(path).type == FileType.NotFound:
