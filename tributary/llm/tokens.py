@@ -3,15 +3,19 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tributary.llm.batches import binary_array, flat_bytes, text_spans
+from tributary.llm.batches import binary_array, flat_bytes, list_array, text_spans
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -21,6 +25,8 @@ CALL_BYTES = 64 << 10
 
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+# Latin, Greek or Cyrillic letters after at most one space: a byte-level tokenizer keeps them whole.
+PLAIN_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
 
 
 class Encoder:
@@ -28,8 +34,7 @@ class Encoder:
 
     A byte-level tokenizer never merges across the start of white space, nor across a letter and
     the full stop or comma after it, so a text's ids are the ids of those words end to end. Other
-    tokenizers are handed whole texts. Broadcast an encoder: the vocabulary then reaches the
-    executors, and each worker keeps its memo, at most ``MEMO_BYTES``, from task to task.
+    tokenizers are handed whole texts. The memo of answers holds about ``MEMO_BYTES`` at most.
 
     ``path`` defaults to ``DEFAULT_VOCABULARY`` in the folder named by ``TOKENIZER_DIR``.
     """
@@ -80,19 +85,51 @@ class Encoder:
         slots = np.full(len(words), -1)
         slots[asked[known]] = known
         unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._words) + np.arange(len(unknown))
-        fresh = words.take(unknown)
-        learned = [self._tokenize(fresh[span]) for span in text_spans(fresh, CALL_BYTES)]
-        self._words = pa.concat_arrays([self._words, fresh])
-        self._word_ids = pa.concat_arrays([self._word_ids, *learned])
+        is_plain = pc.match_substring_regex(words.take(unknown).view(pa.string()), PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._by_word
+        plain, mixed = unknown[is_plain], unknown[~is_plain]
+        slots[np.concatenate([plain, mixed])] = len(self._words) + np.arange(len(unknown))
+        plain, mixed = words.take(plain), words.take(mixed)
+        of_mixed = [self._tokenize(mixed[span]) for span in text_spans(mixed, CALL_BYTES)]
+        self._words = pa.concat_arrays([self._words, plain, mixed])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._merge(plain), *of_mixed])
         return self._word_ids.take(slots)
 
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids of plain words, straight from the tokenizer's model: they need no splitting."""
+        data, bounds = flat_bytes(words)
+        spelled = _byte_symbols()[data].tobytes().decode("utf-16-le")
+        tokenize = self._tokenizer.model.tokenize
+        ids, ends = [], [0]
+        for start, stop in pairwise(bounds.tolist()):
+            ids += [token.id for token in tokenize(spelled[start:stop])]
+            ends.append(len(ids))
+        return list_array(np.array(ids, ID_TYPE), np.array(ends))
+
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         texts = [word.decode(errors="replace") for word in words.to_pylist()]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], self._word_ids.type)
 
 
+def share(spark: SparkSession, encoder: Encoder) -> Callable[[], Encoder]:
+    """Broadcast an encoder, whose size is that of its vocabulary, and return how a task gets it.
+
+    Each worker unpacks it once and keeps it, with its memo, from task to task. It travels with its
+    code, so executors need neither the vocabulary file nor this package.
+    """
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(encoder)})
+
+    def own_encoder() -> Encoder:
+        if "unpacked" not in shared.value:
+            # A task has one core, on which the tokenizer's own threads would only contend.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["unpacked"] = cloudpickle.loads(shared.value["packed"])
+        return shared.value["unpacked"]
+
+    return own_encoder
+
+
 def _splits_at_words(definition: dict) -> bool:
     """Whether no token of this tokenizer can reach across one of the :func:`_word_starts`."""
     splitter = definition.get("pre_tokenizer") or {}
@@ -102,22 +139,31 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
+            token["rstrip"]
+            or token["single_word"]
+            or token["content"].isalpha()
+            or re.search(r"[\s.,]", token["content"])
             for token in definition.get("added_tokens", ())
         )
     )
 
 
+def _byte_symbols() -> np.ndarray:
+    """How a byte-level vocabulary spells each byte: visible ones as is, others from U+0100 on."""
+    spare = count(0x100)
+    symbols = [byte if byte > 32 and chr(byte).isprintable() else next(spare) for byte in range(256)]
+    return np.array(symbols, "<u2")
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each position in ``data``, and the one past its end, whether a word starts there."""
     is_start = np.zeros(len(data) + 1, bool)
-    second_last, last, byte = data[:-2], data[1:-1], data[2:]
-    maybe_space = last <= ord(" ")
-    is_wide = last >= 0x80
-    for value in WIDE_SPACE_BYTES:
-        maybe_space |= is_wide & (second_last == value)
-    lowered = last | 0x20
-    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
-    is_start[2:-1] = ~maybe_space & ((byte == ord(" ")) | (byte == ord("\n")))
-    is_start[2:-1] |= is_letter & ((byte == ord(".")) | (byte == ord(",")))
+    maybe = np.flatnonzero(data[2:] <= ord(".")) + 2
+    last, byte = data[maybe - 1], data[maybe]
+    after_space = last <= ord(" ")
+    wide = np.flatnonzero(last >= 0x80)
+    after_space[wide] = np.isin(data[maybe[wide] - 2], WIDE_SPACE_BYTES)
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    opens_space = ~after_space & ((byte == ord(" ")) | (byte == ord("\n")))
+    is_start[maybe] = opens_space | after_letter & ((byte == ord(".")) | (byte == ord(",")))
     return is_start
