@@ -76,11 +76,10 @@ def run_sql(statement: str, data_dir: str | Path) -> tuple[list[str], list[tuple
     """The column names and rows of a DuckDB statement over the tables of a landing zone."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.sql(statement)
         return result.columns, result.fetchall()
 

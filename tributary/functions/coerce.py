@@ -12,9 +12,10 @@ a null result for a value that was not null. There are two sets of rules:
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import cache
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,16 +43,13 @@ def from_text(parse: Callable[[Column], Column]) -> Converter:
 
 
 def as_text(value: Json) -> Column:
-    """Text as it is, a boolean as ``True`` or ``False``, and anything else as compact JSON.
-
-    That JSON is canonical: its keys are sorted and its numbers have no trailing zeros.
-    """
+    """Text as it is, a boolean as ``True`` or ``False``, and anything else as compact JSON."""
     written = value.text
     return (
         F.when(value.is_string, written)
         .when(written == "true", "True")
         .when(written == "false", "False")
-        .otherwise(written)
+        .when(written.isNotNull(), value.spelling)
     )
 
 
@@ -118,6 +116,10 @@ def as_parsed_variant(value: Json) -> Column:
     return F.when(value.is_string, parse_document(value.text)).otherwise(as_variant(value))
 
 
+def has_fields(value: Json) -> Column:
+    return F.size(value.fields) > 0
+
+
 @dataclass(frozen=True)
 class Rules:
     """The converters that differ between strict and forgiving readers of a source."""
@@ -127,6 +129,7 @@ class Rules:
     timestamp: Converter
     variant: Converter
     all_or_nothing: bool
+    is_struct: Converter = has_fields
 
     def convert(self, value: Json, data_type: T.DataType) -> Column:
         match data_type:
@@ -175,7 +178,7 @@ class Rules:
         members = [
             self.convert(value[field.name], field.dataType).alias(field.name) for field in data_type
         ]
-        return F.when(F.size(value.fields) > 0, self._whole(F.struct(*members), is_complete))
+        return F.when(self.is_struct(value), self._whole(F.struct(*members), is_complete))
 
     def _array(self, value: Json, data_type: T.ArrayType) -> Column:
         elements = value.elements
@@ -226,16 +229,21 @@ class Field:
     """One declared column of a record.
 
     ``type`` is a Spark type, its DDL text, or a converter. ``path`` is the keys to the value,
-    joined by dots; without one the field's own name is the key.
+    joined by dots; without one there is a single ``key``, by default the field's own name.
     """
 
     name: str
     type: str | T.DataType | Converter = "string"
     path: str | None = None
     required: bool = False
+    key: str | None = None
+
+    @property
+    def source_name(self) -> str:
+        return self.path or (self.name if self.key is None else self.key)
 
     def place(self, record: Json) -> Json:
-        return record[self.name] if self.path is None else record.at(self.path)
+        return record[self.source_name] if self.path is None else record.at(self.path)
 
     def column(self, record: Json, rules: Rules = EXACT) -> Column:
         declared = _parse_type(self.type) if isinstance(self.type, str) else self.type
@@ -254,6 +262,22 @@ def names(fields: Iterable[Field]) -> list[str]:
     return [field.name for field in fields]
 
 
+def with_free_names(fields: Iterable[Field], taken: Iterable[str]) -> list[Field]:
+    """The fields under column names that differ, in any case, from each other and those ``taken``.
+
+    A name in use gets the first free suffix from ``_2`` on. One that starts with two underscores,
+    as bookkeeping columns do, gets the prefix ``field``.
+    """
+    used, free = {name.lower() for name in taken}, []
+    for field in fields:
+        stem = f"field{field.name}" if field.name.startswith("__") else field.name or "field"
+        choices = chain([stem], (f"{stem}_{number}" for number in count(2)))
+        name = next(choice for choice in choices if choice.lower() not in used)
+        used.add(name.lower())
+        free.append(replace(field, name=name, key=field.source_name))
+    return free
+
+
 def project(record: Json, fields: Iterable[Field], rules: Rules = EXACT) -> list[Column]:
     """One typed column per field."""
     return [field.column(record, rules) for field in fields]

@@ -50,3 +50,13 @@ def lookup(table: Mapping[int, int], key: Column, value_type: str = "bigint") ->
     """The entry of a small table of integers, or null. The table becomes one constant."""
     constant = F.from_json(F.lit(json.dumps(table)), f"map<string, {value_type}>")
     return constant[key.cast("string")]
+
+
+def rank_among(ordered: Column, size: int, key: Column) -> Column:
+    """How many of the ``size`` values of a sorted array are at most ``key``, by binary search."""
+    steps = F.array(*(F.lit(1 << bit) for bit in range(size.bit_length(), -1, -1)))
+
+    def advance(rank: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, rank + step - 1) <= key, rank + step).otherwise(rank)
+
+    return F.aggregate(steps, F.lit(0), advance)

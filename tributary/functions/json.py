@@ -9,24 +9,37 @@ from enum import Enum, auto
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tributary.functions.columns import let
+
+# Spark holds at most 128 MiB in a variant, which can take several times the size of its text.
+SURELY_FITS_BYTES = 16 << 20
+
+# An arbitrary token that no source writes, for marking places in JSON text.
+_MARK = "k7Qz1vXe9Rw4"
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
 @dataclass(frozen=True, eq=False)
 class Json:
     """A place in a document: ``Json("record")["user"]["login"].text``.
 
-    Every accessor gives null, or false, where the document has nothing suitable.
+    Every accessor gives null, or false, where the document has nothing suitable. ``source`` is the
+    text that the document was parsed from, for readers that need a value's own spelling.
     """
 
     document: Column | str
     path: str = "$"
+    source: Column | str | None = None
+    keys: tuple[str, ...] = ()
 
     def __getitem__(self, step: str | int) -> "Json":
         if isinstance(step, int):
             return Json(self.document, f"{self.path}[{step}]")
         if "'" in step:
-            return Json(self.fields[step])
-        return Json(self.document, f"{self.path}['{step}']")
+            return Json(self.fields[step], "$", self.source, (*self.keys, step))
+        return Json(self.document, f"{self.path}['{step}']", self.source, (*self.keys, step))
 
     def at(self, dotted_path: str) -> "Json":
         """Follow keys joined by dots. The empty path is this place itself."""
@@ -47,6 +60,16 @@ class Json:
         """A string as it is, any other value as JSON text, and null for a JSON null."""
         return self._as("string")
 
+    @property
+    def spelling(self) -> Column:
+        """Like :attr:`text`, with the key order and number text of the ``source`` if it is known.
+
+        A variant alone has sorted its keys and dropped the trailing zeros of its numbers.
+        """
+        if self.source is None or not self.keys:
+            return self.text
+        return _unquote_numbers(_read_source(self.source, self.keys, T.StringType()))
+
     @property
     def elements(self) -> Column:
         return self._as("array<variant>")
@@ -91,11 +114,52 @@ class Json:
 def parse_document(text: Column) -> Column:
     """The variant that ``text`` spells, or null if it is not valid JSON.
 
-    Spark's parser stops after the first value. Parsing the text inside a wrapper makes it reject
-    trailing content too, such as two records run together on one line.
+    Spark's parser stops after the first value. The text is therefore parsed as the first element
+    of an array and counts only if a mark comes second, which rejects any trailing content, such as
+    two records run together. The parser also gives null for a document that is too large. That
+    must not pass for malformed, so a large text that fails although it looks whole is an error.
+    """
+
+    def only_value(wrapped: Column) -> Column:
+        return F.when(Json(wrapped)[1].text == _MARK, Json(wrapped)[0].value)
+
+    parsed = let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))), only_value)
+    is_too_large = (F.octet_length(text) > SURELY_FITS_BYTES) & text.rlike(r"[\]}]\s*\z")
+    problem = "A JSON document may be too large to parse; land it in smaller pages"
+    return F.coalesce(parsed, F.when(is_too_large, F.raise_error(problem)))
+
+
+def spelled_fields(source: Column | str, key: str) -> Column:
+    """The top-level object ``key`` of a JSON text as a map of each value's :attr:`Json.spelling`.
+
+    Of a key that the object repeats, the last counts.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[[{"value":'), text, F.lit("}]]")))
-    return Json(wrapped)[0][0]["value"].value
+
+    def last_of_each(fields: Column) -> Column:
+        keys, entries = F.map_keys(fields), F.map_entries(fields)
+
+        def is_last(entry: Column, position: Column) -> Column:
+            return ~F.array_contains(F.slice(keys, position + 2, F.size(keys)), entry["key"])
+
+        repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+        return F.when(repeats, F.map_from_entries(F.filter(entries, is_last))).otherwise(fields)
+
+    fields = _read_source(source, (key,), T.MapType(T.StringType(), T.StringType()))
+    return F.transform_values(let(fields, last_of_each), lambda _, value: _unquote_numbers(value))
+
+
+def _read_source(source: Column | str, keys: tuple[str, ...], data_type: T.DataType) -> Column:
+    """The value under ``keys``. Numbers pass as marked strings, so that Spark cannot respell them."""
+    for key in reversed(keys):
+        data_type = T.StructType().add(key, data_type)
+    value = F.from_json(F.regexp_replace(source, _UP_TO_NUMBER, f'$1"{_MARK}$2"'), data_type)
+    for key in keys:
+        value = value.getField(key)
+    return value
+
+
+def _unquote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, rf'"{_MARK}([^"]*)"|\A{_MARK}', "$1")
 
 
 class Arrays(Enum):

@@ -95,13 +95,14 @@ def odata_timestamp(text: Column) -> Column:
 
 def relative_timestamp(text: Column, now: Column) -> Column:
     """``*`` is ``now``; ``*-Nm``, ``*-Nh`` and ``*-Nd`` lie N minutes, hours or days before it."""
-    count = F.regexp_extract(text, r"\A\*-(\d{1,7})[mhd]\z", 1).try_cast("bigint")
+    count = F.regexp_extract(text, r"\A\*-(\d+)[mhd]\z", 1).try_cast("bigint")
     unit = (
         F.when(text.endswith("m"), micros(MINUTE))
         .when(text.endswith("h"), micros(HOUR))
         .otherwise(micros(DAY))
     )
-    earlier = F.timestamp_micros(F.unix_micros(now) - count * unit)
+    since_epoch = F.try_subtract(F.unix_micros(now), F.try_multiply(count, unit))
+    earlier = from_epoch(since_epoch, timedelta(microseconds=1))
     return F.when(text == "*", now).when(text.startswith("*"), earlier)
 
 

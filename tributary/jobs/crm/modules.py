@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.coerce import LENIENT, Field, project
+from tributary.functions.coerce import LENIENT, Field, project, with_free_names
 from tributary.functions.columns import named
 from tributary.functions.json import Json
 from tributary.functions.times import iso_timestamp
@@ -39,6 +39,7 @@ CAMPAIGN_LEAD = (
     Field("email", path="Email"),
     Field("lead_status", path="Lead_Status"),
 )
+_ADDED_WHEN_STORED = (CHANGED_AT, "is_deleted", "valid_from", "valid_to")
 
 # For each scalar type, the column that holds its values when fields are listed one per row.
 _VALUE_COLUMNS = {
@@ -61,8 +62,9 @@ def module_profile(feed: str, fields: Sequence[Field]) -> Profile:
     """A module is a change feed if it records when a row was modified, and a listing otherwise."""
 
     def typed(records: DataFrame, *keep: str) -> DataFrame:
-        record = Json("record")
-        values = project(record, fields, LENIENT)
+        record = Json("record", source="payload")
+        columns = with_free_names(fields, ["record_id", ENTITY_ID.name, *_ADDED_WHEN_STORED])
+        values = project(record, columns, LENIENT)
         return records.select("record_id", ENTITY_ID.column(record), *values, *keep)
 
     def identified(raw: DataFrame) -> DataFrame:
@@ -119,15 +121,19 @@ def conform_from_catalog(
     """
     landing = Landing(spark, data_dir)
     catalog = Catalog.load(landing.table("field_catalog"))
+    modules = {
+        feed: with_free_names([Field(it.name, it.type) for it in fields], ["record_id", FAILED])
+        for feed, fields in catalog.fields.items()
+    }
 
     def typed(feed: str) -> DataFrame:
-        fields = [Field(field.name, field.type) for field in catalog.fields[feed]]
-        return conform(landing.distinct_records(feed), Json("record"), fields, ["record_id"])
+        record = Json("record", source="payload")
+        return conform(landing.distinct_records(feed), record, modules[feed], ["record_id"])
 
-    tables = Warehouse(spark, target).save_all({f"{it}.typed": typed(it) for it in catalog.fields})
+    tables = Warehouse(spark, target).save_all({f"{it}.typed": typed(it) for it in modules})
     listed = [
         rows.select("record_id", F.inline(F.array(*map(_listed_value, scalars))))
-        for rows, fields in zip(tables.values(), catalog.fields.values(), strict=True)
+        for rows, fields in zip(tables.values(), modules.values(), strict=True)
         if (scalars := [field for field in fields if isinstance(field.type, T.AtomicType)])
     ]
     values = ", ".join(f"{name} {kind}" for kind, name in _VALUE_COLUMNS.items())
@@ -140,10 +146,10 @@ def _listed_value(field: Field) -> Column:
     values = {kind: F.lit(None).cast(kind) for kind in _VALUE_COLUMNS}
     values[target_type] = named(field.name)
     return F.struct(
-        F.lit(field.name).alias("field_name"),
+        F.lit(field.source_name).alias("field_name"),
         F.lit(target_type).alias("target_type"),
         *(value.alias(_VALUE_COLUMNS[kind]) for kind, value in values.items()),
-        F.array_contains(FAILED, field.name).alias(FAILED),
+        F.array_contains(FAILED, field.source_name).alias(FAILED),
     )
 
 

@@ -41,8 +41,8 @@ NESTED = (
 def _store_conformed(
     landing: Landing, warehouse: Warehouse, name: str, fields: Sequence[Field], on_error: OnError
 ) -> DataFrame:
-    records = landing.distinct_records("custom.rows")
-    conformed = conform(records, Json("record"), fields, keep=["record_id", "payload"])
+    records, record = landing.distinct_records("custom.rows"), Json("record", source="payload")
+    conformed = conform(records, record, fields, keep=["record_id", "payload"])
     payload_if_failed = F.when(F.size(FAILED) > 0, F.col("payload"))
     with cached(conformed.withColumn("payload", payload_if_failed)) as rows:
         tables = {

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tributary.functions.coerce import Field, as_text, as_variant, names
 from tributary.functions.json import Json
 from tributary.operators.relational import bind
-from tributary.operators.reshape import explode_children
 from tributary.plans.profile import Mode, Profile
 from tributary.sinks.table import Warehouse
 from tributary.sources.files import zipped_json
@@ -48,19 +47,16 @@ def _answers(response: Json) -> Column:
 
 
 def exported_responses(landing: Landing) -> DataFrame:
-    """One row per response, and one without ``response_no`` for an archive that has none."""
-    listed, response = Json("document")["responses"], Json("response")
-    archives = zipped_json(landing.files("survey.responses"))
-    checked = bind(archives, __error=F.coalesce("error", F.when(~listed.is_array, "no responses")))
+    """One row per response, and one without ``response_no`` for an unreadable archive."""
+    responses, response = zipped_json(landing.files("survey.responses"), "responses"), Json("element")
     found = F.struct(*(_metadata(response, field.path).alias(field.path) for field in METADATA))
-    responses = explode_children(checked, listed, "response", outer=True)
     return bind(responses, metadata=F.to_variant_object(found)).select(
         "file_id",
-        "response_no",
+        F.col("element_no").alias("response_no"),
         F.col("scope_key").alias("survey_id"),
         *(field.column(Json("metadata")) for field in METADATA),
         _answers(response).alias("answers"),
-        "__error",
+        F.col("error").alias("__error"),
     )
 
 

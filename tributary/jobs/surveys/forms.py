@@ -1,9 +1,11 @@
 """Form responses, which can be edited and nest their answers in pages and questions."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.coerce import Field, project
+from tributary.functions.coerce import EXACT, Field, has_fields, project
 from tributary.functions.json import Json
 from tributary.functions.text import DECIMAL, matching
 from tributary.operators.relational import join_on
@@ -17,12 +19,15 @@ _ANSWER = "struct<choice_id: string, row_id: string, col_id: string, text: strin
 _QUESTION = f"struct<id: string, answers: array<{_ANSWER}>>"
 _PAGE = f"struct<id: string, questions: array<{_QUESTION}>>"
 
-# Typing turns an empty object into null, at any depth.
+# Typing turns an empty object into null, at any depth. Any other entry is kept, so one that is no
+# object at all still counts as an answer, with null in every field.
+_KEEPING_ENTRIES = replace(EXACT, is_struct=lambda it: F.coalesce(has_fields(it), ~it.is_null))
+
 RESPONSE = (
     Field("response_id", path="id"),
     Field("modified_at", "timestamp", "date_modified"),
     Field("response_status"),
-    Field("metadata", lambda value: F.when(F.size(value.fields) > 0, value.text)),
+    Field("metadata", lambda value: F.when(has_fields(value), value.text)),
     Field("pages", f"array<{_PAGE}>"),
 )
 
@@ -30,7 +35,7 @@ RESPONSE = (
 def response_versions(landing: Landing) -> DataFrame:
     return page_records(landing.pages("forms.responses"), "data").select(
         F.col("scope_key").alias("survey_id"),
-        *project(Json("record"), RESPONSE),
+        *project(Json("record"), RESPONSE, _KEEPING_ENTRIES),
         "page_id",
         "record_no",
     )

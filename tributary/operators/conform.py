@@ -6,7 +6,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.coerce import LENIENT, Field, Rules, project
+from tributary.functions.coerce import LENIENT, Field, Rules, project, with_free_names
 from tributary.functions.columns import named, names_where
 from tributary.functions.json import Json
 from tributary.operators.relational import bind
@@ -30,14 +30,16 @@ def conform(
     """The ``keep`` columns, one typed column per field, and ``FAILED``.
 
     ``FAILED`` lists, sorted, the source fields that did not convert or that are required and
-    missing. Their columns are null.
+    missing. Their columns are null. A field whose name is in use is renamed by
+    :func:`with_free_names`.
     """
+    fields = with_free_names(fields, [*keep, FAILED])
     typed = bind(rows, __typed=F.struct(*project(record, fields, rules)))
     failures = {}
     for field in fields:
         is_null = F.col("__typed")[field.name].isNull()
         broken = is_null if field.required else is_null & ~field.place(record).is_null
-        failures[field.path or field.name] = broken
+        failures[field.source_name] = broken
     return typed.select(*map(named, keep), "__typed.*", names_where(failures).alias(FAILED))
 
 

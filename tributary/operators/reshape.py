@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.columns import all_of, named
-from tributary.functions.json import Arrays, Json, nodes
+from tributary.functions.json import Arrays, Json, nodes, spelled_fields
 from tributary.functions.text import NameStyle, non_empty
 
 
@@ -67,11 +67,10 @@ def association_arrays(edges: DataFrame, owner: str, kinds: Mapping[str, str]) -
 def custom_properties(text: Column, bag: str, standard: Collection[str]) -> Column:
     """The non-null entries of the top-level object ``bag`` that are not ``standard``, as a map.
 
-    Strings stand bare; other values are compact JSON in the source's key order.
+    Strings stand bare; other values are compact JSON in the source's key order and number text.
     """
-    shape = T.StructType().add(bag, T.MapType(T.StringType(), T.StringType()))
     custom = F.map_filter(
-        F.from_json(text, shape)[bag], lambda key, value: ~key.isin(*standard) & value.isNotNull()
+        spelled_fields(text, bag), lambda key, value: ~key.isin(*standard) & value.isNotNull()
     )
     return F.coalesce(custom, F.create_map())
 

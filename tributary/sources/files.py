@@ -7,6 +7,8 @@ and everything after it are left to column expressions.
 
 import csv
 import io
+import json
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
@@ -20,6 +22,7 @@ from tributary.sources.payloads import with_document
 from tributary.sources.unpack import unpack
 
 _ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
+_PUNCTUATION = re.compile(r"[ \t\n\r]*(.?)[ \t\n\r]*")
 
 
 def csv_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,22 +59,67 @@ def json_lines(files: DataFrame) -> DataFrame:
     return parsed.withColumn("record", F.when(Json("record").is_object, F.col("record")))
 
 
-def zipped_json(files: DataFrame) -> DataFrame:
-    """One row per archive: its first ``.json`` member as ``document``, or else an ``error``."""
+def zipped_json(files: DataFrame, array: str) -> DataFrame:
+    """``element_no`` and ``element`` of the top-level ``array`` in each zip's first JSON member.
+
+    The array is cut while unzipping and its elements are parsed one by one, so a member may be of
+    any size. An archive without a valid member that holds the array gives one row with an ``error``.
+    """
 
     def read(content: bytes | None) -> Iterator[tuple]:
         try:
             with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-                member = next(
-                    (it for it in archive.infolist() if it.filename.endswith(".json")), None
-                )
-                text = archive.read(member).decode("utf-8-sig") if member else None
+                members = [it for it in archive.infolist() if it.filename.endswith(".json")]
+                text = archive.read(members[0]).decode("utf-8-sig") if members else None
         except _ARCHIVE_ERRORS as error:
-            yield None, f"unreadable archive: {error}"
+            yield None, None, f"unreadable archive: {error}"
+            return
+        try:
+            spans = None if text is None else _element_spans(text, array)
+        except ValueError:
+            yield None, None, "invalid JSON"
+            return
+        if spans is None:
+            yield None, None, f"no {array}" if members else "no JSON member"
+        for number, span in enumerate(spans or ()):
+            yield number, text[span], None
+
+    elements = unpack(files, "content", read, "element_no int, text string, error string")
+    return with_document(elements, "text", "element").drop("text")
+
+
+def _element_spans(text: str, array: str) -> list[slice] | None:
+    """Where the elements of the top-level ``array`` lie in a JSON text, which must be valid."""
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int)
+
+    def step(at: int, allowed: str) -> tuple[str, int]:
+        found = _PUNCTUATION.match(text, at)
+        if not found[1] or found[1] not in allowed:
+            raise ValueError(f"Expected one of {allowed} at {at}")
+        return found[1], found.end()
+
+    def open_at(at: int, brackets: str) -> tuple[str, int]:
+        sign, at = step(at, brackets[0])
+        return step(at, brackets[1]) if text.startswith(brackets[1], at) else (sign, at)
+
+    if _PUNCTUATION.match(text)[1] != "{":
+        decoder.decode(text)
+        return None
+    spans = None
+    sign, at = open_at(0, "{}")
+    while sign != "}":
+        step(at, '"')
+        key, at = decoder.raw_decode(text, at)
+        _, at = step(at, ":")
+        if key == array and text.startswith("[", at):
+            spans = []
+            sign, at = open_at(at, "[]")
+            while sign != "]":
+                spans.append(slice(at, decoder.raw_decode(text, at)[1]))
+                sign, at = step(spans[-1].stop, ",]")
         else:
-            yield text, None if member else "no JSON member"
-
-    members = unpack(files, "content", read, "text string, error string")
-    parsed = with_document(members, "text", "document")
-    invalid = F.when(F.col("document").isNull(), "invalid JSON")
-    return parsed.withColumn("error", F.coalesce("error", invalid)).drop("text")
+            spans, at = None if key == array else spans, decoder.raw_decode(text, at)[1]
+        sign, at = step(at, ",}")
+    if at < len(text):
+        raise ValueError(f"Unexpected content at {at}")
+    return spans
