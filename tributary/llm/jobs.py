@@ -112,16 +112,18 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every document from 0 (harmless) to 3 (severe), learning from two of three folds.
+def grade_toxicity(spark: SparkSession, data_dir: str, hold_out: bool = False) -> DataFrame:
+    """Grade every document from 0 (harmless) to 3 (severe), and give its expected severity.
 
-    The labels only flag documents as toxic, so the three toxic grades are bands among those.
+    The labels only flag documents as toxic, so the three toxic grades are bands among those. All
+    labels may be learned from unless ``hold_out`` sets one of three folds aside and marks it.
     """
-    docs = corpus_table(spark, data_dir, "documents")
-    labels = corpus_table(spark, data_dir, "labels").where(fold("doc_id", 3) != 1)
-    found = SeverityModel.fit(docs, labels, split_top_grade=3).severity("text").alias("found")
-    graded = docs.select("doc_id", found).select("doc_id", "found.*")
-    return graded.withColumns({"toxic": F.col("grade") > 0, "held_out": fold("doc_id", 3) == 1})
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.lit(hold_out) & (fold("doc_id", 3) == 1)
+    model = SeverityModel.fit(docs, labels.where(~held_out), split_top_grade=3)
+    found = docs.select("doc_id", model.severity("text").alias("found"))
+    graded = found.select("doc_id", (F.col("found.grade") > 0).alias("toxic"), "found.*")
+    return graded.withColumn("held_out", held_out) if hold_out else graded
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Toxicity as a severity grade, by cumulative-link ordinal regression (McCullagh, 1980).
 
-A document's features are the words that it holds. One weight per word is shared by all grades, and
-ordered thresholds cut the weighted sum into them:
-``P(grade > g) = sigmoid(sum of the weights of its words - threshold[g])``.
+A document's features tell which words it holds once, twice or four times, and likewise which stems,
+as those carry over to inflected forms that training never saw. One weight per feature is shared by
+all grades, and ordered thresholds cut the weighted sum into them:
+``P(grade > g) = sigmoid(sum of its weights - threshold[g])``.
 Weights are never negative and are not scaled by length, so harmless text cannot hide abuse.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -22,16 +24,18 @@ from tributary.llm.sampling import labelled_sample
 from tributary.llm.words import BATCH_BYTES, Hasher
 from tributary.session import materialize
 
-# A word is a feature only if its documents' grades lie this many standard errors above the mean.
-MIN_TREND = 3.0
+STEM_LENGTHS = (4, 6)
+REPEATS = (1, 2, 4)
+# A feature counts only if its documents pass some threshold this many standard errors too often.
+MIN_EXCESS = 3.0
 STEPS = 400
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashes of the ``words`` that count, their ``weights``, and the ``thresholds``."""
+    """The hashes of the ``features`` that count, their ``weights``, and the ``thresholds``."""
 
-    words: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -43,8 +47,8 @@ class SeverityModel:
         label: str = "toxic",
         split_top_grade: int = 1,
         max_examples: int = 20_000,
-        max_words: int = 2048,
-        penalty: float = 0.25,
+        max_width: int = 2048,
+        penalty: float = 0.5,
     ) -> Self:
         """Learn the grades in ``labels``, whole numbers from 0 for harmless, from ``docs``.
 
@@ -52,23 +56,23 @@ class SeverityModel:
         the documents of the highest grade, which are then cut into that many equal bands.
 
         Training sees a :func:`labelled_sample` of at most ``max_examples`` whole documents. Spark
-        counts their words and picks the ``max_words`` that rise most clearly with the grade; only
+        counts their features and picks the ``max_features`` that rise most clearly with the grade; only
         the presence of those is gathered. An L1 ``penalty`` takes most weights to zero. Without
         two different grades to learn from, every text gets grade 0.
         """
-        examples = materialize(_word_sets(labelled_sample(docs, labels, label, max_examples)))
-        words = _telling_words(examples, max_words)
-        rows, columns, grades = _design(examples, words)
+        examples = materialize(_feature_sets(labelled_sample(docs, labels, label, max_examples)))
+        features = _telling_features(examples, max_features)
+        rows, columns, grades = _design(examples, features)
         if len(np.unique(grades)) < 2:
-            return cls(words[:0], np.zeros(0), np.array([np.inf]))
-        weights, thresholds = fit_ordinal(rows, columns, grades, len(words), penalty)
+            return cls(features[:0], np.zeros(0), np.array([np.inf]))
+        weights, thresholds = fit_ordinal(rows, columns, grades, len(features), penalty)
         if split_top_grade > 1:
             top = grades == grades.max()
             evidence = np.bincount(rows, weights[columns], len(grades))[top]
             cuts = np.quantile(evidence, np.arange(1, split_top_grade) / split_top_grade)
             grades[top] += np.searchsorted(cuts, evidence)
-            weights, thresholds = fit_ordinal(rows, columns, grades, len(words), penalty)
-        return cls(words[weights > 0], weights[weights > 0], thresholds)
+            weights, thresholds = fit_ordinal(rows, columns, grades, len(features), penalty)
+        return cls(features[weights > 0], weights[weights > 0], thresholds)
 
     def severity(self, text: Column | str) -> Column:
         """A whole text's ``expected_severity``, median ``grade`` and ``toxic_probability``.
@@ -81,7 +85,7 @@ class SeverityModel:
         def severity(texts: pa.Array) -> pa.Array:
             hasher, evidence = Hasher(), np.zeros(len(texts))
             for span in text_spans(texts, BATCH_BYTES):
-                rows, columns = _presence(*hasher.words(texts[span]), self.words)
+                rows, columns = _presence(*text_features(texts[span], hasher), self.features)
                 evidence[span] = np.bincount(rows, self.weights[columns], span.stop - span.start)
             above = sigmoid(evidence[:, None] - self.thresholds)
             fields = {
@@ -94,15 +98,25 @@ class SeverityModel:
         return severity(text)
 
 
+def text_features(texts: pa.Array, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct feature hashes of each text end to end, and the :func:`edges` of the texts."""
+    hashes, bounds = hasher.words(texts, STEM_LENGTHS)
+    per_text = []
+    for start, stop in pairwise(bounds):
+        terms, counts = np.unique(hashes[start:stop], return_counts=True)
+        per_text.append(np.concatenate([terms[counts >= least] ^ least for least in REPEATS]))
+    return np.concatenate(per_text), edges(np.array([len(own) for own in per_text]))
+
+
 def fit_ordinal(
-    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int, penalty: float
+    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood for a sparse 0/1 design matrix.
 
     Thresholds are kept as the first one and the gaps after it. Clipping the gaps at each step keeps
     them in order, and clipping the weights keeps those from going negative.
     """
-    found = {"weights": np.zeros(features), "gaps": np.ones(grades.max())}
+    found = {"weights": np.zeros(width), "gaps": np.ones(grades.max())}
     optimizer = Adam(found, rate=0.2, steps=STEPS)
     for _ in range(STEPS):
         cuts = np.concatenate([[-np.inf], np.cumsum(found["gaps"]), [np.inf]])
@@ -112,43 +126,48 @@ def fit_ordinal(
         narrowness = 1 / np.expm1(np.diff(cuts))[grades]
         to_cuts = np.bincount(grades, lower + narrowness, len(cuts))
         to_cuts -= np.bincount(grades + 1, 1 - upper + narrowness, len(cuts))
-        to_weights = np.bincount(columns, (1 - upper - lower)[rows], features) + penalty
+        to_weights = np.bincount(columns, (1 - upper - lower)[rows], width) + penalty
         optimizer.step({"weights": to_weights, "gaps": np.cumsum(to_cuts[-2:0:-1])[::-1]})
         np.maximum(found["weights"], 0, out=found["weights"])
         np.maximum(found["gaps"][1:], 1e-3, out=found["gaps"][1:])
     return found["weights"], np.cumsum(found["gaps"])
 
 
-def _word_sets(sample: DataFrame) -> DataFrame:
+def _feature_sets(sample: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in sized(batches, "text", BATCH_BYTES):
-            words = list_array(*hasher.words(batch["text"]))
-            yield pa.record_batch({"grade": batch["label"], "words": words})
+            features = list_array(*text_features(batch["text"], hasher))
+            yield pa.record_batch({"grade": batch["label"], "features": features})
 
-    examples = sample.where("label >= 0").mapInArrow(split, "grade int, words array<long>")
-    return examples.withColumn("words", F.array_distinct("words"))
+    return sample.where("label >= 0").mapInArrow(split, "grade int, features array<long>")
 
 
-def _telling_words(examples: DataFrame, limit: int) -> np.ndarray:
-    """The words whose documents have the most clearly raised grades, by a test for trend."""
-    mean, deviation = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    if not deviation:
+def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
+    """The features whose documents are most clearly above one of the thresholds."""
+    counts = dict(examples.groupBy("grade").count().collect())
+    if len(counts) < 2:
         return np.zeros(0, np.int64)
-    trend = (F.sum("grade") - F.count("*") * mean) / (deviation * F.sqrt(F.count("*")))
-    per_word = examples.select("grade", F.explode("words").alias("word")).groupBy("word")
-    scored = per_word.agg(trend.alias("trend"), F.count("*").alias("documents"))
-    telling = scored.where((F.col("trend") >= MIN_TREND) & (F.col("documents") > 1))
-    return telling.orderBy(F.desc("trend"), "word").limit(limit).toArrow()["word"].to_numpy()
+
+    def excess(grade: int) -> Column:
+        share = sum(count for other, count in counts.items() if other > grade) / sum(counts.values())
+        above, documents = F.count_if(F.col("grade") > grade), F.count("*")
+        return (above - documents * share) / F.sqrt(documents * share * (1 - share))
+
+    greatest = F.array_max(F.array(*map(excess, sorted(counts)[:-1]))).alias("excess")
+    per_feature = examples.select("grade", F.explode("features").alias("feature")).groupBy("feature")
+    scored = per_feature.agg(greatest, F.count("*").alias("documents"))
+    telling = scored.where((F.col("excess") >= MIN_EXCESS) & (F.col("documents") > 1))
+    return telling.orderBy(F.desc("excess"), "feature").limit(limit).toArrow()["feature"].to_numpy()
 
 
-def _design(examples: DataFrame, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _design(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows and columns of the ones in the examples' design matrix, and each row's grade."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["words"].value_lengths().to_numpy()
-            rows, columns = _presence(batch["words"].flatten().to_numpy(), edges(sizes), words)
+            sizes = batch["features"].value_lengths().to_numpy()
+            rows, columns = _presence(batch["features"].flatten().to_numpy(), edges(sizes), features)
             bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
             lists = binary_array(columns.astype(np.int32), bounds)
             yield pa.record_batch({"grade": batch["grade"], "columns": lists})
@@ -161,10 +180,10 @@ def _design(examples: DataFrame, words: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _presence(
-    hashes: np.ndarray, bounds: np.ndarray, words: np.ndarray
+    hashes: np.ndarray, bounds: np.ndarray, features: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and one of the ``words`` that it holds, in order."""
-    columns = pc.index_in(hashes, value_set=pa.array(words)).fill_null(-1).to_numpy()
+    """The distinct pairs of a text and one of the ``features`` that it holds, in order."""
+    columns = pc.index_in(hashes, value_set=pa.array(features)).fill_null(-1).to_numpy()
     known = np.flatnonzero(columns >= 0)
     rows = np.searchsorted(bounds, known, "right") - 1
-    return np.divmod(np.unique(rows * len(words) + columns[known]), len(words))
+    return np.divmod(np.unique(rows * len(features) + columns[known]), len(features))

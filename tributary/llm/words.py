@@ -1,6 +1,7 @@
 """Whole texts as sequences of 64-bit word hashes, and Karp-Rabin hashes of their windows."""
 
 import unicodedata
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +42,12 @@ class Hasher:
         count = max(0, len(words) - width + 1)
         return self.stretches(words.view(np.uint64), slice(0, count), slice(width, width + count))
 
-    def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def words(self, texts: pa.Array, stems: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all words of ``texts``, and where each text's start and the last end.
 
         A word is a run of letters, marks and digits in any script, taken in lower case; in scripts
-        without spaces each character is one. A null text has no words.
+        without spaces each character is one. A null text has no words. For each length in
+        ``stems``, a word is followed by the hash of at most that many of its first characters.
         """
         decoded = [text.decode(errors="replace") for text in each_bytes(texts)]
         joined = " ".join(["", *decoded, ""])
@@ -56,7 +58,9 @@ class Hasher:
         cut |= alone[1:] | alone[:-1]
         starts, stops = np.flatnonzero(cut & inside[1:]) + 1, np.flatnonzero(cut & inside[:-1]) + 1
         bounds = edges(np.array([len(text) + 1 for text in decoded]))
-        return self.stretches(folded, starts, stops), np.searchsorted(starts, bounds, "right")
+        ends = np.column_stack([stops, *(np.minimum(stops, starts + length) for length in stems)])
+        hashes = self.stretches(folded, starts[:, None], ends)
+        return hashes.ravel(), np.searchsorted(starts, bounds, "right") * hashes.shape[1]
 
 
 def _folded(points: np.ndarray) -> np.ndarray:
