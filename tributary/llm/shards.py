@@ -6,9 +6,10 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.functions.columns import rank_among
 from tributary.llm.sampling import lottery
 
 MAX_SHARDS = 1 << 16
@@ -35,7 +36,8 @@ def shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
 
 def into_shards(rows: DataFrame, starts: list[int]) -> DataFrame:
     """The rows with the ``shard`` of their ``id``, each shard in a partition of its own."""
-    numbered = rows.withColumn("shard", _rank_among(starts, F.col("id")))
+    table = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
+    numbered = rows.withColumn("shard", rank_among(table, len(starts), F.col("id")))
     return numbered.repartitionById(len(starts) + 1, "shard")
 
 
@@ -48,14 +50,3 @@ def each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterato
             yield from (batch[start:stop] for start, stop in pairwise(changes))
 
     return groupby(pieces(), key=lambda piece: piece["shard"][0].as_py())
-
-
-def _rank_among(starts: list[int], key: Column) -> Column:
-    """How many of the sorted ``starts`` are at most ``key``, by binary search in one constant."""
-    table = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
-    steps = F.array(*(F.lit(1 << bit) for bit in range(len(starts).bit_length(), -1, -1)))
-
-    def advance(rank: Column, step: Column) -> Column:
-        return F.when(F.get(table, rank + step - 1) <= key, rank + step).otherwise(rank)
-
-    return F.aggregate(steps, F.lit(0), advance)
