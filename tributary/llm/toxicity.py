@@ -47,7 +47,7 @@ class SeverityModel:
         label: str = "toxic",
         split_top_grade: int = 1,
         max_examples: int = 20_000,
-        max_width: int = 2048,
+        max_features: int = 2048,
         penalty: float = 0.5,
     ) -> Self:
         """Learn the grades in ``labels``, whole numbers from 0 for harmless, from ``docs``.
