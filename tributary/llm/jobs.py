@@ -112,16 +112,19 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def grade_toxicity(spark: SparkSession, data_dir: str, hold_out: bool = False) -> DataFrame:
+def grade_toxicity(
+    spark: SparkSession, data_dir: str, min_probability: float = 0.25, hold_out: bool = False
+) -> DataFrame:
     """Grade every document from 0 (harmless) to 3 (severe), and give its expected severity.
 
-    The labels only flag documents as toxic, so the three toxic grades are bands among those. All
-    labels may be learned from unless ``hold_out`` sets one of three folds aside and marks it.
+    The labels only flag documents as toxic, so the three toxic grades are bands among those. The
+    default ``min_probability`` takes a missed toxic document to cost three wrongly flagged ones.
+    All labels may be learned from unless ``hold_out`` sets one of three folds aside and marks it.
     """
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.lit(hold_out) & (fold("doc_id", 3) == 1)
     model = SeverityModel.fit(docs, labels.where(~held_out), split_top_grade=3)
-    found = docs.select("doc_id", model.severity("text").alias("found"))
+    found = docs.select("doc_id", model.severity("text", min_probability).alias("found"))
     graded = found.select("doc_id", (F.col("found.grade") > 0).alias("toxic"), "found.*")
     return graded.withColumn("held_out", held_out) if hold_out else graded
 

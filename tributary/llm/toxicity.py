@@ -56,9 +56,9 @@ class SeverityModel:
         the documents of the highest grade, which are then cut into that many equal bands.
 
         Training sees a :func:`labelled_sample` of at most ``max_examples`` whole documents. Spark
-        counts their features and picks the ``max_features`` that rise most clearly with the grade; only
-        the presence of those is gathered. An L1 ``penalty`` takes most weights to zero. Without
-        two different grades to learn from, every text gets grade 0.
+        counts their features and picks the ``max_features`` that rise most clearly with the grade;
+        only the presence of those is gathered. An L1 ``penalty`` takes most weights to zero.
+        Without two different grades to learn from, every text gets grade 0.
         """
         examples = materialize(_feature_sets(labelled_sample(docs, labels, label, max_examples)))
         features = _telling_features(examples, max_features)
@@ -74,11 +74,12 @@ class SeverityModel:
             weights, thresholds = fit_ordinal(rows, columns, grades, len(features), penalty)
         return cls(features[weights > 0], weights[weights > 0], thresholds)
 
-    def severity(self, text: Column | str) -> Column:
-        """A whole text's ``expected_severity``, median ``grade`` and ``toxic_probability``.
+    def severity(self, text: Column | str, min_probability: float = 0.5) -> Column:
+        """A whole text's ``expected_severity``, ``grade`` and ``toxic_probability``.
 
-        The last is the probability of any grade above 0. A null or empty text holds no word and so
-        gets the least severity there is. A text exactly on a threshold takes the higher grade.
+        The grade is the highest that the text reaches with at least ``min_probability``, and the
+        last is the probability of any grade above 0. A null or empty text holds no word and so gets
+        the least severity there is.
         """
 
         @F.arrow_udf("expected_severity double, grade int, toxic_probability double")
@@ -90,7 +91,7 @@ class SeverityModel:
             above = sigmoid(evidence[:, None] - self.thresholds)
             fields = {
                 "expected_severity": above.sum(axis=1),
-                "grade": (above >= 0.5).sum(axis=1, dtype=np.int32),
+                "grade": (above >= min_probability).sum(axis=1, dtype=np.int32),
                 "toxic_probability": above[:, 0],
             }
             return pa.record_batch(fields).to_struct_array()
