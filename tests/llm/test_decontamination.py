@@ -58,6 +58,13 @@ def test_words_ignore_case_punctuation_and_neighbouring_texts():
     assert hashes[0] == hashes[1] == hashes[3] != hashes[2] and hashes[4] == hashes[6] != hashes[5]
 
 
+def test_words_are_the_same_in_many_passes(monkeypatch):
+    texts = pa.array([prose(1), None, "x" * 50, prose(2).replace(" ", "\n")])
+    whole = Hasher().words(texts, stems=(4,))
+    monkeypatch.setattr("tributary.llm.words.CHARACTERS_PER_PASS", 7)
+    assert all(map(np.array_equal, Hasher().words(texts, stems=(4,)), whole))
+
+
 def test_reordered_and_scattered_passages_add_up(spark):
     first, second, third = (" ".join(ITEM[at : at + 6]) for at in (0, 10, 20))
     rows = [

@@ -27,6 +27,7 @@ CHARACTERS_PER_PASS = 1 << 20
 BATCH_BYTES, ROW_BYTES = 256 << 10, 1024
 GRAMS_PER_PRODUCT = 8192
 SUMMING_TASKS = 8
+MAX_LANGUAGES = 10_000
 
 
 def spectrum(text: str, longest: int) -> np.ndarray:
@@ -159,7 +160,10 @@ def _training_sample(docs: DataFrame, per_language: int) -> DataFrame:
     """Distinct ``lang`` and ``text``, with a ``turn``: about the text's rank in its language."""
     labelled = docs.select("lang", "text").where(F.isnotnull("lang"))
     counts = materialize(labelled.groupBy("lang").count())
-    turns = labelled.join(counts, "lang").withColumn("turn", lottery("text") * F.col("count"))
+    if counts.count() > MAX_LANGUAGES:
+        raise ValueError(f"The column lang holds over {MAX_LANGUAGES} languages")
+    sized = labelled.join(F.broadcast(counts), "lang")
+    turns = sized.withColumn("turn", lottery("text") * F.col("count"))
     drawn = turns.where((F.col("turn") < per_language) & F.col("text").rlike(r"\p{L}"))
     return drawn.select("lang", "text", "turn").distinct()
 

@@ -118,8 +118,9 @@ class PivotIndex:
             route,
             f"pivot long, query_ids array<long>, queries array<{self.number}>, floors array<double>",
         )
-        # A crowded pivot has many shards, which adaptive execution spreads over tasks.
-        visits = parcels.join(self.shards.drop("radius", "longest"), "pivot")
+        # Spark takes the parcels for as small as the queries, so it must not broadcast them. A
+        # crowded pivot has many shards, which adaptive execution spreads over tasks.
+        visits = self.shards.drop("radius", "longest").join(parcels.hint("merge"), "pivot")
         return visits.mapInArrow(expand, f"query_id long, vec_id long, score {self.number}")
 
 

@@ -1,5 +1,6 @@
 """Whole texts as sequences of 64-bit word hashes, and Karp-Rabin hashes of their windows."""
 
+import re
 import unicodedata
 from collections.abc import Sequence
 
@@ -9,12 +10,15 @@ import pyarrow as pa
 from tributary.llm.batches import each_bytes, edges
 
 BATCH_BYTES = 256 << 10
+CHARACTERS_PER_PASS = 1 << 20
 # Odd multipliers, so that they have inverses modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 MIXER = 0xD6E8FEB86659FD93
 # Kana and CJK ideographs, which are written without spaces.
 UNSPACED = range(0x3040, 0xA000)
 
+_SPACE = re.compile(r"\s")
+
 
 class Hasher:
     """Polynomial hashes modulo 2**64 of any stretches of a sequence, from its running sum."""
@@ -51,16 +55,28 @@ class Hasher:
         """
         decoded = [text.decode(errors="replace") for text in each_bytes(texts)]
         joined = " ".join(["", *decoded, ""])
-        folded = _folded(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
+        hashes, starts, first = [], [], 0
+        # A long text is taken from white space to white space, which bounds the working arrays.
+        while first < len(joined) - 1:
+            last = _SPACE.search(joined, min(first + CHARACTERS_PER_PASS, len(joined) - 1)).start()
+            found, at = self._words_between_spaces(joined[first : last + 1], stems)
+            hashes.append(found.ravel())
+            starts.append(first + at)
+            first = last
+        bounds = edges(np.array([len(text) + 1 for text in decoded]))
+        words_before = np.searchsorted(np.concatenate(starts), bounds, "right")
+        return np.concatenate(hashes), words_before * (1 + len(stems))
+
+    def _words_between_spaces(self, text: str, stems: Sequence[int]) -> tuple[np.ndarray, ...]:
+        """A row of hashes for each word, and where it starts."""
+        folded = _folded(np.frombuffer(text.encode("utf-32-le"), np.uint32))
         inside = folded != 0
         cut = inside[1:] != inside[:-1]
         alone = (folded >= UNSPACED.start) & (folded < UNSPACED.stop)
         cut |= alone[1:] | alone[:-1]
         starts, stops = np.flatnonzero(cut & inside[1:]) + 1, np.flatnonzero(cut & inside[:-1]) + 1
-        bounds = edges(np.array([len(text) + 1 for text in decoded]))
         ends = np.column_stack([stops, *(np.minimum(stops, starts + length) for length in stems)])
-        hashes = self.stretches(folded, starts[:, None], ends)
-        return hashes.ravel(), np.searchsorted(starts, bounds, "right") * hashes.shape[1]
+        return self.stretches(folded, starts[:, None], ends), starts
 
 
 def _folded(points: np.ndarray) -> np.ndarray:
