@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, frame, rows_of
 from tributary.operators.changes import DELETED, ChangeRules, fold_current, scd1, scd2
 from tributary.operators.snapshots import newest_listing
+from tributary.operators.ordering import slice_of
 from tributary.sinks.merge import apply_changes, apply_snapshot, apply_snapshots, merge
 from tributary.sinks.table import Table
 
@@ -91,34 +92,56 @@ def test_ties_without_tie_columns_do_not_depend_on_arrival(spark):
     assert rows_of(forward) == rows_of(backward)
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+def rows_in_last_patch(table):
+    return table.spark.read.parquet(table.locations()[1][-1]).count()
+
+
+def test_a_scattered_batch_writes_only_its_own_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tributary.sinks.table.MAX_PATCHES", 2)
     table = Table(spark, tmp_path)
 
     def upsert(keys, minute):
         changes = frame(spark, SCHEMA, [(key, at(minute), False, 0, str(minute)) for key in keys])
-        merge(table, changes, RULES.keys, partial(fold_current, rules=RULES), bucket_bytes=40_000)
-        return set(table.state().inputFiles())
+        merge(table, changes, RULES.keys, partial(fold_current, rules=RULES))
 
     upsert(range(20_000), 0)
-    before = upsert([1], 1)
-    buckets = table.marks["buckets"]
-    after = upsert([2], 2)
+    first_files, written = set(table.state().inputFiles()), []
+    for minute, keys in enumerate([range(0, 20_000, 1000), [0, 1], [1, 2]], 1):
+        upsert(keys, minute)
+        written.append(rows_in_last_patch(table))
 
-    assert table.marks["buckets"] == buckets == len(table.parts) > 1
-    assert len({file.rpartition("/")[0] for file in before - after}) == 1
-    assert_rows(table.read().groupBy("value").count(), [("0", 19_998), ("1", 1), ("2", 1)])
+    assert written == [20, 2, 22] and first_files < set(table.state().inputFiles())
+    counts = [("0", 19_978), ("1", 19), ("2", 1), ("3", 2)]
+    assert_rows(Table(spark, tmp_path).read().groupBy("value").count(), counts)
+    table.compact()
+    assert table.locations()[1] == [] and len(table.obsolete_folders()) == 4
+    assert_rows(table.read().groupBy("value").count(), counts)
 
 
-def test_a_table_can_start_in_buckets_and_have_its_key_widened(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    spark.conf.set("spark.tributary.initialBuckets", "16")
-    try:
-        apply_changes(
-            table, frame(spark, SCHEMA, [(it, at(0), False, 0, "a") for it in range(200)]), RULES
-        )
-    finally:
-        spark.conf.unset("spark.tributary.initialBuckets")
-    assert len(table.parts) == 16
+def test_one_change_does_not_copy_a_long_history(spark, tmp_path):
+    table, versions = Table(spark, tmp_path), [(1, at(it), False, 0, str(it)) for it in range(5000)]
+    written = []
+    apply_changes(table, frame(spark, SCHEMA, versions), RULES, history=True)
+    for change in (versions[70], (1, at(70.5), False, 0, "late")):
+        apply_changes(table, frame(spark, SCHEMA, [change]), RULES, history=True)
+        written.append(rows_in_last_patch(table))
+    assert written == [0, 2] and table.read().count() == 5001
+
+
+@pytest.mark.parametrize(
+    "sequence", ["lpad(id, 20, '0')", "1740000000000 + 5000 * id", "timestamp_micros(id)"]
+)
+def test_a_hot_key_is_cut_into_a_few_even_slices_whatever_its_sequence(spark, sequence):
+    rows = spark.range(100_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key", f"{sequence} AS at")
+    sliced = rows.withColumn("slice", slice_of(rows, ["key"], "at")).where("key = 0")
+    slices = sorted(rows_of(sliced.groupBy("slice").agg(F.min("id"), F.max("id"), F.count("*"))))
+    assert 16 <= len(slices) <= 64 and max(count for *_, count in slices) < 5000
+    assert all(earlier[2] < later[1] for earlier, later in zip(slices, slices[1:]))
+
+
+def test_a_table_can_have_its_key_widened(spark, tmp_path):
+    table, first = Table(spark, tmp_path), [(it, at(0), False, 0, "a") for it in range(200)]
+    apply_changes(table, frame(spark, SCHEMA, first), RULES)
     wider = SCHEMA.replace("key int", "key bigint")
     apply_changes(table, frame(spark, wider, [(it, at(1), False, 0, "b") for it in (5, 6)]), RULES)
     assert_rows(table.read().groupBy("value").count(), [("a", 198), ("b", 2)])

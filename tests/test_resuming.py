@@ -61,13 +61,13 @@ RUN_BY_RUN = {
 
 def stop_after_each_write(monkeypatch):
     """Make every table write succeed and then kill its job, before Spark commits the batch."""
-    write = Table._write
+    write = Table._publish
 
-    def write_and_stop(*arguments):
-        write(*arguments)
+    def write_and_stop(*arguments, **changes):
+        write(*arguments, **changes)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(Table, "_write", write_and_stop)
+    monkeypatch.setattr(Table, "_publish", write_and_stop)
 
 
 def assert_as_in_one_run(spark, job, result, data_dir):

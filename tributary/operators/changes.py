@@ -106,11 +106,8 @@ def fold_history(changes: DataFrame, rules: ChangeRules) -> DataFrame:
     """
     sequence = F.col(rules.sequence_by)
     sequenced = changes.drop(HIDDEN, "valid_from", "valid_to").where(sequence.isNotNull())
-    distinct = latest(
-        sequenced.withColumn("valid_from", sequence),
-        [*rules.keys, "valid_from"],
-        rules.order(sequenced),
-    )
+    dated = sequenced.withColumn("valid_from", sequence)
+    distinct = latest(dated, [*rules.keys, "valid_from"], rules.order(sequenced))
     keys = [named(key) for key in rules.keys]
     in_slice = Window.partitionBy(*keys, "__slice").orderBy("valid_from")
     in_key = Window.partitionBy(*keys).orderBy("valid_from")
@@ -124,7 +121,7 @@ def fold_history(changes: DataFrame, rules: ChangeRules) -> DataFrame:
         return F.expr(f"lead({times}) IGNORE NULLS").over(window)
 
     sliced = (
-        distinct.withColumn("__slice", slice_of(distinct, "valid_from"))
+        distinct.withColumn("__slice", slice_of(dated, rules.keys, "valid_from"))
         .withColumns(
             {
                 "__is_first": F.row_number().over(in_slice) == 1,

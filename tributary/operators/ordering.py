@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.columns import floor_div
+from tributary.functions.columns import floor_div, named, rank_among
 from tributary.functions.times import time_slot
 from tributary.session import materialize
 
 NUMBERS_PER_SLICE = 4096
-_ISO_HOUR_LENGTH = len("2025-03-01T00")
+SLICES_PER_PARTITION = 8
+MAX_SLICES = 16_384
+SAMPLES_PER_SLICE = 16
 
 
 def slice_width(spark: SparkSession) -> timedelta:
@@ -25,19 +27,29 @@ def slice_width(spark: SparkSession) -> timedelta:
     return timedelta(seconds=float(spark.conf.get("spark.tributary.sliceSeconds", "3600")))
 
 
-def slice_of(rows: DataFrame, order: str) -> Column:
-    """A coarse form of the column ``order`` that never decreases as the column grows."""
-    value = F.col(order)
-    match rows.schema[order].dataType:
-        case T.TimestampType():
-            return time_slot(value, slice_width(rows.sparkSession))
-        case T.TimestampNTZType() | T.StringType():
-            return F.substring(value.cast("string"), 1, _ISO_HOUR_LENGTH)
-        case T.IntegralType():
-            return floor_div(value, NUMBERS_PER_SLICE)
-        case T.NumericType():
-            return F.floor(value / NUMBERS_PER_SLICE)
-    return value
+def slice_of(rows: DataFrame, keys: Sequence[str], order: str) -> Column:
+    """A number that never decreases along each key's ``order``, whatever the type of that column.
+
+    The table is cut into ranges of key and order, a few for each shuffle partition, at the
+    quantiles of a bounded sample. A key thus gets slices in proportion to its rows, however they
+    are spaced, and most keys get one.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
+    place = F.struct(F.xxhash64(*map(named, keys)).alias("key"), F.col(order).alias("at"))
+    places = rows.select(place.alias("place"))
+    sample = places.orderBy(F.xxhash64("place")).limit(slices * SAMPLES_PER_SLICE)
+    in_order = F.sort_array(F.collect_list("place"))
+    edges = sample.agg(F.filter(in_order, lambda _, at: at % SAMPLES_PER_SLICE == 0).alias("edges"))
+    [as_text] = edges.select(F.to_json("edges")).first()
+    return rank_among(F.from_json(F.lit(as_text), edges.schema["edges"].dataType), slices, place)
+
+
+def even_slice_of(rows: DataFrame, order: str) -> Column:
+    """Slices of one width, for sample times and frame numbers, which come at a bounded rate."""
+    if isinstance(rows.schema[order].dataType, T.IntegralType):
+        return floor_div(F.col(order), NUMBERS_PER_SLICE)
+    return time_slot(F.col(order), slice_width(rows.sparkSession))
 
 
 def with_previous(
@@ -61,7 +73,7 @@ def _with_neighbour(
         return {prefix + name: F.lag(of + name, lag).over(window) for name in columns}
 
     in_slice = Window.partitionBy(*keys, "__slice").orderBy(order)
-    sliced = rows.withColumn("__slice", slice_of(rows, order)).repartition(*keys, "__slice")
+    sliced = rows.withColumn("__slice", even_slice_of(rows, order)).repartition(*keys, "__slice")
     inner = (
         sliced.withColumns({**neighbour(in_slice), "__neighbour": F.lag(order, lag).over(in_slice)})
         .dropna(subset="__neighbour")

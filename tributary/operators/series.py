@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.columns import finite
 from tributary.functions.times import MINUTE, Grid, micros, time_slot
-from tributary.operators.ordering import slice_of, with_next
+from tributary.operators.ordering import even_slice_of, with_next
 from tributary.operators.relational import join_on, latest, union_all
 from tributary.session import materialize
 
@@ -169,7 +169,7 @@ def values_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     instants = probes.select(TAG, F.col("query_time").alias("sample_time")).distinct()
     timeline = (
         union_all([samples, instants])
-        .withColumn("slice", slice_of(samples, "sample_time"))
+        .withColumn("slice", even_slice_of(samples, "sample_time"))
         .repartition(TAG, "slice")
         .withColumn("sample", F.when(F.isnotnull("reading"), _sample("sample_time", "reading")))
         .withColumn("before", nearest("lag", "sample", in_slice))

@@ -2,77 +2,70 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from statistics import median_low
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import named
 from tributary.operators.changes import HIDDEN, ChangeRules, fold_current, fold_history
-from tributary.operators.relational import join_on, union_all
+from tributary.operators.relational import content_of, join_on, union_all
 from tributary.operators.snapshots import diff_snapshots, run_numbers, snapshot_history
 from tributary.session import cached
-from tributary.sinks.table import Marks, Table, parts_holding
+from tributary.sinks.table import Marks, Table
 
 Fold = Callable[[DataFrame], DataFrame]
 
-BUCKET_BYTES = 1 << 30
-
 
 def merge(
     table: Table,
     changes: DataFrame,
     keys: Sequence[str],
-    fold: Fold | None = None,
+    fold: Fold,
     marks: Marks | None = None,
-    split_by: Column | None = None,
-    bucket_bytes: int = BUCKET_BYTES,
+    row_key: Sequence[str] = (),
 ) -> None:
-    """Replace the stored rows of every changed key by its changes, or by ``fold`` of the two.
+    """Replace the stored rows of every changed key by ``fold`` of them and its changes.
 
-    Only the parts that hold a changed key are read and rewritten, and only the changed keys are
-    folded. ``split_by`` must depend on the keys alone; a date does well where changes are recent.
-    Without it the table is split into hash buckets of the keys. There are at first
-    ``spark.tributary.initialBuckets``, and twice as many whenever they outgrow ``bucket_bytes``.
+    The table is scanned once, for the changed keys, and only their new rows are written. Where a
+    key has many rows that the fold never removes, ``row_key`` names the columns that tell them
+    apart. Only rows that differ from the stored ones are then written, so that one change to a key
+    with a long history does not copy that history.
     """
-    rewrite_all = False
-    if split_by is None:
-        buckets = _buckets_needed(table, bucket_bytes)
-        rewrite_all = buckets == 1 or buckets != table.marks.get("buckets")
-        # Keys are hashed as text, so that one keeps its bucket if its type is widened.
-        as_text = [named(key).cast("string") for key in keys]
-        split_by = F.pmod(F.xxhash64(*as_text), buckets) if buckets > 1 else None
-        marks = {**(marks or {}), "buckets": buckets}
     if not table.exists:
-        table.replace(fold(changes) if fold else changes, marks, split_by)
+        table.replace(fold(changes), marks)
         return
     with cached(changes):
-        touched = None if rewrite_all else parts_holding(changes, split_by)
-        stored = table.state(touched)
         changed_keys = changes.select(*map(named, keys)).distinct()
-        affected = join_on(stored, changed_keys, keys, "left_semi")
-        unaffected = join_on(stored, changed_keys, keys, "left_anti")
-        fresh = fold(union_all([affected, changes])) if fold else changes
-        table.replace(union_all([fresh, unaffected]), marks, split_by, touched)
+        affected = join_on(table.state(), changed_keys, keys, "left_semi")
+        if not row_key:
+            table.patch(fold(union_all([affected, changes])), keys, marks)
+            return
+        with cached(affected):
+            fresh = fold(union_all([affected, changes]))
+            table.patch(_differing(fresh, affected), [*keys, *row_key], marks)
 
 
-def _buckets_needed(table: Table, bucket_bytes: int) -> int:
-    """Buckets without a hot key are about equal, so the median of a few tells their size."""
-    if not table.exists:
-        return int(table.spark.conf.get("spark.tributary.initialBuckets", "1"))
-    sizes = [table.size_in_bytes([part]) for part in table.parts[:9]]
-    overfill = median_low(sizes or [0]) // bucket_bytes
-    return table.marks.get("buckets", 1) << overfill.bit_length()
+def _differing(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    content = content_of(fresh, fresh.columns).alias("__content")
+    known = union_all([fresh.limit(0), stored]).select(content)
+    return fresh.select("*", content).join(known, "__content", "left_anti").drop("__content")
 
 
 def not_yet_in(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """One row per ``identity`` that the table does not hold; all rows if there is no identity."""
+    """One row per ``identity`` that the table does not hold; all rows if there is no identity.
+
+    The first column of the identity is a landing position. Only the range of it that ``rows`` span
+    is read from the table, which lets Parquet skip the files of earlier batches.
+    """
     if not identity:
         return rows
     once_each = rows.dropDuplicates(list(identity))
     if not table.exists:
         return once_each
-    return join_on(once_each, table.read().select(*identity), identity, "left_anti")
+    position = named(identity[0])
+    in_range = position.between(*rows.agg(F.min(position), F.max(position)).first())
+    stored = table.read().where(in_range | position.isNull()).select(*identity)
+    return join_on(once_each, stored, identity, "left_anti")
 
 
 def apply_changes(
@@ -85,7 +78,7 @@ def apply_changes(
 ) -> None:
     """Merge a change feed into a table of current state, or of all versions."""
     fold = partial(fold_history if history else fold_current, rules=rules)
-    merge(table, changes, rules.keys, fold, marks)
+    merge(table, changes, rules.keys, fold, marks, row_key=["valid_from"] if history else [])
 
 
 def apply_snapshot(table: Table, listing: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,13 +4,16 @@ Every write goes to a new folder and takes effect only when a small version file
 table's folders is published after it. A job that dies in between leaves the table as it was, and
 a DataFrame that was read earlier stays valid. Nothing is ever overwritten or deleted. A table has
 one writer at a time.
+
+An update is written as a *patch*: the new rows of the keys that it touches, and nothing else.
+Readers take each key's rows from the newest patch that has it, until a compaction folds them in.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
@@ -19,16 +22,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.functions.columns import named
 from tributary.functions.text import non_empty
 from tributary.operators.changes import visible
+from tributary.operators.relational import join_on, union_all
 from tributary.session import concurrently, new_folder
 from tributary.storage import SparkFolder
 
 Marks = Mapping[str, Any]
 
 _PART = "__part"
+_PATCH = "__patch"
 _WHOLE = ""
 
+MAX_PATCHES = 16
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -36,6 +44,8 @@ class _Version:
     schema: dict | None = None
     parts: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    patches: list[str] = field(default_factory=list)
+    patch_keys: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -58,6 +68,11 @@ class Table:
     def exists(self) -> bool:
         return self._version.number > 0
 
+    @property
+    def version(self) -> int:
+        """How many writes the table has taken."""
+        return self._version.number
+
     @property
     def marks(self) -> Marks:
         return self._version.marks
@@ -79,15 +94,23 @@ class Table:
         """Like :meth:`read`, but with tombstones and other bookkeeping."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        folders = [f"{self.path}/{folder}" for folder in self._folders(parts)]
-        return self.spark.read.schema(T.StructType.fromJson(self._version.schema)).parquet(*folders)
+        rows = self._scan(self._folders(parts))
+        if not self._version.patches:
+            return rows
+        return _overlaid(rows, self._patched_rows(), self._version.patch_keys)
 
-    def size_in_bytes(self, parts: Collection[str] | None = None) -> int:
-        return sum(map(self._files.size, self._folders(parts)))
+    @property
+    def patch_keys(self) -> list[str]:
+        return self._version.patch_keys
+
+    def locations(self) -> tuple[list[str], list[str]]:
+        """The folders of the table's rows, and those of its patches from the oldest on."""
+        folders = [f"{self.path}/{folder}" for folder in self._folders()]
+        return folders, [f"{self.path}/{patch}" for patch in self._version.patches]
 
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, for a retention job to expire."""
-        live = set(self._folders())
+        live = {*self._folders(), *self._version.patches}
         obsolete = []
         for write in (f"data/{name}" for name in self._files.names("data")):
             parts = [f"{write}/{name}" for name in self._files.names(write) if _PART in name]
@@ -112,6 +135,59 @@ class Table:
         kept = {part: it for part, it in self._version.parts.items() if part not in replaced}
         self._write(rows, split_by, kept, marks)
 
+    def patch(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
+        """Put ``rows`` in the place of the stored rows with their ``keys``, writing only them.
+
+        So that readers need not open ever more patches, every ``MAX_PATCHES`` become one.
+        """
+        if not self.exists:
+            self.replace(rows, marks)
+            return
+        earlier = self._version.patches
+        if self.parts != [_WHOLE] or earlier and list(keys) != self._version.patch_keys:
+            self.replace(_overlaid(self.state(), rows, keys), marks)
+            return
+        if len(earlier) >= MAX_PATCHES:
+            rows, earlier = _overlaid(self._patched_rows(), rows, keys), []
+        folder = self._new_folder()
+        rows.write.parquet(f"{self.path}/{folder}")
+        schema = union_all([rows, self._scan([])]).schema.jsonValue()
+        self._publish(marks, schema=schema, patches=[*earlier, folder], patch_keys=list(keys))
+
+    def refer_to(self, other: "Table", parts: Collection[str], columns: Sequence[str]) -> None:
+        """Make this table some parts and columns of a neighbouring one, without copying a row."""
+        beside = f"../{other.path.rpartition('/')[2]}"
+        schema = other.state(()).select(*map(named, columns)).schema.jsonValue()
+        shared = {part: [f"{beside}/{it}" for it in other._folders([part])] for part in parts}
+        self._publish(None, schema=schema, parts=shared, patches=[])
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, if it has patches or many appends and is not split."""
+        if self.parts == [_WHOLE] and len(self._folders()) + len(self._version.patches) > 1:
+            self.replace(self.state())
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(T.StructType.fromJson(self._version.schema))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _patched_rows(self) -> DataFrame:
+        """For each patched key, its rows in the newest patch that has any."""
+        patches, keys = self._version.patches, self._version.patch_keys
+        if len(patches) == 1:
+            return self._scan(patches)
+        rows = union_all(self._scan([it]).withColumn(_PATCH, F.lit(n)) for n, it in enumerate(patches))
+        newest = rows.groupBy(*map(named, keys)).agg(F.max(_PATCH).alias(_PATCH))
+        return join_on(rows, newest, [*keys, _PATCH], "left_semi").drop(_PATCH)
+
+    def _new_folder(self) -> str:
+        return f"data/{self._version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _publish(self, marks: Marks | None, **changes: Any) -> None:
+        number, marks = self._version.number + 1, {**self.marks, **(marks or {})}
+        version = replace(self._version, number=number, marks=marks, **changes)
+        self._files.publish(f"_versions/{number:08d}.json", json.dumps(asdict(version)))
+        self._version = version
+
     def _folders(self, parts: Collection[str] | None = None) -> list[str]:
         wanted = self.parts if parts is None else parts
         return [folder for part in wanted for folder in self._version.parts.get(part, ())]
@@ -123,8 +199,9 @@ class Table:
         kept: dict[str, list[str]],
         marks: Marks | None,
     ) -> None:
-        number = self._version.number + 1
-        folder = f"data/{number:08d}-{uuid.uuid4().hex[:8]}"
+        if kept and self._version.patches:
+            raise ValueError(f"{self.path} has patches; compact it before adding rows without keys")
+        folder = self._new_folder()
         if split_by is None:
             rows.write.parquet(f"{self.path}/{folder}")
             written = {_WHOLE: folder}
@@ -142,9 +219,11 @@ class Table:
         if kept:
             earlier = self._version.schema["fields"]
             schema["fields"] += [it for it in earlier if it["name"] not in rows.columns]
-        version = _Version(number, schema, parts, {**self.marks, **(marks or {})})
-        self._files.publish(f"_versions/{number:08d}.json", json.dumps(asdict(version)))
-        self._version = version
+        self._publish(marks, schema=schema, parts=parts, patches=[])
+
+
+def _overlaid(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return union_all([new, join_on(old, new.select(*map(named, keys)), keys, "left_anti")])
 
 
 def part_name(split_by: Column) -> Column:
@@ -169,14 +248,22 @@ class Warehouse:
             raise ValueError(f"{name!r} cannot be a table name")
         return Table(self.spark, f"{self.root}/{name}")
 
+    def tables(self) -> dict[str, Table]:
+        """The tables that have been written, by name."""
+        names = sorted(SparkFolder(self.spark, self.root).names("."))
+        found = {name: Table(self.spark, f"{self.root}/{name}") for name in names}
+        return {name: table for name, table in found.items() if table.exists}
+
     def create_views(self) -> list[str]:
         """Offer every table to ``spark.sql``, with underscores for dots, and return those names."""
-        views = []
-        for name in sorted(SparkFolder(self.spark, self.root).names(".")):
-            if (table := Table(self.spark, f"{self.root}/{name}")).exists:
-                views.append(name.replace(".", "_"))
-                table.read().createOrReplaceTempView(f"`{views[-1]}`")
-        return views
+        views = {name.replace(".", "_"): table for name, table in self.tables().items()}
+        for name, table in views.items():
+            table.read().createOrReplaceTempView(f"`{name}`")
+        return list(views)
+
+    def compact(self) -> None:
+        """Compact all tables. Run it between ingests, as often as reading speed calls for."""
+        concurrently(self.spark, [table.compact for table in self.tables().values()])
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""

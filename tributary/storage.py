@@ -16,7 +16,7 @@ class SparkFolder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = root
+        self._root = str(root)
         self._fs = self._path(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, name: str) -> Any:

@@ -26,7 +26,7 @@ def stream_calculated(
     """Keep :func:`series.calculate` of a stream of raw samples in ``results``.
 
     A correction has to replace the very sample it corrects, so every read is logged in
-    ``readings``. Both tables are split by day, and only the intervals that a batch touches are
+    ``readings``. That log is split by day, and only the intervals that a batch touches are
     calculated anew. One that corrections have emptied stays as a hidden row.
     """
     key, window = (series.TAG, "window_start"), series.window_start(interval)
@@ -43,7 +43,7 @@ def stream_calculated(
             reads = union_all([batch, logged.join(touched, list(key), "left_semi")])
         calculated = series.calculate(series.apply_corrections(reads), interval)
         fresh = calculated.withColumn(HIDDEN, F.col("sample_count") == 0)
-        merge(results, fresh, key, marks=marks, split_by=utc_date("window_start"))
+        results.patch(fresh, key, marks)
 
     # Whether the log already holds the batch does not matter, as repeated reads count once.
     run_stream(
