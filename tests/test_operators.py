@@ -109,8 +109,7 @@ def test_trees_of_any_depth_leave_out_cycles_and_orphans(spark):
     assert_rows(roll_up(nodes.withColumn("size", F.lit(1)), {"size": F.sum}), [*sizes, ("leaf", 1)])
 
 
-@pytest.mark.parametrize("short", [0, 5, 1000])
-def test_short_and_long_page_chains_are_ordered_alike(spark, short):
+def test_short_and_long_page_chains_are_ordered_alike(spark):
     endings = {"complete": None, "broken": "lost", "looped": "2"}
     pages, expected = [], [("refused", 0, None, "failed")]
     for outcome, last_token in endings.items():
@@ -132,7 +131,7 @@ def test_short_and_long_page_chains_are_ordered_alike(spark, short):
         "request string, page_id long, page_token string, next_token string, ok boolean",
         pages,
     )
-    assert_rows(order_pages(landed, ["request"], F.col("ok"), short), expected)
+    assert_rows(order_pages(landed, ["request"], F.col("ok")), expected)
 
 
 @pytest.mark.usefixtures("any_slice_width")

@@ -102,7 +102,7 @@ def test_a_plain_table_is_typed_by_the_schema_in_the_spec(spark, tmp_path):
     stored = Warehouse(spark, tmp_path)["users"].read()
     assert_rows(
         stored.select("id", "active", F.variant_get("record", "$.role", "string")),
-        [("1", False, "agent")],
+        [(1, False, "agent")],
     )
 
 

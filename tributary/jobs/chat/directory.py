@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.snapshots import newest_listing, run_numbers
+from tributary.plans import profile
 from tributary.plans.profile import Mode, Profile
 from tributary.sinks.merge import apply_snapshot, apply_snapshots
 from tributary.sinks.table import Warehouse
@@ -17,7 +18,13 @@ def newest_directory(landing: Landing) -> DataFrame:
     return newest_listing(landing.table("chat_snapshots"), SNAPSHOT).drop(SNAPSHOT)
 
 
-DIRECTORY = Profile("directory", newest_directory, Mode.SNAPSHOT, keys=ENTITY_KEY)
+def all_directories(landing: Landing) -> DataFrame:
+    return landing.table("chat_snapshots").withColumnRenamed(SNAPSHOT, profile.SNAPSHOT)
+
+
+DIRECTORY = Profile(
+    "directory", newest_directory, Mode.SNAPSHOT, keys=ENTITY_KEY, listings=all_directories
+)
 
 
 def ingest_snapshot_current(

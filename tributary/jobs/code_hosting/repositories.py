@@ -1,7 +1,6 @@
 """Pages of JSON arrays, fetched per repository; ``scope_key`` is ``owner/name``."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from tributary.functions.coerce import Field, as_object_text, names, project, texts_at
 from tributary.functions.json import Json
 from tributary.functions.text import split_once
+from tributary.plans.generic import PagedTable
 from tributary.plans.profile import Mode, Profile
-from tributary.session import concurrently
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 from tributary.sources.payloads import page_records, skipped_parents
@@ -81,18 +80,13 @@ def listed_pull_requests(landing: Landing) -> DataFrame:
     )
 
 
-def reviews(landing: Landing, pull_requests: DataFrame | None = None) -> DataFrame:
-    if pull_requests is None:
-        pull_requests = listed_pull_requests(landing)
-    found = page_records(landing.pages("code.reviews")).select(
+def fetched_reviews(landing: Landing) -> DataFrame:
+    return page_records(landing.pages("code.reviews")).select(
         "scope_key",
         "page_id",
         F.col("record_no").alias("element_no"),
         *project(Json("record"), REVIEW),
     )
-    return found.join(pull_requests, "scope_key").select(
-        "page_id", "element_no", "repository", "pull_number", *names(REVIEW)
-    )
 
 
 ISSUES = Profile(
@@ -104,7 +98,55 @@ ISSUES = Profile(
     required=("issue_id", "issue_number", "updated_at"),
 )
 COMMITS = Profile("commits", commits, Mode.APPEND)
-REVIEWS = Profile("reviews", reviews, Mode.APPEND)
+REVIEWS = Profile(
+    "reviews",
+    fetched_reviews,
+    Mode.APPEND,
+    once_per=("page_id", "element_no"),
+    parents=listed_pull_requests,
+)
+REPOSITORIES = PagedTable(
+    "",
+    scoped=True,
+    fields=(
+        Field("id", "bigint"),
+        Field("repository_owner", path="owner.login"),
+        Field("repository_name", path="name"),
+        Field("is_private", "boolean", "private"),
+        Field("stargazers_count", "bigint"),
+        Field("topics", texts_at("")),
+        Field("pushed_at", "timestamp"),
+    ),
+    raw_table="http_exchanges",
+)
+PULL_REQUESTS = PagedTable(
+    "",
+    cursor="updated_at",
+    fields=(
+        Field("id", "bigint"),
+        Field("number", "bigint", required=True),
+        Field("title"),
+        Field("state"),
+        Field("draft", "boolean"),
+        Field("created_at", "timestamp"),
+        Field("merged_at", "timestamp"),
+        Field("author_login", path="user.login"),
+        Field("base_ref", path="base.ref"),
+        Field("head_ref", path="head.ref"),
+    ),
+    scope_parts=("repository_owner", "repository_name"),
+    raw_table="http_exchanges",
+)
+COMMENTS = replace(
+    PULL_REQUESTS,
+    fields=(
+        Field("id", "bigint"),
+        Field("created_at", "timestamp"),
+        Field("author_login", path="user.login"),
+        Field("issue_url"),
+        Field("body"),
+    ),
+)
 
 
 def ingest_code_issues(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -121,18 +163,12 @@ def ingest_code_commits(spark: SparkSession, data_dir: str, target: str | None =
 def ingest_code_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the reviews of every listed pull request, stamped with its repository and number.
 
-    Pull requests whose reviews were forbidden or missing go to ``reviews_skipped``. A page counts
-    if its pull request is listed by the run that takes the page, as it is after any fan-out.
+    Pull requests whose reviews were forbidden or missing go to ``reviews_skipped``. A page that lands
+    before its pull request is listed waits in ``reviews_waiting`` until that happens.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)
     parents = warehouse.save("reviews_parents", listed_pull_requests(landing))
-    profile = replace(REVIEWS, rows=partial(reviews, pull_requests=parents))
-    skipped = skipped_parents(parents, landing.feeds("api_pages", "code.reviews"))
-    landed, _ = concurrently(
-        spark,
-        [
-            partial(profile.land, landing, warehouse),
-            partial(warehouse.save, "reviews_skipped", skipped),
-        ],
-    )
-    return landed
+    refused = skipped_parents(parents, landing.feeds("api_pages", "code.reviews"))
+    warehouse.save("reviews_skipped", refused)
+    landed = replace(REVIEWS, parents=lambda _: parents).land(landing, warehouse)
+    return landed.select("page_id", "element_no", "repository", "pull_number", *names(REVIEW))

@@ -13,18 +13,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.coerce import fields_of
+from tributary.functions.coerce import Field, fields_of
 from tributary.functions.times import iso_timestamp
 from tributary.jobs.attribution import reports as attribution
 from tributary.jobs.chat import directory as chat_directory
 from tributary.jobs.chat import messages as chat
 from tributary.jobs.code_hosting import repositories as code
 from tributary.jobs.crm import deals, modules, objects
+from tributary.jobs.helpdesk import directory as helpdesk_directory
 from tributary.jobs.helpdesk import tickets as helpdesk
-from tributary.jobs.historian import assets, frames, samples
+from tributary.jobs.historian import assets, derived, frames, samples
 from tributary.jobs.hr import entities as hr
 from tributary.jobs.imaging import instances, studies
 from tributary.jobs.mailbox import messages as mail
+from tributary.jobs.mailbox import settings as mail_settings
 from tributary.jobs.product import events as product
 from tributary.jobs.sport import feeds as sport
 from tributary.jobs.surveys import exports, forms
@@ -76,6 +78,7 @@ def _listed(kind: str) -> Profile:
     return replace(
         chat_directory.DIRECTORY,
         rows=lambda landing: chat_directory.newest_directory(landing).where(f"kind = '{kind}'"),
+        listings=lambda landing: chat_directory.all_directories(landing).where(f"kind = '{kind}'"),
     )
 
 
@@ -118,8 +121,12 @@ def _web_report(_: Landing, table: str, options: Options) -> Profile | None:
     )
 
 
-def _values_at_time(_: Landing, table: str, options: Options) -> Profile | None:
-    """Every point's value at the instant in the option ``time``."""
+def _historian_request(_: Landing, table: str, options: Options) -> Profile | None:
+    """A summary, or every point's value at the instant in the option ``time``."""
+    if table == "streamset_summary":
+        return derived.interval_summaries(options)
+    if table == "recorded_at_time":
+        return derived.recorded_at_time(options)
     if table != "value_at_time" or "time" not in options:
         return None
 
@@ -134,7 +141,7 @@ def _values_at_time(_: Landing, table: str, options: Options) -> Profile | None:
 def _sport_profile(layout: sport.Layout) -> Profile:
     return Profile(
         layout.name,
-        lambda landing: layout.read(landing.table("export_files")).records,
+        lambda landing: layout.read(landing).records,
         Mode.SNAPSHOT,
         keys=("scope_key", *layout.keys),
         ties=("record_no", "retrieved_at"),
@@ -176,8 +183,10 @@ FAMILIES = {
     "code_hosting": Family(
         "code",
         {"issues": code.ISSUES, "commits": code.COMMITS, "reviews": code.REVIEWS}
-        | _alike("pulls comments", PagedTable("", cursor="updated_at"))
-        | _alike("repositories organizations teams", PagedTable(""))
+        | {"pull_requests": code.PULL_REQUESTS, "comments": code.COMMENTS}
+        | {"pulls": replace(code.PULL_REQUESTS, raw_table="api_pages")}
+        | {"repositories": code.REPOSITORIES}
+        | _alike("organizations teams", PagedTable(""))
         | _alike("assignees collaborators", PagedTable("", scoped=True))
         | {"branches": PagedTable("", ("name",), scoped=True), "users": PagedTable(WHOLE_PAGE)},
     ),
@@ -195,9 +204,10 @@ FAMILIES = {
     "helpdesk": Family(
         "helpdesk",
         {"tickets": helpdesk.TICKETS, "ticket_comments": helpdesk.COMMENTS}
+        | {"users": helpdesk_directory.USERS, "organizations": helpdesk_directory.ORGANIZATIONS}
         | {
             table: PagedTable(table, cursor="updated_at")
-            for table in ("organizations", "users", "articles", "brands", "groups", "topics")
+            for table in ("articles", "brands", "groups", "topics")
         },
     ),
     "historian": Family(
@@ -209,6 +219,8 @@ FAMILIES = {
         }
         | {
             "current_value": _derived("tag_samples", series.latest_samples, series.TAG),
+            "end": derived.END_VALUES,
+            "streamset_end": derived.END_VALUES,
             "summary": _of_samples(series.summarize, "summary_type"),
             "calculated": _of_samples(series.calculate, "window_start"),
             "event_frames": frames.FRAMES,
@@ -232,7 +244,7 @@ FAMILIES = {
             "point_attributes": PagedTable("Items", ("Name",), scoped=True),
             "table_rows": PagedTable("Rows", ()),
         },
-        _values_at_time,
+        _historian_request,
     ),
     "hr": Family("hr", {"users": hr.USERS, "picklists": hr.PICKLISTS}, _hr_entity),
     "imaging": Family(
@@ -248,11 +260,16 @@ FAMILIES = {
         {
             "messages": mail.MESSAGES,
             "threads": _computed(mail.current_threads, "mailbox", "thread_id"),
-            "labels": PagedTable("labels", scoped=True),
+            "labels": PagedTable(
+                "labels",
+                scoped=True,
+                fields=(Field("name"), Field("type")),
+                raw_table="http_exchanges",
+            ),
             "drafts": PagedTable("drafts", scoped=True),
             "filters": PagedTable("filter", scoped=True),
-            "profile": PagedTable(WHOLE_PAGE, ("emailAddress",)),
-            "settings": PagedTable(WHOLE_PAGE, ()),
+            "profile": PagedTable(WHOLE_PAGE, ("emailAddress",), raw_table="http_exchanges"),
+            "settings": mail_settings.SETTINGS,
             "forwarding_addresses": PagedTable(
                 "forwardingAddresses", ("forwardingEmail",), scoped=True
             ),

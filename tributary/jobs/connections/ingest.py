@@ -38,11 +38,15 @@ DEFAULT_SPEC = {
 
 
 def ingest(
-    spec: Mapping[str, Any], source: Landing | ConnectorSource, warehouse: Warehouse
+    spec: Mapping[str, Any],
+    source: Landing | ConnectorSource,
+    warehouse: Warehouse,
+    until_run: int | None = None,
 ) -> DataFrame:
     """Land the tables of a spec from the landing zone or through a connector.
 
-    See :mod:`tributary.plans.spec` for the format. Returns one row per destination.
+    See :mod:`tributary.plans.spec` for the format. Returns one row per destination. From the
+    landing zone, ``until_run`` lands the runs up to that ``sync_no`` instead of all new files.
     """
     parsed = Spec.parse(spec)
     if isinstance(source, ConnectorSource):
@@ -52,7 +56,7 @@ def ingest(
             f"Unknown connection {parsed.connection_name!r}; use one of {sorted(FAMILIES)}"
         )
     profile_of = partial(FAMILIES[parsed.connection_name].profile, source)
-    return ingest_tables(parsed, source, profile_of, warehouse)
+    return ingest_tables(parsed, source, profile_of, warehouse, until_run)
 
 
 def ingest_spec(

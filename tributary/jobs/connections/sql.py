@@ -4,7 +4,7 @@ from tributary.jobs.chat.sql import NEWEST_DIRECTORY
 from tributary.jobs.crm.sql import DEAL_CHANGES, LIVE_DEALS, MODULE_CHANGES
 from tributary.jobs.helpdesk.sql import TICKET_VERSIONS
 from tributary.jobs.imaging.sql import first_value, listed
-from tributary.jobs.sql import as_integer, last_by, text
+from tributary.jobs.sql import as_integer, elements, flag, instant, integer, last_by, pages, text
 
 OPEN_TICKET_VERSIONS = f"""
     SELECT record_id, scope_key, ticket_id, updated_at, priority, requester_id
@@ -55,3 +55,125 @@ PAGE_CHAINS = f"""
                OVER (PARTITION BY feed, scope_key, sync_no ORDER BY len(tokens) DESC) AS outcome
     FROM (SELECT DISTINCT feed, scope_key, sync_no FROM api_pages)
     LEFT JOIN reached USING (feed, scope_key, sync_no)"""
+
+
+def _last_versions(feed: str, path: str, condition: str = "true") -> str:
+    return f"""(
+        SELECT *, {integer("id")} AS id, {instant("updated_at")} AS updated_at
+        FROM {elements(pages(feed, "http_exchanges"), "p", path)}
+        WHERE id IS NOT NULL AND updated_at IS NOT NULL AND {condition}
+        {last_by("id", "updated_at, exchange_id, r_no")})"""
+
+
+PULL_REQUEST_COMMENT_COUNTS = f"""
+WITH pulls AS (
+    SELECT id AS pull_id, scope_key AS repository, {integer("number")} AS pull_number,
+        {text("title")} AS title, {text("state")} AS state, {flag("draft")} AS draft, updated_at,
+        {instant("merged_at")} AS merged_at, {text("user.login")} AS author_login,
+        {text("base.ref")} AS base_ref
+    FROM {_last_versions("code.pull_requests", "$", integer("number") + " IS NOT NULL")}
+), comments AS (
+    SELECT scope_key, updated_at AS commented_at, {text("issue_url")} AS issue_url
+    FROM {_last_versions("code.comments", "$")}
+)
+SELECT pulls.*, count(commented_at) AS comment_count, max(commented_at) AS last_comment_at
+FROM pulls LEFT JOIN comments ON scope_key = repository AND ends_with(issue_url, '/' || pull_number)
+GROUP BY ALL
+"""
+
+USERS_WITH_ORGANIZATIONS = f"""
+WITH users AS (
+    SELECT id AS user_id, updated_at, {text("name")} AS user_name, {text("email")} AS email,
+        {text("role")} AS role, {flag("active")} AS active,
+        {instant("last_login_at")} AS last_login_at,
+        {integer("organization_id")} AS organization_id,
+        list_sort(list_filter(
+            list_transform(
+                map_entries(try_cast(json_extract(r, '$.user_fields') AS MAP(VARCHAR, VARCHAR))),
+                lambda it: it.key || '=' || it.value),
+            lambda it: it IS NOT NULL)) AS user_fields
+    FROM {_last_versions("helpdesk.users", "$.users")}
+), organizations AS (
+    SELECT id, {text("name")} AS organization_name,
+        try_cast(json_extract(r, '$.domain_names') AS VARCHAR[]) AS domain_names
+    FROM {_last_versions("helpdesk.organizations", "$.organizations")}
+)
+SELECT users.*, organization_name, domain_names
+FROM users LEFT JOIN organizations ON id = organization_id
+"""
+
+MERGED_MAILBOX_SETTINGS = f"""
+WITH calls AS (
+    SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN body::JSON END AS p
+    FROM http_exchanges WHERE feed = 'mail.profile' OR feed LIKE 'mail.settings.%'
+    QUALIFY sync_no = max(sync_no) OVER (PARTITION BY scope_key)
+), served AS (
+    SELECT scope_key, feed, exchange_id, CASE WHEN json_type(p) = 'OBJECT' THEN p END AS p FROM calls
+), parts AS (
+    SELECT scope_key,
+        arg_max(p, exchange_id) FILTER (feed = 'mail.profile') AS profile,
+        arg_max(p, exchange_id) FILTER (feed = 'mail.settings.autoForwarding') AS forwarding,
+        arg_max(p, exchange_id) FILTER (feed = 'mail.settings.imap') AS imap,
+        arg_max(p, exchange_id) FILTER (feed = 'mail.settings.pop') AS pop,
+        arg_max(p, exchange_id) FILTER (feed = 'mail.settings.language') AS display,
+        arg_max(p, exchange_id) FILTER (feed = 'mail.settings.vacation') AS vacation
+    FROM served GROUP BY scope_key
+)
+SELECT scope_key, coalesce({text("emailAddress", "profile")}, scope_key) AS email_address,
+    {flag("enabled", "forwarding")} AS forwarding_enabled,
+    {text("emailAddress", "forwarding")} AS forwarding_address,
+    {flag("enabled", "imap")} AS imap_enabled,
+    {integer("maxFolderSize", "imap")} AS max_folder_size,
+    {text("accessWindow", "pop")} AS pop_access_window,
+    {text("displayLanguage", "display")} AS display_language,
+    {flag("enableAutoReply", "vacation")} AS auto_reply,
+    {text("responseSubject", "vacation")} AS reply_subject
+FROM parts
+"""
+
+PUBLISHED_DEALS = """
+WITH sequenced AS (
+    SELECT *, archived IS TRUE AS deleted,
+        CASE WHEN archived THEN coalesce(archived_at, updated_at) ELSE updated_at END AS changed
+    FROM deal_changes
+), changes AS (
+    SELECT *, to_json((deleted, deal_name, stage, amount, owner_id, company_id, contact_ids))::TEXT
+        AS content
+    FROM sequenced WHERE changed IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY deal_id, changed ORDER BY deleted DESC, change_id DESC) = 1
+), marked AS (
+    SELECT *, NOT deleted AND content IS DISTINCT FROM lag(content) OVER in_order AS opens,
+        NOT deleted AND lead(changed) OVER in_order IS NULL AS is_live
+    FROM changes WINDOW in_order AS (PARTITION BY deal_id ORDER BY changed)
+), logged AS (SELECT deal_id, count(*) AS log_rows FROM deal_changes GROUP BY deal_id)
+SELECT deal_id, log_rows, count(*) FILTER (opens) AS version_count,
+    max(change_id) FILTER (is_live) AS change_id, max(stage) FILTER (is_live) AS stage,
+    max(amount) FILTER (is_live) AS amount
+FROM logged LEFT JOIN marked USING (deal_id) GROUP BY deal_id, log_rows
+"""
+
+DERIVED_TAG_VALUES = f"""
+WITH samples AS (
+    SELECT tag_webid, sample_time AS value_time, reading AS tag_value,
+        NULL::TIMESTAMPTZ AS query_time, coalesce(good, true) AS good,
+        coalesce(questionable, false) AS questionable
+    FROM tag_samples {last_by("tag_webid, sample_time", "ingested_at")}
+), ends AS (SELECT * FROM samples {last_by("tag_webid", "value_time")}),
+at_time AS (
+    SELECT * REPLACE (TIMESTAMPTZ '2025-03-15 00:00:00+00' AS query_time) FROM samples
+    WHERE value_time <= TIMESTAMPTZ '2025-03-15 00:00:00+00' {last_by("tag_webid", "value_time")}
+), held AS (
+    SELECT tag_webid, tag_value, epoch_us(value_time) AS since,
+        lead(epoch_us(value_time)) OVER (PARTITION BY tag_webid ORDER BY value_time) AS until
+    FROM samples WHERE good AND isfinite(tag_value)
+), hours AS (
+    SELECT *, unnest(range(since - since % 3600000000, until, 3600000000)) AS hour FROM held
+)
+SELECT 'end' AS table_name, * FROM ends
+UNION ALL SELECT 'streamset_end', * FROM ends
+UNION ALL SELECT 'recorded_at_time', * FROM at_time
+UNION ALL SELECT 'streamset_summary', tag_webid, make_timestamp(hour)::TIMESTAMPTZ,
+    sum(tag_value * ((least(until, hour + 3600000000) - greatest(since, hour)) / 1e6)),
+    NULL, NULL, NULL
+FROM hours GROUP BY tag_webid, hour
+"""

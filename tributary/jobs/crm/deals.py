@@ -41,9 +41,11 @@ DEALS = Profile(
     keys=("deal_id",),
     cursor=CHANGED_AT,
     ties=("change_id",),
-    tracked=DEAL_VALUES,
+    tracked=(*DEAL_VALUES, "contact_ids"),
+)
+DEALS_EVER_SEEN = replace(
+    DEALS, name="deals_ever_seen", mode=Mode.CDC, deletes=None, tracked=DEAL_VALUES
 )
-DEALS_EVER_SEEN = replace(DEALS, name="deals_ever_seen", mode=Mode.CDC, deletes=None)
 
 
 def ingest_cdc_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -70,7 +72,7 @@ def ingest_cdc_deletes_history(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep every version of every deal, with a gap for as long as a deal was deleted."""
-    profile = replace(DEALS, name="deals_history", history=True)
+    profile = replace(DEALS, name="deals_history", history=True, tracked=DEAL_VALUES)
     versions = profile.land(Landing(spark, data_dir), Warehouse(spark, target))
     return versions.select(*_HISTORY_COLUMNS)
 

@@ -10,12 +10,12 @@ def records(feed: str) -> str:
         WHERE json_type(r) = 'OBJECT')"""
 
 
-def pages(feed: str) -> str:
+def pages(feed: str, table: str = "api_pages") -> str:
     """The usable pages of a feed, parsed into ``p``."""
     return f"""(
         SELECT * FROM (
             SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS p
-            FROM api_pages WHERE feed = '{feed}' AND http_status = 200)
+            FROM {table} WHERE feed = '{feed}' AND http_status = 200)
         WHERE p IS NOT NULL)"""
 
 
@@ -39,6 +39,10 @@ def number(path: str, document: str = "r") -> str:
     return f"try_cast({text(path, document)} AS DOUBLE)"
 
 
+def flag(path: str, document: str = "r") -> str:
+    return f"CASE {text(path, document)} WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
 def instant(path: str, document: str = "r") -> str:
     return f"try_cast({text(path, document)} AS TIMESTAMPTZ)"
 

@@ -1,6 +1,8 @@
 """Reports and sessions computed from raw visitor events."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from tributary.functions.times import utc, utc_date
 from tributary.operators.audience import rolling_users, sampled_users
 from tributary.operators.reports import DATE, Report, preset, run_report
 from tributary.operators.sessions import VISITOR, is_engaged
-from tributary.sinks.backfill import restate_days
+from tributary.sinks.backfill import resolve_date, restate_days, roll_forward
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 from tributary.streaming.aggregates import stream_sessions
@@ -24,6 +26,7 @@ EVENTS_BY_BROWSER = Report(
     having="event_count >= 2",
 )
 FIRST_STORED_AT = utc("2025-03-22")
+WEEKLY_RUNS = tuple(utc(f"2025-03-{day:02d}T12:00") for day in (8, 15, 22, 29))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +102,34 @@ def restate_daily_report(
     return table.read().withColumn("restated", F.col(DATE) >= first)
 
 
+def sync_rolling_report(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    run_times: Sequence[datetime] = WEEKLY_RUNS,
+    start_date: str = "30daysAgo",
+    lookback_days: int = 3,
+) -> DataFrame:
+    """Keep a daily report of events current, each run going on from the last date that is stored.
+
+    A scheduler passes the one time of its run. Earlier ``run_times`` catch up on runs that were
+    missed, and see only the events that had been received by then. ``run_date`` tells which run
+    last wrote a row.
+    """
+    events, table = _events(spark, data_dir), Warehouse(spark, target)["rolling_events_summary"]
+
+    def report(run_time: datetime, first: date, last: date) -> DataFrame:
+        seen = events if run_time == max(run_times) else events.where(F.col("received_at") < run_time)
+        days = run_report(seen, preset("events_summary", first_date=first, last_date=last))
+        return days.withColumn("run_date", F.lit(resolve_date("today", run_time)))
+
+    for run_time in sorted(run_times):
+        compute = partial(report, run_time)
+        roll_forward(table, compute, DATE, run_time, start_date, lookback_days=lookback_days)
+    return table.read()
+
+
 def stream_web_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the table of visitor sessions up to date, however late an event arrives."""
     warehouse = Warehouse(spark, target)

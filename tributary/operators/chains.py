@@ -5,48 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.relational import bind, latest, union_all
+from tributary.operators.relational import latest, union_all
 from tributary.session import materialize, materialize_counting
 
-SHORT_REQUEST_PAGES = 1024
 
-
-def order_pages(
-    pages: DataFrame, request: Sequence[str], usable: Column, short: int = SHORT_REQUEST_PAGES
-) -> DataFrame:
+def order_pages(pages: DataFrame, request: Sequence[str], usable: Column) -> DataFrame:
     """``page_no``, ``page_id`` and the request's ``outcome`` for every page on a request's chain.
 
     A chain starts at the page without a ``page_token`` and follows ``next_token``. Of the
     ``usable`` pages with one token the last landed counts. The outcome is ``complete``,
     ``looped`` or ``broken``, or ``failed``, in a single row, if there is no first page.
 
-    Requests of up to ``short`` pages are walked within one row. Longer ones are ranked by pointer
-    doubling, spread over the cluster.
+    Pages are ranked by pointer doubling, so a chain of any length is spread over the cluster.
     """
     attempts = pages.select(*request, "page_id", "page_token", "next_token", usable.alias("usable"))
     landed = materialize(latest(attempts, [*request, "page_token"], ["usable", "page_id"]))
     is_first = F.col("page_token").isNull() & F.col("usable")
-    is_long = F.col("started") & (F.col("pages") > short)
-    requests, counts = materialize_counting(
-        landed.groupBy(*request).agg(
-            F.count_if("usable").alias("pages"), (F.count_if(is_first) > 0).alias("started")
-        ),
-        long=is_long,
-    )
-    failed = requests.where(~F.col("started")).select(
-        *request, F.lit(0).alias("page_no"), F.lit("failed").alias("outcome")
-    )
-    good = landed.where("usable")
-    if not counts["long"]:
-        return union_all([_walk(good, request), failed])
-    long_requests = requests.where(is_long)
-    return union_all(
-        [
-            _walk(good.join(long_requests, list(request), "left_anti"), request),
-            _rank(good.join(long_requests, list(request), "left_semi"), request),
-            failed,
-        ]
+    failed = (
+        landed.groupBy(*request)
+        .agg(F.count_if(is_first).alias("first_pages"))
+        .where("first_pages = 0")
+        .select(*request, F.lit(0).alias("page_no"), F.lit("failed").alias("outcome"))
     )
+    return union_all([_rank(landed.where("usable"), request), failed])
 
 
 def _outcome(next_token: Column, names_a_page: Column) -> Column:
@@ -54,33 +35,6 @@ def _outcome(next_token: Column, names_a_page: Column) -> Column:
     return F.when(next_token.isNull(), "complete").when(names_a_page, "looped").otherwise("broken")
 
 
-def _walk(pages: DataFrame, request: Sequence[str]) -> DataFrame:
-    def position_of(token: Column) -> Column:
-        return F.array_position("tokens", token).cast("int")
-
-    def last_token(chain: Column) -> Column:
-        return F.element_at("pages", F.element_at(chain, -1))["next_token"]
-
-    def follow(chain: Column, _page: Column) -> Column:
-        onward = position_of(last_token(chain))
-        is_new = (onward > 0) & ~F.array_contains(chain, onward)
-        return F.when(is_new, F.array_append(chain, onward)).otherwise(chain)
-
-    # Sorting puts the first page, which has no token, at position 1.
-    collected = F.sort_array(F.collect_list(F.struct("page_token", "next_token", "page_id")))
-    requests = bind(
-        pages.groupBy(*request).agg(collected.alias("pages")), tokens=F.col("pages.page_token")
-    ).where(F.get("tokens", 0).isNull())
-    walked = bind(requests, chain=F.aggregate("tokens", F.array(F.lit(1)), follow))
-    token = last_token(F.col("chain"))
-    page_ids = F.transform("chain", lambda position: F.element_at("pages", position)["page_id"])
-    return (
-        bind(walked, outcome=_outcome(token, position_of(token) > 0))
-        .select(*request, "outcome", F.posexplode(page_ids).alias("step", "page_id"))
-        .select(*request, (F.col("step") + 1).alias("page_no"), "page_id", "outcome")
-    )
-
-
 def _rank(pages: DataFrame, request: Sequence[str]) -> DataFrame:
     targets = pages.select(
         *request, F.col("page_token").alias("next_token"), F.col("page_id").alias("jump")

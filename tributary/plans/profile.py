@@ -1,7 +1,7 @@
 """A source table's profile: how its rows are decoded and how its destination is kept current."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import partial
 from typing import Any, Protocol, Self
@@ -19,12 +19,16 @@ from tributary.operators.changes import (
     tie_breakers,
     visible,
 )
-from tributary.operators.relational import dedupe_rows, latest
-from tributary.session import concurrently
+from tributary.operators.relational import dedupe_rows, latest, union_all
+from tributary.operators.snapshots import run_numbers
+from tributary.session import concurrently, materialize
 from tributary.sinks.merge import Fold, apply_changes, apply_snapshots, merge, not_yet_in
 from tributary.sinks.table import Marks, Table, Warehouse
 from tributary.streaming.runner import Output, run_stream
 
+SNAPSHOT = "__snapshot"
+OUTCOME = "__outcome"
+
 
 class Mode(StrEnum):
     SNAPSHOT = "snapshot"  # The source lists everything; the destination becomes that listing.
@@ -52,6 +56,11 @@ class Profile:
     ``required`` column are rejected. See :class:`ChangeRules` for ``ties`` and ``tracked``.
     ``fold`` replaces "the latest change wins" for a source with another notion of current state.
     ``once_per`` identifies a delivery, so that appending can skip a row that was delivered twice.
+
+    Appended rows that belong to ``parents`` are joined with them on ``scope_key``, and wait for as
+    long as theirs is not listed. A listing may come with one extra row per request, whose
+    ``OUTCOME`` says if it was ``complete``; only such scopes are then replaced. ``listings`` gives
+    all listings that a source still has, numbered in ``SNAPSHOT``, so that a history skips none.
     """
 
     name: str
@@ -66,6 +75,8 @@ class Profile:
     fold: Fold | None = None
     once_per: tuple[str, ...] = ()
     history: bool = False
+    parents: Callable[[Any], DataFrame] | None = None
+    listings: Callable[[Any], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in Mode:
@@ -92,7 +103,9 @@ class Profile:
         Naming the wanted ``columns`` spares decoding and shuffling the others; keys, cursor and
         ties always stay.
         """
-        rows = self.feed(source).where(self._is_accepted())
+        rows = self.feed(source).where(self._is_accepted()).drop(OUTCOME)
+        if self.parents:
+            rows = rows.join(self.parents(source), "scope_key")
         if columns:
             needed = {*columns, *self.keys, self.cursor, *self.ties}
             rows = rows.drop(*(name for name in data_columns(rows) if name not in needed))
@@ -126,20 +139,65 @@ class Profile:
         ``side_outputs`` of a stream see the same batches, rejected rows included.
         """
         table = self._open(warehouse)
-        if self.mode != Mode.SNAPSHOT:
+        if "run" in table.marks:
+            raise ValueError(f"{self.name} is landed by run number; go on that way")
+        if self.mode == Mode.SNAPSHOT:
+            self._land_listing(source, warehouse, table)
+        elif self.parents:
+            self._land_children(source, warehouse, table)
+        else:
             stream = self.feed(source.as_stream(table.checkpoint))
             if self._required:
                 rejected = F.count_if(~self._is_accepted()).alias("rejected")
                 stream = stream.observe("checks", rejected)
             outputs = [self.output(table), *side_outputs]
             run_stream(stream, outputs, poll=source.must_poll, cache=bool(side_outputs))
-        elif self.history:
+        return table.read()
+
+    def land_runs(self, source: Source, warehouse: Warehouse, until_run: int) -> DataFrame:
+        """Like :meth:`land`, but in one batch: the rows of each new ``sync_no`` up to ``until_run``."""
+        table = self._open(warehouse)
+        if self.mode == Mode.SNAPSHOT or table.exists and "run" not in table.marks:
+            raise ValueError(f"{self.name} cannot be landed by run number")
+        landed, run = table.marks.get("run"), F.col("sync_no")
+        if landed is None or landed < until_run:
+            is_new = run <= until_run if landed is None else run.between(landed + 1, until_run)
+            self.output(table).write(self.feed(source).where(is_new), {"run": until_run})
+        return table.read()
+
+    def _land_listing(self, source: Source, warehouse: Warehouse, table: Table) -> None:
+        if self.history and self.listings:
+            each = replace(self, rows=self.listings, keys=(*self.keys, SNAPSHOT)).current(source)
+            numbers = run_numbers(self.listings(source), SNAPSHOT)
+            apply_snapshots(table, each, self.keys, SNAPSHOT, numbers, self._definition)
+            return
+        rows = self.rows(source)
+        if OUTCOME in rows.columns:
+            outcomes = rows.dropna(subset=OUTCOME).select("scope_key", "sync_no", OUTCOME)
+            outcomes = outcomes.withColumnRenamed(OUTCOME, "outcome")
+            warehouse.save(f"{self.name}_incomplete", outcomes.where("outcome != 'complete'"))
+            if table.exists:
+                stored = table.read()
+                if self.history:
+                    stored = stored.where(F.isnull("valid_to")).drop("valid_from", "valid_to")
+                listed = outcomes.where("outcome = 'complete'")
+                rows = union_all([rows, stored.join(listed, "scope_key", "left_anti")])
+                rows = rows.where(F.isnull(OUTCOME)).fillna(0, list(self.ties))
+        listing = replace(self, rows=lambda _: rows).current(source)
+        if self.history:
             number = table.marks.get("snapshot", 0) + 1
-            listing = self.current(source).drop(*self.ties).withColumn("__snapshot", F.lit(number))
-            apply_snapshots(table, listing, self.keys, "__snapshot", [number], self._definition)
+            numbered = listing.drop(*self.ties).withColumn(SNAPSHOT, F.lit(number))
+            apply_snapshots(table, numbered, self.keys, SNAPSHOT, [number], self._definition)
         else:
-            table.replace(self.current(source), self._definition)
-        return table.read()
+            table.replace(listing, self._definition)
+
+    def _land_children(self, source: Source, warehouse: Warehouse, table: Table) -> None:
+        """Rows leave the waiting table only after they are stored, so a stop loses none."""
+        arrivals = replace(self, name=f"{self.name}_waiting", parents=None, once_per=())
+        waiting, parents = arrivals.land(source, warehouse), materialize(self.parents(source))
+        joined = waiting.join(parents, "scope_key")
+        table.append(not_yet_in(table, joined, self.once_per), self._definition)
+        warehouse[arrivals.name].replace(waiting.join(parents, "scope_key", "left_anti"))
 
     def _open(self, warehouse: Warehouse) -> Table:
         """Stored state is only valid under the rules that built it."""
@@ -174,8 +232,9 @@ class Profile:
 
 
 def land_all(
-    profiles: Iterable[Profile], source: Source, warehouse: Warehouse
+    profiles: Iterable[Profile], source: Source, warehouse: Warehouse, until_run: int | None = None
 ) -> dict[str, DataFrame]:
     """Land several tables side by side, each with its own position, and return them by name."""
-    landings = {profile.name: partial(profile.land, source, warehouse) for profile in profiles}
+    land = Profile.land if until_run is None else partial(Profile.land_runs, until_run=until_run)
+    landings = {profile.name: partial(land, profile, source, warehouse) for profile in profiles}
     return dict(zip(landings, concurrently(warehouse.spark, landings.values()), strict=True))

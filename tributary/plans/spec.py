@@ -8,7 +8,7 @@ A spec is plain data, as read from JSON or YAML::
             {"table": {"source_table": "tickets"}},
             {"table": {
                 "source_table": "tickets",
-                "destination_catalog": "main",
+                "destination_catalog": "spark_catalog",
                 "destination_schema": "support",
                 "destination_table": "ticket_history",
                 "table_configuration": {"scd_type": "SCD_TYPE_2"},
@@ -18,6 +18,7 @@ A spec is plain data, as read from JSON or YAML::
 
 Keys, cursor and mode come from the source. In ``table_configuration``, ``primary_keys``,
 ``sequence_by`` and ``scd_type`` override them, and all other entries are options for the source.
+A destination with both a catalog and a schema is also published under that name in Spark's catalog.
 """
 
 import json
@@ -30,8 +31,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.relational import union_all
+from tributary.operators.relational import table_row_counts, union_all
 from tributary.plans.profile import Mode, Profile, Source, land_all
+from tributary.sinks.catalog import publish
 from tributary.sinks.table import Warehouse
 
 Options = Mapping[str, str]
@@ -51,12 +53,18 @@ class ScdType(StrEnum):
 @dataclass(frozen=True)
 class TableSpec:
     source_table: str
-    destination: str
+    name: str
+    namespace: tuple[str, ...] = ()
     scd_type: ScdType = ScdType.CURRENT
     primary_keys: tuple[str, ...] = ()
     sequence_by: str | None = None
     options: Options = field(default_factory=dict)
 
+    @property
+    def destination(self) -> str:
+        """The name, qualified by catalog and schema if both were given."""
+        return ".".join([*self.namespace, self.name])
+
     @classmethod
     def parse(cls, entry: Any) -> "TableSpec":
         names = ("destination_catalog", "destination_schema", "destination_table")
@@ -66,7 +74,6 @@ class TableSpec:
         )
         source_table = _name(table["source_table"], "source_table")
         catalog, schema, name = (table.get(key) and _name(table[key], key) for key in names)
-        name = name or source_table
         options = table.get("table_configuration") or {}
         if not isinstance(options, Mapping):
             raise SpecError("table_configuration must be a mapping")
@@ -77,7 +84,8 @@ class TableSpec:
         sequence_by = options.pop("sequence_by", None)
         return cls(
             source_table=source_table,
-            destination=f"{catalog}.{schema}.{name}" if catalog and schema else name,
+            name=name or source_table,
+            namespace=(catalog, schema) if catalog and schema else (),
             scd_type=ScdType(scd_type),
             primary_keys=_names(options.pop("primary_keys", ()), "primary_keys"),
             sequence_by=sequence_by and _name(sequence_by, "sequence_by"),
@@ -100,6 +108,7 @@ class TableSpec:
             mode=Mode.APPEND if self.scd_type == ScdType.APPEND_ONLY else profile.mode,
             keys=self.primary_keys or profile.keys,
             cursor=self.sequence_by or profile.cursor,
+            tracked=profile.tracked and tuple(dict.fromkeys((*profile.keys, *profile.tracked))),
             fold=None if overrides else profile.fold,
             history=self.scd_type == ScdType.HISTORY,
         )
@@ -123,11 +132,17 @@ class Spec:
 
 
 def ingest_tables(
-    spec: Spec, source: Source, profile_of: ProfileLookup, warehouse: Warehouse
+    spec: Spec,
+    source: Source,
+    profile_of: ProfileLookup,
+    warehouse: Warehouse,
+    until_run: int | None = None,
 ) -> DataFrame:
     """Land every table of the spec, and return each one's mode and row count.
 
     All entries are resolved before anything is written, so a bad spec leaves no partial result.
+    Nothing is published until all have landed, so after a failed run the catalog still shows the
+    last good one. ``until_run`` lands by run number instead of by file.
     """
     try:
         profiles = [
@@ -136,13 +151,16 @@ def ingest_tables(
         ]
     except ValueError as error:
         raise SpecError(str(error)) from error
-    landed = land_all(profiles, source, warehouse)
+    landed = land_all(profiles, source, warehouse, until_run)
+    for table in spec.tables:
+        if table.namespace:
+            publish(warehouse[table.destination], *table.namespace, table.name)
     return union_all(
-        landed[profile.name].agg(
-            F.lit(profile.name).alias("destination"),
+        table_row_counts({table.name: landed[profile.name]}).select(
+            F.col("table_name").alias("destination"),
             F.lit(table.source_table).alias("source_table"),
             F.lit(str(profile.mode)).alias("ingestion_mode"),
-            F.count("*").alias("row_count"),
+            "row_count",
         )
         for table, profile in zip(spec.tables, profiles, strict=True)
     )

@@ -1,13 +1,15 @@
 """Load a table's past in time windows, and refresh the trailing days of a daily table."""
 
+import re
 from collections.abc import Callable
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.times import Grid
 from tributary.operators.incremental import cursor_range, window_start_of
+from tributary.session import cached
 from tributary.sinks.table import Table
 
 
@@ -45,3 +47,36 @@ def restate_days(
     restated = [part for part in table.parts if part >= first.isoformat()]
     table.replace(compute_from(first), split_by=F.col(day), parts=restated)
     return first
+
+
+def resolve_date(text: str, run_time: datetime) -> date:
+    """An ISO date, or ``today``, ``yesterday`` or ``<N>daysAgo`` as seen in UTC at ``run_time``."""
+    spelled_out = {"today": "0daysAgo", "yesterday": "1daysAgo"}.get(text, text)
+    if relative := re.fullmatch(r"(\d+)daysAgo", spelled_out):
+        return run_time.astimezone(UTC).date() - timedelta(days=int(relative[1]))
+    return date.fromisoformat(text)
+
+
+def roll_forward(
+    table: Table,
+    compute: Callable[[date, date], DataFrame],
+    day: str,
+    run_time: datetime,
+    start_date: str = "30daysAgo",
+    end_date: str = "today",
+    lookback_days: int = 3,
+) -> None:
+    """One run of a daily table that keeps its own position: replace the days up to ``end_date``.
+
+    The run starts ``lookback_days`` before the last date that the table holds, or at
+    ``start_date`` while it holds none. That last date is stored together with the rows.
+    """
+    stored = table.marks.get("last_date")
+    first, last = resolve_date(start_date, run_time), resolve_date(end_date, run_time)
+    if stored:
+        first = date.fromisoformat(stored) - timedelta(days=lookback_days)
+    restated = [part for part in table.parts if first.isoformat() <= part <= last.isoformat()]
+    with cached(compute(first, last)) as rows:
+        [newest] = rows.agg(F.max(day).cast("string")).first()
+        dates = {*table.parts} - {*restated} | {newest} - {None}
+        table.replace(rows, {"last_date": max(dates, default=None)}, F.col(day), restated)

@@ -11,7 +11,7 @@ from tributary.storage import SparkFolder
 
 _ENVELOPE = "feed string, scope_key string, sync_no int, fetched_at timestamp"
 
-# In the first three tables, `feed` names the source table, `scope_key` what was asked for and
+# In the first five tables, `feed` names the source table, `scope_key` what was asked for and
 # `sync_no` the run that fetched the row. Their ids grow in landing order.
 SCHEMAS = {
     "source_records": f"record_id bigint, {_ENVELOPE}, payload string",
@@ -19,6 +19,10 @@ SCHEMAS = {
         page_id bigint, {_ENVELOPE}, page_token string, next_token string, http_status int,
         body string""",
     "export_files": f"file_id bigint, {_ENVELOPE}, content_type string, content binary",
+    "sport_files": f"file_id bigint, {_ENVELOPE}, content binary",
+    "http_exchanges": f"""
+        exchange_id bigint, {_ENVELOPE}, url string, http_status int,
+        headers array<struct<name: string, value: string>>, body string""",
     "field_catalog": """
         field_id bigint, feed string, field_name string, data_type string, is_required boolean""",
     "deal_changes": """
@@ -47,11 +51,14 @@ SCHEMAS = {
         frame_webid string, frame_name string, template_name string, start_time timestamp,
         end_time timestamp, primary_webid string, referenced_webids array<string>,
         attributes_json string, ingested_at timestamp""",
+    # Only some preset reports need the columns after `cart`. Where a file lacks them they are null.
     "web_events": """
         event_id bigint, property_id string, visitor_id string, event_name string,
         event_time timestamp, received_at timestamp, country string, browser string,
         utm_source string, utm_medium string, page_path string,
-        cart array<struct<item_id: string, item_name: string, quantity: int, price: double>>""",
+        cart array<struct<item_id: string, item_name: string, quantity: int, price: double>>,
+        device_category string, operating_system string, language string, audience_name string,
+        default_channel_group string, item_promotion_name string, ad_cost double""",
     "track_frames": """
         match_id string, season_id string, matchday int, game_section string, team_id string,
         person_id string, frame_no int, frame_time timestamp, x double, y double,
@@ -65,7 +72,8 @@ class Landing:
 
     A folder is best partitioned by ``feed`` and ``sync_no``, which lets every job skip the rest.
     The same decoding code serves batch jobs and streams; only this reader differs. A stream takes
-    all new files in one batch unless ``files_per_batch`` sets a limit.
+    all new files in one batch unless ``files_per_batch``, or else the session's
+    ``spark.tributary.filesPerBatch``, sets a limit.
     """
 
     spark: SparkSession
@@ -86,13 +94,17 @@ class Landing:
         if not self.streaming:
             return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{location}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        limit = self.files_per_batch or self.spark.conf.get("spark.tributary.filesPerBatch", None)
+        if limit:
+            reader = reader.option("maxFilesPerTrigger", limit)
         if SparkFolder(self.spark, self.folder).is_file(location):
             # A file stream accepts a single file only through a glob.
             location = "{" + location + "}"
         return reader.parquet(f"{self.folder}/{location}")
 
+    def has(self, name: str) -> bool:
+        return f"{name}.parquet" in SparkFolder(self.spark, self.folder).names(".")
+
     def feeds(self, table: str, *feeds: str) -> DataFrame:
         return self.table(table).where(F.col("feed").isin(*feeds))
 
