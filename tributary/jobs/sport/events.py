@@ -2,32 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.json import Json
-from tributary.functions.text import NameStyle, parse_double
+from tributary.functions.text import NameStyle, parse_double, parse_flag
 from tributary.functions.times import iso_timestamp
 from tributary.functions.xml import Xml
-from tributary.operators.relational import bind, union_all
+from tributary.operators.relational import bind
 from tributary.operators.reshape import flatten_to_paths
-from tributary.sinks.table import Warehouse
+from tributary.sinks.table import Table, Warehouse
 from tributary.sources.landing import Landing
 from tributary.sources.xml import provenance, stand_in_id, xml_records, xml_snapshot
 
 FEED = "sport.events"
 
-# What the table of an event type holds besides the common columns: further fields of the type's
-# element, and the column, if any, that takes the name of that element's own first child.
-TYPE_DETAILS = {
-    "play": (("Evaluation", "Recipient"), "play_type"),
-    "shotatgoal": (("TypeOfShot",), "outcome"),
-    "foul": (("FoulType",), None),
-    "caution": (("CardColor",), None),
-    "substitution": (("PlayerIn", "PlayerOut"), None),
+# The provider's event types that have details, and the fields of each one's element.
+TYPE_FIELDS = {
+    "Play": ("Team", "Player", "Recipient", "Evaluation", "FromOpenPlay"),
+    "ShotAtGoal": ("Team", "Player", "TypeOfShot", "DistanceToGoal"),
+    "Foul": ("TeamFouler", "Fouler", "Fouled", "FoulType"),
+    "Substitution": ("Team", "PlayerIn", "PlayerOut"),
+    "Caution": ("Team", "Player", "CardColor", "Reason"),
+    "Offside": ("Team", "Player"),
+    "CornerKick": ("Team", "Side", "ExecutionMode"),
+    "FreeKick": ("Team", "Side", "ExecutionMode"),
+    "VarNotification": ("Incident", "Decision", "Reason"),
+    "Delete": ("Reason",),
 }
+# The types whose element's own first child says more, such as how a shot ended.
+WITH_SUBTYPE = ("Play", "ShotAtGoal")
 
 _DELETES = "(deletes)"
+_OTHERS = "(others)"
+_column_name = NameStyle.SPLIT_CAPITALS.of_name
+
+
+def parse_yes_or_no(text: Column) -> Column:
+    return parse_flag(text, ("true", "1", "yes"), ("false", "0", "no"))
 
 
 def decode_events(records: DataFrame) -> DataFrame:
@@ -60,19 +72,42 @@ def match_events(landing: Landing) -> DataFrame:
     )
 
 
-def _with_details(events: DataFrame, fields: Sequence[str], first_child: str | None) -> DataFrame:
+def _with_details(events: DataFrame, type_name: Column) -> DataFrame:
+    """Add ``subtype`` and a typed column per detail, null unless the event's type has it."""
     action = Xml(F.col("elements")).first_child
-    details = {NameStyle.SPLIT_CAPITALS.of_name(name): action.field(name) for name in fields}
-    if first_child:
-        details[first_child] = action.first_child.name
-    return events.withColumns({**details, "attributes": action.attributes}).drop("elements")
+
+    def of_types(types: Sequence[str], value: Column) -> Column:
+        return F.when(F.lower(type_name).isin([it.lower() for it in types]), value)
+
+    details = {"subtype": of_types(WITH_SUBTYPE, action.first_child.name)}
+    for field in dict.fromkeys(field for fields in TYPE_FIELDS.values() for field in fields):
+        types = [name for name, fields in TYPE_FIELDS.items() if field in fields]
+        details[_column_name(field)] = of_types(types, action.field(field))
+    found = bind(events, **details)
+    parsers = {"from_open_play": parse_yes_or_no, "distance_to_goal": parse_double}
+    return found.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
+
+
+def _detail_columns(*types: str) -> list[str]:
+    """The columns that hold the details of any of these types, named in any case."""
+    known = [name for name in TYPE_FIELDS if name.lower() in map(str.lower, types)]
+    subtype = ["subtype"] if set(known) & set(WITH_SUBTYPE) else []
+    return [*subtype, *dict.fromkeys(_column_name(it) for name in known for it in TYPE_FIELDS[name])]
+
+
+def _store_by_type(feed: Table, events: DataFrame, common: Sequence[str], part: Column) -> list[str]:
+    """Write the events once, split by type, and return the columns that all types share."""
+    attributes = Xml(F.col("elements")).first_child.attributes.alias("attributes")
+    shared = [*common, *provenance(["match_id"]), attributes]
+    feed.replace(events.select(*shared, *_detail_columns(*TYPE_FIELDS)), split_by=part)
+    return events.select(shared).columns
 
 
 def ingest_sport_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split the feed into ``event_messages``, ``event_deletes`` and one typed table per event type.
 
     Every row keeps its provenance, and an event without an id gets one from its content. The feed
-    is first stored split by type, so that each table reads only its own events.
+    is written once, split by type, and each table refers to its own parts and columns of it.
     """
     warehouse = Warehouse(spark, target)
     snapshot = xml_snapshot(
@@ -89,24 +124,43 @@ def ingest_sport_events(spark: SparkSession, data_dir: str, target: str | None =
             "row_id": F.coalesce("event_id", stand_in_id()),
         }
     )
-    by_type = warehouse["event_feed"]
-    by_type.replace(
-        events.select(*common, *provenance(["match_id"]), "elements"),
-        split_by=F.when(is_delete, _DELETES).otherwise(F.lower("event_type")),
-    )
-    types = [part for part in by_type.parts if part != _DELETES]
-    tables = warehouse.save_all(
-        {
-            "event_messages": by_type.read(types).drop("elements"),
-            "event_deletes": by_type.read([_DELETES]).drop("elements"),
-            "event_files_malformed": snapshot.malformed,
-        }
-        | {
-            f"events_{it}": _with_details(by_type.read([it]), *TYPE_DETAILS.get(it, ((), None)))
-            for it in types
-        }
-    )
-    return union_all([tables["event_messages"], tables["event_deletes"]]).select(common)
+    feed, part = warehouse["event_feed"], F.when(is_delete, _DELETES).otherwise(F.lower("event_type"))
+    earlier_parts = feed.parts
+    shared = _store_by_type(feed, _with_details(events, F.col("event_type")), common, part)
+    types = sorted({*earlier_parts, *feed.parts} - {_DELETES})
+    warehouse["event_messages"].refer_to(feed, types, shared)
+    warehouse["event_deletes"].refer_to(feed, [_DELETES], [*shared, *_detail_columns("Delete")])
+    for name in types:
+        warehouse[f"events_{name}"].refer_to(feed, [name], [*shared, *_detail_columns(name)])
+    warehouse.save("event_files_malformed", snapshot.malformed)
+    return feed.read().select(common)
+
+
+def ingest_sport_event_details(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Land whole matches as ``raw_messages`` and one ``raw_<type>`` table of each type's details.
+
+    Returns the events of the ten types that have details. As in :func:`ingest_sport_events`, all
+    eleven tables come from one write.
+    """
+    warehouse, files = Warehouse(spark, target), Landing(spark, data_dir).feeds("sport_files", "events")
+    snapshot = xml_snapshot(files, "Event", forms=("elements", "raw_xml"))
+    common = {
+        "match_id": F.col("scope_key"),
+        "event_no": F.col("record_no"),
+        "event_type": Xml(F.col("elements")).first_child.name,
+    }
+    events = snapshot.records.withColumns(common).dropna(subset="event_type")
+    part = F.when(F.col("event_type").isin(*TYPE_FIELDS), F.col("event_type")).otherwise(_OTHERS)
+    feed = warehouse["raw_event_feed"]
+    shared = _store_by_type(feed, _with_details(events, part), list(common), part)
+    warehouse["raw_messages"].refer_to(feed, sorted({*feed.parts} - {"Delete"}), shared)
+    for name in TYPE_FIELDS:
+        table = warehouse[f"raw_{_column_name(name)}"]
+        table.refer_to(feed, [name], [*shared, *_detail_columns(name)])
+    warehouse.save("raw_event_files_malformed", snapshot.malformed)
+    return feed.read(TYPE_FIELDS).select(*common, *_detail_columns(*TYPE_FIELDS))
 
 
 def flatten_xml_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.text import NameStyle, parse_double, parse_flag, parse_integer
+from tributary.functions.text import NameStyle, parse_double, parse_integer
 from tributary.functions.times import iso_timestamp
 from tributary.functions.xml import Xml, attribute_in
-from tributary.operators.relational import bind, latest
+from tributary.jobs.sport.events import parse_yes_or_no
+from tributary.operators.relational import bind, latest, union_sources
 from tributary.session import concurrently
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
@@ -25,9 +26,10 @@ class Layout:
     """Which elements of a feed are its records, and which of their fields become columns.
 
     ``fields`` maps each column to the names that it may go by within the record, and ``inherited``
-    to an attribute of one of the record's ancestors. ``parsers`` types the columns that are not
+    to those of a field of the record's ancestors. ``parsers`` types the columns that are not
     text. Within a file the last record of a key wins; without ``keys`` a record is known by its
-    content. ``parameters`` name the parts of the request's ``scope_key``.
+    content. ``parameters`` name the parts of the request's ``scope_key``. The files are those of
+    ``feed`` in ``sport_files`` or, without one, those of ``sport.<name>`` in ``export_files``.
     """
 
     name: str
@@ -35,17 +37,22 @@ class Layout:
     parameters: Sequence[str]
     fields: Mapping[str, Sequence[str]]
     keys: Sequence[str] = ("row_id",)
-    inherited: Mapping[str, str] = field(default_factory=dict)
+    inherited: Mapping[str, Sequence[str]] = field(default_factory=dict)
     parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    feed: str | None = None
 
-    def read(self, files: DataFrame) -> XmlSnapshot:
+    def read(self, landing: Landing) -> XmlSnapshot:
         """The typed rows of this feed's newest files, with provenance, and its malformed files."""
-        own = files.where(F.col("feed") == f"sport.{self.name}")
-        snapshot = xml_snapshot(own, self.path, forms=("elements", "raw_xml"))
+        if self.feed:
+            files = landing.feeds("sport_files", self.feed)
+        else:
+            files = landing.files(f"sport.{self.name}")
+        forms = ("elements", "raw_xml")
+        snapshot = xml_snapshot(files, self.path, forms=forms, inherit=bool(self.inherited))
         record = Xml(F.col("elements"))
         found = {name: record.find(*aliases) for name, aliases in self.fields.items()}
-        for name, attribute in self.inherited.items():
-            found[name] = attribute_in(F.col("inherited"), attribute)
+        for name, aliases in self.inherited.items():
+            found[name] = F.coalesce(*(attribute_in(F.col("inherited"), it) for it in aliases))
         rows = bind(snapshot.records, **found, row_id=stand_in_id()).select(
             "scope_key",
             *found,
@@ -57,9 +64,9 @@ class Layout:
         typed = rows.withColumns({name: parse(F.col(name)) for name, parse in self.parsers.items()})
         return replace(snapshot, records=latest(typed, ["scope_key", *self.keys], ["record_no"]))
 
-    def land(self, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    def land(self, landing: Landing, warehouse: Warehouse) -> DataFrame:
         """Replace this feed's table and the list of its malformed files, and return the former."""
-        snapshot = self.read(files)
+        snapshot = self.read(landing)
         tables = {self.name: snapshot.records, f"{self.name}_malformed": snapshot.malformed}
         return warehouse.save_all(tables)[self.name]
 
@@ -86,7 +93,7 @@ PLAYERS = Layout(
         **by_own_name("LocalPlayer"),
     },
     keys=("player_id",),
-    parsers={"local_player": lambda it: parse_flag(it, ("true", "1", "yes"), ("false", "0", "no"))},
+    parsers={"local_player": parse_yes_or_no},
 )
 
 
@@ -106,54 +113,69 @@ REGISTERS = (
     _register("suspensions", "Suspension", "suspension_id", "Id", "SuspensionId"),
     _register("match_information", "MatchInformation", "match_id", "MatchId"),
 )
+_MATCHDAY = by_own_name("CompetitionId", "SeasonId", "MatchDayId")
 STATISTICS = (
     Layout(
         "fixtures_schedule",
         "//Fixture|Match",
-        parameters=("season_id", "matchday_id"),
-        fields=by_own_name("MatchId", "KickoffTime", "HomeTeamId", "GuestTeamId", "Result"),
+        parameters=tuple(_MATCHDAY),
+        fields=_MATCHDAY
+        | by_own_name("MatchId", "HomeTeamId", "GuestTeamId", "PlannedKickoffTime", "StadiumId")
+        | {"group_name": ("Group",)},
         keys=("match_id",),
-        parsers={"kickoff_time": iso_timestamp},
+        parsers={"planned_kickoff_time": iso_timestamp},
+        feed="fixtures",
     ),
     Layout(
         "season_tables",
         "//Entry",
-        parameters=("season_id",),
-        fields=by_own_name("TeamId", "Rank", "Games", "Points", "Goals", "GoalsAgainst"),
-        keys=("team_id",),
-        parsers=_counts("rank", "games", "points", "goals", "goals_against"),
+        parameters=("competition_id", "season_id"),
+        fields=by_own_name("TeamId", "TeamName", "Rank", "Points", "Goals", "GoalsAgainst"),
+        keys=("match_day_id", "table_type", "group_name", "team_id"),
+        inherited=_MATCHDAY | {"table_type": ("TableType", "Type"), "group_name": ("Group",)},
+        parsers=_counts("rank", "points", "goals", "goals_against"),
+        feed="standings",
     ),
     Layout(
         "match_statistics",
         "//TeamStatistic",
         parameters=("match_id",),
-        fields=by_own_name("TeamId", "Goals", "Shots", "Plays", "Fouls"),
-        keys=("team_id",),
-        parsers=_counts("goals", "shots", "plays", "fouls"),
+        fields=by_own_name("TeamId", "ShotsAtGoal", "Passes", "Possession", "Fouls"),
+        keys=("scope", "team_id"),
+        inherited=_MATCHDAY | by_own_name("MatchId", "HomeTeamId", "GuestTeamId", "Scope", "Result"),
+        parsers=_counts("shots_at_goal", "passes", "fouls") | {"possession": parse_double},
+        feed="statistics",
     ),
     Layout(
         "rankings",
         "//ListEntry",
-        parameters=("match_id",),
-        fields=by_own_name("PlayerId", "TeamId", "Rank", "Value"),
-        keys=("ranking_type", "player_id", "team_id"),
-        inherited={"ranking_type": "Type"},
+        parameters=(*_MATCHDAY, "data_scope"),
+        fields=by_own_name("PersonId", "TeamId", "Rank", "Value"),
+        keys=("time_scope", "ranking_type", "person_id", "team_id"),
+        inherited=_MATCHDAY | by_own_name("TimeScope", "DataScope") | {"ranking_type": ("Type",)},
         parsers={"rank": parse_integer, "value": parse_double},
+        feed="rankings",
     ),
 )
 
 
-def land_feeds(
-    files: DataFrame, warehouse: Warehouse, layouts: Sequence[Layout] = STATISTICS
-) -> dict[str, DataFrame]:
-    """Land several feeds side by side, and return their tables by name."""
-    tables = concurrently(warehouse.spark, [partial(it.land, files, warehouse) for it in layouts])
-    return {layout.name: rows for layout, rows in zip(layouts, tables, strict=True)}
+def ingest_sport_statistics(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Replace the fixtures, standings, match statistics and rankings, each with its provenance.
+
+    Returns the rows of all four tables under their ``table_name``.
+    """
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)
+    tables = concurrently(spark, [partial(it.land, landing, warehouse) for it in STATISTICS])
+    by_name = {layout.name: rows for layout, rows in zip(STATISTICS, tables, strict=True)}
+    stacked = union_sources(by_name, "table_name").drop("attributes")
+    return stacked.withColumn("request_parameters", F.to_json("request_parameters"))
 
 
 def ingest_sport_players(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Replace the table of players with the newest readable roster of each club and season."""
-    players = PLAYERS.land(Landing(spark, data_dir).table("export_files"), Warehouse(spark, target))
+    players = PLAYERS.land(Landing(spark, data_dir), Warehouse(spark, target))
     return players.select("scope_key", *PLAYERS.fields)

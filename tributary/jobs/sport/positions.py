@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tributary.functions.text import parse_double, parse_integer
 from tributary.functions.xml import Xml, attribute_in
 from tributary.operators.relational import bind
+from tributary.session import materialize
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 from tributary.sources.xml import xml_snapshot
@@ -21,13 +22,14 @@ def ingest_sport_tracking(
     snapshot = xml_snapshot(
         Landing(spark, data_dir).files("sport.positions"), _FRAME_SETS, _PITCH_SIZES
     )
+    records = materialize(snapshot.records)
     record, frames = Xml(F.col("elements")), F.col("frames")
 
     def frame_no(position: int) -> Column:
         return parse_integer(attribute_in(F.try_element_at(frames, F.lit(position)), "N"))
 
     def records_at(path: str) -> DataFrame:
-        return snapshot.records.where(F.col("record_path") == path)
+        return records.where(F.col("record_path") == path)
 
     tracked = bind(records_at(_FRAME_SETS), frames=record.children("Frame")["attributes"])
     frame_sets = tracked.select(

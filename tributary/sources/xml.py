@@ -19,6 +19,8 @@ from tributary.functions.xml import ELEMENTS_TYPE
 from tributary.session import materialize
 from tributary.sources.unpack import unpack
 
+_MALFORMED = (ElementTree.ParseError, LookupError, ValueError)
+
 
 def _select(root: Element, path: str) -> list[Element]:
     """Follow a path such as ``Positions/FrameSet`` or ``//Person|Player``, ignoring case."""
@@ -41,12 +43,21 @@ def _parse(content: bytes) -> Element:
     return root
 
 
-def _inherited_attributes(root: Element) -> dict[Element, dict[str, str]]:
-    """For each element, the attributes of its ancestors, of which the nearest wins."""
+def _own_fields(element: Element) -> dict[str, str]:
+    """An element's non-blank fields by name in lower case: its children's texts and attributes."""
+    named = [*((child.tag, child.text) for child in reversed(element)), *element.items()]
+    return {name.lower(): value for name, value in named if value and value.strip()}
+
+
+def _inherited_fields(root: Element) -> dict[Element, dict[str, str]]:
+    """For each element, the fields of its ancestors and of their ``MetaData``; the nearest wins."""
     inherited = {root: {}}
     for parent in root.iter():
         if len(parent):
-            inherited |= dict.fromkeys(parent, inherited[parent] | parent.attrib)
+            fields = dict(inherited[parent])
+            for holder in (*(it for it in parent if it.tag.lower() == "metadata"), parent):
+                fields |= _own_fields(holder)
+            inherited |= dict.fromkeys(parent, fields)
     return inherited
 
 
@@ -89,34 +100,48 @@ _FORMS = {
 }
 
 
-def xml_records(files: DataFrame, *paths: str, forms: Sequence[str] = ("elements",)) -> DataFrame:
+def xml_records(
+    files: DataFrame, *paths: str, forms: Sequence[str] = ("elements",), inherit: bool = True
+) -> DataFrame:
     """One row per element at a ``record_path`` below each file's root, in the wanted ``forms``.
 
     A path is names joined by ``/``, with ``|`` between alternatives; ``//name`` looks at any
-    depth. ``record_no`` counts from 0 per file and path, and ``inherited`` holds the attributes of
-    the record's ancestors. Every file also gives one row without a ``record_no``, which holds its
-    ``error`` if it is not well-formed.
+    depth. ``record_no`` counts from 0 per file and path. With ``inherit``, ``inherited`` holds the
+    fields of the record's ancestors. Every file also gives one row without a ``record_no``, which
+    holds its ``error`` if it is not well-formed.
     """
 
     def read(content: bytes | None) -> Iterator[tuple]:
         no_record = [None] * (3 + len(forms))
         try:
             root = _parse(content or b"")
-        except (ElementTree.ParseError, LookupError, ValueError) as error:
+        except _MALFORMED as error:
             yield str(error), *no_record
             return
         yield None, *no_record
-        inherited = _inherited_attributes(root)
+        inherited = _inherited_fields(root) if inherit else {}
         for path in paths:
             for number, record in enumerate(_select(root, path)):
                 delivered = (_FORMS[form][1](record) for form in forms)
-                yield None, path, number, inherited[record], *delivered
+                yield None, path, number, inherited.get(record), *delivered
 
     schema = "error string, record_path string, record_no int, inherited map<string, string>"
     schema += "".join(f", {form} {_FORMS[form][0]}" for form in forms)
     return unpack(files, "content", read, schema)
 
 
+def _well_formedness(content: bytes | None) -> Iterator[tuple]:
+    """The file's error, if any. A parser whose target has no handlers builds no tree."""
+    parser = ElementTree.XMLParser(target=object())
+    try:
+        parser.feed(content or b"")
+        parser.close()
+    except _MALFORMED as error:
+        yield (str(error),)
+    else:
+        yield (None,)
+
+
 @dataclass(frozen=True)
 class XmlSnapshot:
     """The records of each scope's newest well-formed file, and the files that were not."""
@@ -126,19 +151,18 @@ class XmlSnapshot:
 
 
 def xml_snapshot(
-    files: DataFrame, *paths: str, forms: Sequence[str] = ("elements",)
+    files: DataFrame, *paths: str, forms: Sequence[str] = ("elements",), inherit: bool = False
 ) -> XmlSnapshot:
-    """Read feeds in which a file fetched again replaces the earlier one. Files are parsed once."""
-    parsed = materialize(xml_records(files, *paths, forms=forms))
-    outcomes = parsed.where(F.col("record_no").isNull())
-    newest = (
-        outcomes.where(F.col("error").isNull())
-        .groupBy("feed", "scope_key")
-        .agg(F.max("file_id").alias("file_id"))
-    )
-    records = parsed.where(F.col("record_no").isNotNull()).join(newest, "file_id", "left_semi")
-    malformed = outcomes.dropna(subset="error").select(*files.drop("content").columns, "error")
-    return XmlSnapshot(records.drop("error"), malformed)
+    """Read feeds in which a file fetched again replaces the earlier one.
+
+    Superseded files are only checked for being well-formed. The others are cut into records each
+    time that ``records`` is computed, so store it rather than use it twice.
+    """
+    outcomes = materialize(unpack(files, "content", _well_formedness, "error string"))
+    readable = outcomes.where(F.col("error").isNull()).groupBy("feed", "scope_key")
+    newest = files.join(readable.agg(F.max("file_id").alias("file_id")), "file_id", "left_semi")
+    records = xml_records(newest, *paths, forms=forms, inherit=inherit).dropna(subset="record_no")
+    return XmlSnapshot(records.drop("error"), outcomes.dropna(subset="error"))
 
 
 def provenance(parameters: Sequence[str]) -> list[Column]:
