@@ -12,6 +12,8 @@ from email.message import Message
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import pytest
+
 from tests.support import assert_rows, at, land, landed, rows_of
 from tributary.jobs.attribution.reports import ingest_attribution_reports
 from tributary.jobs.imaging.files import ingest_imaging_files
@@ -138,13 +140,15 @@ def test_imaging_files(spark, data_dir, tmp_path):
         contents[path] = body
         expected.append((key, path, len(body), hashlib.sha256(body).hexdigest()))
 
+    root, inodes = tmp_path / "images", []
     for _ in range(2):
-        assert_rows(ingest_imaging_files(spark, data_dir, tmp_path), expected)
-        root = tmp_path / "images"
-        written = {
-            str(it.relative_to(root)): it.read_bytes() for it in root.rglob("*") if it.is_file()
-        }
-        assert written == contents
+        assert_rows(ingest_imaging_files(spark, data_dir, tmp_path / "tables", root=root), expected)
+        written = {str(it.relative_to(root)): it for it in root.rglob("*") if it.is_file()}
+        assert {name: path.read_bytes() for name, path in written.items()} == contents
+        inodes.append({name: path.stat().st_ino for name, path in written.items()})
+    assert inodes[0] == inodes[1]
+    with pytest.raises(ValueError, match="root folder"):
+        ingest_imaging_files(spark, data_dir, root="")
 
 
 def well_formed(data_dir, feed):
@@ -244,7 +248,7 @@ def test_sport_events(spark, data_dir, tmp_path):
     for event_type, count in Counter(row[5] for row in expected).items():
         name = "event_deletes" if event_type == "Delete" else f"events_{event_type.lower()}"
         assert warehouse[name].read().count() == count
-    assert ("SuccessfulShot",) in rows_of(warehouse["events_shotatgoal"].read().select("outcome"))
+    assert ("SuccessfulShot",) in rows_of(warehouse["events_shotatgoal"].read().select("subtype"))
 
 
 def test_sport_tracking(spark, data_dir, tmp_path):

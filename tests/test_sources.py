@@ -13,7 +13,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, land, landed, plan_of, rows_of
+from tests.support import START, assert_rows, frame, land, landed, plan_of, rows_of
 from tributary.jobs.connections.archived import LandingArchive, source_cursor_stream
 from tributary.jobs.connections.ingest import ingest
 from tributary.jobs.connections.live import land_responses, resume_from_links
@@ -21,7 +21,7 @@ from tributary.sinks.table import Warehouse
 from tributary.sources import http
 from tributary.sources.connector import Connector, TableInfo, connect, payload_batches
 from tributary.sources.files import csv_rows, json_lines, zipped_json
-from tributary.sources.http import HttpTransport, Limits, Response, fetch_pages
+from tributary.sources.http import HttpTransport, Limits, Response, fetch_pages, retry_after_seconds
 from tributary.sources.landing import Landing
 from tributary.sources.paging import ContinuationToken, NextLink, PageNumber, RowOffset
 
@@ -65,14 +65,19 @@ def test_archives_give_their_first_json_member_or_an_error(spark):
                 zipped.writestr(name, text)
         return buffer.getvalue()
 
-    good = archive({"read.txt": "", "z.json": "[1]", "a.json": "[2]"})
-    opened = zipped_json(
-        files(spark, good, archive({"a.txt": ""}), archive({"a.json": "["}), good[:50], None)
-    )
+    listed = ' {"rows": [0], "x": {"rows": []}, "rows" : [ 1 , {"a": "],"} ] } '
+    good = archive({"read.txt": "", "z.json": listed, "a.json": '{"rows": [2]}'})
+    # These members are deliberately broken for the test.
+    invalid = ["[", '{"rows": [1,]}', '{"rows": [1]} x', '{"rows": [NaN]}', '{"rows": [1], 2: 3}']
+    members = ['{"rows": []}', "[1]", "{}", '{"rows": 1}', *invalid]
+    others = [archive({"a.json": text}) for text in members]
+    opened = zipped_json(files(spark, good, archive({"a.txt": ""}), good[:50], None, *others), "rows")
     assert_rows(
-        opened.select("file", F.to_json("document"), F.substring_index("error", ":", 1)),
-        [(0, "[1]", None), (1, None, "no JSON member"), (2, None, "invalid JSON")]
-        + [(it, None, "unreadable archive") for it in (3, 4)],
+        opened.select("file", "element_no", F.to_json("element"), F.substring_index("error", ":", 1)),
+        [(0, 0, "1", None), (0, 1, '{"a":"],"}', None), (1, None, None, "no JSON member")]
+        + [(it, None, None, "unreadable archive") for it in (2, 3)]
+        + [(it, None, None, "no rows") for it in (5, 6, 7)]
+        + [(it, None, None, "invalid JSON") for it in range(8, 13)],
     )
 
 
@@ -80,23 +85,22 @@ def test_a_batch_read_is_the_same_however_it_is_split(spark, tables):
     expected = [
         (it["record_id"],) for it in landed(tables / "sf0.001", "source_records", "helpdesk.")
     ]
+    folder = (tables / "sf0.001").as_uri()
     for pieces in (1, 5):
-        tickets = connect(spark, LandingArchive, folder=tables / "sf0.001", pieces=pieces).table(
-            "helpdesk.tickets"
-        )
+        tickets = connect(spark, LandingArchive, folder=folder, pieces=pieces).table("helpdesk.tickets")
         assert tickets.rdd.getNumPartitions() == pieces
         assert_rows(tickets.select("record_id"), expected)
 
 
 def test_the_connector_applies_equality_filters_itself(spark, tables):
-    source = connect(spark, LandingArchive, folder=tables / "sf0.001")
+    source = connect(spark, LandingArchive, folder=(tables / "sf0.001").as_uri())
     tickets = source.table("helpdesk.tickets", filters={"status": "open"})
     assert "open" not in plan_of(tickets)
     assert_rows(tickets, rows_of(source.table("helpdesk.tickets").where("status = 'open'")))
 
 
 def test_unknown_tables_and_filters_are_refused(spark, tables):
-    source = connect(spark, LandingArchive, folder=tables / "sf0.001")
+    source = connect(spark, LandingArchive, folder=(tables / "sf0.001").as_uri())
     with pytest.raises(Exception, match="Unknown table 'nothing'"):
         source.table("nothing")
     with pytest.raises(Exception, match="cannot be filtered by priority"):
@@ -306,3 +310,11 @@ def test_the_transport_reports_refusals_and_timeouts_as_responses(monkeypatch):
     assert transport("https://service.example/slow") == Response(None)
     with pytest.raises(ValueError, match="web address"):
         transport("file:///etc/hostname")
+
+
+@pytest.mark.parametrize(
+    ("header", "seconds"),
+    [("68", 68), ("Sat, 01 Mar 2025 00:02:00 GMT", 120), ("Fri, 28 Feb 2025 00:00:00 GMT", 0), ("", None)],
+)
+def test_a_service_may_ask_for_a_wait_in_seconds_or_by_date(header, seconds):
+    assert retry_after_seconds(header, START) == seconds

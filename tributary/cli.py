@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or land the tables of a spec."""
+"""The command line: list the jobs, run one, land the tables of a spec, or compact tables."""
 
 import argparse
 import importlib
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tributary import jobs
 from tributary.jobs.connections.ingest import ingest_spec
 from tributary.session import build_session
+from tributary.sinks.table import Warehouse
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -25,13 +26,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_job(member: object) -> bool:
-    """A job is a public function that needs only ``(spark, data_dir)``."""
+    """A job is a public function that needs ``(spark, data_dir)`` and otherwise only keywords."""
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     parameters = inspect.signature(member).parameters.values()
-    required = [
-        it.name for it in parameters if it.default is it.empty and it.kind != it.VAR_KEYWORD
-    ]
+    positional = [it for it in parameters if it.kind == it.POSITIONAL_OR_KEYWORD]
+    required = [it.name for it in positional if it.default is it.empty]
     return required == ["spark", "data_dir"]
 
 
@@ -43,6 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in known.items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.command == "compact":
+        Warehouse(build_session(), options.target).compact()
+        return
 
     if options.command == "ingest":
         job, settings = ingest_spec, {"spec": json.loads(options.spec.read_text())}
@@ -52,6 +55,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "target" not in inspect.signature(job).parameters:
             parser.error(f"{job.__name__} stores no tables; use --output to keep its result")
         settings["target"] = options.target
+    if "root" in inspect.signature(job).parameters:
+        if not options.root:
+            parser.error(f"{job.__name__} writes files; name their folder with --root")
+        settings["root"] = options.root
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tributary").setLevel(logging.INFO)
@@ -68,6 +75,9 @@ def _parser(known: dict) -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(known), metavar="job")
+    run.add_argument("--root", help="the folder for a job that writes files")
+    compact = commands.add_parser("compact", help="fold the patches of stored tables in")
+    compact.add_argument("--target", required=True, help="the folder of the stored tables")
     ingest = commands.add_parser("ingest", help="land the tables of a spec")
     ingest.add_argument("spec", type=Path, help="a JSON file")
     for command in (run, ingest):

@@ -1,15 +1,20 @@
 """Reading through a connector. The landing zone's archive stands in for the remote services."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.functions.coerce import project
 from tributary.functions.json import Json
 from tributary.jobs.helpdesk.tickets import TICKET
 from tributary.jobs.imaging.studies import decode_series
+from tributary.operators.incremental import cut_into_batches
 from tributary.plans.profile import Mode, Profile
 from tributary.sinks.table import Warehouse
 from tributary.sources.archive import ArchiveConnector, ArchivedTable
 from tributary.sources.connector import ConnectorSource, connect
+from tributary.sources.landing import Landing
 from tributary.sources.payloads import parse_pages, parse_records
 from tributary.storage import SparkFolder
 
@@ -60,11 +65,19 @@ def source_batch_read(spark: SparkSession, data_dir: str, *, status: str = "open
 def source_cursor_stream(
     spark: SparkSession, data_dir: str, target: str | None = None, *, max_rows: int = 100_000
 ) -> DataFrame:
-    """Land all records unchanged, in batches of about ``max_rows`` from the stored cursor on."""
-    profile = Profile(
-        "records", lambda source: source.table("records", maxRowsPerBatch=max_rows), Mode.APPEND
-    )
-    return profile.land(_archive(spark, data_dir), Warehouse(spark, target))
+    """Land all records unchanged, in batches of about ``max_rows`` from the stored cursor on.
+
+    Spark finds where the batches end, once per run, so the source need not look at any row to plan.
+    """
+    warehouse = Warehouse(spark, target)
+    backlog = Landing(spark, data_dir).table("source_records").select("record_id")
+    if warehouse["records"].exists:
+        [landed] = warehouse["records"].read().agg(F.max("record_id")).first()
+        backlog = backlog if landed is None else backlog.where(F.col("record_id") > landed)
+    ends = cut_into_batches(backlog, "record_id", max_rows).agg(F.collect_set("batch_end")).first()[0]
+    bounds = {"maxRowsPerBatch": max_rows, "batchEnds": json.dumps(ends)}
+    profile = Profile("records", lambda source: source.table("records", **bounds), Mode.APPEND)
+    return profile.land(_archive(spark, data_dir), warehouse)
 
 
 def source_partitioned_stream(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.multipart import first_part
 from tributary.functions.text import matching
+from tributary.session import materialize
 from tributary.sinks.blobs import write_blobs
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
@@ -13,19 +14,30 @@ _THREE_UIDS = r"\d[\d.]*/\d[\d.]*/\d[\d.]*"
 
 
 def ingest_imaging_files(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, root: str
 ) -> DataFrame:
-    """Write each instance's last download under ``images`` in the target, and store a manifest.
+    """Write each instance's last download under ``root``, and keep a manifest of them.
 
-    A failed download, or a key that is not three UIDs and so not safe as a path, writes nothing
-    and has nulls in the manifest.
+    A download that the manifest already has under this root is not read or written again. A failed
+    download, or a key that is not three UIDs and so not safe as a path, writes nothing and has
+    nulls in the manifest.
     """
-    downloads, warehouse = Landing(spark, data_dir).files("imaging.files"), Warehouse(spark, target)
-    last = downloads.groupBy("scope_key").agg(F.max("file_id").alias("file_id"))
+    downloads = Landing(spark, data_dir).files("imaging.files")
+    manifest, root = Warehouse(spark, target)["image_manifest"], str(root or "")
+    is_resumed = manifest.marks.get("root") == root
+    due = downloads.groupBy("scope_key").agg(F.max("file_id").alias("file_id")).select("file_id")
+    due = materialize(due.join(manifest.read(), "file_id", "left_anti") if is_resumed else due)
+    # Ids grow in landing order, so this bound lets the scan skip the bytes of all older files.
+    recent = downloads.where(F.col("file_id") >= due.agg(F.min("file_id")).first()[0])
     suffix = F.when(F.col("content_type").contains("image/jpeg"), ".jpg").otherwise(".dcm")
-    images = downloads.join(last, "file_id", "left_semi").select(
+    images = recent.join(due, "file_id", "left_semi").select(
         "scope_key",
+        "file_id",
         F.concat(matching(F.col("scope_key"), _THREE_UIDS), suffix).alias("file_path"),
         first_part(F.col("content"), F.col("content_type")).alias("payload"),
     )
-    return warehouse.save("image_manifest", write_blobs(images, f"{warehouse.root}/images"))
+    if is_resumed:
+        manifest.patch(materialize(write_blobs(images, root)), ["scope_key"])
+    else:
+        manifest.replace(write_blobs(images, root), {"root": root})
+    return manifest.read().drop("file_id")

@@ -2,8 +2,10 @@
 
 import json
 import math
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, ClassVar, NamedTuple
 
 import pyarrow as pa
@@ -30,33 +32,50 @@ class ArchivedTable(TableInfo):
 class _Piece(NamedTuple):
     row_group: ds.ParquetFileFragment
     schema: pa.Schema
-    first_row: int
+    share: int
+    shares: int
+
+
+class _RowGroup(NamedTuple):
+    """A row group with the range of its positions, as its file's footer or folder gives it."""
+
+    fragment: ds.ParquetFileFragment
     rows: int
+    first: int
+    last: int
 
 
 class ArchiveConnector(Connector):
-    """Serves ``TABLES`` from the option ``folder``, in at least about ``pieces`` parallel reads."""
+    """Serves ``TABLES`` from the option ``folder``, in at least about ``pieces`` parallel reads.
+
+    Planning reads the footers once and no rows. A bounded batch ends at the next of the option
+    ``batchEnds``, a JSON list of positions, or else at the end of a row group.
+    """
 
     TABLES: ClassVar[Mapping[str, ArchivedTable]]
 
+    def __init__(self, options: Mapping[str, str]) -> None:
+        super().__init__(options)
+        self._indexes: dict[str, tuple[pa.Schema, list[_RowGroup]]] = {}
+
     def tables(self) -> Mapping[str, TableInfo]:
         return self.TABLES
 
     def split(self, scan: Scan) -> Sequence[_Piece]:
         schema, groups = self._row_groups(scan)
-        cuts = math.ceil(int(self.options.get("pieces", 1)) / max(len(groups), 1))
-        pieces = []
-        for group in groups:
-            size = group.row_groups[0].num_rows
-            rows = math.ceil(size / cuts)
-            pieces += [_Piece(group, schema, first_row, rows) for first_row in range(0, size, rows)]
-        return pieces
+        shares = math.ceil(int(self.options.get("pieces", 1)) / max(len(groups), 1))
+        return [_Piece(it.fragment, schema, n, shares) for it in groups for n in range(shares)]
 
     def read(self, scan: Scan, piece: _Piece) -> Iterator[pa.RecordBatch]:
         table = self.TABLES[scan.table]
-        stored = {"feed", table.position, *table.columns} - set(table.filterable)
-        rows = piece.row_group.to_table(piece.schema, sorted(stored), use_threads=False)
-        rows = rows.slice(piece.first_row, piece.rows).filter(self._condition(scan))
+        stored = [name for name in table.columns if name not in table.filterable]
+        rows = piece.row_group.to_table(piece.schema, stored, self._condition(scan), use_threads=False)
+        size = math.ceil(len(rows) / piece.shares)
+        rows = rows.slice(piece.share * size, size)
+        for value in scan.filters.values():
+            # Only an escape can keep a wanted text from standing in its record as it is.
+            spelled = pc.match_substring(pc.field("payload"), f'"{value}"')
+            rows = rows.filter(spelled | pc.match_substring(pc.field("payload"), "\\"))
         for name in table.filterable:
             values = [_text_field(payload, name) for payload in rows["payload"].to_pylist()]
             rows = rows.append_column(name, pa.array(values, pa.string()))
@@ -65,18 +84,19 @@ class ArchiveConnector(Connector):
         yield from rows.select(list(table.columns)).to_batches()
 
     def next_position(self, scan: Scan, max_rows: int | None) -> Any:
-        """Row groups are visited from the lowest up, until no further one can be in the batch."""
-        column = self.TABLES[scan.table].position
-        schema, groups = self._row_groups(scan)
-        if max_rows is None:
-            return max((_bounds(group, column)["max"] for group in groups), default=scan.after)
-        batch = pa.array([], pa.int64())
-        for group in sorted(groups, key=lambda group: _bounds(group, column)["min"]):
-            if len(batch) == max_rows and _bounds(group, column)["min"] >= batch[-1].as_py():
+        passed = 0 if scan.after is None else bisect_right(self._batch_ends, scan.after)
+        if passed < len(self._batch_ends):
+            return self._batch_ends[passed]
+        position, rows = scan.after, 0
+        for group in self._row_groups(scan)[1]:
+            position, rows = group.last, rows + group.rows
+            if max_rows and rows >= max_rows:
                 break
-            found = group.to_table(schema, [column], self._condition(scan))[column]
-            batch = pa.concat_arrays([batch, *found.cast(pa.int64()).chunks]).sort()[:max_rows]
-        return batch[-1].as_py() if len(batch) else scan.after
+        return position
+
+    @cached_property
+    def _batch_ends(self) -> list[int]:
+        return sorted(json.loads(self.options.get("batchEnds", "[]")))
 
     def _condition(self, scan: Scan) -> pc.Expression:
         table = self.TABLES[scan.table]
@@ -89,23 +109,39 @@ class ArchiveConnector(Connector):
             condition &= pc.field(table.position) <= scan.until
         return condition
 
-    def _row_groups(self, scan: Scan) -> tuple[pa.Schema, list[ds.ParquetFileFragment]]:
-        """The dataset's schema, and the row groups that by their statistics may serve the scan."""
+    def _row_groups(self, scan: Scan) -> tuple[pa.Schema, list[_RowGroup]]:
+        """The dataset's schema, and the row groups that may serve the scan, by their last position.
+
+        The files are listed again only once all that were known have been passed.
+        """
+        after = -math.inf if scan.after is None else scan.after
+        until = math.inf if scan.until is None else scan.until
+        schema, groups = self._indexes.get(scan.table, (None, []))
+        if not groups or groups[-1].last <= after:
+            schema, groups = self._indexes[scan.table] = self._index(scan.table)
+        wanted = [it for it in groups if it.last > after and it.first <= until and not scan.deletes]
+        return schema, wanted
+
+    def _index(self, name: str) -> tuple[pa.Schema, list[_RowGroup]]:
+        table, wanted = self.TABLES[name], self._condition(Scan(name))
         files, folder = open_file_system(self.options["folder"])
-        location = f"{folder}/{self.TABLES[scan.table].dataset}.parquet"
-        dataset = ds.dataset(location, filesystem=files, partitioning="hive")
-        wanted = self._condition(scan) & pc.scalar(not scan.deletes)
-        return dataset.schema, [
-            group
+        dataset = ds.dataset(f"{folder}/{table.dataset}.parquet", filesystem=files, partitioning="hive")
+        groups = [
+            _RowGroup(group, group.row_groups[0].num_rows, *_bounds(group, table.position))
             for file in dataset.get_fragments(wanted)
             for group in file.split_by_row_group(wanted, dataset.schema)
             if group.row_groups[0].num_rows
         ]
+        return dataset.schema, sorted(groups, key=lambda group: group.last)
 
 
-def _bounds(group: ds.ParquetFileFragment, column: str) -> dict[str, int]:
+def _bounds(group: ds.ParquetFileFragment, column: str) -> tuple[int, int]:
+    """A column's least and greatest value. Only a file without statistics has to be read for them."""
+    if (folder_value := ds.get_partition_keys(group.partition_expression).get(column)) is not None:
+        return folder_value, folder_value
     known = group.row_groups[0].statistics.get(column)
-    return known or pc.min_max(group.to_table(columns=[column])[column]).as_py()
+    known = known or pc.min_max(group.to_table(columns=[column])[column]).as_py()
+    return known["min"], known["max"]
 
 
 def _text_field(payload: str | None, name: str) -> bytes | None:

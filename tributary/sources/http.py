@@ -10,6 +10,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException
 from typing import Any
 from urllib.error import HTTPError
@@ -26,7 +27,8 @@ RESPONSE_SCHEMA = """
     http_status int, body string, outcome string"""
 
 _REFUSALS = {403: "forbidden", 404: "missing"}
-_WORTH_RETRYING = {None, 200, 408, 429, 500, 502, 503, 504}
+# A 200 is retried if its body was cut, and a 401 because the next attempt renews its headers.
+_WORTH_RETRYING = {None, 200, 401, 408, 429, 500, 502, 503, 504}
 _PAGES_PER_ARROW_BATCH = 64
 
 
@@ -139,11 +141,21 @@ class _Lane:
         return self.transport(url)
 
     def _back_off(self, response: Response, attempt: int) -> None:
-        asked = response.headers.get("retry-after", "")
-        pause = int(asked) if asked.isdigit() else self.limits.backoff_seconds * 2 ** (attempt - 1)
+        asked = retry_after_seconds(response.headers.get("retry-after", ""), datetime.now(UTC))
+        pause = self.limits.backoff_seconds * 2 ** (attempt - 1) if asked is None else asked
         self.not_before = max(self.not_before, time.monotonic() + pause)
 
 
+def retry_after_seconds(header: str, now: datetime) -> float | None:
+    """The wait that a ``Retry-After`` header asks for, in seconds or by date; ``None`` if neither."""
+    if header.isdecimal():
+        return float(header)
+    try:
+        return max(0.0, (parsedate_to_datetime(header) - now).total_seconds())
+    except (TypeError, ValueError):
+        return None
+
+
 def _parse(response: Response) -> tuple[bool, Any]:
     """Whether a response can be used, which a body that was cut short cannot, and its content."""
     try:
