@@ -72,7 +72,8 @@ def test_reordered_and_scattered_passages_add_up(spark):
         (2, f"{first} {prose(3)} {first} {prose(4)} {first} {prose(5)} {second}"),
         (3, " ".join(reversed(ITEM))),
     ]
-    [match] = benchmark_matches(documents(spark, rows), items_of(spark, [(7, " ".join(ITEM))])).collect()
+    items = items_of(spark, [(7, " ".join(ITEM))])
+    [match] = benchmark_matches(documents(spark, rows), items).collect()
     assert (match.doc_id, match.item_id, match.coverage) == (1, 7, 0.6)
     assert match.tiles == [(0, 13, 6), (10, 19, 6), (20, 3, 6)]
 
@@ -113,7 +114,8 @@ def test_an_empty_table_on_either_side_gives_no_pairs(spark):
 
 def test_the_job_flags_the_documents_that_quote_an_item(spark, corpus):
     items = [" ".join(words_of(row["text"])) for row in stored_rows(corpus, "benchmark")]
-    texts = {it["doc_id"]: " ".join(words_of(it["text"])) for it in stored_rows(corpus, "documents")}
+    docs = stored_rows(corpus, "documents")
+    texts = {row["doc_id"]: " ".join(words_of(row["text"])) for row in docs}
     expected = {doc_id: any(it and it in text for it in items) for doc_id, text in texts.items()}
     assert any(expected.values())
     flags = flag_benchmark_leaks(spark, corpus).select("doc_id", "contaminated")

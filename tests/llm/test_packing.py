@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 from tests.llm.support import documents, prose, stored_rows
 from tests.support import frame, plan_of
 from tributary.llm.jobs import pack_documents
-from tributary.llm.packing import Limits, Piece, fill_bins, pack_examples, pack_stream, placed_pieces
+from tributary.llm.packing import (
+    Limits,
+    Piece,
+    fill_bins,
+    pack_examples,
+    pack_stream,
+    placed_pieces,
+)
 from tributary.llm.tokens import Encoder
 
 

@@ -56,7 +56,7 @@ def test_each_stage_removes_its_own_case_and_leaves_the_rest(spark, corpus, good
 
 
 def test_null_and_empty_texts_have_a_defined_fate(spark, corpus):
-    docs = frame(spark, SCHEMA, [(n, text, None, None, 0) for n, text in enumerate([None, "", " "])])
+    docs = frame(spark, SCHEMA, [(n, it, None, None, 0) for n, it in enumerate([None, "", " "])])
     kept = {
         name: [row.text for row in stage(spark, docs, corpus).orderBy("doc_id").collect()]
         for name, stage in FILTERS

@@ -46,7 +46,8 @@ def test_gradients_match_finite_differences():
     loss, gradients = byte_cnn.loss_and_gradients(weights, drawn, labels)
     for name, gradient in gradients.items():
         step = random.normal(0, 1e-7, gradient.shape)
-        moved, _ = byte_cnn.loss_and_gradients(weights | {name: weights[name] + step}, drawn, labels)
+        nudged = weights | {name: weights[name] + step}
+        moved, _ = byte_cnn.loss_and_gradients(nudged, drawn, labels)
         assert moved - loss == pytest.approx((gradient * step).sum(), rel=1e-3), name
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import file_contents, prose, stored_rows, with_clashing_columns
 from tests.support import assert_rows, frame
+from tributary.llm.__main__ import main
 from tributary.llm.jobs import archive_pages
 from tributary.llm.warc import read_manifest, read_warc, write_warc
 from tributary.llm.warc_records import Capture, compressed_record, parse_records
@@ -110,3 +111,11 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
 def test_the_job_reports_every_page(spark, corpus):
     pages = [tuple(row.values()) for row in stored_rows(corpus, "pages")]
     assert_rows(archive_pages(spark, corpus), expected_records(pages))
+
+
+def test_the_command_line_wants_a_folder_for_the_archive(spark, corpus, tmp_path):
+    command = ["archive_pages", "--data", corpus, "--output", str(tmp_path / "report")]
+    with pytest.raises(SystemExit):
+        main(command)
+    main([*command, "--root", str(tmp_path / "archive")])
+    assert file_contents(tmp_path / "archive", "*.warc.gz")

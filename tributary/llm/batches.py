@@ -50,7 +50,8 @@ def each_bytes(texts: pa.Array) -> Iterator[bytes]:
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The raw bytes of ``values`` between consecutive ``bounds``, without copying them."""
     offsets = pa.array(bounds * values.itemsize).cast(pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

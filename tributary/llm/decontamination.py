@@ -79,7 +79,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     found = materialize(benchmark_matches(docs, benchmark, **options).select(DOCUMENT))
     same_id = F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
     is_found = same_id & (F.xxhash64("doc.text") == F.col("text_hash"))
-    return docs.select(F.struct("*").alias("doc")).join(found, is_found, "left_anti").select("doc.*")
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.join(found, is_found, "left_anti").select("doc.*")
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:

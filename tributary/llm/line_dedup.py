@@ -85,7 +85,8 @@ def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
 
     def key_hash(line: Column) -> Column:
         lowered = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
-        return F.when(F.length(F.left(line, F.lit(min_chars))) >= min_chars, F.unhex(F.md5(lowered)))
+        is_long = F.length(F.left(line, F.lit(min_chars))) >= min_chars
+        return F.when(is_long, F.unhex(F.md5(lowered)))
 
     white_space = F.lit(string.whitespace)
     trimmed = F.transform(lines_of(F.col("text")), lambda line: F.btrim(line, white_space))

@@ -88,7 +88,7 @@ class PivotIndex:
         return _ranked(near.drop("rank").unionByName(far), k)
 
     def _visit(self, queries: DataFrame, at_home: bool, k: int, annulus_size: int) -> DataFrame:
-        """Send blocks of queries to their own pivot, or to all others in reach, and search there."""
+        """Send blocks of queries to their own pivot, or to the others in reach, and search."""
         context = queries.sparkSession.sparkContext
         shared = context.broadcast((self.pivots, self.radii, self.longest))
 
@@ -114,10 +114,8 @@ class PivotIndex:
 
         # A shard is read once for each block that visits it, so blocks should be full.
         blocks = queries.repartition(1 + queries.count() // BLOCK_ROWS)
-        parcels = blocks.mapInArrow(
-            route,
-            f"pivot long, query_ids array<long>, queries array<{self.number}>, floors array<double>",
-        )
+        arrays = f"query_ids array<long>, queries array<{self.number}>, floors array<double>"
+        parcels = blocks.mapInArrow(route, f"pivot long, {arrays}")
         # Spark takes the parcels for as small as the queries, so it must not broadcast them. A
         # crowded pivot has many shards, which adaptive execution spreads over tasks.
         visits = self.shards.drop("radius", "longest").join(parcels.hint("merge"), "pivot")
@@ -150,7 +148,8 @@ def _into_shards(rows: DataFrame, pivots: np.ndarray, shard_size: int, number: s
                 vectors = _matrix(shard["vector"], width)
                 row = _row(pivot[start], ids=ids, vectors=vectors, distances=distances)
                 row = row.append_column("radius", pa.array(distances[-1:]))
-                yield row.append_column("longest", pa.array([np.linalg.norm(vectors, axis=1).max()]))
+                longest = np.linalg.norm(vectors, axis=1).max()
+                yield row.append_column("longest", pa.array([longest]))
                 start = stop
 
     key = ("pivot", "distance", "vec_id")

@@ -81,7 +81,8 @@ def drop_near_duplicates(
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    kept = materialize(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), leads).where("leads"))
+    per_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), leads)
+    kept = materialize(per_id.where("leads"))
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
     # The ids are the small side: hashing them spares the texts a sort.
     alone = rows.join(kept.where("rows = 1").hint("shuffle_hash"), "doc_id", "left_semi")

@@ -151,7 +151,7 @@ def _splits_at_words(definition: dict) -> bool:
 def _byte_symbols() -> np.ndarray:
     """How a byte-level vocabulary spells each byte: visible ones as is, others from U+0100 on."""
     spare = count(0x100)
-    symbols = [byte if byte > 32 and chr(byte).isprintable() else next(spare) for byte in range(256)]
+    symbols = [it if it > 32 and chr(it).isprintable() else next(spare) for it in range(256)]
     return np.array(symbols, "<u2")
 
 

@@ -151,13 +151,13 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         return np.zeros(0, np.int64)
 
     def excess(grade: int) -> Column:
-        share = sum(count for other, count in counts.items() if other > grade) / sum(counts.values())
+        share = sum(counts[other] for other in counts if other > grade) / sum(counts.values())
         above, documents = F.count_if(F.col("grade") > grade), F.count("*")
         return (above - documents * share) / F.sqrt(documents * share * (1 - share))
 
     greatest = F.array_max(F.array(*map(excess, sorted(counts)[:-1]))).alias("excess")
-    per_feature = examples.select("grade", F.explode("features").alias("feature")).groupBy("feature")
-    scored = per_feature.agg(greatest, F.count("*").alias("documents"))
+    uses = examples.select("grade", F.explode("features").alias("feature"))
+    scored = uses.groupBy("feature").agg(greatest, F.count("*").alias("documents"))
     telling = scored.where((F.col("excess") >= MIN_EXCESS) & (F.col("documents") > 1))
     return telling.orderBy(F.desc("excess"), "feature").limit(limit).toArrow()["feature"].to_numpy()
 
@@ -168,7 +168,8 @@ def _design(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.n
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["features"].value_lengths().to_numpy()
-            rows, columns = _presence(batch["features"].flatten().to_numpy(), edges(sizes), features)
+            hashes = batch["features"].flatten().to_numpy()
+            rows, columns = _presence(hashes, edges(sizes), features)
             bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
             lists = binary_array(columns.astype(np.int32), bounds)
             yield pa.record_batch({"grade": batch["grade"], "columns": lists})
