@@ -132,7 +132,9 @@ def test_one_change_does_not_copy_a_long_history(spark, tmp_path):
     "sequence", ["lpad(id, 20, '0')", "1740000000000 + 5000 * id", "timestamp_micros(id)"]
 )
 def test_a_hot_key_is_cut_into_a_few_even_slices_whatever_its_sequence(spark, sequence):
-    rows = spark.range(100_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key", f"{sequence} AS at")
+    rows = spark.range(100_000).selectExpr(
+        "id", "if(id % 2 = 0, 0, id) AS key", f"{sequence} AS at"
+    )
     sliced = rows.withColumn("slice", slice_of(rows, ["key"], "at")).where("key = 0")
     slices = sorted(rows_of(sliced.groupBy("slice").agg(F.min("id"), F.max("id"), F.count("*"))))
     assert 16 <= len(slices) <= 64 and max(count for *_, count in slices) < 5000

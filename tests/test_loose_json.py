@@ -38,12 +38,13 @@ def test_content_after_a_value_makes_it_malformed(spark, tmp_path):
     land(tmp_path, "field_catalog", [(1, "module.Leads", "id", "bigint", False)])
     zone = land_records(tmp_path, "custom.rows", RUN_TOGETHER)
     assert conform_scalars(spark, zone).count() == 0
-    [counted] = [row for row in audit_contract(spark, zone).collect() if "unparseable" in tuple(row)]
+    [counted] = [it for it in audit_contract(spark, zone).collect() if "unparseable" in tuple(it)]
     assert len(RUN_TOGETHER) in tuple(counted)
 
 
 def test_a_document_too_large_to_parse_is_an_error_not_a_malformed_one(spark):
-    text = F.concat(F.lit("["), F.repeat(F.lit(f'"{"x" * 1000}",'), F.col("id").cast("int")), F.lit("0]"))
+    elements = F.repeat(F.lit(f'"{"x" * 1000}",'), F.col("id").cast("int"))
+    text = F.concat(F.lit("["), elements, F.lit("0]"))
     with pytest.raises(Exception, match="too large"):
         spark.range(140_000, 140_001).select(parse_document(text).isNull()).collect()
 
@@ -53,7 +54,9 @@ def test_an_export_larger_than_one_document_may_be_lands_every_response(spark, t
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         archive.writestr("export.json", f'{{"responses": [{",".join([response] * 14_000)}]}}')
-    zone = land(tmp_path, "export_files", [(1, "survey.responses", "s", 1, START, None, content.getvalue())])
+    zone = land(
+        tmp_path, "export_files", [(1, "survey.responses", "s", 1, START, None, content.getvalue())]
+    )
     assert ingest_survey_exports(spark, zone).select("response_no").distinct().count() == 14_000
 
 
@@ -68,13 +71,16 @@ def test_text_columns_keep_the_key_order_and_numbers_of_the_source(spark, tmp_pa
         "null": None,
     }
     zone = land_records(tmp_path, "custom.rows", [f'{{"k1": 0, "label": {it}}}' for it in labels])
-    assert_rows(conform_scalars(spark, zone).select("record_id", "label"), enumerate(labels.values()))
+    assert_rows(
+        conform_scalars(spark, zone).select("record_id", "label"), enumerate(labels.values())
+    )
 
 
 def test_custom_properties_keep_their_spelling_and_the_last_of_a_repeated_key(spark):
-    text = '{"bag": {"a": 1, "n": 12345678.5, "o": {"z": 2.0, "y": null}, "a": "2", "b": 1, "b": null}}'
+    text = '{"bag":{"a":1,"n":12345678.5,"o":{"z": 2.0, "y": null},"a":"2","b":1,"b":null}}'
     properties = key_value_texts(custom_properties(F.lit(text), "bag", ["standard"]))
-    assert spark.range(1).select(properties).first()[0] == ["a=2", "n=12345678.5", 'o={"z":2.0,"y":null}']
+    [found] = spark.range(1).select(properties).first()
+    assert found == ["a=2", "n=12345678.5", 'o={"z":2.0,"y":null}']
 
 
 def test_catalogue_fields_may_be_named_like_each_other_or_like_bookkeeping(spark, tmp_path):
@@ -97,7 +103,9 @@ def test_catalogue_fields_may_be_named_like_each_other_or_like_bookkeeping(spark
 def test_an_answer_that_is_no_object_still_counts(spark, tmp_path):
     pages = [{"id": "p", "questions": [{"id": "q", "answers": ["x", None, {}, {"text": "1"}]}]}]
     body = json.dumps({"data": [{"id": "r", "date_modified": START.isoformat(), "pages": pages}]})
-    zone = land(tmp_path, "api_pages", [(1, "forms.responses", "s", 1, START, None, None, 200, body)])
+    zone = land(
+        tmp_path, "api_pages", [(1, "forms.responses", "s", 1, START, None, None, 200, body)]
+    )
     answers = ingest_survey_forms(spark, zone).select("answer_no", "question_id", "answer_text")
     assert_rows(answers, [(0, "q", None), (1, "q", "1")])
 

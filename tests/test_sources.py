@@ -71,9 +71,12 @@ def test_archives_give_their_first_json_member_or_an_error(spark):
     invalid = ["[", '{"rows": [1,]}', '{"rows": [1]} x', '{"rows": [NaN]}', '{"rows": [1], 2: 3}']
     members = ['{"rows": []}', "[1]", "{}", '{"rows": 1}', *invalid]
     others = [archive({"a.json": text}) for text in members]
-    opened = zipped_json(files(spark, good, archive({"a.txt": ""}), good[:50], None, *others), "rows")
+    opened = zipped_json(
+        files(spark, good, archive({"a.txt": ""}), good[:50], None, *others), "rows"
+    )
+    error = F.substring_index("error", ":", 1)
     assert_rows(
-        opened.select("file", "element_no", F.to_json("element"), F.substring_index("error", ":", 1)),
+        opened.select("file", "element_no", F.to_json("element"), error),
         [(0, 0, "1", None), (0, 1, '{"a":"],"}', None), (1, None, None, "no JSON member")]
         + [(it, None, None, "unreadable archive") for it in (2, 3)]
         + [(it, None, None, "no rows") for it in (5, 6, 7)]
@@ -87,7 +90,8 @@ def test_a_batch_read_is_the_same_however_it_is_split(spark, tables):
     ]
     folder = (tables / "sf0.001").as_uri()
     for pieces in (1, 5):
-        tickets = connect(spark, LandingArchive, folder=folder, pieces=pieces).table("helpdesk.tickets")
+        source = connect(spark, LandingArchive, folder=folder, pieces=pieces)
+        tickets = source.table("helpdesk.tickets")
         assert tickets.rdd.getNumPartitions() == pieces
         assert_rows(tickets.select("record_id"), expected)
 
@@ -115,7 +119,7 @@ def test_stream_batches_are_bounded_across_restarts_and_keep_equal_cursors_toget
         records = source_cursor_stream(spark, tmp_path, tmp_path / "target", max_rows=3)
     by_write = records.groupBy(F.regexp_extract(F.input_file_name(), "data/([^/]*)/", 1))
     batches = by_write.agg(F.sort_array(F.collect_list("record_id")).alias("ids")).select("ids")
-    assert_rows(batches, [([1, 2, 3, 3, 3],), ([7, 9],), ([20, 21, 22],), ([23],)])
+    assert_rows(batches, [([1, 2, 3, 3, 3],), ([7],), ([9],), ([20, 21, 22],), ([23],)])
 
 
 class Journal(Connector):
@@ -314,7 +318,12 @@ def test_the_transport_reports_refusals_and_timeouts_as_responses(monkeypatch):
 
 @pytest.mark.parametrize(
     ("header", "seconds"),
-    [("68", 68), ("Sat, 01 Mar 2025 00:02:00 GMT", 120), ("Fri, 28 Feb 2025 00:00:00 GMT", 0), ("", None)],
+    [
+        ("68", 68),
+        ("Sat, 01 Mar 2025 00:02:00 GMT", 120),
+        ("Fri, 28 Feb 2025 00:00:00 GMT", 0),
+        ("", None),
+    ],
 )
 def test_a_service_may_ask_for_a_wait_in_seconds_or_by_date(header, seconds):
     assert retry_after_seconds(header, START) == seconds

@@ -12,7 +12,7 @@ from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 
 FILES = [
-    ("standings", "C/S", '<Feed><Table Type="overall"><Entry TeamId="A" Points="1"/></Table></Feed>'),
+    ("standings", "C/S", '<Feed><Table Type="away"><Entry TeamId="A" Points="1"/></Table></Feed>'),
     (
         "standings",
         "C/S",
@@ -22,12 +22,18 @@ FILES = [
         </Feed>""",
     ),
     ("standings", "C/S", "<Feed><Table"),
-    ("fixtures", "C/S/D3", '<Feed><Match MatchId="M" PlannedKickoffTime="2025-03-01T02:00:00+01:00"/></Feed>'),
+    (
+        "fixtures",
+        "C/S/D3",
+        '<Feed><Match MatchId="M" PlannedKickoffTime="2025-03-01T02:00:00+01:00"/></Feed>',
+    ),
     (
         "statistics",
         "M",
-        """<Feed><MatchStatistic Scope="match"><TeamStatistic TeamId="A" Passes="20"/></MatchStatistic>
-        <MatchStatistic Scope="firstHalf"><TeamStatistic TeamId="A" Passes="x"/></MatchStatistic></Feed>""",
+        """<Feed>
+        <MatchStatistic Scope="match"><TeamStatistic TeamId="A" Passes="20"/></MatchStatistic>
+        <MatchStatistic Scope="firstHalf"><TeamStatistic TeamId="A" Passes="x"/></MatchStatistic>
+        </Feed>""",
     ),
     (
         "rankings",
@@ -65,7 +71,8 @@ def name_of(element):
 def detail(action, column):
     """The value of a column for an event's type element, read one element at a time."""
     if column == "subtype":
-        return name_of(action[0]) if len(action) and name_of(action) in ("Play", "ShotAtGoal") else None
+        has_subtype = len(action) and name_of(action) in ("Play", "ShotAtGoal")
+        return name_of(action[0]) if has_subtype else None
     wanted = column.replace("_", "")
     found = [*action.items(), *((name_of(child), child.text or "") for child in action)]
     texts = [text.strip() for name, text in found if name.lower() == wanted and text.strip()]
@@ -94,7 +101,9 @@ def test_event_details_match_a_reading_of_each_newest_file(spark, data_dir, tmp_
     ]
     result = ingest_sport_event_details(spark, data_dir, tmp_path)
     listed = [row for row in actions if row[2] in TYPE_FIELDS]
-    assert_rows(result, [(*key, *(detail(it, c) for c in result.columns[3:])) for *key, it in listed])
+    assert_rows(
+        result, [(*key, *(detail(it, c) for c in result.columns[3:])) for *key, it in listed]
+    )
 
     warehouse = Warehouse(spark, tmp_path)
     assert warehouse["raw_messages"].read().count() == sum(row[2] != "Delete" for row in actions)
@@ -117,7 +126,9 @@ def test_a_match_has_every_minute_and_every_side_however_odd_it_is(spark, tmp_pa
     files = []
     for match_id, events in matches.items():
         xml = "".join(f'<Event EventTime="{at(n).isoformat()}">{it}</Event>' for n, it in events)
-        files.append((len(files), "sport.events", match_id, 1, START, None, f"<F>{xml}</F>".encode()))
+        files.append(
+            (len(files), "sport.events", match_id, 1, START, None, f"<F>{xml}</F>".encode())
+        )
     states = match_states(match_events(Landing(spark, land(tmp_path, "export_files", files))))
     first_goal = F.min(F.when(F.col("goals_for") > 0, F.col("minute")))
     assert_rows(

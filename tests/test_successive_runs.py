@@ -116,9 +116,10 @@ def test_published_names_follow_good_runs_and_outlast_a_failed_one(spark, tmp_pa
         deals = reader.sql("SELECT deal_id, contact_ids FROM lake_sales.deals")
         return rows_of(deals.orderBy("deal_id")), reader.table("lake_sales.versions").count()
 
-    place = {"source_table": "deal_changes", "destination_catalog": "lake", "destination_schema": "sales"}
+    place = {"destination_catalog": "lake", "destination_schema": "sales"}
+    current = place | {"source_table": "deal_changes", "destination_table": "deals"}
     versions = place | history_of("deal_changes") | {"destination_table": "versions"}
-    spec = spec_of("landing", place | {"destination_table": "deals"}, versions)
+    spec = spec_of("landing", current, versions)
 
     report = run((1, {"deal_id": 1, "contact_ids": ["a"]}), (2, {"deal_id": 2}))
     assert_rows(report.select("destination"), [("deals",), ("versions",)])
@@ -159,7 +160,8 @@ def test_a_rolling_report_goes_on_from_its_stored_last_date(spark, data_dir):
     ("text", "day"), [("today", 9), ("yesterday", 8), ("7daysAgo", 2), ("2025-03-04", 4)]
 )
 def test_relative_dates_count_from_the_utc_date_of_the_run(text, day):
-    assert resolve_date(text, datetime.fromisoformat("2025-03-10T01:00+02:00")) == date(2025, 3, day)
+    run_time = datetime.fromisoformat("2025-03-10T01:00+02:00")
+    assert resolve_date(text, run_time) == date(2025, 3, day)
 
 
 @pytest.mark.parametrize(

@@ -21,18 +21,18 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs under :mod:`tributary.jobs`, by name."""
     found = {}
     for module in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}."):
-        found.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
+        found.update(inspect.getmembers(importlib.import_module(module.name), is_job))
     return found
 
 
-def _is_job(member: object) -> bool:
-    """A job is a public function that needs ``(spark, data_dir)`` and otherwise only keywords."""
+def is_job(member: object) -> bool:
+    """A job is a public function from ``(spark, data_dir)``, and keywords, to a DataFrame."""
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
-    parameters = inspect.signature(member).parameters.values()
-    positional = [it for it in parameters if it.kind == it.POSITIONAL_OR_KEYWORD]
+    signature = inspect.signature(member)
+    positional = [it for it in signature.parameters.values() if it.kind == it.POSITIONAL_OR_KEYWORD]
     required = [it.name for it in positional if it.default is it.empty]
-    return required == ["spark", "data_dir"]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

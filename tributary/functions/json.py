@@ -149,7 +149,7 @@ def spelled_fields(source: Column | str, key: str) -> Column:
 
 
 def _read_source(source: Column | str, keys: tuple[str, ...], data_type: T.DataType) -> Column:
-    """The value under ``keys``. Numbers pass as marked strings, so that Spark cannot respell them."""
+    """The value under ``keys``. Numbers pass as marked strings, which Spark cannot respell."""
     for key in reversed(keys):
         data_type = T.StructType().add(key, data_type)
     value = F.from_json(F.regexp_replace(source, _UP_TO_NUMBER, f'$1"{_MARK}$2"'), data_type)

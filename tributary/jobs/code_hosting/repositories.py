@@ -163,8 +163,8 @@ def ingest_code_commits(spark: SparkSession, data_dir: str, target: str | None =
 def ingest_code_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the reviews of every listed pull request, stamped with its repository and number.
 
-    Pull requests whose reviews were forbidden or missing go to ``reviews_skipped``. A page that lands
-    before its pull request is listed waits in ``reviews_waiting`` until that happens.
+    Pull requests whose reviews were forbidden or missing go to ``reviews_skipped``. A page that
+    lands before its pull request is listed waits in ``reviews_waiting`` until that happens.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)
     parents = warehouse.save("reviews_parents", listed_pull_requests(landing))

@@ -74,7 +74,8 @@ def source_cursor_stream(
     if warehouse["records"].exists:
         [landed] = warehouse["records"].read().agg(F.max("record_id")).first()
         backlog = backlog if landed is None else backlog.where(F.col("record_id") > landed)
-    ends = cut_into_batches(backlog, "record_id", max_rows).agg(F.collect_set("batch_end")).first()[0]
+    batches = cut_into_batches(backlog, "record_id", max_rows)
+    [ends] = batches.agg(F.collect_set("batch_end")).first()
     bounds = {"maxRowsPerBatch": max_rows, "batchEnds": json.dumps(ends)}
     profile = Profile("records", lambda source: source.table("records", **bounds), Mode.APPEND)
     return profile.land(_archive(spark, data_dir), warehouse)

@@ -63,7 +63,8 @@ def publish_catalog_tables(
     for until_run in (first_until_run, last_run or 0):
         ingest({"connection_name": "landing", "objects": objects}, landing, warehouse, until_run)
 
-    deals, history, log = (spark.table(f"{SESSION_CATALOG}.{schema}.{it}") for it in DEAL_DESTINATIONS)
+    published = [f"{SESSION_CATALOG}.{schema}.{name}" for name in DEAL_DESTINATIONS]
+    deals, history, log = map(spark.table, published)
     versions = history.groupBy("deal_id").agg(F.count("*").alias("version_count"))
     return (
         log.groupBy("deal_id")

@@ -108,7 +108,8 @@ WITH calls AS (
     FROM http_exchanges WHERE feed = 'mail.profile' OR feed LIKE 'mail.settings.%'
     QUALIFY sync_no = max(sync_no) OVER (PARTITION BY scope_key)
 ), served AS (
-    SELECT scope_key, feed, exchange_id, CASE WHEN json_type(p) = 'OBJECT' THEN p END AS p FROM calls
+    SELECT scope_key, feed, exchange_id, CASE WHEN json_type(p) = 'OBJECT' THEN p END AS p
+    FROM calls
 ), parts AS (
     SELECT scope_key,
         arg_max(p, exchange_id) FILTER (feed = 'mail.profile') AS profile,
@@ -131,7 +132,7 @@ SELECT scope_key, coalesce({text("emailAddress", "profile")}, scope_key) AS emai
 FROM parts
 """
 
-PUBLISHED_DEALS = """
+PUBLISHED_DEALS = f"""
 WITH sequenced AS (
     SELECT *, archived IS TRUE AS deleted,
         CASE WHEN archived THEN coalesce(archived_at, updated_at) ELSE updated_at END AS changed
@@ -140,7 +141,7 @@ WITH sequenced AS (
     SELECT *, to_json((deleted, deal_name, stage, amount, owner_id, company_id, contact_ids))::TEXT
         AS content
     FROM sequenced WHERE changed IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY deal_id, changed ORDER BY deleted DESC, change_id DESC) = 1
+    {last_by("deal_id, changed", "deleted, change_id")}
 ), marked AS (
     SELECT *, NOT deleted AND content IS DISTINCT FROM lag(content) OVER in_order AS opens,
         NOT deleted AND lead(changed) OVER in_order IS NULL AS is_live

@@ -92,10 +92,13 @@ def _detail_columns(*types: str) -> list[str]:
     """The columns that hold the details of any of these types, named in any case."""
     known = [name for name in TYPE_FIELDS if name.lower() in map(str.lower, types)]
     subtype = ["subtype"] if set(known) & set(WITH_SUBTYPE) else []
-    return [*subtype, *dict.fromkeys(_column_name(it) for name in known for it in TYPE_FIELDS[name])]
+    fields = dict.fromkeys(field for name in known for field in TYPE_FIELDS[name])
+    return [*subtype, *map(_column_name, fields)]
 
 
-def _store_by_type(feed: Table, events: DataFrame, common: Sequence[str], part: Column) -> list[str]:
+def _store_by_type(
+    feed: Table, events: DataFrame, common: Sequence[str], part: Column
+) -> list[str]:
     """Write the events once, split by type, and return the columns that all types share."""
     attributes = Xml(F.col("elements")).first_child.attributes.alias("attributes")
     shared = [*common, *provenance(["match_id"]), attributes]
@@ -124,7 +127,8 @@ def ingest_sport_events(spark: SparkSession, data_dir: str, target: str | None =
             "row_id": F.coalesce("event_id", stand_in_id()),
         }
     )
-    feed, part = warehouse["event_feed"], F.when(is_delete, _DELETES).otherwise(F.lower("event_type"))
+    feed = warehouse["event_feed"]
+    part = F.when(is_delete, _DELETES).otherwise(F.lower("event_type"))
     earlier_parts = feed.parts
     shared = _store_by_type(feed, _with_details(events, F.col("event_type")), common, part)
     types = sorted({*earlier_parts, *feed.parts} - {_DELETES})
@@ -144,7 +148,8 @@ def ingest_sport_event_details(
     Returns the events of the ten types that have details. As in :func:`ingest_sport_events`, all
     eleven tables come from one write.
     """
-    warehouse, files = Warehouse(spark, target), Landing(spark, data_dir).feeds("sport_files", "events")
+    warehouse = Warehouse(spark, target)
+    files = Landing(spark, data_dir).feeds("sport_files", "events")
     snapshot = xml_snapshot(files, "Event", forms=("elements", "raw_xml"))
     common = {
         "match_id": F.col("scope_key"),

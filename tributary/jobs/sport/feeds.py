@@ -142,7 +142,8 @@ STATISTICS = (
         parameters=("match_id",),
         fields=by_own_name("TeamId", "ShotsAtGoal", "Passes", "Possession", "Fouls"),
         keys=("scope", "team_id"),
-        inherited=_MATCHDAY | by_own_name("MatchId", "HomeTeamId", "GuestTeamId", "Scope", "Result"),
+        inherited=_MATCHDAY
+        | by_own_name("MatchId", "HomeTeamId", "GuestTeamId", "Scope", "Result"),
         parsers=_counts("shots_at_goal", "passes", "fouls") | {"possession": parse_double},
         feed="statistics",
     ),

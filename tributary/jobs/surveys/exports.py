@@ -48,7 +48,8 @@ def _answers(response: Json) -> Column:
 
 def exported_responses(landing: Landing) -> DataFrame:
     """One row per response, and one without ``response_no`` for an unreadable archive."""
-    responses, response = zipped_json(landing.files("survey.responses"), "responses"), Json("element")
+    responses = zipped_json(landing.files("survey.responses"), "responses")
+    response = Json("element")
     found = F.struct(*(_metadata(response, field.path).alias(field.path) for field in METADATA))
     return bind(responses, metadata=F.to_variant_object(found)).select(
         "file_id",

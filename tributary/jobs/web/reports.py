@@ -120,7 +120,8 @@ def sync_rolling_report(
     events, table = _events(spark, data_dir), Warehouse(spark, target)["rolling_events_summary"]
 
     def report(run_time: datetime, first: date, last: date) -> DataFrame:
-        seen = events if run_time == max(run_times) else events.where(F.col("received_at") < run_time)
+        is_last = run_time == max(run_times)
+        seen = events if is_last else events.where(F.col("received_at") < run_time)
         days = run_report(seen, preset("events_summary", first_date=first, last_date=last))
         return days.withColumn("run_date", F.lit(resolve_date("today", run_time)))
 

@@ -155,7 +155,7 @@ class Profile:
         return table.read()
 
     def land_runs(self, source: Source, warehouse: Warehouse, until_run: int) -> DataFrame:
-        """Like :meth:`land`, but in one batch: the rows of each new ``sync_no`` up to ``until_run``."""
+        """Like :meth:`land`, but in one batch of all new ``sync_no`` up to ``until_run``."""
         table = self._open(warehouse)
         if self.mode == Mode.SNAPSHOT or table.exists and "run" not in table.marks:
             raise ValueError(f"{self.name} cannot be landed by run number")

@@ -35,8 +35,7 @@ def merge(
         table.replace(fold(changes), marks)
         return
     with cached(changes):
-        changed_keys = changes.select(*map(named, keys)).distinct()
-        affected = join_on(table.state(), changed_keys, keys, "left_semi")
+        affected = table.state_of(changes.select(*map(named, keys)).distinct())
         if not row_key:
             table.patch(fold(union_all([affected, changes])), keys, marks)
             return

@@ -99,6 +99,17 @@ class Table:
             return rows
         return _overlaid(rows, self._patched_rows(), self._version.patch_keys)
 
+    def state_of(self, keys: DataFrame) -> DataFrame:
+        """The :meth:`state` of some keys. Only their rows are joined with the patches."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return join_on(rows, keys, keys.columns, "left_semi")
+
+        rows = wanted(self._scan(self._folders()))
+        if not self._version.patches:
+            return rows
+        return _overlaid(rows, wanted(self._patched_rows()), self._version.patch_keys)
+
     @property
     def patch_keys(self) -> list[str]:
         return self._version.patch_keys
@@ -175,7 +186,9 @@ class Table:
         patches, keys = self._version.patches, self._version.patch_keys
         if len(patches) == 1:
             return self._scan(patches)
-        rows = union_all(self._scan([it]).withColumn(_PATCH, F.lit(n)) for n, it in enumerate(patches))
+        rows = union_all(
+            self._scan([patch]).withColumn(_PATCH, F.lit(no)) for no, patch in enumerate(patches)
+        )
         newest = rows.groupBy(*map(named, keys)).agg(F.max(_PATCH).alias(_PATCH))
         return join_on(rows, newest, [*keys, _PATCH], "left_semi").drop(_PATCH)
 

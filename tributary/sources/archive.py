@@ -69,7 +69,8 @@ class ArchiveConnector(Connector):
     def read(self, scan: Scan, piece: _Piece) -> Iterator[pa.RecordBatch]:
         table = self.TABLES[scan.table]
         stored = [name for name in table.columns if name not in table.filterable]
-        rows = piece.row_group.to_table(piece.schema, stored, self._condition(scan), use_threads=False)
+        wanted = self._condition(scan)
+        rows = piece.row_group.to_table(piece.schema, stored, wanted, use_threads=False)
         size = math.ceil(len(rows) / piece.shares)
         rows = rows.slice(piece.share * size, size)
         for value in scan.filters.values():
@@ -125,7 +126,8 @@ class ArchiveConnector(Connector):
     def _index(self, name: str) -> tuple[pa.Schema, list[_RowGroup]]:
         table, wanted = self.TABLES[name], self._condition(Scan(name))
         files, folder = open_file_system(self.options["folder"])
-        dataset = ds.dataset(f"{folder}/{table.dataset}.parquet", filesystem=files, partitioning="hive")
+        location = f"{folder}/{table.dataset}.parquet"
+        dataset = ds.dataset(location, filesystem=files, partitioning="hive")
         groups = [
             _RowGroup(group, group.row_groups[0].num_rows, *_bounds(group, table.position))
             for file in dataset.get_fragments(wanted)
@@ -136,7 +138,7 @@ class ArchiveConnector(Connector):
 
 
 def _bounds(group: ds.ParquetFileFragment, column: str) -> tuple[int, int]:
-    """A column's least and greatest value. Only a file without statistics has to be read for them."""
+    """A column's least and greatest value. Only a file without statistics is read for them."""
     if (folder_value := ds.get_partition_keys(group.partition_expression).get(column)) is not None:
         return folder_value, folder_value
     known = group.row_groups[0].statistics.get(column)

@@ -63,7 +63,7 @@ def zipped_json(files: DataFrame, array: str) -> DataFrame:
     """``element_no`` and ``element`` of the top-level ``array`` in each zip's first JSON member.
 
     The array is cut while unzipping and its elements are parsed one by one, so a member may be of
-    any size. An archive without a valid member that holds the array gives one row with an ``error``.
+    any size. An archive without a valid member that holds the array gives one ``error`` row.
     """
 
     def read(content: bytes | None) -> Iterator[tuple]:

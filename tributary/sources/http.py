@@ -147,7 +147,7 @@ class _Lane:
 
 
 def retry_after_seconds(header: str, now: datetime) -> float | None:
-    """The wait that a ``Retry-After`` header asks for, in seconds or by date; ``None`` if neither."""
+    """The wait that a ``Retry-After`` header asks for, in seconds or by date, if any."""
     if header.isdecimal():
         return float(header)
     try:

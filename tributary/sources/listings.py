@@ -39,5 +39,6 @@ def newest_complete_pages(raw: DataFrame, of_arrays: bool) -> tuple[DataFrame, D
     complete = chains.where(F.col("outcome") == "complete")
     newest = complete.groupBy("scope_key").agg(F.max("sync_no").alias("sync_no"))
     reached = materialize(complete.join(newest, LISTING).select("page_id", "page_no"))
-    pages = parse_pages(raw.select(*LISTING, "page_id", "http_status", "body").join(reached, "page_id"))
+    bodies = raw.select(*LISTING, "page_id", "http_status", "body")
+    pages = parse_pages(bodies.join(reached, "page_id"))
     return pages, chains.where(F.col("page_no") <= 1).select(*LISTING, "outcome")
