@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 from tributary.functions.columns import finite
 from tributary.llm.annuli import ceilings, expand_annuli
 from tributary.llm.batches import list_array
-from tributary.llm.sampling import lottery
+from tributary.llm.sampling import first_drawn
 from tributary.session import materialize
 
 SAMPLE_PER_PIVOT = 16
@@ -57,7 +57,7 @@ class PivotIndex:
         count, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
         affordable = SAMPLE_VALUES // (SAMPLE_PER_PIVOT * width)
         wanted = max(1, min(max_pivots, affordable, round(count**0.5 / 2)))
-        drawn = rows.orderBy(lottery("vec_id"), "vec_id").limit(wanted * SAMPLE_PER_PIVOT)
+        drawn = first_drawn(rows, "vec_id", wanted * SAMPLE_PER_PIVOT, count)
         sample = _matrix(drawn.toArrow()["vector"].combine_chunks(), width)
         pivots = _fit_pivots(sample.astype(float), wanted)
         shards = materialize(_into_shards(rows, pivots, shard_size, number))

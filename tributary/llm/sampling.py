@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import materialize
+
 
 def lottery(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but follows from the keys."""
@@ -14,6 +16,16 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def first_drawn(rows: DataFrame, key: str, limit: int, count: int) -> DataFrame:
+    """The ``limit`` of ``count`` rows whose ``key`` draws the lowest lots.
+
+    Lots that stand no real chance go first. Otherwise every partition would send ``limit`` rows to
+    the one task that picks the winners.
+    """
+    likely = rows.where(lottery(key) * count < 2 * limit + 100)
+    return likely.orderBy(lottery(key), key).limit(limit)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """The ``text`` and ``label`` of at most ``limit`` documents, chosen by the hash of their id.
 
@@ -22,7 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     """
     usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     present = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
-    per_document = present.groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = per_document.orderBy(lottery("doc_id"), "doc_id").limit(limit)
+    per_document = materialize(present.groupBy("doc_id").agg(F.max("label").alias("label")))
+    chosen = first_drawn(per_document, "doc_id", limit, per_document.count())
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")).drop("doc_id")
