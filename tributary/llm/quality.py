@@ -32,7 +32,7 @@ class QualityModel:
         label: str = "quality",
         max_examples: int = 8000,
         max_chunks: int = 16,
-        steps: int = 600,
+        steps: int = 1500,
         seed: int = 0,
     ) -> Self:
         """Learn from the ``text`` of ``docs`` which ones ``labels`` marks with 1 rather than 0.
