@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, prose, stored_rows
 from tests.support import frame, plan_of
-from tributary.llm.jobs import pack_documents
+from tributary.llm.jobs import pack_conversations, pack_documents
 from tributary.llm.packing import (
     Limits,
     Piece,
@@ -107,3 +107,14 @@ def test_the_job_fills_its_sequences_without_a_shuffle(spark, corpus, plain_ids)
         taken[piece.doc_id] += piece.length
     assert taken == {doc_id: len(own) for doc_id, own in ids.items()}
     assert max(filled.values()) <= 1024 and sum(filled.values()) > 0.99 * 1024 * len(filled)
+
+
+def test_conversations_fill_sequences_with_the_loss_of_their_answers(spark, tables, plain_ids):
+    corpus = str(tables / "sf0.01")
+    turns = stored_rows(corpus, "conversations")
+    answers = [turn["text"] for turn in turns if turn["role"] == "assistant"]
+    sequences = pack_conversations(spark, corpus).collect()
+    loss = sum(sequence.loss_tokens for sequence in sequences)
+    assert loss == sum(len(plain_ids(text)) + 1 for text in answers) > 0.9 * 1664 * len(sequences)
+    assert all(it.loss_tokens <= 1664 and len(it.pieces) <= 8 for it in sequences)
+    assert loss < sum(sequence.n_tokens for sequence in sequences)

@@ -1,8 +1,8 @@
 """Each operator applied to the whole of its table in a corpus folder, as a report.
 
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding), each as ``<name>.parquet``.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding)
+and ``conversations`` (conv_id, turn, role, text), each as ``<name>.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ from tributary.llm.token_store import read_token_store, write_token_store
 from tributary.llm.tokens import Encoder
 from tributary.llm.toxicity import SeverityModel
 from tributary.llm.warc import read_warc, write_warc
+from tributary.operators.ordering import with_previous
+from tributary.operators.relational import latest
 from tributary.session import new_folder
 
 
@@ -75,6 +77,24 @@ def pack_documents(spark: SparkSession, data_dir: str, vocabulary: str | None =
     return packing_report(corpus_table(spark, data_dir, "documents"), vocabulary)
 
 
+def pack_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    vocabulary: str | None = None,
+    limits: Limits = Limits(tokens=2048, segments=8, loss_tokens=1664),
+) -> DataFrame:
+    """Pack every assistant turn, with the turn before it as its prompt, for instruction tuning.
+
+    Only answers bear loss, and no example that fits a sequence is cut. A piece's ``doc_id`` is its
+    conversation. Turns without a number are left out, and a repeated turn counts once.
+    """
+    rows = corpus_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    turns = latest(rows.dropna(subset="turn"), ["conv_id", "turn"], ["role", "text"])
+    answers = with_previous(turns, ["conv_id"], "turn", ["text"]).where("role = 'assistant'")
+    examples = answers.withColumnRenamed("conv_id", "doc_id")
+    return pack_examples(examples, Encoder(vocabulary), 0, limits, prompt="previous_text")
+
+
 def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop long lines that three or more documents share, and give a digest of what each keeps."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
