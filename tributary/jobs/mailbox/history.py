@@ -15,6 +15,7 @@ from tributary.operators.audit import reconcile
 from tributary.operators.incremental import changed_since
 from tributary.operators.relational import latest
 from tributary.operators.tombstones import first_deletions
+from tributary.session import materialize
 from tributary.sources.landing import Landing
 
 
@@ -49,7 +50,7 @@ def changed_messages(spark: SparkSession, data_dir: str, *, after_run: int = 14)
     """
     landing = Landing(spark, data_dir)
     log = landing.records("mail.history")
-    positions = (
+    positions = materialize(
         log.where(F.col("sync_no") <= after_run)
         .groupBy(F.col("scope_key").alias("mailbox"))
         .agg(F.max(LOG_POSITION.column(Json("record"))).alias("stored_position"))

@@ -37,9 +37,11 @@ def slice_of(rows: DataFrame, keys: Sequence[str], order: str) -> Column:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
     place = F.struct(F.xxhash64(*map(named, keys)).alias("key"), F.col(order).alias("at"))
-    places = rows.select(place.alias("place"))
-    sample = places.orderBy(F.xxhash64("place")).limit(slices * SAMPLES_PER_SLICE)
-    in_order = F.sort_array(F.collect_list("place"))
+    # One row wins each lot, so the sample is bounded and no task has to see all candidates.
+    drawn = rows.select(place.alias("place"), F.xxhash64(place).alias("draw"))
+    lots = drawn.groupBy(F.pmod("draw", slices * SAMPLES_PER_SLICE))
+    sample = lots.agg(*(F.min_by(f"place.{part}", "draw").alias(part) for part in ("key", "at")))
+    in_order = F.sort_array(F.collect_list(F.struct("key", "at")))
     edges = sample.agg(F.filter(in_order, lambda _, at: at % SAMPLES_PER_SLICE == 0).alias("edges"))
     [as_text] = edges.select(F.to_json("edges")).first()
     return rank_among(F.from_json(F.lit(as_text), edges.schema["edges"].dataType), slices, place)
