@@ -8,10 +8,12 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.support import START, assert_rows, at, land, landed, rows_of
+from tributary.cli import main
 from tributary.jobs.chat.directory import ingest_snapshot_history
 from tributary.jobs.code_hosting.repositories import ingest_code_reviews
 from tributary.jobs.connections.ingest import ingest_spec
-from tributary.jobs.connections.specified import ingest_code_repositories
+from tributary.jobs.connections.specified import ingest_code_repositories, ingest_historian_derived
+from tributary.jobs.crm.deals import ingest_cdc_deletes_current
 from tributary.jobs.web.reports import WEEKLY_RUNS, preset_report, sync_rolling_report
 from tributary.operators.reports import PRESETS
 from tributary.sinks.backfill import resolve_date
@@ -141,6 +143,42 @@ def test_published_names_follow_good_runs_and_outlast_a_failed_one(spark, tmp_pa
     assert published() == ([(1, ["c"])], 4)
 
 
+def test_a_backlog_can_be_taken_in_steps_and_compacted_afterwards(spark, tmp_path):
+    for number in range(3):
+        change = {"change_id": number, "deal_id": 1, "updated_at": at(number)}
+        land(tmp_path, "deal_changes", [change])
+    stepwise, target = spark.newSession(), tmp_path / "tables"
+    stepwise.conf.set("spark.tributary.filesPerBatch", "1")
+    ingest_cdc_deletes_current(stepwise, tmp_path, target)
+    assert len(Warehouse(spark, target)["deals"].locations()[1]) == 2
+    main(["compact", "--target", str(target)])
+    deals = Warehouse(spark, target)["deals"]
+    assert deals.locations()[1] == [] and rows_of(deals.read().select("change_id")) == [(2,)]
+
+
+def test_a_spec_can_have_empty_values_stored_as_nulls(spark, tmp_path):
+    users = [{"id": 1, "updated_at": START.isoformat(), "name": "", "role": "agent"}]
+    zone = land(tmp_path, "api_pages", [page(1, "helpdesk.users", "s", 1, {"users": users})])
+    table = {"source_table": "users", "table_configuration": {"nullify_empty": True}}
+    ingest_spec(spark, zone, tmp_path / "tables", spec=spec_of("helpdesk", table))
+    stored = Warehouse(spark, tmp_path / "tables")["users"].read()
+    assert_rows(stored.select("name", "role"), [(None, "agent")])
+
+
+@pytest.mark.parametrize(
+    ("basis", "averages"), [("TimeWeighted", [3.0, 4.0]), ("EventWeighted", [2.0, 9.0])]
+)
+def test_a_summary_follows_its_options(spark, tmp_path, basis, averages):
+    samples = [
+        {"tag_webid": "t", "sample_time": at(minute), "reading": reading, "ingested_at": START}
+        for minute, reading in ((0, 0.0), (5, 4.0), (30, 9.0))
+    ]
+    options = {"summary_type": "Average", "calculation_basis": basis, "summary_duration": "20m"}
+    derived = ingest_historian_derived(spark, land(tmp_path, "tag_samples", samples), **options)
+    summaries = derived.where("table_name = 'streamset_summary'").select("value_time", "tag_value")
+    assert_rows(summaries, zip([at(0), at(20)], averages))
+
+
 def test_a_rolling_report_goes_on_from_its_stored_last_date(spark, data_dir):
     events = {it["event_id"]: it for it in landed(data_dir, "web_events") if it["event_time"]}
     stored = {}

@@ -68,11 +68,6 @@ class Table:
     def exists(self) -> bool:
         return self._version.number > 0
 
-    @property
-    def version(self) -> int:
-        """How many writes the table has taken."""
-        return self._version.number
-
     @property
     def marks(self) -> Marks:
         return self._version.marks

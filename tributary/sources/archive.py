@@ -46,7 +46,7 @@ class _RowGroup(NamedTuple):
 
 
 class ArchiveConnector(Connector):
-    """Serves ``TABLES`` from the option ``folder``, in at least about ``pieces`` parallel reads.
+    """Serves ``TABLES`` from the option ``folder``, a URI, in about ``pieces`` reads or more.
 
     Planning reads the footers once and no rows. A bounded batch ends at the next of the option
     ``batchEnds``, a JSON list of positions, or else at the end of a row group.
