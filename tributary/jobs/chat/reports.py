@@ -55,14 +55,20 @@ def channel_activity(spark: SparkSession, data_dir: str, *, n: int = 20) -> Data
 
 def reply_counts(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """The messages with the most replies, each with a short preview."""
-    landing = Landing(spark, data_dir)
-    posts = current_messages(landing, "subject", _preview(80), "created_at")
-    replies = (
-        current_messages(landing, "parent_message_id", "modified_at")
-        .groupBy(F.col("parent_message_id").alias("message_id"))
-        .agg(F.count("*").alias("reply_count"), F.max("modified_at").alias("latest_reply"))
+    columns = "parent_message_id", "modified_at", "subject", _preview(80), "created_at"
+    is_post, of_post = F.col("destination") == "messages", ("subject", "preview", "created_at")
+    thread = F.when(is_post, F.col("message_id")).otherwise(F.col("parent_message_id"))
+    discussed = (
+        current_messages(Landing(spark, data_dir), *columns)
+        .groupBy(thread.alias("message_id"))
+        .agg(
+            F.bool_or(is_post).alias("has_post"),
+            F.count_if(~is_post).alias("reply_count"),
+            F.max(F.when(~is_post, F.col("modified_at"))).alias("latest_reply"),
+            *(F.max(F.when(is_post, F.col(name))).alias(name) for name in of_post),
+        )
+        .where("has_post AND reply_count > 0")
     )
-    discussed = posts.where(F.col("destination") == "messages").join(replies, "message_id")
     order = [F.desc("reply_count"), F.desc("latest_reply"), F.asc("message_id")]
     return top_rows(discussed, order, n).select(
         "rank_no", "message_id", "subject", "preview", "reply_count", "created_at", "latest_reply"
