@@ -141,6 +141,15 @@ def test_a_hot_key_is_cut_into_a_few_even_slices_whatever_its_sequence(spark, se
     assert all(earlier[2] < later[1] for earlier, later in zip(slices, slices[1:]))
 
 
+def test_a_patch_may_add_a_column_or_change_a_type(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(frame(spark, "key string, value string", [("1", "a"), ("2", "b")]))
+    table.patch(frame(spark, "key string, note string", [("2", "new")]), ["key"])
+    assert_rows(table.read().select("key", "value", "note"), [("1", "a", None), ("2", None, "new")])
+    table.patch(frame(spark, "key bigint, value string", [(3, "c")]), ["key"])
+    assert_rows(table.read().select("key", "value"), [(1, "a"), (2, None), (3, "c")])
+
+
 def test_a_table_can_have_its_key_widened(spark, tmp_path):
     table, first = Table(spark, tmp_path), [(it, at(0), False, 0, "a") for it in range(200)]
     apply_changes(table, frame(spark, SCHEMA, first), RULES)

@@ -144,20 +144,23 @@ class Table:
     def patch(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with their ``keys``, writing only them.
 
-        So that readers need not open ever more patches, every ``MAX_PATCHES`` become one.
+        So that readers need not open ever more patches, every ``MAX_PATCHES`` become one. The
+        table is rewritten instead if it is split, was patched by other keys, or a type changes.
         """
         if not self.exists:
             self.replace(rows, marks)
             return
-        earlier = self._version.patches
-        if self.parts != [_WHOLE] or earlier and list(keys) != self._version.patch_keys:
+        earlier, stored = self._version.patches, self._scan([])
+        rows = union_all([rows, stored.limit(0)])
+        is_retyped = not set(stored.dtypes) <= set(rows.dtypes)
+        if self.parts != [_WHOLE] or is_retyped or earlier and list(keys) != self.patch_keys:
             self.replace(_overlaid(self.state(), rows, keys), marks)
             return
         if len(earlier) >= MAX_PATCHES:
             rows, earlier = _overlaid(self._patched_rows(), rows, keys), []
         folder = self._new_folder()
         rows.write.parquet(f"{self.path}/{folder}")
-        schema = union_all([rows, self._scan([])]).schema.jsonValue()
+        schema = rows.schema.jsonValue()
         self._publish(marks, schema=schema, patches=[*earlier, folder], patch_keys=list(keys))
 
     def refer_to(self, other: "Table", parts: Collection[str], columns: Sequence[str]) -> None:
