@@ -37,6 +37,14 @@ def data_dir(request, tables) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def own_shared_folder(monkeypatch, tmp_path_factory) -> Path:
+    """A shared folder to which no other test or session writes."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr("tributary.session.shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture
 def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -1,10 +1,19 @@
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
 
-from tributary.session import concurrently, materialize, shared_folder
+from tributary.cli import main
+from tributary.session import (
+    concurrently,
+    materialize,
+    materialize_step,
+    release,
+    scratch,
+    shared_folder,
+)
 
 
 def session_on(master, settings):
@@ -13,11 +22,54 @@ def session_on(master, settings):
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
+def folder_of(rows):
+    return Path(urlsplit(rows.inputFiles()[0]).path).parent
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     [file] = materialize(spark.range(1).coalesce(1)).inputFiles()
     assert urlsplit(file).path.startswith(urlsplit(shared_folder(spark)).path)
 
 
+def test_only_materialized_copies_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    stored = materialize(given)
+    release(given, stored.select("id"))
+    assert given.count() == stored.count() == 3
+    release(stored, stored)
+    assert folder_of(given).exists() and not folder_of(stored).exists()
+
+
+def test_a_block_releases_its_own_copies_from_all_threads_even_if_it_fails(spark):
+    earlier = materialize(spark.range(1))
+    with pytest.raises(ZeroDivisionError), scratch():
+        own = concurrently(spark, [lambda: materialize(earlier)] * 2)
+        raise ZeroDivisionError
+    assert [folder_of(rows).exists() for rows in (earlier, *own)] == [True, False, False]
+
+
+def test_a_step_leaves_only_its_result_to_the_enclosing_block(spark):
+    on_the_way = []
+
+    def step():
+        on_the_way.append(materialize(spark.range(5)))
+        return on_the_way[0].where("id > 2")
+
+    with scratch():
+        result = materialize_step(step)
+        assert result.count() == 2 and not folder_of(on_the_way[0]).exists()
+    assert not folder_of(result).exists()
+
+
+def test_the_command_line_leaves_no_copy_behind(spark, tables, tmp_path, own_shared_folder):
+    output, foreign = str(tmp_path / "result"), own_shared_folder / "tributary-of-another-run"
+    foreign.mkdir()
+    main(["run", "drain_page_chains", "--data", str(tables / "sf0.001"), "--output", output])
+    assert spark.read.parquet(output).count() > 0
+    assert list(own_shared_folder.iterdir()) == [foreign]
+
+
 def test_the_configured_folder_is_used_as_it_is():
     session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(session) == "hdfs:///shared"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tributary import jobs
 from tributary.jobs.connections.ingest import ingest_spec
-from tributary.session import build_session
+from tributary.session import build_session, scratch
 from tributary.sinks.table import Warehouse
 
 
@@ -62,11 +62,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tributary").setLevel(logging.INFO)
-    result = job(build_session(), options.data, **settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    run_job(job, options.data, options.output, **settings)
+
+
+def run_job(
+    job: Callable[..., DataFrame], data_dir: str, output: str | None, **settings: object
+) -> None:
+    """Write a job's result to ``output``, or show it, and free its intermediate results."""
+    with scratch():
+        result = job(build_session(), data_dir, **settings)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show()
 
 
 def _parser(known: dict) -> argparse.ArgumentParser:

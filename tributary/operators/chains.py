@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.relational import latest, union_all
-from tributary.session import materialize, materialize_counting
+from tributary.session import materialize, materialize_counting, release
 
 
 def order_pages(pages: DataFrame, request: Sequence[str], usable: Column) -> DataFrame:
@@ -58,7 +58,7 @@ def _rank(pages: DataFrame, request: Sequence[str]) -> DataFrame:
         )
         onward = state.select(F.col("page_id").alias("jump"), F.col("jump").alias("onward"))
         hopped = union_all([state.join(onward, "jump"), state.where(F.col("jump").isNull())])
-        state, counts = materialize_counting(
+        advanced, counts = materialize_counting(
             hopped.join(offers, "page_id", "left").select(
                 "page_id",
                 F.col("onward").alias("jump"),
@@ -66,7 +66,8 @@ def _rank(pages: DataFrame, request: Sequence[str]) -> DataFrame:
             ),
             at_limit=F.col("page_no") == 2 * stride,
         )
-        stride, growing = 2 * stride, counts["at_limit"] > 0
+        release(state)
+        state, stride, growing = advanced, 2 * stride, counts["at_limit"] > 0
     reached = linked.drop("page_no").join(state.dropna(subset="page_no"), "page_id")
     outcomes = reached.groupBy(*request).agg(F.max_by("outcome", "page_no").alias("outcome"))
     return reached.select(*request, "page_no", "page_id").join(outcomes, list(request))

@@ -1,18 +1,24 @@
 """Sessions, the cluster's shared folder, and running independent writes side by side."""
 
 import tempfile
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.storage import ScratchFolder, unused_path
+
 MAX_CONCURRENT_ACTIONS = 8
 
+_folder_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_stored_in_block: ContextVar[list[DataFrame]] = ContextVar("stored_in_block")
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session in UTC without the web UI. ``conf`` adds to or overrides these settings."""
@@ -47,19 +53,49 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path under the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/tributary-{uuid.uuid4().hex}"
+    return unused_path(shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive a lost executor.
 
     Parquet is used rather than ``checkpoint()`` because later steps can then prune its columns
-    and plan their joins by its true size.
+    and plan their joins by its true size. The copy stays until it is given to :func:`release`, or
+    until the enclosing :func:`scratch` block ends.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ScratchFolder(spark, shared_folder(spark))
+    rows.write.parquet(folder.uri)
+    stored = spark.read.schema(rows.schema).parquet(folder.uri)
+    _folder_of[stored] = folder
+    _stored_in_block.get([]).append(stored)
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the copies behind results of :func:`materialize`. Other DataFrames are left alone."""
+    for rows in stored:
+        if folder := _folder_of.pop(rows, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Release all that a block materializes when it ends. Consume or write results inside it."""
+    token = _stored_in_block.set([])
+    try:
+        yield
+    finally:
+        stored = _stored_in_block.get()
+        _stored_in_block.reset(token)
+        release(*stored)
+
+
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and release all that it materialized on the way."""
+    outside = copy_context()
+    with scratch():
+        return outside.run(materialize, step())
 
 
 def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Counter[str]]:
@@ -88,5 +124,6 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]

@@ -51,6 +51,20 @@ class SparkFolder:
             raise FileExistsError(f"Another writer has already published {self._root}/{name}")
 
 
+class ScratchFolder(SparkFolder):
+    """A folder that gets a new name under ``parent``, and so holds only what its maker writes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, unused_path(parent))
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path(self._root), True)
+
+
+def unused_path(parent: str) -> str:
+    return f"{parent.rstrip('/')}/tributary-{uuid.uuid4().hex}"
+
+
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
     """The file system and path behind a :attr:`SparkFolder.uri`.
 

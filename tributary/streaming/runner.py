@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tributary.operators.relational import no_rows
-from tributary.session import cached, concurrently
+from tributary.session import cached, concurrently, scratch
 from tributary.sinks.table import Marks, Table
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,8 @@ def run_stream(
 
     The outputs of a stage are written side by side, and a stage may read what earlier stages
     wrote. Each table remembers the last batch it took. When Spark replays a batch after a stop,
-    the tables that already have it skip it and the others catch up.
+    the tables that already have it skip it and the others catch up. What the outputs materialize
+    is released after each batch.
 
     The position is kept with the first table. ``poll`` is for sources that reveal their data one
     batch at a time; they are asked until their position stops moving. ``cache`` is for batches
@@ -46,7 +47,7 @@ def run_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         mark = f"batch of {stream_id}"
-        with cached(batch) if cache else nullcontext():
+        with scratch(), cached(batch) if cache else nullcontext():
             for stage in stages:
                 due = [output for output in stage if output.table.marks.get(mark, -1) < batch_id]
                 concurrently(spark, [partial(it.write, batch, {mark: batch_id}) for it in due])
