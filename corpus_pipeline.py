@@ -5,6 +5,8 @@ that the stage before it kept. All but the last return the columns that they wer
 included. An empty table passes through every stage as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tributary.llm.decontamination import drop_contaminated
 from tributary.llm.jobs import corpus_table, packing_report, quality_model
 from tributary.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tributary.llm.simhash import drop_near_duplicates
-from tributary.session import materialize
+from tributary.session import materialize_step, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +66,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    A stage's result is released once the next one's is stored, so the folder never holds more than
+    two copies of the corpus, and in the end only the last result.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = materialize_step(partial(stage, spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
