@@ -71,7 +71,8 @@ def test_an_empty_table_passes_through(spark, corpus, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, SCHEMA, []), corpus).count() == 0
 
 
-def test_a_run_packs_most_of_the_corpus(spark, corpus):
+def test_a_run_packs_most_of_the_corpus_and_leaves_one_table(spark, corpus, own_shared_folder):
     totals = F.count_distinct("doc_id"), F.sum("length") / F.count_distinct("sequence_id")
     packed, filling = corpus_pipeline.run(spark, corpus).agg(*totals).first()
     assert 0.6 < packed / len(stored_rows(corpus, "documents")) < 0.9 and filling > 1010
+    assert len(list(own_shared_folder.iterdir())) == 1

@@ -4,9 +4,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from tributary.cli import is_job
+from tributary.cli import is_job, run_job
 from tributary.llm import jobs
-from tributary.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -20,11 +19,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = known[options.job]
     if ("root" in inspect.signature(job).parameters) != bool(options.root):
         parser.error("--root goes with the jobs that write files, and only with those")
-    result = job(build_session(), options.data, **({"root": options.root} if options.root else {}))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    run_job(job, options.data, options.output, **({"root": options.root} if options.root else {}))
 
 
 if __name__ == "__main__":

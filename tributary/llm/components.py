@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.session import materialize, materialize_counting
+from tributary.session import materialize, materialize_counting, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,12 +13,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     that neighbour's own parent, and moves its other links over to the parents, so paths halve in
     length (after Liu and Tarjan, 2019). Least neighbours are partial aggregates, and both sides of
     the joins are stored, which lets adaptive execution split the links of a hub and leaves no
-    lineage to lose.
+    lineage to lose. A pass releases the tables of the one before it.
     """
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("target")
-    edges = materialize(links.select(*ends).where("node != target"))
+    stored = materialize(links.select(*ends).where("node != target"))
     beyond, is_hook = F.coalesce("beyond", "target"), F.col("target") == F.col("root")
     while True:
+        edges = stored.select("node", "target")
         parents = materialize(edges.groupBy("node").agg(F.min("target").alias("root")))
         moved = (
             edges.join(parents.toDF("target", "beyond"), "target", "left")
@@ -31,7 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         # A link whose ends have met lies within one tree and has nothing more to connect.
         remaining = moved.where("node != target").distinct()
-        stored, counts = materialize_counting(remaining, moved=F.col("moved"))
+        advanced, counts = materialize_counting(remaining, moved=F.col("moved"))
         if not counts["moved"]:
+            release(stored, advanced)
             return parents
-        edges = stored.drop("moved")
+        release(stored, parents)
+        stored = advanced
