@@ -11,7 +11,11 @@ from hypothesis import strategies as st
 from tests.llm.support import CLASHING, documents, prose, stored_rows, with_clashing_columns
 from tests.support import assert_rows, frame
 from tributary.llm import decontamination
-from tributary.llm.decontamination import benchmark_matches, drop_contaminated
+from tributary.llm.decontamination import (
+    benchmark_matches,
+    contaminated_documents,
+    drop_contaminated,
+)
 from tributary.llm.jobs import flag_benchmark_leaks
 from tributary.llm.tiling import greedy_tiles
 from tributary.llm.words import Hasher
@@ -97,6 +101,24 @@ def test_stock_phrases_and_a_full_filter_lose_no_match(spark, monkeypatch, commo
     assert_rows(found.select("doc_id", "item_id", "coverage"), expected)
 
 
+def test_copies_of_a_leak_and_of_its_item_are_tiled_once(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        calls.add(1)
+        return greedy_tiles(*arguments)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", counted)
+    item = " ".join(ITEM)
+    docs = documents(spark, [(n, f"{prose(100 + n, n)} {item}") for n in range(30)])
+    items = items_of(spark, [(1, item), (1, item), (2, item.upper()), (3, f"{item}?")])
+    found = benchmark_matches(docs, items).select("doc_id", "item_id", "tiles").collect()
+    assert sorted(found) == [(n, it, [(0, n, len(ITEM))]) for n in range(30) for it in (1, 2, 3)]
+    assert calls.value == 1
+    totals = contaminated_documents(docs.union(docs), items).drop("text_hash")
+    assert_rows(totals, [(n, 1.0, 3) for n in range(30)])
+
+
 def test_odd_rows_go_only_if_they_hold_an_item(spark):
     item, long_text = " ".join(ITEM), prose(1, 100_000)
     items = items_of(spark, [(None, item), (None, item), (2, None), (3, ""), (4, "far too short")])

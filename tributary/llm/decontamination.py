@@ -3,18 +3,21 @@
 1. Every run of ``min_match`` words of an item is a seed. The seeds fill a filter of bounded size.
 2. One pass over the corpus keeps, of each document, only the words under seeds that pass the
    filter. Every tile lies in this excerpt, so no text is read twice or shuffled.
-3. Documents and items are joined on their seeds, and pairs that cannot reach the coverage go.
-4. Greedy string tiling measures the rest.
+3. Equal excerpts become one, as do equal items, so a leak is measured once however often it was
+   copied and whatever surrounds it.
+4. Excerpts and items are joined on their seeds, and pairs that cannot reach the coverage go.
+5. Greedy string tiling measures the rest.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_128_digest
 
 from tributary.llm.batches import list_array, sized
 from tributary.llm.tiling import greedy_tiles
@@ -26,10 +29,11 @@ MAX_FILTER_CELLS = 1 << 22
 FILTER_SHIFTS = (40, 46, 52, 58)
 DOCUMENT = ["doc_id", "text_hash"]
 EXCERPT_SCHEMA = (
-    "doc_id long, text_hash long, seeds array<long>, words array<long>, positions array<long>"
+    "doc_id long, text_hash long, seeds array<long>, words array<long>, positions array<long>, "
+    "excerpt binary"
 )
 MATCH_SCHEMA = (
-    "doc_id long, text_hash long, item_id long, coverage double, "
+    "excerpt binary, item binary, coverage double, "
     "tiles array<struct<item_start: long, doc_start: long, length: long>>"
 )
 
@@ -52,39 +56,76 @@ def benchmark_matches(
     carried through, repeated rows give one pair, other columns are ignored, and an empty table on
     either side gives no pairs. ``common_uses`` changes only the work, never the result.
     """
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
-    items = materialize(_items(benchmark, min_match))
-    excerpts = materialize(_excerpts(docs, _seed_filter(items), min_match))
-    pairs = _candidates(excerpts, items, min_match, min_coverage, common_uses)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA))
+    tiled, places, names = _tiling(docs, benchmark, min_match, min_coverage, common_uses)
 
-    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in batches:
-            rows = batch.select([*DOCUMENT, "item_id"]).to_pylist()
-            for row, *lists in zip(rows, batch["item_words"], batch["words"], batch["positions"]):
-                item, words, positions = (values.values.to_numpy() for values in lists)
-                tiles = greedy_tiles(item, words, min_match, hasher)
-                row["coverage"] = sum(tile.length for tile in tiles) / len(item)
-                row["tiles"] = [(start, int(positions[at]), length) for start, at, length in tiles]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    def in_document(tile: Column) -> Column:
+        return tile.withField("doc_start", F.get("positions", tile["doc_start"].cast("int")))
 
-    both = pairs.join(items.drop("seeds"), "item").join(excerpts.drop("seeds"), "excerpt")
-    return both.mapInArrow(tile, MATCH_SCHEMA).where(F.col("coverage") >= min_coverage).distinct()
+    tiles = F.transform("tiles", in_document).alias("tiles")
+    pairs = places.join(tiled, "excerpt").join(names, "item")
+    return pairs.select(*DOCUMENT, "item_id", "coverage", tiles).distinct()
+
+
+def contaminated_documents(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 5,
+    min_coverage: float = 0.5,
+    common_uses: int = 8,
+) -> DataFrame:
+    """Each ``doc_id`` and ``text_hash`` in :func:`benchmark_matches`, without listing its pairs.
+
+    ``n_items`` counts the document's items and ``coverage`` is the greatest among them. Many copies
+    of a document and many of an item cost their sum rather than their product.
+    """
+    tiled, places, names = _tiling(docs, benchmark, min_match, min_coverage, common_uses)
+    totals = F.max("coverage").alias("coverage"), F.sum("count").alias("n_items")
+    copies = materialize(names.groupBy("item").count())
+    per_excerpt = materialize(tiled.join(copies, "item").groupBy("excerpt").agg(*totals))
+    # Both sides are stored, so adaptive execution can split the documents of one excerpt.
+    found = places.join(per_excerpt, "excerpt")
+    return found.select(*DOCUMENT, "coverage", "n_items").distinct()
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows and columns of ``docs``, less those with a match in :func:`benchmark_matches`."""
-    found = materialize(benchmark_matches(docs, benchmark, **options).select(DOCUMENT))
+    found = materialize(contaminated_documents(docs, benchmark, **options).select(DOCUMENT))
     same_id = F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
     is_found = same_id & (F.xxhash64("doc.text") == F.col("text_hash"))
     rows = docs.select(F.struct("*").alias("doc"))
     return rows.join(found, is_found, "left_anti").select("doc.*")
 
 
+def _tiling(
+    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, common_uses: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The matches of distinct excerpts and items, each excerpt's documents, and each item's ids."""
+    if min_match < 1 or not 0 < min_coverage <= 1:
+        raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
+    arrow_schema = to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA))
+
+    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            rows = batch.select(["excerpt", "item"]).to_pylist()
+            for row, *lists in zip(rows, batch["item_words"], batch["words"]):
+                item, words = (values.values.to_numpy() for values in lists)
+                row["tiles"] = greedy_tiles(item, words, min_match, hasher)
+                row["coverage"] = sum(tile.length for tile in row["tiles"]) / len(item)
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    listed = materialize(_items(benchmark, min_match))
+    items = materialize(listed.drop("item_id").distinct())
+    places = materialize(_excerpts(docs, _seed_filter(items), min_match))
+    excerpts = materialize(places.select("excerpt", "seeds", "words").distinct())
+    pairs = _candidates(excerpts, items, min_match, min_coverage, common_uses)
+    both = pairs.join(items.drop("seeds"), "item").join(excerpts.drop("seeds"), "excerpt")
+    tiled = both.mapInArrow(tile, MATCH_SCHEMA).where(F.col("coverage") >= min_coverage)
+    return materialize(tiled), places, listed.select("item", "item_id").distinct()
+
+
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
-    """Each row of the benchmark with its words and seeds, under a key ``item``."""
+    """Each row of the benchmark with its words and seeds, and their digest as ``item``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -95,14 +136,15 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "item_id": batch["item_id"],
+                    "item": _digests(np.split(words, bounds[1:-1])),
                     "item_words": list_array(words, bounds),
                     "seeds": list_array(seeds[starts], np.searchsorted(starts, bounds)),
                 }
             )
 
     rows = benchmark.select(F.col("item_id").cast("long"), "text")
-    items = rows.mapInArrow(split, "item_id long, item_words array<long>, seeds array<long>")
-    return items.withColumn("item", F.monotonically_increasing_id())
+    schema = "item_id long, item binary, item_words array<long>, seeds array<long>"
+    return rows.mapInArrow(split, schema)
 
 
 def _seed_filter(items: DataFrame) -> np.ndarray:
@@ -124,6 +166,7 @@ def _excerpts(docs: DataFrame, cells: np.ndarray, min_match: int) -> DataFrame:
     """For each document with a seed that passes the filter: those seeds and the words under them.
 
     Stretches of words are parted by a zero, which keeps a tile from running into the next.
+    ``excerpt`` is the digest of these words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(cells)
 
@@ -142,11 +185,11 @@ def _excerpts(docs: DataFrame, cells: np.ndarray, min_match: int) -> DataFrame:
                 found["words"].append(np.insert(words[covered], gaps, 0))
                 found["positions"].append(np.insert(covered - bounds[row], gaps, -1))
             if len(rows):
+                found["excerpt"] = _digests(found["words"])
                 yield pa.record_batch({name: batch[name].take(rows) for name in DOCUMENT} | found)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    excerpts = rows.mapInArrow(cut, EXCERPT_SCHEMA)
-    return excerpts.withColumn("excerpt", F.monotonically_increasing_id())
+    return rows.mapInArrow(cut, EXCERPT_SCHEMA)
 
 
 def _candidates(
@@ -191,6 +234,10 @@ def _probes(items: DataFrame, min_match: int, min_coverage: float, common_uses:
     )
 
 
+def _digests(sequences: list[np.ndarray]) -> pa.Array:
+    return pa.array([xxh3_128_digest(words.tobytes()) for words in sequences], pa.binary())
+
+
 def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """The positions of the seeds that the filter may hold."""
     bits = cells[seeds & (len(cells) - 1)]

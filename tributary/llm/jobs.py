@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import finite
-from tributary.llm.decontamination import benchmark_matches
+from tributary.llm.decontamination import contaminated_documents
 from tributary.llm.language import LanguageModel
 from tributary.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tributary.llm.packing import Limits, pack_examples, placed_pieces
@@ -46,12 +46,12 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     ``coverage`` is the greatest share of any such item, and 0 for a clean document.
     """
     docs = corpus_table(spark, data_dir, "documents")
-    matches = benchmark_matches(docs, corpus_table(spark, data_dir, "benchmark"))
-    rows = docs.select("doc_id").unionByName(matches.select("doc_id", "coverage"), True)
+    found = contaminated_documents(docs, corpus_table(spark, data_dir, "benchmark"))
+    rows = docs.select("doc_id").unionByName(found.drop("text_hash"), True)
     return rows.groupBy("doc_id").agg(
         (F.count("coverage") > 0).alias("contaminated"),
         F.zeroifnull(F.max("coverage")).alias("coverage"),
-        F.count("coverage").alias("n_items"),
+        F.zeroifnull(F.sum("n_items")).alias("n_items"),
     )
 
 
