@@ -4,6 +4,7 @@ from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark import cloudpickle
 
 from tributary.cli import main
 from tributary.session import (
@@ -70,6 +71,13 @@ def test_the_command_line_leaves_no_copy_behind(spark, tables, tmp_path, own_sha
     assert list(own_shared_folder.iterdir()) == [foreign]
 
 
+def test_code_that_materializes_can_travel_to_a_worker_but_owns_nothing_there(spark):
+    stored = materialize(spark.range(1))
+    _, release_there = cloudpickle.loads(cloudpickle.dumps((materialize, release)))
+    release_there(stored)
+    assert folder_of(stored).exists()
+
+
 def test_the_configured_folder_is_used_as_it_is():
     session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(session) == "hdfs:///shared"

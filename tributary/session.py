@@ -16,8 +16,19 @@ from tributary.storage import ScratchFolder, unused_path
 
 MAX_CONCURRENT_ACTIONS = 8
 
-_folder_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
-_stored_in_block: ContextVar[list[DataFrame]] = ContextVar("stored_in_block")
+
+class _Copies:
+    """What this process has materialized. Code that travels to a worker takes none of it along."""
+
+    def __init__(self) -> None:
+        self.folder_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+        self.in_block: ContextVar[list[DataFrame]] = ContextVar("in_block")
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_copies = _Copies()
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -67,27 +78,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = ScratchFolder(spark, shared_folder(spark))
     rows.write.parquet(folder.uri)
     stored = spark.read.schema(rows.schema).parquet(folder.uri)
-    _folder_of[stored] = folder
-    _stored_in_block.get([]).append(stored)
+    _copies.folder_of[stored] = folder
+    _copies.in_block.get([]).append(stored)
     return stored
 
 
 def release(*stored: DataFrame) -> None:
     """Remove the copies behind results of :func:`materialize`. Other DataFrames are left alone."""
     for rows in stored:
-        if folder := _folder_of.pop(rows, None):
+        if folder := _copies.folder_of.pop(rows, None):
             folder.remove()
 
 
 @contextmanager
 def scratch() -> Iterator[None]:
     """Release all that a block materializes when it ends. Consume or write results inside it."""
-    token = _stored_in_block.set([])
+    token = _copies.in_block.set([])
     try:
         yield
     finally:
-        stored = _stored_in_block.get()
-        _stored_in_block.reset(token)
+        stored = _copies.in_block.get()
+        _copies.in_block.reset(token)
         release(*stored)
 
 
