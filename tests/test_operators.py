@@ -14,7 +14,7 @@ from tributary.operators.chains import order_pages
 from tributary.operators.hierarchy import flatten_hierarchy, roll_up
 from tributary.operators.incremental import cursor_range
 from tributary.operators.intervals import intervals_in_ranges, summarize_intervals
-from tributary.operators.ordering import with_next, with_previous
+from tributary.operators.ordering import even_slice_of, with_next, with_previous
 from tributary.operators.ranking import flag_records, number_rows
 from tributary.operators.relational import dedupe_rows, table_row_counts, union_sources
 from tributary.operators.summaries import describe_numbers
@@ -40,6 +40,14 @@ def test_neighbours_are_found_across_slices(spark):
     assert_rows(both, [*expected, ("alone", 1, None, None)])
 
 
+@pytest.mark.parametrize(("partitions", "slices"), [(8, 1), (200, 1), (72_000, 360)])
+def test_an_hour_of_one_key_is_cut_finer_for_more_partitions(spark, partitions, slices):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    hour = session.range(3600).select(F.timestamp_seconds("id").alias("time"))
+    assert len(set(hour.select(even_slice_of(hour, "time")).collect())) == slices
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_rows_are_numbered_across_ranges(spark):
     assert_rows(

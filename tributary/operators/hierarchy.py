@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.relational import union_all
-from tributary.session import materialize, materialize_counting
+from tributary.session import materialize, materialize_counting, release
 
 HOPS = 2
 
@@ -87,6 +87,8 @@ def _until_settled(nodes: DataFrame, one_pass: Callable[[DataFrame], DataFrame])
     while True:
         reach *= HOPS + 1
         at_limit = has_arrived & (F.col("depth") == reach - 1)
+        earlier = state
         state, counts = materialize_counting(one_pass(state), at_limit=at_limit, left=~has_arrived)
+        release(earlier)
         if not (counts["at_limit"] and counts["left"]):
             return state.where(has_arrived)

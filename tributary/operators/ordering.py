@@ -17,14 +17,22 @@ from tributary.functions.times import time_slot
 from tributary.session import materialize
 
 NUMBERS_PER_SLICE = 4096
+PARTITIONS_FOR_HOURLY_SLICES = 200
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
 
 def slice_width(spark: SparkSession) -> timedelta:
-    """How much of one key's time a task takes on: ``spark.tributary.sliceSeconds``, or an hour."""
-    return timedelta(seconds=float(spark.conf.get("spark.tributary.sliceSeconds", "3600")))
+    """How much of one key's time a task takes on, unless ``spark.tributary.sliceSeconds`` says.
+
+    It is an hour at most, and narrows as the shuffle partitions grow in number, so that a hot key
+    spreads over the same share of a large cluster as of a small one.
+    """
+    if seconds := spark.conf.get("spark.tributary.sliceSeconds", None):
+        return timedelta(seconds=float(seconds))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return timedelta(hours=min(1, PARTITIONS_FOR_HOURLY_SLICES / partitions))
 
 
 def slice_of(rows: DataFrame, keys: Sequence[str], order: str) -> Column:
