@@ -88,6 +88,16 @@ def test_one_row_of_each_group_of_odd_rows_stays(spark):
     assert_rows(result, [(*row, *CLASHING) for row in kept])
 
 
+def test_a_text_does_not_go_for_sharing_its_id_with_a_near_copy(spark):
+    original = prose(1, 300)
+    own = plain_fingerprint(original)
+    variants = (f"{original} {prose(seed, 1)}" for seed in range(100))
+    near = next(it for it in variants if 0 < (plain_fingerprint(it) ^ own).bit_count() <= 3)
+    docs = documents(spark, [(3, original), (7, near), (7, prose(2))])
+    assert_rows(simhash_groups(docs).drop("fingerprint"), [(3, 3), (7, 3), (7, 7)])
+    assert prose(2) in [row.text for row in drop_near_duplicates(docs).collect()]
+
+
 def test_no_rows_give_no_groups(spark):
     assert simhash_groups(documents(spark, [])).count() == 0
 

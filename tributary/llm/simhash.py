@@ -51,8 +51,8 @@ def simhash_groups(
 
     Copies are folded into one fingerprint before the join, so a group of them costs no more than a
     single document. A null text is empty, and texts are read whole. Rows that share an id each keep
-    their own fingerprint. Rows without an id are left out, other columns are ignored, and no rows
-    give no rows.
+    their own fingerprint, and the id does not link them. Rows without an id are left out, other
+    columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("long")
@@ -62,11 +62,11 @@ def simhash_groups(
 
     rows = docs.where(F.isnotnull("doc_id"))
     prints = materialize(rows.select("doc_id", fingerprints("text").alias("fingerprint")))
-    least = F.min("doc_id").cast("long").alias("node")
+    least = F.min("doc_id").cast("long").alias("least")
     keys = materialize(prints.groupBy("fingerprint").agg(least))
-    roots = connected_components(close_links(keys, max_distance, max_trie_keys))
-    component = F.coalesce("root", "node").alias("component_id")
-    labels = keys.join(roots, "node", "left").select("fingerprint", component)
+    nodes = keys.select("fingerprint", F.col("fingerprint").alias("node"))
+    roots = connected_components(close_links(nodes, max_distance, max_trie_keys))
+    labels = _least_ids(keys, roots)
     # Each side is shuffled for this join alone, so adaptive execution can split a hot fingerprint.
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -109,6 +109,15 @@ def close_links(keys: DataFrame, max_distance: int, max_trie_keys: int) -> DataF
     return subtries.where(F.size("keys") > 1).select("keys").mapInArrow(walk, "a long, b long")
 
 
+def _least_ids(keys: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each fingerprint's ``component_id``: the least id of all fingerprints under its root."""
+    rooted = keys.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    leaders = materialize(rooted.groupBy("root").agg(F.min("least").alias("component_id")))
+    # Both sides are stored, so adaptive execution can split a very large component.
+    return rooted.join(leaders, "root").select("fingerprint", "component_id")
+
+
 def _subtries(keys: DataFrame, max_distance: int, max_trie_keys: int) -> DataFrame:
     """Deal fingerprints to subtries of bounded size so that every close pair shares one.
 
