@@ -5,7 +5,7 @@ within *slices*, short stretches of each key's order, and then join the slices u
 at the few rows on their edges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tributary.functions.columns import floor_div, named, rank_among
 from tributary.functions.times import time_slot
+from tributary.operators.relational import union_all
 from tributary.session import materialize
 
 NUMBERS_PER_SLICE = 4096
@@ -99,6 +100,48 @@ def _with_neighbour(
     return inner.unionByName(outer.select(inner.columns))
 
 
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    slices: Column,
+    aggregate: Callable[[str], Column],
+    **values: Column,
+) -> DataFrame:
+    """Add each of the non-null ``values``, aggregated over the key's rows up to this one.
+
+    ``aggregate`` must be one that can be applied to its own results, such as ``F.sum``. ``slices``
+    comes from :func:`slice_of` or :func:`even_slice_of`. Each slice starts from one extra row,
+    which holds the aggregate of all slices before it. The table is read twice.
+    """
+    key_columns = [named(key) for key in keys]
+    earlier = Window.partitionBy(*key_columns).orderBy("__slice")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*key_columns, "__slice").orderBy(F.desc("__is_start"), *order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    sliced = rows.withColumns({"__slice": slices, **values})
+    starts = (
+        sliced.groupBy(*key_columns, "__slice")
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .withColumns({name: aggregate(name).over(earlier) for name in values})
+        .dropna(subset=list(values))
+    )
+    return (
+        union_all([sliced, starts.withColumn("__is_start", F.lit(True))])
+        .withColumns({name: aggregate(name).over(so_far) for name in values})
+        .where(F.isnull("__is_start"))
+        .drop("__slice", "__is_start")
+    )
+
+
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number each key's rows from 1. Rows that agree in the first of ``order`` share a task."""
+    slices = slice_of(rows, keys, order[0])
+    return with_running(rows, keys, order, slices, F.sum, **{name: F.lit(1).cast("bigint")})
+
+
 def with_total_before(
     rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str
 ) -> DataFrame:
