@@ -19,6 +19,8 @@ ROWS_OF_BARE_IDS = {
     jobs.group_near_duplicates: 3,
     jobs.search_embeddings: 0,
     jobs.pack_conversations: 0,
+    jobs.search_documents: 0,
+    jobs.find_shared_prefixes: 3,
 }
 
 

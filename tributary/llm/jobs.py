@@ -5,26 +5,34 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality
 and ``conversations`` (conv_id, turn, role, text), each as ``<name>.parquet``.
 """
 
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import finite
 from tributary.llm.decontamination import contaminated_documents
 from tributary.llm.language import LanguageModel
+from tributary.llm.lexical_search import rank_documents
 from tributary.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tributary.llm.packing import Limits, pack_examples, placed_pieces
 from tributary.llm.pivot_search import PivotIndex
+from tributary.llm.prefix_trie import PrefixTrie
 from tributary.llm.quality import QualityModel
 from tributary.llm.sampling import fold
 from tributary.llm.simhash import simhash_groups
 from tributary.llm.token_store import read_token_store, write_token_store
 from tributary.llm.tokens import Encoder
 from tributary.llm.toxicity import SeverityModel
+from tributary.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tributary.llm.warc import read_warc, write_warc
 from tributary.operators.ordering import with_previous
 from tributary.operators.relational import latest
 from tributary.session import new_folder
 
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -155,3 +163,29 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = LanguageModel.fit(docs.where(~held_out)).predict("text").alias("found")
     predicted = docs.select("doc_id", held_out.alias("held_out"), found)
     return predicted.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
+
+
+def search_documents(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Rank all documents by BM25 for each test item, and keep each item's best fifty."""
+    docs, items = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items, k)
+
+
+def judge_page_urls(
+    spark: SparkSession, data_dir: str, rules: Mapping[str, str] = URL_RULES
+) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its address; without one, allow."""
+    listed = pa.table({"entry": list(rules), "verdict": list(rules.values())})
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, spark.createDataFrame(listed, "entry string, verdict string"))
+    return judged.select("page.page_id", "host", "path", "rule", "verdict")
+
+
+def prefix_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of a :class:`PrefixTrie`, known by smallest member and depth, with end digests."""
+    return PrefixTrie.build(turns, conversations).with_end_digests().drop("node", "parent")
+
+
+def find_shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with what sharing it saves below it."""
+    return prefix_report(corpus_table(spark, data_dir, "conversations"))
