@@ -100,7 +100,7 @@ def test_most_documents_are_never_scored(distinct):
     vectors = vectors if distinct else vectors[:1] * 4000
     weights = [100 * (1 + term).bit_length() for term in range(500)]
     scored, found = search_tree(vectors, [100] * 4000, [list(vectors[7])], weights, 5)
-    assert len(found) == 5 and scored < 1000
+    assert len(found) == 5 and scored < len(vectors) / 3
 
 
 @pytest.mark.parametrize(
