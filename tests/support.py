@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
@@ -110,6 +111,42 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def work_of(result: DataFrame) -> Counter[str]:
+    """Run a query and count, by Spark's own metrics, the rows ``scanned`` and ``shuffled``."""
+    measured = {
+        "FileSourceScanExec": "numOutputRows",
+        "ShuffleExchangeExec": "shuffleRecordsWritten",
+    }
+    result.collect()
+    work, nodes = Counter(), [result._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind in measured:
+            name = "scanned" if "Scan" in kind else "shuffled"
+            work[name] += node.metrics().apply(measured[kind]).value()
+        nodes += [children.apply(at) for at in range(children.size())]
+        nodes += [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else []
+        nodes += [node.plan()] if kind.endswith("QueryStageExec") else []
+    return work
+
+
+def is_json(text: str | None) -> bool:
+    try:
+        json.loads(text, parse_constant=int)
+    except (TypeError, ValueError):
+        return False
+    return True
+
+
+def exchange(number: int, feed: str, body: Any, **fields: Any) -> dict:
+    """A row of ``http_exchanges`` from a made-up host. ``next`` names the page that it links to."""
+    onward = fields.pop("next", None)
+    links = [{"name": "LINK", "value": f'<{onward}>; rel="next"'}] if onward else []
+    usual = {"scope_key": "s", "sync_no": 1, "fetched_at": START, "url": "one", "http_status": 200}
+    text = body if isinstance(body, str) else json.dumps(body)
+    return {"exchange_id": number, "feed": feed, "body": text, "headers": links} | usual | fields
+
+
 def check_side_by_side(request: Any, check: Callable[[Callable], None]) -> dict[Callable, Future]:
     """Check the ``job`` of each selected test of a module. One alone idles most cores."""
     selected = [item for item in request.session.items if item.module is request.module]

@@ -12,7 +12,7 @@ from tributary.operators.reshape import association_arrays
 from tributary.operators.summaries import balances_over_time
 from tributary.operators.tombstones import CHANGED_AT, mark_deletes
 from tributary.plans.profile import Mode, Profile
-from tributary.sinks.merge import apply_changes
+from tributary.sinks.merge import apply_backlog, apply_changes
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 
@@ -94,6 +94,28 @@ def merge_change_batch(
     return effects.select("deal_id", "effect", "change_id", "is_live", *while_live)
 
 
+def merge_backlog_by_key(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    after_run: int = 14,
+    steps: int = 4,
+) -> DataFrame:
+    """Catch the deal history up on all runs after ``after_run``, one range of deals at a time.
+
+    Each step reads only its own range of the table. If there is no table yet, it is first built
+    from the runs up to ``after_run``.
+    """
+    changes = deal_changes(Landing(spark, data_dir))
+    table = Warehouse(spark, target)["deals_history"]
+    rules, is_backlog = replace(DEALS.rules, tracked=DEAL_VALUES), F.col("sync_no") > after_run
+    if not table.exists:
+        apply_changes(table, changes.where(~is_backlog), rules, history=True)
+    apply_backlog(table, changes.where(is_backlog), rules, steps, history=True)
+    return table.read().select(*_HISTORY_COLUMNS)
+
+
 def company_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every company ever mentioned, the ids of its live deals and of their contacts."""
     changes = deal_changes(Landing(spark, data_dir)).select(

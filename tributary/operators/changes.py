@@ -74,7 +74,7 @@ def change_feed(upserts: DataFrame, deletes: DataFrame | None = None) -> DataFra
 
 def visible(state: DataFrame) -> DataFrame:
     """State as readers see it: without hidden rows and bookkeeping columns."""
-    rows = state.where(~F.col(HIDDEN)) if HIDDEN in state.columns else state
+    rows = state.where(f"{HIDDEN} IS NOT TRUE") if HIDDEN in state.columns else state
     return rows.drop(*(name for name in state.columns if name.startswith(BOOKKEEPING_PREFIX)))
 
 

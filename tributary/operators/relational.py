@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 from tributary.functions.columns import all_of, named
 
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def bind(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed exactly once per row.
@@ -32,6 +34,11 @@ def join_on(
     return joined.drop(*other.values())
 
 
+def broadcast_bytes(rows: DataFrame) -> Column:
+    """An aggregate for about what ``rows`` would take in memory as a broadcast table."""
+    return F.sum(F.octet_length(F.to_json(F.struct(*map(named, rows.columns)))) + 64)
+
+
 def latest(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     settings = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Parquet keeps no statistics for Spark's legacy timestamps, and so could skip none of them.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Recording the call site of every column expression dominates planning on wide schemas.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Many tables are landed in one session, each with generated code of its own.
@@ -109,12 +112,18 @@ def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(materialize, step())
 
 
+def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also giving those of some named aggregates that are not null."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *measures))
+    return stored, {name: value for name, value in observation.get.items() if value is not None}
+
+
 def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Counter[str]]:
     """Like :func:`materialize`, also counting the rows that meet each condition on the way."""
-    observation = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    stored = materialize(rows.observe(observation, *counts))
-    return stored, Counter(observation.get)
+    stored, measured = materialize_measuring(rows, *counts)
+    return stored, Counter(measured)
 
 
 @contextmanager

@@ -1,20 +1,27 @@
 """Publish stored tables in Spark's catalog, where any reader finds them by name with plain SQL.
 
 A published name is a permanent view over the Parquet folders of one version of a table. Publishing
-therefore copies no rows, and readers go from one version to the next in a single step.
+therefore copies no rows, and readers go from one version to the next in a single step. The table
+remembers its views: compaction moves them along, and no folder that one shows is ever obsolete.
 """
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import types as T
 
+from tributary.functions.columns import quoted
 from tributary.operators.changes import HIDDEN
-from tributary.sinks.table import Table
+from tributary.operators.pruning import bloom_filter_sql
 from tributary.storage import SparkFolder
 
+if TYPE_CHECKING:
+    from tributary.sinks.table import Table
+
 SESSION_CATALOG = "spark_catalog"
 MAX_VIEW_FOLDERS = 64
 
 
-def publish(table: Table, catalog: str, schema: str, name: str) -> str:
+def publish(table: "Table", catalog: str, schema: str, name: str) -> str:
     """Make ``catalog.schema.name`` show the table's live rows as they are now; return that name.
 
     Where the session has no such catalog, its own takes the view, in the schema ``catalog_schema``.
@@ -24,39 +31,49 @@ def publish(table: Table, catalog: str, schema: str, name: str) -> str:
         catalog, schema = SESSION_CATALOG, f"{catalog}_{schema}"
     if len(table.locations()[0]) > MAX_VIEW_FOLDERS:
         table.compact()
-    namespace = f"{_quoted(catalog)}.{_quoted(schema)}"
+    namespace = f"{quoted(catalog)}.{quoted(schema)}"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
-    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{_quoted(name)} AS {live_rows_sql(table)}")
-    return f"{namespace}.{_quoted(name)}"
+    table.show_as(f"{namespace}.{quoted(name)}")
+    return f"{namespace}.{quoted(name)}"
 
 
-def live_rows_sql(table: Table) -> str:
-    """A query over the table's files that gives what :meth:`Table.read` gives."""
+def live_rows_sql(table: "Table") -> str:
+    """A query over the table's files that gives what :meth:`Table.read` gives, by the same plan."""
     spark, schema = table.spark, table.state().schema
     folders, patches = table.locations()
 
-    def rows_in(folder: str, layer: int) -> str:
-        stored = spark.read.parquet(folder).columns
-        columns = ", ".join(
-            f"CAST({_quoted(it.name) if it.name in stored else 'NULL'} AS {_type_of(it)}) "
-            f"AS {_quoted(it.name)}"
+    def typed(stored: list[str]) -> str:
+        return ", ".join(
+            f"CAST({quoted(it.name) if it.name in stored else 'NULL'} AS {_type_of(it)}) "
+            f"AS {quoted(it.name)}"
             for it in schema
         )
-        files = _quoted(SparkFolder(spark, folder).uri)
-        return f"SELECT {columns}, {layer} AS __layer FROM parquet.{files}"
+
+    def rows_in(folder: str, layer: int) -> str:
+        columns, files = spark.read.parquet(folder).columns, quoted(SparkFolder(spark, folder).uri)
+        return f"SELECT {typed(columns)}, {layer} AS __layer FROM parquet.{files}"
 
     newer = [rows_in(folder, layer) for layer, folder in enumerate(patches, 1)]
-    layers = " UNION ALL ".join([*(rows_in(folder, 0) for folder in folders), *newer])
-    query = f"SELECT {', '.join(map(_quoted, table.read().columns))} FROM ({layers}) AS stored"
+    layers = [*(rows_in(folder, 0) for folder in folders), *newer]
+    rows = " UNION ALL ".join(layers) or f"SELECT {typed([])} LIMIT 0"
     if patches:
-        same = [f"stored.{key} <=> newer.{key}" for key in map(_quoted, table.patch_keys)]
-        superseded = " AND ".join([*same, "stored.__layer < newer.__layer"])
-        query += f" LEFT ANTI JOIN ({' UNION ALL '.join(newer)}) AS newer ON {superseded}"
-    return f"{query} WHERE NOT {HIDDEN}" if HIDDEN in schema.names else query
+        keys = [quoted(key) for key in table.patch_keys]
+        rows = _newest_layers(rows, " UNION ALL ".join(newer), keys, table.has_small_patches)
+    query = f"SELECT {', '.join(map(quoted, table.read().columns))} FROM ({rows})"
+    return f"{query} WHERE {HIDDEN} IS NOT TRUE" if HIDDEN in schema.names else query
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _newest_layers(stored: str, newer: str, keys: list[str], is_small: bool) -> str:
+    same = [f"stored.{key} <=> newer.{key}" for key in keys]
+    superseded = " AND ".join([*same, "stored.__layer < newer.__layer"])
+    exactly = f"ANTI JOIN ({newer}) AS newer ON {superseded}"
+    if is_small:
+        return f"SELECT /*+ BROADCAST(newer) */ * FROM ({stored}) AS stored {exactly}"
+    word, bits = bloom_filter_sql(keys)
+    words = f"SELECT {word} AS __word, bit_or({bits}) AS __bits FROM ({newer}) GROUP BY ALL"
+    select = f"SELECT /*+ BROADCAST(words) */ * FROM ({stored}) AS stored"
+    sieve = f"JOIN ({words}) AS words ON __word = {word} AND ({bits} & ~__bits) = 0"
+    return f"{select} ANTI {sieve} UNION ALL {select} SEMI {sieve} {exactly}"
 
 
 def _type_of(field: T.StructField) -> str:

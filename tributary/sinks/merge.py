@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tributary.functions.columns import named
 from tributary.operators.changes import HIDDEN, ChangeRules, fold_current, fold_history
+from tributary.operators.pruning import KeySet
 from tributary.operators.relational import content_of, join_on, union_all
 from tributary.operators.snapshots import diff_snapshots, run_numbers, snapshot_history
-from tributary.session import cached
+from tributary.session import cached, materialize, scratch
 from tributary.sinks.table import Marks, Table
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -26,16 +27,20 @@ def merge(
 ) -> None:
     """Replace the stored rows of every changed key by ``fold`` of them and its changes.
 
-    The table is scanned once, for the changed keys, and only their new rows are written. Where a
-    key has many rows that the fold never removes, ``row_key`` names the columns that tell them
-    apart. Only rows that differ from the stored ones are then written, so that one change to a key
-    with a long history does not copy that history.
+    Only the ranges of the table in which changed keys lie are read, only their own rows are
+    shuffled, and only their new rows are written. Where a key has many rows that the fold never
+    removes, ``row_key`` names the columns that tell them apart. Only rows that differ from the
+    stored ones are then written, so that one change to a key does not copy its whole history.
     """
     if not table.exists:
-        table.replace(fold(changes), marks)
+        table.patch(fold(changes), [*keys, *row_key], marks)
         return
-    with cached(changes):
-        affected = table.state_of(changes.select(*map(named, keys)).distinct())
+    with scratch(), cached(changes):
+        changed = KeySet.of(changes.select(*map(named, keys)))
+        if changed.is_empty:
+            table.note(marks or {})
+            return
+        affected = table.state_of(changed)
         if not row_key:
             table.patch(fold(union_all([affected, changes])), keys, marks)
             return
@@ -53,20 +58,31 @@ def _differing(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 def not_yet_in(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row per ``identity`` that the table does not hold; all rows if there is no identity.
 
-    The first column of the identity is a landing position. Only the range of it that ``rows`` span
-    is read from the table, which lets Parquet skip the files of earlier batches.
+    Where the identity includes a landing position, the files of earlier batches are not read.
     """
     if not identity:
         return rows
     once_each = rows.dropDuplicates(list(identity))
     if not table.exists:
         return once_each
-    position = named(identity[0])
-    in_range = position.between(*rows.agg(F.min(position), F.max(position)).first())
-    stored = table.read().where(in_range | position.isNull()).select(*identity)
+    stored = KeySet.of(rows.select(*identity)).select_from(table.read().select(*identity))
     return join_on(once_each, stored, identity, "left_anti")
 
 
+def computed_once(
+    table: Table, rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``compute`` of rows that never change, kept in a table so that only new keys are read."""
+    if not table.exists:
+        table.append(compute(rows))
+        return table.read()
+    with scratch():
+        new = KeySet.of(rows.select(key).join(table.read(), key, "left_anti"))
+        if not new.is_empty:
+            table.append(compute(new.select_from(rows)))
+    return table.read().join(rows.select(key), key, "left_semi")
+
+
 def apply_changes(
     table: Table,
     changes: DataFrame,
@@ -80,6 +96,25 @@ def apply_changes(
     merge(table, changes, rules.keys, fold, marks, row_key=["valid_from"] if history else [])
 
 
+def apply_backlog(
+    table: Table, changes: DataFrame, rules: ChangeRules, steps: int, *, history: bool = False
+) -> None:
+    """Merge more changes than one batch should hold, in about ``steps`` ranges of keys.
+
+    Cutting a backlog by time would have every step read the whole table. Cut by key, all steps
+    together read it once. Changes may be applied twice, so a stopped backlog is simply run again.
+    """
+    tasks_per_step = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*map(named, rules.keys), F.col(rules.sequence_by)]
+    in_ranges = changes.repartitionByRange(steps * tasks_per_step, *order)
+    with scratch():
+        own_step = F.floor(F.spark_partition_id() / tasks_per_step)
+        backlog = materialize(in_ranges.withColumn("__step", own_step))
+        for step in range(steps):
+            some = backlog.where(F.col("__step") == step).drop("__step")
+            apply_changes(table, some, rules, history=history)
+
+
 def apply_snapshot(table: Table, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make the table equal a listing with one row per key, and return what happened to each key."""
     stored = table.read() if table.exists else listing.limit(0)
@@ -103,11 +138,42 @@ def apply_snapshots(
     new = [number for number in numbers if applied is None or number > applied]
     if table.exists and not new:
         return
-    history = snapshot_history(
-        listings if applied is None else listings.where(F.col(snapshot) > applied),
-        keys,
-        snapshot,
-        new,
-        table.read() if table.exists else None,
-    )
-    table.replace(history, {**(marks or {}), "snapshot": max(new, default=None)})
+    unapplied = listings if applied is None else listings.where(F.col(snapshot) > applied)
+    restate_history(table, unapplied, keys, snapshot, new, marks)
+
+
+def restate_history(
+    table: Table,
+    listings: DataFrame,
+    keys: Sequence[str],
+    snapshot: str,
+    numbers: Sequence[int],
+    marks: Marks | None = None,
+) -> None:
+    """Make a version history follow these listings, from the first of their ``numbers`` on.
+
+    They are compared only with the versions that were open by then, and only versions that open,
+    close or are withdrawn get written. A listing that changes nothing writes no row.
+    """
+    marks = {**(marks or {}), "snapshot": max(numbers, default=None)}
+    row_key = [*keys, "valid_from"]
+    if not table.exists:
+        table.patch(snapshot_history(listings, keys, snapshot, numbers), row_key, marks)
+        return
+    before = open_before(table, numbers[0])
+    listings = union_all([listings, before.drop("valid_from", "valid_to").limit(0)])
+    fresh = snapshot_history(listings, keys, snapshot, numbers, before)
+    stored = union_all([fresh.limit(0), _not_closed_before(table, numbers[0])])
+    changed = diff_snapshots(stored, fresh, row_key).where("change_kind != 'unchanged'")
+    withdrawn = (F.col("change_kind") == "deleted").alias(HIDDEN)
+    table.patch(changed.select(*map(named, fresh.columns), withdrawn), row_key, marks)
+
+
+def open_before(table: Table, number: int) -> DataFrame:
+    """The open versions of a history as they stood just before the listing of this number."""
+    earlier = _not_closed_before(table, number).where(F.col("valid_from") < number)
+    return earlier.withColumn("valid_to", F.lit(None).cast(earlier.schema["valid_to"].dataType))
+
+
+def _not_closed_before(table: Table, number: int) -> DataFrame:
+    return table.read().where(F.isnull("valid_to") | (F.col("valid_to") >= number))

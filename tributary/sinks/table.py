@@ -7,12 +7,13 @@ one writer at a time.
 
 An update is written as a *patch*: the new rows of the keys that it touches, and nothing else.
 Readers take each key's rows from the newest patch that has it, until a compaction folds them in.
+Tables with keys and their patches are written in key order, so that a merge can skip most of them.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -25,8 +26,10 @@ from pyspark.sql import types as T
 from tributary.functions.columns import named
 from tributary.functions.text import non_empty
 from tributary.operators.changes import visible
+from tributary.operators.pruning import KeySet, without_keys, write_clustered
 from tributary.operators.relational import join_on, union_all
 from tributary.session import concurrently, new_folder
+from tributary.sinks.catalog import live_rows_sql
 from tributary.storage import SparkFolder
 
 Marks = Mapping[str, Any]
@@ -36,6 +39,7 @@ _PATCH = "__patch"
 _WHOLE = ""
 
 MAX_PATCHES = 16
+MAX_BROADCAST_PATCH_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,7 @@ class _Version:
     marks: dict[str, Any] = field(default_factory=dict)
     patches: list[str] = field(default_factory=list)
     patch_keys: list[str] = field(default_factory=list)
+    views: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Table:
@@ -92,18 +97,20 @@ class Table:
         rows = self._scan(self._folders(parts))
         if not self._version.patches:
             return rows
-        return _overlaid(rows, self._patched_rows(), self._version.patch_keys)
+        patched = self._scan(self._version.patches).select(*map(named, self.patch_keys))
+        unpatched = without_keys(rows, patched, self.has_small_patches)
+        return union_all([self._patched_rows(), unpatched])
 
-    def state_of(self, keys: DataFrame) -> DataFrame:
-        """The :meth:`state` of some keys. Only their rows are joined with the patches."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return join_on(rows, keys, keys.columns, "left_semi")
-
-        rows = wanted(self._scan(self._folders()))
+    def state_of(self, keys: KeySet) -> DataFrame:
+        """The :meth:`state` of some keys, for which the rows of other keys are mostly not read."""
+        rows = keys.select_from(self._scan(self._folders()))
         if not self._version.patches:
             return rows
-        return _overlaid(rows, wanted(self._patched_rows()), self._version.patch_keys)
+        return _overlaid(rows, self._patched_rows(keys.select_from), self.patch_keys)
+
+    @property
+    def has_small_patches(self) -> bool:
+        return sum(map(self._files.size, self._version.patches)) <= MAX_BROADCAST_PATCH_BYTES
 
     @property
     def patch_keys(self) -> list[str]:
@@ -115,8 +122,8 @@ class Table:
         return folders, [f"{self.path}/{patch}" for patch in self._version.patches]
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, for a retention job to expire."""
-        live = {*self._folders(), *self._version.patches}
+        """Folders that neither the table nor a view of it shows, for a retention job to expire."""
+        live = set(self._live_folders()).union(*self._version.views.values())
         obsolete = []
         for write in (f"data/{name}" for name in self._files.names("data")):
             parts = [f"{write}/{name}" for name in self._files.names(write) if _PART in name]
@@ -148,21 +155,37 @@ class Table:
         table is rewritten instead if it is split, was patched by other keys, or a type changes.
         """
         if not self.exists:
-            self.replace(rows, marks)
+            self._rewrite(rows, keys, marks)
             return
         earlier, stored = self._version.patches, self._scan([])
         rows = union_all([rows, stored.limit(0)])
         is_retyped = not set(stored.dtypes) <= set(rows.dtypes)
         if self.parts != [_WHOLE] or is_retyped or earlier and list(keys) != self.patch_keys:
-            self.replace(_overlaid(self.state(), rows, keys), marks)
+            self._rewrite(_overlaid(self.state(), rows, keys), keys, marks)
             return
         if len(earlier) >= MAX_PATCHES:
             rows, earlier = _overlaid(self._patched_rows(), rows, keys), []
         folder = self._new_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
+        write_clustered(rows, keys, f"{self.path}/{folder}")
         schema = rows.schema.jsonValue()
         self._publish(marks, schema=schema, patches=[*earlier, folder], patch_keys=list(keys))
 
+    def note(self, marks: Marks) -> None:
+        """Store marks for a batch that changed no row."""
+        self._publish(marks)
+
+    def show_as(self, view: str) -> None:
+        """Point a catalog view at the present version.
+
+        Its old and its new folders are both protected while it moves, so a stop harms neither.
+        """
+        views, live = self._version.views, self._live_folders()
+        if views.get(view) != live:
+            self._publish(None, views=views | {view: [*views.get(view, ()), *live]})
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {live_rows_sql(self)}")
+        if self._version.views[view] != live:
+            self._publish(None, views=views | {view: live})
+
     def refer_to(self, other: "Table", parts: Collection[str], columns: Sequence[str]) -> None:
         """Make this table some parts and columns of a neighbouring one, without copying a row."""
         beside = f"../{other.path.rpartition('/')[2]}"
@@ -171,22 +194,40 @@ class Table:
         self._publish(None, schema=schema, parts=shared, patches=[])
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, if it has patches or many appends and is not split."""
-        if self.parts == [_WHOLE] and len(self._folders()) + len(self._version.patches) > 1:
-            self.replace(self.state())
+        """Rewrite the table as one folder, if it has patches or many appends and is not split.
+
+        Views of the present version move along. One that lags behind a failed run stays as it is.
+        """
+        live = self._live_folders()
+        if self.parts == [_WHOLE] and len(live) > 1:
+            self._rewrite(self.state(), self.patch_keys)
+            for view, shown in self._version.views.items():
+                if shown == live:
+                    self.show_as(view)
+
+    def _rewrite(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
+        if not keys or not set(keys) <= set(rows.columns):
+            self.replace(rows, marks)
+            return
+        folder, schema = self._new_folder(), rows.schema.jsonValue()
+        write_clustered(rows, keys, f"{self.path}/{folder}")
+        parts = {_WHOLE: [folder]}
+        self._publish(marks, schema=schema, parts=parts, patches=[], patch_keys=list(keys))
+
+    def _live_folders(self) -> list[str]:
+        return [*self._folders(), *self._version.patches]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(T.StructType.fromJson(self._version.schema))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _patched_rows(self) -> DataFrame:
+    def _patched_rows(self, narrow: Callable[[DataFrame], DataFrame] = lambda it: it) -> DataFrame:
         """For each patched key, its rows in the newest patch that has any."""
         patches, keys = self._version.patches, self._version.patch_keys
         if len(patches) == 1:
-            return self._scan(patches)
-        rows = union_all(
-            self._scan([patch]).withColumn(_PATCH, F.lit(no)) for no, patch in enumerate(patches)
-        )
+            return narrow(self._scan(patches))
+        layers = (self._scan([it]).withColumn(_PATCH, F.lit(no)) for no, it in enumerate(patches))
+        rows = narrow(union_all(layers))
         newest = rows.groupBy(*map(named, keys)).agg(F.max(_PATCH).alias(_PATCH))
         return join_on(rows, newest, [*keys, _PATCH], "left_semi").drop(_PATCH)
 
