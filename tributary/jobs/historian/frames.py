@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.times import HOUR, Grid
-from tributary.jobs.historian.assets import points
+from tributary.jobs.historian.assets import elements, points
 from tributary.jobs.historian.samples import PERIOD, usable_samples
-from tributary.operators.intervals import Search, intervals_in_ranges, summarize_intervals
-from tributary.operators.relational import latest
+from tributary.operators.hierarchy import flatten_hierarchy
+from tributary.operators.intervals import (
+    Search,
+    intervals_in_ranges,
+    join_intervals,
+    summarize_intervals,
+)
+from tributary.operators.relational import latest, union_all
 from tributary.operators.reshape import union_references
 from tributary.operators.series import TAG, values_as_of
 from tributary.plans.profile import Mode, Profile
+from tributary.session import materialize
 from tributary.sinks.merge import not_yet_in
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
@@ -35,9 +42,9 @@ def referenced_elements(frames: DataFrame) -> DataFrame:
     return union_references(frames, "primary_webid", "referenced_webids", carry, "element_webid")
 
 
-def current_frames(landing: Landing) -> DataFrame:
+def current_frames(landing: Landing, *columns: str) -> DataFrame:
     versions = landing.table("event_frames").select(
-        *FRAME_VERSION, "start_time", "end_time", F.col("primary_webid").alias("element")
+        *FRAME_VERSION, "start_time", "end_time", F.col("primary_webid").alias("element"), *columns
     )
     return latest(versions, ["frame_webid"], ["ingested_at"]).dropna(subset="start_time")
 
@@ -74,6 +81,31 @@ def frames_in_ranges(
     return found.select("frame_webid", "range_start", "starts_in", "ends_in", "overlap_seconds")
 
 
+def search_frames_by_ranges(
+    spark: SparkSession, data_dir: str, *, template: str = "Downtime"
+) -> DataFrame:
+    """For each downtime, all other frames that overlapped it anywhere in the same asset tree.
+
+    A downtime during which nothing else happened gives one row without a frame.
+    """
+    landing = Landing(spark, data_dir)
+    trees = flatten_hierarchy(elements(landing).withColumn("name", F.lit("")), separator="")
+    roots = trees.select("node", "root").toDF("element", "root_webid")
+    frames = materialize(current_frames(landing, "template_name").join(roots, "element"))
+    ranges = (
+        frames.where(F.col("template_name") == template)
+        .select("frame_webid", "root_webid", "start_time", "end_time")
+        .toDF("range_webid", "root_webid", "range_start", "range_end")
+    )
+    pairs = join_intervals(frames, ranges, ["root_webid"])
+    # Every range meets its own frame, so one that meets just one frame met no other.
+    alone = pairs.groupBy("range_webid", "root_webid").count().where("count = 1")
+    return union_all([pairs.where("frame_webid != range_webid"), alone]).select(
+        *("range_webid", "frame_webid", "root_webid", "template_name"),
+        *("starts_in", "ends_in", "overlap_seconds"),
+    )
+
+
 def value_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each point of a frame's element read at the moment the frame started."""
     landing = Landing(spark, data_dir)

@@ -161,3 +161,58 @@ POINT_TYPES = """
 ASSET_LINKS = """
     SELECT kind AS entity_type, webid, link.rel AS rel, link.href AS href
     FROM (SELECT *, unnest(links) AS link FROM plant_assets) WHERE link.href IS NOT NULL"""
+
+FRAMES_DURING_DOWNTIMES = f"""{_TREE},
+    frames AS (
+        SELECT frame_webid, template_name, line[1] AS root_webid, start_time, end_time,
+               coalesce(end_time, 'infinity') AS stop
+        FROM {_FRAMES} JOIN tree ON webid = primary_webid WHERE stop >= start_time)
+    SELECT r.frame_webid AS range_webid, f.frame_webid, r.root_webid, f.template_name,
+           f.start_time >= r.start_time AS starts_in, f.stop < r.stop AS ends_in,
+           if(f.frame_webid IS NULL, NULL, (epoch_us(least(f.end_time, r.end_time))
+              - epoch_us(greatest(f.start_time, r.start_time))) / 1e6) AS overlap_seconds
+    FROM frames r LEFT JOIN frames f
+         ON f.root_webid = r.root_webid AND f.frame_webid <> r.frame_webid
+         AND f.start_time < r.stop AND f.stop >= r.start_time
+    WHERE r.template_name = 'Downtime' AND r.stop > r.start_time"""
+
+
+def closed_windows(delivery: str) -> str:
+    """The one-minute windows that close an hour late, given each row's number of ``delivery``."""
+    return f"""
+    WITH reads AS (
+        SELECT DISTINCT *, {delivery} AS delivery, date_trunc('minute', sample_time) AS window_start
+        FROM tag_samples),
+    passed AS (
+        SELECT delivery, max(sample_time) - INTERVAL 61 MINUTE AS last_start
+        FROM reads GROUP BY delivery),
+    closings AS (
+        SELECT window_start, min(delivery)::INT AS closed_after
+        FROM (SELECT DISTINCT window_start FROM reads) JOIN passed ON window_start <= last_start
+        GROUP BY window_start),
+    judged AS (
+        SELECT *, delivery > closed_after AS is_late,
+               NOT is_late AND good IS NOT FALSE AND isfinite(reading) AS is_usable
+        FROM reads JOIN closings USING (window_start)
+        {last_by("tag_webid, sample_time, is_late", "ingested_at")} OR is_late)
+    SELECT tag_webid, window_start, closed_after, count(*) FILTER (is_usable) AS sample_count,
+           avg(reading) FILTER (is_usable) AS average, count(*) FILTER (is_late) AS late_rows
+    FROM judged GROUP BY ALL HAVING sample_count + late_rows > 0"""
+
+
+def copy_differences(stored: str) -> str:
+    """How the rows of ``stored`` differ, copy for copy, from the distinct samples."""
+    return f"""
+    SELECT * EXCLUDE (ingested_at, is_stored), count(*) FILTER (NOT is_stored) AS source_count,
+           count(*) FILTER (is_stored) AS landed_count,
+           CASE WHEN landed_count = 0 THEN 'missing' WHEN landed_count < source_count THEN 'short'
+                ELSE 'surplus' END AS reason,
+           greatest(source_count, landed_count) AS repaired_count
+    FROM (SELECT DISTINCT *, false AS is_stored FROM tag_samples
+          UNION ALL SELECT *, true FROM {stored})
+    GROUP BY tag_webid, sample_time, reading, good, questionable, substituted, annotated, units
+    HAVING source_count <> landed_count"""
+
+
+WINDOWS_CLOSED_BY_ONE_DELIVERY = closed_windows("1")
+COPIES_LACKING_FROM_NOTHING = copy_differences("(FROM tag_samples LIMIT 0)")

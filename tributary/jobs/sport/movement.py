@@ -1,9 +1,12 @@
 """Distances, speeds, zones and records from position frames."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import finite
+from tributary.operators.ranges import Axis
 from tributary.operators.ranking import flag_records, leaders
 from tributary.operators.tracking import (
     band_of,
@@ -11,12 +14,33 @@ from tributary.operators.tracking import (
     clean_frames,
     movement_totals,
     pack_tracks,
+    summarize_bands,
 )
 from tributary.sources.landing import Landing
 
 SPEED_BANDS_KMH = (0, 6, 12, 18, 24)
 # Metres from the centre spot at which the pitch is cut into thirds and into lanes.
 THIRD_CUTS, LANE_CUTS = (-17.5, 17.5), (-17, 0, 17)
+# Overlapping zones in metres from the centre spot: from x, to x, from y, to y. None is open.
+PITCH_ZONES = {
+    "left_half": (None, 0, None, None),
+    "right_half": (0, None, None, None),
+    "middle_third": (-17.5, 17.5, None, None),
+    "left_penalty_area": (-52.5, -36, -20.16, 20.16),
+    "right_penalty_area": (36, 52.5, -20.16, 20.16),
+    "left_goal_area": (-52.5, -47, -9.16, 9.16),
+    "right_goal_area": (47, 52.5, -9.16, 9.16),
+    "lower_wing": (None, None, None, -20.16),
+    "upper_wing": (None, None, 20.16, None),
+    "central_lane": (None, None, -9.16, 9.16),
+}
+# Bands as shares of a player's own top speed. High intensity takes in the sprints.
+EFFORT_BANDS = {
+    "low": (0, 0.3),
+    "moderate": (0.3, 0.55),
+    "high_intensity": (0.55, None),
+    "sprint": (0.8, None),
+}
 
 RECORD_SCOPES = {
     "personal_best": ("person_id",),
@@ -64,6 +88,49 @@ def zone_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.select(*_TEAM, "zone_id", "frame_count", "entries", "entry_share")
 
 
+def pitch_zone_summary(
+    spark: SparkSession, data_dir: str, *, zones: DataFrame | None = None
+) -> DataFrame:
+    """Each team's frames, entries and distance per match in zones that may overlap.
+
+    ``zones`` has a ``zone`` and its ``from_x``, ``to_x``, ``from_y`` and ``to_y``. With a
+    ``match_id``, ``game_section`` or ``team_id`` it draws them for each of those apart.
+    """
+    axes = [Axis(name, f"from_{name}", f"to_{name}") for name in "xy"]
+    if zones is None:
+        zones = spark.range(1).select(_listed(PITCH_ZONES, "zone", *axes[0][1:3], *axes[1][1:3]))
+    matching = [name for name in (*_TEAM, "game_section") if name in zones.columns]
+    frames = clean_frames(_player_frames(spark, data_dir))
+    return summarize_bands(frames, zones, axes, [*_TEAM, "zone"], matching)
+
+
+def personal_speed_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's frames, entries and distance per match, in bands of their season's top speed.
+
+    The same pace is a jog for one player and a sprint for another, which fixed bands cannot show.
+    """
+    own = ["season_id", "person_id"]
+    raw, top = _player_frames(spark, data_dir), F.col("top_speed_kmh")
+    shares = (
+        raw.groupBy(own)
+        .agg(F.max(finite("speed_kmh")).alias("top_speed_kmh"))
+        .where(top > 0)
+        .select("*", _listed(EFFORT_BANDS, "band", "from_kmh", "to_kmh"))
+    )
+    bands = shares.withColumns({name: F.col(name) * top for name in ("from_kmh", "to_kmh")})
+    axes, keys = [Axis("speed_kmh", "from_kmh", "to_kmh")], [*_PLAYER, "band", "from_kmh", "to_kmh"]
+    return summarize_bands(clean_frames(raw, "season_id"), bands, axes, keys, own)
+
+
+def _listed(bands: Mapping[str, tuple], name: str, *bounds: str) -> Column:
+    """One row for each of some named bands."""
+    rows = [
+        F.struct(F.lit(band), *(F.lit(bound).cast("double") for bound in own))
+        for band, own in bands.items()
+    ]
+    return F.inline(F.array(*rows)).alias(name, *bounds)
+
+
 def top_speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's top speed in a match, flagged as a personal, team, season or overall record."""
     keys = ("season_id", *_PLAYER)

@@ -1,5 +1,7 @@
 """The jobs on position frames in DuckDB SQL."""
 
+from tributary.jobs.sport.movement import EFFORT_BANDS, PITCH_ZONES
+
 _PLAYER_FRAMES = """(
     SELECT DISTINCT * REPLACE (if(isfinite(speed_kmh), speed_kmh, NULL) AS speed_kmh),
            coalesce(isfinite(x) AND isfinite(y), false) AS placed
@@ -80,3 +82,40 @@ LEADERBOARDS = f"""
                PARTITION BY season_id, matchday, entity_kind, metric ORDER BY score DESC)::INT
                    AS rank_no
     FROM scores WHERE score IS NOT NULL QUALIFY rank_no <= 50"""
+
+
+def _rows(bands: dict[str, tuple]) -> str:
+    def bound(value: float | None) -> str:
+        return f"{'NULL' if value is None else value}::DOUBLE"
+
+    return ", ".join(f"('{name}', {', '.join(map(bound, own))})" for name, own in bands.items())
+
+
+_BAND_TOTALS = """count(*) AS frame_count, count(*) FILTER (was_inside IS NOT TRUE) AS entries,
+           sum(step) AS distance_m"""
+
+PITCH_ZONE_TOTALS = f"""
+    WITH zones (zone, from_x, to_x, from_y, to_y) AS (VALUES {_rows(PITCH_ZONES)}),
+    judged AS (
+        SELECT *, {_STEP}, lag(is_inside) OVER track AS was_inside
+        FROM (SELECT *, (x < from_x OR x >= to_x OR y < from_y OR y >= to_y) IS NOT TRUE
+                     AS is_inside
+              FROM {_PLAYER_FRAMES}, zones WHERE placed)
+        {_TRACK.replace("person_id", "person_id, zone")})
+    SELECT match_id, team_id, zone, {_BAND_TOTALS} FROM judged WHERE is_inside GROUP BY ALL"""
+
+PERSONAL_BAND_TOTALS = f"""
+    WITH shares (band, low, high) AS (VALUES {_rows(EFFORT_BANDS)}),
+    bands AS (
+        SELECT season_id, person_id, band, low * max(speed_kmh) AS from_kmh,
+               high * max(speed_kmh) AS to_kmh
+        FROM {_PLAYER_FRAMES}, shares GROUP BY season_id, person_id, band, low, high
+        HAVING max(speed_kmh) > 0),
+    judged AS (
+        SELECT *, {_STEP}, lag(is_inside) OVER track AS was_inside
+        FROM (SELECT *, (speed_kmh < from_kmh OR speed_kmh >= to_kmh) IS NOT TRUE AS is_inside
+              FROM {_PLAYER_FRAMES} JOIN bands USING (season_id, person_id)
+              WHERE placed AND speed_kmh IS NOT NULL)
+        {_TRACK.replace("person_id", "person_id, band")})
+    SELECT match_id, team_id, person_id, band, from_kmh, to_kmh, {_BAND_TOTALS}
+    FROM judged WHERE is_inside GROUP BY ALL"""

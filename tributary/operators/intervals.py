@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tributary.functions.columns import all_of, floor_div
 from tributary.functions.times import DAY, HOUR, MINUTE, Grid, micros, seconds_between
 from tributary.operators.ordering import slice_width
+from tributary.operators.ranges import Axis, points_in_boxes
 from tributary.operators.relational import union_all
 from tributary.operators.series import TAG
 
@@ -52,6 +53,42 @@ def intervals_in_ranges(
     return matched.where(flag) if flag else matched
 
 
+def join_intervals(
+    intervals: DataFrame,
+    ranges: DataFrame,
+    keys: Sequence[str] = (),
+    search: Search | str = Search.OVERLAPPING,
+) -> DataFrame:
+    """Like :func:`intervals_in_ranges`, against a table of ranges that may overlap and be open.
+
+    A range runs from ``range_start`` up to ``range_end``, and meets the intervals with its
+    ``keys``. Two of them overlap if either starts within the other, and never both ways, so two
+    joins of points with spans give each pair once. ``overlap_seconds`` is null if both are open.
+    Ranges without a start or a duration are left out. Both tables are read more than once.
+    """
+    start, end = F.col("start_time"), F.col("end_time")
+    range_start, range_end = F.col("range_start"), F.col("range_end")
+    intervals = intervals.where(start.isNotNull() & (end.isNull() | (end >= start)))
+    has_duration = range_end.isNull() | (range_end > range_start)
+    ranges = ranges.where(range_start.isNotNull() & has_duration)
+    starts_in, ends_in = (Axis(it, "range_start", "range_end") for it in ("start_time", "end_time"))
+
+    within = ends_in if Search(search) == Search.ENDING else starts_in
+    pairs = points_in_boxes(intervals, ranges, [within], keys)
+    if search == Search.OVERLAPPING:
+        is_running = Axis("range_start", "start_time", "end_time", holds_high=True)
+        pairs = pairs.unionByName(points_in_boxes(ranges, intervals, [is_running], keys))
+    return pairs.withColumns(
+        {
+            "starts_in": start >= range_start,
+            "ends_in": end.isNotNull() & ends_in.contains(),
+            "overlap_seconds": seconds_between(
+                F.greatest(start, range_start), F.least(end, range_end)
+            ),
+        }
+    )
+
+
 def summarize_intervals(samples: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, average and extremes of a tag's samples in each ``[start_time, end_time)``.
 

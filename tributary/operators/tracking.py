@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.columns import finite
+from tributary.functions.columns import all_of, finite
 from tributary.operators.ordering import with_previous
+from tributary.operators.ranges import Axis, points_in_boxes
 
 TRACK = ("match_id", "game_section", "team_id", "person_id")
 
@@ -82,6 +83,32 @@ def band_summary(frames: DataFrame, band: Column, name: str, keys: Sequence[str]
     )
 
 
+def summarize_bands(
+    frames: DataFrame,
+    bands: DataFrame,
+    axes: Sequence[Axis],
+    keys: Sequence[str],
+    matching: Sequence[str] = (),
+) -> DataFrame:
+    """Frames, entries and distance per ``keys``, for a table of bands over one measure or more.
+
+    ``keys`` may name columns of both tables, and a band applies only to the frames that agree with
+    it in ``matching``. Bands may overlap or leave gaps. A frame counts, with its step, in every
+    band that holds it, and enters those that did not hold its track's previous frame. Frames
+    without a position or one of the measures are skipped.
+    """
+    measures = list(dict.fromkeys(["x", "y", *(axis.value for axis in axes)]))
+    stepped = with_previous(frames.dropna(subset=measures), TRACK, "frame_no", measures)
+    was_inside = F.isnotnull("previous_x") & all_of(
+        axis.contains(F.col(f"previous_{axis.value}")) for axis in axes
+    )
+    return points_in_boxes(stepped, bands, axes, matching).groupBy(*keys).agg(
+        F.count("*").alias("frame_count"),
+        F.count_if(~was_inside).alias("entries"),
+        F.sum(_step()).alias("distance_m"),
+    )
+
+
 def _finite_frames(frames: DataFrame, *keep: str) -> DataFrame:
     measured = [finite(name).alias(name) for name in ("x", "y", "speed_kmh")]
     return frames.select(*TRACK, "frame_no", *measured, *keep)
