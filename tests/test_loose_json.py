@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, at, frame, land
-from tributary.functions.json import parse_document
+from tributary.functions.json import Json, is_json, parse_document
 from tributary.functions.times import relative_timestamp
 from tributary.jobs.crm.audits import audit_contract
 from tributary.jobs.crm.modules import conform_from_catalog, ingest_crm_modules
 from tributary.jobs.records.conform import conform_scalars
 from tributary.jobs.surveys.exports import ingest_survey_exports
 from tributary.jobs.surveys.forms import ingest_survey_forms
+from tributary.operators.relational import union_all
 from tributary.operators.reshape import custom_properties, key_value_texts
 from tributary.sinks.table import Warehouse
+from tributary.sources.payloads import page_records, parse_pages, with_document
 
 RUN_TOGETHER = [
     '{"id":1},"q":1',
@@ -49,6 +51,46 @@ def test_a_document_too_large_to_parse_is_an_error_not_a_malformed_one(spark):
         spark.range(140_000, 140_001).select(parse_document(text).isNull()).collect()
 
 
+def test_pages_are_skipped_or_split_whatever_their_size(spark):
+    def page(number, elements, ending):
+        element = F.lit(f'{{"id": {number}, "body": "{"x" * 10_000}"}},')
+        listed = F.repeat(element, (F.col("id") + elements).cast("int"))
+        body = F.concat(F.lit('{"data": ['), listed, F.lit(ending)).alias("body")
+        return spark.range(1).select(F.lit(200).alias("http_status"), body)
+
+    # The second page is deliberately cut, and the third is more than a variant holds.
+    pages = [page(1, 2, "{}]}"), page(2, 1800, "{}"), page(3, 14_000, "{}]}")]
+    records = page_records(parse_pages(union_all(pages)), "data")
+    counts = records.groupBy(Json("record")["id"].text).count()
+    assert_rows(counts, [("1", 2), ("3", 14_000), (None, 2)])
+    assert_rows(pages[1].select(parse_document(F.col("body")).isNull()), [(True,)])
+
+
+def test_validity_is_judged_alike_with_and_without_parsing(spark):
+    valid = ["1", " null ", '"a"', "[]", '{"a": [1, {"b": 1e5}], "a": 2}']
+    invalid = [None, "", "1,2", '1,"a":2', "NaN", "{'a': 1}", '"\t"', "[1,]", "01", *RUN_TOGETHER]
+    texts = frame(spark, "text string", [(text,) for text in (*valid, *invalid)])
+    judged = with_document(texts, "text", "parsed")
+    assert_rows(
+        judged.select("text", is_json(F.col("text")), F.isnotnull("parsed")),
+        [(text, text in valid, text in valid) for text in (*valid, *invalid)],
+    )
+
+
+def test_answers_keep_the_text_of_their_numbers(spark, tmp_path):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        values = '{"a": 2.50, "b": {"choiceId": 1e3, "textEntry": 2.0}, "c": true, "d": null}'
+        archive.writestr("export.json", f'{{"responses": [{{"values": {values}}}]}}')
+    zone = land(
+        tmp_path, "export_files", [(1, "survey.responses", "s", 1, START, None, content.getvalue())]
+    )
+    assert_rows(
+        ingest_survey_exports(spark, zone).select("question_id", "choice_id", "text_entry"),
+        [("a", None, "2.50"), ("b", "1e3", "2.0"), ("c", None, "True"), ("d", None, None)],
+    )
+
+
 def test_an_export_larger_than_one_document_may_be_lands_every_response(spark, tmp_path):
     response = json.dumps({"responseId": "r", "notes": "x" * 10_000, "values": {"Q1": 1}})
     content = io.BytesIO()

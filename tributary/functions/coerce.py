@@ -187,6 +187,8 @@ class Rules:
         return self._each(elements, data_type.elementType)
 
     def _map(self, value: Json, data_type: T.MapType) -> Column:
+        if data_type.keyType == data_type.valueType == T.StringType():
+            return value.each_field(as_text)
         keys = F.map_keys(value.fields)
         if not isinstance(data_type.keyType, T.StringType):
             converted = self._each(keys.cast("array<variant>"), data_type.keyType)

@@ -4,6 +4,7 @@ A variant keeps the kind of every value, which schema-first parsing loses: it te
 ``"12"`` and an absent field from an explicit null.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -66,8 +67,10 @@ class Json:
 
         A variant alone has sorted its keys and dropped the trailing zeros of its numbers.
         """
-        if self.source is None or not self.keys:
+        if self.source is None:
             return self.text
+        if not self.keys:
+            return F.col(self.source) if isinstance(self.source, str) else self.source
         return _unquote_numbers(_read_source(self.source, self.keys, T.StringType()))
 
     @property
@@ -83,6 +86,18 @@ class Json:
     def fields(self) -> Column:
         return self._as("map<string, variant>")
 
+    def each_field(self, convert: Callable[["Json"], Column]) -> Column:
+        """An object as a map of its converted values, each of which keeps its :attr:`spelling`."""
+        if self.source is None or not self.keys:
+            return F.transform_values(self.fields, lambda _, value: convert(Json(value)))
+
+        def converted(texts: Column) -> Column:
+            return F.transform_values(
+                self.fields, lambda key, value: convert(Json(value, source=texts[key]))
+            )
+
+        return let(spelled_fields(self.source, *self.keys), converted)
+
     @property
     def is_present(self) -> Column:
         """Whether the place exists, even if it holds a JSON null."""
@@ -111,26 +126,61 @@ class Json:
         return Json(F.coalesce(self.value, fallback.value))
 
 
-def parse_document(text: Column) -> Column:
-    """The variant that ``text`` spells, or null if it is not valid JSON.
+def is_json(text: Column) -> Column:
+    """Whether a text of any size is exactly one JSON value. It is streamed over, not built.
 
-    Spark's parser stops after the first value. The text is therefore parsed as the first element
-    of an array and counts only if a mark comes second, which rejects any trailing content, such as
-    two records run together. The parser also gives null for a document that is too large. That
-    must not pass for malformed, so a large text that fails although it looks whole is an error.
+    Spark's parsers stop after the first value. Whatever else could follow it inside an array is a
+    syntax error inside an object, and the reverse, so the text has to pass in both.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.concat(F.lit('{"value":'), text, F.lit(f',"{_MARK}":true}}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_object = F.from_json(member, f"{_MARK} boolean", strict)
+    return in_array.eqNullSafe(1) & in_object[_MARK].eqNullSafe(True)
+
+
+def parse_if_fitting(text: Column) -> Column:
+    """The variant that ``text`` spells, or null if it is not valid JSON or too large for one.
+
+    The text is parsed as the first element of an array and counts only if a mark comes second,
+    which rejects any trailing content, such as two records run together.
     """
 
     def only_value(wrapped: Column) -> Column:
         return F.when(Json(wrapped)[1].text == _MARK, Json(wrapped)[0].value)
 
-    parsed = let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))), only_value)
-    is_too_large = (F.octet_length(text) > SURELY_FITS_BYTES) & text.rlike(r"[\]}]\s*\z")
-    problem = "A JSON document may be too large to parse; land it in smaller pages"
-    return F.coalesce(parsed, F.when(is_too_large, F.raise_error(problem)))
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))), only_value)
+
+
+def is_large_json(text: Column) -> Column:
+    """Whether a text that :func:`parse_if_fitting` refused is valid JSON all the same."""
+    return F.when(F.octet_length(text) > SURELY_FITS_BYTES, is_json(text)).otherwise(False)
+
 
+def too_large() -> Column:
+    return F.raise_error("A valid JSON document is too large to parse whole; land it in pages")
 
-def spelled_fields(source: Column | str, key: str) -> Column:
-    """The top-level object ``key`` of a JSON text as a map of each value's :attr:`Json.spelling`.
+
+def parse_document(text: Column) -> Column:
+    """The variant that ``text`` spells, or null if it is not valid JSON, whatever its size.
+
+    A valid document that no variant can hold must not pass for a malformed one, and is an error.
+    """
+    return F.coalesce(parse_if_fitting(text), F.when(is_large_json(text), too_large()))
+
+
+def elements_of(text: Column | str, *keys: str) -> Column:
+    """The elements of the array under ``keys``, parsed one by one from a text of any size."""
+    return _under(text, keys, T.ArrayType(T.VariantType()))
+
+
+def spelled_elements(source: Column | str, *keys: str) -> Column:
+    """The :attr:`Json.spelling` of each element of the array under ``keys`` in a JSON text."""
+    return F.transform(_read_source(source, keys, T.ArrayType(T.StringType())), _unquote_numbers)
+
+
+def spelled_fields(source: Column | str, *keys: str) -> Column:
+    """The object under ``keys`` in a JSON text, as a map of each value's :attr:`Json.spelling`.
 
     Of a key that the object repeats, the last counts.
     """
@@ -144,15 +194,19 @@ def spelled_fields(source: Column | str, key: str) -> Column:
         repeats = F.size(F.array_distinct(keys)) < F.size(keys)
         return F.when(repeats, F.map_from_entries(F.filter(entries, is_last))).otherwise(fields)
 
-    fields = _read_source(source, (key,), T.MapType(T.StringType(), T.StringType()))
+    fields = _read_source(source, keys, T.MapType(T.StringType(), T.StringType()))
     return F.transform_values(let(fields, last_of_each), lambda _, value: _unquote_numbers(value))
 
 
 def _read_source(source: Column | str, keys: tuple[str, ...], data_type: T.DataType) -> Column:
     """The value under ``keys``. Numbers pass as marked strings, which Spark cannot respell."""
+    return _under(F.regexp_replace(source, _UP_TO_NUMBER, f'$1"{_MARK}$2"'), keys, data_type)
+
+
+def _under(text: Column | str, keys: tuple[str, ...], data_type: T.DataType) -> Column:
     for key in reversed(keys):
         data_type = T.StructType().add(key, data_type)
-    value = F.from_json(F.regexp_replace(source, _UP_TO_NUMBER, f'$1"{_MARK}$2"'), data_type)
+    value = F.from_json(text, data_type)
     for key in keys:
         value = value.getField(key)
     return value

@@ -1,22 +1,29 @@
 """Open JSON records and response pages. Every payload is parsed once, in the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.json import Json, parse_document
+from tributary.functions import json
+from tributary.functions.json import Json
 from tributary.operators.relational import bind
-from tributary.operators.reshape import explode_children
 
 HTTP_OK = 200
 
 
-def with_document(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+def with_document(
+    rows: DataFrame,
+    text: Column | str,
+    name: str,
+    parse: Callable[[Column], Column] = json.parse_document,
+) -> DataFrame:
     """Add the variant ``name``: the parsed text, or null if that is not valid JSON.
 
     An object may repeat a key, and the last one counts. Spark needs a session setting for that.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return bind(rows, **{name: parse_document(F.col(text) if isinstance(text, str) else text)})
+    return bind(rows, **{name: parse(F.col(text) if isinstance(text, str) else text)})
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
@@ -24,15 +31,37 @@ def parse_records(raw: DataFrame) -> DataFrame:
     return with_document(raw, "payload", "record").where(Json("record").is_object)
 
 
+def is_served() -> Column:
+    """Whether a response was successful and has a ``body`` of valid JSON."""
+    is_success = F.col("http_status") == HTTP_OK
+    return F.when(is_success, json.is_json(F.col("body"))).otherwise(False)
+
+
 def parse_pages(raw: DataFrame) -> DataFrame:
-    """The successful responses whose ``body`` is valid JSON, with that document as ``page``."""
-    parsed = with_document(raw.where(F.col("http_status") == HTTP_OK), "body", "page")
-    return parsed.where(F.col("page").isNotNull()).drop("body")
+    """The successful responses whose ``body`` is valid JSON, with that document as ``page``.
 
+    A page too large for one variant is an error to all but :func:`page_records`.
+    """
+    successful = raw.where(F.col("http_status") == HTTP_OK)
+    parsed = with_document(successful, "body", "__page", json.parse_if_fitting)
+    valid = parsed.where(F.isnotnull("__page") | json.is_large_json(F.col("body")))
+    return valid.withColumn("page", F.coalesce("__page", json.too_large()))
 
-def page_records(pages: DataFrame, path: str = "") -> DataFrame:
-    """One row per element of the array at ``path`` of each page: ``record`` and ``record_no``."""
-    return explode_children(pages, Json("page").at(path), "record").drop("page")
+
+def page_records(pages: DataFrame, path: str = "", with_text: bool = False) -> DataFrame:
+    """One row per element of the array at ``path`` of each page: ``record`` and ``record_no``.
+
+    A page may be of any size. ``with_text`` adds ``record_text``, which has the source's spelling.
+    """
+    keys = path.split(".") if path else []
+    one_by_one = F.when(F.isnull("__page"), json.elements_of("body", *keys))
+    records = one_by_one.otherwise(Json("__page").at(path).elements)
+    others = [name for name in pages.columns if name not in ("body", "page", "__page")]
+    if not with_text:
+        return pages.select(*others, F.posexplode(records).alias("record_no", "record"))
+    both = F.arrays_zip(records.alias("record"), json.spelled_elements("body", *keys).alias("text"))
+    pairs = pages.select(*others, F.posexplode(both).alias("record_no", "pair"))
+    return pairs.select(*others, "record_no", "pair.*").withColumnRenamed("text", "record_text")
 
 
 def skipped_parents(parents: DataFrame, raw_pages: DataFrame) -> DataFrame:
