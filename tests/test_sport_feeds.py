@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, at, land, landed
 from tributary.jobs.sport.events import TYPE_FIELDS, ingest_sport_event_details, match_events
-from tributary.jobs.sport.feeds import ingest_sport_statistics
+from tributary.jobs.sport.feeds import STATISTICS
 from tributary.jobs.sport.models import match_states
+from tributary.jobs.sport.statistics import ingest_sport_statistics
+from tributary.operators.relational import union_all
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 
@@ -45,10 +47,51 @@ FILES = [
 ]
 
 
-def test_statistics_are_keyed_by_the_table_scope_or_ranking_that_holds_them(spark, tmp_path):
-    files = [(n, feed, scope, 1, START, xml.encode()) for n, (feed, scope, xml) in enumerate(FILES)]
-    stacked = ingest_sport_statistics(spark, land(tmp_path, "sport_files", files), tmp_path / "t")
+def land_files(folder, files, first_id=0):
+    numbered = enumerate(files, first_id)
+    rows = [(n, feed, scope, 1, START, xml.encode()) for n, (feed, scope, xml) in numbered]
+    return land(folder, "sport_files", rows)
+
+
+def test_each_record_is_stored_with_its_entries_and_each_file_is_checked_once(spark, tmp_path):
+    later = """<Feed><Wrap><Table MatchDayId="D1"><Entry TeamId="X"/></Table></Wrap>
+        <table MatchDayId="D2" SeasonId="T" Group="G"><Note/></table>
+        <Table MatchDayId="D1"><entry><TeamId> B </TeamId></entry><Entry Points="3e9"/></Table>
+        </Feed>"""
+    ingest_sport_statistics(spark, land_files(tmp_path, FILES), tmp_path / "t")
+    zone = land_files(tmp_path, [("standings", "K", later)], len(FILES))
+    rows = ingest_sport_statistics(spark, zone, tmp_path / "t")
+
+    def of(feed, *columns):
+        return rows.where(F.col("feed") == feed).select("record_no", "entry_no", *columns)
+
+    table = "competition_id", "season_id", "matchday_id", "record_type", "group_name"
+    assert_rows(
+        of("standings", "file_id", *table, "team_id", "points"),
+        [
+            (0, 0, 1, "C", "S", "D3", "overall", None, "A", 9),
+            (1, 0, 1, "C", "S", "D3", "home", None, "A", 6),
+            (1, None, 6, "K", "T", "D2", "unknown", "G", None, None),
+            (2, 0, 6, "K", None, "D1", "unknown", None, "B", None),
+            (2, 1, 6, "K", None, "D1", "unknown", None, None, None),
+        ],
+    )
+    assert_rows(of("fixtures", "matchday_id", "planned_kickoff_time"), [(0, None, "D3", at(60))])
+    statistics = of("statistics", "match_id", "competition_id", "scope", "passes")
+    assert_rows(statistics, [(0, 0, "M", None, "match", 20), (1, 0, "M", None, "firstHalf", None)])
+    rankings = of("rankings", "record_type", "person_id", "rank", "value")
+    assert_rows(rankings, [(0, 0, "Goals", "P", 1, 2.0), (0, 1, "Goals", "Q", 1, 2.0)])
+
     warehouse = Warehouse(spark, tmp_path / "t")
+    assert_rows(warehouse["standings_malformed"].read().select("file_id"), [(2,)])
+    assert_rows(warehouse["standings_checked"].read().select("file_id"), [(0,), (1,), (2,), (6,)])
+    fixture = warehouse["fixtures"].read().first()
+    assert fixture.raw_xml.startswith("<Match") and fixture.request_parameters["season_id"] == "S"
+
+
+def test_statistics_are_keyed_by_the_table_scope_or_ranking_that_holds_them(spark, tmp_path):
+    landing, warehouse = Landing(spark, land_files(tmp_path, FILES)), Warehouse(spark)
+    stacked = union_all(layout.land(landing, warehouse) for layout in STATISTICS)
 
     def stored(name, *columns):
         return warehouse[name].read().select(*columns)
@@ -110,7 +153,7 @@ def test_event_details_match_a_reading_of_each_newest_file(spark, data_dir, tmp_
     fouls = warehouse["raw_foul"].read()
     assert fouls.count() == sum(row[2] == "Foul" for row in actions)
     assert {"fouler", "raw_xml"} <= set(fouls.columns) and "card_color" not in fouls.columns
-    assert len(list(tmp_path.glob("*/data"))) == 2 and len(warehouse.tables()) == 13
+    assert len(list(tmp_path.glob("*/data"))) == 3 and len(warehouse.tables()) == 14
 
 
 def test_a_match_has_every_minute_and_every_side_however_odd_it_is(spark, tmp_path):

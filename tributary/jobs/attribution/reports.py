@@ -1,15 +1,21 @@
 """Daily exports overlap, because each goes back far enough to catch late events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import parse_double
 from tributary.functions.times import utc_timestamp
+from tributary.operators.changes import change_feed
 from tributary.operators.relational import union_sources
 from tributary.plans.profile import Profile, land_all
+from tributary.session import concurrently
 from tributary.sinks.table import Warehouse
 from tributary.sources.files import csv_rows
+from tributary.sources.folders import corrupt_records, csv_records, name_in_path, open_csv
 from tributary.sources.landing import Landing
+from tributary.streaming.runner import appending, run_stream
 
 REPORTS = ("installs", "in_app_events", "uninstalls")
 
@@ -18,22 +24,26 @@ _CELLS = ("device_id", "event_time", "event_name", "event_revenue", *_TEXT_COLUM
 _EVENT_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
+def _events(cells: DataFrame) -> DataFrame:
+    return cells.select(
+        "device_id",
+        utc_timestamp(F.col("event_time"), _EVENT_TIME).alias("event_time"),
+        "event_name",
+        F.col("scope_key").alias("app_id"),
+        parse_double(F.col("event_revenue")).alias("event_revenue"),
+        *_TEXT_COLUMNS,
+        "file_id",
+        "row_no",
+    )
+
+
 def report_profile(report: str) -> Profile:
     """An event is known by its device and time, in-app ones also by name. The last export wins."""
     feed = f"attribution.{report}"
 
     def rows(landing: Landing) -> DataFrame:
         files = landing.files(feed).select("file_id", "scope_key", "content")
-        return csv_rows(files, _CELLS).select(
-            "device_id",
-            utc_timestamp(F.col("event_time"), _EVENT_TIME).alias("event_time"),
-            "event_name",
-            F.col("scope_key").alias("app_id"),
-            parse_double(F.col("event_revenue")).alias("event_revenue"),
-            *_TEXT_COLUMNS,
-            "file_id",
-            "row_no",
-        )
+        return _events(csv_rows(files, _CELLS))
 
     keys = ("device_id", "event_time")
     if report.endswith("in_app_events"):
@@ -49,3 +59,27 @@ def ingest_attribution_reports(
         map(report_profile, REPORTS), Landing(spark, data_dir), Warehouse(spark, target)
     )
     return union_sources(tables, "feed").drop("file_id", "row_no")
+
+
+def ingest_attribution_folder(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Keep the same report tables from CSV files in ``exports/attribution.<report>/<app>/``.
+
+    The export whose name sorts last wins. Rows with stray cells are listed in ``<feed>_corrupt``.
+    """
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)
+    origin = {"scope_key": name_in_path("file", 2), "file_id": name_in_path("file")}
+
+    def land(report: str) -> DataFrame:
+        profile = report_profile(report)
+        table, corrupt = (warehouse[f"{profile.name}_{it}"] for it in ("exported", "corrupt"))
+        events = profile.output(table).of(lambda it: change_feed(_events(it.withColumns(origin))))
+        strays = appending(corrupt, corrupt_records)
+        files = open_csv(spark.readStream, landing.export_paths(profile.name))
+        run_stream(files, [events, strays], prepare=lambda batch, _: csv_records(batch, _CELLS))
+        return table.read()
+
+    tables = concurrently(spark, [partial(land, report) for report in REPORTS])
+    by_feed = {f"attribution.{it}": rows for it, rows in zip(REPORTS, tables, strict=True)}
+    return union_sources(by_feed, "feed").drop("file_id", "row_no")

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tributary.functions.coerce import Field, from_text, names, project
 from tributary.functions.json import Json
 from tributary.functions.times import epoch_seconds, utc_timestamp
+from tributary.operators.changes import change_feed
 from tributary.operators.reshape import custom_properties, key_value_texts
 from tributary.plans.profile import Profile
 from tributary.sinks.table import Warehouse
 from tributary.sources.files import json_lines
+from tributary.sources.folders import corrupt_records, json_records, name_in_path, open_lines
 from tributary.sources.landing import Landing
-from tributary.streaming.runner import appending
+from tributary.streaming.runner import appending, run_stream
 
 CUSTOM = "custom_properties"
 
@@ -35,16 +37,19 @@ PROFILE_PROPERTIES = (
 )
 
 
-def event_lines(landing: Landing) -> DataFrame:
+def _event_columns() -> list[Column]:
     standard = [field.path for field in EVENT_PROPERTIES]
-    return json_lines(landing.files("product.events")).select(
+    return [
         *project(Json("record"), EVENT),
         *project(Json("record")["properties"], EVENT_PROPERTIES),
         custom_properties(F.col("line"), "properties", standard).alias(CUSTOM),
-        "file_id",
-        "line_no",
-        F.col("record").isNull().alias("__malformed"),
-    )
+    ]
+
+
+def event_lines(landing: Landing) -> DataFrame:
+    is_malformed = F.col("record").isNull().alias("__malformed")
+    lines = json_lines(landing.files("product.events"))
+    return lines.select(*_event_columns(), "file_id", "line_no", is_malformed)
 
 
 def profile_versions(landing: Landing) -> DataFrame:
@@ -94,6 +99,28 @@ def ingest_product_events(
     return events.select(*names(EVENT + EVENT_PROPERTIES), key_value_texts(CUSTOM).alias(CUSTOM))
 
 
+def ingest_product_folder(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Keep every event once from JSON-lines files in ``exports/product.events/<property>/``.
+
+    A file may be of any size, and the one whose name sorts last wins a tie. Lines that are not JSON
+    objects are kept in ``product_events_corrupt``.
+    """
+
+    def changes(lines: DataFrame) -> DataFrame:
+        place = name_in_path("file").alias("file_id"), F.col("place").alias("line_no")
+        return change_feed(lines.select(*_event_columns(), *place))
+
+    warehouse = Warehouse(spark, target)
+    table, corrupt = (warehouse[f"{EVENTS.name}_{it}"] for it in ("exported", "corrupt"))
+    files = open_lines(spark.readStream, Landing(spark, data_dir).export_paths("product.events"))
+    outputs = [EVENTS.output(table).of(changes), appending(corrupt, corrupt_records)]
+    run_stream(files, outputs, prepare=lambda batch, _: json_records(batch))
+    custom = key_value_texts(CUSTOM).alias(CUSTOM)
+    return table.read().select(*names(EVENT + EVENT_PROPERTIES), custom)
+
+
 def ingest_product_profiles(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

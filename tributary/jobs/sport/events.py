@@ -1,6 +1,6 @@
 """The match event feed: ``Event`` elements whose first child says what happened."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from tributary.functions.times import iso_timestamp
 from tributary.functions.xml import Xml
 from tributary.operators.relational import bind
 from tributary.operators.reshape import flatten_to_paths
+from tributary.sinks.merge import computed_once
 from tributary.sinks.table import Table, Warehouse
 from tributary.sources.landing import Landing
-from tributary.sources.xml import provenance, stand_in_id, xml_records, xml_snapshot
+from tributary.sources.xml import check_files, provenance, stand_in_id, xml_records, xml_snapshot
 
 FEED = "sport.events"
 
@@ -106,6 +107,12 @@ def _store_by_type(
     return events.select(shared).columns
 
 
+def remembered_checks(warehouse: Warehouse, name: str) -> Callable[[DataFrame], DataFrame]:
+    """A check of XML files that keeps each outcome in ``<name>_checked``, and so reads it once."""
+    table = warehouse[f"{name}_checked"]
+    return lambda files: computed_once(table, files, "file_id", check_files)
+
+
 def ingest_sport_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split the feed into ``event_messages``, ``event_deletes`` and one typed table per event type.
 
@@ -113,9 +120,8 @@ def ingest_sport_events(spark: SparkSession, data_dir: str, target: str | None =
     is written once, split by type, and each table refers to its own parts and columns of it.
     """
     warehouse = Warehouse(spark, target)
-    snapshot = xml_snapshot(
-        Landing(spark, data_dir).files(FEED), "Event", forms=("elements", "raw_xml")
-    )
+    files, check = Landing(spark, data_dir).files(FEED), remembered_checks(warehouse, "event_files")
+    snapshot = xml_snapshot(files, "Event", forms=("elements", "raw_xml"), check=check)
     is_delete = F.col("event_type") == "Delete"
     common = [
         *("file_id", "event_no", "match_id", "event_id", "event_time", "event_type", "route"),
@@ -150,7 +156,8 @@ def ingest_sport_event_details(
     """
     warehouse = Warehouse(spark, target)
     files = Landing(spark, data_dir).feeds("sport_files", "events")
-    snapshot = xml_snapshot(files, "Event", forms=("elements", "raw_xml"))
+    check = remembered_checks(warehouse, "raw_event_files")
+    snapshot = xml_snapshot(files, "Event", forms=("elements", "raw_xml"), check=check)
     common = {
         "match_id": F.col("scope_key"),
         "event_no": F.col("record_no"),

@@ -5,7 +5,6 @@ The provider has many such feeds and they differ only in their :class:`Layout`.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,8 @@ from pyspark.sql import functions as F
 from tributary.functions.text import NameStyle, parse_double, parse_integer
 from tributary.functions.times import iso_timestamp
 from tributary.functions.xml import Xml, attribute_in
-from tributary.jobs.sport.events import parse_yes_or_no
-from tributary.operators.relational import bind, latest, union_sources
-from tributary.session import concurrently
+from tributary.jobs.sport.events import parse_yes_or_no, remembered_checks
+from tributary.operators.relational import bind, latest
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 from tributary.sources.xml import XmlSnapshot, provenance, stand_in_id, xml_snapshot
@@ -41,14 +39,14 @@ class Layout:
     parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     feed: str | None = None
 
-    def read(self, landing: Landing) -> XmlSnapshot:
+    def read(self, landing: Landing, **options: Callable) -> XmlSnapshot:
         """The typed rows of this feed's newest files, with provenance, and its malformed files."""
         if self.feed:
             files = landing.feeds("sport_files", self.feed)
         else:
             files = landing.files(f"sport.{self.name}")
-        forms = ("elements", "raw_xml")
-        snapshot = xml_snapshot(files, self.path, forms=forms, inherit=bool(self.inherited))
+        forms, inherit = ("elements", "raw_xml"), bool(self.inherited)
+        snapshot = xml_snapshot(files, self.path, forms=forms, inherit=inherit, **options)
         record = Xml(F.col("elements"))
         found = {name: record.find(*aliases) for name, aliases in self.fields.items()}
         for name, aliases in self.inherited.items():
@@ -66,7 +64,7 @@ class Layout:
 
     def land(self, landing: Landing, warehouse: Warehouse) -> DataFrame:
         """Replace this feed's table and the list of its malformed files, and return the former."""
-        snapshot = self.read(landing)
+        snapshot = self.read(landing, check=remembered_checks(warehouse, self.name))
         tables = {self.name: snapshot.records, f"{self.name}_malformed": snapshot.malformed}
         return warehouse.save_all(tables)[self.name]
 
@@ -160,20 +158,6 @@ STATISTICS = (
 )
 
 
-def ingest_sport_statistics(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """Replace the fixtures, standings, match statistics and rankings, each with its provenance.
-
-    Returns the rows of all four tables under their ``table_name``.
-    """
-    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)
-    tables = concurrently(spark, [partial(it.land, landing, warehouse) for it in STATISTICS])
-    by_name = {layout.name: rows for layout, rows in zip(STATISTICS, tables, strict=True)}
-    stacked = union_sources(by_name, "table_name").drop("attributes")
-    return stacked.withColumn("request_parameters", F.to_json("request_parameters"))
-
-
 def ingest_sport_players(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import parse_double, parse_integer
 from tributary.functions.xml import Xml, attribute_in
+from tributary.jobs.sport.events import remembered_checks
 from tributary.operators.relational import bind
 from tributary.session import materialize
 from tributary.sinks.table import Warehouse
@@ -19,9 +20,9 @@ def ingest_sport_tracking(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Replace ``frame_sets``, with each set's frames as JSON in file order, and ``pitch_sizes``."""
-    snapshot = xml_snapshot(
-        Landing(spark, data_dir).files("sport.positions"), _FRAME_SETS, _PITCH_SIZES
-    )
+    warehouse, files = Warehouse(spark, target), Landing(spark, data_dir).files("sport.positions")
+    check = remembered_checks(warehouse, "position_files")
+    snapshot = xml_snapshot(files, _FRAME_SETS, _PITCH_SIZES, check=check)
     records = materialize(snapshot.records)
     record, frames = Xml(F.col("elements")), F.col("frames")
 
@@ -54,4 +55,4 @@ def ingest_sport_tracking(
         "pitch_sizes": pitch_sizes,
         "position_files_malformed": snapshot.malformed,
     }
-    return Warehouse(spark, target).save_all(tables)["frame_sets"]
+    return warehouse.save_all(tables)["frame_sets"]

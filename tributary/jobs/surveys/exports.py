@@ -32,8 +32,7 @@ def _metadata(response: Json, key: str) -> Column:
 
 
 def _answers(response: Json) -> Column:
-    def uniform(_question: Column, value: Column) -> Column:
-        answer = Json(value)
+    def uniform(answer: Json) -> Column:
         entered = F.when(answer.is_object, as_text(answer["textEntry"])).otherwise(as_text(answer))
         return F.struct(
             as_text(answer["choiceId"]).alias("choice_id"),
@@ -42,14 +41,14 @@ def _answers(response: Json) -> Column:
         )
 
     not_answers = [*(field.path for field in METADATA), _RECORD_ID]
-    answers = F.map_filter(response["values"].fields, lambda key, _: ~key.isin(not_answers))
-    return F.transform_values(answers, uniform)
+    answers = response["values"].each_field(uniform)
+    return F.map_filter(answers, lambda key, _: ~key.isin(not_answers))
 
 
 def exported_responses(landing: Landing) -> DataFrame:
     """One row per response, and one without ``response_no`` for an unreadable archive."""
     responses = zipped_json(landing.files("survey.responses"), "responses")
-    response = Json("element")
+    response = Json("element", source="text")
     found = F.struct(*(_metadata(response, field.path).alias(field.path) for field in METADATA))
     return bind(responses, metadata=F.to_variant_object(found)).select(
         "file_id",

@@ -2,27 +2,28 @@
 
 Each decoder takes a DataFrame, so it serves landed exports and Spark's ``binaryFile`` source
 alike, as a batch or as a stream. Python only unpacks what Spark cannot read from a column; typing
-and everything after it are left to column expressions.
+and everything after it are left to column expressions. CSV and JSON lines that lie in folders are
+better read with :mod:`tributary.sources.folders`.
 """
 
 import csv
 import io
-import json
-import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.json import Json
 from tributary.functions.text import strip
+from tributary.sources.json_stream import InvalidJson, JsonStream
 from tributary.sources.payloads import with_document
-from tributary.sources.unpack import unpack
+from tributary.sources.unpack import file_column, opened, unpack
 
 _ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
-_PUNCTUATION = re.compile(r"[ \t\n\r]*(.?)[ \t\n\r]*")
 
 
 def csv_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,9 +33,8 @@ def csv_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
 
     def read(content: bytes | None) -> Iterator[tuple]:
-        text = (content or b"").decode("utf-8-sig", "replace")
-        csv.field_size_limit(max(len(text), csv.field_size_limit()))
-        lines = csv.reader(io.StringIO(text, newline=""))
+        csv.field_size_limit(max(len(content or b""), csv.field_size_limit()))
+        lines = csv.reader(io.TextIOWrapper(opened(content), "utf-8-sig", "replace", newline=""))
         header = [title.lower().replace(" ", "_") for title in next(lines, [])]
         for number, line in enumerate(lines):
             cells = dict(zip(header, line, strict=False))
@@ -60,66 +60,36 @@ def json_lines(files: DataFrame) -> DataFrame:
 
 
 def zipped_json(files: DataFrame, array: str) -> DataFrame:
-    """``element_no`` and ``element`` of the top-level ``array`` in each zip's first JSON member.
+    """``element_no``, ``element`` and its ``text``, for each zip's first JSON member's ``array``.
 
-    The array is cut while unzipping and its elements are parsed one by one, so a member may be of
-    any size. An archive without a valid member that holds the array gives one ``error`` row.
+    The member is inflated and cut piece by piece, so it may be of any size. An archive without a
+    valid member that holds this top-level array gives one ``error`` row.
     """
+    read = partial(zipped_elements, array=array)
+    elements = unpack(files, file_column(files), read, "element_no int, text string, error string")
+    return with_document(elements, "text", "element")
 
-    def read(content: bytes | None) -> Iterator[tuple]:
+
+def zipped_elements(file: bytes | str | None, array: str) -> Iterator[tuple]:
+    """The rows of one archive. It is inflated twice, as no element counts unless all are valid."""
+
+    def arrays(member: zipfile.ZipInfo) -> Iterator[Iterator[str] | None]:
+        with io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="") as text:
+            yield from JsonStream(text).arrays(array)
+
+    with opened(file) as stream:
         try:
-            with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-                members = [it for it in archive.infolist() if it.filename.endswith(".json")]
-                text = archive.read(members[0]).decode("utf-8-sig") if members else None
+            archive = zipfile.ZipFile(stream)
+            members = [it for it in archive.infolist() if it.filename.endswith(".json")][:1]
+            is_array = [found is not None for member in members for found in arrays(member)]
+        except (InvalidJson, RecursionError):
+            yield None, None, "invalid JSON"
         except _ARCHIVE_ERRORS as error:
             yield None, None, f"unreadable archive: {error}"
-            return
-        try:
-            spans = None if text is None else _element_spans(text, array)
-        except ValueError:
-            yield None, None, "invalid JSON"
-            return
-        if spans is None:
-            yield None, None, f"no {array}" if members else "no JSON member"
-        for number, span in enumerate(spans or ()):
-            yield number, text[span], None
-
-    elements = unpack(files, "content", read, "element_no int, text string, error string")
-    return with_document(elements, "text", "element").drop("text")
-
-
-def _element_spans(text: str, array: str) -> list[slice] | None:
-    """Where the elements of the top-level ``array`` lie in a JSON text, which must be valid."""
-    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int)
-
-    def step(at: int, allowed: str) -> tuple[str, int]:
-        found = _PUNCTUATION.match(text, at)
-        if not found[1] or found[1] not in allowed:
-            raise ValueError(f"Expected one of {allowed} at {at}")
-        return found[1], found.end()
-
-    def open_at(at: int, brackets: str) -> tuple[str, int]:
-        sign, at = step(at, brackets[0])
-        return step(at, brackets[1]) if text.startswith(brackets[1], at) else (sign, at)
-
-    if _PUNCTUATION.match(text)[1] != "{":
-        decoder.decode(text)
-        return None
-    spans = None
-    sign, at = open_at(0, "{}")
-    while sign != "}":
-        step(at, '"')
-        key, at = decoder.raw_decode(text, at)
-        _, at = step(at, ":")
-        if key == array and text.startswith("[", at):
-            spans = []
-            sign, at = open_at(at, "[]")
-            while sign != "]":
-                spans.append(slice(at, decoder.raw_decode(text, at)[1]))
-                sign, at = step(spans[-1].stop, ",]")
         else:
-            spans, at = None if key == array else spans, decoder.raw_decode(text, at)[1]
-        sign, at = step(at, ",}")
-    if at < len(text):
-        raise ValueError(f"Unexpected content at {at}")
-    return spans
+            if is_array[-1:] != [True]:
+                yield None, None, f"no {array}" if members else "no JSON member"
+                return
+            # Of a key that the member repeats, the last counts.
+            for elements in islice(arrays(members[0]), len(is_array) - 1, len(is_array)):
+                yield from ((number, text, None) for number, text in enumerate(elements))

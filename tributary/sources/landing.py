@@ -1,6 +1,8 @@
 """The landing zone: raw data as it came from the services, one Parquet table per kind."""
 
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,15 +76,23 @@ class Landing:
     The same decoding code serves batch jobs and streams; only this reader differs. A stream takes
     all new files in one batch unless ``files_per_batch``, or else the session's
     ``spark.tributary.filesPerBatch``, sets a limit.
+
+    ``run_time`` is for catching up on a missed run: computed reports then count their relative
+    dates from it, and see only the events that had been received by then.
     """
 
     spark: SparkSession
     folder: str
     streaming: bool = False
     files_per_batch: int | None = None
+    run_time: datetime | None = None
 
     must_poll: ClassVar[bool] = False
 
+    @cached_property
+    def now(self) -> datetime:
+        return self.run_time or datetime.now(UTC)
+
     def as_stream(self, checkpoint: str | None = None) -> Self:
         return replace(self, streaming=True)
 
@@ -122,3 +132,7 @@ class Landing:
 
     def files(self, *feeds: str) -> DataFrame:
         return self.feeds("export_files", *feeds)
+
+    def export_paths(self, feed: str) -> str:
+        """A glob of the files that lie as they came in ``exports/<feed>/<scope>/``."""
+        return f"{self.folder}/exports/{feed}/*/*"

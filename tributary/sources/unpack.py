@@ -1,14 +1,33 @@
 """The one bridge from Spark to Python that the decoders and the fetcher share."""
 
+import io
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
-from typing import Any
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tributary.storage import open_file_system
+
+CHARACTERS_PER_BATCH = 4 << 20
+# How many characters each item of a value is counted as.
+_WEIGHTS = {str: 1, list: 100}
+
+
+def file_column(files: DataFrame) -> str:
+    """``content`` if the files are given as bytes, else ``path``, for files of any size."""
+    return "content" if "content" in files.columns else "path"
+
+
+def opened(file: bytes | str | None) -> BinaryIO:
+    """A value of the :func:`file_column` as a stream. Null is an empty file."""
+    if isinstance(file, str):
+        file_system, path = open_file_system(file)
+        return file_system.open_input_file(path)
+    return io.BytesIO(file or b"")
+
 
 def unpack(
     rows: DataFrame,
@@ -20,7 +39,7 @@ def unpack(
     """Replace each value of ``column`` by the rows of ``schema`` that ``read`` makes of it.
 
     The other columns are repeated on those rows without leaving Arrow. Results are passed on in
-    small batches, so a value with very many rows is never held whole.
+    batches that are small in rows and in text, so a value's rows are never held all at once.
     """
     found = T.StructType.fromDDL(schema)
     found_types = to_arrow_schema(found).types
@@ -34,7 +53,7 @@ def unpack(
                 for position, value in enumerate(batch[column])
                 for row in read(value.as_py())
             )
-            for chunk in batched(results, rows_per_batch):
+            for chunk in _chunks(results, rows_per_batch):
                 positions, *values = zip(*chunk, strict=True)
                 arrays = [
                     *carried.take(list(positions)).columns,
@@ -43,3 +62,15 @@ def unpack(
                 yield pa.RecordBatch.from_arrays(arrays, result.names)
 
     return rows.mapInArrow(unpack_batches, result)
+
+
+def _chunks(rows: Iterable[tuple], max_rows: int) -> Iterator[list[tuple]]:
+    chunk, characters = [], 0
+    for row in rows:
+        chunk.append(row)
+        characters += sum(len(it) * _WEIGHTS[type(it)] for it in row if type(it) in _WEIGHTS)
+        if len(chunk) == max_rows or characters >= CHARACTERS_PER_BATCH:
+            yield chunk
+            chunk, characters = [], 0
+    if chunk:
+        yield chunk

@@ -3,12 +3,18 @@
 Spark's XML reader needs exact names and forgets the order of differently named children, and the
 feeds promise neither. Files are therefore cut into records in Python, and fields are then looked
 up with the expressions of :mod:`tributary.functions.xml`. Namespaces are dropped.
+
+A pull parser reads each file in pieces and lets go of every element once it has ended, so memory
+follows the largest record and not the file.
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Iterator, Sequence
+from copy import copy
+from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple, Self
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -17,48 +23,128 @@ from pyspark.sql import functions as F
 
 from tributary.functions.xml import ELEMENTS_TYPE
 from tributary.session import materialize
-from tributary.sources.unpack import unpack
+from tributary.sources.unpack import file_column, opened, unpack
+
+File = bytes | str | None
+Fields = dict[str, str]
+
+PIECE_BYTES = 1 << 16
 
 _MALFORMED = (ElementTree.ParseError, LookupError, ValueError)
 
 
-def _select(root: Element, path: str) -> list[Element]:
-    """Follow a path such as ``Positions/FrameSet`` or ``//Person|Player``, ignoring case."""
-    if path.startswith("//"):
-        names = path[2:].lower().split("|")
-        return [element for element in root.iter() if element.tag.lower() in names]
-    found = [root]
-    for step in path.lower().split("/"):
-        names = step.split("|")
-        found = [child for parent in found for child in parent if child.tag.lower() in names]
-    return found
+class _Path(NamedTuple):
+    """A path such as ``Positions/FrameSet`` or ``//Person|Player``, which ignores case."""
 
+    text: str
+    steps: list[list[str]]
 
-def _parse(content: bytes) -> Element:
-    root = ElementTree.fromstring(content)
-    for element in root.iter():
-        element.tag = element.tag.rpartition("}")[2]
-        if any(name[0] == "{" for name in element.attrib):
-            element.attrib = {name.rpartition("}")[2]: it for name, it in element.items()}
-    return root
+    @classmethod
+    def of(cls, text: str) -> Self:
+        return cls(text, [step.split("|") for step in text.removeprefix("//").lower().split("/")])
 
+    def leads_to(self, line: list[Element]) -> bool:
+        """Whether it names the last of some nested elements, of which the first is the root."""
+        below = line[-1:] if self.text.startswith("//") else line[1:]
+        return len(below) == len(self.steps) and all(
+            element.tag.lower() in names for element, names in zip(below, self.steps, strict=True)
+        )
 
-def _own_fields(element: Element) -> dict[str, str]:
-    """An element's non-blank fields by name in lower case: its children's texts and attributes."""
-    named = [*((child.tag, child.text) for child in reversed(element)), *element.items()]
+
+@dataclass
+class _Holder:
+    """What an open element has shown so far of the fields that it hands down to records."""
+
+    place: int
+    attributes: Fields
+    of_children: Fields = field(default_factory=dict)
+    of_metadata: Fields = field(default_factory=dict)
+    first_handed: Fields | None = None
+
+    @property
+    def fields(self) -> Fields:
+        return self.of_metadata | self.of_children | self.attributes
+
+
+class _Inheritance:
+    """The fields of the open elements and of their ``MetaData``; the nearest wins.
+
+    A field may stand after the records that inherit it. A first pass over the file notes the few
+    elements for which that is so in ``late``, and the second pass takes them from there.
+    """
+
+    def __init__(self) -> None:
+        self.holders: list[_Holder] = []
+        self.late: dict[int, Fields] = {}
+
+    def enter(self, place: int, element: Element) -> None:
+        self.holders.append(_Holder(place, _non_blank(element.items())))
+
+    def leave(self, element: Element) -> None:
+        own = self.holders.pop()
+        if own.first_handed is not None and own.first_handed != own.fields:
+            self.late[own.place] = own.fields
+        for parent in self.holders[-1:]:
+            if element.text and element.text.strip():
+                parent.of_children.setdefault(element.tag.lower(), element.text)
+            if element.tag.lower() == "metadata":
+                parent.of_metadata |= own.of_children | own.attributes
+
+    def hand_down(self) -> Fields:
+        inherited = {}
+        for holder in self.holders:
+            if holder.first_handed is None:
+                holder.first_handed = self.late.get(holder.place, holder.fields)
+            inherited |= holder.first_handed
+        return inherited
+
+
+def _pull(
+    file: File, paths: Sequence[_Path], inheritance: _Inheritance | None
+) -> Iterator[tuple[str, int, Fields | None, Element]]:
+    """Each record's path, number, inherited fields and element, as soon as it has ended."""
+    names = {name for path in paths for name in path.steps[-1]}
+    line, open_records, counts = [], [], Counter()
+    with opened(file) as stream:
+        for place, (event, element) in enumerate(ElementTree.iterparse(stream, ("start", "end"))):
+            if event == "start":
+                _drop_namespaces(element)
+                line.append(element)
+                if inheritance:
+                    inheritance.enter(place, element)
+                for path in paths if element.tag.lower() in names else ():
+                    if path.leads_to(line):
+                        open_records.append((element, path.text, counts[path.text]))
+                        counts[path.text] += 1
+                continue
+            line.pop()
+            if inheritance:
+                inheritance.leave(element)
+            while open_records and open_records[-1][0] is element:
+                _, path, number = open_records.pop()
+                yield path, number, inheritance and inheritance.hand_down(), element
+            if line and not open_records:
+                # Its elder siblings have gone the same way, so it is its parent's first child.
+                del line[-1][0]
+
+
+def _drop_namespaces(element: Element) -> None:
+    element.tag = element.tag.rpartition("}")[2]
+    if "{" in "".join(element.keys()):
+        element.attrib = {name.rpartition("}")[2]: it for name, it in element.items()}
+
+
+def _non_blank(named: list[tuple[str, str | None]]) -> Fields:
     return {name.lower(): value for name, value in named if value and value.strip()}
 
 
-def _inherited_fields(root: Element) -> dict[Element, dict[str, str]]:
-    """For each element, the fields of its ancestors and of their ``MetaData``; the nearest wins."""
-    inherited = {root: {}}
-    for parent in root.iter():
-        if len(parent):
-            fields = dict(inherited[parent])
-            for holder in (*(it for it in parent if it.tag.lower() == "metadata"), parent):
-                fields |= _own_fields(holder)
-            inherited |= dict.fromkeys(parent, fields)
-    return inherited
+def _own_fields(element: Element) -> Fields:
+    """An element's non-blank fields by name in lower case: its children's texts and attributes."""
+    return _non_blank([*((child.tag, child.text) for child in reversed(element)), *element.items()])
+
+
+def _children(record: Element) -> list[tuple]:
+    return [(child.tag.lower(), list(_own_fields(child).items())) for child in record]
 
 
 def _elements(record: Element) -> list[tuple]:
@@ -68,8 +154,9 @@ def _elements(record: Element) -> list[tuple]:
 
 
 def _source_text(record: Element) -> str:
-    record.tail = None
-    return ElementTree.tostring(record, encoding="unicode")
+    alone = copy(record)
+    alone.tail = None
+    return ElementTree.tostring(alone, encoding="unicode")
 
 
 def _plain(element: Element) -> dict | str | None:
@@ -95,6 +182,8 @@ def _json_text(record: Element) -> str:
 # The forms in which a record can be delivered: column name, type and how it is made.
 _FORMS = {
     "elements": (ELEMENTS_TYPE, _elements),
+    "fields": ("map<string, string>", _own_fields),
+    "children": ("array<struct<name: string, fields: map<string, string>>>", _children),
     "raw_xml": ("string", _source_text),
     "record_json": ("string", _json_text),
 }
@@ -108,38 +197,47 @@ def xml_records(
     A path is names joined by ``/``, with ``|`` between alternatives; ``//name`` looks at any
     depth. ``record_no`` counts from 0 per file and path. With ``inherit``, ``inherited`` holds the
     fields of the record's ancestors. Every file also gives one row without a ``record_no``, which
-    holds its ``error`` if it is not well-formed.
+    holds its ``error`` if it is not well-formed. Files come as ``content`` or, at any size, by
+    their ``path``.
     """
-
-    def read(content: bytes | None) -> Iterator[tuple]:
-        no_record = [None] * (3 + len(forms))
-        try:
-            root = _parse(content or b"")
-        except _MALFORMED as error:
-            yield str(error), *no_record
-            return
-        yield None, *no_record
-        inherited = _inherited_fields(root) if inherit else {}
-        for path in paths:
-            for number, record in enumerate(_select(root, path)):
-                delivered = (_FORMS[form][1](record) for form in forms)
-                yield None, path, number, inherited.get(record), *delivered
-
     schema = "error string, record_path string, record_no int, inherited map<string, string>"
     schema += "".join(f", {form} {_FORMS[form][0]}" for form in forms)
-    return unpack(files, "content", read, schema)
-
-
-def _well_formedness(content: bytes | None) -> Iterator[tuple]:
+    read = partial(records_in, paths=paths, forms=forms, inherit=inherit)
+    return unpack(files, file_column(files), read, schema)
+
+
+def records_in(
+    file: File, paths: Sequence[str], forms: Sequence[str], inherit: bool
+) -> Iterator[tuple]:
+    """The rows of one file. It is checked first, as a file that breaks off gives no record."""
+    [(error,)] = _well_formedness(file)
+    yield error, *[None] * (3 + len(forms))
+    if error:
+        return
+    wanted, inheritance = [_Path.of(path) for path in paths], _Inheritance() if inherit else None
+    if inheritance:
+        deque(_pull(file, wanted, inheritance), maxlen=0)
+    for *place, record in _pull(file, wanted, inheritance):
+        yield None, *place, *(_FORMS[form][1](record) for form in forms)
+
+
+def _well_formedness(file: File) -> Iterator[tuple]:
     """The file's error, if any. A parser whose target has no handlers builds no tree."""
     parser = ElementTree.XMLParser(target=object())
-    try:
-        parser.feed(content or b"")
-        parser.close()
-    except _MALFORMED as error:
-        yield (str(error),)
-    else:
-        yield (None,)
+    with opened(file) as stream:
+        try:
+            while piece := stream.read(PIECE_BYTES):
+                parser.feed(piece)
+            parser.close()
+        except _MALFORMED as error:
+            yield (str(error),)
+        else:
+            yield (None,)
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """The files with an ``error``, null if they are well-formed, in the place of their content."""
+    return unpack(files, file_column(files), _well_formedness, "error string")
 
 
 @dataclass(frozen=True)
@@ -151,14 +249,19 @@ class XmlSnapshot:
 
 
 def xml_snapshot(
-    files: DataFrame, *paths: str, forms: Sequence[str] = ("elements",), inherit: bool = False
+    files: DataFrame,
+    *paths: str,
+    forms: Sequence[str] = ("elements",),
+    inherit: bool = False,
+    check: Callable[[DataFrame], DataFrame] = lambda files: materialize(check_files(files)),
 ) -> XmlSnapshot:
     """Read feeds in which a file fetched again replaces the earlier one.
 
-    Superseded files are only checked for being well-formed. The others are cut into records each
-    time that ``records`` is computed, so store it rather than use it twice.
+    Superseded files only go through ``check``, which may remember its results from run to run. The
+    others are cut into records each time that ``records`` is computed, so store it rather than use
+    it twice.
     """
-    outcomes = materialize(unpack(files, "content", _well_formedness, "error string"))
+    outcomes = check(files)
     readable = outcomes.where(F.col("error").isNull()).groupBy("feed", "scope_key")
     newest = files.join(readable.agg(F.max("file_id").alias("file_id")), "file_id", "left_semi")
     records = xml_records(newest, *paths, forms=forms, inherit=inherit).dropna(subset="record_no")

@@ -1,12 +1,13 @@
 """Run a stream into stored tables, exactly once across restarts."""
 
 import logging
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators.relational import no_rows
 from tributary.session import cached, concurrently, scratch
@@ -14,6 +15,8 @@ from tributary.sinks.table import Marks, Table
 
 log = logging.getLogger(__name__)
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Output:
@@ -22,13 +25,22 @@ class Output:
     table: Table
     write: Callable[[DataFrame, Marks], None]
 
+    def of(self, select: Callable[[DataFrame], DataFrame]) -> "Output":
+        """The same output, given what ``select`` makes of each batch."""
+        return Output(self.table, lambda batch, marks: self.write(select(batch), marks))
+
 
 def appending(table: Table, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Output:
-    return Output(table, lambda batch, marks: table.append(select(batch), marks))
+    return Output(table, table.append).of(select)
 
 
 def run_stream(
-    stream: DataFrame, *stages: Sequence[Output], poll: bool = False, cache: bool = False
+    stream: DataFrame,
+    *stages: Sequence[Output],
+    poll: bool = False,
+    cache: bool = False,
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Write what the stream has to offer now, batch by batch, and return.
 
@@ -39,7 +51,9 @@ def run_stream(
 
     The position is kept with the first table. ``poll`` is for sources that reveal their data one
     batch at a time; they are asked until their position stops moving. ``cache`` is for batches
-    that several outputs read and that are costly to decode.
+    that several outputs read and that are costly to decode. ``prepare`` turns each batch, given
+    with its number, into what the outputs see, and runs even if they all skip it. ``settings`` hold
+    for this stream alone.
     """
     spark = stream.sparkSession
     outputs = [output for stage in stages for output in stage]
@@ -47,14 +61,17 @@ def run_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         mark = f"batch of {stream_id}"
-        with scratch(), cached(batch) if cache else nullcontext():
-            for stage in stages:
-                due = [output for output in stage if output.table.marks.get(mark, -1) < batch_id]
-                concurrently(spark, [partial(it.write, batch, {mark: batch_id}) for it in due])
+        with scratch():
+            rows = prepare(batch, batch_id)
+            with cached(rows) if cache else nullcontext():
+                for stage in stages:
+                    due = [it for it in stage if it.table.marks.get(mark, -1) < batch_id]
+                    concurrently(spark, [partial(it.write, rows, {mark: batch_id}) for it in due])
 
     writer = stream.writeStream.foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", outputs[0].table.checkpoint)
-    query = (writer if poll else writer.trigger(availableNow=True)).start()
+    with _briefly_set(spark, settings) if settings else nullcontext():
+        query = (writer if poll else writer.trigger(availableNow=True)).start()
     try:
         if poll:
             query.processAllAvailable()
@@ -65,7 +82,8 @@ def run_stream(
 
     for output in outputs:
         if not output.table.exists:
-            output.write(no_rows(spark, stream.schema), {})
+            with scratch():
+                output.write(prepare(no_rows(spark, stream.schema), -1), {})
     if log.isEnabledFor(logging.INFO):
         for progress in query.recentProgress:
             log.info(
@@ -75,3 +93,17 @@ def run_stream(
                 progress.numInputRows,
                 progress.observedMetrics,
             )
+
+
+@contextmanager
+def _briefly_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies its session's settings as it starts, after which they can be put back."""
+    with _starting:
+        earlier = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                spark.conf.set(key, value)
