@@ -9,11 +9,13 @@ from tributary.functions.columns import all_of
 from tributary.functions.json import Json
 from tributary.operators.chains import order_pages
 from tributary.operators.relational import latest
+from tributary.sinks.table import Warehouse
 from tributary.sources.http import Limits, Transport, fetch_pages
 from tributary.sources.landing import SCHEMAS, Landing
 from tributary.sources.paging import Paging
-from tributary.sources.payloads import HTTP_OK, with_document
+from tributary.sources.payloads import HTTP_OK, is_served
 from tributary.storage import SparkFolder
+from tributary.streaming.tokens import SCOPE, TokenFeed
 
 REQUEST = ("feed", "scope_key", "sync_no")
 
@@ -33,8 +35,8 @@ def land_responses(
     folder = f"{landing.folder}/api_pages.parquet"
 
     def landed() -> DataFrame:
-        schema = f"{SCHEMAS['api_pages']}, stripe int, page_no int, attempt int, outcome string"
-        return landing.spark.read.schema(schema).parquet(folder)
+        fetching = "stripe int, page_no int, attempt int, request_id string, outcome string"
+        return landing.spark.read.schema(f"{SCHEMAS['api_pages']}, {fetching}").parquet(folder)
 
     last_id = 0
     if SparkFolder(landing.spark, folder).names("."):
@@ -46,6 +48,27 @@ def land_responses(
     return landed()
 
 
+def page_outcomes(landed: DataFrame) -> DataFrame:
+    """The last call for each page that :func:`land_responses` asked for, with its ``attempts``.
+
+    ``outcome`` is ``landed``, ``malformed`` for a body that is not JSON, ``skipped`` for a refusal,
+    or ``failed``. Only a landed page keeps its ``body``.
+    """
+    status = F.col("http_status")
+    outcome = (
+        F.when(is_served(), "landed")
+        .when(status == HTTP_OK, "malformed")
+        .when(status.isin(403, 404), "skipped")
+        .otherwise("failed")
+    )
+    return (
+        latest(landed, [*REQUEST, "stripe", "page_no"], ["page_id"])
+        .withColumn("outcome", outcome)
+        .withColumn("body", F.when(F.col("outcome") == "landed", F.col("body")))
+        .withColumnRenamed("attempt", "attempts")
+    )
+
+
 def resume_from_links(requests: DataFrame, pages: DataFrame, key: str) -> DataFrame:
     """Point each request at the link with which its scope's last complete read ended.
 
@@ -79,6 +102,23 @@ def _settled(pages: DataFrame) -> DataFrame:
 
 def drain_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the landed pages of every request, and tell whether it was read to its end."""
-    successful_body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    pages = with_document(Landing(spark, data_dir).table("api_pages"), successful_body, "page")
-    return order_pages(pages, REQUEST, usable=F.col("page").isNotNull())
+    return order_pages(Landing(spark, data_dir).table("api_pages"), REQUEST, usable=is_served())
+
+
+def stream_change_tokens(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Land the pages of every scope's chain of tokens, and tell where each scope will go on.
+
+    A scope whose next page has failed or not come yet keeps its ``resume_token`` for a later run.
+    """
+    feed = TokenFeed(Warehouse(spark, target)["change_pages"])
+    feed.advance(Landing(spark, data_dir).as_stream().table("api_pages"))
+    is_open = F.isnotnull("resume_token").cast("bigint")
+    return feed.positions().select(
+        *(*SCOPE, "resume_token", "last_page_id", "pages_landed"),
+        (F.col("pages_seen") - F.col("pages_landed")).alias("pages_ignored"),
+        "rounds_completed",
+        (F.col("rounds_begun") - F.col("rounds_completed") - is_open).alias("rounds_abandoned"),
+        "landed_bytes",
+    )

@@ -48,6 +48,13 @@ def _rank(pages: DataFrame, request: Sequence[str]) -> DataFrame:
             _outcome(F.col("next_token"), F.col("jump").isNotNull()).alias("outcome"),
         )
     )
+    reached = linked.drop("page_no").join(number_along_links(linked), "page_id")
+    outcomes = reached.groupBy(*request).agg(F.max_by("outcome", "page_no").alias("outcome"))
+    return reached.select(*request, "page_no", "page_id").join(outcomes, list(request))
+
+
+def number_along_links(linked: DataFrame) -> DataFrame:
+    """``page_id`` and ``page_no`` of all pages that lie some ``jump`` on from a page 1."""
     # Before each pass the first `stride` pages are numbered and every jump leads `stride` ahead.
     state, stride, growing = linked.select("page_id", "jump", "page_no"), 1, True
     while growing:
@@ -68,6 +75,4 @@ def _rank(pages: DataFrame, request: Sequence[str]) -> DataFrame:
         )
         release(state)
         state, stride, growing = advanced, 2 * stride, counts["at_limit"] > 0
-    reached = linked.drop("page_no").join(state.dropna(subset="page_no"), "page_id")
-    outcomes = reached.groupBy(*request).agg(F.max_by("outcome", "page_no").alias("outcome"))
-    return reached.select(*request, "page_no", "page_id").join(outcomes, list(request))
+    return state.dropna(subset="page_no").drop("jump")

@@ -19,16 +19,15 @@ from urllib.request import Request, urlopen
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.sources.json_stream import refuse_constant
 from tributary.sources.paging import Paging
 from tributary.sources.unpack import unpack
 
 RESPONSE_SCHEMA = """
     page_no int, attempt int, fetched_at timestamp, page_token string, next_token string,
-    http_status int, body string, outcome string"""
+    http_status int, body string, request_id string, outcome string"""
 
 _REFUSALS = {403: "forbidden", 404: "missing"}
-# A 200 is retried if its body was cut, and a 401 because the next attempt renews its headers.
-_WORTH_RETRYING = {None, 200, 401, 408, 429, 500, 502, 503, 504}
 _PAGES_PER_ARROW_BATCH = 64
 
 
@@ -77,6 +76,8 @@ class Limits:
     lanes: int = 8
     attempts: int = 5
     backoff_seconds: float = 1.0
+    # A 200 is retried if its body was cut, and a 401 because the next attempt renews its headers.
+    retried: tuple[int | None, ...] = (None, 200, 401, 408, 429, 500, 502, 503, 504)
 
 
 def fetch_pages(
@@ -84,9 +85,10 @@ def fetch_pages(
 ) -> DataFrame:
     """Read each request's ``url`` to its last page. Its other columns are stamped on every page.
 
-    There is one row per response, failed attempts included. The last row of a request has its
-    ``outcome``: ``complete``, ``looped``, ``forbidden``, ``missing``, or ``failed`` once the
-    attempts are used up. A request that goes wrong never fails the job.
+    There is one row per response, failed attempts included, with the service's ``X-Request-Id``.
+    The last row of a request has its ``outcome``: ``complete``, ``looped``, ``forbidden``,
+    ``missing``, or ``failed`` once the attempts are used up. A request that goes wrong never fails
+    the job.
 
     Given the :meth:`~PageNumber.stripes` of a paging, each request is read by that many tasks at
     once, and every ``stripe`` has its own outcome. A chain of tokens can only be read in order.
@@ -115,24 +117,25 @@ class _Lane:
     not_before: float = 0.0
 
     def drain(self, url: str, paging: Paging) -> Iterator[tuple]:
-        token, visited, attempt, outcome = None, {None}, 1, None
+        token, visited, attempt, outcome = None, {paging.url_of(url, None)}, 1, None
         while outcome is None:
             response = self._get(paging.url_of(url, token))
             place = (len(visited), attempt, datetime.now(UTC), token)
             is_usable, body = _parse(response)
             if is_usable:
                 token, attempt = paging.token_after(token, body, response.headers), 1
-                if token in visited:
+                if (address := paging.url_of(url, token)) in visited:
                     outcome = "complete" if token is None else "looped"
-                elif paging.url_of(url, token) is None:
+                elif address is None:
                     outcome = "failed"
-                visited.add(token)
-            elif response.status in _WORTH_RETRYING and attempt < self.limits.attempts:
+                visited.add(address)
+            elif response.status in self.limits.retried and attempt < self.limits.attempts:
                 self._back_off(response, attempt)
                 attempt += 1
             else:
                 outcome = _REFUSALS.get(response.status, "failed")
-            yield *place, token if is_usable else None, response.status, response.body, outcome
+            answer = response.status, response.body, response.headers.get("x-request-id")
+            yield *place, token if is_usable else None, *answer, outcome
 
     def _get(self, url: str) -> Response:
         if (wait := self.not_before - time.monotonic()) > 0:
@@ -159,6 +162,6 @@ def retry_after_seconds(header: str, now: datetime) -> float | None:
 def _parse(response: Response) -> tuple[bool, Any]:
     """Whether a response can be used, which a body that was cut short cannot, and its content."""
     try:
-        return response.status == 200, json.loads(response.body)
+        return response.status == 200, json.loads(response.body, parse_constant=refuse_constant)
     except (TypeError, ValueError):
         return False, None
