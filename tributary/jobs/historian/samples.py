@@ -12,10 +12,12 @@ from tributary.functions.times import HOUR, MINUTE, Grid, utc
 from tributary.operators import series
 from tributary.operators.reshape import explode_children
 from tributary.plans.profile import Mode, Profile
+from tributary.sinks.repair import repair
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 from tributary.sources.payloads import page_records
 from tributary.streaming.aggregates import stream_calculated
+from tributary.streaming.windows import ClosedWindows
 
 PERIOD = (utc("2025-03-01"), utc("2025-03-29"))
 MINUTES, HOURS = Grid(*PERIOD, MINUTE), Grid(*PERIOD, HOUR)
@@ -92,6 +94,37 @@ def ingest_append_only(spark: SparkSession, data_dir: str, target: str | None =
     return TAG_SAMPLES.land(Landing(spark, data_dir), Warehouse(spark, target))
 
 
+def repair_append_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Compare the appended samples with the distinct landed ones, and append the lacking copies.
+
+    When a sample was read does not count, so one that was read again unchanged is a further copy.
+    Run it after :func:`ingest_append_only`, which would otherwise add the newest rows once more.
+    """
+    warehouse, source = Warehouse(spark, target), Landing(spark, data_dir).table("tag_samples")
+    table, findings = warehouse[TAG_SAMPLES.name], warehouse[f"{TAG_SAMPLES.name}_differences"]
+    return repair(table, source.distinct(), source.drop("ingested_at").columns, findings)
+
+
+def stream_closed_windows(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    length: timedelta = MINUTE,
+    delay: timedelta = HOUR,
+) -> DataFrame:
+    """Append each tag's average once its window has closed, and set later samples aside.
+
+    This is for readers that act on a figure and cannot have it change. Where late samples should
+    correct the figures instead, use :func:`stream_series_calculated`.
+    """
+    warehouse = Warehouse(spark, target)
+    tables = (warehouse[name] for name in ("closed_windows", "late_samples", "window_closings"))
+    windows = ClosedWindows(*tables, length, delay)
+    windows.advance(Landing(spark, data_dir).as_stream().table("tag_samples"))
+    return windows.report()
+
+
 def stream_series_calculated(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

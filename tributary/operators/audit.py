@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.functions.columns import named
 from tributary.functions.json import Arrays, nodes
+from tributary.operators.ordering import with_position
 from tributary.operators.relational import join_on, union_all
 from tributary.session import materialize
 
@@ -92,3 +94,37 @@ def reconcile(
         "left",
     )
     return lost.select(*columns, "written_count", "reason").fillna({"reason": "missing"})
+
+
+def count_differences(source: DataFrame, landed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of ``columns`` that the two tables hold a different number of times.
+
+    Nulls are equal, as are NaNs. Beside ``source_count`` and ``landed_count`` stands the
+    ``reason``: ``missing`` if no copy landed, ``short`` if too few did, else ``surplus``.
+    """
+    compared = [named(name) for name in columns]
+    sides = [source.select(*compared), landed.select(*compared, F.lit(True).alias("__landed"))]
+    wanted, found = F.col("source_count"), F.col("landed_count")
+    reason = F.when(found == 0, "missing").when(found < wanted, "short").otherwise("surplus")
+    counts = union_all(sides).groupBy(*compared).agg(
+        F.count_if(F.isnull("__landed")).alias("source_count"),
+        F.count("__landed").alias("landed_count"),
+    )
+    return counts.where(wanted != found).withColumn("reason", reason)
+
+
+def lacking_copies(
+    source: DataFrame, landed: DataFrame, differences: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Whole source rows, as many of each combination as :func:`count_differences` found lacking.
+
+    They are taken from the rows that did not land with all their other columns either.
+    """
+    absent = source.exceptAll(landed.select(*map(named, source.columns)))
+    if not (others := [name for name in source.columns if name not in columns]):
+        return absent
+    shortfall = (F.col("source_count") - F.col("landed_count")).alias("__shortfall")
+    shortfalls = differences.select(*map(named, columns), shortfall).where("__shortfall > 0")
+    candidates = materialize(join_on(absent, shortfalls, columns))
+    numbered = with_position(candidates, columns, others, "__copy")
+    return numbered.where("__copy <= __shortfall").select(*map(named, source.columns))
