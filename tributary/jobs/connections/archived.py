@@ -1,18 +1,22 @@
 """Reading through a connector. The landing zone's archive stands in for the remote services."""
 
 import json
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.coerce import project
+from tributary.functions.coerce import as_text, project
 from tributary.functions.json import Json
+from tributary.jobs.connections.ingest import ingest
+from tributary.jobs.connections.specified import spec_of
 from tributary.jobs.helpdesk.tickets import TICKET
 from tributary.jobs.imaging.studies import decode_series
 from tributary.operators.incremental import cut_into_batches
+from tributary.operators.relational import union_sources
 from tributary.plans.profile import Mode, Profile
 from tributary.sinks.table import Warehouse
-from tributary.sources.archive import ArchiveConnector, ArchivedTable
+from tributary.sources.archive import ArchiveConnector, ArchivedTable, DeleteMarker
 from tributary.sources.connector import ConnectorSource, connect
 from tributary.sources.landing import Landing
 from tributary.sources.payloads import parse_pages, parse_records
@@ -26,6 +30,21 @@ _RECORD_COLUMNS = {
     "payload": "string",
 }
 _PAGE_COLUMNS = {"page_id": "bigint", "scope_key": "string", "http_status": "int", "body": "string"}
+_ChangeTable = partial(
+    ArchivedTable,
+    dataset="source_records",
+    position="record_id",
+    columns={"record_id": "bigint", "payload": "string"},
+    keys=("id",),
+    ties=("record_id",),
+)
+
+_STRICT = {"coercion": "exact", "on_error": "null"}
+CONNECTOR_TABLES = {
+    "crm.contacts": _STRICT | {"scd_type": "SCD_TYPE_2", "track_history_by": "updatedAt"},
+    "module.Leads": _STRICT,
+    "helpdesk.tickets": _STRICT,
+}
 
 
 class LandingArchive(ArchiveConnector):
@@ -35,12 +54,35 @@ class LandingArchive(ArchiveConnector):
         "records": ArchivedTable(
             dataset="source_records", position="record_id", columns=_RECORD_COLUMNS
         ),
-        "helpdesk.tickets": ArchivedTable(
-            dataset="source_records",
+        "helpdesk.tickets": _ChangeTable(
             feed="helpdesk.tickets",
-            position="record_id",
             columns={**_RECORD_COLUMNS, "status": "string"},
             filterable=("status",),
+            payload_schema="""
+                id bigint NOT NULL, updated_at timestamp, created_at timestamp, subject string,
+                status string, priority string, requester_id bigint, tags array<string>""",
+            mode="cdc",
+            cursor="updated_at",
+        ),
+        "crm.contacts": _ChangeTable(
+            feed="crm.contacts",
+            payload_schema="""
+                id bigint NOT NULL, updatedAt timestamp, createdAt timestamp, archivedAt timestamp,
+                properties variant, associations variant""",
+            mode="cdc_with_deletes",
+            cursor="updatedAt",
+            marker=DeleteMarker("archived", "true"),
+            deleted_at=("archivedAt", "updatedAt"),
+        ),
+        "module.Leads": _ChangeTable(
+            feed="module.Leads",
+            payload_schema="""
+                id bigint NOT NULL, Modified_Time timestamp, deleted_time timestamp, Email string,
+                Last_Name string, Lead_Status string""",
+            mode="cdc_with_deletes",
+            cursor="Modified_Time",
+            marker=DeleteMarker("deleted_time"),
+            deleted_at=("deleted_time",),
         ),
         "imaging.series": ArchivedTable(
             dataset="api_pages", feed="imaging.series", position="sync_no", columns=_PAGE_COLUMNS
@@ -92,3 +134,28 @@ def source_partitioned_stream(
 
     profile = Profile("series_log", series, Mode.APPEND)
     return profile.land(_archive(spark, data_dir), Warehouse(spark, target))
+
+
+def ingest_connector_spec(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Land a connector's upsert and delete streams by one spec: two current tables and a history.
+
+    Schemas, keys, cursors and modes are the connector's. Returns every stored row with the time for
+    which it is valid and a label: a contact's or a lead's address, or a ticket's subject.
+    """
+    warehouse = Warehouse(spark, target)
+    ingest(spec_of(LandingArchive.name, CONNECTOR_TABLES), _archive(spark, data_dir), warehouse)
+
+    def stored(table: str, label: Column) -> DataFrame:
+        rows = warehouse[table].read()
+        return rows.select(
+            F.col("id").alias("entity_id"),
+            F.col(LandingArchive.TABLES[table].cursor).alias("valid_from"),
+            *{"valid_to"} & set(rows.columns),
+            F.when(~label.isin("", "{}"), label).alias("label"),
+        )
+
+    labels = [as_text(Json("properties")["email"]), F.col("Email"), F.col("subject")]
+    tables = {it: stored(it, label) for it, label in zip(CONNECTOR_TABLES, labels, strict=True)}
+    return union_sources(tables, "feed")

@@ -8,7 +8,6 @@ the spec's options describe the table.
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +30,9 @@ from tributary.jobs.product import events as product
 from tributary.jobs.sport import feeds as sport
 from tributary.jobs.surveys import exports, forms
 from tributary.jobs.web import fetched as web
+from tributary.jobs.web.computed import computed_report_profile
 from tributary.operators import series
-from tributary.operators.reports import PRESETS, run_report
+from tributary.operators.reports import PRESETS
 from tributary.plans.generic import WHOLE_PAGE, PagedTable
 from tributary.plans.profile import Mode, Profile
 from tributary.plans.spec import Options, SpecError
@@ -106,19 +106,14 @@ def _hr_entity(landing: Landing, table: str, options: Options) -> Profile | None
     return fields and hr.entity_profile(table, fields, keys, options.get("cursor"))
 
 
-def _web_report(_: Landing, table: str, options: Options) -> Profile | None:
-    """A fetched report of some ``dimensions`` and ``metrics``, or a preset made from events."""
-    if "metrics" in options:
+def _web_report(landing: Landing, table: str, options: Options) -> Profile | None:
+    """A report computed from events or, if ``metrics`` maps names to types, a fetched one."""
+    metrics = json.loads(options.get("metrics", "null"))
+    if isinstance(metrics, Mapping):
         dimensions = json.loads(options.get("dimensions", "[]"))
-        return web.report_profile(table, ReportLayout(dimensions, json.loads(options["metrics"])))
-    if table not in PRESETS:
-        return None
-    report = PRESETS[table]
-    if "dimensions" in options:
-        report = replace(report, dimensions=tuple(json.loads(options["dimensions"])))
-    return _derived(
-        "web_events", partial(run_report, report=report), "property_id", *report.dimensions
-    )
+        return web.report_profile(table, ReportLayout(dimensions, metrics))
+    is_known = table in PRESETS or metrics is not None
+    return computed_report_profile(landing, table, options) if is_known else None
 
 
 def _historian_request(_: Landing, table: str, options: Options) -> Profile | None:

@@ -1,12 +1,14 @@
 """Jobs that land a few tables of one connection through a spec, and report on what is stored."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.coerce import names
+from tributary.functions.times import utc
 from tributary.jobs.code_hosting.repositories import REPOSITORIES
 from tributary.jobs.connections.ingest import ingest
 from tributary.operators.relational import union_sources
@@ -16,18 +18,55 @@ from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 
 DEAL_DESTINATIONS = {"deals": "SCD_TYPE_1", "deal_history": "SCD_TYPE_2", "deal_log": "APPEND_ONLY"}
+REPORT_RUNS = tuple(utc(f"2025-03-{day}T12:00") for day in (15, 22, 29))
+WEB_REPORTS = {
+    "traffic_by_country": {
+        "start_date": "2025-03-10",
+        "lookback_days": 3,
+        "metrics": ["activeUsers", "sessions"],
+    },
+    "events_summary": {
+        "start_date": "30daysAgo",
+        "lookback_days": 1,
+        "metrics": ["activeUsers", "eventCount"],
+        "dimension_filter": {
+            "notExpression": {
+                "filter": {
+                    "fieldName": "eventName",
+                    "stringFilter": {"value": "scroll", "caseSensitive": True},
+                }
+            }
+        },
+        "metric_filter": {
+            "filter": {
+                "fieldName": "eventCount",
+                "numericFilter": {"operation": "GREATER_THAN", "value": {"int64Value": 1}},
+            }
+        },
+    },
+    "browsers": {
+        "start_date": "7daysAgo",
+        "dimensions": ["browser"],
+        "metrics": ["activeUsers", "eventCount"],
+    },
+}
+
+
+def spec_of(connection: str, tables: Mapping[str, Mapping]) -> dict:
+    """A spec that lands each table under its own name, with its own configuration."""
+    objects = [
+        {"table": {"source_table": name, "table_configuration": options}}
+        for name, options in tables.items()
+    ]
+    return {"connection_name": connection, "objects": objects}
 
 
 def _land(
     spark: SparkSession, data_dir: str, target: str | None, connection: str, **tables: Mapping
 ) -> dict[str, DataFrame]:
     """Land the named tables, each with its options, and return them as stored."""
-    objects = [
-        {"table": {"source_table": name, "table_configuration": options}}
-        for name, options in tables.items()
-    ]
     warehouse = Warehouse(spark, target)
-    ingest({"connection_name": connection, "objects": objects}, Landing(spark, data_dir), warehouse)
+    ingest(spec_of(connection, tables), Landing(spark, data_dir), warehouse)
     return {name: warehouse[name].read() for name in tables}
 
 
@@ -172,3 +211,26 @@ def ingest_mailbox_settings(
     }
     columns = [F.col(path).alias(name) for name, path in lifted.items()]
     return settings.select("scope_key", "email_address", *columns)
+
+
+def sync_preset_reports(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    run_times: Sequence[datetime] = REPORT_RUNS,
+) -> DataFrame:
+    """Keep two preset reports and a custom one current through one spec, each by its own options.
+
+    The daily ones go on from their stored last date, and the one without a date is replaced. A
+    scheduler passes the one time of its run; several catch up on runs that were missed.
+    """
+    warehouse = Warehouse(spark, target)
+    for run_time in sorted(run_times):
+        ingest(spec_of("web", WEB_REPORTS), Landing(spark, data_dir, run_time=run_time), warehouse)
+    stored = union_sources({name: warehouse[name].read() for name in WEB_REPORTS}, "table_name")
+    return stored.select(
+        *("table_name", "property_id", "report_date"),
+        F.coalesce("country", "event_name", "browser").alias("dimension_value"),
+        *("active_users", "sessions", "event_count", "run_date"),
+    )

@@ -4,7 +4,17 @@ from tributary.jobs.chat.sql import NEWEST_DIRECTORY
 from tributary.jobs.crm.sql import DEAL_CHANGES, LIVE_DEALS, MODULE_CHANGES
 from tributary.jobs.helpdesk.sql import TICKET_VERSIONS
 from tributary.jobs.imaging.sql import first_value, listed
-from tributary.jobs.sql import as_integer, elements, flag, instant, integer, last_by, pages, text
+from tributary.jobs.sql import (
+    as_integer,
+    elements,
+    flag,
+    instant,
+    integer,
+    last_by,
+    pages,
+    records,
+    text,
+)
 
 OPEN_TICKET_VERSIONS = f"""
     SELECT record_id, scope_key, ticket_id, updated_at, priority, requester_id
@@ -178,3 +188,27 @@ UNION ALL SELECT 'streamset_summary', tag_webid, make_timestamp(hour)::TIMESTAMP
     NULL, NULL, NULL
 FROM hours GROUP BY tag_webid, hour
 """
+
+CONNECTOR_TABLE_ROWS = f"""
+WITH changes AS (
+    SELECT feed, record_id, r, {flag("archived")} IS TRUE AS gone,
+        coalesce(if(gone, {instant("archivedAt")}, NULL), {instant("updatedAt")}) AS valid_from,
+        {text("properties.email")} AS label
+    FROM {records("crm.contacts")}
+    UNION ALL
+    SELECT feed, record_id, r, {text("deleted_time")} IS NOT NULL AS gone,
+        if(gone, {instant("deleted_time")}, {instant("Modified_Time")}), {text("Email")}
+    FROM {records("module.Leads")}
+    UNION ALL
+    SELECT feed, record_id, r, false, {instant("updated_at")}, {text("subject")}
+    FROM {records("helpdesk.tickets")}
+), counting AS (
+    SELECT *, {integer("id")} AS entity_id FROM changes
+    WHERE entity_id IS NOT NULL AND valid_from IS NOT NULL
+    {last_by("feed, entity_id, valid_from", "gone, record_id")}
+)
+SELECT feed, entity_id, valid_from,
+    lead(valid_from) OVER (PARTITION BY feed, entity_id ORDER BY valid_from) AS valid_to,
+    if(label IN ('', '{{}}'), NULL, label) AS label
+FROM counting QUALIFY NOT gone AND (feed = 'crm.contacts' OR valid_to IS NULL)
+"""

@@ -38,18 +38,27 @@ class Scope(StrEnum):
 
 @dataclass(frozen=True)
 class Metric:
-    """A SQL aggregate over facts, and the per-event measure it reads, if any."""
+    """A SQL aggregate over facts, and the per-event measure it reads, if any.
+
+    Whether two events share a session depends only on the events between them, so counting
+    sessions takes just the report's days. Rating them ``needs_all_days``.
+    """
 
     aggregate: str
     measure: str | None = None
     scopes: tuple[Scope, ...] = (Scope.EVENT, Scope.SESSION)
     needs_sessions: bool = False
+    needs_all_days: bool = False
 
 
 def _total(measure: str, *scopes: Scope) -> Metric:
     return Metric(f"coalesce(sum({measure}), 0)", measure, scopes or Metric.scopes)
 
 
+def _of_whole_sessions(aggregate: str) -> Metric:
+    return Metric(aggregate, needs_sessions=True, needs_all_days=True)
+
+
 METRICS = {
     "active_users": Metric("count(DISTINCT _visitor)", "_visitor", tuple(Scope)),
     "event_count": _total("_events"),
@@ -58,11 +67,11 @@ METRICS = {
     "key_events": _total("_purchases"),
     "total_revenue": _total("_revenue"),
     "sessions": Metric("count(session_no)", needs_sessions=True),
-    "new_users": Metric("count_if(session_no = 1)", needs_sessions=True),
-    "engaged_sessions": Metric("count_if(_engaged)", needs_sessions=True),
-    "engagement_rate": Metric("avg(int(_engaged))", needs_sessions=True),
-    "bounce_rate": Metric("avg(int(_bounced))", needs_sessions=True),
-    "average_session_seconds": Metric("avg(_seconds)", needs_sessions=True),
+    "new_users": _of_whole_sessions("count_if(session_no = 1)"),
+    "engaged_sessions": _of_whole_sessions("count_if(_engaged)"),
+    "engagement_rate": _of_whole_sessions("avg(int(_engaged))"),
+    "bounce_rate": _of_whole_sessions("avg(int(_bounced))"),
+    "average_session_seconds": _of_whole_sessions("avg(_seconds)"),
     "items_viewed": _total("_items_viewed", Scope.ITEM),
     "items_added": _total("_items_added", Scope.ITEM),
     "items_purchased": _total("_items_purchased", Scope.ITEM),
@@ -86,9 +95,9 @@ NEW_VS_RETURNING = "new_vs_returning"
 class Report:
     """A report request. It has one row per property and combination of dimensions.
 
-    The dates are UTC and both are included. ``where`` is a SQL condition on events, or on a
+    The dates are UTC and both are included. ``where`` is a condition on events, or on a
     session's first event, and ``having`` one on the metrics. Neither dates nor ``where`` cut
-    sessions short: those are always built from all events.
+    sessions short.
     """
 
     dimensions: tuple[str, ...]
@@ -96,8 +105,8 @@ class Report:
     scope: Scope = Scope.EVENT
     first_date: date | None = None
     last_date: date | None = None
-    where: str = "true"
-    having: str = "true"
+    where: Column | str = "true"
+    having: Column | str = "true"
     gap: timedelta = SESSION_GAP
 
     def __post_init__(self) -> None:
@@ -170,6 +179,8 @@ def run_report(events: DataFrame, report: Report) -> DataFrame:
     metrics = {name: METRICS[name] for name in report.metrics}
     measures = {metric.measure for metric in metrics.values()} - {None}
     timed = events.where(F.col("event_time").isNotNull())
+    if report.scope == Scope.EVENT and not any(it.needs_all_days for it in metrics.values()):
+        timed = timed.where(_is_selected(replace(report, where="true")))
     if report.scope == Scope.SESSION:
         facts = _session_facts(timed, report, measures)
     elif any(metric.needs_sessions for metric in metrics.values()):
@@ -183,19 +194,27 @@ def run_report(events: DataFrame, report: Report) -> DataFrame:
     return facts.groupBy(*keys).agg(*aggregates).where(report.having)
 
 
+def dimension_value(name: str) -> Column:
+    """A dimension's value for one event."""
+    return utc_date("event_time") if name == DATE else F.col(DIMENSION_COLUMNS.get(name, name))
+
+
+def check_report(events: DataFrame, report: Report) -> None:
+    """Have Spark resolve the report's dimensions and its condition on them, without running it."""
+    rows = events.select("*", F.inline("cart")) if report.scope == Scope.ITEM else events
+    rows.where(_is_selected(report)).select(*_event_keys(report).values())
+
+
 def _key(dimension: str) -> str:
     return f"_by_{dimension}"
 
 
 def _event_keys(report: Report) -> dict[str, Column]:
-    def value(name: str) -> Column:
-        return utc_date("event_time") if name == DATE else F.col(DIMENSION_COLUMNS.get(name, name))
-
-    return {_key(name): value(name) for name in report.dimensions if name != NEW_VS_RETURNING}
+    return {_key(it): dimension_value(it) for it in report.dimensions if it != NEW_VS_RETURNING}
 
 
 def _is_selected(report: Report) -> Column:
-    selected = F.expr(report.where)
+    selected = F.expr(report.where) if isinstance(report.where, str) else report.where
     if report.first_date:
         selected &= F.col("event_time") >= datetime.combine(report.first_date, time(), UTC)
     if report.last_date:

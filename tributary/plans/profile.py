@@ -1,6 +1,6 @@
 """A source table's profile: how its rows are decoded and how its destination is kept current."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import partial
@@ -19,16 +19,16 @@ from tributary.operators.changes import (
     tie_breakers,
     visible,
 )
-from tributary.operators.relational import dedupe_rows, latest, union_all
+from tributary.operators.relational import dedupe_rows, latest
 from tributary.operators.snapshots import run_numbers
 from tributary.session import concurrently, materialize
+from tributary.sinks.backfill import Rolling, roll_forward
+from tributary.sinks.listings import SNAPSHOT, extend_scope_history, replace_scopes
 from tributary.sinks.merge import Fold, apply_changes, apply_snapshots, merge, not_yet_in
 from tributary.sinks.table import Marks, Table, Warehouse
+from tributary.sources.listings import Listings
 from tributary.streaming.runner import Output, run_stream
 
-SNAPSHOT = "__snapshot"
-OUTCOME = "__outcome"
-
 
 class Mode(StrEnum):
     SNAPSHOT = "snapshot"  # The source lists everything; the destination becomes that listing.
@@ -58,9 +58,10 @@ class Profile:
     ``once_per`` identifies a delivery, so that appending can skip a row that was delivered twice.
 
     Appended rows that belong to ``parents`` are joined with them on ``scope_key``, and wait for as
-    long as theirs is not listed. A listing may come with one extra row per request, whose
-    ``OUTCOME`` says if it was ``complete``; only such scopes are then replaced. ``listings`` gives
-    all listings that a source still has, numbered in ``SNAPSHOT``, so that a history skips none.
+    long as theirs is not listed. ``listings`` gives all listings that a source still has, numbered
+    in ``SNAPSHOT``, so that a history skips none. ``paged`` does the same for a source that lists
+    each scope on its own, and of which only complete listings count. ``rolling`` is for a table
+    that is computed day by day and goes on from the last date that it holds.
     """
 
     name: str
@@ -77,6 +78,8 @@ class Profile:
     history: bool = False
     parents: Callable[[Any], DataFrame] | None = None
     listings: Callable[[Any], DataFrame] | None = None
+    paged: Callable[[Any], Listings] | None = None
+    rolling: Rolling | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in Mode:
@@ -103,7 +106,7 @@ class Profile:
         Naming the wanted ``columns`` spares decoding and shuffling the others; keys, cursor and
         ties always stay.
         """
-        rows = self.feed(source).where(self._is_accepted()).drop(OUTCOME)
+        rows = self.feed(source).where(self._is_accepted())
         if self.parents:
             rows = rows.join(self.parents(source), "scope_key")
         if columns:
@@ -114,9 +117,7 @@ class Profile:
             return logged.dropDuplicates(list(self.once_per)) if self.once_per else logged
         if self.mode != Mode.SNAPSHOT:
             return visible(self.fold(rows)) if self.fold else scd1(rows, self.rules)
-        if self.keys:
-            return latest(rows, self.keys, tie_breakers(rows, self.ties))
-        return dedupe_rows(rows)
+        return self._one_per(rows, self.keys)
 
     def output(self, table: Table) -> Output:
         """How batches of :meth:`feed` are written to the destination."""
@@ -141,8 +142,12 @@ class Profile:
         table = self._open(warehouse)
         if "run" in table.marks:
             raise ValueError(f"{self.name} is landed by run number; go on that way")
-        if self.mode == Mode.SNAPSHOT:
-            self._land_listing(source, warehouse, table)
+        if self.rolling:
+            self._land_days(source, table)
+        elif self.mode == Mode.SNAPSHOT and self.paged:
+            self._land_paged(source, warehouse, table)
+        elif self.mode == Mode.SNAPSHOT:
+            self._land_listing(source, table)
         elif self.parents:
             self._land_children(source, warehouse, table)
         else:
@@ -157,7 +162,7 @@ class Profile:
     def land_runs(self, source: Source, warehouse: Warehouse, until_run: int) -> DataFrame:
         """Like :meth:`land`, but in one batch of all new ``sync_no`` up to ``until_run``."""
         table = self._open(warehouse)
-        if self.mode == Mode.SNAPSHOT or table.exists and "run" not in table.marks:
+        if self.rolling or self.mode == Mode.SNAPSHOT or table.exists and "run" not in table.marks:
             raise ValueError(f"{self.name} cannot be landed by run number")
         landed, run = table.marks.get("run"), F.col("sync_no")
         if landed is None or landed < until_run:
@@ -165,25 +170,13 @@ class Profile:
             self.output(table).write(self.feed(source).where(is_new), {"run": until_run})
         return table.read()
 
-    def _land_listing(self, source: Source, warehouse: Warehouse, table: Table) -> None:
+    def _land_listing(self, source: Source, table: Table) -> None:
         if self.history and self.listings:
             each = replace(self, rows=self.listings, keys=(*self.keys, SNAPSHOT)).current(source)
             numbers = run_numbers(self.listings(source), SNAPSHOT)
             apply_snapshots(table, each, self.keys, SNAPSHOT, numbers, self._definition)
             return
-        rows = self.rows(source)
-        if OUTCOME in rows.columns:
-            outcomes = rows.dropna(subset=OUTCOME).select("scope_key", "sync_no", OUTCOME)
-            outcomes = outcomes.withColumnRenamed(OUTCOME, "outcome")
-            warehouse.save(f"{self.name}_incomplete", outcomes.where("outcome != 'complete'"))
-            if table.exists:
-                stored = table.read()
-                if self.history:
-                    stored = stored.where(F.isnull("valid_to")).drop("valid_from", "valid_to")
-                listed = outcomes.where("outcome = 'complete'")
-                rows = union_all([rows, stored.join(listed, "scope_key", "left_anti")])
-                rows = rows.where(F.isnull(OUTCOME)).fillna(0, list(self.ties))
-        listing = replace(self, rows=lambda _: rows).current(source)
+        listing = self.current(source)
         if self.history:
             number = table.marks.get("snapshot", 0) + 1
             numbered = listing.drop(*self.ties).withColumn(SNAPSHOT, F.lit(number))
@@ -191,6 +184,28 @@ class Profile:
         else:
             table.replace(listing, self._definition)
 
+    def _land_paged(self, source: Source, warehouse: Warehouse, table: Table) -> None:
+        def versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return self._one_per(rows, keys).drop(*self.ties)
+
+        found = self.paged(source)
+        listings = replace(found, decode=lambda it: found.decode(it).where(self._is_accepted()))
+        warehouse.save(f"{self.name}_incomplete", listings.outcomes.where("outcome != 'complete'"))
+        if self.history:
+            extend_scope_history(table, listings, self.keys, versions, self._definition)
+        else:
+            replace_scopes(table, listings, self.keys, self._one_per, self._definition)
+
+    def _land_days(self, source: Any, table: Table) -> None:
+        compute, day, *period = self.rolling
+        replaces_days = self._is_change_feed and not self.history and day in self.keys
+        output = self.output(table).of(change_feed) if self._is_change_feed else self.output(table)
+        days, write = partial(compute, source), None if replaces_days else output.write
+        roll_forward(table, days, day, source.now, *period, self._definition, write)
+
+    def _one_per(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return latest(rows, keys, tie_breakers(rows, self.ties)) if keys else dedupe_rows(rows)
+
     def _land_children(self, source: Source, warehouse: Warehouse, table: Table) -> None:
         """Rows leave the waiting table only after they are stored, so a stop loses none."""
         arrivals = replace(self, name=f"{self.name}_waiting", parents=None, once_per=())

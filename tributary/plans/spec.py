@@ -17,13 +17,16 @@ A spec is plain data, as read from JSON or YAML::
     }
 
 Keys, cursor and mode come from the source. In ``table_configuration``, ``primary_keys``,
-``sequence_by`` and ``scd_type`` override them, and all other entries are options for the source.
+``sequence_by`` and ``scd_type`` override them, and ``track_history_by`` names the columns whose
+change opens a version. All other entries are options for the source, and one that it does not read
+is refused.
+
 A destination with both a catalog and a schema is also published under that name in Spark's catalog.
 """
 
 import json
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from typing import Any
@@ -50,6 +53,23 @@ class ScdType(StrEnum):
     APPEND_ONLY = "APPEND_ONLY"
 
 
+class _WatchedOptions(Mapping[str, str]):
+    """Options that tell which of them nothing has asked for, as happens to a misspelt one."""
+
+    def __init__(self, options: Options) -> None:
+        self._options, self.unread = options, set(options)
+
+    def __getitem__(self, key: str) -> str:
+        self.unread.discard(key)
+        return self._options[key]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._options)
+
+    def __len__(self) -> int:
+        return len(self._options)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     source_table: str
@@ -58,6 +78,7 @@ class TableSpec:
     scd_type: ScdType = ScdType.CURRENT
     primary_keys: tuple[str, ...] = ()
     sequence_by: str | None = None
+    tracked: tuple[str, ...] = ()
     options: Options = field(default_factory=dict)
 
     @property
@@ -89,15 +110,22 @@ class TableSpec:
             scd_type=ScdType(scd_type),
             primary_keys=_names(options.pop("primary_keys", ()), "primary_keys"),
             sequence_by=sequence_by and _name(sequence_by, "sequence_by"),
+            tracked=_names(options.pop("track_history_by", ()), "track_history_by"),
             options={
                 key: value if isinstance(value, str) else json.dumps(value)
                 for key, value in options.items()
             },
         )
 
-    def resolve(self, profile: Profile, source: Source) -> Profile:
+    def resolve(self, profile_of: ProfileLookup, source: Source) -> Profile:
         """The source's profile with this entry's overrides, which must name columns it has."""
-        overrides = [*self.primary_keys, *filter(None, [self.sequence_by])]
+        options = _WatchedOptions(self.options)
+        profile = profile_of(self.source_table, options)
+        if options.unread:
+            unread = ", ".join(sorted(options.unread))
+            raise SpecError(f"{self.source_table} takes no option {unread}")
+        overrides = [*self.primary_keys, *self.tracked, *filter(None, [self.sequence_by])]
+        tracked = self.tracked or profile.tracked
         if overrides:
             columns = profile.feed(source).columns
             if unknown := [it for it in overrides if it.partition(".")[0] not in columns]:
@@ -108,7 +136,7 @@ class TableSpec:
             mode=Mode.APPEND if self.scd_type == ScdType.APPEND_ONLY else profile.mode,
             keys=self.primary_keys or profile.keys,
             cursor=self.sequence_by or profile.cursor,
-            tracked=profile.tracked and tuple(dict.fromkeys((*profile.keys, *profile.tracked))),
+            tracked=tracked and tuple(dict.fromkeys((*profile.keys, *tracked))),
             fold=None if overrides else profile.fold,
             history=self.scd_type == ScdType.HISTORY,
         )
@@ -145,10 +173,7 @@ def ingest_tables(
     last good one. ``until_run`` lands by run number instead of by file.
     """
     try:
-        profiles = [
-            table.resolve(profile_of(table.source_table, table.options), source)
-            for table in spec.tables
-        ]
+        profiles = [table.resolve(profile_of, source) for table in spec.tables]
     except ValueError as error:
         raise SpecError(str(error)) from error
     landed = land_all(profiles, source, warehouse, until_run)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tributary.functions.times import Grid
 from tributary.operators.incremental import cursor_range, window_start_of
 from tributary.session import cached
-from tributary.sinks.table import Table
+from tributary.sinks.table import Marks, Table
 
 
 def backfill(
@@ -57,26 +58,43 @@ def resolve_date(text: str, run_time: datetime) -> date:
     return date.fromisoformat(text)
 
 
+class Rolling(NamedTuple):
+    """How a source computes the days between two dates, and how :func:`roll_forward` runs."""
+
+    compute: Callable[[Any, date | None, date], DataFrame]
+    day: str
+    start_date: str | None
+    end_date: str
+    lookback_days: int
+
+
 def roll_forward(
     table: Table,
-    compute: Callable[[date, date], DataFrame],
+    compute: Callable[[date | None, date], DataFrame],
     day: str,
     run_time: datetime,
-    start_date: str = "30daysAgo",
+    start_date: str | None = "30daysAgo",
     end_date: str = "today",
     lookback_days: int = 3,
+    marks: Marks | None = None,
+    write: Callable[[DataFrame, Marks], None] | None = None,
 ) -> None:
     """One run of a daily table that keeps its own position: replace the days up to ``end_date``.
 
     The run starts ``lookback_days`` before the last date that the table holds, or at
-    ``start_date`` while it holds none. That last date is stored together with the rows.
+    ``start_date``, if any, while it holds none. That last date is stored together with the rows.
+    A table that keeps earlier figures, as a log or a history does, gets the days through ``write``.
     """
     stored = table.marks.get("last_date")
-    first, last = resolve_date(start_date, run_time), resolve_date(end_date, run_time)
+    first, last = (it and resolve_date(it, run_time) for it in (start_date, end_date))
     if stored:
         first = date.fromisoformat(stored) - timedelta(days=lookback_days)
-    restated = [part for part in table.parts if first.isoformat() <= part <= last.isoformat()]
+    restated = [part for part in table.parts if str(first or "") <= part <= str(last)]
+    kept = {stored} if write else {*table.parts} - {*restated}
     with cached(compute(first, last)) as rows:
         [newest] = rows.agg(F.max(day).cast("string")).first()
-        dates = {*table.parts} - {*restated} | {newest} - {None}
-        table.replace(rows, {"last_date": max(dates, default=None)}, F.col(day), restated)
+        marks = {**(marks or {}), "last_date": max({*kept, newest} - {None}, default=None)}
+        if write:
+            write(rows, marks)
+        else:
+            table.replace(rows, marks, F.col(day), restated)

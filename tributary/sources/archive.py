@@ -2,12 +2,14 @@
 
 import json
 import math
+import re
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, ClassVar, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
@@ -16,16 +18,34 @@ from tributary.sources.connector import Connector, Scan, TableInfo
 from tributary.storage import open_file_system
 
 
+class DeleteMarker(NamedTuple):
+    """A top-level field that makes a record a tombstone: by this ``text``, or by any value."""
+
+    field: str
+    text: str | None = None
+
+    def marks(self, payloads: pa.ChunkedArray) -> np.ndarray:
+        """Which records have it. Only those that spell it out, or escape a letter, are parsed."""
+        spelled = rf'"{re.escape(self.field)}"\s*:\s*"?{re.escape(self.text or "")}|\\u00[2-7]'
+        found = pc.match_substring_regex(payloads, spelled).fill_null(False).to_numpy().copy()
+        values = [_field(it, self.field) for it in payloads.filter(found).to_pylist()]
+        texts = [it if it is None or isinstance(it, str) else json.dumps(it) for it in values]
+        found[found.copy()] = [it is not None and self.text in (None, it) for it in texts]
+        return found
+
+
 @dataclass(frozen=True, kw_only=True)
 class ArchivedTable(TableInfo):
     """The rows of one ``feed``, or of all, in a Parquet dataset, ordered by an integer column.
 
-    Its ``filterable`` columns are top-level text fields of the JSON column ``payload``.
+    Its ``filterable`` columns are top-level text fields of the JSON column ``payload``. Records
+    with the ``marker`` are served as the table's deletes, and all others as its upserts.
     """
 
     dataset: str
     position: str
     feed: str | None = None
+    marker: DeleteMarker | None = None
     mode: str = "append"
 
 
@@ -58,6 +78,10 @@ class ArchiveConnector(Connector):
         super().__init__(options)
         self._indexes: dict[str, tuple[pa.Schema, list[_RowGroup]]] = {}
 
+    @classmethod
+    def takes(cls, option: str) -> bool:
+        return option.lower() in ("filters", "pieces", "batchends", "maxrowsperbatch")
+
     def tables(self) -> Mapping[str, TableInfo]:
         return self.TABLES
 
@@ -73,6 +97,8 @@ class ArchiveConnector(Connector):
         rows = piece.row_group.to_table(piece.schema, stored, wanted, use_threads=False)
         size = math.ceil(len(rows) / piece.shares)
         rows = rows.slice(piece.share * size, size)
+        if table.marker and len(rows):
+            rows = rows.filter(table.marker.marks(rows["payload"]) == scan.deletes)
         for value in scan.filters.values():
             # Only an escape can keep a wanted text from standing in its record as it is.
             spelled = pc.match_substring(pc.field("payload"), f'"{value}"')
@@ -120,8 +146,9 @@ class ArchiveConnector(Connector):
         schema, groups = self._indexes.get(scan.table, (None, []))
         if not groups or groups[-1].last <= after:
             schema, groups = self._indexes[scan.table] = self._index(scan.table)
-        wanted = [it for it in groups if it.last > after and it.first <= until and not scan.deletes]
-        return schema, wanted
+        if scan.deletes and not self.TABLES[scan.table].marker:
+            return schema, []
+        return schema, [it for it in groups if it.last > after and it.first <= until]
 
     def _index(self, name: str) -> tuple[pa.Schema, list[_RowGroup]]:
         table, wanted = self.TABLES[name], self._condition(Scan(name))
@@ -146,9 +173,13 @@ def _bounds(group: ds.ParquetFileFragment, column: str) -> tuple[int, int]:
     return known["min"], known["max"]
 
 
-def _text_field(payload: str | None, name: str) -> bytes | None:
+def _field(payload: str | None, name: str) -> Any:
     try:
-        value = json.loads(payload)[name]
+        return json.loads(payload)[name]
     except (TypeError, ValueError, KeyError, RecursionError):
         return None
+
+
+def _text_field(payload: str | None, name: str) -> bytes | None:
+    value = _field(payload, name)
     return value.encode(errors="replace") if isinstance(value, str) else None

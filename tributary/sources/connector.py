@@ -36,7 +36,9 @@ class TableInfo:
 
     ``columns`` are the names and types of what it delivers, by default one JSON ``payload`` per
     record, and ``payload_schema`` is the DDL of the fields inside that payload. The connector
-    applies equality filters on the ``filterable`` columns itself.
+    applies equality filters on the ``filterable`` columns itself. ``ties`` are those of its columns
+    that order changes with one cursor, and ``deleted_at`` are fields of which the first that a
+    tombstone has sequences it in the cursor's place.
     """
 
     columns: Mapping[str, str] = field(default_factory=lambda: {"payload": "string"})
@@ -45,6 +47,8 @@ class TableInfo:
     mode: str = "cdc"
     keys: tuple[str, ...] = ()
     cursor: str | None = None
+    ties: tuple[str, ...] = ()
+    deleted_at: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,11 @@ class Connector(ABC):
     def __init__(self, options: Mapping[str, str]) -> None:
         self.options = options
 
+    @classmethod
+    def takes(cls, option: str) -> bool:
+        """Whether a spec may set this option. Say no to unknown ones, and typos are caught."""
+        return True
+
     @abstractmethod
     def tables(self) -> Mapping[str, TableInfo]:
         """The tables on offer."""

@@ -1,12 +1,15 @@
 """Full listings that come in pages. Only one that was read to its end tells what is gone."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.json import Json
 from tributary.operators.chains import order_pages
 from tributary.session import materialize
-from tributary.sources.payloads import HTTP_OK, parse_pages, with_document
+from tributary.sources.payloads import is_served, parse_pages
 
 LISTING = ["scope_key", "sync_no"]
 
@@ -27,18 +30,38 @@ def with_link_tokens(calls: DataFrame) -> DataFrame:
     )
 
 
-def newest_complete_pages(raw: DataFrame, of_arrays: bool) -> tuple[DataFrame, DataFrame]:
-    """The pages of each scope's newest complete listing, and the ``outcome`` of every listing.
-
-    The pages have ``page`` and ``page_no``. A page counts if it was served and is a JSON array or,
-    unless ``of_arrays``, an object.
-    """
-    parsed = with_document(raw, F.when(F.col("http_status") == HTTP_OK, F.col("body")), "page")
-    usable = Json("page").is_array if of_arrays else Json("page").is_object
-    chains = materialize(order_pages(parsed, LISTING, usable))
-    complete = chains.where(F.col("outcome") == "complete")
-    newest = complete.groupBy("scope_key").agg(F.max("sync_no").alias("sync_no"))
-    reached = materialize(complete.join(newest, LISTING).select("page_id", "page_no"))
-    bodies = raw.select(*LISTING, "page_id", "http_status", "body")
-    pages = parse_pages(bodies.join(reached, "page_id"))
-    return pages, chains.where(F.col("page_no") <= 1).select(*LISTING, "outcome")
+@dataclass(frozen=True)
+class Listings:
+    """A feed's ``raw`` pages, put in order as ``chains``, and how to ``decode`` parsed pages."""
+
+    raw: DataFrame
+    chains: DataFrame
+    decode: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of(cls, raw: DataFrame, decode: Callable[[DataFrame], DataFrame], of_arrays: bool) -> Self:
+        """A served page counts if it is a JSON array or, unless ``of_arrays``, an object."""
+        usable = is_served() & F.col("body").rlike(r"\A\s*\[" if of_arrays else r"\A\s*\{")
+        return cls(raw, materialize(order_pages(raw, LISTING, usable)), decode)
+
+    @property
+    def outcomes(self) -> DataFrame:
+        return self.chains.where(F.col("page_no") <= 1).select(*LISTING, "outcome")
+
+    @property
+    def complete(self) -> DataFrame:
+        return self.outcomes.where(F.col("outcome") == "complete").select(LISTING)
+
+    def pages_per_run(self) -> dict[int, int]:
+        return dict(self.raw.groupBy("sync_no").count().dropna().collect())
+
+    def rows_of(self, listings: DataFrame) -> DataFrame:
+        """The decoded rows of some listings. The bodies of all others are left unparsed."""
+        reached = self.chains.join(listings, LISTING, "left_semi").select("page_id", "page_no")
+        bodies = self.raw.select(*LISTING, "page_id", "http_status", "body")
+        return self.decode(parse_pages(bodies.join(materialize(reached), "page_id")))
+
+    def newest_rows(self) -> DataFrame:
+        """The rows of each scope's newest complete listing."""
+        newest = self.complete.groupBy("scope_key").agg(F.max("sync_no").alias("sync_no"))
+        return self.rows_of(newest)
