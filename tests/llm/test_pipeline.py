@@ -61,7 +61,7 @@ def test_null_and_empty_texts_have_a_defined_fate(spark, corpus):
         name: [row.text for row in stage(spark, docs, corpus).orderBy("doc_id").collect()]
         for name, stage in FILTERS
     }
-    assert (None in kept["quality"]) == ("" in kept["quality"])
+    assert kept["quality"] == []
     assert kept["line_dedup"] == kept["decontamination"] == [None, "", " "]
     assert kept["near_dedup"] == [None]
 

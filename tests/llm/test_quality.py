@@ -1,3 +1,6 @@
+import math
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +10,7 @@ from tests.llm.support import CLASHING, documents, prose, stored_rows
 from tests.support import assert_rows, frame
 from tributary.llm import byte_cnn
 from tributary.llm.jobs import score_quality
-from tributary.llm.quality import QualityModel
+from tributary.llm.quality import STEPS_PER_DRAW, QualityModel, minibatches
 
 
 def junk(seed, words=60):
@@ -38,6 +41,41 @@ def test_chunks_hold_every_run_of_bytes_that_a_filter_spans(size):
     assert all(any(text[at : at + byte_cnn.WIDTH] in it for it in own) for at in range(size))
 
 
+def test_a_score_is_that_of_a_plain_forward_pass():
+    random = np.random.default_rng(0)
+    start = byte_cnn.initial_weights(random)
+    weights = {name: value + random.normal(0, 0.1, value.shape) for name, value in start.items()}
+
+    def logit(chunk):
+        responses = [
+            np.concatenate([weights["embedding"][byte] for byte in chunk[at : at + byte_cnn.WIDTH]])
+            @ weights["filters"]
+            for at in range(byte_cnn.STRIDE)
+        ]
+        features = np.maximum(0, np.max(responses, axis=0) + weights["filter_bias"])
+        hidden = np.tanh(features @ weights["hidden"] + weights["hidden_bias"])
+        return hidden @ weights["output"] + weights["output_bias"][0]
+
+    def probability(text):
+        data = text.encode().ljust(byte_cnn.CHUNK, b"\xff")
+        last = len(data) - byte_cnn.CHUNK
+        starts = {*range(0, last, byte_cnn.STRIDE), last}
+        logits = [logit(data[at : at + byte_cnn.CHUNK]) for at in starts]
+        return 1 / (1 + math.exp(-np.mean(logits)))
+
+    texts = ["", "é", prose(1), junk(2, 100)]
+    found = byte_cnn.probabilities(weights, pa.array(texts))
+    assert found == pytest.approx([probability(text) for text in texts])
+
+
+def test_training_draws_every_chunk_of_a_long_text(spark):
+    text = prose(0, 20_000)
+    sample = frame(spark, "label int, text string", [(1, text), (0, None)])
+    drawn = islice(minibatches(sample, seed=0), STEPS_PER_DRAW + 1)
+    seen = {bytes(it) for chunks, labels in drawn for own in chunks[labels == 1] for it in own}
+    assert seen == set(map(bytes, byte_cnn.chunks_of(pa.array([text]))[0])) and len(seen) > 1000
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     start = byte_cnn.initial_weights(random)

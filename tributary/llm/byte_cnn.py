@@ -5,6 +5,9 @@ each filter's strongest response is kept. A hidden layer turns these into the ch
 mean logit of all chunks gives the text's probability.
 """
 
+from collections.abc import Iterable
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -49,24 +52,18 @@ def probabilities(weights: Weights, texts: pa.Array) -> np.ndarray:
     return sigmoid(np.add.reduceat(logits, bounds[:-1]) / np.diff(bounds))
 
 
-def train(
-    chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int, seed: int
-) -> Weights:
-    """Learn all weights from labelled texts. Each step draws a few texts and a few chunks of each.
+def train(minibatches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, seed: int) -> Weights:
+    """Learn all weights from ``steps`` minibatches: a few chunks each of some texts, and labels.
 
-    Without any text, the network answers 0.5 to everything.
+    Without any minibatch, the network answers 0.5 to everything.
     """
-    random = np.random.default_rng(seed)
-    weights = initial_weights(random)
-    if not len(labels):
-        return weights
-    some = chunks[random.integers(len(chunks), size=256)]
-    weights["filter_bias"] += 1 - _responses(weights, some).max(axis=0).mean(axis=0)
+    weights = initial_weights(np.random.default_rng(seed))
     optimizer = Adam(weights, rate=0.01, steps=steps, decay=0.1)
-    for _ in range(steps):
-        texts = random.integers(len(labels), size=TEXTS_PER_STEP)
-        drawn = random.integers(bounds[texts], bounds[texts + 1], (CHUNKS_PER_TEXT, len(texts))).T
-        optimizer.step(loss_and_gradients(weights, chunks[drawn], labels[texts])[1])
+    for step, (drawn, labels) in enumerate(islice(minibatches, steps)):
+        if step == 0:
+            strongest = _responses(weights, drawn.reshape(-1, CHUNK)).max(axis=0)
+            weights["filter_bias"] += 1 - strongest.mean(axis=0)
+        optimizer.step(loss_and_gradients(weights, drawn, labels)[1])
     return weights
 
 

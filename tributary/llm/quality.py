@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 from typing import Self
 
 import numpy as np
@@ -14,8 +15,10 @@ from tributary.llm import byte_cnn
 from tributary.llm.batches import flat_bytes, sized, text_spans
 from tributary.llm.optimize import Weights
 from tributary.llm.sampling import labelled_sample
+from tributary.session import materialize, scratch
 
 BATCH_BYTES = 1 << 20
+STEPS_PER_DRAW = 500
 
 
 @dataclass(frozen=True)
@@ -31,34 +34,18 @@ class QualityModel:
         labels: DataFrame,
         label: str = "quality",
         max_examples: int = 8000,
-        max_chunks: int = 16,
         steps: int = 1500,
         seed: int = 0,
     ) -> Self:
         """Learn from the ``text`` of ``docs`` which ones ``labels`` marks with 1 rather than 0.
 
-        Training sees a :func:`labelled_sample` of at most ``max_examples`` documents, and of each
-        at most ``max_chunks`` chunks spread evenly from its start to its end. Executors cut these,
-        so what is gathered is bounded: 17 MB by default. The same rows give the same model in any
-        order. Without a usable label, every score is 0.5.
+        Training sees a :func:`labelled_sample` of at most ``max_examples`` whole documents, through
+        :func:`minibatches`. The same rows give the same model in any order, and other columns are
+        ignored. Without a usable label, every score is 0.5.
         """
-
-        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sized(batches, "text", BATCH_BYTES):
-                chunks, bounds = byte_cnn.chunks_of(batch["text"])
-                picked = [
-                    chunks[np.linspace(start, stop - 1, min(stop - start, max_chunks), dtype=int)]
-                    for start, stop in pairwise(bounds)
-                ]
-                yield pa.record_batch({"chunks": list(map(bytes, picked)), "label": batch["label"]})
-
-        sample = labelled_sample(docs, labels, label, max_examples)
-        examples = sample.mapInArrow(spread, "chunks binary, label int").toArrow()
-        examples = examples.sort_by([("chunks", "ascending"), ("label", "ascending")])
-        data, bounds = flat_bytes(examples["chunks"].combine_chunks())
-        targets = (examples["label"].to_numpy() > 0).astype(np.float32)
-        chunks = data.reshape(-1, byte_cnn.CHUNK)
-        return cls(byte_cnn.train(chunks, bounds // byte_cnn.CHUNK, targets, steps, seed))
+        with scratch():
+            sample = materialize(labelled_sample(docs, labels, label, max_examples))
+            return cls(byte_cnn.train(minibatches(sample, seed), steps, seed))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good. A null text scores as an empty one does."""
@@ -74,5 +61,37 @@ class QualityModel:
         return quality(text)
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows, repeated or not, whose ``text`` scores at least ``threshold``; columns stay."""
-        return docs.where(self.score("text") >= threshold)
+        """The rows, repeated or not, whose ``text`` scores at least ``threshold``; columns stay.
+
+        A null, empty or blank text holds nothing to learn from, and goes whatever it scores.
+        """
+        return docs.where(F.col("text").rlike(r"(?U)\S") & (self.score("text") >= threshold))
+
+
+def minibatches(sample: DataFrame, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Endless minibatches, each chunk drawn afresh from all the chunks of its ``text``.
+
+    The texts stay on the executors, which draw for ``STEPS_PER_DRAW`` steps at a time. What is
+    gathered at once, about 13 MB, does not depend on how long the texts are.
+    """
+    texts = sample.count()
+    examples = sample.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    shape = -(-STEPS_PER_DRAW * byte_cnn.TEXTS_PER_STEP // max(texts, 1)), byte_cnn.CHUNKS_PER_TEXT
+
+    def draw(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
+        for batch in sized(batches, "text", BATCH_BYTES):
+            chunks, bounds = byte_cnn.chunks_of(batch["text"])
+            drawn = [
+                chunks[np.random.default_rng([seed, number, lot]).integers(*own, shape)].tobytes()
+                for lot, own in zip(batch["lot"].to_pylist(), pairwise(bounds), strict=True)
+            ]
+            yield pa.record_batch({"chunks": drawn, "label": batch["label"]})
+
+    for number in count() if texts else ():
+        rows = examples.mapInArrow(partial(draw, number=number), "chunks binary, label int")
+        rows = rows.toArrow().sort_by([("chunks", "ascending"), ("label", "ascending")])
+        drawn = flat_bytes(rows["chunks"].combine_chunks())[0].reshape(-1, shape[1], byte_cnn.CHUNK)
+        labels = np.repeat(rows["label"].to_numpy() > 0, shape[0]).astype(np.float32)
+        order = np.random.default_rng([seed, number]).permutation(len(labels))
+        for some in np.array_split(order, len(order) // byte_cnn.TEXTS_PER_STEP):
+            yield drawn[some], labels[some]
