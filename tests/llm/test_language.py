@@ -42,6 +42,32 @@ def test_the_kernel_counts_shared_n_grams_of_every_length():
     assert Landmarks.of(spectra[:3]).kernel(spectra) == pytest.approx(np.array(expected))
 
 
+def test_predictions_are_those_of_plain_kernel_ridge_regression(spark):
+    def grams(text):
+        return {text[at : at + n] for n in (1, 2, 3, 4) for at in range(len(text) - n + 1)}
+
+    def kernel(texts):
+        sets = [grams(text) for _, text in rows]
+        return [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in map(grams, texts)]
+
+    rows = [(lang, prose(seed, 6, letters)) for lang, letters in LETTERS.items() for seed in (1, 2)]
+    asked = [prose(3, 6, letters) for letters in LETTERS.values()]
+    targets = [[lang == other for other in LETTERS] for lang, _ in rows]
+    regularised = kernel(text for _, text in rows) + 0.1 * np.eye(len(rows))
+    values = kernel(asked) @ np.linalg.solve(regularised, targets)
+    found = predicted(spark, fitted(spark, rows), asked)
+    assert [row.lang for row in found] == [list(LETTERS)[best] for best in values.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(values.max(axis=1), abs=1e-4)
+
+
+def test_a_language_of_few_texts_is_learned_however_often_they_are_copied(spark):
+    texts = frame(spark, "lang string, text string", [*ROWS[:3], *ROWS[-2:]])
+    copies = texts.selectExpr("*", "explode(sequence(1, 40000))")
+    model = LanguageModel.fit(copies, per_language=2)
+    assert len(model.landmarks.scales) == 4
+    assert [it.lang for it in predicted(spark, model, [ROWS[9][1], ROWS[-3][1]])] == ["aa", "cc"]
+
+
 def test_a_spectrum_is_the_same_in_many_passes(monkeypatch):
     whole = spectrum(prose(1), 4)
     monkeypatch.setattr(language, "CHARACTERS_PER_PASS", 7)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.batches import each_bytes, text_spans
-from tributary.llm.sampling import lottery
+from tributary.operators.pruning import KeySet
+from tributary.operators.ranking import top_rows
 from tributary.session import materialize
 
 UNDETERMINED = "und"
@@ -114,11 +115,11 @@ class LanguageModel:
     ) -> Self:
         """Learn ``lang`` from ``text``, ignoring rows without a language or without a letter.
 
-        Training sees up to about ``per_language`` distinct whole texts of each language, chosen by
-        their hash, so copies count once. The landmarks are drawn from them, about equally many for
-        each language; take several for each language that you expect. Executors sum the normal
-        equations, whose size depends only on the landmarks and languages. Without a usable row,
-        the model answers ``und`` to everything.
+        Training sees the ``per_language`` distinct whole texts of each language that have the
+        lowest hashes, or all it has, so copies count once. The landmarks are drawn from them, about
+        equally many for each language; take several for each language that you expect. Executors
+        sum the normal equations, whose size depends only on the landmarks and languages. Other
+        columns are ignored. Without a usable row, the model answers ``und`` to everything.
         """
         sample = materialize(_training_sample(docs, per_language))
         languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
@@ -157,15 +158,18 @@ class LanguageModel:
 
 
 def _training_sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """Distinct ``lang`` and ``text``, with a ``turn``: about the text's rank in its language."""
-    labelled = docs.select("lang", "text").where(F.isnotnull("lang"))
-    counts = materialize(labelled.groupBy("lang").count())
-    if counts.count() > MAX_LANGUAGES:
+    """Each ``lang`` with its distinct ``text`` of lowest hash, and that text's rank as ``turn``.
+
+    Only hashes are ranked, so no text is shuffled but the chosen ones.
+    """
+    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    hashed = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    chosen = materialize(top_rows(hashed.drop("text").distinct(), ["hash"], per_language, ["lang"]))
+    if chosen.where("rank_no = 1").count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds over {MAX_LANGUAGES} languages")
-    sized = labelled.join(F.broadcast(counts), "lang")
-    turns = sized.withColumn("turn", lottery("text") * F.col("count"))
-    drawn = turns.where((F.col("turn") < per_language) & F.col("text").rlike(r"\p{L}"))
-    return drawn.select("lang", "text", "turn").distinct()
+    drawn = KeySet.of(chosen.select("hash")).select_from(hashed).distinct()
+    turn = F.struct("rank_no", "hash", "lang").alias("turn")
+    return drawn.join(chosen, ["lang", "hash"]).select("lang", "text", turn)
 
 
 def _landmark_spectra(sample: DataFrame, landmarks: int, longest: int) -> list[np.ndarray]:
@@ -177,7 +181,8 @@ def _landmark_spectra(sample: DataFrame, landmarks: int, longest: int) -> list[n
         return pa.array(spectra, pa.binary())
 
     last_turn = sample.select("turn").orderBy("turn").take(landmarks)[-1].turn
-    drawn = sample.where(F.col("turn") <= last_turn).select("turn", grams("text"))
+    last = F.struct(*(F.lit(value).alias(name) for name, value in last_turn.asDict().items()))
+    drawn = sample.where(F.col("turn") <= last).select("turn", grams("text"))
     return [np.frombuffer(own, np.uint32) for _, own in sorted(drawn.collect())]
 
 
