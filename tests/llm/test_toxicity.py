@@ -1,20 +1,26 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, prose, stored_rows
 from tests.support import frame
 from tributary.llm.jobs import grade_toxicity
 from tributary.llm.toxicity import SeverityModel, fit_ordinal
+from tributary.llm.words import Hasher
 
 # These insults are made up for the test, from none to the worst.
 INSULTS = [[""], ["blorp", "fleem"], ["grazzle", "snork"], ["vorgle", "zurk"]]
 ROWS = [(n, f"{prose(n)} {random.Random(n).choice(INSULTS[n % 4])}") for n in range(400)]
 
 
-def fitted(spark, labels):
-    return SeverityModel.fit(documents(spark, ROWS), frame(spark, "doc_id long, toxic int", labels))
+def fitted(spark, labels, rows=ROWS, **options):
+    labelled = frame(spark, "doc_id long, toxic int", labels)
+    return SeverityModel.fit(documents(spark, rows), labelled, **options)
 
 
 def graded(spark, model, texts):
@@ -36,6 +42,50 @@ def test_the_fit_recovers_the_model_that_made_the_grades():
     assert np.concatenate(found) == pytest.approx([*weights, *thresholds], abs=0.12)
 
 
+def test_no_nearby_weights_have_a_greater_plain_likelihood():
+    generator = np.random.default_rng(1)
+    present = generator.random((300, 3)) < 0.4
+    grades = np.searchsorted([0.5, 2.0], present @ [-1, 1, 2] + generator.logistic(size=300))
+
+    def penalised_likelihood(values):
+        weights, cuts = values[:3], [-math.inf, *values[3:], math.inf]
+        below = [[1 / (1 + math.exp(row @ weights - cut)) for cut in cuts] for row in present]
+        chances = [own[grade + 1] - own[grade] for own, grade in zip(below, grades, strict=True)]
+        return sum(map(math.log, chances)) - 2 * sum(weights)
+
+    found = np.concatenate(fit_ordinal(*np.nonzero(present), grades, 3, penalty=2))
+    nearby = [it for it in found + 0.03 * np.vstack([np.eye(5), -np.eye(5)]) if min(it[:3]) >= 0]
+    assert found[0] == 0 and max(map(penalised_likelihood, nearby)) < penalised_likelihood(found)
+
+
+def test_severity_follows_from_plainly_counted_words_and_stems(spark, model):
+    weights = dict(zip(model.features.tolist(), model.weights, strict=True))
+
+    def severity(text):
+        words = re.findall(r"\w+", text.lower())
+        uses = Counter(word[:length] for word in words for length in (None, 4, 6))
+        hashes = dict(zip(uses, Hasher().words(pa.array(list(uses)))[0].tolist(), strict=True))
+        features = {hashes[it] ^ least for it in uses for least in (1, 2, 4) if uses[it] >= least}
+        evidence = sum(weights.get(feature, 0) for feature in features)
+        return sum(1 / (1 + math.exp(threshold - evidence)) for threshold in model.thresholds)
+
+    texts = ["Blorp, blorp!", "grazzled snorkels", f"{prose(3)} FLEEM", prose(4)]
+    found = [row.expected_severity for row in graded(spark, model, texts)]
+    assert found == pytest.approx([severity(text) for text in texts])
+
+
+def test_every_telling_word_is_learned_however_small_the_working_set(spark):
+    model = fitted(spark, [(n, min(n % 4, 1)) for n in range(400)], features_per_round=4)
+    insults = [word for words in INSULTS for word in words]
+    assert [row.grade for row in graded(spark, model, insults)] == [0, *[1] * 6]
+
+
+def test_documents_that_tie_at_a_cut_share_the_lower_band(spark):
+    rows = [(n, "calm words" if n % 4 else "zurk") for n in range(80)]
+    model = fitted(spark, [(n, int(text == "zurk")) for n, text in rows], rows, split_top_grade=3)
+    assert [row.grade for row in graded(spark, model, ["calm words", "zurk"])] == [0, 1]
+
+
 def test_severity_rises_through_the_grades(spark, model):
     found = graded(spark, model, [f"{words[0].upper()}, {prose(-5)}" for words in INSULTS])
     assert [row.grade for row in found] == [0, 1, 2, 3]

@@ -22,7 +22,9 @@ from tributary.llm.batches import binary_array, edges, flat_bytes, list_array, s
 from tributary.llm.optimize import Adam, sigmoid
 from tributary.llm.sampling import labelled_sample
 from tributary.llm.words import BATCH_BYTES, Hasher
-from tributary.session import materialize
+from tributary.operators.pruning import KeySet
+from tributary.operators.relational import union_all
+from tributary.session import materialize, scratch
 
 STEM_LENGTHS = (4, 6)
 REPEATS = (1, 2, 4)
@@ -47,32 +49,32 @@ class SeverityModel:
         label: str = "toxic",
         split_top_grade: int = 1,
         max_examples: int = 20_000,
-        max_features: int = 2048,
+        features_per_round: int = 2048,
         penalty: float = 0.5,
     ) -> Self:
         """Learn the grades in ``labels``, whole numbers from 0 for harmless, from ``docs``.
 
         Where labels are mere flags, ``split_top_grade`` makes grades of them: a first fit ranks
-        the documents of the highest grade, which are then cut into that many equal bands.
+        the documents of the highest grade, which are then cut into that many equal bands. Documents
+        that tie at a cut all go to the lower band, so a band may stay empty.
 
-        Training sees a :func:`labelled_sample` of at most ``max_examples`` whole documents. Spark
-        counts their features and picks the ``max_features`` that rise most clearly with the grade;
-        only the presence of those is gathered. An L1 ``penalty`` takes most weights to zero.
-        Without two different grades to learn from, every text gets grade 0.
+        Training sees a :func:`labelled_sample` of at most ``max_examples`` whole documents, and
+        every feature that rises with the grade, however many there are. An L1 ``penalty`` selects
+        among them by :func:`_fit_in_rounds`. Other columns are ignored. Without two different
+        grades to learn from, every text gets grade 0.
         """
-        examples = materialize(_feature_sets(labelled_sample(docs, labels, label, max_examples)))
-        features = _telling_features(examples, max_features)
-        rows, columns, grades = _design(examples, features)
-        if len(np.unique(grades)) < 2:
-            return cls(features[:0], np.zeros(0), np.array([np.inf]))
-        weights, thresholds = fit_ordinal(rows, columns, grades, len(features), penalty)
-        if split_top_grade > 1:
-            top = grades == grades.max()
-            evidence = np.bincount(rows, weights[columns], len(grades))[top]
-            cuts = np.quantile(evidence, np.arange(1, split_top_grade) / split_top_grade)
-            grades[top] += np.searchsorted(cuts, evidence)
-            weights, thresholds = fit_ordinal(rows, columns, grades, len(features), penalty)
-        return cls(features[weights > 0], weights[weights > 0], thresholds)
+        with scratch():
+            sample = labelled_sample(docs, labels, label, max_examples)
+            examples = materialize(_feature_sets(sample))
+            counts = dict(examples.groupBy("grade").count().collect())
+            if len(counts) < 2:
+                return cls(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf]))
+            examples = materialize(_with_telling_features(examples, counts))
+            model = _fit_in_rounds(examples, np.zeros(0, np.int64), features_per_round, penalty)
+            if split_top_grade == 1:
+                return model
+            banded = materialize(_in_bands(examples, model, max(counts), split_top_grade))
+            return _fit_in_rounds(banded, model.features, features_per_round, penalty)
 
     def severity(self, text: Column | str, min_probability: float = 0.5) -> Column:
         """A whole text's ``expected_severity``, ``grade`` and ``toxic_probability``.
@@ -141,14 +143,64 @@ def _feature_sets(sample: DataFrame) -> DataFrame:
             features = list_array(*text_features(batch["text"], hasher))
             yield pa.record_batch({"grade": batch["label"], "features": features})
 
-    return sample.where("label >= 0").mapInArrow(split, "grade int, features array<long>")
+    examples = sample.where("label >= 0").mapInArrow(split, "grade int, features array<long>")
+    return examples.withColumn("example", F.monotonically_increasing_id())
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose documents are most clearly above one of the thresholds."""
-    counts = dict(examples.groupBy("grade").count().collect())
-    if len(counts) < 2:
-        return np.zeros(0, np.int64)
+def _fit_in_rounds(
+    examples: DataFrame, features: np.ndarray, features_per_round: int, penalty: float
+) -> SeverityModel:
+    """Fit over all the examples' features while holding only a working set, first ``features``.
+
+    A weight stays at zero unless the likelihood pulls on it harder than the penalty does. After
+    each fit the executors therefore sum that pull for every feature not yet tried. The strongest
+    join those that have kept a weight, until no other feature would get one.
+    """
+    tried = features
+    while True:
+        weights, thresholds = fit_ordinal(*_design(examples, features), len(features), penalty)
+        model = SeverityModel(features[weights > 0], weights[weights > 0], thresholds)
+        known = examples.sparkSession.createDataFrame(pa.table({"feature": tried}))
+        untried = _pulled_features(examples, model, penalty).join(known, "feature", "left_anti")
+        strongest = untried.orderBy(F.desc("clarity"), "feature").limit(features_per_round)
+        if not len(new := strongest.toArrow()["feature"].to_numpy()):
+            return model
+        features, tried = np.append(model.features, new), np.append(tried, new)
+
+
+def _pulled_features(examples: DataFrame, model: SeverityModel, penalty: float) -> DataFrame:
+    """Each ``feature`` whose gradient of the log-likelihood beats the penalty, and how clearly."""
+    cuts, evidence = F.lit([-np.inf, *model.thresholds.tolist(), np.inf]), F.col("evidence")
+    lower, upper = (1 / (1 + F.exp(evidence - cuts[F.col("grade") + it])) for it in (0, 1))
+    pulls = examples.withColumn("evidence", _evidence(model)).withColumn("pull", lower + upper - 1)
+    clarity = ((F.sum("pull") - penalty) / F.sqrt(F.count("*"))).alias("clarity")
+    uses = pulls.select(F.explode("features").alias("feature"), "pull")
+    return uses.groupBy("feature").agg(clarity).where("clarity > 0")
+
+
+def _evidence(model: SeverityModel) -> Column:
+    """The summed weights of each example's ``features``."""
+
+    @F.arrow_udf("double")
+    def evidence(lists: pa.Array) -> pa.Array:
+        bounds = edges(lists.value_lengths().to_numpy())
+        rows, columns = _presence(lists.flatten().to_numpy(), bounds, model.features)
+        return pa.array(np.bincount(rows, model.weights[columns], len(lists)), pa.float64())
+
+    return evidence("features")
+
+
+def _in_bands(examples: DataFrame, model: SeverityModel, grade: int, bands: int) -> DataFrame:
+    """The examples with one ``grade`` cut into several, by the evidence that the model finds."""
+    weighed, is_cut = examples.withColumn("evidence", _evidence(model)), F.col("grade") == grade
+    shares = [band / bands for band in range(1, bands)]
+    [cuts] = weighed.where(is_cut).agg(F.percentile("evidence", shares)).first()
+    passed = sum((is_cut & (F.col("evidence") > cut)).cast("int") for cut in cuts)
+    return weighed.select((F.col("grade") + passed).alias("grade"), "features")
+
+
+def _with_telling_features(examples: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """The examples with just the features whose documents are clearly above some threshold."""
 
     def excess(grade: int) -> Column:
         share = sum(counts[other] for other in counts if other > grade) / sum(counts.values())
@@ -156,10 +208,12 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         return (above - documents * share) / F.sqrt(documents * share * (1 - share))
 
     greatest = F.array_max(F.array(*map(excess, sorted(counts)[:-1]))).alias("excess")
-    uses = examples.select("grade", F.explode("features").alias("feature"))
+    uses = examples.select("example", "grade", F.explode("features").alias("feature"))
     scored = uses.groupBy("feature").agg(greatest, F.count("*").alias("documents"))
     telling = scored.where((F.col("excess") >= MIN_EXCESS) & (F.col("documents") > 1))
-    return telling.orderBy(F.desc("excess"), "feature").limit(limit).toArrow()["feature"].to_numpy()
+    kept = KeySet.of(telling.select("feature")).select_from(uses)
+    per_example = union_all([kept, examples.drop("features")]).groupBy("example", "grade")
+    return per_example.agg(F.collect_list("feature").alias("features")).drop("example")
 
 
 def _design(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
