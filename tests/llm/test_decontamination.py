@@ -82,6 +82,19 @@ def test_reordered_and_scattered_passages_add_up(spark):
     assert match.tiles == [(0, 13, 6), (10, 19, 6), (20, 3, 6)]
 
 
+def test_a_short_item_matches_only_where_it_stands_whole(spark):
+    items = [(1, "Red fox jumps"), (2, "zyzzyva"), (3, " ".join(ITEM)), (4, "?")]
+    rows = [
+        (1, "red fox jumps"),
+        (2, f"{' '.join(ITEM)} red, FOX jumps zyzzyva"),
+        (3, "jumps red fox"),
+        (4, "jumps and red fox never jumps"),
+    ]
+    found = benchmark_matches(documents(spark, rows).coalesce(1), items_of(spark, items))
+    pairs = [(1, 1, 1.0), (2, 1, 1.0), (2, 2, 1.0), (2, 3, 1.0)]
+    assert_rows(found.select("doc_id", "item_id", "coverage"), pairs)
+
+
 @pytest.mark.parametrize(("common_uses", "cells"), [(1, 1 << 22), (1000, 1)])
 def test_stock_phrases_and_a_full_filter_lose_no_match(spark, monkeypatch, common_uses, cells):
     monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", cells)
@@ -122,8 +135,8 @@ def test_copies_of_a_leak_and_of_its_item_are_tiled_once(spark, monkeypatch):
 def test_odd_rows_go_only_if_they_hold_an_item(spark):
     item, long_text = " ".join(ITEM), prose(1, 100_000)
     items = items_of(spark, [(None, item), (None, item), (2, None), (3, ""), (4, "far too short")])
-    kept = [(1, None), (2, ""), (3, long_text), (4, "far too short"), (None, "fine"), (6, "fine")]
-    gone = [(5, f"{long_text} {item}"), (6, item), (6, item), (None, item)]
+    kept = [(1, None), (2, ""), (3, long_text), (4, "too short"), (None, "fine"), (6, "fine")]
+    gone = [(5, f"{long_text} {item}"), (6, item), (6, item), (None, item), (7, "far too short")]
     result = drop_contaminated(documents(spark, [*gone, *kept]), items)
     assert_rows(result, [(*row, *CLASHING) for row in kept])
 

@@ -1,6 +1,7 @@
 """Finding documents that hold a benchmark's test items, even with their passages reordered.
 
-1. Every run of ``min_match`` words of an item is a seed. The seeds fill a filter of bounded size.
+1. Every run of ``min_match`` words of an item is a seed, and a shorter item is one as a whole. The
+   seeds fill a filter of bounded size.
 2. One pass over the corpus keeps, of each document, only the words under seeds that pass the
    filter. Every tile lies in this excerpt, so no text is read twice or shuffled.
 3. Equal excerpts become one, as do equal items, so a leak is measured once however often it was
@@ -52,9 +53,10 @@ def benchmark_matches(
     that tells apart rows of one id, ``item_id``, ``coverage`` and the ``tiles`` as word positions,
     longest first.
 
-    Null and empty texts, and items of fewer than ``min_match`` words, match nothing. Null ids are
-    carried through, repeated rows give one pair, other columns are ignored, and an empty table on
-    either side gives no pairs. ``common_uses`` changes only the work, never the result.
+    An item of fewer than ``min_match`` words matches wherever it stands whole, so leave out items
+    that are everyday phrases. Null and empty texts match nothing. Null ids are carried through,
+    repeated rows give one pair, other columns are ignored, and an empty table on either side gives
+    no pairs. ``common_uses`` changes only the work, never the result.
     """
     tiled, places, names = _tiling(docs, benchmark, min_match, min_coverage, common_uses)
 
@@ -110,13 +112,15 @@ def _tiling(
             rows = batch.select(["excerpt", "item"]).to_pylist()
             for row, *lists in zip(rows, batch["item_words"], batch["words"]):
                 item, words = (values.values.to_numpy() for values in lists)
-                row["tiles"] = greedy_tiles(item, words, min_match, hasher)
+                row["tiles"] = greedy_tiles(item, words, min(min_match, len(item)), hasher)
                 row["coverage"] = sum(tile.length for tile in row["tiles"]) / len(item)
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     listed = materialize(_items(benchmark, min_match))
     items = materialize(listed.drop("item_id").distinct())
-    places = materialize(_excerpts(docs, _seed_filter(items), min_match))
+    seed_width = F.nullif(F.least(F.size("item_words"), F.lit(min_match)), F.lit(0))
+    [widths] = items.agg(F.collect_set(seed_width)).first()
+    places = materialize(_excerpts(docs, _seed_filter(items), widths or [min_match]))
     excerpts = materialize(places.select("excerpt", "seeds", "words").distinct())
     pairs = _candidates(excerpts, items, min_match, min_coverage, common_uses)
     both = pairs.join(items.drop("seeds"), "item").join(excerpts.drop("seeds"), "excerpt")
@@ -131,14 +135,15 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
         hasher = Hasher()
         for batch in sized(batches, "text", BATCH_BYTES):
             words, bounds = hasher.words(batch["text"])
-            seeds = hasher.windows(words, min_match)
-            starts = _within_texts(np.arange(len(seeds)), bounds, min_match)
+            widths = np.repeat(np.minimum(np.diff(bounds), min_match), np.diff(bounds))
+            starts = _within_texts(np.arange(len(words)), bounds, widths)
+            seeds = hasher.stretches(words.view(np.uint64), starts, starts + widths[starts])
             yield pa.record_batch(
                 {
                     "item_id": batch["item_id"],
                     "item": _digests(np.split(words, bounds[1:-1])),
                     "item_words": list_array(words, bounds),
-                    "seeds": list_array(seeds[starts], np.searchsorted(starts, bounds)),
+                    "seeds": list_array(seeds, np.searchsorted(starts, bounds)),
                 }
             )
 
@@ -162,7 +167,7 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return cells
 
 
-def _excerpts(docs: DataFrame, cells: np.ndarray, min_match: int) -> DataFrame:
+def _excerpts(docs: DataFrame, cells: np.ndarray, widths: list[int]) -> DataFrame:
     """For each document with a seed that passes the filter: those seeds and the words under them.
 
     Stretches of words are parted by a zero, which keeps a tile from running into the next.
@@ -170,18 +175,26 @@ def _excerpts(docs: DataFrame, cells: np.ndarray, min_match: int) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(cells)
 
+    def hits_of(words: np.ndarray, bounds: np.ndarray, width: int, hasher: Hasher) -> np.ndarray:
+        """A row of start, stop and seed for each passing window of one width."""
+        seeds = hasher.windows(words, width)
+        starts = _within_texts(_passing(seeds, shared.value), bounds, width)
+        return np.column_stack([starts, starts + width, seeds[starts]])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in sized(batches, "text", BATCH_BYTES):
             words, bounds = hasher.words(batch["text"])
-            seeds = hasher.windows(words, min_match)
-            hits = _within_texts(_passing(seeds, shared.value), bounds, min_match)
-            rows, firsts = np.unique(np.searchsorted(bounds, hits, "right") - 1, return_index=True)
+            hits = np.concatenate([hits_of(words, bounds, width, hasher) for width in widths])
+            hits = hits[np.argsort(hits[:, 0], kind="stable")]
+            owners = np.searchsorted(bounds, hits[:, 0], "right") - 1
+            rows, firsts = np.unique(owners, return_index=True)
             found = {"seeds": [], "words": [], "positions": []}
             for row, own in zip(rows, np.split(hits, firsts[1:])):
-                covered = np.unique(own[:, None] + np.arange(min_match))
+                starts, stops, seeds = np.hsplit(own, 3)
+                covered = np.unique(np.minimum(starts + np.arange(max(widths)), stops - 1))
                 gaps = np.flatnonzero(np.diff(covered) > 1) + 1
-                found["seeds"].append(np.unique(seeds[own]))
+                found["seeds"].append(np.unique(seeds))
                 found["words"].append(np.insert(words[covered], gaps, 0))
                 found["positions"].append(np.insert(covered - bounds[row], gaps, -1))
             if len(rows):
@@ -248,6 +261,6 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _within_texts(starts: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+def _within_texts(starts: np.ndarray, bounds: np.ndarray, width: int | np.ndarray) -> np.ndarray:
     """The starts of those windows that do not run from one text into the next."""
     return starts[starts + width <= bounds[np.searchsorted(bounds, starts, "right")]]
