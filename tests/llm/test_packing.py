@@ -6,13 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import documents, prose, stored_rows
+from tests.llm.support import documents, prose, stored_rows, with_clashing_columns
 from tests.support import frame, plan_of
 from tributary.llm.jobs import pack_conversations, pack_documents
 from tributary.llm.packing import (
     Limits,
     Piece,
     fill_bins,
+    pack_dialogues,
     pack_examples,
     pack_stream,
     placed_pieces,
@@ -21,7 +22,30 @@ from tributary.llm.tokens import Encoder
 
 
 def example(doc_id, length, prompt_tokens=0):
-    return Piece(doc_id, 0, np.arange(length, dtype="<u4"), prompt_tokens, length)
+    ids = np.arange(length, dtype="<u4")
+    return Piece(doc_id, 0, ids, ids >= prompt_tokens, length)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 16), st.integers(1, 16)), min_size=16, max_size=16))
+def test_bins_are_those_of_the_heuristic_tried_piece_by_piece(sizes):
+    limits, expected = Limits(32, 4, 16), []
+    waiting = [example(n, prompt + answer, prompt) for n, (prompt, answer) in enumerate(sizes)]
+    found = [[piece.doc_id for piece in held] for held in fill_bins(waiting, limits, None)]
+    scarcity = [sum(it.demand[d] for it in waiting) / len(waiting) / limits[d] for d in range(3)]
+
+    def dot_product(piece):
+        return sum(scarcity[d] * piece.demand[d] * room[d] / limits[d] ** 2 for d in range(3))
+
+    while waiting:
+        room = list(limits)
+        expected.append([])
+        while fitting := [it for it in waiting if all(it.demand[d] <= room[d] for d in range(3))]:
+            best = max(fitting, key=dot_product)
+            expected[-1].append(best.doc_id)
+            waiting = [it for it in waiting if it is not best]
+            room = [room[d] - best.demand[d] for d in range(3)]
+    assert found == expected
 
 
 @settings(deadline=None)
@@ -35,7 +59,7 @@ def test_every_id_is_placed_once_within_all_limits(sizes, limits, max_gap, pool_
     examples = [example(n, prompt + answer, prompt) for n, (prompt, answer) in enumerate(sizes)]
     placed = defaultdict(list)
     for held in pack_stream(examples, limits, max_gap, pool_size):
-        loss = sum((piece.ids >= piece.prompt_tokens).sum() for piece in held)
+        loss = sum((piece.ids >= sizes[piece.doc_id][0]).sum() for piece in held)
         assert 0 < sum(len(piece.ids) for piece in held) <= limits.tokens
         assert len(held) <= limits.segments
         assert loss == sum(piece.loss_tokens for piece in held) <= limits.loss_tokens
@@ -75,6 +99,38 @@ def test_prompts_are_packed_with_their_answers_and_bear_no_loss(spark, plain_ids
     }
 
 
+def test_conversations_are_packed_whole_with_loss_on_their_answers(spark, plain_ids):
+    # These conversations are made up for the test.
+    said = {
+        1: [("system", "be brief"), ("user", "hi"), ("assistant", "hello"), ("user", "bye")],
+        2: [(None, None), ("assistant", "")],
+        3: [("user", prose(1, 30)), ("assistant", prose(2, 40))] * 2,
+    }
+    rows = [(it, n * 9000 or None, *turn) for it in said for n, turn in enumerate(said[it])]
+    schema = "conv_id long, turn long, role string, text string"
+    turns = with_clashing_columns(frame(spark, schema, [(None, 0, "user", "no id"), *rows[::-1]]))
+    found = defaultdict(dict)
+    for sequence in pack_dialogues(turns, Encoder(), 9, Limits(64, 3, 24)).collect():
+        mask = np.unpackbits(np.frombuffer(sequence.loss_mask, np.uint8)).astype(bool)
+        tokens = list(zip(np.frombuffer(sequence.ids, "<u4").tolist(), mask.tolist(), strict=True))
+        assert mask.sum() == sequence.loss_tokens <= 24 and not mask[sequence.n_tokens :].any()
+        for piece in sequence.pieces:
+            found[piece.doc_id][piece.start] = tokens[piece.offset : piece.offset + piece.length]
+    assert [len(found[it]) > 1 for it in said] == [False, False, True]
+    for conv_id, own in said.items():
+        expected = []
+        for role, text in own:
+            expected += [(it, False) for it in plain_ids(f"{role or ''}\n")]
+            expected += [(it, role == "assistant") for it in (*plain_ids(text), 9)]
+        assert [it for _, tokens in sorted(found[conv_id].items()) for it in tokens] == expected
+
+
+def test_a_sequence_may_stay_unpadded_at_a_power_of_two(spark):
+    docs = documents(spark, [(length, " the" * (length - 1)) for length in (7, 8, 9)])
+    packed = pack_examples(docs, Encoder(), 0, Limits(16, 1), keep_powers_of_two=True).collect()
+    assert {it.n_tokens: len(it.ids) // 4 for it in packed} == {7: 16, 8: 8, 9: 16}
+
+
 def test_every_odd_row_is_an_example(spark, plain_ids):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, prose(0, 40_000))]
     pieces = placed_pieces(pack_examples(documents(spark, rows), Encoder(), 0))

@@ -16,7 +16,7 @@ from tributary.llm.decontamination import contaminated_documents
 from tributary.llm.language import LanguageModel
 from tributary.llm.lexical_search import rank_documents
 from tributary.llm.line_dedup import apply_bitmaps, keep_bitmaps
-from tributary.llm.packing import Limits, pack_examples, placed_pieces
+from tributary.llm.packing import Limits, pack_dialogues, pack_examples, placed_pieces
 from tributary.llm.pivot_search import PivotIndex
 from tributary.llm.prefix_trie import PrefixTrie
 from tributary.llm.quality import QualityModel
@@ -27,8 +27,6 @@ from tributary.llm.tokens import Encoder
 from tributary.llm.toxicity import SeverityModel
 from tributary.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tributary.llm.warc import read_warc, write_warc
-from tributary.operators.ordering import with_previous
-from tributary.operators.relational import latest
 from tributary.session import new_folder
 
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
@@ -73,7 +71,9 @@ def archive_pages(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 def packing_report(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Pack ``docs`` into sequences of 1,024 tokens, and give each piece's place and checksum."""
-    sequences = pack_examples(docs, Encoder(vocabulary), end_id=0, limits=Limits(1024), max_gap=8)
+    sequences = pack_examples(
+        docs, Encoder(vocabulary), end_id=0, limits=Limits(1024), max_gap=8, keep_powers_of_two=True
+    )
     checksum = F.crc32("ids").alias("ids_crc32")
     return placed_pieces(sequences).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -91,16 +91,12 @@ def pack_conversations(
     vocabulary: str | None = None,
     limits: Limits = Limits(tokens=2048, segments=8, loss_tokens=1664),
 ) -> DataFrame:
-    """Pack every assistant turn, with the turn before it as its prompt, for instruction tuning.
+    """Pack whole conversations for instruction tuning, with loss on the assistant's turns alone.
 
-    Only answers bear loss, and no example that fits a sequence is cut. A piece's ``doc_id`` is its
-    conversation. Turns without a number are left out, and a repeated turn counts once.
+    No conversation that fits a sequence is cut. A piece's ``doc_id`` is its conversation.
     """
-    rows = corpus_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
-    turns = latest(rows.dropna(subset="turn"), ["conv_id", "turn"], ["role", "text"])
-    answers = with_previous(turns, ["conv_id"], "turn", ["text"]).where("role = 'assistant'")
-    examples = answers.withColumnRenamed("conv_id", "doc_id")
-    return pack_examples(examples, Encoder(vocabulary), 0, limits, prompt="previous_text")
+    turns = corpus_table(spark, data_dir, "conversations")
+    return pack_dialogues(turns, Encoder(vocabulary), 0, limits)
 
 
 def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:

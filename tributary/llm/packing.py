@@ -7,24 +7,26 @@ that is left.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tributary.llm.batches import binary_array, sized
+from tributary.functions.columns import floor_div
+from tributary.llm.batches import edges, spans
 from tributary.llm.tokens import BATCH_BYTES, ID_TYPE, Encoder, share
+from tributary.operators.ordering import with_position
 
 ID_BYTES = ID_TYPE.itemsize
 SEQUENCE_SCHEMA = (
-    "n_tokens long, loss_tokens long, ids binary, pieces array<struct<doc_id: long, start: long, "
-    "length: long, offset: long, loss_tokens: long, doc_tokens: long>>"
+    "n_tokens long, loss_tokens long, ids binary, loss_mask binary, pieces array<struct<"
+    "doc_id: long, start: long, length: long, offset: long, loss_tokens: long, doc_tokens: long>>"
 )
 
 
@@ -37,17 +39,17 @@ class Limits(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """A stretch of an example's ids. The example's first ``prompt_tokens`` ids bear no loss."""
+    """A stretch of an example's ids, and for each whether it ``bears_loss``."""
 
     doc_id: int | None
     start: int
     ids: np.ndarray
-    prompt_tokens: int
+    bears_loss: np.ndarray
     doc_tokens: int
 
     @property
     def loss_tokens(self) -> int:
-        return max(0, self.start + len(self.ids) - max(self.start, self.prompt_tokens))
+        return int(np.count_nonzero(self.bears_loss))
 
     @property
     def demand(self) -> tuple[int, int, int]:
@@ -55,9 +57,11 @@ class Piece(NamedTuple):
 
     def cut(self, tokens: int, loss_tokens: int) -> tuple[Self, Self]:
         """The longest head within both limits, and the rest."""
-        length = min(tokens, max(0, self.prompt_tokens - self.start) + loss_tokens)
-        head = self._replace(ids=self.ids[:length].copy())
-        return head, self._replace(start=self.start + length, ids=self.ids[length:])
+        bearing = np.flatnonzero(self.bears_loss[:tokens])
+        at = int(bearing[loss_tokens]) if len(bearing) > loss_tokens else tokens
+        head = self._replace(ids=self.ids[:at].copy(), bears_loss=self.bears_loss[:at].copy())
+        rest = self._replace(ids=self.ids[at:], bears_loss=self.bears_loss[at:])
+        return head, rest._replace(start=self.start + at)
 
 
 def pack_examples(
@@ -69,6 +73,7 @@ def pack_examples(
     max_gap: int | None = None,
     pad_id: int = 0,
     pool_size: int = 1024,
+    keep_powers_of_two: bool = False,
 ) -> DataFrame:
     """Pack each ``doc_id`` and ``text`` into sequences that keep all ``limits`` at once.
 
@@ -78,13 +83,65 @@ def pack_examples(
     with more padding than that is then topped up with the head of a piece.
 
     Returns one row per sequence: a unique ``sequence_id``, ``ids`` as little-endian unsigned
-    32-bit integers padded with ``pad_id``, and ``pieces``. The last ``loss_tokens`` of a piece
-    bear loss. Each task packs its own rows, ``pool_size`` pieces at a time, so nothing is shuffled
+    32-bit integers, a ``loss_mask`` of one bit for each, highest first, and ``pieces``. Sequences
+    are padded with ``pad_id``, except that with ``keep_powers_of_two`` one of such a length stays
+    as it is. Each task packs its own rows, ``pool_size`` pieces at a time, so nothing is shuffled
     and memory does not grow with the data.
 
     A null text or prompt is empty. Every row is an example, whether its id is null or repeated.
     Ties go to the piece that came first, other columns are ignored, and no rows give no sequences.
     """
+    prompts = [_part(F.col(prompt), F.lit(False), ends=False)] if prompt else []
+    parts = F.array(*prompts, _part(F.col("text"), F.lit(True), ends=True))
+    rows = examples.select(F.col("doc_id").cast("long").alias("doc_id"), parts.alias("parts"))
+    return _pack(rows, encoder, end_id, limits, max_gap, pad_id, pool_size, keep_powers_of_two)
+
+
+def pack_dialogues(
+    turns: DataFrame,
+    encoder: Encoder,
+    end_id: int,
+    limits: Limits = Limits(),
+    learned_role: str = "assistant",
+    **options: int,
+) -> DataFrame:
+    """Pack whole conversations as :func:`pack_examples` does, with ``conv_id`` as ``doc_id``.
+
+    Each turn is its ``role`` on a line of its own, its ``text`` and ``end_id``. Only the texts and
+    ends of the ``learned_role`` bear loss, so every answer is learned with all that came before it.
+
+    Every row is a turn. Turns go by ``turn``, null first, then by role and text, and a null role or
+    text is empty. Rows without a ``conv_id`` are left out. A conversation of more turns than a
+    sequence has tokens, which has to be cut anyway, becomes several examples.
+    """
+    rows = turns.select(F.col("conv_id").cast("long").alias("doc_id"), "turn", "role", "text")
+    rows = rows.dropna(subset="doc_id").fillna("", ["role", "text"])
+    numbered = with_position(rows, ["doc_id"], ["turn", "role", "text"], "position")
+    spoken = F.array(
+        _part(F.concat("role", F.lit("\n")), F.lit(False), ends=False),
+        _part(F.col("text"), F.col("role") == learned_role, ends=True),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", spoken.alias("parts"))))
+    examples = numbered.groupBy("doc_id", floor_div(F.col("position") - 1, limits.tokens))
+    whole = examples.agg(F.flatten(in_order["parts"]).alias("parts")).select("doc_id", "parts")
+    return _pack(whole, encoder, end_id, limits, **options)
+
+
+def _part(text: Column, bears_loss: Column, ends: bool) -> Column:
+    """A text that is encoded on its own. If it ``ends``, the end id follows as part of it."""
+    return F.struct(text.alias("text"), bears_loss.alias("bears_loss"), F.lit(ends).alias("ends"))
+
+
+def _pack(
+    examples: DataFrame,
+    encoder: Encoder,
+    end_id: int,
+    limits: Limits,
+    max_gap: int | None = None,
+    pad_id: int = 0,
+    pool_size: int = 1024,
+    keep_powers_of_two: bool = False,
+) -> DataFrame:
     if min(limits) < 1:
         raise ValueError(f"Every limit must be at least 1: {limits}")
     own_encoder = share(examples.sparkSession, encoder)
@@ -94,11 +151,10 @@ def pack_examples(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = pack_stream(_encoded(batches, own_encoder(), end_id), limits, max_gap, pool_size)
         for some in batched(bins, 1 + BATCH_BYTES // padding.nbytes):
-            yield pa.RecordBatch.from_pylist([_row(held, padding) for held in some], arrow_schema)
+            rows = [_row(held, padding, keep_powers_of_two) for held in some]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    prompts = [F.col(prompt).alias("prompt")] if prompt else []
-    rows = examples.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *prompts)
-    sequences = rows.mapInArrow(pack, SEQUENCE_SCHEMA)
+    sequences = examples.mapInArrow(pack, SEQUENCE_SCHEMA)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
@@ -158,27 +214,33 @@ def fill_bins(pieces: list[Piece], limits: Limits, max_gap: int | None) -> Itera
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
-    for batch in sized(batches, "text", BATCH_BYTES):
-        examples = binary_array(*encoder.encode(batch["text"], end_id))
-        prompt_tokens = [0] * len(batch)
-        if "prompt" in batch.schema.names:
-            ids, bounds = encoder.encode(batch["prompt"])
-            examples = pc.binary_join_element_wise(binary_array(ids, bounds), examples, b"")
-            prompt_tokens = np.diff(bounds).tolist()
-        for doc_id, example, free in zip(batch["doc_id"].to_pylist(), examples, prompt_tokens):
-            ids = np.frombuffer(example.as_py(), ID_TYPE)
-            yield Piece(doc_id, 0, ids, free, len(ids))
-
-
-def _row(held: list[Piece], padding: np.ndarray) -> dict:
+    for batch in batches:
+        texts, bears_loss, ends = batch["parts"].flatten().flatten()
+        own_parts = edges(batch["parts"].value_lengths().to_numpy())
+        sizes = np.diff(edges(pc.binary_length(texts).fill_null(0).to_numpy() + 64)[own_parts])
+        for span in spans(sizes, BATCH_BYTES):
+            parts = slice(own_parts[span.start], own_parts[span.stop])
+            ids, bounds = encoder.encode(texts[parts])
+            is_ended = np.asarray(ends[parts])
+            ids, bounds = np.insert(ids, bounds[1:][is_ended], end_id), bounds + edges(is_ended)
+            mask = np.repeat(np.asarray(bears_loss[parts]), np.diff(bounds))
+            starts = bounds[own_parts[span.start : span.stop + 1] - parts.start].tolist()
+            for doc_id, (start, stop) in zip(batch["doc_id"][span].to_pylist(), pairwise(starts)):
+                yield Piece(doc_id, 0, ids[start:stop], mask[start:stop], stop - start)
+
+
+def _row(held: list[Piece], padding: np.ndarray, keep_powers_of_two: bool) -> dict:
     pieces, offset = [], 0
     for piece in held:
         place = piece.doc_id, piece.start, len(piece.ids), offset
         pieces.append((*place, piece.loss_tokens, piece.doc_tokens))
         offset += len(piece.ids)
+    padding = padding[:0] if keep_powers_of_two and offset.bit_count() == 1 else padding[offset:]
+    mask = np.concatenate([*(piece.bears_loss for piece in held), np.zeros(len(padding), bool)])
     return {
         "n_tokens": offset,
-        "loss_tokens": sum(piece.loss_tokens for piece in held),
-        "ids": b"".join([*(piece.ids for piece in held), padding[offset:]]),
+        "loss_tokens": np.count_nonzero(mask),
+        "ids": b"".join([*(piece.ids for piece in held), padding]),
+        "loss_mask": np.packbits(mask).tobytes(),
         "pieces": pieces,
     }
