@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, work_of
 from tributary.llm import annuli
 from tributary.llm.jobs import search_embeddings
 from tributary.llm.pivot_search import PivotIndex
@@ -40,6 +40,17 @@ def test_unusable_vectors_take_no_part_and_few_rows_give_few_results(spark):
     assert_rows(PivotIndex.build(vectors).search(vectors), brute_force(rows, rows, 10))
 
 
+def test_the_shuffle_of_queries_does_not_grow_with_the_number_of_pivots(spark):
+    rows = list(enumerate(np.random.default_rng(0).integers(-99, 99, (10_000, 16)).tolist()))
+    index = PivotIndex.build(vectors_of(spark, rows))
+    found = index.search(vectors_of(spark, rows[:1]), k=1)
+    volumes = index.volumes.max() + 1
+    # Beside the shards, each volume gets the query once and answers it once.
+    assert work_of(found)["shuffled"] - index.shards.count() <= 2 * volumes + 1
+    assert len(index.pivots) > 40
+    assert_rows(found, brute_force(rows[:1], rows, 1))
+
+
 def test_an_empty_index_finds_nothing(spark):
     index = PivotIndex.build(vectors_of(spark, []))
     assert index.search(vectors_of(spark, [(1, [1, 2])])).count() == 0

@@ -4,10 +4,15 @@ Each vector is keyed by its nearest pivot and its distance from it. Sorted by th
 of a pivot form annuli. The triangle inequality bounds how near a query can be to anything in an
 annulus, and so how high it can score there. A query first searches around its own pivot. The k-th
 score found there is its floor, and it then visits only the pivots and annuli that can reach it.
+
+The sorted index is cut into *volumes* of about equal size, each of which one task holds. A query is
+sent once to each volume that it has to visit, however many pivots lie in it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -20,12 +25,14 @@ from tributary.functions.columns import finite
 from tributary.llm.annuli import ceilings, expand_annuli
 from tributary.llm.batches import list_array
 from tributary.llm.sampling import first_drawn
+from tributary.operators.relational import union_all
 from tributary.session import materialize
 
 SAMPLE_PER_PIVOT = 16
 SAMPLE_VALUES = 1 << 22
 LLOYD_STEPS = 4
 BLOCK_ROWS = 1024
+VALUES_PER_VOLUME = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -33,13 +40,14 @@ class PivotIndex:
     """``shards`` holds every vector, in rows of consecutive annuli of one pivot.
 
     ``radii`` and ``longest`` hold, for each of the ``pivots``, the greatest distance from it and
-    the greatest length among its vectors.
+    the greatest length among its vectors, and ``volumes`` the first and last that hold any of them.
     """
 
     shards: DataFrame
     pivots: np.ndarray
     radii: np.ndarray
     longest: np.ndarray
+    volumes: np.ndarray
     number: str
 
     @classmethod
@@ -60,11 +68,15 @@ class PivotIndex:
         drawn = first_drawn(rows, "vec_id", wanted * SAMPLE_PER_PIVOT, count)
         sample = _matrix(drawn.toArrow()["vector"].combine_chunks(), width)
         pivots = _fit_pivots(sample.astype(float), wanted)
-        shards = materialize(_into_shards(rows, pivots, shard_size, number))
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, -(-count * width // VALUES_PER_VOLUME))
+        shards = materialize(_into_shards(rows, pivots, shard_size, tasks, number))
         radii, longest = np.full(len(pivots), np.nan), np.full(len(pivots), np.nan)
-        for pivot, radius, length in shards.groupBy("pivot").max("radius", "longest").collect():
-            radii[pivot], longest[pivot] = radius, length
-        return cls(shards, pivots, radii, longest, number)
+        volumes = np.full((len(pivots), 2), -1)
+        extents = F.max("radius"), F.max("longest"), F.min("volume"), F.max("volume")
+        for pivot, radius, length, *held_by in shards.groupBy("pivot").agg(*extents).collect():
+            radii[pivot], longest[pivot], volumes[pivot] = radius, length, held_by
+        return cls(shards, pivots, radii, longest, volumes, number)
 
     def search(self, queries: DataFrame, k: int = 10, annulus_size: int = 256) -> DataFrame:
         """The ``k`` highest inner products of each query, or all there are.
@@ -72,7 +84,8 @@ class PivotIndex:
         ``queries`` has the columns of the indexed table and is cleaned in the same way. Returns
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. A query never finds its own id, and
         ties go to the smaller ``vec_id``. Each indexed row is a candidate, repeated or not; of
-        queries that share an id, the least vector is asked.
+        queries that share an id, the least vector is asked. An integer score that does not fit in
+        64 bits fails the search with an ``OverflowError``, rather than be ranked wrongly.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -90,38 +103,70 @@ class PivotIndex:
     def _visit(self, queries: DataFrame, at_home: bool, k: int, annulus_size: int) -> DataFrame:
         """Send blocks of queries to their own pivot, or to the others in reach, and search."""
         context = queries.sparkSession.sparkContext
-        shared = context.broadcast((self.pivots, self.radii, self.longest))
+        shared = context.broadcast((self.pivots, self.radii, self.longest, self.volumes))
+
+        def goes_to(pivot: int, parcel: dict[str, np.ndarray]) -> np.ndarray:
+            pivots, radii, longest, _ = shared.value
+            reach = ceilings(parcel["queries"], pivots[pivot], 0.0, radii[pivot], longest[pivot])
+            return ((parcel["homes"] == pivot) == at_home) & (reach[:, 0] >= parcel["floors"])
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pivots, radii, longest = shared.value
+            pivots, _, _, volumes = shared.value
             for block in _blocks(batches):
-                vectors = _matrix(block["vector"], pivots.shape[1])
-                ids, floors = block["query_id"].to_numpy(), block["floor"].to_numpy()
-                home = block["pivot"].to_numpy()
-                for pivot in np.flatnonzero(~np.isnan(radii)).tolist():
-                    reach = ceilings(vectors, pivots[pivot], 0.0, radii[pivot], longest[pivot])
-                    go = ((home == pivot) == at_home) & (reach[:, 0] >= floors)
+                parcel = {
+                    "query_ids": block["query_id"].to_numpy(),
+                    "queries": _matrix(block["vector"], pivots.shape[1]),
+                    "floors": block["floor"].to_numpy(),
+                    "homes": block["pivot"].to_numpy(),
+                }
+                goes = np.array([goes_to(pivot, parcel) for pivot in range(len(pivots))])
+                for volume in range(volumes.max() + 1):
+                    go = goes[(volumes[:, 0] <= volume) & (volume <= volumes[:, 1])].any(axis=0)
                     if go.any():
-                        yield _row(pivot, query_ids=ids[go], queries=vectors[go], floors=floors[go])
+                        yield _row("volume", volume, **_some(parcel, go))
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pivots = shared.value[0]
-            for batch in batches:
-                names = batch.drop_columns("pivot").schema.names
-                for at, pivot in enumerate(batch["pivot"].to_pylist()):
-                    visit = {name: batch[name][at].values.to_numpy() for name in names}
-                    yield pa.record_batch(expand_annuli(visit, pivots[pivot], k, annulus_size))
-
-        # A shard is read once for each block that visits it, so blocks should be full.
+            for _, rows in groupby(_each_row(batches), itemgetter("volume")):
+                shards = []
+                for row in rows:
+                    del row["volume"]
+                    if "pivot" in row:
+                        shards.append(row)
+                        continue
+                    row["queries"] = row["queries"].reshape(-1, pivots.shape[1])
+                    for shard in shards:
+                        if (go := goes_to(shard["pivot"], row)).any():
+                            visit, pivot = shard | _some(row, go), pivots[shard["pivot"]]
+                            yield pa.record_batch(expand_annuli(visit, pivot, k, annulus_size))
+
+        # A shard is searched once for each block that visits it, so blocks should be full.
         blocks = queries.repartition(1 + queries.count() // BLOCK_ROWS)
         arrays = f"query_ids array<long>, queries array<{self.number}>, floors array<double>"
-        parcels = blocks.mapInArrow(route, f"pivot long, {arrays}")
-        # Spark takes the parcels for as small as the queries, so it must not broadcast them. A
-        # crowded pivot has many shards, which adaptive execution spreads over tasks.
-        visits = self.shards.drop("radius", "longest").join(parcels.hint("merge"), "pivot")
+        parcels = blocks.mapInArrow(route, f"volume long, {arrays}, homes array<long>")
+        # A task gets a volume's shards first, keeps them, and lets all its parcels pass by.
+        both = union_all([self.shards.drop("radius", "longest"), parcels])
+        by_volume = both.repartitionById(max(1, int(self.volumes.max()) + 1), F.expr("int(volume)"))
+        visits = by_volume.sortWithinPartitions("volume", F.asc_nulls_last("pivot"))
         return visits.mapInArrow(expand, f"query_id long, vec_id long, score {self.number}")
 
 
+def _some(parcel: dict[str, np.ndarray], chosen: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: values[chosen] for name, values in parcel.items()}
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row's values that are not null, with lists as arrays."""
+    for batch in batches:
+        for at in range(len(batch)):
+            values = {name: batch[name][at] for name in batch.schema.names}
+            yield {
+                name: it.values.to_numpy() if isinstance(it, pa.ListScalar) else it.as_py()
+                for name, it in values.items()
+                if it.is_valid
+            }
+
+
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
     is_whole = F.forall("vector", lambda value: F.isnotnull(finite(value.cast("double"))))
     rows = vectors.where(F.isnotnull("vec_id") & is_whole)
@@ -134,7 +179,9 @@ def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _into_shards(rows: DataFrame, pivots: np.ndarray, shard_size: int, number: str) -> DataFrame:
+def _into_shards(
+    rows: DataFrame, pivots: np.ndarray, shard_size: int, volumes: int, number: str
+) -> DataFrame:
     """Key the vectors and range-sort them. The id ends the key, so even equal vectors spread."""
     width = pivots.shape[1]
 
@@ -146,19 +193,20 @@ def _into_shards(rows: DataFrame, pivots: np.ndarray, shard_size: int, number: s
                 shard = batch[start:stop]
                 ids, distances = shard["vec_id"].to_numpy(), shard["distance"].to_numpy()
                 vectors = _matrix(shard["vector"], width)
-                row = _row(pivot[start], ids=ids, vectors=vectors, distances=distances)
+                row = _row("pivot", pivot[start], ids=ids, vectors=vectors, distances=distances)
                 row = row.append_column("radius", pa.array(distances[-1:]))
                 longest = np.linalg.norm(vectors, axis=1).max()
                 yield row.append_column("longest", pa.array([longest]))
                 start = stop
 
     key = ("pivot", "distance", "vec_id")
-    ordered = materialize(_keyed(rows, pivots)).repartitionByRange(*key).sortWithinPartitions(*key)
-    return ordered.mapInArrow(
+    ordered = materialize(_keyed(rows, pivots)).repartitionByRange(volumes, *key)
+    shards = ordered.sortWithinPartitions(*key).mapInArrow(
         pack,
         f"pivot long, ids array<long>, vectors array<{number}>, distances array<double>, "
         "radius double, longest double",
     )
+    return shards.withColumn("volume", F.spark_partition_id().cast("long"))
 
 
 def _keyed(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -204,7 +252,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[at : at + BLOCK_ROWS] for at in range(0, len(batch), BLOCK_ROWS))
 
 
-def _row(pivot: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    """One row of a pivot and some arrays, each flattened into a list."""
+def _row(key: str, number: int, **arrays: np.ndarray) -> pa.RecordBatch:
+    """One row of a pivot or volume and some arrays, each flattened into a list."""
     lists = {name: list_array(values.ravel(), [0, values.size]) for name, values in arrays.items()}
-    return pa.record_batch({"pivot": [pivot], **lists})
+    return pa.record_batch({key: [number], **lists})
