@@ -20,7 +20,7 @@ from tributary.session import materialize_step, release
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the corpus's quality classifier scores below 0.5.
 
-    Each row is judged by its whole text alone, and a null text as an empty one.
+    Each row is judged by its whole text alone, however long. Null, empty and blank texts go.
     """
     return quality_model(spark, sf_dir).keep_good(docs)
 
@@ -29,7 +29,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Leave a long line that three or more documents share only in the one with the largest id.
 
     Every row stays, even if it loses all its lines, and ``n_chars`` follows the new text. Null
-    texts and the texts of rows without an id stay as they are.
+    texts and the texts of rows without an id stay as they are. All lines of a very long text count.
     """
     kept = apply_bitmaps(docs, keep_bitmaps(docs))
     return kept.withColumn("n_chars", F.length("text").cast("long"))
@@ -38,20 +38,25 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near duplicates.
 
-    Null, empty and blank texts form one group. Rows without an id stay.
+    Texts of any length are read whole. Null, empty and blank ones form one group, and rows without
+    an id stay.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds half of a test item. Null and empty texts stay."""
+    """Drop every row that holds half of a test item, anywhere in a text of any length.
+
+    Null and empty texts stay.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 1,024 tokens, and return one row for each piece.
 
-    A null or empty text is the end id alone.
+    A null or empty text is the end id alone, and a very long one is cut into as many pieces as it
+    takes.
     """
     return packing_report(docs)
 
