@@ -44,6 +44,7 @@ def merge_work(monkeypatch):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
+    monkeypatch.setattr("tributary.operators.pruning.SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr("tributary.operators.pruning.MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr("tributary.sinks.table.MAX_BROADCAST_PATCH_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -51,10 +52,14 @@ def as_if_large(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize(("kind", "history"), [*((it, False) for it in KEYS), ("number", True)])
+@pytest.mark.parametrize(
+    ("kind", "history", "small_bytes"),
+    [("number", True, 0), ("text", False, 0), ("number", False, 1e9), ("scoped time", False, 1e9)],
+)
 def test_a_batch_in_narrow_key_ranges_reads_little_of_the_table(
-    spark, tmp_path, merge_work, kind, history
+    spark, tmp_path, monkeypatch, merge_work, kind, history, small_bytes
 ):
+    monkeypatch.setattr("tributary.operators.pruning.SMALL_TABLE_BYTES", small_bytes)
     table, keys = Table(spark, tmp_path), KEYS[kind]
     batches = ["true", "n BETWEEN 90000 AND 90099", f"n IS NULL OR n < 9 OR n >= {ROWS - 10}"]
     for version, where in enumerate(batches):

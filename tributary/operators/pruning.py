@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 
 from tributary.functions.columns import named, quoted
 from tributary.operators.relational import MAX_BROADCAST_BYTES, broadcast_bytes, join_on
-from tributary.session import materialize_measuring
+from tributary.session import input_bytes, materialize_measuring
 
 ROWS_PER_PAGE = 2048
+SMALL_TABLE_BYTES, SMALL_TABLE_ROWS_PER_PAGE = 64 << 20, 200
 KEY_CELLS = 4096
 MAX_RANGES = 32
 # The Bloom filter has at most this many 64-bit words, which let about 1% of other rows through at
@@ -56,9 +57,15 @@ def _form_of(data_type: T.DataType) -> _Form | None:
 
 
 def write_clustered(rows: DataFrame, keys: Sequence[str], path: str) -> None:
-    """Write Parquet files that hold consecutive ranges of ``keys``, in short pages."""
-    in_order = rows.orderBy(*map(named, keys))
-    in_order.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
+    """Write Parquet files that hold consecutive ranges of ``keys``, in short pages.
+
+    The few files of a small table are only sorted each on its own, in still shorter pages. That
+    prunes about as well, and spares a sampling pass and a shuffle.
+    """
+    is_small = input_bytes(rows) <= SMALL_TABLE_BYTES
+    in_order = (rows.sortWithinPartitions if is_small else rows.orderBy)(*map(named, keys))
+    page_rows = SMALL_TABLE_ROWS_PER_PAGE if is_small else ROWS_PER_PAGE
+    in_order.write.option("parquet.page.row.count.limit", page_rows).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -126,6 +126,12 @@ def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFra
     return stored, Counter(measured)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of all that ``rows`` are computed from, which is huge where it has none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block, unless an outer block already does."""
