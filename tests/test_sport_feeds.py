@@ -5,6 +5,8 @@ from xml.etree import ElementTree
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, at, land, landed
+from tributary.jobs.connections.ingest import ingest
+from tributary.jobs.connections.specified import spec_of
 from tributary.jobs.sport.events import TYPE_FIELDS, ingest_sport_event_details, match_events
 from tributary.jobs.sport.feeds import STATISTICS
 from tributary.jobs.sport.models import match_states
@@ -107,6 +109,22 @@ def test_statistics_are_keyed_by_the_table_scope_or_ranking_that_holds_them(spar
     assert stacked.dropna(subset=provenance).count() == 7
 
 
+def test_advanced_events_land_typed_by_their_first_child(spark, tmp_path):
+    xml = """<Feed><AdvancedEvents SeasonId="S"><Event/>
+        <Event><Play EventId="1" Distance="9"/></Event>
+        <Event><Play EventId="1" X-Position=" 3.5" IsPass="1" Distance="?" PlayAngle="12"/></Event>
+        <Event><Carry SyncedEventTime="2025-03-01T00:01:00Z"/><Play EventId="2"/></Event>
+        </AdvancedEvents></Feed>"""
+    tables = {"advanced_events_raw": {}, "advanced_event_plays": {"schema": "play_angle int"}}
+    zone, warehouse = land_files(tmp_path, [("advanced_events", "M", xml)]), Warehouse(spark)
+    ingest(spec_of("sport", tables), Landing(spark, zone), warehouse)
+    raw, plays = (warehouse[name].read() for name in tables)
+    columns = "match_id", "season_id", "x_position", "is_pass", "distance", "play_angle"
+    assert_rows(plays.select(*columns), [("M", "S", 3.5, True, None, 12)])
+    found = raw.select("event_type", F.length("event_id"), "synced_event_time")
+    assert_rows(found, [("play", 1, None), ("carry", 40, at(1))])
+
+
 def name_of(element):
     return element.tag.rpartition("}")[2]
 
