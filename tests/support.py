@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tributary.sinks.table import Table
 from tributary.sources.landing import SCHEMAS
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -147,6 +148,17 @@ def exchange(number: int, feed: str, body: Any, **fields: Any) -> dict:
     return {"exchange_id": number, "feed": feed, "body": text, "headers": links} | usual | fields
 
 
+def stop_after_each_write(monkeypatch: Any) -> None:
+    """Make every table write succeed and then kill its job, before Spark commits the batch."""
+    write = Table._publish
+
+    def write_and_stop(*arguments: Any, **changes: Any) -> None:
+        write(*arguments, **changes)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Table, "_publish", write_and_stop)
+
+
 def check_side_by_side(request: Any, check: Callable[[Callable], None]) -> dict[Callable, Future]:
     """Check the ``job`` of each selected test of a module. One alone idles most cores."""
     selected = [item for item in request.session.items if item.module is request.module]

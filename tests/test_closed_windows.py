@@ -5,8 +5,7 @@ from math import nan
 
 import pytest
 
-from tests.support import assert_rows, at, land
-from tests.test_resuming import stop_after_each_write
+from tests.support import assert_rows, at, land, stop_after_each_write
 from tributary.jobs.historian.samples import repair_append_table, stream_closed_windows
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, assert_rows, land, rows_of
+from tests.support import assert_matches_sql, assert_rows, land, rows_of, stop_after_each_write
 from tributary.jobs.attribution import reports as attribution
 from tributary.jobs.chat import directory
 from tributary.jobs.chat import messages as chat
@@ -25,7 +25,7 @@ from tributary.jobs.product import events as product
 from tributary.jobs.surveys import exports, forms
 from tributary.jobs.web import fetched
 from tributary.jobs.web import reports as web
-from tributary.sinks.table import Table, Warehouse
+from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 
 IN_ANY_ORDER = {
@@ -59,17 +59,6 @@ RUN_BY_RUN = {
 }
 
 
-def stop_after_each_write(monkeypatch):
-    """Make every table write succeed and then kill its job, before Spark commits the batch."""
-    write = Table._publish
-
-    def write_and_stop(*arguments, **changes):
-        write(*arguments, **changes)
-        raise RuntimeError("stopped")
-
-    monkeypatch.setattr(Table, "_publish", write_and_stop)
-
-
 def assert_as_in_one_run(spark, job, result, data_dir):
     if job in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[job], data_dir)

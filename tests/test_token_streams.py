@@ -5,10 +5,12 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import START, assert_rows, is_json, land, landed
-from tests.test_resuming import stop_after_each_write
-from tributary.jobs.connections.live import stream_change_tokens
+from tests.support import START, assert_rows, frame, is_json, land, landed, stop_after_each_write
+from tributary.jobs.connections.live import land_responses, stream_change_tokens
 from tributary.sinks.table import Warehouse
+from tributary.sources.http import Limits, Response
+from tributary.sources.landing import Landing
+from tributary.sources.paging import ContinuationToken
 from tributary.streaming.tokens import TokenFeed
 
 
@@ -38,8 +40,8 @@ def page_by_page(pages):
 
 
 def page(number, scope, run, token, next_token, status=200, body='"é"'):
-    place = {"page_id": number, "feed": "f", "scope_key": scope, "sync_no": run, "fetched_at": START}
-    answer = {"http_status": status, "body": body}
+    place = {"page_id": number, "feed": "f", "scope_key": scope, "sync_no": run}
+    answer = {"fetched_at": START, "http_status": status, "body": body}
     return place | answer | {"page_token": token, "next_token": next_token}
 
 
@@ -96,3 +98,24 @@ def test_each_scope_keeps_its_own_token(spark, tmp_path):
             ("refused", None, None, 0, 1, 0, 0, 0),
         ],
     )
+
+
+def test_a_fetch_goes_on_from_the_stored_token(spark, tmp_path):
+    answers = {"": '{"next": "a"}', "?t=a": '{"next": "b"}', "?t=b": "{}"}
+    home, target = "https://service.example/", tmp_path / "tables"
+
+    def run(number, broken):
+        def service(url):
+            query = url.removeprefix(home)
+            return Response(500) if query == broken else Response(200, answers[query])
+
+        schema = "feed string, scope_key string, sync_no int, url string"
+        feed = TokenFeed(Warehouse(spark, target)["change_pages"])
+        requests = feed.resuming(frame(spark, schema, [("f", "s", number, home)]))
+        how = ContinuationToken("t", "next"), Limits(1000, lanes=1, attempts=1)
+        land_responses(requests, Landing(spark, tmp_path), service, *how)
+        position = stream_change_tokens(spark, tmp_path, target).first()
+        return position.resume_token, position.pages_landed, position.rounds_completed
+
+    assert run(1, broken="?t=b") == ("b", 2, 0)
+    assert run(2, broken="") == (None, 3, 1)

@@ -29,8 +29,9 @@ def land_responses(
 ) -> DataFrame:
     """Fetch requests into the landing zone's ``api_pages``, from where the other jobs take them.
 
-    ``requests`` has a ``url`` and the ``REQUEST`` columns. Run again, only the requests that failed
-    or are new cost any of the service's quota. Returns all landed pages with their outcomes.
+    ``requests`` has a ``url`` and the ``REQUEST`` columns, and may have a ``resume_token`` from
+    :meth:`TokenFeed.resuming`. Run again, only the requests that failed or are new cost any of the
+    service's quota. Returns all landed pages with their outcomes.
     """
     folder = f"{landing.folder}/api_pages.parquet"
 
@@ -42,7 +43,8 @@ def land_responses(
     if SparkFolder(landing.spark, folder).names("."):
         last_id = landed().agg(F.max("page_id")).first()[0] or 0
         requests = requests.join(_settled(landed()), list(REQUEST), "left_anti")
-    pages = fetch_pages(requests.select(*REQUEST, "url"), transport, paging, limits)
+    asked = requests.select(*REQUEST, "url", *{"resume_token"} & set(requests.columns))
+    pages = fetch_pages(asked, transport, paging, limits)
     page_id = F.monotonically_increasing_id() + last_id + 1
     pages.withColumn("page_id", page_id).write.mode("append").parquet(folder)
     return landed()

@@ -91,19 +91,22 @@ def fetch_pages(
     the job.
 
     Given the :meth:`~PageNumber.stripes` of a paging, each request is read by that many tasks at
-    once, and every ``stripe`` has its own outcome. A chain of tokens can only be read in order.
+    once, and every ``stripe`` has its own outcome. A chain of tokens can only be read in order, and
+    starts at the request's ``resume_token`` if it has one.
     """
     stripes = list(paging) if isinstance(paging, Sequence) else [paging]
+    token = F.col("resume_token") if "resume_token" in requests.columns else F.lit(None)
     lanes = (
         requests.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(len(stripes) - 1))))
-        .withColumn("url", F.struct("url", "stripe"))
+        .withColumn("url", F.struct("url", "stripe", token.cast("string").alias("token")))
+        .drop("resume_token")
         .repartitionByRange(limits.lanes, "url")
         .sortWithinPartitions("url")
     )
     lane = _Lane(transport, limits)
 
     def drain(request: dict) -> Iterator[tuple]:
-        return lane.drain(request["url"], stripes[request["stripe"]])
+        return lane.drain(request["url"], stripes[request["stripe"]], request["token"])
 
     return unpack(lanes, "url", drain, RESPONSE_SCHEMA, _PAGES_PER_ARROW_BATCH)
 
@@ -116,15 +119,16 @@ class _Lane:
     limits: Limits
     not_before: float = 0.0
 
-    def drain(self, url: str, paging: Paging) -> Iterator[tuple]:
-        token, visited, attempt, outcome = None, {paging.url_of(url, None)}, 1, None
+    def drain(self, url: str, paging: Paging, token: str | None) -> Iterator[tuple]:
+        token = token if paging.url_of(url, token) else None
+        visited, attempt, outcome = {paging.url_of(url, token)}, 1, None
         while outcome is None:
             response = self._get(paging.url_of(url, token))
             place = (len(visited), attempt, datetime.now(UTC), token)
             is_usable, body = _parse(response)
             if is_usable:
                 token, attempt = paging.token_after(token, body, response.headers), 1
-                if (address := paging.url_of(url, token)) in visited:
+                if (address := paging.url_of(url, token)) in visited or token is None:
                     outcome = "complete" if token is None else "looped"
                 elif address is None:
                     outcome = "failed"

@@ -52,6 +52,10 @@ class TokenFeed:
             return self.table.read([_POSITIONS]).select(*_POSITION)
         return no_rows(self.table.spark, ", ".join(map(" ".join, _POSITION.items())))
 
+    def resuming(self, requests: DataFrame) -> DataFrame:
+        """Requests with their scope's ``resume_token``, so that a fetch goes on in mid-chain."""
+        return requests.join(self.positions().select(*SCOPE, "resume_token"), SCOPE, "left")
+
     def advance(self, raw_pages: DataFrame) -> None:
         """Take all that a stream of raw pages has to offer, from the stored tokens on."""
         run_stream(raw_pages, [Output(self.table, self._land)])
