@@ -58,11 +58,13 @@ def test_pages_are_skipped_or_split_whatever_their_size(spark):
         body = F.concat(F.lit('{"data": ['), listed, F.lit(ending)).alias("body")
         return spark.range(1).select(F.lit(200).alias("http_status"), body)
 
-    # The second page is deliberately cut, and the third is more than a variant holds.
+    # The second page is deliberately cut. The last two are more than Spark parses in one piece.
     pages = [page(1, 2, "{}]}"), page(2, 1800, "{}"), page(3, 14_000, "{}]}")]
+    pages.append(page(4, 1, '"').withColumn("body", F.rpad("body", 21_000_000, "x")))
+    pages[-1] = pages[-1].withColumn("body", F.concat("body", F.lit('"]}')))
     records = page_records(parse_pages(union_all(pages)), "data")
     counts = records.groupBy(Json("record")["id"].text).count()
-    assert_rows(counts, [("1", 2), ("3", 14_000), (None, 2)])
+    assert_rows(counts, [("1", 2), ("3", 14_000), ("4", 1), (None, 3)])
     assert_rows(pages[1].select(parse_document(F.col("body")).isNull()), [(True,)])
 
 

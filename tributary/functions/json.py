@@ -70,7 +70,7 @@ class Json:
         if self.source is None:
             return self.text
         if not self.keys:
-            return F.col(self.source) if isinstance(self.source, str) else self.source
+            return F.coalesce(self.source, self.text)
         return _unquote_numbers(_read_source(self.source, self.keys, T.StringType()))
 
     @property
@@ -170,8 +170,11 @@ def parse_document(text: Column) -> Column:
 
 
 def elements_of(text: Column | str, *keys: str) -> Column:
-    """The elements of the array under ``keys``, parsed one by one from a text of any size."""
-    return _under(text, keys, T.ArrayType(T.VariantType()))
+    """The elements of the array under ``keys``, parsed one by one from a valid text of any size.
+
+    An element that is itself too large for a variant is an error.
+    """
+    return _under(text, keys, T.ArrayType(T.VariantType()), mode="FAILFAST")
 
 
 def spelled_elements(source: Column | str, *keys: str) -> Column:
@@ -203,10 +206,10 @@ def _read_source(source: Column | str, keys: tuple[str, ...], data_type: T.DataT
     return _under(F.regexp_replace(source, _UP_TO_NUMBER, f'$1"{_MARK}$2"'), keys, data_type)
 
 
-def _under(text: Column | str, keys: tuple[str, ...], data_type: T.DataType) -> Column:
+def _under(text: Column | str, keys: tuple[str, ...], data_type: T.DataType, **how: str) -> Column:
     for key in reversed(keys):
         data_type = T.StructType().add(key, data_type)
-    value = F.from_json(text, data_type)
+    value = F.from_json(text, data_type, {"maxStringLen": str(2**31 - 1), **how})
     for key in keys:
         value = value.getField(key)
     return value

@@ -59,7 +59,8 @@ def page_records(pages: DataFrame, path: str = "", with_text: bool = False) -> D
     others = [name for name in pages.columns if name not in ("body", "page", "__page")]
     if not with_text:
         return pages.select(*others, F.posexplode(records).alias("record_no", "record"))
-    both = F.arrays_zip(records.alias("record"), json.spelled_elements("body", *keys).alias("text"))
+    texts = F.coalesce(json.spelled_elements("body", *keys), F.array())
+    both = F.arrays_zip(records.alias("record"), texts.alias("text"))
     pairs = pages.select(*others, F.posexplode(both).alias("record_no", "pair"))
     return pairs.select(*others, "record_no", "pair.*").withColumnRenamed("text", "record_text")
 
