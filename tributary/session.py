@@ -17,6 +17,14 @@ from tributary.storage import ScratchFolder, unused_path
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# On a local disk a plain rename is atomic. Spark's default way starts several processes for each.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class _Copies:
     """What this process has materialized. Code that travels to a worker takes none of it along."""
@@ -45,10 +53,17 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.sql.codegen.cache.maxEntries": "4000",
         **(conf or {}),
     }
-    builder = SparkSession.builder.appName("tributary").config(map=settings)
+    builder = SparkSession.builder.appName("tributary")
+    if master and _is_local(master):
+        builder = builder.config(map=_LOCAL_SETTINGS)
+    builder = builder.config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -59,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-"))
     return context.getCheckpointDir()
