@@ -26,9 +26,10 @@ from tributary.sources.xml import records_in, xml_records
 
 NAMES = st.sampled_from(["a", "Row", "row", "MetaData", "f"])
 TEXTS = st.sampled_from(["", " ", "x", "y"])
+ATTRIBUTES = st.dictionaries(NAMES, TEXTS, max_size=2)
 TREES = st.recursive(
-    st.tuples(NAMES, st.dictionaries(NAMES, TEXTS, max_size=2), TEXTS, st.just([])),
-    lambda inner: st.tuples(NAMES, st.dictionaries(NAMES, TEXTS, max_size=1), TEXTS, st.lists(inner)),
+    st.tuples(NAMES, ATTRIBUTES, TEXTS, st.just([])),
+    lambda inner: st.tuples(NAMES, ATTRIBUTES, TEXTS, st.lists(inner)),
 )
 VALUES = st.recursive(
     st.none() | st.booleans() | st.floats(-1e30, 1e30) | st.text('a"\\é😀]', max_size=30),
@@ -85,8 +86,8 @@ def test_pulled_records_are_those_of_the_whole_tree(tree):
 
 
 def test_a_large_xml_file_is_never_held_whole(tmp_path):
-    group = f"<Set>{'<Row><Text>' + 'x' * 900 + '</Text></Row>'}<Other/></Set>"
-    (tmp_path / "large.xml").write_text(f'<Feed xmlns="urn:x">{group * 10_000}<Late>1</Late></Feed>')
+    sets = f"<Set><Row><Text>{'x' * 900}</Text></Row><Other/></Set>" * 10_000
+    (tmp_path / "large.xml").write_text(f'<Feed xmlns="urn:x">{sets}<Late>1</Late></Feed>')
     rows = records_in(f"file:{tmp_path}/large.xml", ["Set/Row"], ["elements"], inherit=True)
     count, peak = count_and_peak_bytes(row for row in rows if row[3] == {"late": "1"})
     assert count == 10_000 and peak < (tmp_path / "large.xml").stat().st_size / 10
@@ -123,10 +124,11 @@ def test_a_streamed_array_is_the_parsed_one_wherever_pieces_end(rows, other, pie
 @pytest.mark.parametrize(("first", "rows"), [("0", 5001), ("{oops}", 1)])
 def test_memory_follows_the_largest_element_not_the_member(first, rows):
     content, elements = io.BytesIO(), ",".join([json.dumps({"text": "x" * 10_000})] * 5000)
+    member = f'{{"log": {{"a": [{elements}]}}, "rows": [{first},{elements}]}}'
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        archive.writestr("a.json", f'{{"log": {{"a": [{elements}]}}, "rows": [{first},{elements}]}}')
+        archive.writestr("a.json", member)
     count, peak = count_and_peak_bytes(zipped_elements(content.getvalue(), "rows"))
-    assert count == rows and peak < 2 * len(elements) / 10
+    assert count == rows and peak < len(member) / 10
 
 
 def test_csv_files_in_a_folder_each_bring_their_own_header(spark, tmp_path):

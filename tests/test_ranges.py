@@ -67,7 +67,7 @@ def test_points_find_all_their_boxes_in_two_dimensions(spark, far):
     boxes = [(n, *generator.choices(values, k=4)) for n in range(200)]
 
     def holds(value, low, high):
-        return value is not None and (low is None or low <= value) and (high is None or value < high)
+        return (low is None or low <= value) and (high is None or value < high)
 
     found = points_in_boxes(
         frame(spark, "point int, x double, y double", points),
@@ -79,7 +79,7 @@ def test_points_find_all_their_boxes_in_two_dimensions(spark, far):
         [
             (point, box)
             for (point, x, y), (box, *bounds) in product(points, boxes)
-            if holds(x, *bounds[:2]) and holds(y, *bounds[2:])
+            if None not in (x, y) and holds(x, *bounds[:2]) and holds(y, *bounds[2:])
         ],
     )
 
@@ -103,7 +103,8 @@ def test_the_pairs_of_a_crowded_key_are_spread_over_tasks(spark):
 def test_running_totals_carry_over_from_slice_to_slice(spark):
     rows = spark.range(50).selectExpr("nullif(id % 2, 0) AS key", "id")
     summed = with_running(rows, ["key"], ["id"], F.floor(F.col("id") / 7), F.sum, total=F.col("id"))
-    expected = [it for own in (range(0, 50, 2), range(1, 50, 2)) for it in zip(own, accumulate(own))]
+    evens, odds = range(0, 50, 2), range(1, 50, 2)
+    expected = [*zip(evens, accumulate(evens)), *zip(odds, accumulate(odds))]
     assert_rows(summed.select("id", "total"), expected)
 
 

@@ -54,15 +54,15 @@ def test_each_report_goes_on_by_its_own_options(spark, data_dir):
 
 
 def test_a_run_replaces_only_its_own_days_and_a_history_keeps_their_figures(spark, tmp_path):
+    on_time, late = [("p", day, 0) for day in range(4)], [("p", day, 4 * DAY) for day in (1, 2)]
     events = [
         {"event_id": n, "property_id": site, "event_time": at(day * DAY), "received_at": at(came)}
-        for n, (site, day, came) in enumerate(
-            [*(("p", day, 0) for day in range(4)), ("p", 1, 4 * DAY), ("p", 2, 4 * DAY), ("q", 3, 0)]
-        )
+        for n, (site, day, came) in enumerate([*on_time, *late, ("q", 3, 0)])
     ]
     options = {"metrics": ["eventCount"], "start_date": "2daysAgo", "lookback_days": 1}
     options["property_ids"] = ["p"]
     versions = options | {"dimensions": ["date"], "scd_type": "SCD_TYPE_2"}
+    versions |= {"prebuilt_report": "events_summary", "primary_keys": ["property_id", "date"]}
     spec = spec_of("web", {"traffic_by_country": options, "versions": versions})
     spec["objects"][0]["table"] |= {"destination_catalog": "web", "destination_schema": "daily"}
     zone, warehouse, files = land(tmp_path, "web_events", events), Warehouse(spark), []
@@ -126,6 +126,7 @@ def test_filters_select_what_they_say(spark):
         ({"notExpression": {"orGroup": both}}, [None, "", "7", "10.5"]),
     ]
     rows = frame(spark, "page_path string", [(value,) for value in values])
-    judged = dict(rows_of(rows.select("*", F.array(*(filter_condition(it, F.col) for it, _ in cases)))))
+    conditions = [filter_condition(expression, F.col) for expression, _ in cases]
+    judged = dict(rows_of(rows.select("*", F.array(*conditions))))
     for number, (_, expected) in enumerate(cases):
         assert [value for value in values if judged[value][number]] == expected

@@ -84,11 +84,12 @@ def test_pull_requests_count_the_winning_comments_of_their_repository(spark, tmp
         return {"id": number, "updated_at": iso(minute), "issue_url": f"https://x.example/{issue}"}
 
     pull = {"id": 1, "number": 7, "updated_at": iso(5)}
-    winner = pull | {"title": "wins", "draft": "maybe", "user": {"login": "u"}, "base": {"ref": "b"}}
+    winner = pull | {"title": "wins", "draft": "?", "user": {"login": "u"}, "base": {"ref": "b"}}
     rejected = [pull | {"number": None, "updated_at": iso(9)}, {"id": 3, "number": 3}]
     comments = [comment(1, 1, 7), comment(2, 4, 7), comment(3, 2, 7), comment(3, 8, 17)]
     calls = [
-        exchange(1, "code.pull_requests", [pull | {"state": "open"}, pull | {"id": 2, "number": 8}]),
+        exchange(0, "code.pull_requests", [pull | {"id": 2, "number": 8}]),
+        exchange(1, "code.pull_requests", [pull | {"state": "open"}]),
         exchange(2, "code.pull_requests", [pull | {"title": "first"}, winner, *rejected]),
         exchange(3, "code.pull_requests", [pull | {"updated_at": iso(4)}]),
         exchange(4, "code.pull_requests", [pull | {"updated_at": iso(9)}], http_status=500),
@@ -106,8 +107,8 @@ def test_pull_requests_count_the_winning_comments_of_their_repository(spark, tmp
 
 def test_users_keep_their_text_and_find_their_organization_in_any_scope(spark, tmp_path):
     earlier = {"id": 1, "updated_at": "2025-03-01T09:00:00+09:00", "email": "gone@x.example"}
-    winner = f"""{{"id": "1", "updated_at": "{iso(1)}", "name": " Ada ", "active": true, "role": 2.50,
-        "last_login_at": "never", "organization_id": "5",
+    winner = f"""{{"id": "1", "updated_at": "{iso(1)}", "name": " Ada ", "active": true,
+        "role": 2.50, "last_login_at": "never", "organization_id": "5",
         "user_fields": {{"b": 1e3, "a": null, "Z": "z"}}}}"""
     others = [{"id": 2, "updated_at": iso(0), "organization_id": 6}, {"id": 3}, None]
     organization = {"id": 5, "updated_at": iso(0), "name": "Org", "domain_names": ["b", "a"]}
@@ -195,7 +196,8 @@ def test_an_event_later_than_the_lookback_is_never_counted(spark, tmp_path):
         for n, (day, came) in enumerate(days)
     ]
     options = {"run_times": [at(4 * 1440), at(6 * 1440)], "start_date": "3daysAgo"}
-    report = sync_rolling_report(spark, land(tmp_path, "web_events", rows), lookback_days=1, **options)
+    zone = land(tmp_path, "web_events", rows)
+    report = sync_rolling_report(spark, zone, lookback_days=1, **options)
     assert_rows(
         report.select(F.day("report_date"), "event_count", "run_date"),
         [(2, 1, date(2025, 3, 5)), (3, 1, date(2025, 3, 7)), (4, 1, date(2025, 3, 7))],
@@ -223,8 +225,10 @@ def test_a_connectors_deletes_have_their_own_stream_and_sequence(spark, tmp_path
         return "module.Leads", {"id": number} | fields
 
     def run(first_id, *records):
-        rows = [(n, it[0], "s", 1, START, json.dumps(it[1])) for n, it in enumerate(records, first_id)]
-        return ingest_connector_spec(spark, land(tmp_path, "source_records", rows * 2), tmp_path / "t")
+        numbered = enumerate(records, first_id)
+        rows = [(n, feed, "s", 1, START, json.dumps(record)) for n, (feed, record) in numbered]
+        zone = land(tmp_path, "source_records", rows * 2)
+        return ingest_connector_spec(spark, zone, tmp_path / "t")
 
     run(
         0,

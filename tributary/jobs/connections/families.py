@@ -27,6 +27,7 @@ from tributary.jobs.imaging import instances, studies
 from tributary.jobs.mailbox import messages as mail
 from tributary.jobs.mailbox import settings as mail_settings
 from tributary.jobs.product import events as product
+from tributary.jobs.sport import advanced
 from tributary.jobs.sport import feeds as sport
 from tributary.jobs.surveys import exports, forms
 from tributary.jobs.web import fetched as web
@@ -112,7 +113,7 @@ def _web_report(landing: Landing, table: str, options: Options) -> Profile | Non
     if isinstance(metrics, Mapping):
         dimensions = json.loads(options.get("dimensions", "[]"))
         return web.report_profile(table, ReportLayout(dimensions, metrics))
-    is_known = table in PRESETS or metrics is not None
+    is_known = table in PRESETS or "prebuilt_report" in options or metrics is not None
     return computed_report_profile(landing, table, options) if is_known else None
 
 
@@ -144,7 +145,9 @@ def _sport_profile(layout: sport.Layout) -> Profile:
 
 
 def _sport_feed(_: Landing, table: str, options: Options) -> Profile | None:
-    """Any XML feed, given the path of its ``records`` and the names of the ``fields`` to lift."""
+    """Advanced events, or any XML feed given the path of its ``records`` and its ``fields``."""
+    if table in advanced.TABLES:
+        return advanced.advanced_profile(table, options)
     if "records" not in options:
         return None
     fields = sport.by_own_name(*json.loads(options.get("fields", "[]")))

@@ -8,8 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.report_requests import requested_report
-from tributary.operators.reports import DATE, PRESETS, check_report, run_report
+from tributary.operators.report_requests import own_name, requested_report
+from tributary.operators.reports import DATE, PRESETS, check_report, preset, run_report
 from tributary.plans.profile import Mode, Profile
 from tributary.plans.spec import Options
 from tributary.sinks.backfill import Rolling, resolve_date
@@ -19,7 +19,7 @@ _REQUEST = ("dimensions", "metrics", "dimension_filter", "metric_filter")
 
 
 def computed_report_profile(landing: Landing, name: str, options: Options) -> Profile:
-    """The preset of this name, or else a custom report, as its options shape it.
+    """The preset of this name or of the option ``prebuilt_report``, or else a custom report.
 
     ``dimensions``, ``metrics``, ``dimension_filter`` and ``metric_filter`` are read by
     :func:`requested_report`, and ``property_ids`` picks the properties. ``start_date``, by default
@@ -29,7 +29,8 @@ def computed_report_profile(landing: Landing, name: str, options: Options) -> Pr
     the days from there on. Any other is computed from ``start_date`` and replaced whole.
     """
     request = {key: json.loads(options[key]) for key in _REQUEST if key in options}
-    report = requested_report(PRESETS.get(name), **request)
+    base = preset(options["prebuilt_report"]) if "prebuilt_report" in options else PRESETS.get(name)
+    report = requested_report(base, **request)
     properties = json.loads(options.get("property_ids", "null"))
     start_date, end_date = options.get("start_date"), options.get("end_date", "today")
 
@@ -57,6 +58,7 @@ def computed_report_profile(landing: Landing, name: str, options: Options) -> Pr
         Mode.SNAPSHOT,
         keys=("property_id", *report.dimensions),
         ties=("run_date", "__run_time"),
+        column_for=own_name,
     )
     lookback_days = int(options.get("lookback_days", 3))
     if DATE not in report.dimensions:

@@ -57,6 +57,12 @@ _COMPARISONS = {
 }
 
 
+def own_name(name: str) -> str:
+    """The column for a dimension or metric, given under that name or under a service's."""
+    in_snake_case = NameStyle.KEEP_ACRONYMS.of_name(name)
+    return SERVICE_NAMES.get(in_snake_case, in_snake_case)
+
+
 def requested_report(
     base: Report | None,
     dimensions: Sequence[str] | None = None,
@@ -93,7 +99,7 @@ def filter_condition(expression: Any, field: Callable[[str], Column]) -> Column:
         case [("notExpression", inner)]:
             return ~filter_condition(inner, field)
         case [("filter", {"fieldName": str(name), **test})] if len(test) == 1:
-            return _passes(field(*_own_names([name])), test).eqNullSafe(True)
+            return _passes(field(own_name(name)), test).eqNullSafe(True)
     raise ValueError(f"Not a filter: {expression!r}")
 
 
@@ -138,7 +144,7 @@ def _dimension(name: str) -> Column:
 def _own_names(names: Any) -> tuple[str, ...]:
     if not isinstance(names, list | tuple) or not all(isinstance(it, str) for it in names):
         raise ValueError(f"Expected a list of names, not {names!r}")
-    return tuple(SERVICE_NAMES.get(it, it) for it in map(NameStyle.KEEP_ACRONYMS.of_name, names))
+    return tuple(map(own_name, names))
 
 
 def _scope_of(dimensions: Sequence[str], metrics: Sequence[str]) -> Scope:

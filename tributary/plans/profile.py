@@ -61,7 +61,8 @@ class Profile:
     long as theirs is not listed. ``listings`` gives all listings that a source still has, numbered
     in ``SNAPSHOT``, so that a history skips none. ``paged`` does the same for a source that lists
     each scope on its own, and of which only complete listings count. ``rolling`` is for a table
-    that is computed day by day and goes on from the last date that it holds.
+    that is computed day by day and goes on from the last date that it holds. ``column_for`` lets a
+    spec name columns as their source does.
     """
 
     name: str
@@ -80,6 +81,7 @@ class Profile:
     listings: Callable[[Any], DataFrame] | None = None
     paged: Callable[[Any], Listings] | None = None
     rolling: Rolling | None = None
+    column_for: Callable[[str], str] = str
 
     def __post_init__(self) -> None:
         if self.mode not in Mode:

@@ -124,8 +124,10 @@ class TableSpec:
         if options.unread:
             unread = ", ".join(sorted(options.unread))
             raise SpecError(f"{self.source_table} takes no option {unread}")
-        overrides = [*self.primary_keys, *self.tracked, *filter(None, [self.sequence_by])]
-        tracked = self.tracked or profile.tracked
+        keys = tuple(map(profile.column_for, self.primary_keys))
+        tracked = tuple(map(profile.column_for, self.tracked))
+        cursor = self.sequence_by and profile.column_for(self.sequence_by)
+        overrides, tracked = [*keys, *tracked, *filter(None, [cursor])], tracked or profile.tracked
         if overrides:
             columns = profile.feed(source).columns
             if unknown := [it for it in overrides if it.partition(".")[0] not in columns]:
@@ -134,8 +136,8 @@ class TableSpec:
             profile,
             name=self.destination,
             mode=Mode.APPEND if self.scd_type == ScdType.APPEND_ONLY else profile.mode,
-            keys=self.primary_keys or profile.keys,
-            cursor=self.sequence_by or profile.cursor,
+            keys=keys or profile.keys,
+            cursor=cursor or profile.cursor,
             tracked=tracked and tuple(dict.fromkeys((*profile.keys, *tracked))),
             fold=None if overrides else profile.fold,
             history=self.scd_type == ScdType.HISTORY,
