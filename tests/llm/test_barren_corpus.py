@@ -18,7 +18,7 @@ ROWS_OF_BARE_IDS = {
     jobs.archive_pages: 2,
     jobs.group_near_duplicates: 3,
     jobs.search_embeddings: 0,
-    jobs.pack_conversations: 0,
+    jobs.pack_conversations: 1,
     jobs.search_documents: 0,
     jobs.find_shared_prefixes: 3,
 }
