@@ -146,3 +146,15 @@ def test_a_published_name_outlasts_compaction_and_expiry(spark, tmp_path):
     assert after_upkeep() == (1, [(1, "open"), (2, "won")])
     publish(warehouse["deals"], "spark_catalog", "upkeep", "deals")
     assert after_upkeep() == (1, [(1, "lost"), (2, "won")])
+
+
+def test_a_view_that_the_session_does_not_know_keeps_its_folders_until_withdrawn(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for _ in range(2):
+        table.append(spark.range(1))
+    name = publish(table, "spark_catalog", "elsewhere", "numbers")
+    spark.sql("DROP SCHEMA elsewhere CASCADE")
+    table.compact()
+    assert table.obsolete_folders() == []
+    table.withdraw(name)
+    assert len(table.obsolete_folders()) == 2

@@ -1,4 +1,5 @@
 import json
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from tributary.cli import main
 from tributary.jobs.connections.families import FAMILIES
 from tributary.jobs.connections.ingest import ingest_spec
 from tributary.plans.spec import ScdType, Spec, SpecError
+from tributary.session import concurrently
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
 
@@ -79,12 +81,15 @@ def test_a_stored_table_cannot_change_its_rules(spark, tables, tmp_path):
 @pytest.mark.parametrize("connection", FAMILIES)
 def test_every_listed_table_has_its_keys_and_cursor_among_its_columns(spark, tables, connection):
     landing = Landing(spark, tables / "sf0.001")
-    for table in FAMILIES[connection].tables:
+
+    def check(table):
         profile = FAMILIES[connection].profile(landing, table, {})
         columns = profile.feed(landing).columns
         assert len(set(columns)) == len(columns)
         assert {*profile.keys, profile.cursor, *profile.ties, *profile.required} <= {*columns, None}
 
+    concurrently(spark, [partial(check, table) for table in FAMILIES[connection].tables])
+
 
 def test_a_plain_table_is_typed_by_the_schema_in_the_spec(spark, tmp_path):
     users = [

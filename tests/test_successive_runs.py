@@ -225,3 +225,18 @@ def test_workers_are_given_paths_that_name_their_file_system(spark, tmp_path):
     assert open_file_system(SparkFolder(spark, str(folder)).uri)[1] == str(folder)
     with pytest.raises(ValueError, match="names no file system"):
         open_file_system(str(folder))
+
+
+def test_listings_are_logged_once_each_and_published_in_a_default_schema(spark, tmp_path):
+    def run(connection, source_table, table, row):
+        logged = {"source_table": source_table, "table_configuration": {"scd_type": "APPEND_ONLY"}}
+        zone, spec = land(tmp_path, table, [row]), spec_of(connection, logged)
+        ingest_spec(spark, zone, tmp_path / "t", spec=spec, publish_in=("spark_catalog", "logs"))
+
+    for number in (1, 2):
+        team = {"entity_id": "t", "kind": "team", "snapshot_no": number}
+        run("chat", "teams", "chat_snapshots", team)
+        branches = page(number, "code.branches", "a", number, [{"name": "main"}, {}])
+        run("code_hosting", "branches", "api_pages", branches)
+    assert_rows(spark.sql("SELECT entity_id, listing_no FROM logs.teams"), [("t", 1), ("t", 2)])
+    assert_rows(spark.sql("SELECT name, sync_no FROM logs.branches"), [("main", 1), ("main", 2)])

@@ -48,7 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     if options.command == "ingest":
-        job, settings = ingest_spec, {"spec": json.loads(options.spec.read_text())}
+        spec = json.loads(options.spec.read_text())
+        job, settings = ingest_spec, {"spec": spec, "publish_in": options.publish_in}
     else:
         job, settings = known[options.job], {}
     if options.target:
@@ -88,6 +89,13 @@ def _parser(known: dict) -> argparse.ArgumentParser:
     compact.add_argument("--target", required=True, help="the folder of the stored tables")
     ingest = commands.add_parser("ingest", help="land the tables of a spec")
     ingest.add_argument("spec", type=Path, help="a JSON file")
+    ingest.add_argument(
+        "--publish-in",
+        nargs=2,
+        default=(),
+        metavar=("CATALOG", "SCHEMA"),
+        help="where to publish the tables that name no catalog and schema",
+    )
     for command in (run, ingest):
         command.add_argument("--data", required=True, help="the folder of the landing zone")
         command.add_argument(

@@ -1,6 +1,6 @@
 """The entry point that lands whatever a spec asks for."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -42,6 +42,7 @@ def ingest(
     source: Landing | ConnectorSource,
     warehouse: Warehouse,
     until_run: int | None = None,
+    publish_in: Sequence[str] = (),
 ) -> DataFrame:
     """Land the tables of a spec from the landing zone or through a connector.
 
@@ -50,13 +51,14 @@ def ingest(
     """
     parsed = Spec.parse(spec)
     if isinstance(source, ConnectorSource):
-        return ingest_tables(parsed, source, partial(connector_profile, source), warehouse)
+        profile_of = partial(connector_profile, source)
+        return ingest_tables(parsed, source, profile_of, warehouse, publish_in=publish_in)
     if parsed.connection_name not in FAMILIES:
         raise SpecError(
             f"Unknown connection {parsed.connection_name!r}; use one of {sorted(FAMILIES)}"
         )
     profile_of = partial(FAMILIES[parsed.connection_name].profile, source)
-    return ingest_tables(parsed, source, profile_of, warehouse, until_run)
+    return ingest_tables(parsed, source, profile_of, warehouse, until_run, publish_in)
 
 
 def ingest_spec(
@@ -65,6 +67,7 @@ def ingest_spec(
     target: str | None = None,
     *,
     spec: Mapping[str, Any] = DEFAULT_SPEC,
+    publish_in: Sequence[str] = (),
 ) -> DataFrame:
     """Land the tables of a spec, each by its ingestion mode, and report their row counts."""
-    return ingest(spec, Landing(spark, data_dir), Warehouse(spark, target))
+    return ingest(spec, Landing(spark, data_dir), Warehouse(spark, target), publish_in=publish_in)

@@ -26,7 +26,7 @@ from tributary.sinks.backfill import Rolling, roll_forward
 from tributary.sinks.listings import SNAPSHOT, extend_scope_history, replace_scopes
 from tributary.sinks.merge import Fold, apply_changes, apply_snapshots, merge, not_yet_in
 from tributary.sinks.table import Marks, Table, Warehouse
-from tributary.sources.listings import Listings
+from tributary.sources.listings import LISTING, Listings
 from tributary.streaming.runner import Output, run_stream
 
 
@@ -60,9 +60,9 @@ class Profile:
     Appended rows that belong to ``parents`` are joined with them on ``scope_key``, and wait for as
     long as theirs is not listed. ``listings`` gives all listings that a source still has, numbered
     in ``SNAPSHOT``, so that a history skips none. ``paged`` does the same for a source that lists
-    each scope on its own, and of which only complete listings count. ``rolling`` is for a table
-    that is computed day by day and goes on from the last date that it holds. ``column_for`` lets a
-    spec name columns as their source does.
+    each scope on its own, and of which only complete listings count. ``logs_listings`` appends a
+    source that can only be listed. ``rolling`` is for a table that is computed day by day and goes
+    on from the last date that it holds. ``column_for`` lets a spec use its source's column names.
     """
 
     name: str
@@ -80,6 +80,7 @@ class Profile:
     parents: Callable[[Any], DataFrame] | None = None
     listings: Callable[[Any], DataFrame] | None = None
     paged: Callable[[Any], Listings] | None = None
+    logs_listings: bool = False
     rolling: Rolling | None = None
     column_for: Callable[[str], str] = str
 
@@ -146,6 +147,8 @@ class Profile:
             raise ValueError(f"{self.name} is landed by run number; go on that way")
         if self.rolling:
             self._land_days(source, table)
+        elif self.logs_listings:
+            self._log_listings(source, table)
         elif self.mode == Mode.SNAPSHOT and self.paged:
             self._land_paged(source, warehouse, table)
         elif self.mode == Mode.SNAPSHOT:
@@ -198,6 +201,20 @@ class Profile:
         else:
             replace_scopes(table, listings, self.keys, self._one_per, self._definition)
 
+    def _log_listings(self, source: Source, table: Table) -> None:
+        """Append each listing once. Of a source that shows only its present state, every run's."""
+        if self.paged:
+            listings = self.paged(source)
+            rows, identity = listings.rows_of(listings.complete), LISTING
+        elif self.listings:
+            identity = ["listing_no"]
+            rows = self.listings(source).withColumnRenamed(SNAPSHOT, *identity)
+        else:
+            rows, identity = self.rows(source), []
+        if identity and table.exists:
+            rows = rows.join(table.read().select(identity).distinct(), identity, "left_anti")
+        table.append(rows.where(self._is_accepted()), self._definition)
+
     def _land_days(self, source: Any, table: Table) -> None:
         compute, day, *period = self.rolling
         replaces_days = self._is_change_feed and not self.history and day in self.keys

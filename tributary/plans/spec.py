@@ -26,7 +26,7 @@ A destination with both a catalog and a schema is also published under that name
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from typing import Any
@@ -136,6 +136,7 @@ class TableSpec:
             profile,
             name=self.destination,
             mode=Mode.APPEND if self.scd_type == ScdType.APPEND_ONLY else profile.mode,
+            logs_listings=self.scd_type == ScdType.APPEND_ONLY and profile.mode == Mode.SNAPSHOT,
             keys=keys or profile.keys,
             cursor=cursor or profile.cursor,
             tracked=tracked and tuple(dict.fromkeys((*profile.keys, *tracked))),
@@ -167,12 +168,14 @@ def ingest_tables(
     profile_of: ProfileLookup,
     warehouse: Warehouse,
     until_run: int | None = None,
+    publish_in: Sequence[str] = (),
 ) -> DataFrame:
     """Land every table of the spec, and return each one's mode and row count.
 
     All entries are resolved before anything is written, so a bad spec leaves no partial result.
     Nothing is published until all have landed, so after a failed run the catalog still shows the
-    last good one. ``until_run`` lands by run number instead of by file.
+    last good one. ``until_run`` lands by run number instead of by file. ``publish_in`` is a catalog
+    and a schema for the destinations that name none.
     """
     try:
         profiles = [table.resolve(profile_of, source) for table in spec.tables]
@@ -180,8 +183,8 @@ def ingest_tables(
         raise SpecError(str(error)) from error
     landed = land_all(profiles, source, warehouse, until_run)
     for table in spec.tables:
-        if table.namespace:
-            publish(warehouse[table.destination], *table.namespace, table.name)
+        if namespace := table.namespace or publish_in:
+            publish(warehouse[table.destination], *namespace, table.name)
     return union_all(
         table_row_counts({table.name: landed[profile.name]}).select(
             F.col("table_name").alias("destination"),

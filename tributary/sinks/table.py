@@ -186,6 +186,12 @@ class Table:
         if self._version.views[view] != live:
             self._publish(None, views=views | {view: live})
 
+    def withdraw(self, view: str) -> None:
+        """Drop a view, so that the folders which only it showed become obsolete."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+        others = {name: shown for name, shown in self._version.views.items() if name != view}
+        self._publish(None, views=others)
+
     def refer_to(self, other: "Table", parts: Collection[str], columns: Sequence[str]) -> None:
         """Make this table some parts and columns of a neighbouring one, without copying a row."""
         beside = f"../{other.path.rpartition('/')[2]}"
@@ -196,13 +202,14 @@ class Table:
     def compact(self) -> None:
         """Rewrite the table as one folder, if it has patches or many appends and is not split.
 
-        Views of the present version move along. One that lags behind a failed run stays as it is.
+        Views of the present version move along. One that lags behind a failed run, or that this
+        session's catalog does not know, keeps its folders.
         """
         live = self._live_folders()
         if self.parts == [_WHOLE] and len(live) > 1:
             self._rewrite(self.state(), self.patch_keys)
             for view, shown in self._version.views.items():
-                if shown == live:
+                if shown == live and self.spark.catalog.tableExists(view):
                     self.show_as(view)
 
     def _rewrite(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
