@@ -11,7 +11,7 @@ from tributary.operators.changes import HIDDEN, ChangeRules, fold_current, fold_
 from tributary.operators.pruning import KeySet
 from tributary.operators.relational import content_of, join_on, union_all
 from tributary.operators.snapshots import diff_snapshots, run_numbers, snapshot_history
-from tributary.session import cached, materialize, scratch
+from tributary.session import materialize, scratch
 from tributary.sinks.table import Marks, Table
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -35,18 +35,17 @@ def merge(
     if not table.exists:
         table.patch(fold(changes), [*keys, *row_key], marks)
         return
-    with scratch(), cached(changes):
+    with scratch():
+        changes = materialize(changes)
         changed = KeySet.of(changes.select(*map(named, keys)))
         if changed.is_empty:
             table.note(marks or {})
-            return
-        affected = table.state_of(changed)
-        if not row_key:
-            table.patch(fold(union_all([affected, changes])), keys, marks)
-            return
-        with cached(affected):
+        elif row_key:
+            affected = materialize(table.state_of(changed))
             fresh = fold(union_all([affected, changes]))
             table.patch(_differing(fresh, affected), [*keys, *row_key], marks)
+        else:
+            table.patch(fold(union_all([table.state_of(changed), changes])), keys, marks)
 
 
 def _differing(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ Tables with keys and their patches are written in key order, so that a merge can
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,10 +103,10 @@ class Table:
 
     def state_of(self, keys: KeySet) -> DataFrame:
         """The :meth:`state` of some keys, for which the rows of other keys are mostly not read."""
-        rows = keys.select_from(self._scan(self._folders()))
+        rows = self._scan(self._folders())
         if not self._version.patches:
-            return rows
-        return _overlaid(rows, self._patched_rows(keys.select_from), self.patch_keys)
+            return keys.select_from(rows)
+        return self._newest(keys.select_from(union_all([rows, self._patch_layers()])))
 
     @property
     def has_small_patches(self) -> bool:
@@ -228,15 +228,21 @@ class Table:
         reader = self.spark.read.schema(T.StructType.fromJson(self._version.schema))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _patched_rows(self, narrow: Callable[[DataFrame], DataFrame] = lambda it: it) -> DataFrame:
+    def _patched_rows(self) -> DataFrame:
         """For each patched key, its rows in the newest patch that has any."""
-        patches, keys = self._version.patches, self._version.patch_keys
-        if len(patches) == 1:
-            return narrow(self._scan(patches))
-        layers = (self._scan([it]).withColumn(_PATCH, F.lit(no)) for no, it in enumerate(patches))
-        rows = narrow(union_all(layers))
-        newest = rows.groupBy(*map(named, keys)).agg(F.max(_PATCH).alias(_PATCH))
-        return join_on(rows, newest, [*keys, _PATCH], "left_semi").drop(_PATCH)
+        patches = self._version.patches
+        return self._scan(patches) if len(patches) == 1 else self._newest(self._patch_layers())
+
+    def _patch_layers(self) -> DataFrame:
+        """The rows of all patches with their folder's name, which sorts by age."""
+        rows = self._scan(self._version.patches)
+        path = rows.metadataColumn("_metadata")["file_path"]
+        return rows.withColumn(_PATCH, F.substring_index(F.substring_index(path, "/", -2), "/", 1))
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        newest = F.max(_PATCH).over(Window.partitionBy(*map(named, self.patch_keys)))
+        judged = layers.withColumn("__is_newest", newest.eqNullSafe(F.col(_PATCH)))
+        return judged.where("__is_newest").drop(_PATCH, "__is_newest")
 
     def _new_folder(self) -> str:
         return f"data/{self._version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
