@@ -20,6 +20,13 @@ KEYS = {
     "text": {"key": "concat('user-', lpad(n, 9, '0'))"},
     "scoped time": {"scope": "'tenant'", "key": "timestamp_seconds(n)"},
 }
+# Keys of which a batch's first column, or its full extent, tells little.
+UNEVEN_KEYS = {
+    "one far key": {"key": f"if(n = 0, {2**62}, n)"},
+    "two scopes": {"scope": "if(n % 2 = 0, 'north', 'south')", "key": "n"},
+    "a null scope and a far key": {"scope": "nullif(n % 3, 0)", "key": f"if(n = 1, {-(2**62)}, n)"},
+    "two long prefixes": {"key": "concat(if(n = 0, 'lead', 'contact'), '/eu/', lpad(n, 9, '0'))"},
+}
 
 
 def changes(spark, keys, version, where="true"):
@@ -70,6 +77,26 @@ def test_a_batch_in_narrow_key_ranges_reads_little_of_the_table(
     assert_rows(table.read().groupBy("value").count(), [(0, untouched), (1, 100), (2, 20)])
 
 
+@pytest.mark.parametrize("keys", UNEVEN_KEYS.values(), ids=UNEVEN_KEYS)
+def test_gaps_between_keys_are_skipped_at_any_scale(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr("tributary.operators.pruning.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("tributary.operators.pruning.ROWS_PER_PAGE", 500)
+    table = Table(spark, tmp_path)
+    table.patch(changes(spark, keys, 0), list(keys))
+    wanted = changes(spark, keys, 1, f"n < 300 OR n >= {ROWS - 300}").select(*keys)
+    found = table.state_of(KeySet.of(wanted)).select(*keys)
+    assert work_of(found)["scanned"] < ROWS / 20
+    assert_rows(found, rows_of(wanted))
+
+
+def test_keys_that_crowd_at_every_scale_are_covered_by_few_ranges(spark):
+    rows = spark.range(40_000).selectExpr("id % 20 AS scope", "shiftleft(id, int(id % 47)) AS key")
+    wanted = rows.where("hash(key) % 2 = 0")
+    keys = KeySet.of(wanted)
+    assert len(keys.ranges) < 200
+    assert_rows(keys.select_from(rows), rows_of(wanted))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_no_scattered_batch_and_no_reader_shuffles_untouched_rows(spark, tmp_path, merge_work):
     table, rules = Table(spark, tmp_path), ChangeRules(("key",), "version")

@@ -1,13 +1,13 @@
 """Get the rows of some keys out of a large table without reading or shuffling the others.
 
 1. Tables are written in key order, so every file, row group and page holds a narrow range of keys.
-2. The wanted keys are summed up as a few ranges. Spark hands those to Parquet, whose own statistics
-   skip all that lies outside them.
+2. The wanted keys are summed up as a few ranges, by a histogram that zooms in where they crowd.
+   Spark hands those to Parquet, whose own statistics skip all that lies outside them.
 3. What is still read meets the keys where it is read: in a broadcast if they are few, and otherwise
    in a Bloom filter of bounded size, so that little but true matches reaches a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from os.path import commonprefix
@@ -23,8 +23,8 @@ from tributary.session import input_bytes, materialize_measuring
 
 ROWS_PER_PAGE = 2048
 SMALL_TABLE_BYTES, SMALL_TABLE_ROWS_PER_PAGE = 64 << 20, 200
-KEY_CELLS = 4096
-MAX_RANGES = 32
+# Each level of the histogram has this many cells, and gives about this many ranges.
+KEY_CELLS, MAX_RANGES, ZOOM_LEVELS = 4096, 32, 3
 # The Bloom filter has at most this many 64-bit words, which let about 1% of other rows through at
 # 12 million keys. A key sets one bit of its word for each of these six-bit fields of its hash.
 FILTER_WORDS = 1 << 21
@@ -84,20 +84,11 @@ class KeySet:
         """Store the distinct rows of ``keys``, and cut them at their widest gaps."""
         forms = {field.name: _form_of(field.dataType) for field in keys.schema}
         plain = {name: F.expr(it.plain.format(quoted(name))) for name, it in forms.items() if it}
-        extents = [
-            F.struct(
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-                F.bool_or(value.isNull()).alias("has_null"),
-            ).alias(name)
-            for name, value in plain.items()
-        ]
         stored, measured = materialize_measuring(
-            keys.distinct(), broadcast_bytes(keys).alias("__bytes"), *extents
+            keys.distinct(), broadcast_bytes(keys).alias("__bytes"), *_extents(plain)
         )
-        cell = _cell([(plain[it], *measured[it][:2]) for it in plain if it in measured])
-        cells = stored.groupBy(cell.alias("__cell")).agg(F.count("*"), *extents).collect()
-        return cls(stored, _ranges(cells), measured.get("__bytes", 0) <= MAX_BROADCAST_BYTES)
+        ranges = _covering_ranges(stored, plain, measured) if measured.get("__keys") else []
+        return cls(stored, ranges, measured.get("__bytes", 0) <= MAX_BROADCAST_BYTES)
 
     @property
     def is_empty(self) -> bool:
@@ -153,22 +144,66 @@ def _sieved(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(F.broadcast(words), passes, how)
 
 
-def _cell(extents: list[tuple[Column, Any, Any]]) -> Column:
-    """Which of ``KEY_CELLS`` even steps a key falls in, along the first column that varies."""
+def _extents(plain: Mapping[str, Column]) -> list[Column]:
+    """Aggregates for the number of keys and the extent of each of their columns."""
+
+    def extent(value: Column) -> Column:
+        has_null = F.bool_or(value.isNull()).alias("has_null")
+        return F.struct(F.min(value).alias("low"), F.max(value).alias("high"), has_null)
+
+    return [F.count("*").alias("__keys"), *(extent(it).alias(name) for name, it in plain.items())]
+
+
+def _covering_ranges(
+    keys: DataFrame, plain: Mapping[str, Column], whole: Mapping[str, Any]
+) -> list[list[Row]]:
+    """Ranges that hold all the ``keys``, whose :func:`_extents` are ``whole``.
+
+    One far key, or a second scope, would squeeze all other keys into one cell and hide the gaps
+    between them. A cell with more than one range's share of the keys is therefore a *region* of
+    the next level, and gets cells of its own. A level is one aggregation for all its regions.
+    """
+    ranges, regions = [], [(F.lit(True), whole)]
+    share = max(1, whole["__keys"] / MAX_RANGES)
+    for level in range(1, ZOOM_LEVELS + 1):
+        steps, most = KEY_CELLS // len(regions), max(2, MAX_RANGES // len(regions))
+        grids = [_cell([(plain[it], *held[it][:2]) for it in plain], steps) for _, held in regions]
+        places = [
+            F.when(inside, F.struct(F.lit(number).alias("__region"), grids[number].alias("__cell")))
+            for number, (inside, _) in enumerate(regions)
+        ]
+        placed = keys.select("*", F.inline(F.array(F.coalesce(*places))))
+        by_cell = placed.where(F.isnotnull("__region")).groupBy("__region", "__cell")
+        settled, crowded = [[] for _ in regions], []
+        for cell in by_cell.agg(*_extents(plain)).collect():
+            number = cell["__region"]
+            inside, held = regions[number]
+            if level < ZOOM_LEVELS and share < cell["__keys"] < held["__keys"]:
+                crowded.append((inside & grids[number].eqNullSafe(cell["__cell"]), cell))
+            else:
+                settled[number].append(cell)
+        ranges += [run for cells in settled for run in _runs(cells, most)]
+        if not (regions := crowded):
+            break
+    return ranges
+
+
+def _cell(extents: list[tuple[Column, Any, Any]], steps: int) -> Column:
+    """Which of some even ``steps`` a key falls in, along the first column that varies."""
     for value, low, high in extents:
         if isinstance(low, bytes | bytearray):
             skip = len(commonprefix([bytes(low), bytes(high)]))
             value = F.conv(F.rpad(F.hex(F.substring(value, skip + 1, 6)), 12, "0"), 16, 10)
             low, high = (int.from_bytes(it[skip : skip + 6].ljust(6, b"\0")) for it in (low, high))
         if low is not None and (width := float(high) - float(low)):
-            return F.floor((value.cast("double") - float(low)) / width * KEY_CELLS)
+            return F.floor((value.cast("double") - float(low)) / width * steps)
     return F.lit(None).cast("bigint")
 
 
-def _ranges(cells: list[Row]) -> list[list[Row]]:
-    """The cells in runs, parted at the widest gaps. Keys that have no cell are a run apart."""
+def _runs(cells: list[Row], most: int) -> list[list[Row]]:
+    """The cells in ``most`` runs or fewer, parted at the widest gaps, and one for keys without."""
     placed = sorted((it for it in cells if it["__cell"] is not None), key=lambda it: it["__cell"])
     gaps = [(b["__cell"] - a["__cell"], at) for at, (a, b) in enumerate(pairwise(placed), 1)]
-    cuts = sorted(at for gap, at in sorted(gaps)[1 - MAX_RANGES :] if gap > 1)
+    cuts = sorted(at for gap, at in sorted(gaps)[1 - most :] if gap > 1)
     runs = [placed[start:stop] for start, stop in pairwise([0, *cuts, len(placed)])]
     return [run for run in (*runs, [it for it in cells if it["__cell"] is None]) if run]
