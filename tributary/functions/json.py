@@ -172,9 +172,10 @@ def parse_document(text: Column) -> Column:
 def elements_of(text: Column | str, *keys: str) -> Column:
     """The elements of the array under ``keys``, parsed one by one from a valid text of any size.
 
-    An element that is itself too large for a variant is an error.
+    Without such an array it is null. An element that is itself too large for a variant is an error.
     """
-    return _under(text, keys, T.ArrayType(T.VariantType()), mode="FAILFAST")
+    is_array = _under(text, keys, T.ArrayType(T.StringType())).isNotNull()
+    return F.when(is_array, _under(text, keys, T.ArrayType(T.VariantType()), mode="FAILFAST"))
 
 
 def spelled_elements(source: Column | str, *keys: str) -> Column:

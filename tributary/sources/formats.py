@@ -1,4 +1,7 @@
-"""Decoders for wire formats built on JSON: OData envelopes, DICOM tags and positional reports."""
+"""Decoders for wire formats built on JSON: OData envelopes, DICOM tags and positional reports.
+
+A page may be of any size, as long as each of its records fits a variant.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,7 +14,7 @@ from tributary.functions.coerce import Converter, Field
 from tributary.functions.json import Json
 from tributary.functions.text import NameStyle, non_empty, parse_double, parse_integer
 from tributary.operators.relational import bind
-from tributary.operators.reshape import explode_children
+from tributary.sources.payloads import page_elements, page_records
 
 
 def odata_records(pages: DataFrame) -> DataFrame:
@@ -19,8 +22,8 @@ def odata_records(pages: DataFrame) -> DataFrame:
 
     Protocol fields, which start with two underscores, and links that were not expanded are dropped.
     """
-    envelope = Json("page")["d"]
-    entries = explode_children(pages, envelope["results"].or_else(envelope), "record").drop("page")
+    listed = F.posexplode(F.coalesce(page_elements("d.results"), page_elements("d")))
+    entries = pages.select("*", listed.alias("record_no", "record")).drop("page")
     data = F.map_filter(
         Json("record").fields,
         lambda key, value: ~key.startswith("__") & ~Json(value)["__deferred"].is_present,
@@ -89,8 +92,12 @@ def report_rows(pages: DataFrame, layout: ReportLayout, carry: Sequence[Column |
     A value that a short row lacks, or that is not of its metric's type, is null.
     """
 
-    def listed(document: str, key: str, member: str) -> Column:
-        return F.try_variant_get(document, f"$.{key}", f"array<struct<{member}: string>>")[member]
+    def headers(kind: str) -> Column:
+        return F.transform(page_elements(f"{kind}Headers"), lambda it: Json(it)["name"].text)
+
+    def values(kind: str) -> Column:
+        listed = F.try_variant_get("record", f"$.{kind}Values", "array<struct<value: string>>")
+        return listed["value"]
 
     def cell(kind: str, name: str) -> Column:
         return F.get(f"{kind}_values", F.array_position(f"{kind}_names", name).cast("int") - 1)
@@ -104,19 +111,12 @@ def report_rows(pages: DataFrame, layout: ReportLayout, carry: Sequence[Column |
         parse = parse_integer if layout.metrics[name] == "TYPE_INTEGER" else parse_double
         return parse(cell("metric", name))
 
-    headed = bind(
-        pages,
-        dimension_names=listed("page", "dimensionHeaders", "name"),
-        metric_names=listed("page", "metricHeaders", "name"),
-    )
-    rows = bind(
-        explode_children(headed, Json("page")["rows"], "row"),
-        dimension_values=listed("row", "dimensionValues", "value"),
-        metric_values=listed("row", "metricValues", "value"),
-    )
+    headed = bind(pages, dimension_names=headers("dimension"), metric_names=headers("metric"))
+    records = page_records(headed, "rows")
+    rows = bind(records, dimension_values=values("dimension"), metric_values=values("metric"))
     return rows.select(
         *carry,
-        "row_no",
+        F.col("record_no").alias("row_no"),
         *(dimension(name).alias(layout.column_name(name)) for name in layout.dimensions),
         *(metric(name).alias(layout.column_name(name)) for name in layout.metrics),
     )

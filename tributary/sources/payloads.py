@@ -40,7 +40,7 @@ def is_served() -> Column:
 def parse_pages(raw: DataFrame) -> DataFrame:
     """The successful responses whose ``body`` is valid JSON, with that document as ``page``.
 
-    A page too large for one variant is an error to all but :func:`page_records`.
+    To use the ``page`` of one too large for a variant is an error; :func:`page_elements` reads any.
     """
     successful = raw.where(F.col("http_status") == HTTP_OK)
     parsed = with_document(successful, "body", "__page", json.parse_if_fitting)
@@ -48,14 +48,20 @@ def parse_pages(raw: DataFrame) -> DataFrame:
     return valid.withColumn("page", F.coalesce("__page", json.too_large()))
 
 
+def page_elements(path: str = "") -> Column:
+    """The elements of the array at ``path`` of a parsed page of any size, or null without one."""
+    place = Json("__page").at(path)
+    one_by_one = F.when(F.isnull("__page"), json.elements_of("body", *place.keys))
+    return one_by_one.otherwise(place.elements)
+
+
 def page_records(pages: DataFrame, path: str = "", with_text: bool = False) -> DataFrame:
     """One row per element of the array at ``path`` of each page: ``record`` and ``record_no``.
 
     A page may be of any size. ``with_text`` adds ``record_text``, which has the source's spelling.
     """
     keys = path.split(".") if path else []
-    one_by_one = F.when(F.isnull("__page"), json.elements_of("body", *keys))
-    records = one_by_one.otherwise(Json("__page").at(path).elements)
+    records = page_elements(path)
     others = [name for name in pages.columns if name not in ("body", "page", "__page")]
     if not with_text:
         return pages.select(*others, F.posexplode(records).alias("record_no", "record"))
