@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, at, frame, land
+from tributary.functions.coerce import EXACT, LENIENT, Field, project, texts_at
 from tributary.functions.json import Json, is_json, parse_document
 from tributary.functions.times import relative_timestamp
 from tributary.jobs.crm.audits import audit_contract
@@ -120,6 +121,28 @@ def test_text_columns_keep_the_key_order_and_numbers_of_the_source(spark, tmp_pa
     )
 
 
+@pytest.mark.parametrize("rules", [EXACT, LENIENT], ids=["exact", "lenient"])
+def test_numbers_keep_their_text_at_any_depth(spark, rules):
+    cases = [
+        ("array<string>", '[2.50, "a", null, 1e3, true]', ["2.50", "a", None, "1e3", "True"]),
+        ("array<string>", '[{"b": 1.0, "a": [2.0]}]', ['{"b":1.0,"a":[2.0]}']),
+        ("array<string>", '["1.0", "b"]', ["1.0", "b"]),
+        ("array<string>", "2.50", ["2.50"]),
+        ("array<string>", "[]", []),
+        ("array<string>", "null", None),
+        ("array<array<string>>", '[[1.10], [], 2.0, "[3.0]"]', [["1.10"], [], ["2.0"], ["[3.0]"]]),
+        ("array<struct<sku: string>>", '[{"sku": 1.10}, null]', [("1.10",), None]),
+        ("array<map<string, string>>", '[{"z": 1.0, "a": 2.00}]', [{"z": "1.0", "a": "2.00"}]),
+        ("map<int, array<string>>", '{"9": [1.0], "10": [2.00]}', {9: ["1.0"], 10: ["2.00"]}),
+        (texts_at("name"), '[{"name": 1.10}, {"name": "a"}, 7]', ["1.10", "a", None]),
+    ]
+    members = ", ".join(f'"f{number}": {text}' for number, (_, text, _) in enumerate(cases))
+    records = with_document(frame(spark, "text string", [(f"{{{members}}}",)]), "text", "record")
+    fields = [Field(f"f{number}", declared) for number, (declared, *_) in enumerate(cases)]
+    found = records.select(project(Json("record", source="text"), fields, rules)).first()
+    assert list(found) == [expected for *_, expected in cases]
+
+
 def test_custom_properties_keep_their_spelling_and_the_last_of_a_repeated_key(spark):
     text = '{"bag":{"a":1,"n":12345678.5,"o":{"z": 2.0, "y": null},"a":"2","b":1,"b":null}}'
     properties = key_value_texts(custom_properties(F.lit(text), "bag", ["standard"]))

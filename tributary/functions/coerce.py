@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tributary.functions import text, times
 from tributary.functions.columns import all_of, let
-from tributary.functions.json import Json, parse_document
+from tributary.functions.json import Json, each_value, parse_document
 
 Converter = Callable[[Json], Column]
 
@@ -55,7 +55,11 @@ def as_text(value: Json) -> Column:
 
 def texts_at(path: str) -> Converter:
     """A converter for arrays that lists the text at ``path`` in each element."""
-    return lambda value: F.transform(value.elements, lambda it: as_text(Json(it).at(path)))
+
+    def convert(value: Json) -> Column:
+        return each_value(value.elements, value.element_spellings, lambda it: as_text(it.at(path)))
+
+    return convert
 
 
 def as_object_text(value: Json) -> Column:
@@ -184,7 +188,7 @@ class Rules:
         elements = value.elements
         if data_type.containsNull:
             elements = F.coalesce(elements, F.when(~value.is_null, F.array(value.value)))
-        return self._each(elements, data_type.elementType)
+        return self._each(elements, data_type.elementType, value.element_spellings)
 
     def _map(self, value: Json, data_type: T.MapType) -> Column:
         if data_type.keyType == data_type.valueType == T.StringType():
@@ -194,17 +198,35 @@ class Rules:
             converted = self._each(keys.cast("array<variant>"), data_type.keyType)
             still_keys = F.size(F.array_distinct(F.array_compact(converted))) == F.size(keys)
             keys = F.when(still_keys, converted)
-        return F.map_from_arrays(keys, self._each(F.map_values(value.fields), data_type.valueType))
+        values = self._each(F.map_values(value.fields), data_type.valueType, value.field_spellings)
+        return F.map_from_arrays(keys, values)
 
-    def _each(self, values: Column, data_type: T.DataType) -> Column:
+    def _each(
+        self, values: Column, data_type: T.DataType, spellings: Column | None = None
+    ) -> Column:
         def is_complete(result: Column) -> Column:
             given = F.filter(values, lambda value: ~Json(value).is_null)
             return F.size(F.array_compact(result)) == F.size(given)
 
-        converted = F.transform(values, lambda value: self.convert(Json(value), data_type))
+        spellings = spellings if _holds_text(data_type) else None
+        converted = each_value(values, spellings, lambda value: self.convert(value, data_type))
         return self._whole(converted, is_complete)
 
 
+def _holds_text(data_type: T.DataType) -> bool:
+    """Whether a value's spelling could show in this type."""
+    match data_type:
+        case T.ArrayType():
+            return _holds_text(data_type.elementType)
+        case T.MapType():
+            return _holds_text(data_type.valueType)
+        case T.StructType():
+            return any(_holds_text(field.dataType) for field in data_type)
+        case T.UserDefinedType():
+            return _holds_text(data_type.sqlType())
+    return isinstance(data_type, T.StringType)
+
+
 EXACT = Rules(
     integer=from_text(text.parse_integer),
     boolean=as_boolean,

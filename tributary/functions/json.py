@@ -71,7 +71,24 @@ class Json:
             return self.text
         if not self.keys:
             return F.coalesce(self.source, self.text)
-        return _unquote_numbers(_read_source(self.source, self.keys, T.StringType()))
+        spelled = _unquote_numbers(_read_source(self.source, self.keys, T.StringType()))
+        return F.coalesce(spelled, self.text)
+
+    @property
+    def element_spellings(self) -> Column | None:
+        """The :attr:`spelling` of each element, or of a lone value, if the ``source`` is known."""
+        if self.source is None:
+            return None
+        listed = spelled_elements(self.source, *self.keys)
+        return F.when(self.is_array, listed).otherwise(F.array(self.spelling))
+
+    @property
+    def field_spellings(self) -> Column | None:
+        """The :attr:`spelling` of each value, in the order of :attr:`fields`, likewise."""
+        if self.source is None:
+            return None
+        spelled, keys = spelled_fields(self.source, *self.keys), F.map_keys(self.fields)
+        return let(spelled, lambda texts: F.transform(keys, lambda key: texts[key]))
 
     @property
     def elements(self) -> Column:
@@ -88,7 +105,7 @@ class Json:
 
     def each_field(self, convert: Callable[["Json"], Column]) -> Column:
         """An object as a map of its converted values, each of which keeps its :attr:`spelling`."""
-        if self.source is None or not self.keys:
+        if self.source is None:
             return F.transform_values(self.fields, lambda _, value: convert(Json(value)))
 
         def converted(texts: Column) -> Column:
@@ -126,6 +143,17 @@ class Json:
         return Json(F.coalesce(self.value, fallback.value))
 
 
+def each_value(
+    values: Column, spellings: Column | None, convert: Callable[[Json], Column]
+) -> Column:
+    """An array of variants, converted. Their ``spellings`` are read once, unless all are text."""
+    if spellings is None:
+        return F.transform(values, lambda value: convert(Json(value)))
+    are_needed = F.exists(values, lambda value: ~Json(value).is_string)
+    sources = F.coalesce(F.when(are_needed, spellings), F.array())
+    return F.zip_with(values, sources, lambda value, source: convert(Json(value, source=source)))
+
+
 def is_json(text: Column) -> Column:
     """Whether a text of any size is exactly one JSON value. It is streamed over, not built.
 
