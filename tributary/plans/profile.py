@@ -24,7 +24,14 @@ from tributary.operators.snapshots import run_numbers
 from tributary.session import concurrently, materialize
 from tributary.sinks.backfill import Rolling, roll_forward
 from tributary.sinks.listings import SNAPSHOT, extend_scope_history, replace_scopes
-from tributary.sinks.merge import Fold, apply_changes, apply_snapshots, merge, not_yet_in
+from tributary.sinks.merge import (
+    Fold,
+    apply_changes,
+    apply_snapshots,
+    computed_once,
+    merge,
+    not_yet_in,
+)
 from tributary.sinks.table import Marks, Table, Warehouse
 from tributary.sources.listings import LISTING, Listings
 from tributary.streaming.runner import Output, run_stream
@@ -148,7 +155,7 @@ class Profile:
         if self.rolling:
             self._land_days(source, table)
         elif self.logs_listings:
-            self._log_listings(source, table)
+            self._log_listings(source, warehouse, table)
         elif self.mode == Mode.SNAPSHOT and self.paged:
             self._land_paged(source, warehouse, table)
         elif self.mode == Mode.SNAPSHOT:
@@ -189,11 +196,17 @@ class Profile:
         else:
             table.replace(listing, self._definition)
 
+    def _paged_listings(self, source: Source, warehouse: Warehouse) -> Listings:
+        """The source's listings, for which only the bodies of new pages have to be checked."""
+        listings = self.paged(source)
+        verdicts = warehouse[f"{self.name}_checked_{listings.origin}"]
+        return replace(listings, remember=partial(computed_once, verdicts))
+
     def _land_paged(self, source: Source, warehouse: Warehouse, table: Table) -> None:
         def versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             return self._one_per(rows, keys).drop(*self.ties)
 
-        found = self.paged(source)
+        found = self._paged_listings(source, warehouse)
         listings = replace(found, decode=lambda it: found.decode(it).where(self._is_accepted()))
         warehouse.save(f"{self.name}_incomplete", listings.outcomes.where("outcome != 'complete'"))
         if self.history:
@@ -201,10 +214,10 @@ class Profile:
         else:
             replace_scopes(table, listings, self.keys, self._one_per, self._definition)
 
-    def _log_listings(self, source: Source, table: Table) -> None:
+    def _log_listings(self, source: Source, warehouse: Warehouse, table: Table) -> None:
         """Append each listing once. Of a source that shows only its present state, every run's."""
         if self.paged:
-            listings = self.paged(source)
+            listings = self._paged_listings(source, warehouse)
             rows, identity = listings.rows_of(listings.complete), LISTING
         elif self.listings:
             identity = ["listing_no"]

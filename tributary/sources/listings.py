@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from tributary.sources.payloads import is_served, parse_pages
 
 LISTING = ["scope_key", "sync_no"]
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _NEXT_LINK = r'<([^<>]*)>\s*;\s*rel="next"'
 
 
@@ -32,17 +34,30 @@ def with_link_tokens(calls: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Listings:
-    """A feed's ``raw`` pages, put in order as ``chains``, and how to ``decode`` parsed pages."""
+    """A feed's ``raw`` pages from the landing table ``origin``, and how to ``decode`` parsed ones.
+
+    A served page counts if it is a JSON array or, unless ``of_arrays``, an object. That takes
+    reading its body, so ``remember`` may keep the verdicts from run to run, by the key it is given.
+    """
 
     raw: DataFrame
-    chains: DataFrame
-    decode: Callable[[DataFrame], DataFrame]
-
-    @classmethod
-    def of(cls, raw: DataFrame, decode: Callable[[DataFrame], DataFrame], of_arrays: bool) -> Self:
-        """A served page counts if it is a JSON array or, unless ``of_arrays``, an object."""
-        usable = is_served() & F.col("body").rlike(r"\A\s*\[" if of_arrays else r"\A\s*\{")
-        return cls(raw, materialize(order_pages(raw, LISTING, usable)), decode)
+    origin: str
+    decode: Transform
+    of_arrays: bool
+    remember: Callable[[DataFrame, str, Transform], DataFrame] | None = None
+
+    @cached_property
+    def chains(self) -> DataFrame:
+        """The pages of every listing in order, with its outcome."""
+        usable = is_served() & F.col("body").rlike(r"\A\s*\[" if self.of_arrays else r"\A\s*\{")
+        if not self.remember:
+            return materialize(order_pages(self.raw, LISTING, usable))
+
+        def judge(pages: DataFrame) -> DataFrame:
+            return pages.select("page_id", usable.alias("usable"))
+
+        judged = self.raw.join(self.remember(self.raw, "page_id", judge), "page_id")
+        return materialize(order_pages(judged, LISTING, F.col("usable")))
 
     @property
     def outcomes(self) -> DataFrame:
