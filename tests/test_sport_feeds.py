@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import START, assert_rows, at, land, landed
 from tributary.jobs.connections.ingest import ingest
 from tributary.jobs.connections.specified import spec_of
+from tributary.jobs.sport.advanced import ingest_sport_advanced_events
 from tributary.jobs.sport.events import TYPE_FIELDS, ingest_sport_event_details, match_events
 from tributary.jobs.sport.feeds import STATISTICS
 from tributary.jobs.sport.models import match_states
@@ -125,6 +126,29 @@ def test_advanced_events_land_typed_by_their_first_child(spark, tmp_path):
     assert_rows(found, [("play", 1, None), ("carry", 40, at(1))])
 
 
+def test_a_new_file_replaces_a_match_in_all_advanced_tables_unless_it_is_cut(spark, tmp_path):
+    def file(number, match, event, ending="</AdvancedEvents></Feed>"):
+        xml = f"<Feed><AdvancedEvents><Event>{event}</Event>{ending}"
+        return number, "advanced_events", match, 1, at(0), xml.encode()
+
+    def run(*files):
+        zone = land(tmp_path, "sport_files", files)
+        found = ingest_sport_advanced_events(spark, zone, tmp_path / "tables")
+        return found.select("table_name", "match_id", "event_id", "xg")
+
+    shot = [
+        ("advanced_events_raw", "B", "2", None),
+        ("advanced_event_shots_at_goal", "B", "2", 0.25),
+    ]
+    foul = [(it, "A", "1", None) for it in ("advanced_events_raw", "advanced_event_fouls")]
+    first = file(1, "A", '<Foul EventId="1"/>'), file(2, "B", '<ShotAtGoal EventId="2" xG=".25"/>')
+    assert_rows(run(*first), shot + foul)
+    second = file(3, "A", '<Unknown EventId="3"/>'), file(4, "B", "<Foul/>", ending="")
+    assert_rows(run(*second), [*shot, ("advanced_events_raw", "A", "3", None)])
+    malformed = Warehouse(spark, tmp_path / "tables")["advanced_events_malformed"]
+    assert_rows(malformed.read().select("file_id"), [(4,)])
+
+
 def name_of(element):
     return element.tag.rpartition("}")[2]
 

@@ -4,17 +4,22 @@ They lie in the ``sport_files`` feed ``advanced_events``, one file per match. Th
 each type of event and one for all, and every row keeps all its fields in ``fields``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.coerce import EXACT, LENIENT, Field, fields_of
 from tributary.functions.json import Json
 from tributary.functions.text import strip
-from tributary.plans.profile import Mode, Profile
+from tributary.operators.relational import union_sources
+from tributary.plans.profile import Mode, Profile, land_all
+from tributary.session import materialize, scratch
+from tributary.sinks.merge import computed_once
+from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
-from tributary.sources.xml import provenance, stand_in_id, xml_snapshot
+from tributary.sources.xml import XmlSnapshot, check_files, provenance, stand_in_id, xml_snapshot
 
 HEADER = ("competition_id", "season_id", "match_day_id")
 SHARED = """
@@ -35,19 +40,26 @@ TABLES = {
 }
 
 
-def advanced_profile(table: str, options: Mapping[str, str]) -> Profile:
+def _newest_files(landing: Landing, **how: Callable) -> XmlSnapshot:
+    files, forms = landing.feeds("sport_files", "advanced_events"), ("children", "raw_xml")
+    return xml_snapshot(files, "AdvancedEvents/Event", forms=forms, inherit=True, **how)
+
+
+def advanced_profile(
+    table: str, options: Mapping[str, str], parsed: DataFrame | None = None
+) -> Profile:
     """One of the ``TABLES``. The option ``schema``, in DDL, lifts further fields or retypes some.
 
     A column takes the field that is named like it but for case, dashes and underscores. Within a
     match the last event of an id wins, and an event without an id is known by its content.
+    Tables that are landed together can share the feed's ``parsed`` events.
     """
     event_type, own = TABLES[table]
     schemas = filter(None, [SHARED, own, options.get("schema")])
     declared = {field.name.lower(): field for schema in schemas for field in fields_of(schema)}
 
     def rows(landing: Landing) -> DataFrame:
-        files, forms = landing.feeds("sport_files", "advanced_events"), ("children", "raw_xml")
-        events = xml_snapshot(files, "AdvancedEvents/Event", forms=forms, inherit=True).records
+        events = _newest_files(landing).records if parsed is None else parsed
         typed = events.select("*", F.inline(F.slice("children", 1, 1)))
         return (typed.where(F.col("name") == event_type) if event_type else typed).select(
             F.coalesce(_text("inherited", "match_id"), "scope_key").alias("match_id"),
@@ -62,6 +74,26 @@ def advanced_profile(table: str, options: Mapping[str, str]) -> Profile:
     return Profile(table, rows, Mode.SNAPSHOT, keys, ties=("file_id", "record_no"))
 
 
+def ingest_sport_advanced_events(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Land all advanced event tables from one parse of each match's newest well-formed file.
+
+    Returns the typed columns of every table under its ``table_name``. Files that are not
+    well-formed are noted in ``advanced_events_malformed``, and no file is checked twice.
+    """
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)
+    verdicts = warehouse["advanced_events_checked"]
+    check = partial(computed_once, verdicts, key="file_id", compute=check_files)
+    with scratch():
+        snapshot = _newest_files(landing, check=check)
+        parsed = materialize(snapshot.records)
+        warehouse.save("advanced_events_malformed", snapshot.malformed)
+        tables = land_all([advanced_profile(it, {}, parsed) for it in TABLES], landing, warehouse)
+    untyped = ("fields", "record_no", "source", "request_parameters", "raw_xml")
+    return union_sources(tables, "table_name").drop(*untyped)
+
+
 def _text(fields: str, column: str) -> Column:
     wanted = column.lower().replace("_", "")
     named_alike = F.map_filter(fields, lambda name, _: F.translate(name, "-_", "") == wanted)
