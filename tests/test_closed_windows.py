@@ -9,8 +9,10 @@ from tests.support import assert_rows, at, land, stop_after_each_write
 from tributary.jobs.historian.samples import repair_append_table, stream_closed_windows
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
+from tributary.streaming.windows import STREAM_SETTINGS
 
 BEFORE_THE_EPOCH = -40_000_000
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def sample(tag, minute, reading, read_at, good=None):
@@ -73,6 +75,31 @@ def test_windows_close_once_and_late_rows_are_kept_across_stops(spark, tmp_path,
         run(timedelta(minutes=1))
 
 
+def test_windows_that_missed_their_empty_batch_come_with_the_next_delivery(
+    spark, tmp_path, monkeypatch
+):
+    session, length = spark.newSession(), timedelta(minutes=5)
+    session.conf.set(EMPTY_BATCHES, "false")
+
+    def run(delivery):
+        zone = land(tmp_path, "tag_samples", delivery)
+        return stream_closed_windows(session, zone, tmp_path / "t", length=length, delay=2 * length)
+
+    # This leaves the checkpoint as a stop between a delivery and its empty batch would.
+    with monkeypatch.context() as patch:
+        patch.setitem(STREAM_SETTINGS, EMPTY_BATCHES, "false")
+        assert_rows(run(DELIVERIES[0]), [])
+    assert_rows(
+        run(DELIVERIES[1]),
+        [
+            ("old", at(BEFORE_THE_EPOCH), 1, 1, 5.0, 0),
+            ("a", at(0), 1, 2, 2.0, 1),
+            ("b", at(0), 1, 0, None, 1),
+            ("a", at(5), 2, 1, 10.0, 0),
+        ],
+    )
+
+
 def test_a_repair_appends_exactly_the_lacking_copies(spark, tmp_path):
     source = [
         *(sample("short", 0, nan, read_at) for read_at in (1, 2, 3, 3)),

@@ -23,9 +23,13 @@ from tributary.sinks.table import Marks, Table
 from tributary.storage import SparkFolder
 from tributary.streaming.runner import Output, run_stream
 
-# Otherwise Spark judges lateness by the watermark of the batch before, and what counts as late
-# would depend on whether an empty batch happened to run between two deliveries.
-_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+STREAM_SETTINGS = {
+    # Otherwise Spark judges lateness by the watermark of the batch before, and what counts as late
+    # would depend on whether an empty batch happened to run between two deliveries.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # It is the empty batch after a run's last delivery that writes the windows which that closed.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,8 @@ class ClosedWindows:
         """Take all that a stream of raw samples has to offer, and write the windows that close.
 
         State is kept per sample, not per window. A later read can thus correct the very sample it
-        means, and a burst of one tag spreads over all tasks.
+        means, and a burst of one tag spreads over all tasks. If a run is stopped right after its
+        last delivery, the windows which that closed are written, unchanged, with the next one.
         """
         shape = [micros(self.length), micros(self.delay)]
         if self.closings.marks.get("shape", shape) != shape:
@@ -64,7 +69,7 @@ class ClosedWindows:
             [Output(self.windows, self._append_closed), Output(self.late, self._set_aside)],
             [Output(self.closings, lambda _, marks: self._log_closing(marks, shape))],
             prepare=self._closing_or_late,
-            settings=_ONE_WATERMARK,
+            settings=STREAM_SETTINGS,
         )
 
     def report(self) -> DataFrame:
