@@ -109,6 +109,7 @@ def test_text_columns_keep_the_key_order_and_numbers_of_the_source(spark, tmp_pa
     labels = {
         "2.0": "2.0",
         "-1E+3": "-1E+3",
+        **{it: it for it in ("12", "-12", "0", "-0", "12e0", "1200.00", str(10**20), str(10**50))},
         '{"b": 1, "a": [1.10, "2.0 \\" 3"]}': '{"b":1,"a":[1.10,"2.0 \\" 3"]}',
         '1, "label": 12345678.50': "12345678.50",
         '"2.0"': "2.0",

@@ -65,14 +65,21 @@ class Json:
     def spelling(self) -> Column:
         """Like :attr:`text`, with the key order and number text of the ``source`` if it is known.
 
-        A variant alone has sorted its keys and dropped the trailing zeros of its numbers.
+        A variant alone has sorted its keys and dropped the trailing zeros of its numbers. Whole
+        numbers, such as most ids, have only one spelling, so the source is not read again for them.
         """
         if self.source is None:
             return self.text
         if not self.keys:
             return F.coalesce(self.source, self.text)
         spelled = _unquote_numbers(_read_source(self.source, self.keys, T.StringType()))
-        return F.coalesce(spelled, self.text)
+        return F.coalesce(F.when(~self._has_one_spelling, spelled), self.text)
+
+    @property
+    def _has_one_spelling(self) -> Column:
+        # The text of 2.0 is also 2, but its type is decimal. Zero may have been written -0.
+        is_integer = F.schema_of_variant(self.value) == "BIGINT"
+        return self.text.rlike(r"\A-?[1-9]") & is_integer
 
     @property
     def element_spellings(self) -> Column | None:
