@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from tributary.functions.json import Json
+from tributary.jobs.connections.live import resume_from_links
 from tributary.sources.formats import ReportLayout, odata_records, report_rows
 from tributary.sources.payloads import page_records, parse_pages
 
@@ -57,6 +58,15 @@ def test_report_rows_meet_headers_that_follow_them(pages_of):
     )
 
 
+def test_a_read_resumes_from_the_link_of_its_last_page(spark, pages_of):
+    link = "https://mail.test/delta?since=7"
+    pages = pages_of({"value": [1], "@odata.deltaLink": link}, {"@odata.deltaLink": None}, [])
+    scoped = pages.withColumns({"feed": F.lit("mail"), "scope_key": F.lit("s")})
+    schema = "feed string, scope_key string, url string"
+    requests = frame(spark, schema, [("mail", "s", "https://mail.test/all")])
+    assert_rows(resume_from_links(requests, scoped, "@odata.deltaLink"), [("mail", "s", link)])
+
+
 def test_an_odata_page_of_140_megabytes_gives_every_entry(spark):
     entry = F.lit(json.dumps({"id": 1, "notes": "x" * 10_000}) + ",")
     entries = F.repeat(entry, (F.col("id") + 14_000).cast("int"))

@@ -213,6 +213,11 @@ def elements_of(text: Column | str, *keys: str) -> Column:
     return F.when(is_array, _under(text, keys, T.ArrayType(T.VariantType()), mode="FAILFAST"))
 
 
+def text_of(text: Column | str, *keys: str) -> Column:
+    """The :attr:`Json.text` under ``keys``, picked from a valid text of any size."""
+    return Json(_under(text, keys, T.VariantType())).text
+
+
 def spelled_elements(source: Column | str, *keys: str) -> Column:
     """The :attr:`Json.spelling` of each element of the array under ``keys`` in a JSON text."""
     return F.transform(_read_source(source, keys, T.ArrayType(T.StringType())), _unquote_numbers)

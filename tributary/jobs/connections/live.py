@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import all_of
-from tributary.functions.json import Json
 from tributary.operators.chains import order_pages
 from tributary.operators.relational import latest
 from tributary.sinks.table import Warehouse
 from tributary.sources.http import Limits, Transport, fetch_pages
 from tributary.sources.landing import SCHEMAS, Landing
 from tributary.sources.paging import Paging
-from tributary.sources.payloads import HTTP_OK, is_served
+from tributary.sources.payloads import HTTP_OK, is_served, page_text
 from tributary.storage import SparkFolder
 from tributary.streaming.tokens import SCOPE, TokenFeed
 
@@ -79,7 +78,7 @@ def resume_from_links(requests: DataFrame, pages: DataFrame, key: str) -> DataFr
     ``url`` and is read in full, and so does one whose link leads to another host.
     """
     scope = ["feed", "scope_key"]
-    links = pages.select(*scope, "page_id", Json("page")[key].text.alias("link")).dropna()
+    links = pages.select(*scope, "page_id", page_text(key).alias("link")).dropna()
     same_origin = all_of(
         F.try_parse_url("link", F.lit(part)) == F.try_parse_url("url", F.lit(part))
         for part in ("PROTOCOL", "AUTHORITY")

@@ -40,7 +40,7 @@ def is_served() -> Column:
 def parse_pages(raw: DataFrame) -> DataFrame:
     """The successful responses whose ``body`` is valid JSON, with that document as ``page``.
 
-    To use the ``page`` of one too large for a variant is an error; :func:`page_elements` reads any.
+    Using ``page`` is an error if it is too large for a variant. The readers below take any size.
     """
     successful = raw.where(F.col("http_status") == HTTP_OK)
     parsed = with_document(successful, "body", "__page", json.parse_if_fitting)
@@ -55,6 +55,11 @@ def page_elements(path: str = "") -> Column:
     return one_by_one.otherwise(place.elements)
 
 
+def page_text(key: str) -> Column:
+    """The text of a top-level field of a parsed page of any size."""
+    return F.when(F.isnull("__page"), json.text_of("body", key)).otherwise(Json("__page")[key].text)
+
+
 def page_records(pages: DataFrame, path: str = "", with_text: bool = False) -> DataFrame:
     """One row per element of the array at ``path`` of each page: ``record`` and ``record_no``.
 
