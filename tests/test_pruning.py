@@ -1,14 +1,16 @@
 """Merges read, shuffle and write by the size of their batch, as measured by Spark's own metrics."""
 
+import random
 import shutil
 from datetime import date
 from decimal import Decimal
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of, work_of
-from tributary.operators.changes import ChangeRules, change_feed
+from tributary.operators.changes import DELETED, ChangeRules, change_feed
 from tributary.operators.pruning import KeySet
 from tributary.sinks.catalog import publish
 from tributary.sinks.merge import apply_changes, apply_snapshots
@@ -113,6 +115,54 @@ def test_no_scattered_batch_and_no_reader_shuffles_untouched_rows(spark, tmp_pat
     assert merge_work[-1]["scanned"] < ROWS / 20
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_with_a_long_history_costs_only_its_tail(spark, tmp_path, monkeypatch, merge_work):
+    table, rules = Table(spark, tmp_path), ChangeRules(("key",), "version")
+
+    def apply(*rows):
+        batch = frame(spark, "key long, version long, value long", rows)
+        apply_changes(table, change_feed(batch), rules, history=True)
+
+    past = spark.range(ROWS).selectExpr("id % 2 * id AS key", "id AS version", "id AS value")
+    apply_changes(table, change_feed(past), rules, history=True)
+    apply((0, ROWS - 5, -1), (0, ROWS, -2))
+    assert merge_work[0]["scanned"] < ROWS / 20 and merge_work[0]["shuffled"] < 50
+
+    # A very late change to one key does not bring up the past of another.
+    monkeypatch.setattr("tributary.operators.pruning.MAX_BROADCAST_BYTES", 1 << 20)
+    apply((0, ROWS + 1, -3), (7, 0, -4))
+    assert merge_work[1]["shuffled"] < 50
+    versions = table.read().where(f"value < 0 OR key = 0 AND value >= {ROWS - 6}")
+    starts = [ROWS + it for it in (-6, -5, -4, -2, 0, 1)]
+    expected = [(0, *span) for span in pairwise([*starts, None])]
+    assert_rows(versions.select("key", "valid_from", "valid_to"), [*expected, (7, 0, 7)])
+
+
+@pytest.mark.parametrize("sequence_type", ["int", "double"])
+def test_merged_tails_add_up_to_the_whole_history(spark, tmp_path, sequence_type):
+    generator = random.Random(0)
+    # Changes are late, tied, repeated and unsequenced by chance. A null value is a delete.
+    rows = [
+        (generator.randrange(150) or None, max(0, n // 100 - generator.randrange(8)) or None, n, it)
+        for n, it in enumerate(generator.choices([None, 1, 2], [1, 3, 1], k=2400))
+    ]
+    table, rules = Table(spark, tmp_path), ChangeRules(("key",), "version", ("n",))
+    for first in (0, 600, 1200, 1800, 1500):
+        batch = frame(spark, "key int, version int, n int, value int", rows[first : first + 600])
+        typed = {"version": F.col("version").cast(sequence_type), DELETED: F.isnull("value")}
+        apply_changes(table, batch.withColumns(typed), rules, history=True)
+
+    expected = []
+    rows.sort(key=lambda row: row[3] is None)  # Of tied changes a delete wins, and then the last.
+    for key in {row[0] for row in rows}:
+        timeline = {version: value for own, version, _, value in rows if own == key and version}
+        opening = [next(run) for _, run in groupby(sorted(timeline), timeline.get)]
+        spans = pairwise([*opening, None])
+        expected += [(key, start, end, timeline[start]) for start, end in spans if timeline[start]]
+    found = table.read().selectExpr("key", "int(valid_from)", "int(valid_to)", "value")
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize(
     ("data_type", "values"),
     [

@@ -146,6 +146,16 @@ def fold_history(changes: DataFrame, rules: ChangeRules) -> DataFrame:
     )
 
 
+def bears_on(start: Column) -> Column:
+    """Whether :func:`fold_history` needs a stored row to take in changes from ``start`` on.
+
+    It needs all rows from then on, and the version that was in force just before. The hidden rows
+    in between only repeat that version, and without one the key was deleted or unknown.
+    """
+    lasted = F.isnull("valid_to") | (F.col("valid_to") >= start)
+    return (F.col("valid_from") >= start) | (lasted & ~F.col(HIDDEN))
+
+
 def change_effects(
     before: DataFrame, after: DataFrame, batch: DataFrame, rules: ChangeRules
 ) -> DataFrame:

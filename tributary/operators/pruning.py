@@ -5,10 +5,11 @@
    Spark hands those to Parquet, whose own statistics skip all that lies outside them.
 3. What is still read meets the keys where it is read: in a broadcast if they are few, and otherwise
    in a Bloom filter of bounded size, so that little but true matches reaches a shuffle.
+4. Of a history only each key's tail is taken, so a key with a long past costs what is new of it.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from os.path import commonprefix
 from typing import Any, NamedTuple, Self
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.columns import named, quoted
+from tributary.operators.changes import ChangeRules, bears_on
 from tributary.operators.relational import MAX_BROADCAST_BYTES, broadcast_bytes, join_on
 from tributary.session import input_bytes, materialize_measuring
 
@@ -96,11 +98,13 @@ class KeySet:
 
     def select_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
+        keys = F.broadcast(self.keys) if self.is_small else self.keys
+        return join_on(self.candidates(rows), keys, keys.columns, "left_semi")
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys, found without a shuffle."""
         near = rows.where(self._condition(rows.schema))
-        if self.is_small:
-            return join_on(near, F.broadcast(self.keys), self.keys.columns, "left_semi")
-        likely = _sieved(near, self.keys, "left_semi")
-        return join_on(likely, self.keys, self.keys.columns, "left_semi")
+        return near if self.is_small else _sieved(near, self.keys, "left_semi")
 
     def _condition(self, schema: T.StructType) -> str:
         """The ranges in SQL, over the columns that are ordered alike in the keys and ``schema``."""
@@ -120,6 +124,42 @@ class KeySet:
         return " OR ".join(map(" AND ".join, boxes)) or "false"
 
 
+@dataclass(frozen=True)
+class Tails:
+    """The ``keys`` that a batch changes in a history, with each one's first change in ``starts``.
+
+    ``earliest`` spells the first of all in SQL, unless Parquet cannot skip by values of its type.
+    """
+
+    keys: KeySet
+    starts: DataFrame
+    earliest: str | None
+
+    @classmethod
+    def of(cls, changes: DataFrame, rules: ChangeRules) -> Self:
+        """Store the starts of some changes. Those without a sequence start nothing."""
+        by_key = changes.groupBy(*map(named, rules.keys))
+        starts = by_key.agg(F.min(rules.sequence_by).alias("__start")).where(F.isnotnull("__start"))
+        form = _form_of(starts.schema["__start"].dataType)
+        first = F.min(F.expr(form.plain.format("__start") if form else "int(NULL)"))
+        starts, measured = materialize_measuring(
+            starts, broadcast_bytes(starts).alias("bytes"), first.alias("first")
+        )
+        is_small = measured.get("bytes", 0) <= MAX_BROADCAST_BYTES
+        keys = replace(KeySet.of(starts.drop("__start")), is_small=is_small)
+        return cls(keys, starts, form.spell(measured["first"]) if "first" in measured else None)
+
+    def select_from(self, history: DataFrame) -> DataFrame:
+        """The rows that bear on the changes; all rows of their keys if the sequence was retyped."""
+        if history.schema["valid_from"].dataType != self.starts.schema["__start"].dataType:
+            return self.keys.select_from(history)
+        if self.earliest:
+            history = history.where(bears_on(F.expr(self.earliest)))
+        starts = F.broadcast(self.starts) if self.keys.is_small else self.starts
+        paired = join_on(self.keys.candidates(history), starts, self.keys.keys.columns)
+        return paired.where(bears_on(F.col("__start"))).drop("__start")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, is_small: bool) -> DataFrame:
     """The rows that have none of the ``keys``. Only rows that likely have one are ever shuffled."""
     if is_small:

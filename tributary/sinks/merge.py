@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.columns import named
 from tributary.operators.changes import HIDDEN, ChangeRules, fold_current, fold_history
-from tributary.operators.pruning import KeySet
+from tributary.operators.pruning import KeySet, Tails
 from tributary.operators.relational import content_of, join_on, union_all
 from tributary.operators.snapshots import diff_snapshots, run_numbers, snapshot_history
 from tributary.session import materialize, scratch
@@ -18,36 +18,48 @@ Fold = Callable[[DataFrame], DataFrame]
 
 
 def merge(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    fold: Fold,
-    marks: Marks | None = None,
-    row_key: Sequence[str] = (),
+    table: Table, changes: DataFrame, keys: Sequence[str], fold: Fold, marks: Marks | None = None
 ) -> None:
     """Replace the stored rows of every changed key by ``fold`` of them and its changes.
 
     Only the ranges of the table in which changed keys lie are read, only their own rows are
-    shuffled, and only their new rows are written. Where a key has many rows that the fold never
-    removes, ``row_key`` names the columns that tell them apart. Only rows that differ from the
-    stored ones are then written, so that one change to a key does not copy its whole history.
+    shuffled, and only their new rows are written.
     """
     if not table.exists:
-        table.patch(fold(changes), [*keys, *row_key], marks)
+        table.patch(fold(changes), keys, marks)
         return
     with scratch():
         changes = materialize(changes)
         changed = KeySet.of(changes.select(*map(named, keys)))
         if changed.is_empty:
             table.note(marks or {})
-        elif row_key:
-            affected = materialize(table.state_of(changed))
-            fresh = fold(union_all([affected, changes]))
-            table.patch(_differing(fresh, affected), [*keys, *row_key], marks)
         else:
             table.patch(fold(union_all([table.state_of(changed), changes])), keys, marks)
 
 
+def merge_history(
+    table: Table, changes: DataFrame, rules: ChangeRules, marks: Marks | None = None
+) -> None:
+    """Like :func:`merge`, but fold each key's versions only from its first change in the batch on.
+
+    Only rows that differ from the stored ones are written. One change to a key therefore neither
+    shuffles nor copies that key's whole history.
+    """
+    row_key = [*rules.keys, "valid_from"]
+    if not table.exists:
+        table.patch(fold_history(changes, rules), row_key, marks)
+        return
+    with scratch():
+        changes = materialize(changes)
+        tails = Tails.of(changes, rules)
+        if tails.keys.is_empty:
+            table.note(marks or {})
+        else:
+            affected = materialize(table.state_of(tails))
+            fresh = fold_history(union_all([affected, changes]), rules)
+            table.patch(_differing(fresh, affected), row_key, marks)
+
+
 def _differing(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     content = content_of(fresh, fresh.columns).alias("__content")
     known = union_all([fresh.limit(0), stored]).select(content)
@@ -91,8 +103,10 @@ def apply_changes(
     history: bool = False,
 ) -> None:
     """Merge a change feed into a table of current state, or of all versions."""
-    fold = partial(fold_history if history else fold_current, rules=rules)
-    merge(table, changes, rules.keys, fold, marks, row_key=["valid_from"] if history else [])
+    if history:
+        merge_history(table, changes, rules, marks)
+    else:
+        merge(table, changes, rules.keys, partial(fold_current, rules=rules), marks)
 
 
 def apply_backlog(

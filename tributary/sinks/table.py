@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tributary.functions.columns import named
 from tributary.functions.text import non_empty
 from tributary.operators.changes import visible
-from tributary.operators.pruning import KeySet, without_keys, write_clustered
+from tributary.operators.pruning import KeySet, Tails, without_keys, write_clustered
 from tributary.operators.relational import join_on, union_all
 from tributary.session import concurrently, new_folder
 from tributary.sinks.catalog import live_rows_sql
@@ -101,12 +101,16 @@ class Table:
         unpatched = without_keys(rows, patched, self.has_small_patches)
         return union_all([self._patched_rows(), unpatched])
 
-    def state_of(self, keys: KeySet) -> DataFrame:
-        """The :meth:`state` of some keys, for which the rows of other keys are mostly not read."""
+    def state_of(self, wanted: KeySet | Tails) -> DataFrame:
+        """The :meth:`state` of some keys or their tails. Most other rows are not even read."""
         rows = self._scan(self._folders())
         if not self._version.patches:
-            return keys.select_from(rows)
-        return self._newest(keys.select_from(union_all([rows, self._patch_layers()])))
+            return wanted.select_from(rows)
+        if isinstance(wanted, KeySet):
+            return self._newest(wanted.select_from(union_all([rows, self._patch_layers()])))
+        # A patch that lies before a tail may still be the one that closed an older row.
+        layers = [wanted.select_from(rows), wanted.keys.select_from(self._patch_layers())]
+        return wanted.select_from(self._newest(union_all(layers)))
 
     @property
     def has_small_patches(self) -> bool:
