@@ -1,13 +1,19 @@
+import random
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame
+from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of, work_of
+from tributary.jobs.web.reports import backfill_daily_report
+from tributary.jobs.web.sql import USER_ACQUISITION
 from tributary.operators.reports import METRICS, PRESETS, Report, Scope, preset, run_report
+from tributary.operators.sessions import events_around
+from tributary.sinks.table import Table
 from tributary.sources.landing import SCHEMAS
 
 TODAY = date(2025, 3, 1)
+DAY_MINUTES = 24 * 60
 
 
 def events(spark, *rows):
@@ -35,6 +41,62 @@ def test_filtered_out_events_still_hold_a_session_together(spark):
     assert_rows(run_report(visits, report), [("p", 1, 3000.0, 2, 2, 1)])
 
 
+def visits_across_midnights(spark):
+    """Sessions of all lengths around the fourth day, with gaps at and just above the limit."""
+    generator, start, end = random.Random(0), 3 * DAY_MINUTES, 4 * DAY_MINUTES
+    minutes = {
+        "robot": range(0, 8 * DAY_MINUTES, 30),
+        "robot that paused": [*range(0, start - 600, 30), *range(start - 599, start + 60, 30)],
+        "stays on": range(end - 1, end + 2500, 30),
+        "new just before": range(start - 270, start + 30, 30),
+        "returns": [-90 * DAY_MINUTES, start + 5],
+        "returns soon": [start - 100, start],
+        None: range(start - 600, start + 600, 20),
+    }
+    minutes |= {str(n): generator.sample(range(start - 900, end + 900), 4 * n) for n in range(30)}
+    rows = [(it, {"visitor_id": visitor}) for visitor, own in minutes.items() for it in own]
+    return events(spark, *rows)
+
+
+@pytest.mark.parametrize("name", ["user_acquisition", "user_retention", "page_performance"])
+def test_one_day_of_a_report_equals_that_day_of_the_whole_report(spark, name):
+    visits, day = visits_across_midnights(spark), date(2025, 3, 4)
+    metrics = tuple({*PRESETS[name].metrics, "average_session_seconds", "event_count"})
+    whole = run_report(visits, preset(name, metrics=metrics)).where(F.col("report_date") == day)
+    alone = run_report(visits, preset(name, metrics=metrics, first_date=day, last_date=day))
+    assert_rows(alone, expected := rows_of(whole))
+    assert expected
+
+
+def test_days_that_no_session_reaches_are_not_read(spark, tmp_path):
+    spark.range(100 * DAY_MINUTES, numPartitions=100).select(
+        F.lit("p").alias("property_id"),
+        F.expr("string(id % 97)").alias("visitor_id"),
+        F.timestamp_add("MINUTE", "id", F.lit(at(0))).alias("event_time"),
+    ).write.parquet(folder := str(tmp_path / "events"))
+    found = events_around(spark.read.parquet(folder), at(50 * DAY_MINUTES), at(51 * DAY_MINUTES))
+    assert DAY_MINUTES < work_of(found)["scanned"] <= 3 * DAY_MINUTES
+
+
+def test_a_backfill_goes_on_after_its_last_stored_step(spark, tmp_path, monkeypatch):
+    visits_across_midnights(spark).write.parquet(str(tmp_path / "web_events.parquet"))
+    steps, append = [], Table.append
+
+    def stop_after_the_first(table, rows, marks, **options):
+        append(table, rows, marks, **options)
+        steps.append(marks["backfilled_to"])
+        if len(steps) == 1:
+            raise InterruptedError
+
+    monkeypatch.setattr(Table, "append", stop_after_the_first)
+    arguments = (spark, str(tmp_path), str(tmp_path / "tables"))
+    with pytest.raises(InterruptedError):
+        backfill_daily_report(*arguments, days_per_step=5)
+    finished = backfill_daily_report(*arguments, days_per_step=5)
+    assert_matches_sql(finished, USER_ACQUISITION, tmp_path)
+    assert steps == ["2025-03-04", "2025-03-08"]
+
+
 def test_options_override_a_preset(spark):
     visits = events(spark, (0, {"browser": "a"}), (1, {"browser": "a"}), (2, {"browser": None}))
     report = preset("traffic_by_country", dimensions=("browser",), having="page_views > 1")

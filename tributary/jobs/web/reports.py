@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tributary.functions.times import utc, utc_date
 from tributary.operators.audience import rolling_users, sampled_users
 from tributary.operators.reports import DATE, Report, preset, run_report
 from tributary.operators.sessions import VISITOR, is_engaged
+from tributary.session import scratch
 from tributary.sinks.backfill import resolve_date, restate_days, roll_forward
 from tributary.sinks.table import Warehouse
 from tributary.sources.landing import Landing
@@ -131,6 +133,29 @@ def sync_rolling_report(
     return table.read()
 
 
+def backfill_daily_report(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    name: str = "user_acquisition",
+    days_per_step: int = 10,
+) -> DataFrame:
+    """Build the whole past of a preset report a few days at a time, going on after a stop.
+
+    The rows equal those of one run over all events, also where a session crosses from one step into
+    the next, but a step shuffles only its own days. Days that are stored are not computed again.
+    """
+    events, table = _events(spark, data_dir), Warehouse(spark, target)[f"backfilled_{name}"]
+    days = [day for (day,) in events.select(utc_date("event_time")).distinct().collect() if day]
+    left = sorted(day for day in days if day.isoformat() > table.marks.get("backfilled_to", ""))
+    for step in batched(left, days_per_step):
+        with scratch():
+            rows = run_report(events, preset(name, first_date=step[0], last_date=step[-1]))
+            table.append(rows, {"backfilled_to": step[-1].isoformat()}, split_by=F.col(DATE))
+    return table.read() if table.exists else run_report(events, preset(name))
+
+
 def stream_web_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the table of visitor sessions up to date, however late an event arrives."""
     warehouse = Warehouse(spark, target)

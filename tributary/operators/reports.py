@@ -18,7 +18,10 @@ from tributary.operators.relational import union_all
 from tributary.operators.sessions import (
     SESSION_GAP,
     VISITOR,
+    during,
     event_fragments,
+    events_around,
+    first_visits,
     is_engaged,
     number_sessions,
 )
@@ -41,14 +44,14 @@ class Metric:
     """A SQL aggregate over facts, and the per-event measure it reads, if any.
 
     Whether two events share a session depends only on the events between them, so counting
-    sessions takes just the report's days. Rating them ``needs_all_days``.
+    sessions takes just the report's days. Rating them ``needs_whole_sessions``.
     """
 
     aggregate: str
     measure: str | None = None
     scopes: tuple[Scope, ...] = (Scope.EVENT, Scope.SESSION)
     needs_sessions: bool = False
-    needs_all_days: bool = False
+    needs_whole_sessions: bool = False
 
 
 def _total(measure: str, *scopes: Scope) -> Metric:
@@ -56,7 +59,7 @@ def _total(measure: str, *scopes: Scope) -> Metric:
 
 
 def _of_whole_sessions(aggregate: str) -> Metric:
-    return Metric(aggregate, needs_sessions=True, needs_all_days=True)
+    return Metric(aggregate, needs_sessions=True, needs_whole_sessions=True)
 
 
 METRICS = {
@@ -120,6 +123,12 @@ class Report:
         if NEW_VS_RETURNING in self.dimensions and self.scope != Scope.SESSION:
             raise ValueError(f"The dimension {NEW_VS_RETURNING} needs session scope")
 
+    @property
+    def period(self) -> tuple[datetime | None, datetime | None]:
+        """The first instant of the report's days, and the first after them."""
+        days = (self.first_date, self.last_date and self.last_date + DAY)
+        return tuple(day and datetime.combine(day, time(), UTC) for day in days)
+
 
 def _daily(
     dimensions: str, metrics: str, scope: Scope = Scope.EVENT, where: str = "true"
@@ -175,12 +184,14 @@ def preset(name: str, **overrides: Any) -> Report:
 
 
 def run_report(events: DataFrame, report: Report) -> DataFrame:
-    """Compute a report. Copies of an event count once; events without a time are ignored."""
+    """Compute a report. Copies of an event count once; events without a time are ignored.
+
+    Only its own days are read, and what sessions reach beyond them. Telling new visitors from
+    returning ones also takes the visitor and time of earlier events.
+    """
     metrics = {name: METRICS[name] for name in report.metrics}
     measures = {metric.measure for metric in metrics.values()} - {None}
     timed = events.where(F.col("event_time").isNotNull())
-    if report.scope == Scope.EVENT and not any(it.needs_all_days for it in metrics.values()):
-        timed = timed.where(_is_selected(replace(report, where="true")))
     if report.scope == Scope.SESSION:
         facts = _session_facts(timed, report, measures)
     elif any(metric.needs_sessions for metric in metrics.values()):
@@ -215,11 +226,7 @@ def _event_keys(report: Report) -> dict[str, Column]:
 
 def _is_selected(report: Report) -> Column:
     selected = F.expr(report.where) if isinstance(report.where, str) else report.where
-    if report.first_date:
-        selected &= F.col("event_time") >= datetime.combine(report.first_date, time(), UTC)
-    if report.last_date:
-        selected &= F.col("event_time") < datetime.combine(report.last_date, time(), UTC) + DAY
-    return selected
+    return selected & during(*report.period)
 
 
 def _measure(name: str) -> Column:
@@ -277,14 +284,22 @@ def _item_facts(events: DataFrame, report: Report, measures: set[str]) -> DataFr
 def _for_sessions(
     events: DataFrame, report: Report, measures: set[str]
 ) -> tuple[DataFrame, list[str]]:
-    """All events, narrowed and flagged ``_selected``, and those of their measures that add up."""
+    """The sessions' events, narrowed and flagged ``_selected``, and the measures that add up."""
+    is_rated = any(METRICS[name].needs_whole_sessions for name in report.metrics)
+    if is_rated or report.scope == Scope.SESSION:
+        events = events_around(events, *report.period, report.gap)
+    else:
+        events = events.where(during(*report.period))
     measures = measures | {"_events", "_purchases"}
     selected = _is_selected(report).alias("_selected")
     narrow = _narrow(events, report, measures, "visitor_id", "event_time", selected)
     return narrow, sorted(measures - {"_visitor", "_page"})
 
 
-def _rated_sessions(fragments: DataFrame, report: Report) -> DataFrame:
+def _rated_sessions(fragments: DataFrame, events: DataFrame, report: Report) -> DataFrame:
+    tells_new_visitors = "new_users" in report.metrics or NEW_VS_RETURNING in report.dimensions
+    if tells_new_visitors and report.first_date:
+        fragments = union_all([fragments, first_visits(events, *report.period)])
     return number_sessions(fragments, report.gap).withColumns(
         {
             "_engaged": is_engaged(F.col("_events"), F.col("_purchases")),
@@ -300,7 +315,7 @@ def _session_facts(events: DataFrame, report: Report, measures: set[str]) -> Dat
     fragments = event_fragments(narrow, {name: F.col(name) for name in counters}, from_first)
     loyalty = F.when(F.col("session_no") == 1, "new").otherwise("returning")
     return (
-        _rated_sessions(fragments, report)
+        _rated_sessions(fragments, events, report)
         .select("*", "first_event.*")
         .where("_selected")
         .withColumns({_key(NEW_VS_RETURNING): loyalty, "_visitor": F.col("visitor_id")})
@@ -328,7 +343,7 @@ def _event_and_session_facts(events: DataFrame, report: Report, measures: set[st
     fragments = visits.dropna(subset="visitor_id").select(
         *VISITOR, "session_start", "session_end", *counters
     )
-    by_slot = _rated_sessions(fragments, report).select(
+    by_slot = _rated_sessions(fragments, events, report).select(
         *VISITOR, F.explode("slots").alias("slot"), "session_no", "_engaged", "_bounced", "_seconds"
     )
     selected = visits.where("_selected")

@@ -8,16 +8,21 @@ Fragments that start in the same gap-sized slot of time always share a session.
 by aggregation first, which leaves even a robot at most one row per slot.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.functions.columns import floor_div
 from tributary.functions.times import micros, time_slot
+from tributary.operators.pruning import KeySet
+from tributary.operators.relational import union_all
 
 VISITOR = ("property_id", "visitor_id")
 SESSION_GAP = timedelta(minutes=30)
+# The first stretch beside a period is this many gaps long, and each next one this much longer.
+STRETCH_GROWTH = 8
 
 
 def event_fragments(
@@ -65,6 +70,57 @@ def number_sessions(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
     )
 
 
+def during(start: datetime | None, end: datetime | None) -> Column:
+    """Whether an event lies from ``start`` up to but not at ``end``. Either may be open."""
+    time, inside = F.col("event_time"), F.lit(True)
+    if start:
+        inside &= time >= start
+    if end:
+        inside &= time < end
+    return inside
+
+
+def events_around(
+    events: DataFrame, start: datetime | None, end: datetime | None, gap: timedelta = SESSION_GAP
+) -> DataFrame:
+    """The events of a period, and enough others to make every session that reaches into it whole.
+
+    A session can cross a stretch of time only if its visitor has an event in each gap-sized slot of
+    it. A short stretch on either side is taken for everyone, and longer and longer ones only for
+    the visitors who filled the one before. Days that no session reaches are never read.
+    """
+
+    def beyond(edge: datetime, width: timedelta) -> Iterator[DataFrame]:
+        stretch = events.where(during(*sorted((edge, edge + width))))
+        while True:
+            slot = floor_div(F.unix_micros("event_time") - F.unix_micros(F.lit(edge)), micros(gap))
+            slots = stretch.dropna(subset="visitor_id").select(*VISITOR, slot).distinct()
+            filled = slots.groupBy(*VISITOR).count().where(F.col("count") == abs(width) // gap)
+            visitors = KeySet.of(filled.select(*VISITOR))
+            if visitors.is_empty:
+                return
+            edge, width = edge + width, width * STRETCH_GROWTH
+            stretch = visitors.select_from(events.where(during(*sorted((edge, edge + width)))))
+            yield stretch
+
+    margin = STRETCH_GROWTH * gap
+    near = events.where(during(start and start - margin, end and end + margin))
+    sides = [beyond(edge, width) for edge, width in ((start, -margin), (end, margin)) if edge]
+    return union_all([near, *(stretch for side in sides for stretch in side)])
+
+
+def first_visits(events: DataFrame, start: datetime, end: datetime | None) -> DataFrame:
+    """For each visitor of a period who came before it, an empty fragment at their first event.
+
+    With these, a session in the period has the ``session_no`` 1 only if it is the first of all.
+    Earlier events are read for their visitor and time alone.
+    """
+    active = events.where(during(start, end)).select(*VISITOR).dropna(subset="visitor_id")
+    earlier = KeySet.of(active).select_from(events.where(during(None, start)))
+    first = F.min("event_time")
+    return earlier.groupBy(*VISITOR).agg(first.alias("session_start"), first.alias("session_end"))
+
+
 def is_engaged(event_count: Column, purchases: Column) -> Column:
     """A session is engaged if it has a second event or a purchase."""
     return (event_count >= 2) | (purchases > 0)
