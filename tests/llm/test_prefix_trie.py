@@ -13,7 +13,7 @@ from tributary.llm import tree_contraction
 from tributary.llm.jobs import find_shared_prefixes, prefix_report
 from tributary.llm.prefix_trie import PrefixTrie
 from tributary.llm.sql import SHARED_PREFIXES
-from tributary.llm.tree_contraction import subtree_totals
+from tributary.llm.tree_contraction import subtree_totals, with_subtree_totals
 
 
 def turns_of(spark, rows):
@@ -46,7 +46,19 @@ def brute_force(conversations):
         yield members[node][0], depth, above, len(members[node]), *totals, digest
 
 
-def test_any_shape_of_tree_contracts_in_few_rounds(spark, monkeypatch):
+@pytest.fixture
+def rounds(monkeypatch):
+    """The forest at the start of each round of contraction."""
+    forests, store = [], tree_contraction.materialize_counting
+    monkeypatch.setattr(
+        tree_contraction,
+        "materialize_counting",
+        lambda rows, **counted: forests.append(rows) or store(rows, **counted),
+    )
+    return forests
+
+
+def test_any_shape_of_tree_contracts_in_few_rounds(spark, rounds):
     generator = random.Random(0)
     parents = [None, *range(1499)]
     parents += [700] * 500 + list(range(0, 1000, 2))
@@ -57,12 +69,6 @@ def test_any_shape_of_tree_contracts_in_few_rounds(spark, monkeypatch):
     for node, parent in reversed(list(enumerate(parents))):
         totals[parent] += totals[node]
 
-    rounds, store = [], tree_contraction.materialize_counting
-    monkeypatch.setattr(
-        tree_contraction,
-        "materialize_counting",
-        lambda rows, **counted: rounds.append(rows) or store(rows, **counted),
-    )
     rows = list(zip(range(len(parents)), parents, weights, strict=True))
     nodes = frame(spark, "node long, parent long, weight long", rows)
     children = Counter(parents)
@@ -71,6 +77,32 @@ def test_any_shape_of_tree_contracts_in_few_rounds(spark, monkeypatch):
     assert len(rounds) < 25
 
 
+def test_stretches_need_not_be_paths(spark):
+    generator = random.Random(1)
+    parents, depths = [None, -1], [0, 0]
+    for node in range(2, 400):
+        parents.append(node - 1 if generator.random() < 0.9 else generator.randrange(node))
+        depths.append(depths[parents[-1]] + 1)
+    weights = [generator.choice([None, -3, 1, 8]) for _ in parents]
+    totals, children = Counter(dict(enumerate(it or 0 for it in weights))), Counter(parents)
+    for node, parent in reversed(list(enumerate(parents))):
+        totals[parent] += totals[node]
+
+    rows = list(zip(range(400), parents, depths, weights, strict=True))
+    nodes = frame(spark, "node long, parent long, depth long, weight long", rows)
+    stretch = F.when(F.col("node") % 17 > 0, F.floor(F.col("node") / 60))
+    found = with_subtree_totals(nodes, [stretch], total=F.col("weight"))
+    assert_rows(found, [(*row, children[row[0]], totals[row[0]]) for row in rows])
+
+
+def test_long_conversations_add_no_rounds(spark, rounds):
+    opening = [("user", f"turn {n}") for n in range(1500)]
+    conversations = {1: opening, 2: [*opening[:700], *opening], 3: opening[:40]}
+    rows = [(it, n, *turn) for it, turns in conversations.items() for n, turn in enumerate(turns)]
+    assert_rows(prefix_report(turns_of(spark, rows)), brute_force(conversations))
+    assert len(rounds) == 2
+
+
 def test_a_cycle_is_refused(spark):
     nodes = frame(spark, "node long, parent long", [(1, 2), (2, 1), (3, 1)])
     with pytest.raises(ValueError, match="cycle"):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.columns import floor_div
-from tributary.llm.tree_contraction import subtree_totals
+from tributary.llm.tree_contraction import with_subtree_totals
 from tributary.operators.ordering import even_slice_of, with_position, with_running
 from tributary.operators.relational import union_all
 from tributary.operators.skew import spread_join
@@ -63,16 +63,19 @@ class PrefixTrie:
         ends = materialize(union_all([steps, listed]).groupBy("conv_id").agg(whole))
         tree = materialize_step(lambda: _linked(materialize(_nodes(steps, ends))))
         release(steps)
-        totals = subtree_totals(
-            tree.select("number", "parent_number", "n_convs", "tokens").toDF(
-                "node", "parent", "n_convs", "tokens"
-            ),
+        by_number = {"node": F.col("number"), "parent": F.col("parent_number")}
+        # The nodes that have the same smallest member lie on that conversation's path.
+        nodes = with_subtree_totals(
+            tree.withColumn("names", F.struct("node", "parent"))
+            .withColumns(by_number)
+            .drop("number", "parent_number"),
+            ["conv_id", even_slice_of(tree, "depth")],
             n_leaves=(F.col("n_children") == 0).cast("long"),
             saved_tokens=(F.col("n_convs") - 1) * F.col("tokens"),
         )
-        nodes = tree.join(totals.withColumnRenamed("node", "number"), "number")
-        described = ["conv_id", "depth", "parent_conv_id", "n_convs", *totals.columns[1:]]
-        return cls(nodes.select("node", "parent", *described), ends)
+        release(tree)
+        place = ["names.*", "conv_id", "depth", "parent_conv_id"]
+        return cls(nodes.select(*place, "n_convs", "n_children", "n_leaves", "saved_tokens"), ends)
 
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, of the ids that end there, ascending and comma-joined.

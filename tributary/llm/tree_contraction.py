@@ -5,11 +5,14 @@ neighbours, and *rakes* away the leaves. A node that goes hands its weights to i
 node's total is always its weights plus the totals of the children that it has left. Every round
 removes a fixed share of the nodes, whatever the shape of the trees, so the rounds grow with the
 logarithm of the size and their work adds up to a few passes. They are then undone in reverse.
+
+Where it is known which nodes tend to lie on one path, the first compress takes whole chains at
+once. The rounds that remain then depend on how the trees branch, not on how deep they are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.relational import union_all
@@ -24,14 +27,7 @@ def subtree_totals(nodes: DataFrame, **weights: Column) -> DataFrame:
     counts as 0 where it is null. The table is read twice. A cycle raises a ``ValueError``.
     """
     names, is_leaf = list(weights), F.col("n_children") == 0
-    # The XOR of its children's ids names a node's last child, and needs no list of them.
-    families = nodes.groupBy(F.col("parent").alias("node")).agg(
-        F.count("*").alias("n_children"), F.bit_xor("node").alias("child")
-    )
-    forest = nodes.drop("n_children", "child").join(families, "node", "left")
-    own = [F.zeroifnull(weight).alias(name) for name, weight in weights.items()]
-    links = ["n_children", "child"]
-    forest = forest.fillna(0, links).select("node", "parent", *links, *own)
+    forest = _weighed(nodes, weights).select("node", "parent", "n_children", "child", *names)
     rounds = []
     while True:
         forest, counts = materialize_counting(forest, leaves=is_leaf, others=~is_leaf)
@@ -50,6 +46,48 @@ def subtree_totals(nodes: DataFrame, **weights: Column) -> DataFrame:
     return rounds[0].select("node", "n_children").join(totals, "node")
 
 
+def with_subtree_totals(
+    nodes: DataFrame, stretch: Sequence[Column | str], **weights: Column
+) -> DataFrame:
+    """Add the results of :func:`subtree_totals` to ``nodes``, which also have a ``depth``.
+
+    Nodes that agree in ``stretch`` share a task, and their chains are compressed before the first
+    round. Any choice gives the same totals; pieces of single paths give them in the fewest rounds.
+    """
+    upwards = Window.partitionBy("__stretch").orderBy(F.desc("depth"), "node")
+    extends = (F.col("n_children") == 1) & F.lag("node").over(upwards).eqNullSafe(F.col("child"))
+    # A chain goes by its lowest node, the only one that nodes outside it can have as their parent.
+    lowest = F.last(F.when(~F.col("__extends"), F.col("node")), ignorenulls=True)
+    downwards = Window.partitionBy("__stretch", "__chain").orderBy("depth")
+    higher = downwards.rowsBetween(Window.unboundedPreceding, -1)
+    above = [F.zeroifnull(F.sum(name).over(higher)).alias(name) for name in weights]
+    chained = materialize(
+        _weighed(nodes.withColumn("__stretch", F.struct(*stretch)), weights)
+        .withColumn("__extends", extends)
+        .withColumn("__chain", lowest.over(upwards.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("__above", F.struct(*above))
+        .drop("__stretch", "__extends", "child")
+    )
+    chains = chained.groupBy(F.col("__chain").alias("node")).agg(
+        F.min_by("parent", "depth").alias("parent"), *(F.sum(name).alias(name) for name in weights)
+    )
+    totals = subtree_totals(chains, **{name: F.col(name) for name in weights})
+    of_tops = totals.select(F.col("node").alias("__chain"), F.struct(*weights).alias("__top"))
+    own = {name: F.col("__top")[name] - F.col("__above")[name] for name in weights}
+    return chained.join(of_tops, "__chain").withColumns(own).drop("__chain", "__above", "__top")
+
+
+def _weighed(nodes: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
+    """Add ``n_children``, ``child`` and each node's own weights."""
+    # The XOR of its children's ids names a node's last child, and needs no list of them.
+    families = nodes.groupBy(F.col("parent").alias("node")).agg(
+        F.count("*").alias("n_children"), F.bit_xor("node").alias("child")
+    )
+    forest = nodes.drop("n_children", "child").join(families, "node", "left")
+    own = {name: F.zeroifnull(weight) for name, weight in weights.items()}
+    return forest.fillna(0, ["n_children", "child"]).withColumns(own)
+
+
 def _is_spliced(round_number: int) -> Column:
     """A node within a chain goes if it draws a lower lot than both its neighbours."""
     own, above, below = (F.xxhash64(it, F.lit(round_number)) for it in ("node", "parent", "child"))
