@@ -10,11 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of, work_of
+from tributary.jobs.historian.samples import stream_series_calculated
+from tributary.jobs.web.reports import stream_web_sessions
 from tributary.operators.changes import DELETED, ChangeRules, change_feed
 from tributary.operators.pruning import KeySet
 from tributary.sinks.catalog import publish
 from tributary.sinks.merge import apply_changes, apply_snapshots
 from tributary.sinks.table import Table, Warehouse
+from tributary.streaming import aggregates
 
 ROWS = 200_000
 KEYS = {
@@ -163,6 +166,54 @@ def test_merged_tails_add_up_to_the_whole_history(spark, tmp_path, sequence_type
     assert_rows(found, expected)
 
 
+def watch_rows(monkeypatch, owner, name):
+    """The work behind the rows that each later call hands to a table."""
+    work, write = [], getattr(owner, name)
+
+    def measured(table, rows, *others):
+        work.append(work_of(rows))
+        write(table, rows, *others)
+
+    monkeypatch.setattr(owner, name, measured)
+    return work
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_correction_shuffles_only_the_samples_of_its_own_minute(spark, tmp_path, monkeypatch):
+    def deliver(numbers, reading):
+        numbers.selectExpr(
+            "string(id % 10) AS tag_webid",
+            "timestamp_seconds(id DIV 10) AS sample_time",
+            f"double({reading}) AS reading",
+            f"timestamp_seconds({reading}) AS ingested_at",
+        ).write.parquet(f"{tmp_path}/tag_samples.parquet", "append")
+        return stream_series_calculated(spark, str(tmp_path), f"{tmp_path}/tables")
+
+    deliver(spark.range(ROWS), 0)
+    work = watch_rows(monkeypatch, Table, "patch")
+    corrected = deliver(spark.range(603, 604), 60).where("average > 0")
+    assert_rows(corrected.select("tag_webid", "sample_count", "average"), [("3", 60, 1.0)])
+    assert 0 < work[0]["shuffled"] < 500
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_new_events_do_not_shuffle_the_ids_already_counted(spark, tmp_path, monkeypatch):
+    def deliver(numbers):
+        numbers.selectExpr(
+            "id AS event_id",
+            "'p' AS property_id",
+            "string(id % 10) AS visitor_id",
+            "timestamp_seconds(id DIV 10) AS event_time",
+        ).write.parquet(f"{tmp_path}/web_events.parquet", "append")
+        return stream_web_sessions(spark, str(tmp_path), f"{tmp_path}/tables")
+
+    deliver(spark.range(ROWS))
+    work = watch_rows(monkeypatch, aggregates, "merge")
+    sessions = deliver(spark.range(ROWS - 20, ROWS + 10))
+    assert_rows(sessions.select("event_count"), [(ROWS // 10 + 1,)] * 10)
+    assert 0 < work[0]["shuffled"] < 500
+
+
 @pytest.mark.parametrize(
     ("data_type", "values"),
     [

@@ -1,7 +1,8 @@
 """Aggregates kept up to date from streams in which no row is ever too late.
 
 Spark's stateful operators bound their state with a watermark and drop what falls behind it. Here
-the state lives in stored tables, split so that a batch reads only the parts it touches.
+the state lives in stored tables, split so that a batch reads only the parts it touches, and of
+those it shuffles only the rows that it touches.
 """
 
 from datetime import timedelta
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tributary.functions.times import MINUTE, utc_date
 from tributary.operators import series
 from tributary.operators.changes import HIDDEN
+from tributary.operators.pruning import KeySet
 from tributary.operators.relational import union_all
 from tributary.operators.sessions import SESSION_GAP, VISITOR, event_fragments, sessionize
 from tributary.sinks.merge import merge
@@ -38,9 +40,9 @@ def stream_calculated(
     def recalculate(batch: DataFrame, marks: Marks) -> None:
         reads = batch
         if results.exists:
-            touched = batch.select(series.TAG, window).distinct()
+            touched = KeySet.of(batch.select(series.TAG, window))
             logged = readings.read(parts_holding(batch, day)).select("*", window)
-            reads = union_all([batch, logged.join(touched, list(key), "left_semi")])
+            reads = union_all([batch, touched.select_from(logged)])
         calculated = series.calculate(series.apply_corrections(reads), interval)
         fresh = calculated.withColumn(HIDDEN, F.col("sample_count") == 0)
         results.patch(fresh, key, marks)
@@ -70,7 +72,9 @@ def stream_sessions(
     def unseen(batch: DataFrame) -> DataFrame:
         if not seen.exists:
             return batch.distinct()
-        return batch.distinct().join(seen.read(parts_holding(batch, day)), "event_id", "left_anti")
+        same_days = seen.read(parts_holding(batch, day))
+        counted = KeySet.of(batch.select("event_id")).select_from(same_days)
+        return batch.distinct().join(counted, "event_id", "left_anti")
 
     def extend(batch: DataFrame, marks: Marks) -> None:
         fragments = event_fragments(unseen(batch), counters, ["page_path"])
