@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import json
+import random
 import re
 import tracemalloc
 import zipfile
@@ -16,11 +17,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, is_json, plan_of, rows_of
-from tributary.jobs.attribution.reports import ingest_attribution_folder
+from tributary.jobs.attribution.reports import (
+    ingest_attribution_folder,
+    ingest_large_attribution_files,
+)
 from tributary.jobs.product.events import ingest_product_folder
 from tributary.sinks.table import Warehouse
 from tributary.sources.files import zipped_elements
-from tributary.sources.folders import name_in_path, scan_csv, scan_json_lines
+from tributary.sources.folders import name_in_path, scan_csv, scan_json_lines, scan_large_csv
 from tributary.sources.json_stream import InvalidJson, JsonStream
 from tributary.sources.xml import records_in, xml_records
 
@@ -149,6 +153,37 @@ def test_csv_files_in_a_folder_each_bring_their_own_header(spark, tmp_path):
     )
 
 
+def test_a_csv_file_reads_the_same_wherever_its_splits_begin(spark, tmp_path):
+    generator, header = random.Random(0), '"ID",b,"Long Note"\n'
+    bits = ['"', '""', ",", ',"', '",', "\n", "\n", "é", "text"]
+    wide = [f"c{number}" for number in range(300)]
+    texts = {
+        "noise.csv": header + "".join(generator.choices(bits, k=6000)),
+        "long cell.csv": header + '1,,"' + 'a,""b""\r\n\n' * 400 + 'z"\r\n\r\n2,5" disk,x\r\n',
+        "never closed.csv": "\ufeff" + header + '1,2,"open\n' + "3,4,5\n" * 200 + "end",
+        "wide.csv": ",".join([*wide, "id\n" + wide[0], *wide[1:], "7"]),
+        "only a header.csv": header,
+        "empty.csv": "",
+    }
+    expected = []
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+        lines = io.StringIO(text.lstrip("\ufeff").removesuffix("\n"), newline="")
+        rows = filter(None, csv.reader(lines))
+        titles = [title.lower() for title in next(rows, [])]
+        for number, row in enumerate(rows):
+            cells = {title: cell for title, cell in zip(titles, row, strict=False) if cell}
+            is_corrupt = bool("".join(row[len(titles) :]).strip())
+            expected.append((name, number, *map(cells.get, ("id", "b", "long note")), is_corrupt))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 307)
+    found = scan_large_csv(session, str(tmp_path), ["id", "b", "long_note"])
+    described = {"file": name_in_path("file"), "corrupt_record": F.isnotnull("corrupt_record")}
+    assert_rows(found.withColumns(described), expected)
+    assert session.read.text(str(tmp_path / "noise.csv")).rdd.getNumPartitions() > 20
+
+
 def test_a_large_json_lines_file_is_read_by_many_tasks_without_python(spark, tmp_path):
     broken = ["[1]", '{"n":1}{"n":2}', '{"n":']
     lines = [*(f'{{"n":{number}}}' for number in range(20_000)), " ", *broken]
@@ -169,12 +204,13 @@ def export(folder, path, text):
     (folder / "exports" / path).write_text(text)
 
 
-def test_the_export_whose_name_sorts_last_wins_whenever_it_arrives(spark, tmp_path):
+@pytest.mark.parametrize("job", [ingest_attribution_folder, ingest_large_attribution_files])
+def test_the_export_whose_name_sorts_last_wins_whenever_it_arrives(spark, tmp_path, job):
     header, time = "Device ID,Event Time,Campaign\n", "2025-03-01 00:00:00"
     exports = {"2.csv": f"a,{time},first\na,{time},second", "1.csv": f"a,{time},old\nb,{time},x,y"}
     for name, rows in exports.items():
         export(tmp_path, f"attribution.installs/my app/{name}", header + rows)
-        events = ingest_attribution_folder(spark, tmp_path, tmp_path / "t")
+        events = job(spark, tmp_path, tmp_path / "t")
     found = events.select("device_id", "app_id", "campaign")
     assert_rows(found, [("a", "my app", "second"), ("b", "my app", "x")])
     corrupt = Warehouse(spark, tmp_path / "t")["attribution.installs_corrupt"].read()

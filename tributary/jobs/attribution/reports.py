@@ -1,5 +1,6 @@
 """Daily exports overlap, because each goes back far enough to catch late events."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,15 @@ from tributary.plans.profile import Profile, land_all
 from tributary.session import concurrently
 from tributary.sinks.table import Warehouse
 from tributary.sources.files import csv_rows
-from tributary.sources.folders import corrupt_records, csv_records, name_in_path, open_csv
+from tributary.sources.folders import (
+    Reader,
+    corrupt_records,
+    csv_records,
+    large_csv_records,
+    name_in_path,
+    open_csv,
+    open_lines,
+)
 from tributary.sources.landing import Landing
 from tributary.streaming.runner import appending, run_stream
 
@@ -68,7 +77,27 @@ def ingest_attribution_folder(
 
     The export whose name sorts last wins. Rows with stray cells are listed in ``<feed>_corrupt``.
     """
+    return _land_folder(Landing(spark, data_dir), Warehouse(spark, target), open_csv, csv_records)
+
+
+def ingest_large_attribution_files(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Keep the report tables from CSV files too large for one task, such as a whole year's export.
+
+    The folders, rules and tables are those of :func:`ingest_attribution_folder`.
+    """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, target)
+    return _land_folder(landing, warehouse, open_lines, large_csv_records)
+
+
+def _land_folder(
+    landing: Landing,
+    warehouse: Warehouse,
+    open_files: Callable[[Reader, str], DataFrame],
+    records: Callable[[DataFrame, Sequence[str]], DataFrame],
+) -> DataFrame:
+    spark = landing.spark
     origin = {"scope_key": name_in_path("file", 2), "file_id": name_in_path("file")}
 
     def land(report: str) -> DataFrame:
@@ -76,8 +105,8 @@ def ingest_attribution_folder(
         table, corrupt = (warehouse[f"{profile.name}_{it}"] for it in ("exported", "corrupt"))
         events = profile.output(table).of(lambda it: change_feed(_events(it.withColumns(origin))))
         strays = appending(corrupt, corrupt_records)
-        files = open_csv(spark.readStream, landing.export_paths(profile.name))
-        run_stream(files, [events, strays], prepare=lambda batch, _: csv_records(batch, _CELLS))
+        files = open_files(spark.readStream, landing.export_paths(profile.name))
+        run_stream(files, [events, strays], prepare=lambda batch, _: records(batch, _CELLS))
         return table.read()
 
     tables = concurrently(spark, [partial(land, report) for report in REPORTS])

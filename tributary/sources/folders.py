@@ -1,8 +1,9 @@
 """Exports that lie in folders, opened by Spark's own file readers.
 
 Nothing here runs Python or holds a file whole. Compressed files are unpacked by their extension,
-and a plain JSON-lines file is split over as many tasks as its size calls for. Each format has two
-halves, so that a stream can find the new files and decode them batch by batch.
+and a plain JSON-lines file is split over as many tasks as its size calls for. So is a CSV file, at
+the price of a shuffle, by :func:`scan_large_csv`. Each format has two halves, so that a stream can
+find the new files and decode them batch by batch.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tributary.functions.json import Json
 from tributary.functions.text import non_empty, strip
-from tributary.session import materialize
+from tributary.session import materialize, materialize_step
+from tributary.sources.csv_splits import csv_cells
 from tributary.sources.payloads import with_document
 
 Reader = DataFrameReader | DataStreamReader
@@ -28,6 +30,11 @@ def scan_csv(spark: SparkSession, path: str, columns: Sequence[str], **options:
     return csv_records(open_csv(spark.read, path, **options), columns)
 
 
+def scan_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The :func:`large_csv_records` of a file, a folder or a glob."""
+    return large_csv_records(open_lines(spark.read, path), columns)
+
+
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """The :func:`json_records` of a file, a folder or a glob."""
     return json_records(open_lines(spark.read, path))
@@ -54,6 +61,16 @@ def csv_records(opened: DataFrame, columns: Sequence[str]) -> DataFrame:
     trimmed = opened.withColumns({"cells": cells, "is_full": is_full})
     # A file is read by one task from its start, so its least number is on its header.
     rows = materialize(trimmed.withColumn("number", F.monotonically_increasing_id()))
+    return _under_headers(rows, columns)
+
+
+def large_csv_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`csv_records`, from :func:`open_lines`: no file is too long or too wide for it."""
+    rows = materialize_step(lambda: csv_cells(lines))
+    return _under_headers(rows.withColumn("is_full", F.lit(False)), columns)
+
+
+def _under_headers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     titles = F.transform(
         F.min_by("cells", "number"), lambda it: F.translate(F.lower(it), " \r\ufeff", "_")
     )
