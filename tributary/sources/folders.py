@@ -25,9 +25,15 @@ MAX_COLUMNS = 96
 _CSV_DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n"}
 
 
-def scan_csv(spark: SparkSession, path: str, columns: Sequence[str], **options: int) -> DataFrame:
-    """The :func:`csv_records` of a file, a folder or a glob."""
-    return csv_records(open_csv(spark.read, path, **options), columns)
+def scan_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """The :func:`csv_records` of a file, a folder or a glob, opened no wider than its rows are."""
+    # With a column left out Spark pads short rows, which is fast but gives no row's own text.
+    cells = [f"cell_{number} string" for number in range(max_columns + 2)]
+    padded = spark.read.option("columnPruning", True).csv(path, ", ".join(cells), **_CSV_DIALECT)
+    [width] = padded.agg(F.max(_last_filled(F.array(*padded.columns[:-1])))).first()
+    return csv_records(open_csv(spark.read, path, min(width or 0, max_columns)), columns)
 
 
 def scan_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -41,7 +47,11 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def open_csv(reader: Reader, path: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Every row of every ``file``, headers included, as ``cells`` by position."""
+    """Every row of every ``file``, headers included, as ``cells`` by position.
+
+    Spark raises and catches an error for each cell that a row lacks, so narrow files are read
+    several times faster with ``max_columns`` near their width.
+    """
     cells = [f"cell_{number}" for number in range(max_columns + 1)]
     schema = ", ".join(f"{name} string" for name in (*cells, "row_text"))
     rows = reader.csv(path, schema, columnNameOfCorruptRecord="row_text", **_CSV_DIALECT)
@@ -55,9 +65,8 @@ def csv_records(opened: DataFrame, columns: Sequence[str]) -> DataFrame:
     A row with text beyond its header's last column is also given whole, in ``corrupt_record``, and
     so is every row under a header that is wider than the files were opened for.
     """
-    filled = F.transform("cells", lambda cell, at: F.when(cell.isNotNull(), at + 1).otherwise(0))
     is_full = F.element_at("cells", -1).isNotNull()
-    cells = F.slice("cells", 1, F.array_max(filled))
+    cells = F.slice("cells", 1, _last_filled("cells"))
     trimmed = opened.withColumns({"cells": cells, "is_full": is_full})
     # A file is read by one task from its start, so its least number is on its header.
     rows = materialize(trimmed.withColumn("number", F.monotonically_increasing_id()))
@@ -131,5 +140,10 @@ def name_in_path(file: Column | str, from_end: int = 1) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
+def _last_filled(cells: Column | str) -> Column:
+    places = F.transform(cells, lambda cell, at: F.when(cell.isNotNull(), at + 1).otherwise(0))
+    return F.array_max(places)
+
+
 def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
