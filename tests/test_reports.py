@@ -1,10 +1,10 @@
 import random
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of, work_of
+from tests.support import assert_matches_sql, assert_rows, at, frame, land, rows_of, work_of
 from tributary.jobs.web.reports import backfill_daily_report
 from tributary.jobs.web.sql import USER_ACQUISITION
 from tributary.operators.reports import METRICS, PRESETS, Report, Scope, preset, run_report
@@ -97,6 +97,14 @@ def test_a_backfill_goes_on_after_its_last_stored_step(spark, tmp_path, monkeypa
     assert steps == ["2025-03-04", "2025-03-08"]
 
 
+def test_a_backfill_takes_the_first_and_the_last_day_of_the_calendar(spark, tmp_path):
+    times = [datetime(1, 1, 1, 12, tzinfo=UTC), datetime(9999, 12, 31, 12, tzinfo=UTC)]
+    visits = events(spark, *((0, {"event_time": it}) for it in times))
+    land(tmp_path, "web_events", visits.toArrow())
+    found = backfill_daily_report(spark, str(tmp_path), days_per_step=1)
+    assert_rows(found.select("report_date", "new_users"), [(date.min, 1), (date.max, 0)])
+
+
 def test_options_override_a_preset(spark):
     visits = events(spark, (0, {"browser": "a"}), (1, {"browser": "a"}), (2, {"browser": None}))
     report = preset("traffic_by_country", dimensions=("browser",), having="page_views > 1")

@@ -150,8 +150,11 @@ def backfill_daily_report(
     days = [day for (day,) in events.select(utc_date("event_time")).distinct().collect() if day]
     left = sorted(day for day in days if day.isoformat() > table.marks.get("backfilled_to", ""))
     for step in batched(left, days_per_step):
+        # No session reaches beyond the outermost days, which may be the calendar's own ends.
+        first = step[0] if step[0] > min(days) else None
+        last = step[-1] if step[-1] < max(days) else None
         with scratch():
-            rows = run_report(events, preset(name, first_date=step[0], last_date=step[-1]))
+            rows = run_report(events, preset(name, first_date=first, last_date=last))
             table.append(rows, {"backfilled_to": step[-1].isoformat()}, split_by=F.col(DATE))
     return table.read() if table.exists else run_report(events, preset(name))
 
