@@ -9,20 +9,21 @@ from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_rows, frame, land, landed, plan_of, rows_of
+from tests.support import START, arrow_table, assert_rows, frame, land, landed, plan_of, rows_of
 from tributary.jobs.connections.archived import LandingArchive, source_cursor_stream
 from tributary.jobs.connections.ingest import ingest
 from tributary.jobs.connections.live import land_responses, resume_from_links
 from tributary.sinks.table import Warehouse
 from tributary.sources import http
-from tributary.sources.connector import Connector, TableInfo, connect, payload_batches
+from tributary.sources.connector import Connector, Scan, TableInfo, connect, payload_batches
 from tributary.sources.files import csv_rows, json_lines, zipped_json
 from tributary.sources.http import HttpTransport, Limits, Response, fetch_pages, retry_after_seconds
-from tributary.sources.landing import Landing
+from tributary.sources.landing import SCHEMAS, Landing
 from tributary.sources.paging import ContinuationToken, NextLink, PageNumber, RowOffset
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -96,6 +97,21 @@ def test_a_batch_read_is_the_same_however_it_is_split(spark, tables):
         assert_rows(tickets.select("record_id"), expected)
 
 
+def test_an_archive_is_read_whatever_statistics_its_files_have(spark, tmp_path):
+    # A legacy timestamp has statistics only where all of a row group's values are equal.
+    legacy, files = spark.newSession(), tmp_path / "source_records.parquet"
+    legacy.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    fetched_at_once = [(it, "f", "s", 1, START, "{}") for it in (1, 2, 3)]
+    frame(legacy, SCHEMAS["source_records"], fetched_at_once).coalesce(1).write.parquet(str(files))
+    later = arrow_table(SCHEMAS["source_records"], [(7, "f", "s", 2, START, "{}")])
+    pq.write_table(later, files / "without_statistics.parquet", write_statistics=False)
+
+    source = connect(spark, LandingArchive, folder=tmp_path.as_uri())
+    ends = [source.connector().next_position(Scan("records", after=it), 1) for it in (None, 3, 7)]
+    assert ends == [3, 7, 7]
+    assert_rows(source.table("records").select("record_id"), [(1,), (2,), (3,), (7,)])
+
+
 def test_the_connector_applies_equality_filters_itself(spark, tables):
     source = connect(spark, LandingArchive, folder=(tables / "sf0.001").as_uri())
     tickets = source.table("helpdesk.tickets", filters={"status": "open"})

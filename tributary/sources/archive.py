@@ -168,9 +168,14 @@ def _bounds(group: ds.ParquetFileFragment, column: str) -> tuple[int, int]:
     """A column's least and greatest value. Only a file without statistics is read for them."""
     if (folder_value := ds.get_partition_keys(group.partition_expression).get(column)) is not None:
         return folder_value, folder_value
-    known = group.row_groups[0].statistics.get(column)
-    known = known or pc.min_max(group.to_table(columns=[column])[column]).as_py()
-    return known["min"], known["max"]
+    # Only this column's statistics are decoded: Arrow fails on those of Spark's legacy timestamps.
+    footer = group.row_groups[0].metadata
+    chunks = map(footer.column, range(footer.num_columns))
+    known = next((it.statistics for it in chunks if it.path_in_schema == column), None)
+    if known is not None and known.has_min_max:
+        return known.min, known.max
+    found = pc.min_max(group.to_table(columns=[column])[column]).as_py()
+    return found["min"], found["max"]
 
 
 def _field(payload: str | None, name: str) -> Any:
