@@ -52,6 +52,13 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def small_tasks(spark):
+    spark.conf.set("spark.tributary.bytesPerTask", 8 << 10)
+    yield
+    spark.conf.unset("spark.tributary.bytesPerTask")
+
+
 @pytest.fixture(params=[3600, 7])
 def any_slice_width(request, spark):
     spark.conf.set("spark.tributary.sliceSeconds", request.param)

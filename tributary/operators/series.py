@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tributary.functions.columns import finite
 from tributary.functions.times import MINUTE, Grid, micros, time_slot
 from tributary.operators.ordering import even_slice_of, with_next
+from tributary.operators.partitioning import in_bounded_ranges
 from tributary.operators.relational import join_on, latest, union_all
 from tributary.session import materialize
 
@@ -26,8 +27,13 @@ def screen_readings(samples: DataFrame) -> DataFrame:
 
 
 def apply_corrections(samples: DataFrame) -> DataFrame:
-    """Keep the last read of every sample, which may be one that blanks it."""
-    return samples.groupBy(*SAMPLE_KEY).agg(
+    """Keep the last read of every sample, which may be one that blanks it.
+
+    Most samples are read once, so a task has to hold all that it gets. A large table is therefore
+    first cut into small ranges, which also keep a tag's neighbouring samples together.
+    """
+    ranges = in_bounded_ranges(samples, *SAMPLE_KEY)
+    return ranges.groupBy(*SAMPLE_KEY).agg(
         F.max_by("reading", "ingested_at").alias("reading"),
         F.max("ingested_at").alias("ingested_at"),
     )

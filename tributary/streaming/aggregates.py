@@ -35,7 +35,7 @@ def stream_calculated(
     day = utc_date(window)
 
     def log(batch: DataFrame, marks: Marks) -> None:
-        readings.append(batch, marks, day)
+        readings.append(batch, marks, day, series.SAMPLE_KEY)
 
     def recalculate(batch: DataFrame, marks: Marks) -> None:
         reads = batch
@@ -81,7 +81,7 @@ def stream_sessions(
         merge(sessions, fragments, VISITOR, partial(sessionize, gap=gap), marks)
 
     def remember(batch: DataFrame, marks: Marks) -> None:
-        seen.append(unseen(batch.select("event_id", "event_time")), marks, day)
+        seen.append(unseen(batch.select("event_id", "event_time")), marks, day, ["event_id"])
 
     narrow = events.select(*VISITOR, "event_id", "event_time", "event_name", "page_path")
     run_stream(
