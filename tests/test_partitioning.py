@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
 from tributary.jobs.historian.samples import stream_series_calculated, usable_samples
+from tributary.operators import series
 from tributary.operators.partitioning import partitions_for
+from tributary.session import materialize
 from tributary.sources.landing import Landing
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
@@ -56,3 +58,21 @@ def test_a_large_batch_is_logged_by_small_tasks_and_can_be_corrected(spark, tmp_
     log = (tmp_path / "tables/minute_averages_readings").rglob("*.parquet")
     sizes = [pq.read_metadata(file).num_rows for file in log]
     assert sum(sizes) == 2 * SECONDS and max(sizes) < SMALL_SHARE
+
+
+@pytest.mark.parametrize("any_slice_width", [7], indirect=True)
+def test_probes_meet_their_samples_in_small_tasks(spark, tmp_path, monkeypatch, any_slice_width):
+    def measured(timeline):
+        sizes.extend(rows_per_task(timeline.where(F.isnull("sample"))))
+        return materialize(timeline)
+
+    sizes, landing = [], deliver(spark, tmp_path)
+    monkeypatch.setattr(series, "materialize", measured)
+    halfway = "sample_time + INTERVAL 0.5 SECONDS AS query_time"
+    probes = landing.table("tag_samples").selectExpr("tag_webid", halfway)
+    answers = series.values_as_of(usable_samples(landing), probes)
+    assert sum(sizes) == SECONDS and max(sizes) < SMALL_SHARE
+    assert_rows(
+        answers.select(F.unix_seconds("query_time"), "reading", "interpolated"),
+        [(it, float(it), it + 0.5 if it < SECONDS - 1 else None) for it in range(SECONDS)],
+    )

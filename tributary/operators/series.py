@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tributary.functions.columns import finite
 from tributary.functions.times import MINUTE, Grid, micros, time_slot
 from tributary.operators.ordering import even_slice_of, with_next
-from tributary.operators.partitioning import in_bounded_ranges
+from tributary.operators.partitioning import in_bounded_groups, in_bounded_ranges
 from tributary.operators.relational import join_on, latest, union_all
 from tributary.session import materialize
 
@@ -173,10 +173,9 @@ def values_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     is_probe = F.col("sample").isNull()
     in_slice = Window.partitionBy(TAG, "slice").orderBy("sample_time", is_probe)
     instants = probes.select(TAG, F.col("query_time").alias("sample_time")).distinct()
+    slices = even_slice_of(samples, "sample_time")
     timeline = (
-        union_all([samples, instants])
-        .withColumn("slice", even_slice_of(samples, "sample_time"))
-        .repartition(TAG, "slice")
+        in_bounded_groups(union_all([samples, instants]).withColumn("slice", slices), TAG, "slice")
         .withColumn("sample", F.when(F.isnotnull("reading"), _sample("sample_time", "reading")))
         .withColumn("before", nearest("lag", "sample", in_slice))
         .withColumn("after", nearest("lead", "sample", in_slice))
