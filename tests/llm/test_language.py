@@ -42,6 +42,15 @@ def test_the_kernel_counts_shared_n_grams_of_every_length():
     assert Landmarks.of(spectra[:3]).kernel(spectra) == pytest.approx(np.array(expected))
 
 
+@pytest.mark.parametrize("text", ["", "ωψ", "Banana ωψ", prose(1), prose(2)], ids=range(5))
+def test_weighing_a_text_by_its_own_grams_equals_the_dense_product(monkeypatch, text):
+    monkeypatch.setattr(language, "GRAMS_PER_PRODUCT", 7)
+    landmarks = Landmarks.of([spectrum(known, 4) for known in ("banana bread", prose(1))])
+    weights = np.random.default_rng(0).normal(size=(len(landmarks.grams), 3))
+    [dense] = landmarks.product([spectrum(text, 4)], lambda rows: weights[rows])
+    assert landmarks.weigh(spectrum(text, 4), weights) == pytest.approx(dense, abs=1e-12)
+
+
 def test_predictions_are_those_of_plain_kernel_ridge_regression(spark):
     def grams(text):
         return {text[at : at + n] for n in (1, 2, 3, 4) for at in range(len(text) - n + 1)}

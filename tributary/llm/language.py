@@ -8,6 +8,7 @@ language against the rest.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -90,6 +91,22 @@ class Landmarks:
         )
         return total / np.sqrt(np.maximum(sizes, 1))[:, None]
 
+    def weigh(self, grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """One text's :meth:`product` with stored ``weights``, reading only its own grams' rows."""
+        rows = self._row_of.take(grams)
+        total = sum(
+            (rows[block] >= 0).astype(float) @ weights.take(rows[block], 0, mode="clip")
+            for block in _blocks(len(rows))
+        )
+        return total / max(len(grams), 1) ** 0.5
+
+    @cached_property
+    def _row_of(self) -> np.ndarray:
+        """Each possible gram's place in ``grams``, or -1 if no landmark holds it."""
+        rows = np.full(1 << GRAM_BITS, -1, np.int32)
+        rows[self.grams] = np.arange(len(self.grams))
+        return rows
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -146,8 +163,8 @@ class LanguageModel:
             best, scores = np.full(len(texts), undetermined), np.zeros(len(texts))
             for span in text_spans(texts, BATCH_BYTES, ROW_BYTES) if self.languages else ():
                 decoded = _decoded(texts[span])
-                spectra = [spectrum(text, self.longest) for text in decoded]
-                values = self.landmarks.product(spectra, lambda rows: self.weights.take(rows, 0))
+                spectra = (spectrum(text, self.longest) for text in decoded)
+                values = np.array([self.landmarks.weigh(own, self.weights) for own in spectra])
                 has_letter = [any(map(str.isalpha, text)) for text in decoded]
                 best[span] = np.where(has_letter, values.argmax(axis=1), undetermined)
                 scores[span] = np.where(has_letter, values.max(axis=1).clip(0, 1), 0)
