@@ -7,7 +7,7 @@ from itertools import groupby, zip_longest
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of, work_of
 from tributary.operators.changes import DELETED, ChangeRules, fold_current, scd1, scd2
 from tributary.operators.snapshots import newest_listing
 from tributary.operators.ordering import slice_of
@@ -75,6 +75,39 @@ def test_a_history_can_be_sequenced_by_any_orderable_type(spark, sequence):
     assert_rows(versions.select("key", "time", F.col("valid_to").isNull()), expected)
 
 
+def test_short_histories_are_shuffled_once(spark):
+    changes = spark.range(20_000).selectExpr("id % 5000 AS key", "id AS at", "id % 3 AS value")
+    assert work_of(scd2(changes, ChangeRules(("key",), "at")))["shuffled"] == 20_000
+
+
+def test_many_changes_at_one_instant_are_reduced_before_the_shuffle(spark):
+    changes = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "1 AS at", "id")
+    versions = scd2(changes, ChangeRules(("key",), "at", ("id",)))
+    assert work_of(versions)["shuffled"] < 10_500
+    assert_rows(versions.where("key = 0").select("id"), [(19_998,)])
+
+
+@pytest.mark.parametrize("crowded", [None, 0])
+def test_crowded_and_short_keys_with_nulls_and_copies_share_one_history(spark, crowded):
+    pick = random.Random(0)
+    keys = [crowded] * 600 + [None, *range(1, 200)] * 6
+    times = [None, *map(at, range(8))]
+    changes = [
+        (
+            key,
+            at(pick.randrange(300)) if key == crowded else pick.choice(times),
+            pick.random() < 0.15,
+            tie,
+            pick.choice(["a", "a", "A", None]),
+        )
+        for tie, key in enumerate(keys)
+    ]
+    for some in (changes + changes[::7], []):
+        versions = scd2(frame(spark, SCHEMA, some), RULES)
+        expected = brute_force_history(some)
+        assert_rows(versions.select("key", "valid_from", "valid_to", "value"), expected)
+
+
 def test_tombstones_need_only_a_key_and_a_sequence(spark):
     upserts = frame(spark, "id int, at int, name string", [(1, 1, "a"), (2, 1, "b"), (2, 3, "c")])
     deletes = frame(spark, "id int, at int", [(1, 1), (2, 2), (3, 1)])

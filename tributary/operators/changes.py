Shuffle the history of an ordinary key only once

Symptom: ingest_cdc_history shuffled many times the bytes that it read.
Evidence: Every row was shuffled to drop ties and again into slices, that shuffle was read twice, and slice ends were shuffled once more: 7 MB written and 10 MB read for 0.7 MB of input.
Fix: The existing sample now tells which keys are crowded. Only those are sliced; all others are reduced and dated after one shuffle by key, with partitions sized by the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 470 -> 386 s, shuffle 1.01 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.35 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 75 MB; at 6 GB of input CPU 960 -> 871 s, shuffle 6.22 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.10 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 428 -> 431 s, shuffle 1.02 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 143 -> 75 MB.

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tributary.functions.columns import named
-from tributary.operators.ordering import slice_of
+from tributary.functions.columns import named, quoted
+from tributary.operators.ordering import slice_edges, slice_of
+from tributary.operators.partitioning import in_bounded_groups
 from tributary.operators.relational import content_of, join_on, latest, union_all
 
 BOOKKEEPING_PREFIX = "__"
@@ -100,19 +101,25 @@ def fold_current(changes: DataFrame, rules: ChangeRules) -> DataFrame:
 def fold_history(changes: DataFrame, rules: ChangeRules) -> DataFrame:
     """Reduce a change feed to one row per key and sequence, and date the rows that open a version.
 
-    Versions are found within slices of each key's timeline. Two rows per slice are then still in
-    doubt: the first, which may continue an earlier slice's version, and the last opening row,
-    whose end lies in a later slice. Only those meet in a window over the whole key.
+    Most keys are shuffled once, and reduced and dated in the same task. The versions of a crowded
+    key are found within slices of its timeline. Two rows per slice are then still in doubt: the
+    first, which may continue an earlier slice's version, and the last opening row, whose end lies
+    in a later slice. Only those meet in a window over the whole key.
+
+    The feed is read for a sample, for the ordinary keys and, if there are any, for crowded ones.
     """
     sequence = F.col(rules.sequence_by)
     sequenced = changes.drop(HIDDEN, "valid_from", "valid_to").where(sequence.isNotNull())
     dated = sequenced.withColumn("valid_from", sequence)
-    distinct = latest(dated, [*rules.keys, "valid_from"], rules.order(sequenced))
+    edges = slice_edges(dated, rules.keys, "valid_from", count_ties=True)
     keys = [named(key) for key in rules.keys]
     in_slice = Window.partitionBy(*keys, "__slice").orderBy("valid_from")
     in_key = Window.partitionBy(*keys).orderBy("valid_from")
     deleted, is_first = F.col(DELETED), F.col("__is_first")
-    content = F.struct(deleted, F.when(~deleted, content_of(distinct, rules.tracked_in(sequenced))))
+    content = F.struct(deleted, F.when(~deleted, content_of(dated, rules.tracked_in(sequenced))))
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return latest(rows, [*rules.keys, "valid_from"], rules.order(sequenced))
 
     def differs(window: WindowSpec) -> Column:
         return ~content.eqNullSafe(F.lag(content).over(window))
@@ -120,8 +127,14 @@ def fold_history(changes: DataFrame, rules: ChangeRules) -> DataFrame:
     def following(times: str, window: WindowSpec) -> Column:
         return F.expr(f"lead({times}) IGNORE NULLS").over(window)
 
+    whole = (
+        distinct(in_bounded_groups(dated.where(~edges.is_crowded), *map(quoted, rules.keys)))
+        .withColumn("__opens_at", F.when(differs(in_key), F.col("valid_from")))
+        .withColumn("valid_to", following("__opens_at", in_key))
+    )
     sliced = (
-        distinct.withColumn("__slice", slice_of(dated, rules.keys, "valid_from"))
+        distinct(dated.where(edges.is_crowded))
+        .withColumn("__slice", slice_of(dated, rules.keys, "valid_from", edges))
         .withColumns(
             {
                 "__is_first": F.row_number().over(in_slice) == 1,
@@ -141,8 +154,10 @@ def fold_history(changes: DataFrame, rules: ChangeRules) -> DataFrame:
     return (
         sliced.where(~in_doubt)
         .unionByName(settled)
+        .drop("__slice", "__is_first")
+        .unionByName(whole)
         .withColumn(HIDDEN, deleted | ~opens)
-        .drop("__slice", "__is_first", "__opens_at")
+        .drop("__opens_at")
     )
 
 

@@ -5,8 +5,11 @@ within *slices*, short stretches of each key's order, and then join the slices u
 at the few rows on their edges.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +27,18 @@ MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
 
+class SliceEdges(NamedTuple):
+    """The sorted ``starts`` of at most ``size`` slices, and a row's ``place`` to compare with them.
+
+    A row ``is_crowded`` if its key fills a whole slice. Any other key is shorter than two slices.
+    """
+
+    starts: Column
+    size: int
+    place: Column
+    is_crowded: Column
+
+
 def slice_width(spark: SparkSession) -> timedelta:
     """How much of one key's time a task takes on, unless ``spark.tributary.sliceSeconds`` says.
 
@@ -36,24 +51,38 @@ def slice_width(spark: SparkSession) -> timedelta:
     return timedelta(hours=min(1, PARTITIONS_FOR_HOURLY_SLICES / partitions))
 
 
-def slice_of(rows: DataFrame, keys: Sequence[str], order: str) -> Column:
+def slice_of(
+    rows: DataFrame, keys: Sequence[str], order: str, edges: SliceEdges | None = None
+) -> Column:
     """A number that never decreases along each key's ``order``, whatever the type of that column.
 
     The table is cut into ranges of key and order, a few for each shuffle partition, at the
     quantiles of a bounded sample. A key thus gets slices in proportion to its rows, however they
-    are spaced, and most keys get one.
+    are spaced, and most keys get one. Passing their :func:`slice_edges` spares taking the sample.
     """
+    edges = edges or slice_edges(rows, keys, order)
+    return rank_among(edges.starts, edges.size, edges.place)
+
+
+def slice_edges(
+    rows: DataFrame, keys: Sequence[str], order: str, *, count_ties: bool = False
+) -> SliceEdges:
+    """Sample where slices start. Rows equal in key and order count once, unless ``count_ties``."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
-    place = F.struct(F.xxhash64(*map(named, keys)).alias("key"), F.col(order).alias("at"))
+    key = F.xxhash64(*map(named, keys))
+    place = F.struct(key.alias("key"), F.col(order).alias("at"))
+    draw = F.xxhash64(place, F.monotonically_increasing_id()) if count_ties else F.xxhash64(place)
     # One row wins each lot, so the sample is bounded and no task has to see all candidates.
-    drawn = rows.select(place.alias("place"), F.xxhash64(place).alias("draw"))
+    drawn = rows.select(place.alias("place"), draw.alias("draw"))
     lots = drawn.groupBy(F.pmod("draw", slices * SAMPLES_PER_SLICE))
     sample = lots.agg(*(F.min_by(f"place.{part}", "draw").alias(part) for part in ("key", "at")))
     in_order = F.sort_array(F.collect_list(F.struct("key", "at")))
     edges = sample.agg(F.filter(in_order, lambda _, at: at % SAMPLES_PER_SLICE == 0).alias("edges"))
     [as_text] = edges.select(F.to_json("edges")).first()
-    return rank_among(F.from_json(F.lit(as_text), edges.schema["edges"].dataType), slices, place)
+    starts = F.from_json(F.lit(as_text), edges.schema["edges"].dataType)
+    per_key = Counter(edge["key"] for edge in json.loads(as_text))
+    return SliceEdges(starts, slices, place, key.isin([it for it in per_key if per_key[it] > 1]))
 
 
 def even_slice_of(rows: DataFrame, order: str) -> Column:
