@@ -15,6 +15,7 @@ from tributary.jobs.sport.movement import leaderboards, movement_summary, zone_e
 from tributary.jobs.web.reports import dimension_report
 from tributary.operators.changes import ChangeRules, scd2
 from tributary.operators.ordering import with_next
+from tributary.operators.sessions import distinct_in_slots
 from tributary.sources.landing import Landing
 
 
@@ -73,8 +74,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, zone, job):
     [
         lambda rows: with_next(rows, ["key"], "time", ["id"]),
         lambda rows: scd2(rows, ChangeRules(("key",), "time")),
+        lambda rows: distinct_in_slots(
+            rows.selectExpr("id", "'p' AS property_id", "key AS visitor_id", "time AS event_time")
+        ),
     ],
-    ids=["neighbours", "history"],
+    ids=["neighbours", "history", "sessions"],
 )
 def test_one_key_is_spread_over_many_tasks(spark, operator):
     time = F.timestamp_seconds(F.col("id") * 60).alias("time")

@@ -9,7 +9,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, rows_of, work_of
+from tests.support import assert_rows, at, frame, land, rows_of, work_of
 from tributary.jobs.historian.samples import stream_series_calculated
 from tributary.jobs.web.reports import stream_web_sessions
 from tributary.operators.changes import DELETED, ChangeRules, change_feed
@@ -214,6 +214,37 @@ def test_new_events_do_not_shuffle_the_ids_already_counted(spark, tmp_path, monk
     assert 0 < work[0]["shuffled"] < 500
 
 
+def test_sessions_shuffle_each_event_and_each_slot_once(spark, tmp_path, monkeypatch):
+    spark.range(6000).selectExpr(
+        "id AS event_id",
+        "'p' AS property_id",
+        "string(id % 2000) AS visitor_id",
+        "timestamp_seconds(id DIV 10) AS event_time",
+    ).write.parquet(f"{tmp_path}/web_events.parquet")
+    work = watch_rows(monkeypatch, Table, "patch")
+    sessions = stream_web_sessions(spark, str(tmp_path), f"{tmp_path}/tables")
+    assert_rows(sessions.select("event_count"), [(3,)] * 2000)
+    assert work[0]["shuffled"] == 6000 + 2000
+
+
+def test_only_exact_copies_of_an_event_count_once_within_a_batch(spark, tmp_path):
+    def deliver(*events):
+        names = ("event_id", "visitor_id", "event_time", "event_name", "page_path")
+        land(tmp_path, "web_events", [dict(zip(names, it, strict=True)) for it in events])
+        return stream_web_sessions(spark, str(tmp_path), f"{tmp_path}/tables")
+
+    first = (1, "v", at(0), None, None)
+    unusable = [(2, None, at(1), "purchase", "/"), (3, "v", None, "purchase", "/")]
+    same_id = [(4, "v", at(60), "scroll", "/b"), (4, "v", at(60), "page_view", "/b")]
+    apart = [(None, "v", at(0), at(0), 1, None, False), (None, "v", at(60), at(60), 2, "/b", True)]
+    assert_rows(deliver(first, first, *unusable, *same_id), apart)
+    late = (5, "v", at(30), "scroll", "/a")
+    assert_rows(deliver(first, late, late), [(None, "v", at(0), at(60), 4, None, True)])
+    assert deliver(*unusable).count() == 1
+    seen = Warehouse(spark, f"{tmp_path}/tables")["web_sessions_seen"]
+    assert_rows(seen.read(), [(1, at(0)), (4, at(60)), (5, at(30))])
+
+
 @pytest.mark.parametrize(
     ("data_type", "values"),
     [

Drop copies and combine web events in the same shuffle

Symptom: stream_web_sessions shuffled several times the bytes that it read.
Evidence: Events were shuffled to drop copies, again by visitor and half hour, and again by visitor: 5 exchanges in all, 5 MB written and 5 MB read for 1.3 MB of input.
Fix: Shuffle events once by visitor and half hour, drop copies and combine them under one sort, and send only those fragments on by visitor.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 373 -> 349 s, shuffle 0.68 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 1102 -> 858 s, shuffle 4.54 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.52 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 358 -> 347 s, shuffle 0.63 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,6 +100,17 @@ def dedupe_rows(rows: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["__content"]).drop("__content")
 
 
+def distinct_in_order(rows: DataFrame, first: Sequence[str]) -> DataFrame:
+    """The distinct rows, found by a sort that starts with the columns ``first``.
+
+    Rows that are already partitioned by those columns are not shuffled again, and a following step
+    that groups or writes by them needs no sort of its own.
+    """
+    order = [*first, *(name for name in rows.columns if name not in first)]
+    copies = Window.partitionBy(*map(named, order)).orderBy(F.lit(0))
+    return rows.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1").drop("__copy")
+
+
 def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

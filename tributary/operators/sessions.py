@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tributary.functions.columns import floor_div
 from tributary.functions.times import micros, time_slot
+from tributary.operators.partitioning import in_bounded_groups
 from tributary.operators.pruning import KeySet
-from tributary.operators.relational import union_all
+from tributary.operators.relational import distinct_in_order, union_all
 
 VISITOR = ("property_id", "visitor_id")
 SESSION_GAP = timedelta(minutes=30)
@@ -41,6 +42,30 @@ def event_fragments(
     )
 
 
+def distinct_in_slots(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The distinct events with their ``slot``, partitioned and sorted by visitor and slot."""
+    slotted = events.withColumn("slot", time_slot("event_time", gap))
+    return distinct_in_order(in_bounded_groups(slotted, *VISITOR, "slot"), [*VISITOR, "slot"])
+
+
+def slot_fragments(
+    events: DataFrame, counters: Mapping[str, Column], from_first: Sequence[str] = ()
+) -> DataFrame:
+    """One fragment per visitor and slot of :func:`distinct_in_slots`, without another shuffle."""
+    fragments = event_fragments(events, {**counters, "slot": F.col("slot")}, from_first)
+    return fragments.groupBy(*VISITOR, "slot").agg(*_combined(fragments.drop("slot"))).drop("slot")
+
+
+def _combined(fragments: DataFrame) -> list[Column]:
+    """The aggregates that make one fragment of several."""
+    combine = {"session_start": F.min, "session_end": F.max, "first_event": F.min}
+    return [
+        combine.get(name, F.sum)(name).alias(name)
+        for name in fragments.columns
+        if name not in VISITOR
+    ]
+
+
 def sessionize(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Combine fragments into whole sessions, with the same columns."""
     return number_sessions(fragments, gap).drop("session_no", "slots")
@@ -51,12 +76,7 @@ def number_sessions(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
 
     An event belongs to the visitor's session that lists the event's :func:`time_slot` of ``gap``.
     """
-    combine = {"session_start": F.min, "session_end": F.max, "first_event": F.min}
-    combined = [
-        combine.get(name, F.sum)(name).alias(name)
-        for name in fragments.columns
-        if name not in VISITOR
-    ]
+    combined = _combined(fragments)
     slot = time_slot("session_start", gap).alias("slot")
     slots = fragments.groupBy(*VISITOR, slot).agg(*combined)
     by_time = Window.partitionBy(*VISITOR).orderBy("slot")

@@ -6,7 +6,6 @@ those it shuffles only the rows that it touches.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,13 @@ from tributary.operators import series
 from tributary.operators.changes import HIDDEN
 from tributary.operators.pruning import KeySet
 from tributary.operators.relational import union_all
-from tributary.operators.sessions import SESSION_GAP, VISITOR, event_fragments, sessionize
+from tributary.operators.sessions import (
+    SESSION_GAP,
+    VISITOR,
+    distinct_in_slots,
+    sessionize,
+    slot_fragments,
+)
 from tributary.sinks.merge import merge
 from tributary.sinks.table import Marks, Table, parts_holding
 from tributary.streaming.runner import Output, run_stream
@@ -69,19 +74,24 @@ def stream_sessions(
         "purchases": F.col("event_name").eqNullSafe("purchase").cast("bigint"),
     }
 
-    def unseen(batch: DataFrame) -> DataFrame:
+    def unseen(rows: DataFrame, batch: DataFrame) -> DataFrame:
         if not seen.exists:
-            return batch.distinct()
+            return rows
         same_days = seen.read(parts_holding(batch, day))
         counted = KeySet.of(batch.select("event_id")).select_from(same_days)
-        return batch.distinct().join(counted, "event_id", "left_anti")
+        return rows.join(counted, "event_id", "left_anti")
+
+    def fold(fragments: DataFrame) -> DataFrame:
+        # A slot holds at most one stored and one new fragment, so even a robot has few rows here.
+        return sessionize(fragments.repartition(*VISITOR), gap)
 
     def extend(batch: DataFrame, marks: Marks) -> None:
-        fragments = event_fragments(unseen(batch), counters, ["page_path"])
-        merge(sessions, fragments, VISITOR, partial(sessionize, gap=gap), marks)
+        new = unseen(distinct_in_slots(batch, gap), batch)
+        merge(sessions, slot_fragments(new, counters, ["page_path"]), VISITOR, fold, marks)
 
     def remember(batch: DataFrame, marks: Marks) -> None:
-        seen.append(unseen(batch.select("event_id", "event_time")), marks, day, ["event_id"])
+        ids = batch.select("event_id", "event_time")
+        seen.append(unseen(ids.distinct(), batch), marks, day, ["event_id"])
 
     narrow = events.select(*VISITOR, "event_id", "event_time", "event_name", "page_path")
     run_stream(
