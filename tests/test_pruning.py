@@ -227,6 +227,17 @@ def test_sessions_shuffle_each_event_and_each_slot_once(spark, tmp_path, monkeyp
     assert work[0]["shuffled"] == 6000 + 2000
 
 
+@pytest.mark.parametrize("partitions", [None, 5])
+def test_copies_are_dropped_while_rows_are_split(spark, tmp_path, monkeypatch, partitions):
+    monkeypatch.setattr("tributary.sinks.table.partitions_for", lambda _: partitions)
+    table, rows = Table(spark, tmp_path), [(1, at(0)), (1, at(1)), (None, at(2000)), (2, None)]
+    for batch in (rows * 3, []):
+        given = frame(spark, "id bigint, time timestamp", batch)
+        table.append_distinct(given, None, F.to_date("time"), ["id"])
+    assert_rows(table.read(), rows)
+    assert len(table.parts) == 3
+
+
 def test_only_exact_copies_of_an_event_count_once_within_a_batch(spark, tmp_path):
     def deliver(*events):
         names = ("event_id", "visitor_id", "event_time", "event_name", "page_path")

Store the ids of counted web events with one shuffle

Symptom: stream_web_sessions shuffled every event id twice to remember it.
Evidence: One exchange dropped copies and another split the ids by day; the job had 4 exchanges and wrote and read 4 MB of shuffle for 1.3 MB of input.
Fix: Cut the ids into ranges of day and id once, and drop copies in the sort that the write needs anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 373 -> 349 s, shuffle 0.68 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 1102 -> 858 s, shuffle 4.54 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.52 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 358 -> 347 s, shuffle 0.63 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -28,7 +28,7 @@ from tributary.functions.text import non_empty
 from tributary.operators.changes import visible
 from tributary.operators.partitioning import partitions_for
 from tributary.operators.pruning import KeySet, Tails, without_keys, write_clustered
-from tributary.operators.relational import join_on, union_all
+from tributary.operators.relational import distinct_in_order, join_on, union_all
 from tributary.session import concurrently, new_folder
 from tributary.sinks.catalog import live_rows_sql
 from tributary.storage import SparkFolder
@@ -145,6 +145,12 @@ class Table:
         """Add rows. The parts of a large batch are written in small ranges of ``spread_by``."""
         self._write(rows, split_by, self._version.parts, marks, spread_by)
 
+    def append_distinct(
+        self, rows: DataFrame, marks: Marks | None, split_by: Column, spread_by: Sequence[str]
+    ) -> None:
+        """Like :meth:`append`, dropping copies among ``rows`` in the shuffle that splits them."""
+        self._write(rows, split_by, self._version.parts, marks, spread_by, distinct=True)
+
     def replace(
         self,
         rows: DataFrame,
@@ -273,6 +279,7 @@ class Table:
         kept: dict[str, list[str]],
         marks: Marks | None,
         spread_by: Sequence[str] = (),
+        distinct: bool = False,
     ) -> None:
         if kept and self._version.patches:
             raise ValueError(f"{self.path} has patches; compact it before adding rows without keys")
@@ -284,9 +291,13 @@ class Table:
             split = rows.withColumn(_PART, part_name(split_by))
             if spread_by and (partitions := partitions_for(rows)):
                 split = split.repartitionByRange(partitions, _PART, *map(named, spread_by))
+            elif distinct:
+                split = split.repartitionByRange(_PART, *map(named, spread_by))
             else:
                 # Rebalancing gathers each part into few files and still spreads a large one.
                 split = split.hint("rebalance", _PART)
+            if distinct:
+                split = distinct_in_order(split, [_PART, *spread_by])
             split.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
             written = {
                 unquote(name.partition("=")[2]): f"{folder}/{name}"

@@ -91,7 +91,7 @@ def stream_sessions(
 
     def remember(batch: DataFrame, marks: Marks) -> None:
         ids = batch.select("event_id", "event_time")
-        seen.append(unseen(ids.distinct(), batch), marks, day, ["event_id"])
+        seen.append_distinct(unseen(ids, batch), marks, day, ["event_id"])
 
     narrow = events.select(*VISITOR, "event_id", "event_time", "event_name", "page_path")
     run_stream(
