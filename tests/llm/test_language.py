@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import documents, prose, stored_rows, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, plan_of
 from tributary.llm import language
 from tributary.llm.jobs import identify_languages
 from tributary.llm.language import Landmarks, LanguageModel, spectrum
@@ -77,6 +77,14 @@ def test_a_language_of_few_texts_is_learned_however_often_they_are_copied(spark)
     assert [it.lang for it in predicted(spark, model, [ROWS[9][1], ROWS[-3][1]])] == ["aa", "cc"]
 
 
+def test_drawing_the_sample_hashes_each_text_only_a_few_times(spark, tmp_path):
+    odd = [ROWS[-1], (None, "text"), ("dd", None), ("dd", "")]
+    frame(spark, "lang string, text string", ROWS + odd).write.parquet(f"{tmp_path}/docs")
+    sample = language._training_sample(spark.read.parquet(f"{tmp_path}/docs"), 50)
+    assert plan_of(sample).count("xxhash64(text") < 10
+    assert dict(sample.groupBy("lang").count().collect()) == {"aa": 50, "bb": 50, "cc": 3}
+
+
 def test_a_spectrum_is_the_same_in_many_passes(monkeypatch):
     whole = spectrum(prose(1), 4)
     monkeypatch.setattr(language, "CHARACTERS_PER_PASS", 7)

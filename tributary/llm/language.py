@@ -7,7 +7,7 @@ language against the rest.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -184,7 +184,10 @@ def _training_sample(docs: DataFrame, per_language: int) -> DataFrame:
     chosen = materialize(top_rows(hashed.drop("text").distinct(), ["hash"], per_language, ["lang"]))
     if chosen.where("rank_no = 1").count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds over {MAX_LANGUAGES} languages")
-    drawn = KeySet.of(chosen.select("hash")).select_from(hashed).distinct()
+    wanted = KeySet.of(chosen.select("hash"))
+    # Ranges of hashes let Parquet skip nothing, and each of their bounds hashes the text again.
+    cells = [cell for run in wanted.ranges for cell in run]
+    drawn = replace(wanted, ranges=[cells] if cells else []).select_from(hashed).distinct()
     turn = F.struct("rank_no", "hash", "lang").alias("turn")
     return drawn.join(chosen, ["lang", "hash"]).select("lang", "text", turn)
 
